@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import exact, or_zero, times, total
+from ledgerspark.functions.money import minus, plus, times, total
 from ledgerspark.operators.balances import account_terms
 from ledgerspark.operators.legs import DEBIT, posting_legs, value_postings
 from ledgerspark.operators.lookups import AccountLookup
@@ -24,11 +24,12 @@ def statements(
     ``balances`` holds the ``balance_out`` of the day before the period. As in the balance mart,
     legs on days when the account is not in force are left out and a gap restarts the balance.
     """
-    terms = AccountLookup(*checkpoint_counted(account_terms(accounts, period)))
+    terms = AccountLookup(*checkpoint_counted(account_terms(accounts, period).drop("reaches_close")))
+    effect = f"if(side = '{DEBIT}', sign, -sign)"
     legs = (
         terms.attach(posting_legs(in_period(postings, "oper_date", period)))
         .where("run_start is not null")
-        .selectExpr("*", "1 as lines", f"amount * if(side = '{DEBIT}', sign, -sign) as moved")
+        .selectExpr("*", "1 as lines", f"case {effect} when 1 then amount when -1 then -amount end as moved")
         .drop("sign")
     )
     brought_forward = in_period(balances, "on_date", Period.single(period.opening_day)).selectExpr(
@@ -66,15 +67,15 @@ def correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         .agg(
             F.expr("count(1) as postings"),
             F.count_distinct(*ends).alias("account_pairs"),
-            total("debet_amount_rub").alias("debet_rub"),
-            total("credit_amount_rub").alias("credit_rub"),
+            F.expr(f"{total('debet_amount_rub')} as debet_rub"),
+            F.expr(f"{total('credit_amount_rub')} as credit_rub"),
         )
     )
 
 
 def _both_sides(turnover: DataFrame) -> DataFrame:
-    both = exact(or_zero("debet_amount_rub")) + exact(or_zero("credit_amount_rub"))
-    return turnover.select("on_date", "account_rk", both.alias("turnover_rub"))
+    both = plus("nvl(debet_amount_rub, 0)", "nvl(credit_amount_rub, 0)")
+    return turnover.selectExpr("on_date", "account_rk", f"{both} as turnover_rub")
 
 
 def top_accounts(reported: DataFrame, turnover: DataFrame, places: int = 10) -> DataFrame:
@@ -117,7 +118,7 @@ def spikes(
             }
         )
         .where(f"prior_days >= {min_prior_days} and prior_rub > 0")
-        .where(times("turnover_rub", "prior_days") > times("prior_rub", F.lit(factor)))
+        .where(f"{times('turnover_rub', 'prior_days')} > {times('prior_rub', factor)}")
     )
 
 
@@ -127,9 +128,9 @@ def monetary_unit_sample(legs: DataFrame, interval: int = SAMPLING_INTERVAL) ->
     laid_out = running_totals(
         legs.where("amount_rub > 0").select(*order), order, {"cumulative_rub": RunningTotal("amount_rub")}
     )
-    past_last_hit = (exact("cumulative_rub") - exact("amount_rub")) % interval
+    past_last_hit = f"{minus('cumulative_rub', 'amount_rub')} % {interval}"
     return (
-        laid_out.withColumn("reach", exact(past_last_hit) + exact("amount_rub"))
+        laid_out.withColumn("reach", F.expr(plus(past_last_hit, "amount_rub")))
         .where(f"reach >= {interval}")
         .selectExpr(*order, "cumulative_rub", f"reach div {interval} as hits")
     )

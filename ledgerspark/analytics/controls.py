@@ -2,12 +2,12 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import exact, total
+from ledgerspark.functions.money import minus, total
 from ledgerspark.operators.legs import value_postings
-from ledgerspark.operators.lookups import RateLookup, account_intervals, attach_account
+from ledgerspark.operators.lookups import account_intervals, attach_account
 from ledgerspark.operators.skew import join_on
 from ledgerspark.operators.temporal import covers, effective_intervals
 from ledgerspark.operators.turnover import daily_totals
@@ -17,8 +17,9 @@ from ledgerspark.schemas import POSTINGS, RATES, TOTAL
 _PAIRS_PER_CHUNK = 10_000
 
 
-def _side_totals() -> list:
-    return [total(name).cast(TOTAL).alias(name) for name in ("debet_amount", "credit_amount")]
+def _side_totals() -> list[Column]:
+    names = ("debet_amount", "credit_amount")
+    return [F.expr(f"cast({total(name)} as {TOTAL}) as {name}") for name in names]
 
 
 def repeated_postings(postings: DataFrame) -> DataFrame:
@@ -89,16 +90,21 @@ def daily_proof(
     A posting is unbalanced if its sides differ by more than ``tolerance`` roubles.
     """
     valued = value_postings(in_period(postings, "oper_date", None), accounts, rates)
-    complete = F.expr(" and ".join(f"{name} is not null" for name in POSTINGS.columns))
-    gap = exact("debet_amount_rub") - exact("credit_amount_rub")
-    days = valued.groupBy("oper_date").agg(
-        F.expr("count(1) as postings"),
-        F.count_if(~complete).alias("incomplete"),
-        F.count_if(complete & ~gap.between(-tolerance, tolerance)).alias("unbalanced"),
-        total(F.when(complete, F.col("debet_amount_rub"))).alias("debet_rub"),
-        total(F.when(complete, F.col("credit_amount_rub"))).alias("credit_rub"),
+    complete = " and ".join(f"{name} is not null" for name in POSTINGS.columns)
+    gap = minus("debet_amount_rub", "credit_amount_rub")
+    figures = (
+        "count(1) as postings",
+        "count_if(not complete) as incomplete",
+        f"count_if(complete and abs(gap) > {tolerance:f}) as unbalanced",
+        f"{total('debet_amount_rub', 'complete')} as debet_rub",
+        f"{total('credit_amount_rub', 'complete')} as credit_rub",
+    )
+    return (
+        valued.selectExpr("*", f"{complete} as complete", f"{gap} as gap")
+        .groupBy("oper_date")
+        .agg(*map(F.expr, figures))
+        .selectExpr("*", f"{minus('debet_rub', 'credit_rub')} as difference_rub")
     )
-    return days.withColumn("difference_rub", exact("debet_rub") - exact("credit_rub"))
 
 
 def reconcile_snapshots(snapshots: DataFrame, spans: DataFrame, period: Period) -> DataFrame:

@@ -5,12 +5,12 @@ from statistics import median
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounting import ASSET, LIABILITY
-from ledgerspark.functions.money import or_zero, total
+from ledgerspark.functions.money import total
 from ledgerspark.operators.legs import CREDIT, DEBIT, posting_legs
 from ledgerspark.periods import Period, in_period
 from ledgerspark.schemas import ACCOUNTS
@@ -45,7 +45,7 @@ def forecast_turnover(debit_legs: DataFrame, training: Period, horizon: Period)
     daily = checkpoint(
         in_period(debit_legs.where("ledger_account is not null"), "oper_date", both)
         .groupBy("ledger_account", F.col("oper_date").alias("on_date"))
-        .agg(F.expr("count(1) as legs"), total("amount_rub").alias("actual_rub"))
+        .agg(F.expr("count(1) as legs"), F.expr(f"{total('amount_rub')} as actual_rub"))
     )
     day_class = F.get(F.lit(_weekday_classes(daily, training)), F.weekday("on_date"))
     active = in_period(daily, "on_date", training).select("ledger_account").distinct()
@@ -53,7 +53,7 @@ def forecast_turnover(debit_legs: DataFrame, training: Period, horizon: Period)
     def series(period: Period) -> DataFrame:
         days = active.withColumn("on_date", period.each_day())
         return days.join(daily, ["ledger_account", "on_date"], "left").withColumns(
-            {"actual_rub": or_zero("actual_rub"), "day_class": day_class}
+            {"actual_rub": F.expr("nvl(actual_rub, 0)"), "day_class": day_class}
         )
 
     # A ledger account's history is one value per training day.
@@ -163,12 +163,15 @@ def classify_sides(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
     probability = F.lit(0.5)
     if measured["sides"] == 2:
-        examples = examples.withColumn("features", array_to_vector("features"))
-        label = (F.col("known_side") == ASSET).cast("double")
-        training = examples.where("split = 'train'").withColumn("label", label)
-        examples = LogisticRegression(regParam=0.01, maxIter=30).fit(training).transform(examples)
+        training = examples.where("split = 'train'").select(
+            array_to_vector("features").alias("features"),
+            (F.col("known_side") == ASSET).cast("double").alias("label"),
+        )
+        model = LogisticRegression(regParam=0.01, maxIter=30).fit(training)
+        terms = [f"{weight}D * features[{index}]" for index, weight in enumerate(model.coefficients)]
+        log_odds = F.expr(" + ".join([f"{model.intercept}D", *terms]))
         # Six places hide the noise that comes from adding partial gradients in any order.
-        probability = F.round(vector_to_array("probability")[1], 6)
+        probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
     return examples.select(
         "account_rk",
         "known_side",

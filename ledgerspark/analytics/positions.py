@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import exact, in_roubles, mean_in_kopecks, or_zero, total
+from ledgerspark.functions.money import in_roubles, mean_in_kopecks, minus, total
+from ledgerspark.operators.balances import pool_spans
 from ledgerspark.operators.legs import posting_legs
 from ledgerspark.operators.lookups import RateLookup, classify_accounts
 from ledgerspark.operators.temporal import expand_days, mark_runs, merge_runs, valid_on
@@ -17,23 +18,24 @@ def open_positions(spans: DataFrame, rates: RateLookup) -> DataFrame:
 
     The spans need the attribute ``currency_rk``.
     """
-    def of_side(sign: int, amount: str):
-        return total(F.expr(f"if(sign = {sign}, {amount}, null)"))
-
+    sums = (
+        f"cast({total('balance_out', 'sign = 1')} as {TOTAL}) as assets",
+        f"cast({total('balance_out', 'sign = -1')} as {TOTAL}) as liabilities",
+        f"{total('balance_out_rub', 'sign = 1')} as assets_rub",
+        f"{total('balance_out_rub', 'sign = -1')} as liabilities_rub",
+    )
     positions = (
-        expand_days(spans.where("sign != 0"))
+        expand_days(pool_spans(spans.where("sign != 0"), ["currency_rk", "sign"]))
         .groupBy("on_date", "currency_rk")
-        .agg(
-            of_side(1, "balance_out").cast(TOTAL).alias("assets"),
-            of_side(-1, "balance_out").cast(TOTAL).alias("liabilities"),
-            (of_side(1, "balance_out") - of_side(-1, "balance_out")).cast(TOTAL).alias("net_position"),
-            (exact(of_side(1, "balance_out_rub")) - exact(of_side(-1, "balance_out_rub"))).alias(
-                "book_rub"
-            ),
+        .agg(*map(F.expr, sums))
+        .selectExpr(
+            "* except (assets_rub, liabilities_rub)",
+            f"cast(assets - liabilities as {TOTAL}) as net_position",
+            f"{minus('assets_rub', 'liabilities_rub')} as book_rub",
         )
     )
-    drift = exact(in_roubles("net_position", "rate")) - exact("book_rub")
-    return rates.attach(positions, "on_date").withColumn("revaluation_rub", drift).drop("quote")
+    drift = minus(in_roubles("net_position", "rate"), "book_rub")
+    return rates.attach(positions, "on_date").selectExpr("* except (quote)", f"{drift} as revaluation_rub")
 
 
 def exchange_differences(
@@ -45,15 +47,14 @@ def exchange_differences(
     """
     foreign = classify_accounts(valid_on(accounts, ACCOUNTS, day)).where("not is_rouble")
     priced = rates.attach(foreign.withColumn("on_date", F.lit(day)), "on_date")
-    held = priced.join(closing, "account_rk", "left").select(
+    return priced.join(closing, "account_rk").selectExpr(
         "account_rk",
         "currency_rk",
         "char_type",
-        *[or_zero(name).alias(name) for name in BALANCE_MART.payload],
-        F.col("quote").alias("closing_rate"),
+        *BALANCE_MART.payload,
+        "quote as closing_rate",
+        f"{minus(in_roubles('balance_out', 'quote'), 'balance_out_rub')} as difference_rub",
     )
-    difference = exact(in_roubles("balance_out", "closing_rate")) - exact("balance_out_rub")
-    return held.withColumn("difference_rub", difference)
 
 
 def balance_statistics(spans: DataFrame) -> DataFrame:
@@ -69,16 +70,16 @@ def balance_statistics(spans: DataFrame) -> DataFrame:
             F.expr("min(struct(-balance_out as negated, on_date)) as peak"),
         )
     )
-    return summed.select(
+    average = mean_in_kopecks("summed", "days_in_force")
+    average_rub = mean_in_kopecks("summed_rub", "days_in_force")
+    return summed.selectExpr(
         "account_rk",
         "days_in_force",
-        mean_in_kopecks("summed", "days_in_force").cast(TOTAL).alias("average_balance"),
-        mean_in_kopecks("summed_rub", "days_in_force")
-        .cast("decimal(30,2)")
-        .alias("average_balance_rub"),
+        f"cast({average} as {TOTAL}) as average_balance",
+        f"cast({average_rub} as decimal(30,2)) as average_balance_rub",
         "min_balance",
-        F.expr("-peak.negated as max_balance"),
-        F.expr("peak.on_date as max_date"),
+        "-peak.negated as max_balance",
+        "peak.on_date as max_date",
     )
 
 

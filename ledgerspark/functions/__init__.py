@@ -1 +1,5 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Expressions on single rows, all built from Spark's own functions.
+
+``money`` and ``accounting`` take and return SQL text, for use in ``selectExpr`` and ``expr``.
+``cleaning`` and ``delimited`` take and return columns.
+"""

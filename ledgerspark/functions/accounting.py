@@ -2,9 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The two sides of the balance sheet, as Cyrillic capitals. A Latin "A" is neither.
 ASSET = "А"
 LIABILITY = "П"
@@ -15,21 +12,21 @@ ROUBLE_CODES = ("810", "643")
 LEDGER_ACCOUNT_DIGITS = 5
 
 
-def ledger_account(account_number: Column | str) -> Column:
+def ledger_account(account_number: str) -> str:
     """The line of the chart of accounts that an account number belongs to."""
-    return F.substring(account_number, 1, LEDGER_ACCOUNT_DIGITS)
+    return f"left({account_number}, {LEDGER_ACCOUNT_DIGITS})"
 
 
-def is_rouble(currency_code: Column, codes: Sequence[str] = ROUBLE_CODES) -> Column:
+def is_rouble(currency_code: str, codes: Sequence[str] = ROUBLE_CODES) -> str:
     """Whether an account is kept in roubles. One without a code is foreign."""
-    return F.coalesce(currency_code.isin(*codes), F.lit(False))
+    return f"nvl({currency_code} in ({', '.join(map(repr, codes))}), false)"
 
 
-def side_sign(char_type: Column) -> Column:
+def side_sign(char_type: str) -> str:
     """What a debit does to the balance: 1 for assets, -1 for liabilities, 0 for anything else."""
-    return F.when(char_type == ASSET, 1).when(char_type == LIABILITY, -1).otherwise(0)
+    return f"case {char_type} when '{ASSET}' then 1 when '{LIABILITY}' then -1 else 0 end"
 
 
-def signed_movement(sign: Column, debit: Column, credit: Column) -> Column:
+def signed_movement(sign: str, debit: str, credit: str) -> str:
     """The change that a debit and a credit make to the balance of an account with this sign."""
-    return F.when(sign == 1, debit - credit).when(sign == -1, credit - debit).otherwise(0)
+    return f"case {sign} when 1 then {debit} - {credit} when -1 then {credit} - {debit} else 0 end"

@@ -25,12 +25,8 @@ NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 WHOLE_NUMBER = r"\A[+-]?(?:\d++\.?0*+|\.0++)\z"
 
 _TIME_OF_DAY = r"(?: \d\d?:\d\d(?::\d\d)?)?"
-_DATE_FIELDS = {
-    "yyyy": r"(?<year>(?!0000)\d{4})",
-    "yy": r"(?<year>\d\d)",
-    "M": r"(?<month>\d\d?)",
-    "d": r"(?<day>\d\d?)",
-}
+_DATE_FIELDS = {"yyyy": r"((?!0000)\d{4})", "yy": r"(\d\d)", "M": r"(\d\d?)", "d": r"(\d\d?)"}
+_CENTURY = "20"
 
 
 def strip(text: Column) -> Column:
@@ -47,25 +43,34 @@ def clean_text(cell: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
     return F.when(~text.isin(*null_words) & (cell != ""), text)
 
 
-def _date_pattern(date_format: str) -> str:
-    parts = re.split(r"(yyyy|yy|M|d)", date_format)
-    fields = "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts)
-    return rf"\A{fields}{_TIME_OF_DAY}\z"
+def _date_rewrite(formats: Sequence[str]) -> tuple[str, str]:
+    """A pattern for the century followed by a date in any format, and its replacement in ISO form.
+
+    Each format is one alternative. The groups of the other alternatives stay empty, so the
+    replacement can name the year groups of all of them, then the months and then the days.
+    """
+    alternatives, groups = [], []
+    for date_format in formats:
+        parts = re.split(r"(yyyy|yy|M|d)", date_format)
+        fields = "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts)
+        alternatives.append(f"({_CENTURY}){fields}" if "yy" in parts else f"(){_CENTURY}{fields}")
+        groups += ["y", *(part[0] for part in parts if part in _DATE_FIELDS)]
+    iso = "-".join(
+        "".join(f"${number}" for number, group in enumerate(groups, start=1) if group == field)
+        for field in "yMd"
+    )
+    return rf"\A(?:{'|'.join(alternatives)}){_TIME_OF_DAY}\z", iso
 
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Read a date in whichever of the formats this row uses, dropping a time of day.
 
-    The format is recognized by its shape. Trying one parser after another would cost a Java
-    exception for every miss.
+    One pattern recognizes all formats. Trying one parser after another would cost a Java exception
+    for every miss, and generate more code than the JVM is willing to compile.
     """
-    rewritten = []
-    for date_format in formats:
-        pattern = _date_pattern(date_format)
-        century = "" if "yyyy" in date_format else "20"
-        iso = F.regexp_replace(text, pattern, century + "${year}-${month}-${day}")
-        rewritten.append(F.when(text.rlike(pattern), iso))
-    return F.coalesce(*rewritten).try_cast("date")
+    pattern, iso = _date_rewrite(formats)
+    prefixed = F.concat(F.lit(_CENTURY), text)
+    return F.when(prefixed.rlike(pattern), F.regexp_replace(prefixed, pattern, iso).try_cast("date"))
 
 
 def parse_decimal(text: Column, sql_type: str) -> Column:

@@ -1,52 +1,47 @@
 """Exact arithmetic on rouble amounts.
 
 A rouble amount fills all 38 digits of Spark's widest decimal. Adding or multiplying such values
-directly makes Spark drop decimals without a word, so these helpers make room first.
+directly makes Spark drop decimals without a word, so these expressions make room first.
 """
 
-from decimal import Decimal
+from ledgerspark.schemas import TOTAL
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from ledgerspark.schemas import ROUBLES, TOTAL
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def exact(roubles: str) -> str:
+    """An amount with one digit to spare, so that one addition or subtraction loses nothing."""
+    return f"cast({roubles} as decimal(37,10))"
 
 
-def exact(roubles: Column | str) -> Column:
-    """An amount with one digit to spare, so that one addition or subtraction loses nothing."""
-    return _column(roubles).cast("decimal(37,10)")
+def plus(left: str, right: str) -> str:
+    return f"({exact(left)} + {exact(right)})"
 
 
-def or_zero(amount: Column | str) -> Column:
-    return F.nvl(amount, F.lit(0))
+def minus(left: str, right: str) -> str:
+    return f"({exact(left)} - {exact(right)})"
 
 
-def total(amount: Column | str) -> Column:
-    """The sum of a group, 0 if it has no amounts."""
-    return or_zero(F.sum(amount))
+def total(amount: str, where: str | None = None) -> str:
+    """The sum of a group, or of those of its rows that meet a condition; 0 without any amount."""
+    return f"nvl(sum({amount}) filter (where {where}), 0)" if where else f"nvl(sum({amount}), 0)"
 
 
-def in_roubles(amount: Column | str, rate: Column | str) -> Column:
+def in_roubles(amount: str, rate: str) -> str:
     """A currency amount times a rate, with all ten decimals."""
-    return (_column(amount).cast(TOTAL) * _column(rate)).cast(ROUBLES)
+    return f"(cast({amount} as {TOTAL}) * {rate})"
 
 
-def times(roubles: Column | str, count: Column | str) -> Column:
-    """An amount times a whole number."""
-    fraction = (_column(roubles) % 1).cast("decimal(10,10)")
-    whole = (exact(roubles) - fraction).cast("decimal(28,0)")
-    return exact(whole * _column(count)) + fraction * _column(count)
+def times(roubles: str, count: str | int) -> str:
+    """An amount times a whole number, multiplying its whole and its fractional part apart."""
+    fraction = f"cast(({roubles}) % 1 as decimal(10,10))"
+    whole = f"cast({minus(roubles, fraction)} as decimal(28,0))"
+    return plus(f"{whole} * ({count})", f"{fraction} * ({count})")
 
 
-def mean_in_kopecks(amount: Column | str, count: Column | str) -> Column:
+def mean_in_kopecks(amount: str, count: str) -> str:
     """``amount / count`` to two places, halves going away from zero.
 
     The quotient is first cut to three places. Dividing directly would approximate it once before
     the step to two places, which can tip a value just below a half over it.
     """
-    remainder = exact(amount) % (_column(count) * F.lit(Decimal("0.001")))
-    return F.round((exact(amount) - remainder) / _column(count), 2)
+    remainder = f"{exact(amount)} % (({count}) * 0.001)"
+    return f"round({minus(amount, remainder)} / ({count}), 2)"

@@ -8,17 +8,17 @@ revalued.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounting import signed_movement
-from ledgerspark.functions.money import exact, or_zero, total
+from ledgerspark.functions.money import exact
 from ledgerspark.operators.lookups import RateLookup, account_intervals, convert_currency
-from ledgerspark.operators.skew import join_on
-from ledgerspark.operators.temporal import covers, expand_days, mark_runs
+from ledgerspark.operators.temporal import expand_days, mark_runs
 from ledgerspark.periods import Period, in_period
-from ledgerspark.schemas import BALANCE_MART, ROUBLES, TOTAL, TURNOVER_MART
+from ledgerspark.schemas import BALANCE_MART, TOTAL, TURNOVER_MART
 
 
 def opening_balance(snapshots: DataFrame, rates: RateLookup, day: date) -> DataFrame:
@@ -40,68 +40,71 @@ def previous_balance(balances: DataFrame, day: date) -> DataFrame:
 
 
 def account_terms(accounts: DataFrame, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
-    """Each account's intervals in the period, with its ``sign`` and the ``run_start``.
+    """Each account's intervals in the period, with its ``sign`` and the wanted attributes.
 
     Intervals with the same ``run_start`` follow without a gap and so share one running balance.
+    ``reaches_close`` marks those of the run that lasts until the end of the period.
     """
-    return mark_runs(account_intervals(accounts, ["sign", *attributes], period), "account_rk")
+    intervals = account_intervals(accounts, ["sign", *attributes], period)
+    whole_account = (
+        "over (partition by account_rk order by valid_from"
+        " rows between unbounded preceding and unbounded following)"
+    )
+    return mark_runs(intervals, "account_rk").selectExpr(
+        "*",
+        f"max(run_start) {whole_account} = run_start"
+        f" and max(valid_to) {whole_account} = date'{period.end}' as reaches_close",
+    )
 
 
-def _entries(turnover: DataFrame, opening: DataFrame, period: Period) -> DataFrame:
-    """Everything that can move a balance: turnover, and the opening balance on the first day."""
-    brought_forward = previous_balance(opening, period.start).withColumn("has_postings", F.lit(False))
-    posted = in_period(turnover, "on_date", period).withColumn("has_postings", F.lit(True))
-    return posted.unionByName(brought_forward, allowMissingColumns=True)
+def account_journal(
+    terms: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
+) -> DataFrame:
+    """Each account's new terms, opening balance and daily turnover as one sequence of entries.
 
+    Every entry gets the columns of the terms in force on its ``on_date``, or nulls. Entries are
+    shuffled once, by account, and even the busiest account has at most three of them per day.
+    """
+    fields = ", ".join(name for name in terms.columns if name not in ("account_rk", "valid_from"))
+    kinds = [
+        terms.selectExpr("account_rk", "valid_from as on_date", f"struct({fields}) as term"),
+        previous_balance(opening, period.start).selectExpr("*", "false as has_postings"),
+        in_period(turnover, "on_date", period).selectExpr("*", "true as has_postings"),
+    ]
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+    # Within a day the terms come first, then the opening balance, then the turnover.
+    so_far = "partition by account_rk order by on_date, has_postings rows unbounded preceding"
+    return (
+        entries.withColumn("term", F.expr(f"last(term, true) over ({so_far})"))
+        .withColumn("term", F.expr("if(on_date <= term.valid_to, term, null)"))
+        .selectExpr("* except (term)", "term.*")
+    )
 
-def _with_movements(entries: DataFrame) -> DataFrame:
-    """Add what each entry adds to the balance of an account with the entry's ``sign``."""
-    sign = F.col("sign")
-    moved = signed_movement(sign, or_zero("debet_amount"), or_zero("credit_amount"))
+
+def _with_movements(journal: DataFrame) -> DataFrame:
+    """Add what each entry adds to the account's two balances."""
+    moved = signed_movement("sign", "nvl(debet_amount, 0)", "nvl(credit_amount, 0)")
     moved_rub = signed_movement(
-        sign, exact(or_zero("debet_amount_rub")), exact(or_zero("credit_amount_rub"))
+        "sign", exact("nvl(debet_amount_rub, 0)"), exact("nvl(credit_amount_rub, 0)")
     )
-    return entries.withColumns(
-        {"moved": F.nvl("balance_in", moved), "moved_rub": F.nvl("balance_in_rub", moved_rub)}
+    return journal.selectExpr(
+        "*", f"nvl(balance_in, {moved}) as moved", f"nvl(balance_in_rub, {moved_rub}) as moved_rub"
     )
 
 
-def running_balance(
-    accounts: DataFrame,
-    turnover: DataFrame,
-    opening: DataFrame,
-    period: Period,
-    attributes: Sequence[str] = (),
-) -> DataFrame:
+def running_balance(journal: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Balances as disjoint spans from ``valid_from`` to ``valid_to``.
 
-    A span begins wherever an account has turnover or a new version. It carries the turnover of
-    its first day, the ``sign`` and the wanted attributes of the version. Only these sparse rows
-    are shuffled, once, by account, and an account has at most three of them per day.
+    A span begins wherever an account has turnover or a new version. It keeps the turnover of its
+    first day, the ``sign`` and the named attributes.
     """
-    carried = ["valid_to", "run_start", "sign", *attributes]
-    terms = account_terms(accounts, period, attributes).select(
-        "account_rk", F.col("valid_from").alias("on_date"), F.struct(*carried).alias("term")
-    )
-    events = _entries(turnover, opening, period).unionByName(terms, allowMissingColumns=True)
-
-    # Within a day the version comes first, then the opening balance, then the turnover.
-    order = ("on_date", "has_postings")
-    account = Window.partitionBy("account_rk").orderBy(*order)
-    run = Window.partitionBy("account_rk", "run_start").orderBy(*order)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    in_force = (
-        events.withColumn("term", F.last("term", True).over(account.rowsBetween(*so_far)))
-        .where("on_date <= term.valid_to")
-        .selectExpr("*", "term.*")
-    )
-    day_before_next = F.date_sub(F.lead("on_date").over(run), 1)
-    spans = _with_movements(in_force).select(
+    run = "partition by account_rk, run_start order by on_date, has_postings"
+    spans = _with_movements(journal.where("run_start is not null")).selectExpr(
         "account_rk",
-        F.col("on_date").alias("valid_from"),
-        F.least(day_before_next, "valid_to").alias("valid_to"),
-        F.sum("moved").over(run.rowsBetween(*so_far)).cast(TOTAL).alias("balance_out"),
-        F.sum("moved_rub").over(run.rowsBetween(*so_far)).cast(ROUBLES).alias("balance_out_rub"),
+        "on_date as valid_from",
+        f"least(valid_to, date_sub(lead(on_date) over ({run}), 1)) as valid_to",
+        f"cast(sum(moved) over ({run} rows unbounded preceding) as {TOTAL}) as balance_out",
+        f"sum(moved_rub) over ({run} rows unbounded preceding) as balance_out_rub",
         *TURNOVER_MART.payload,
         "sign",
         *attributes,
@@ -109,11 +112,21 @@ def running_balance(
     return spans.where("valid_from <= valid_to")
 
 
+def pool_spans(spans: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Add up the spans that have the same days and attributes, and count their ``accounts``.
+
+    Daily figures of groups of accounts then expand a few pooled spans instead of all of them.
+    """
+    amounts = [*BALANCE_MART.payload, *TURNOVER_MART.payload]
+    return spans.groupBy("valid_from", "valid_to", *attributes).agg(
+        F.expr("count(1) as accounts"), *[F.expr(f"sum({name}) as {name}") for name in amounts]
+    )
+
+
 def fill_idle_days(spans: DataFrame) -> DataFrame:
-    """Expand balance spans to one row per ``on_date``; idle days have a turnover of 0."""
+    """Expand balance spans to one row per ``on_date``; idle days have no turnover."""
     turnover = {
-        name: F.expr(f"coalesce(if(on_date = valid_from, {name}, null), 0)")
-        for name in TURNOVER_MART.payload
+        name: F.expr(f"if(on_date = valid_from, {name}, null)") for name in TURNOVER_MART.payload
     }
     return expand_days(spans).withColumns(turnover).drop("valid_from", "valid_to")
 
@@ -122,44 +135,25 @@ def account_balance(
     accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
 ) -> DataFrame:
     """The balance mart: one row per account and day of the period on which it is in force."""
-    spans = running_balance(accounts, turnover, opening, period)
-    return expand_days(spans).selectExpr(*BALANCE_MART.columns)
-
-
-def closing_terms(accounts: DataFrame, period: Period) -> DataFrame:
-    """The intervals whose turnover reaches the closing balance: the run that ends the period."""
-    run_end = F.max("valid_to").over(Window.partitionBy("account_rk", "run_start"))
-    return (
-        account_terms(accounts, period)
-        .withColumn("run_end", run_end)
-        .where(F.col("run_end") == period.end)
-        .drop("run_start", "run_end")
-    )
+    journal = account_journal(account_terms(accounts, period), turnover, opening, period)
+    return expand_days(running_balance(journal)).selectExpr(*BALANCE_MART.columns)
 
 
-def period_totals(
-    closing: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
-) -> DataFrame:
+def period_totals(journal: DataFrame) -> DataFrame:
     """Each account's opening balance, turnover and closing balance, without the days between.
 
-    ``closing`` is the result of ``closing_terms``. All amounts are plain sums, so the totals of
-    two batches of postings add up to the totals of both.
+    The closing balances are null unless the account is in force on the last day. All amounts are
+    plain sums, so the totals of two batches of postings add up to the totals of both.
     """
-    entries = _entries(turnover, opening, period)
-    signed = join_on(entries, closing, ["account_rk"], condition=covers("on_date"))
-    reaches_close = F.col("sign").isNotNull()
-    return (
-        _with_movements(signed)
-        .groupBy("account_rk")
-        .agg(
-            total("balance_in_rub").alias("balance_in_rub"),
-            total("debet_amount_rub").alias("turn_deb_rub"),
-            total("credit_amount_rub").alias("turn_cre_rub"),
-            total(F.when(reaches_close, F.col("moved"))).cast(TOTAL).alias("balance_out"),
-            total(F.when(reaches_close, F.col("moved_rub"))).alias("balance_out_rub"),
-            F.expr("max(if(has_postings, on_date, null)) as last_posting_date"),
-        )
+    totals = (
+        "sum(balance_in_rub) as balance_in_rub",
+        "sum(debet_amount_rub) as turn_deb_rub",
+        "sum(credit_amount_rub) as turn_cre_rub",
+        f"cast(sum(moved) filter (where reaches_close) as {TOTAL}) as balance_out",
+        "sum(moved_rub) filter (where reaches_close) as balance_out_rub",
+        "max(on_date) filter (where has_postings) as last_posting_date",
     )
+    return _with_movements(journal).groupBy("account_rk").agg(*map(F.expr, totals))
 
 
 def day_sheet(balances: DataFrame, turnover: DataFrame, day: date) -> DataFrame:
@@ -171,7 +165,7 @@ def day_sheet(balances: DataFrame, turnover: DataFrame, day: date) -> DataFrame:
         in_period(balances, "on_date", today)
         .join(previous_balance(balances, day), keys, "left")
         .join(in_period(turnover, "on_date", today), keys, "left")
-        .select(*keys, *[or_zero(name).alias(name) for name in amounts], *BALANCE_MART.payload)
+        .selectExpr(*keys, *[f"nvl({name}, 0) as {name}" for name in amounts], *BALANCE_MART.payload)
     )
 
 

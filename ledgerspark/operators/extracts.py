@@ -70,23 +70,20 @@ class Extracts:
 
         A column that a file lacks is null; a column that the table lacks is ignored.
         """
-        positions = ", ".join(f"'{name}', {header_position(name)}" for name in spec.columns)
+        positions = ", ".join(map(header_position, spec.columns))
 
         def to_row(records: DataFrame) -> DataFrame:
-            cells = {name: cell_at(F.col(f"layout.{name}")) for name in spec.columns}
+            texts = F.transform("layout", lambda position: clean_text(cell_at(position)))
             values = {
                 name: F.when(
-                    F.expr(f"layout.{name} >= 0"), parse_as(F.col(name), cleaning_rule(name, kind))
+                    F.expr(f"layout[{index}] >= 0"),
+                    parse_as(F.expr(f"cells[{index}]"), cleaning_rule(name, kind)),
                 )
-                for name, kind in spec.columns.items()
+                for index, (name, kind) in enumerate(spec.columns.items())
             }
-            return (
-                records.withColumns(cells)
-                .withColumns({name: clean_text(F.col(name)) for name in spec.columns})
-                .withColumns(values)
-            )
+            return records.withColumn("cells", texts).withColumns(values)
 
-        return self.distinct_rows(files, F.expr(f"named_struct({positions})"), to_row)
+        return self.distinct_rows(files, F.expr(f"array({positions})"), to_row)
 
 
 def header_position(name: str) -> str:

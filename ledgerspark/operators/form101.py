@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounting import side_sign, signed_movement
-from ledgerspark.functions.money import exact, or_zero, total
-from ledgerspark.operators.balances import previous_balance
+from ledgerspark.functions.money import exact, minus, plus, total
+from ledgerspark.operators.balances import fill_idle_days, pool_spans, previous_balance
 from ledgerspark.operators.lookups import account_intervals, classify_accounts
 from ledgerspark.operators.temporal import valid_during, valid_on
 from ledgerspark.periods import Period, in_period
@@ -17,7 +17,7 @@ from ledgerspark.schemas import ACCOUNTS, CHART, FORM_101, MEASURES
 LINE = ("ledger_account", "characteristic")
 ACCOUNT_MEASURES = tuple(f"{measure}_rub" for measure in MEASURES)
 
-_PART_ACCOUNTS = {"rub": "is_rouble", "val": "not is_rouble", "total": "true"}
+_PART_ACCOUNTS = {"rub": "is_rouble", "val": "not is_rouble", "total": None}
 
 
 def period_turnover(turnover: DataFrame, period: Period) -> DataFrame:
@@ -42,7 +42,7 @@ def mart_totals(balances: DataFrame, turnover: DataFrame, period: Period) -> Dat
         boundary_balances(balances, period)
         .unionByName(period_turnover(turnover, period), allowMissingColumns=True)
         .groupBy("account_rk")
-        .agg(*[F.sum(name).alias(name) for name in ACCOUNT_MEASURES])
+        .agg(*[F.expr(f"sum({name}) as {name}") for name in ACCOUNT_MEASURES])
     )
 
 
@@ -56,13 +56,13 @@ def reported_accounts(accounts: DataFrame, period: Period) -> DataFrame:
 def period_sheet(reported: DataFrame, totals: DataFrame) -> DataFrame:
     """The detail behind the report: every reported account with its four measures, 0 if idle."""
     sheet = reported.join(totals.select("account_rk", *ACCOUNT_MEASURES), "account_rk", "left")
-    return sheet.withColumns({name: or_zero(name) for name in ACCOUNT_MEASURES})
+    return sheet.withColumns({name: F.expr(f"nvl({name}, 0)") for name in ACCOUNT_MEASURES})
 
 
 def ledger_totals(sheet: DataFrame) -> DataFrame:
     """Sum each measure per ledger account and side, over rouble, foreign and all accounts."""
     sums = [
-        F.expr(f"coalesce(sum({measure}_rub) filter (where {accounts}), 0) as {measure}_{part}")
+        F.expr(f"{total(f'{measure}_rub', accounts)} as {measure}_{part}")
         for measure in MEASURES
         for part, accounts in _PART_ACCOUNTS.items()
     ]
@@ -84,19 +84,21 @@ def trial_balance(sheet: DataFrame, chart: DataFrame, period: Period) -> DataFra
     return dated.selectExpr(*FORM_101.casts)
 
 
-def daily_trial_balance(account_days: DataFrame) -> DataFrame:
-    """The trial balance of every day.
+def _signed_turnover(side: str) -> str:
+    return signed_movement(side_sign(side), exact("turn_deb_rub"), exact("turn_cre_rub"))
 
-    ``account_days`` comes from ``fill_idle_days`` and has ``ledger_account`` and ``char_type``.
-    """
-    lines = account_days.groupBy("on_date", "ledger_account", "char_type", "sign").agg(
-        F.expr("count(1) as accounts"),
-        total("debet_amount_rub").alias("turn_deb_rub"),
-        total("credit_amount_rub").alias("turn_cre_rub"),
-        total("balance_out_rub").alias("balance_out_rub"),
+
+def daily_trial_balance(spans: DataFrame) -> DataFrame:
+    """The trial balance of every day, from spans with ``ledger_account`` and ``char_type``."""
+    days = fill_idle_days(pool_spans(spans, ["ledger_account", "char_type"]))
+    lines = days.groupBy("on_date", "ledger_account", "char_type").agg(
+        F.expr("sum(accounts) as accounts"),
+        F.expr(f"{total('debet_amount_rub')} as turn_deb_rub"),
+        F.expr(f"{total('credit_amount_rub')} as turn_cre_rub"),
+        F.expr(f"{total('balance_out_rub')} as balance_out_rub"),
     )
-    moved = signed_movement(F.col("sign"), exact("turn_deb_rub"), exact("turn_cre_rub"))
-    return lines.withColumn("balance_in_rub", exact("balance_out_rub") - exact(moved)).selectExpr(
+    opening = F.expr(minus("balance_out_rub", _signed_turnover("char_type")))
+    return lines.withColumn("balance_in_rub", opening).selectExpr(
         "on_date", "ledger_account", "char_type as characteristic", "accounts", *ACCOUNT_MEASURES
     )
 
@@ -125,12 +127,11 @@ def roll_forward_breaks(sheet: DataFrame, accounts: DataFrame, period: Period) -
 
     They opened, closed, lapsed or changed side during the period.
     """
-    sign = side_sign(F.col("characteristic"))
-    moved = signed_movement(sign, exact("turn_deb_rub"), exact("turn_cre_rub"))
+    expected = F.expr(plus("balance_in_rub", _signed_turnover("characteristic")))
     breaks = (
-        sheet.withColumn("expected_rub", exact("balance_in_rub") + exact(moved))
+        sheet.withColumn("expected_rub", expected)
         .where("expected_rub != balance_out_rub")
-        .withColumn("difference_rub", exact("balance_out_rub") - exact("expected_rub"))
+        .withColumn("difference_rub", F.expr(minus("balance_out_rub", "expected_rub")))
         .select("account_rk", *LINE, "expected_rub", "balance_out_rub", "difference_rub")
     )
     days = (

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounting import ROUBLE_CODES, is_rouble, ledger_account, side_sign
@@ -22,12 +22,11 @@ _INDEXED_WEEKS = Period(date(1990, 1, 1), date(2040, 1, 1))
 
 def classify_accounts(accounts: DataFrame, rouble_codes: Sequence[str] = ROUBLE_CODES) -> DataFrame:
     """Add each version's ``ledger_account``, ``is_rouble`` and the ``sign`` of a debit."""
-    return accounts.withColumns(
-        {
-            "ledger_account": ledger_account("account_number"),
-            "is_rouble": is_rouble(F.col("currency_code"), rouble_codes),
-            "sign": side_sign(F.col("char_type")),
-        }
+    return accounts.selectExpr(
+        "*",
+        f"{ledger_account('account_number')} as ledger_account",
+        f"{is_rouble('currency_code', rouble_codes)} as is_rouble",
+        f"{side_sign('char_type')} as sign",
     )
 
 
@@ -72,9 +71,9 @@ class AccountLookup:
         return joined.drop(*bounds)
 
 
-def _week(day: Column | str) -> Column:
-    first, last = F.lit(_INDEXED_WEEKS.start), F.lit(_INDEXED_WEEKS.end)
-    return F.floor(F.unix_date(F.greatest(F.least(day, last), first)) / 7)
+def _week(day: str) -> str:
+    indexed = f"greatest(least({day}, date'{_INDEXED_WEEKS.end}'), date'{_INDEXED_WEEKS.start}')"
+    return f"unix_date({indexed}) div 7"
 
 
 @dataclass(frozen=True)
@@ -87,7 +86,7 @@ class RateLookup:
     @classmethod
     def build(cls, rates: DataFrame, period: Period | None = None) -> "RateLookup":
         intervals = effective_intervals(rates, RATES, ["reduced_cource"], period)
-        weeks = F.explode(F.sequence(_week("valid_from"), _week("valid_to")))
+        weeks = F.expr(f"explode(sequence({_week('valid_from')}, {_week('valid_to')}))")
         return cls(*checkpoint_counted(intervals.withColumn("_week", weeks)))
 
     def attach(self, facts: DataFrame, day: str, prefix: str = "") -> DataFrame:
@@ -97,16 +96,17 @@ class RateLookup:
         which is 1 without a quote. An expired rate is not carried forward.
         """
         currency, quote = f"{prefix}currency_rk", f"{prefix}quote"
-        table = self.intervals.withColumnsRenamed({"currency_rk": currency, "reduced_cource": quote})
-        facts = facts.withColumn("_week", _week(day))
-        joined = skew_join(facts, table, [currency, "_week"], self.rows, condition=covers(day))
-        applied = F.expr(f"coalesce({quote}, cast(1 as {RATE}))")
-        return joined.drop("_week", "valid_from", "valid_to").withColumn(f"{prefix}rate", applied)
+        table = self.intervals.toDF(currency, "_from", "_to", quote, "_week")
+        facts = facts.withColumn("_week", F.expr(_week(day)))
+        in_force = covers(day, "_from", "_to")
+        return skew_join(facts, table, [currency, "_week"], self.rows, condition=in_force).selectExpr(
+            "* except (_week, _from, _to)", f"nvl({quote}, cast(1 as {RATE})) as {prefix}rate"
+        )
 
 
 def convert_currency(
     facts: DataFrame, rates: RateLookup, day: str, amounts: Sequence[str], prefix: str = ""
 ) -> DataFrame:
     """Add the day's rate and ``<amount>_rub`` for each of the amounts."""
-    converted = {f"{name}_rub": in_roubles(name, f"{prefix}rate") for name in amounts}
-    return rates.attach(facts, day, prefix).withColumns(converted)
+    converted = [f"{in_roubles(name, f'{prefix}rate')} as {name}_rub" for name in amounts]
+    return rates.attach(facts, day, prefix).selectExpr("*", *converted)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import exact, or_zero
+from ledgerspark.functions.money import minus, plus
 from ledgerspark.operators.form101 import LINE
 from ledgerspark.operators.skew import join_on
 from ledgerspark.schemas import FORM_101, MEASURE_PARTS, MEASURES, REPORT_AMOUNTS
@@ -40,43 +40,36 @@ def _side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
 
 def edited_amounts(original: DataFrame, copy: DataFrame) -> DataFrame:
     """One row per amount that differs, and whether the copy's measure still adds up."""
-    cells = []
-    for measure in MEASURES:
-        parts = exact(f"new.{measure}_rub") + exact(f"new.{measure}_val")
-        adds_up = F.nvl(parts == F.col(f"new.{measure}_total"), F.lit(False)).alias("adds_up")
-        for name in (f"{measure}_{part}" for part in MEASURE_PARTS):
-            values = (
-                f"'{name}' as column_name",
-                f"old.{name} as original_value",
-                f"new.{name} as copy_value",
-            )
-            cells.append(F.struct(*map(F.expr, values), adds_up))
+    cells = ", ".join(
+        f"'{measure}_{part}', old.{measure}_{part}, new.{measure}_{part},"
+        f" nvl({plus(f'new.{measure}_rub', f'new.{measure}_val')} = new.{measure}_total, false)"
+        for measure in MEASURES
+        for part in MEASURE_PARTS
+    )
+    values = ("column_name", "original_value", "copy_value")
+    difference = f"{minus('copy_value', 'original_value')} as difference"
     return (
         _side_by_side(original, copy, "inner")
-        .select(*LINE, F.inline(F.array(*cells)))
+        .selectExpr(*LINE, f"stack({len(REPORT_AMOUNTS)}, {cells}) as ({', '.join(values)}, adds_up)")
         .where("not original_value <=> copy_value")
-        .withColumn("difference", exact("copy_value") - exact("original_value"))
-        .select(*LINE, "column_name", "original_value", "copy_value", "difference", "adds_up")
+        .selectExpr(*LINE, *values, difference, "adds_up")
     )
 
 
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The lines that a restatement added, removed or changed, and how their totals moved."""
     deltas = [
-        (
-            exact(or_zero(f"new.{measure}_total")) - exact(or_zero(f"old.{measure}_total"))
-        ).alias(f"{measure}_delta")
+        f"{minus(f'nvl(new.{measure}_total, 0)', f'nvl(old.{measure}_total, 0)')} as {measure}_delta"
         for measure in MEASURES
     ]
-    change = "case when old is null then 'added' when new is null then 'removed' else 'changed' end"
     return (
         _side_by_side(old, new, "full")
         .where("not old <=> new")
-        .select(
+        .selectExpr(
             *LINE,
-            F.expr(change).alias("change"),
-            F.col("old.chapter").alias("old_chapter"),
-            F.col("new.chapter").alias("new_chapter"),
+            "if(old is null, 'added', if(new is null, 'removed', 'changed')) as change",
+            "old.chapter as old_chapter",
+            "new.chapter as new_chapter",
             *deltas,
         )
     )

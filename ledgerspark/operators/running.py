@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerspark.functions.money import or_zero
 from ledgerspark.operators.skew import join_on
 from ledgerspark.sources.scratch import checkpoint
 
@@ -51,7 +50,7 @@ def running_totals(
     for scope in scopes:
         summed = {name: total.column for name, total in totals.items() if total.within == scope}
         so_far = (
-            Window.partitionBy(SLICE, *scope)
+            Window.partitionBy(*scope, SLICE)
             .orderBy(*ascending[len(scope) :] or [SLICE])
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
@@ -87,4 +86,5 @@ def _with_carry(rows: DataFrame, name: str) -> Column:
     if isinstance(kind, DecimalType):
         # Spark drops a decimal when it adds two values of the greatest precision.
         kind = DecimalType(min(kind.precision, 37), kind.scale)
-    return or_zero(name).cast(kind) + or_zero(f"_carried_{name}").cast(kind)
+    parts = (f"cast(nvl({part}, 0) as {kind.simpleString()})" for part in (name, f"_carried_{name}"))
+    return F.expr(" + ".join(parts))

@@ -9,7 +9,7 @@ calendar.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.periods import Period
@@ -17,29 +17,29 @@ from ledgerspark.schemas import Dimension
 
 # Days are numbered from this far before 1970, which keeps the number of every date positive.
 _DAY_ZERO = 2**31
-_OPEN_END = 2**32
+_TOP_LEVEL = 32
+_OPEN_END = 2**_TOP_LEVEL
 
 
-def covers(day: Column | str) -> Column:
-    """Whether ``valid_from`` to ``valid_to`` includes the day."""
-    day = F.col(day) if isinstance(day, str) else day
-    return day.between(F.col("valid_from"), F.nvl("valid_to", day))
+def covers(day: str, first: str = "valid_from", last: str = "valid_to") -> Column:
+    """Whether an interval, whose end may be open, includes the day."""
+    return F.expr(f"{first} <= {day} and ({last} is null or {day} <= {last})")
 
 
 def _in_force(versions: DataFrame, dimension: Dimension, period: Period | None) -> DataFrame:
-    start, end = F.col(dimension.start), F.col(dimension.end)
+    start, end = dimension.start, dimension.end
     if period is None:
-        return versions.where(end.isNull() | (end >= start))
-    lasts = end.isNull() | ((end >= start) & (end >= period.start))
-    return versions.where((start <= period.end) & lasts)
+        return versions.where(f"{end} is null or {end} >= {start}")
+    lasts = f"{end} is null or ({end} >= {start} and {end} >= date'{period.start}')"
+    return versions.where(f"{start} <= date'{period.end}' and ({lasts})")
 
 
 def valid_during(versions: DataFrame, dimension: Dimension, period: Period) -> DataFrame:
     """For each entity, the latest of the versions in force on any day of the period."""
-    newest_first = Window.partitionBy(dimension.entity).orderBy(F.desc(dimension.start))
+    newest_first = f"partition by {dimension.entity} order by {dimension.start} desc"
     return (
         _in_force(versions, dimension, period)
-        .withColumn("_place", F.row_number().over(newest_first))
+        .selectExpr("*", f"row_number() over ({newest_first}) as _place")
         .where("_place = 1")
         .drop("_place")
     )
@@ -59,64 +59,64 @@ def effective_intervals(
     """Resolve overlapping versions into disjoint intervals, clipped to the period if one is given.
 
     Returns the entity, ``valid_from``, ``valid_to`` (null if open) and the attributes of the
-    version that counts. An older version resumes when a newer one ends first.
+    version that counts.
 
-    The winner can only change where a version starts or has just ended. To find it on those days
-    without pairing versions, each version is filed at the level at which its first and last day
-    lie in neighbouring cells of 2^level days. All versions filed in a cell reach the same edge of
-    it, so those that cover a day are a prefix of the cell, and the winner is a running maximum.
+    A version takes over on its first day. The hard part is which older one resumes when it ends.
+    To answer that without pairing versions, each is filed at the level at which its first and last
+    day lie in neighbouring cells of 2^level days. All versions filed in a cell reach the same edge
+    of it, so those that cover a day are a prefix of the cell, and the latest is a running maximum.
     """
     entity = dimension.entity
-    spans = _in_force(versions, dimension, period).selectExpr(
-        entity,
-        f"unix_date({dimension.start}) + {_DAY_ZERO} as first_day",
-        f"coalesce(unix_date({dimension.end}) + {_DAY_ZERO}, {_OPEN_END}) as last_day",
-        *attributes,
+    first_day = f"unix_date({dimension.start}) + {_DAY_ZERO}"
+    last_day = f"coalesce(unix_date({dimension.end}) + {_DAY_ZERO}, {_OPEN_END})"
+    fields = ", ".join([f"{first_day} as first_day", f"{last_day} as last_day", *attributes])
+    filed = _in_force(versions, dimension, period).selectExpr(
+        entity, f"struct({fields}) as version", f"length(bin(({first_day}) ^ {last_day})) - 1 as level"
     )
-    filed = spans.select(
-        entity,
-        F.struct("first_day", "last_day", *attributes).alias("version"),
-        F.expr("length(bin(first_day ^ last_day)) - 1 as level"),
-    ).withColumn("levels", F.collect_set("level").over(Window.partitionBy(entity)))
 
-    # Both ends of a version mark its own level; the day after it asks every level in use.
-    points = filed.selectExpr(
+    by_start = f"partition by {entity} order by version rows between unbounded preceding and"
+    compared = filed.selectExpr(
+        "*",
+        f"count(1) over ({by_start} unbounded following) > 1 as has_rivals",
+        f"max(version.last_day) over ({by_start} current row) > version.last_day as is_outlived",
+        f"bit_or(1L << level) over ({by_start} current row) as levels",
+    )
+
+    # A version marks its two cells. If an older one outlives it, the next day asks every level.
+    points = compared.selectExpr(
         entity,
-        """inline(array(
-            (version.first_day as day, array(level) as levels, version, true as is_change),
-            (version.last_day as day, array(level) as levels, version, false as is_change),
-            (version.last_day + 1 as day, levels, null as version, true as is_change)
+        f"""inline(concat(
+            array((version.first_day as day, level, version, true as is_change)),
+            if(has_rivals, array((version.last_day as day, level, version, false as is_change)), array()),
+            if(is_outlived, transform(
+                filter(sequence(0, {_TOP_LEVEL}), asked -> bit_get(levels, asked) = 1),
+                asked -> (version.last_day + 1 as day, asked as level, null as version, true as is_change)
+            ), array())
         ))""",
-    ).withColumn("level", F.explode("levels"))
-    towards_edge = Window.partitionBy(entity, "level", F.expr("day >> level")).orderBy(
-        F.expr("if((day >> level) % 2 = 0, day, -day)")
-    )
-    changes = (
-        points.withColumn("winner", F.max("version").over(towards_edge))
-        .where(f"is_change and day < {_OPEN_END}")
-        .groupBy(entity, "day")
-        .agg(F.max("winner").alias("winner"))
     )
+    towards_edge = f"partition by {entity}, level, day >> level order by if((day >> level) % 2 = 0, day, -day)"
+    changes = points.selectExpr(entity, "day", "is_change", f"max(version) over ({towards_edge}) as winner")
 
-    intervals = (
-        changes.withColumn("next_day", F.lead("day").over(Window.partitionBy(entity).orderBy("day")))
-        .where("winner is not null")
-        .selectExpr(
-            entity,
-            f"date_from_unix_date(cast(day - {_DAY_ZERO} as int)) as valid_from",
-            f"date_from_unix_date(cast(next_day - 1 - {_DAY_ZERO} as int)) as valid_to",
-            *[f"winner.{name}" for name in attributes],
-        )
+    # Of a day's answers only the latest version, which sorts last, gets any days.
+    next_change = f"lead(day) over (partition by {entity} order by day, winner.first_day)"
+    intervals = changes.where("is_change and winner is not null").selectExpr(
+        entity, "day", f"least(winner.last_day, {next_change} - 1) as last_day", "winner"
     )
-    return intervals if period is None else _clip(intervals, period)
+    low, high = (_day_number(period.start), _day_number(period.end)) if period else (0, _OPEN_END)
+    return intervals.where(f"greatest(day, {low}) <= least(last_day, {high})").selectExpr(
+        entity,
+        f"{_as_date(f'greatest(day, {low})')} as valid_from",
+        f"{_as_date(f'least(last_day, {high})')} as valid_to",
+        *[f"winner.{name}" for name in attributes],
+    )
+
 
+def _day_number(day: date) -> int:
+    return (day - date(1970, 1, 1)).days + _DAY_ZERO
 
-def _clip(intervals: DataFrame, period: Period) -> DataFrame:
-    bounds = {
-        "valid_from": F.greatest("valid_from", F.lit(period.start)),
-        "valid_to": F.least("valid_to", F.lit(period.end)),
-    }
-    return intervals.withColumns(bounds).where("valid_from <= valid_to")
+
+def _as_date(number: str) -> str:
+    return f"if({number} < {_OPEN_END}, date_from_unix_date(int({number} - {_DAY_ZERO})), null)"
 
 
 def mark_runs(intervals: DataFrame, entity: str, same: Sequence[str] = ()) -> DataFrame:
@@ -124,12 +124,15 @@ def mark_runs(intervals: DataFrame, entity: str, same: Sequence[str] = ()) -> Da
 
     A run ends at a day without an interval, or where one of the ``same`` columns changes.
     """
-    in_order = Window.partitionBy(entity).orderBy("valid_from")
-    continues = F.datediff("valid_from", F.lag("valid_to").over(in_order)).eqNullSafe(1)
-    for name in same:
-        continues &= F.col(name).eqNullSafe(F.lag(name).over(in_order))
-    starts = intervals.withColumn("run_start", F.when(~continues, F.col("valid_from")))
-    return starts.withColumn("run_start", F.max("run_start").over(in_order))
+    in_order = f"over (partition by {entity} order by valid_from)"
+    continues = " and ".join(
+        [
+            f"datediff(valid_from, lag(valid_to) {in_order}) = 1",
+            *[f"{name} <=> lag({name}) {in_order}" for name in same],
+        ]
+    )
+    starts = intervals.selectExpr("*", f"if({continues}, null, valid_from) as run_start")
+    return starts.withColumn("run_start", F.expr(f"max(run_start) {in_order}"))
 
 
 def merge_runs(intervals: DataFrame, entity: str, values: Sequence[str]) -> DataFrame:
@@ -137,13 +140,12 @@ def merge_runs(intervals: DataFrame, entity: str, values: Sequence[str]) -> Data
     return (
         mark_runs(intervals, entity, values)
         .groupBy(entity, "run_start", *values)
-        .agg(F.max_by("valid_to", "valid_from").alias("valid_to"))
+        .agg(F.expr("max_by(valid_to, valid_from) as valid_to"))
         .selectExpr(entity, "run_start as valid_from", "valid_to", *values)
     )
 
 
 def expand_days(intervals: DataFrame) -> DataFrame:
     """Repeat each closed interval once per day, as ``on_date``."""
-    offsets = F.expr("explode(sequence(0, datediff(valid_to, valid_from)))")
-    days = intervals.withColumn("on_date", offsets)
-    return days.withColumn("on_date", F.date_add("valid_from", F.col("on_date")))
+    days = intervals.selectExpr("*", "explode(sequence(0, datediff(valid_to, valid_from))) as on_date")
+    return days.withColumn("on_date", F.expr("date_add(valid_from, on_date)"))

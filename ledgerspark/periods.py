@@ -56,5 +56,5 @@ def report_period(report_date: date) -> Period:
 def in_period(facts: DataFrame, day: str, period: Period | None) -> DataFrame:
     """The facts dated within the period; without a period, all that have a date."""
     if period is None:
-        return facts.where(F.col(day).isNotNull())
-    return facts.where(F.col(day).between(period.start, period.end))
+        return facts.where(f"{day} is not null")
+    return facts.where(f"{day} >= date'{period.start}' and {day} <= date'{period.end}'")

@@ -6,8 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ledgerspark.operators import balances, form101
-from ledgerspark.operators.lookups import RateLookup
-from ledgerspark.operators.turnover import account_turnover
+from ledgerspark.operators.lookups import RateLookup, convert_currency
+from ledgerspark.operators.turnover import account_turnover, daily_totals
 from ledgerspark.periods import Period
 from ledgerspark.schemas import RATES
 from ledgerspark.sources.ledger import Ledger
@@ -38,17 +38,28 @@ class Books:
     def turnover(self) -> DataFrame:
         return account_turnover(self.ledger.postings, self.ledger.accounts, self.rates, self.period)
 
+    def terms(self, *attributes: str) -> DataFrame:
+        wanted = list(dict.fromkeys(["currency_rk", *attributes]))
+        return balances.account_terms(self.ledger.accounts, self.period, wanted)
+
+    def journal(self, terms: DataFrame, postings: DataFrame, opening: DataFrame) -> DataFrame:
+        """The journal of some postings and opening balances.
+
+        It knows each day's currency already, so converting it saves the turnover mart's join.
+        """
+        daily = daily_totals(postings, self.period)
+        journal = balances.account_journal(terms, daily, opening, self.period)
+        return convert_currency(journal, self.rates, "on_date", ["credit_amount", "debet_amount"])
+
     def spans(self, *attributes: str) -> DataFrame:
         """The balances as spans of days, with the named attributes of the account."""
-        return balances.running_balance(
-            self.ledger.accounts, self.turnover, self.opening, self.period, attributes
-        )
+        journal = self.journal(self.terms(*attributes), self.ledger.postings, self.opening)
+        return balances.running_balance(journal, attributes)
 
     @cached_property
     def totals(self) -> DataFrame:
         """Each account's opening balance, turnover and closing balance."""
-        closing = balances.closing_terms(self.ledger.accounts, self.period)
-        return balances.period_totals(closing, self.turnover, self.opening, self.period)
+        return balances.period_totals(self.journal(self.terms(), self.ledger.postings, self.opening))
 
     @cached_property
     def sheet(self) -> DataFrame:

@@ -50,27 +50,18 @@ def load_table(
     with an older file does not overwrite it.
     """
     table = warehouse.table(with_arrivals(spec) if keep_arrivals else spec)
-    whole_load = warehouse.log.about(f"loading {spec.name}")
-    each_file = delivery.files.selectExpr(*_LOGGED_FILE, "concat('reading ', file_name) as message")
-    subjects = each_file.unionByName(whole_load, allowMissingColumns=True)
-
-    with warehouse.log.step(load_process(spec), subjects) as step:
+    files = delivery.files.selectExpr(*_LOGGED_FILE, "concat('reading ', file_name) as message")
+    with warehouse.log.step(load_process(spec), f"loading {spec.name}", files=files) as step:
         table.create()
         screening = screen(read_extracts(delivery), spec)
-        table_rows = _store(table, spec, screening.rows)
-        file_outcomes = screening.verdicts.selectExpr(
+        table_rows = step.stored(_store(table, spec, screening.rows))
+        step.file_outcomes = screening.verdicts.selectExpr(
             *_LOGGED_FILE,
             "row_count",
             "fault is not null as rejected",
             f"if(fault is null, '{SUCCESS}', '{ERROR}') as status",
             "coalesce(fault, concat('loaded ', row_count, ' rows')) as message",
         )
-        table_outcome = whole_load.selectExpr(
-            f"{table_rows}L as row_count",
-            f"'{SUCCESS}' as status",
-            f"'the table holds {table_rows} rows' as message",
-        )
-        step.outcomes = file_outcomes.unionByName(table_outcome, allowMissingColumns=True)
     return LoadResult(spec.name, screening.accepted, screening.rejected, table_rows)
 
 
@@ -148,9 +139,8 @@ def quarantine_key_faults(
     """Store the rows that keep files from being upserted, and return how many there are."""
 
     def quarantine(spec: TableSpec) -> int:
-        subject = warehouse.log.about(f"checking the keys in {inbox.folder}")
-        with warehouse.log.step(f"check_{spec.name}", subject):
+        with warehouse.log.step(f"check_{spec.name}", f"checking keys in {inbox.folder}") as step:
             rows = offending_rows(read_extracts(inbox.delivery(spec)), spec)
-            return warehouse.table(KEY_QUARANTINE).write_partition(rows, spec.name)
+            return step.stored(warehouse.table(KEY_QUARANTINE).write_partition(rows, spec.name))
 
     return sum(_for_each_table(warehouse, specs, quarantine))

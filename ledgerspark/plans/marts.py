@@ -154,4 +154,4 @@ class Marts:
         return {(run.dag_id, run.on_date): run.start_ts for run in succeeded}
 
     def _step(self, process: str, days: Collection[date]):
-        return self.log.step(process, self.log.about_dates("business day", days))
+        return self.log.step(process, "business day", days)

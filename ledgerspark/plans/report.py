@@ -18,7 +18,7 @@ from ledgerspark.sources.warehouse import Warehouse
 def fill_report(warehouse: Warehouse, report_date: date, ledger: Ledger | None = None) -> int:
     """Replace the report of the month before ``report_date`` and return its number of lines."""
     ledger = ledger or warehouse.ledger
-    with warehouse.log.step(FILL_FORM_101, warehouse.log.about_dates("report date", [report_date])):
+    with warehouse.log.step(FILL_FORM_101, "report date", [report_date]) as step:
         period = report_period(report_date)
         balances = read_dates(warehouse.table(BALANCE_MART), [period.opening_day, period.end])
         turnover = read_dates(warehouse.table(TURNOVER_MART), period.days())
@@ -27,12 +27,12 @@ def fill_report(warehouse: Warehouse, report_date: date, ledger: Ledger | None =
             form101.mart_totals(balances, turnover, period),
         )
         report = form101.trial_balance(sheet, ledger.chart, period)
-        return warehouse.table(FORM_101).write_partition(report, period.start)
+        return step.stored(warehouse.table(FORM_101).write_partition(report, period.start))
 
 
 def export_report(warehouse: Warehouse, path: str, report_date: date | None = None) -> None:
     """Write one report, or the whole report table, to a CSV file."""
-    with warehouse.log.step(EXPORT_FORM_101, warehouse.log.about(f"writing {path}")):
+    with warehouse.log.step(EXPORT_FORM_101, f"writing {path}"):
         table = warehouse.table(FORM_101)
         rows = read_dates(table, [report_period(report_date).start]) if report_date else table.read()
         export_csv_file(rows, path)
@@ -45,6 +45,6 @@ def edit_export(edits: DataFrame, exported: str, edited: str) -> None:
 
 def import_copy(warehouse: Warehouse, path: str) -> int:
     """Make an exported, possibly edited, file the content of the report table's copy."""
-    with warehouse.log.step(IMPORT_FORM_101, warehouse.log.about(f"reading {path}")):
+    with warehouse.log.step(IMPORT_FORM_101, f"reading {path}") as step:
         rows = import_csv(warehouse.spark, path, FORM_101_COPY.columns)
-        return warehouse.table(FORM_101_COPY).replace(rows)
+        return step.stored(warehouse.table(FORM_101_COPY).replace(rows))

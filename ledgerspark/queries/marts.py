@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import exact
+from ledgerspark.functions.money import minus
 from ledgerspark.operators.balances import balance_changes, day_sheet
 from ledgerspark.periods import Period
 from ledgerspark.plans.marts import Marts
@@ -128,11 +128,11 @@ def restate_corrected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     filed = checkpoint(marts.balances.read())
 
     Marts(warehouse, corrected_ledger(warehouse, data_dir, RATES)).refresh(JANUARY, seed=True)
-    return balance_changes(filed, marts.balances.read()).select(
+    return balance_changes(filed, marts.balances.read()).selectExpr(
         "on_date",
         "account_rk",
         "balance_out",
         "old_balance_out_rub",
         "balance_out_rub",
-        (exact("balance_out_rub") - exact("old_balance_out_rub")).alias("difference_rub"),
+        f"{minus('balance_out_rub', 'old_balance_out_rub')} as difference_rub",
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark import schemas
 from ledgerspark.operators import form101
-from ledgerspark.operators.balances import fill_idle_days
 from ledgerspark.operators.revisions import edited_amounts, report_changes
 from ledgerspark.plans.marts import Marts
 from ledgerspark.plans.month_end import close_month
@@ -190,7 +189,7 @@ ROLL_FORWARD_BREAKS_SQL = f"""{sql.WITH_REPORT}
 def daily_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial balance for every day of January, by ledger account and side."""
     spans = january_books(spark, data_dir).spans("ledger_account", "char_type")
-    return form101.daily_trial_balance(fill_idle_days(spans))
+    return form101.daily_trial_balance(spans)
 
 
 DAILY_TRIAL_BALANCE_SQL = f"""{sql.WITH_BALANCES}

@@ -4,14 +4,14 @@ They go through Hadoop, so they work on every location that Spark itself can rea
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,6 +47,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_new_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Add a small file to a folder. Spark's readers do not see it until it is complete."""
+    system, unfinished = _resolve(spark, f"{folder}/_{name}")
+    with closing(system.create(unfinished, False)) as stream:
+        stream.write(content)
+    move(spark, f"{folder}/_{name}", f"{folder}/{name}")
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write the bytes of one file to another. A folder at ``target`` is an error."""
     source_system, origin = _resolve(spark, source)

@@ -3,7 +3,8 @@
 Events are written apart from the data, so they outlast a failed write.
 """
 
-from collections.abc import Iterable, Iterator
+import secrets
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -29,12 +30,18 @@ _DETAILS = [name for name in RUN_LOG.columns if name not in LOG_EVENTS.columns]
 
 @dataclass
 class Step:
-    """A logged piece of work. Its runs end as ``Success`` unless it sets ``outcomes``.
+    """A logged piece of work, and what it wants recorded about its success.
 
-    Outcomes are the step's subjects again, with their own ``status`` and ``message``.
+    ``file_outcomes`` are the step's files again, each with its own ``status`` and ``message``.
     """
 
-    outcomes: DataFrame | None = None
+    message: str | None = None
+    row_count: int | None = None
+    file_outcomes: DataFrame | None = None
+
+    def stored(self, rows: int) -> int:
+        self.message, self.row_count = f"stored {rows} rows", rows
+        return rows
 
 
 class RunLog:
@@ -60,44 +67,48 @@ class RunLog:
             .select("dag_id", "on_date", "latest.*")
         )
 
-    def about(self, message: str) -> DataFrame:
-        """The subject of a step that is a single run."""
-        return self.table.spark.range(0, 1, 1, 1).select(F.lit(message).alias("message"))
-
-    def about_dates(self, label: str, days: Iterable[date]) -> DataFrame:
-        """One subject per date. The start message ends in that date."""
-        listed = ", ".join(f"date'{day.isoformat()}'" for day in days)
-        dated = self.about(label).selectExpr("message", f"explode(array({listed})) as on_date")
-        return dated.selectExpr("on_date", "concat(message, ' ', on_date) as message")
-
     @contextmanager
-    def step(self, process: str, subjects: DataFrame) -> Iterator[Step]:
-        """Log a run for each subject: ``Running`` now, and how it ended afterwards.
-
-        A subject has a start ``message`` and may name an ``on_date`` or a file. An exception is
-        logged as ``Error`` for all of them and passed on.
+    def step(
+        self,
+        process: str,
+        message: str,
+        dates: Collection[date] = (),
+        files: DataFrame | None = None,
+    ) -> Iterator[Step]:
+        """Log ``Running`` now and the outcome afterwards. An exception is an ``Error`` and goes on.
+
+        With ``dates`` there is a run for each, whose message ends in that date. Each of the
+        ``files``, which have a ``file_id`` and a start ``message``, gets a further run of its own.
         """
         step, step_id = Step(), uuid4().hex
-        self._append(process, step_id, subjects.withColumn("status", F.lit(RUNNING)))
+        length = LOAD_ERROR_LENGTH if process.startswith(LOAD_PREFIX) else OTHER_ERROR_LENGTH
+        runs = [
+            {"id": secrets.randbits(63), "on_date": day, "message": f"{message} {day or ''}".strip()}
+            for day in dates or [None]
+        ]
+
+        def record(file_events: DataFrame | None, **values: object) -> None:
+            now = datetime.now(UTC).replace(tzinfo=None)
+            stamp = {"event_ts": now, "job_id": self.job_id, "step_id": step_id}
+            if file_events is not None:
+                self.table.append(_complete_events(file_events, stamp, length), process)
+            self.table.append_records([run | stamp | values for run in runs], process)
+
+        def record_for_all(**values: str) -> None:
+            constants = {name: F.lit(value) for name, value in values.items()}
+            record(files.withColumns(constants) if files is not None else None, **values)
+
+        record_for_all(status=RUNNING)
         try:
             yield step
         except Exception as error:
-            failure = {"status": F.lit(ERROR), "message": F.lit(str(error) or repr(error))}
-            self._append(process, step_id, subjects.withColumns(failure))
+            record_for_all(status=ERROR, message=(str(error) or repr(error))[:length])
             raise
-        if step.outcomes is None:
-            step.outcomes = subjects.drop("message").withColumn("status", F.lit(SUCCESS))
-        self._append(process, step_id, step.outcomes)
+        record(step.file_outcomes, status=SUCCESS, message=step.message, row_count=step.row_count)
 
-    def _append(self, process: str, step_id: str, events: DataFrame) -> None:
-        values = {name: name if name in events.columns else "null" for name in RUN_LOG.columns}
-        length = LOAD_ERROR_LENGTH if process.startswith(LOAD_PREFIX) else OTHER_ERROR_LENGTH
-        values |= {
-            "id": f"xxhash64('{step_id}', {values['on_date']}, {values['file_id']})",
-            "event_ts": f"'{datetime.now(UTC).replace(tzinfo=None).isoformat()}'",
-            "message": f"left({values['message']}, {length})",
-            "job_id": f"'{self.job_id}'",
-            "step_id": f"'{step_id}'",
-        }
-        rows = events.selectExpr(*[f"{value} as {name}" for name, value in values.items()])
-        self.table.append(rows, process)
+
+def _complete_events(files: DataFrame, stamp: Mapping[str, object], length: int) -> DataFrame:
+    values = {name: name if name in files.columns else "null" for name in RUN_LOG.columns}
+    values |= {name: f"'{value}'" for name, value in stamp.items()}
+    values |= {"id": f"xxhash64({values['step_id']}, file_id)", "message": f"left(message, {length})"}
+    return files.selectExpr(*[f"{value} as {name}" for name, value in values.items()])

@@ -5,10 +5,16 @@ swaps them in only after all tasks have succeeded, so a failed write leaves the
 table can be rewritten from its own contents. A table takes one writer per partition at a time.
 """
 
-from collections.abc import Iterable
+import io
+from collections.abc import Iterable, Mapping, Sequence
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerspark.schemas import TableSpec
 from ledgerspark.sources import files
@@ -97,6 +103,15 @@ class Table:
         rows = rows.selectExpr(*self.spec.casts).drop(self._partition)
         rows.write.mode("append").parquet(self._folder(partition))
 
+    def append_records(self, records: Sequence[Mapping[str, object]], partition: str) -> None:
+        """Add a few rows to one partition without a Spark job, and so without any executor."""
+        columns = StructType.fromDDL(self.spec.ddl)
+        rows = pa.Table.from_pylist(records, to_arrow_schema(columns)).drop_columns(self._partition)
+        content = io.BytesIO()
+        pq.write_table(rows, content)
+        name = f"part-{uuid4().hex}.parquet"
+        files.write_new_file(self.spark, self._folder(partition), name, content.getvalue())
+
     def _overwrite(self, rows: DataFrame, partitions: Iterable[object]) -> int:
         rows, observation = observed(rows, partitions=self._partition_values())
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -117,5 +132,4 @@ class Table:
         return f"{self.path}/{self._partition}={value}"
 
     def _partition_values(self) -> Column:
-        as_text = F.col(self._partition).cast("string")
-        return F.collect_set(F.coalesce(as_text, F.lit(NULL_PARTITION)))
+        return F.expr(f"collect_set(nvl(cast({self._partition} as string), '{NULL_PARTITION}'))")

@@ -4,14 +4,14 @@ All three are sums over postings. Each batch goes through the operators of the b
 figures are added to the stored ones. The dimensions must not change while a table accumulates.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerspark.functions.money import or_zero
-from ledgerspark.operators.balances import closing_terms, period_totals
+from ledgerspark.operators.balances import period_totals
 from ledgerspark.operators.form101 import period_sheet, reported_accounts, trial_balance
 from ledgerspark.operators.lookups import RateLookup
 from ledgerspark.operators.turnover import account_turnover
@@ -20,6 +20,7 @@ from ledgerspark.plans.books import Books
 from ledgerspark.schemas import (
     BALANCE_MART,
     FORM_101,
+    POSTINGS,
     REPORT_AMOUNTS,
     ROUBLES,
     TOTAL,
@@ -71,42 +72,37 @@ def live_turnover(feed: DataFrame, warehouse: Warehouse, ledger: Ledger) -> Data
     return each_batch(feed, warehouse, table.spec.name, add)
 
 
-class _PeriodTotals:
-    """A period's totals per account, split into the opening balances and any batch of postings."""
-
-    def __init__(self, ledger: Ledger, period: Period):
-        self._books = Books(ledger, period)
-        self._closing = checkpoint(closing_terms(ledger.accounts, period))
-        self._spark = self._closing.sparkSession
+def _live_totals(
+    feed: DataFrame,
+    warehouse: Warehouse,
+    books: Books,
+    spec: TableSpec,
+    summarize: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Start a table from the opening balances' totals and add those of each batch of postings."""
+    table = warehouse.table(for_period(spec, books.period))
+    terms = checkpoint(books.terms())
 
-    def closing_accounts(self) -> DataFrame:
-        return self._closing.where(self._closing.valid_to == self._books.period.end).select("account_rk")
+    def figures(postings: DataFrame, opening: DataFrame) -> DataFrame:
+        return summarize(period_totals(books.journal(terms, postings, opening)))
 
-    def of_opening(self) -> DataFrame:
-        idle = empty_table(self._spark, TURNOVER_MART)
-        return period_totals(self._closing, idle, self._books.opening, self._books.period)
+    def add(postings: DataFrame, batch_id: int) -> None:
+        changes = figures(postings, empty_table(warehouse.spark, BALANCE_MART))
+        accumulate(table, changes, batch_id)
 
-    def of_postings(self, postings: DataFrame) -> DataFrame:
-        books = self._books
-        turnover = account_turnover(postings, books.ledger.accounts, books.rates, books.period)
-        return period_totals(self._closing, turnover, empty_table(self._spark, BALANCE_MART), books.period)
+    initialize(table, figures(empty_table(warehouse.spark, POSTINGS), books.opening))
+    return each_batch(feed, warehouse, table.spec.name, add)
 
 
 def live_balances(
     feed: DataFrame, warehouse: Warehouse, ledger: Ledger, period: Period
 ) -> DataStreamWriter:
     """Maintain the period's ``LIVE_BALANCES``: where each account will stand on its last day."""
-    table = warehouse.table(for_period(LIVE_BALANCES, period))
-    totals = _PeriodTotals(ledger, period)
-    accounts = totals.closing_accounts()
-    opening = accounts.join(totals.of_opening(), "account_rk", "left")
-    initialize(table, opening.withColumns({name: or_zero(name) for name in BALANCE_MART.payload}))
 
-    def add(postings: DataFrame, batch_id: int) -> None:
-        changes = totals.of_postings(postings).join(accounts, "account_rk", "semi")
-        accumulate(table, changes, batch_id, {"last_posting_date": "max"})
+    def closing(totals: DataFrame) -> DataFrame:
+        return totals.where("balance_out is not null")
 
-    return each_batch(feed, warehouse, table.spec.name, add)
+    return _live_totals(feed, warehouse, Books(ledger, period), LIVE_BALANCES, closing)
 
 
 def live_form_101(
@@ -114,16 +110,9 @@ def live_form_101(
 ) -> DataStreamWriter:
     """Maintain the month's ``LIVE_FORM_101``: the report as it would be filed right now."""
     period = report_period(report_date)
-    table = warehouse.table(for_period(LIVE_FORM_101, period))
-    totals = _PeriodTotals(ledger, period)
-    reported = checkpoint(reported_accounts(ledger.accounts, period))
-
-    def report(account_totals: DataFrame) -> DataFrame:
-        return trial_balance(period_sheet(reported, account_totals), ledger.chart, period)
+    reported = reported_accounts(ledger.accounts, period)
 
-    initialize(table, report(totals.of_opening()))
+    def report(totals: DataFrame) -> DataFrame:
+        return trial_balance(period_sheet(reported, totals), ledger.chart, period)
 
-    def add(postings: DataFrame, batch_id: int) -> None:
-        accumulate(table, report(totals.of_postings(postings)), batch_id)
-
-    return each_batch(feed, warehouse, table.spec.name, add)
+    return _live_totals(feed, warehouse, Books(ledger, period), LIVE_FORM_101, report)

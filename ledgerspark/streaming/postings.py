@@ -94,7 +94,7 @@ def hourly_volume(postings: DataFrame, ledger: Ledger) -> DataFrame:
             F.expr("count(1) as postings"),
             F.expr("count_if(oper_date < cast(entered_at as date)) as back_dated"),
             F.min("oper_date").alias("oldest_oper_date"),
-            total(F.expr(f"if({has_debit_leg}, debet_amount_rub, null)")).alias("debet_rub"),
+            F.expr(f"{total('debet_amount_rub', has_debit_leg)} as debet_rub"),
         )
         .selectExpr("window.start as hour_start", *HOURLY_VOLUME.payload)
     )

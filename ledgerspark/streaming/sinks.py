@@ -1,6 +1,6 @@
 """Writing micro-batches to tables so that a batch which runs twice counts once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -42,10 +42,8 @@ def initialize(table: Table, rows: DataFrame) -> None:
         table.replace(rows.withColumn(BATCH_ID, F.lit(BEFORE_FIRST_BATCH)))
 
 
-def accumulate(
-    table: Table, changes: DataFrame, batch_id: int, functions: Mapping[str, str] | None = None
-) -> None:
-    """Add a batch's figures to the stored rows with the same key, by ``sum`` or a named aggregate.
+def accumulate(table: Table, changes: DataFrame, batch_id: int) -> None:
+    """Add a batch's amounts to the stored rows with the same key; of two dates the later stays.
 
     The table is the job's only state. Without a watermark, Spark's state store could never let go
     of anything and would be a second copy of it. A row that already includes the batch stays as it
@@ -55,7 +53,7 @@ def accumulate(
     stored, changes = table.read_touched(changes)
 
     def combined(name: str) -> str:
-        function = (functions or {}).get(name, "sum")
+        function = "max" if spec.columns[name] == "date" else "sum"
         as_stored = f"max(if({BATCH_ID} is null, null, {name}))"
         return f"if(max({BATCH_ID}) >= {batch_id}, {as_stored}, {function}({name})) as {name}"
 
