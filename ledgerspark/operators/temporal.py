@@ -79,7 +79,7 @@ def effective_intervals(
         "*",
         f"count(1) over ({by_start} unbounded following) > 1 as has_rivals",
         f"max(version.last_day) over ({by_start} current row) > version.last_day as is_outlived",
-        f"bit_or(1L << level) over ({by_start} current row) as levels",
+        f"bit_or(1L << level) over ({by_start} unbounded following) as levels",
     )
 
     # A version marks its two cells. If an older one outlives it, the next day asks every level.

@@ -42,29 +42,45 @@ def load_process(spec: TableSpec) -> str:
 
 
 def load_table(
-    warehouse: Warehouse, spec: TableSpec, delivery: Delivery, keep_arrivals: bool = False
+    warehouse: Warehouse,
+    spec: TableSpec,
+    find_files: Callable[[], Delivery],
+    *,
+    keep_arrivals: bool = False,
+    allow_no_files: bool = False,
 ) -> LoadResult:
     """Load files into one table, logging a run for the table and one for each file.
 
     With ``keep_arrivals`` the table records which file each value came from, so that a later call
-    with an older file does not overwrite it.
+    with an older file does not overwrite it. If no file is accepted the table stays as it is, so
+    that a lost delivery cannot wipe out the postings, unless ``allow_no_files`` says otherwise.
     """
     table = warehouse.table(with_arrivals(spec) if keep_arrivals else spec)
-    files = delivery.files.selectExpr(*_LOGGED_FILE, "concat('reading ', file_name) as message")
-    with warehouse.log.step(load_process(spec), f"loading {spec.name}", files=files) as step:
+    with warehouse.log.step(load_process(spec), f"loading {spec.name}") as step:
         table.create()
+        delivery = find_files()
+        reading = "concat('reading ', file_name) as message"
+        step.start_files(delivery.files.selectExpr(*_LOGGED_FILE, reading))
         screening = screen(read_extracts(delivery), spec)
-        table_rows = step.stored(_store(table, spec, screening.rows))
-        step.file_outcomes = screening.verdicts.selectExpr(
-            *_LOGGED_FILE,
-            "row_count",
-            "fault is not null as rejected",
-            f"if(fault is null, '{SUCCESS}', '{ERROR}') as status",
-            "coalesce(fault, concat('loaded ', row_count, ' rows')) as message",
-        )
+        if screening.accepted or allow_no_files:
+            table_rows = _store(table, spec, screening.rows)
+        else:
+            table_rows = table.read().count()
+        step.finish_files(_outcomes(screening.verdicts))
+        step.stored(table_rows)
     return LoadResult(spec.name, screening.accepted, screening.rejected, table_rows)
 
 
+def _outcomes(verdicts: DataFrame) -> DataFrame:
+    return verdicts.selectExpr(
+        *_LOGGED_FILE,
+        "row_count",
+        "fault is not null as rejected",
+        f"if(fault is null, '{SUCCESS}', '{ERROR}') as status",
+        "coalesce(fault, concat('loaded ', row_count, ' rows')) as message",
+    )
+
+
 def _store(table: Table, spec: TableSpec, rows: DataFrame) -> int:
     """Write accepted rows in the table's own mode and return the table's new size."""
     if not spec.key:
@@ -85,7 +101,7 @@ def load_extracts(
 ) -> list[LoadResult]:
     """Load a folder of extracts, all tables at the same time. Loading it again changes nothing."""
     return _for_each_table(
-        warehouse, specs, lambda spec: load_table(warehouse, spec, inbox.delivery(spec))
+        warehouse, specs, lambda spec: load_table(warehouse, spec, partial(inbox.delivery, spec))
     )
 
 
@@ -116,7 +132,8 @@ def load_new_extracts(
         if not count:
             return None
         # A keyless table is replaced, so its earlier files have to be read again as well.
-        return load_table(warehouse, spec, inbox.delivery(spec, only=pending if spec.key else due))
+        wanted = pending if spec.key else due
+        return load_table(warehouse, spec, partial(inbox.delivery, spec, only=wanted))
 
     return [result for result in _for_each_table(warehouse, specs, load_new) if result]
 

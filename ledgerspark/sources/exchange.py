@@ -20,6 +20,7 @@ _FORMAT = {
     "header": True,
     "sep": SEPARATOR,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -55,8 +56,12 @@ def export_csv_file(rows: DataFrame, path: str) -> None:
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """The text of an exported file or folder, under the names in its header."""
     # Spark takes "" for null as well, unless its null marker is a text that cannot occur.
-    reader = spark.read.options(**_FORMAT, nullValue=uuid4().hex, multiLine=True, lineSep="\n")
-    return reader.csv(path, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(
+        **_FORMAT, nullValue=uuid4().hex, multiLine=True, mode="FAILFAST", enforceSchema=False
+    )
+    # Left to detect the line end itself, Spark would also rewrite the line breaks inside cells.
+    cells = reader.csv(path, lineSep="\n")
+    return reader.csv(path, lineSep="\r\n") if cells.columns[-1].endswith("\r") else cells
 
 
 def import_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:

@@ -56,6 +56,12 @@ class Inbox:
             return self.spark.read.schema(_FILE_SCHEMA).parquet(manifest)
         return self._list_files()
 
+    def tables(self) -> list[TableSpec]:
+        """The detail tables for which the folder has files."""
+        known = self.files.where(F.col("table_name").isin(_TABLE_NAMES))
+        names = {name for (name,) in known.select("table_name").distinct().collect()}
+        return [spec for spec in DETAIL_TABLES if spec.name in names]
+
     def files_for(self, spec: TableSpec) -> DataFrame:
         return self.files.where(F.col("table_name") == spec.name)
 

@@ -4,10 +4,9 @@ Events are written apart from the data, so they outlast a failed write.
 """
 
 import secrets
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Collection
 from datetime import UTC, date, datetime
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -28,22 +27,6 @@ from ledgerspark.sources.tables import Table
 _DETAILS = [name for name in RUN_LOG.columns if name not in LOG_EVENTS.columns]
 
 
-@dataclass
-class Step:
-    """A logged piece of work, and what it wants recorded about its success.
-
-    ``file_outcomes`` are the step's files again, each with its own ``status`` and ``message``.
-    """
-
-    message: str | None = None
-    row_count: int | None = None
-    file_outcomes: DataFrame | None = None
-
-    def stored(self, rows: int) -> int:
-        self.message, self.row_count = f"stored {rows} rows", rows
-        return rows
-
-
 class RunLog:
     """Reads the log and writes to it under one ``job_id``."""
 
@@ -67,48 +50,64 @@ class RunLog:
             .select("dag_id", "on_date", "latest.*")
         )
 
-    @contextmanager
-    def step(
-        self,
-        process: str,
-        message: str,
-        dates: Collection[date] = (),
-        files: DataFrame | None = None,
-    ) -> Iterator[Step]:
-        """Log ``Running`` now and the outcome afterwards. An exception is an ``Error`` and goes on.
-
-        With ``dates`` there is a run for each, whose message ends in that date. Each of the
-        ``files``, which have a ``file_id`` and a start ``message``, gets a further run of its own.
-        """
-        step, step_id = Step(), uuid4().hex
-        length = LOAD_ERROR_LENGTH if process.startswith(LOAD_PREFIX) else OTHER_ERROR_LENGTH
-        runs = [
-            {"id": secrets.randbits(63), "on_date": day, "message": f"{message} {day or ''}".strip()}
-            for day in dates or [None]
-        ]
-
-        def record(file_events: DataFrame | None, **values: object) -> None:
-            now = datetime.now(UTC).replace(tzinfo=None)
-            stamp = {"event_ts": now, "job_id": self.job_id, "step_id": step_id}
-            if file_events is not None:
-                self.table.append(_complete_events(file_events, stamp, length), process)
-            self.table.append_records([run | stamp | values for run in runs], process)
-
-        def record_for_all(**values: str) -> None:
-            constants = {name: F.lit(value) for name, value in values.items()}
-            record(files.withColumns(constants) if files is not None else None, **values)
-
-        record_for_all(status=RUNNING)
-        try:
-            yield step
-        except Exception as error:
-            record_for_all(status=ERROR, message=(str(error) or repr(error))[:length])
-            raise
-        record(step.file_outcomes, status=SUCCESS, message=step.message, row_count=step.row_count)
-
-
-def _complete_events(files: DataFrame, stamp: Mapping[str, object], length: int) -> DataFrame:
-    values = {name: name if name in files.columns else "null" for name in RUN_LOG.columns}
-    values |= {name: f"'{value}'" for name, value in stamp.items()}
-    values |= {"id": f"xxhash64({values['step_id']}, file_id)", "message": f"left(message, {length})"}
-    return files.selectExpr(*[f"{value} as {name}" for name, value in values.items()])
+    def step(self, process: str, message: str, dates: Collection[date] = ()) -> "Step":
+        """A step that is one run, or one run per date with a message that ends in that date."""
+        subjects = [{"on_date": day, "message": f"{message} {day}"} for day in dates]
+        return Step(self, process, subjects or [{"message": message}])
+
+
+class Step:
+    """Logs its runs as ``Running`` when entered, and as ``Success`` or ``Error`` when left."""
+
+    def __init__(self, log: RunLog, process: str, subjects: list[dict]):
+        self._table = log.table
+        self._process = process
+        self._ids = {"job_id": log.job_id, "step_id": uuid4().hex}
+        self._runs = [{"id": secrets.randbits(63), **subject} for subject in subjects]
+        self._length = LOAD_ERROR_LENGTH if process.startswith(LOAD_PREFIX) else OTHER_ERROR_LENGTH
+        self._success = {"status": SUCCESS, "message": None}
+        self._open_files: DataFrame | None = None
+
+    def __enter__(self) -> Self:
+        self._log_runs({"status": RUNNING})
+        return self
+
+    def __exit__(self, _kind, error: BaseException | None, _traceback) -> None:
+        if error is None:
+            self._log_runs(self._success)
+            return
+        failure = {"status": ERROR, "message": (str(error) or repr(error))[: self._length]}
+        self._log_runs(failure)
+        if self._open_files is not None:
+            constants = {name: F.lit(value) for name, value in failure.items()}
+            self._log_files(self._open_files.withColumns(constants))
+
+    def stored(self, rows: int) -> int:
+        """Note how many rows the step has stored, and hand the number back."""
+        self._success |= {"message": f"stored {rows} rows", "row_count": rows}
+        return rows
+
+    def start_files(self, files: DataFrame) -> None:
+        """Start a further run for each row, which has a ``file_id`` and a ``message``."""
+        self._log_files(files.withColumn("status", F.lit(RUNNING)))
+        self._open_files = files
+
+    def finish_files(self, outcomes: DataFrame) -> None:
+        """Finish the runs of those files, each with its own ``status`` and ``message``."""
+        self._log_files(outcomes)
+        self._open_files = None
+
+    def _stamp(self) -> dict:
+        return {"event_ts": datetime.now(UTC).replace(tzinfo=None), **self._ids}
+
+    def _log_runs(self, values: dict) -> None:
+        stamp = self._stamp()
+        self._table.append_records([run | stamp | values for run in self._runs], self._process)
+
+    def _log_files(self, files: DataFrame) -> None:
+        values = {name: name if name in files.columns else "null" for name in RUN_LOG.columns}
+        values |= {name: f"'{value}'" for name, value in self._stamp().items()}
+        values["id"] = f"xxhash64({values['step_id']}, file_id)"
+        values["message"] = f"left(message, {self._length})"
+        events = files.selectExpr(*[f"{value} as {name}" for name, value in values.items()])
+        self._table.append(events, self._process)
