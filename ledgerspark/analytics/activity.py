@@ -104,21 +104,16 @@ def spikes(
     turnover: DataFrame, lookback_days: int = 28, min_prior_days: int = 5, factor: int = 10
 ) -> DataFrame:
     """The days on which an account turned over more than ``factor`` times its recent average."""
-    before = (
-        Window.partitionBy("account_rk")
-        .orderBy(F.unix_date("on_date"))
-        .rangeBetween(-lookback_days, -1)
-    )
+    # The difference of two growing frames costs two additions per row, a sliding frame one per day.
+    since_ever = "partition by account_rk order by on_date range between unbounded preceding and"
+    recent, old = (f"over ({since_ever} {days} preceding)" for days in (1, lookback_days + 1))
+    prior_rub = minus(f"sum(turnover_rub) {recent}", f"nvl(sum(turnover_rub) {old}, 0)")
+    today = times("turnover_rub", "prior_days", at_most=lookback_days)
     return (
         _both_sides(turnover)
-        .withColumns(
-            {
-                "prior_days": F.count("on_date").over(before),
-                "prior_rub": F.sum("turnover_rub").over(before),
-            }
-        )
+        .selectExpr("*", f"count(1) {recent} - count(1) {old} as prior_days", f"{prior_rub} as prior_rub")
         .where(f"prior_days >= {min_prior_days} and prior_rub > 0")
-        .where(f"{times('turnover_rub', 'prior_days')} > {times('prior_rub', factor)}")
+        .where(f"{today} > {times('prior_rub', factor, at_most=factor)}")
     )
 
 
@@ -128,9 +123,11 @@ def monetary_unit_sample(legs: DataFrame, interval: int = SAMPLING_INTERVAL) ->
     laid_out = running_totals(
         legs.where("amount_rub > 0").select(*order), order, {"cumulative_rub": RunningTotal("amount_rub")}
     )
-    past_last_hit = f"{minus('cumulative_rub', 'amount_rub')} % {interval}"
-    return (
-        laid_out.withColumn("reach", F.expr(plus(past_last_hit, "amount_rub")))
-        .where(f"reach >= {interval}")
-        .selectExpr(*order, "cumulative_rub", f"reach div {interval} as hits")
-    )
+
+    def whole_intervals(roubles: str) -> str:
+        # Dividing integers is far cheaper than dividing decimals, and serves all but absurd sums.
+        return f"if({roubles} < {2**62}, bigint({roubles}) div {interval}, {roubles} div {interval})"
+
+    before = minus("cumulative_rub", "amount_rub")
+    hits = f"{whole_intervals('cumulative_rub')} - {whole_intervals(before)}"
+    return laid_out.withColumn("hits", F.expr(hits)).where("hits > 0")

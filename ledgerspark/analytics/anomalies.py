@@ -101,8 +101,10 @@ def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         own = profiles.where(F.col("side") == side).drop("side").toDF(end, f"{side}_profile")
         scored = skew_join(scored, own, [end], profile_rows)
 
+    surprises = [_surprises(side) for side in SIDES]
     parts = [
-        f"round(greatest(0D, {', '.join(_surprises(side)[aspect] for side in SIDES)}), 4) as {aspect}_score"
+        f"rint(greatest(0D, {surprises[0][aspect]}, {surprises[1][aspect]}) * 1e4) / 1e4"
+        f" as {aspect}_score"
         for aspect in ASPECTS
     ]
     ranked = ", ".join(f"struct({aspect}_score as score, '{aspect}' as aspect)" for aspect in ASPECTS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.money import minus, total
 from ledgerspark.operators.legs import value_postings
 from ledgerspark.operators.lookups import account_intervals, attach_account
-from ledgerspark.operators.skew import join_on
+from ledgerspark.operators.skew import join_on, shuffle_tasks
 from ledgerspark.operators.temporal import covers, effective_intervals
 from ledgerspark.operators.turnover import daily_totals
 from ledgerspark.periods import Period, in_period
@@ -200,7 +200,7 @@ def match_reversals(postings: DataFrame) -> DataFrame:
     chunk_end = f"least(last_no, first_no + {_PAIRS_PER_CHUNK - 1})"
     return (
         ranges.withColumn("first_no", chunk_starts)
-        .repartition(ranges.sparkSession.sparkContext.defaultParallelism, *mirror, "first_no")
+        .repartition(shuffle_tasks(postings.sparkSession), *mirror, "first_no")
         .selectExpr(
             *mirror,
             f"explode(sequence(first_no, {chunk_end})) as pair_no",

@@ -106,7 +106,7 @@ def segment_accounts(legs: DataFrame, segments: int = 8) -> DataFrame:
     if cells < 2:
         return features.withColumn("segment", F.lit(0))
 
-    kmeans = KMeans(k=segments, weightCol="count", seed=_SEED, maxIter=100, tol=0.005)
+    kmeans = KMeans(k=segments, weightCol="count", seed=_SEED, maxIter=100, tol=0.01)
     model = kmeans.fit(grid.withColumn("features", array_to_vector("cell")))
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda at: at[::-1])
     distances = F.array(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.skew import SALT, Salting, join_on, skew_join
+from ledgerspark.operators.skew import SALT, Salting, fits_broadcast, join_on, skew_join
 from ledgerspark.sources.scratch import (
     checkpoint,
     checkpoint_counted,
@@ -212,23 +212,27 @@ def flow_rank(debit_legs: DataFrame, iterations: int = 20, damping: float = 0.85
     if not count:
         return members.selectExpr("account_rk", "outflow as score")
 
-    # The flows are salted and partitioned once; only the scores move in each iteration.
-    salting = Salting.detect(flows, ["account_rk"])
-    keys = ["account_rk", SALT]
-    shares = (
-        join_on(salting.spread(flows).repartition(*keys), salting.replicate(members), keys)
-        .selectExpr(*keys, "counter_account_rk", "flow / outflow as share")
-        .persist()
+    # The flows are laid out once; only the scores travel in each iteration.
+    if fits_broadcast(flows.sparkSession, count):
+        keys, send = ["account_rk"], F.broadcast
+        flows = flows.repartition("counter_account_rk")
+    else:
+        salting = Salting.detect(flows, ["account_rk"])
+        keys, send = ["account_rk", SALT], salting.replicate
+        flows = salting.spread(flows)
+    shares = join_on(flows, send(members), keys).selectExpr(
+        *keys, "counter_account_rk", "flow / outflow as share"
     )
 
     def score(base: float):
         return F.nvl("received", F.lit(0.0)) * damping + base
 
     received, base = members.selectExpr("account_rk", "0D as received"), 1 / count
+    shares.persist()
     try:
         for _ in range(iterations):
             received, measured = checkpoint_measured(
-                join_on(shares, salting.replicate(received).hint("shuffle_hash"), keys)
+                join_on(shares, send(received), keys)
                 .groupBy(F.col("counter_account_rk").alias("account_rk"))
                 .agg(F.sum(score(base) * F.col("share")).alias("received")),
                 passed_on=F.sum("received"),

@@ -30,11 +30,10 @@ def in_roubles(amount: str, rate: str) -> str:
     return f"(cast({amount} as {TOTAL}) * {rate})"
 
 
-def times(roubles: str, count: str | int) -> str:
-    """An amount times a whole number, multiplying its whole and its fractional part apart."""
-    fraction = f"cast(({roubles}) % 1 as decimal(10,10))"
-    whole = f"cast({minus(roubles, fraction)} as decimal(28,0))"
-    return plus(f"{whole} * ({count})", f"{fraction} * ({count})")
+def times(roubles: str, count: str | int, at_most: int) -> str:
+    """An amount times a small whole number that is known not to exceed ``at_most``."""
+    digits = len(str(at_most))
+    return f"(cast({roubles} as decimal({37 - digits},10)) * cast({count} as decimal({digits},0)))"
 
 
 def mean_in_kopecks(amount: str, count: str) -> str:

@@ -73,7 +73,7 @@ class Extracts:
         positions = ", ".join(map(header_position, spec.columns))
 
         def to_row(records: DataFrame) -> DataFrame:
-            texts = F.transform("layout", lambda position: clean_text(cell_at(position)))
+            texts = F.transform(F.transform("layout", cell_at), lambda cell: clean_text(cell))
             values = {
                 name: F.when(
                     F.expr(f"layout[{index}] >= 0"),

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerspark.operators.skew import join_on
-from ledgerspark.sources.scratch import checkpoint
+from ledgerspark.operators.skew import join_on, shuffle_tasks
+from ledgerspark.sources.scratch import checkpoint_counted
 
-SLICE = "_slice"
+_POSITION, _SLICE = "_position", "_slice"
+
+# Slices reach their tasks by hash, which is even only if each task gets several.
+_SLICES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -37,43 +40,47 @@ def running_totals(
     if any(list(scope) != list(order[: len(scope)]) for scope in scopes):
         raise ValueError("a running total can only restart on the leading order columns")
 
-    ascending = [F.asc_nulls_last(name) for name in order]
-    # The input partition breaks ties, so that even a mass of identical rows is split. Range
-    # bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = checkpoint(
-        rows.withColumn(SLICE, F.spark_partition_id())
-        .repartitionByRange(*ascending, SLICE)
-        .withColumn(SLICE, F.spark_partition_id())
-    )
-
-    result = sliced
+    result = sliced = _slice(rows, order)
     for scope in scopes:
         summed = {name: total.column for name, total in totals.items() if total.within == scope}
         so_far = (
-            Window.partitionBy(*scope, SLICE)
-            .orderBy(*ascending[len(scope) :] or [SLICE])
+            Window.partitionBy(*scope, _SLICE)
+            .orderBy(_POSITION)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         result = result.withColumns({name: F.sum(of).over(so_far) for name, of in summed.items()})
         # Only a slice's first group can have begun earlier: at most one row per slice.
         carried = F.broadcast(_carried_into_slices(sliced, scope, summed))
-        result = join_on(result, carried, [SLICE, *scope], null_safe=True)
+        result = join_on(result, carried, [_SLICE, *scope], null_safe=True)
         result = result.withColumns({name: _with_carry(result, name) for name in summed})
-    return result.drop(SLICE, *[f"_carried_{name}" for name in totals])
+    return result.drop(_POSITION, _SLICE, *[f"_carried_{name}" for name in totals])
+
+
+def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort the rows and give each an ascending position and the number of its slice."""
+    # The input partition breaks ties, so that even a mass of identical rows is split. A sort takes
+    # its ranges from a sample, so the result is saved before it is read more than once.
+    ordered, count = checkpoint_counted(
+        rows.withColumn(_POSITION, F.spark_partition_id())
+        .orderBy(*map(F.asc_nulls_last, order), _POSITION)
+        .withColumn(_POSITION, F.monotonically_increasing_id())
+    )
+    slice_rows = count // (_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)) + 1
+    return ordered.withColumn(_SLICE, F.expr(f"{_POSITION} div {slice_rows}"))
 
 
 def _carried_into_slices(
     sliced: DataFrame, scope: tuple[str, ...], summed: Mapping[str, str]
 ) -> DataFrame:
     """What the earlier slices hold of a group. The window sees one row per slice of that group."""
-    earlier = Window.partitionBy(*scope).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*scope).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.groupBy(SLICE, *scope)
+        sliced.groupBy(_SLICE, *scope)
         .agg(*[F.sum(of).alias(name) for name, of in summed.items()])
         .select(
-            SLICE,
+            _SLICE,
             *scope,
-            F.count(SLICE).over(earlier).alias("_earlier_slices"),
+            F.count(_SLICE).over(earlier).alias("_earlier_slices"),
             *[F.sum(name).over(earlier).alias(f"_carried_{name}") for name in summed],
         )
         .where("_earlier_slices > 0")
@@ -86,5 +93,5 @@ def _with_carry(rows: DataFrame, name: str) -> Column:
     if isinstance(kind, DecimalType):
         # Spark drops a decimal when it adds two values of the greatest precision.
         kind = DecimalType(min(kind.precision, 37), kind.scale)
-    parts = (f"cast(nvl({part}, 0) as {kind.simpleString()})" for part in (name, f"_carried_{name}"))
-    return F.expr(" + ".join(parts))
+    own, carried = f"nvl({name}, 0)", f"nvl(_carried_{name}, 0)"
+    return F.expr(own).cast(kind) + F.expr(carried).cast(kind)

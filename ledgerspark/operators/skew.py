@@ -15,6 +15,12 @@ MAX_SALTS = 1_000
 STREAM_SALTS = 16
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether a lookup table of this many narrow rows may be sent to every executor."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -37,7 +43,7 @@ class Salting:
         """
         if facts.isStreaming:
             return cls(F.lit(True), STREAM_SALTS)
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(facts.sparkSession)
         digest = F.xxhash64(*keys)
         support = 1 / min(4 * tasks, MAX_HOT_KEYS)
         (hot,) = facts.select(digest.alias("digest")).freqItems(["digest"], support).first()

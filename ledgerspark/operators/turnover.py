@@ -11,7 +11,7 @@ from ledgerspark.schemas import TOTAL, TURNOVER_MART
 
 def side_turnover(side: str) -> Column:
     """Aggregate legs to ``<side>_amount``, which is null if that side has no amount."""
-    return F.expr(f"cast(sum(if(side = '{side}', amount, null)) as {TOTAL}) as {side}_amount")
+    return F.expr(f"cast(sum(amount) filter (where side = '{side}') as {TOTAL}) as {side}_amount")
 
 
 def daily_totals(postings: DataFrame, period: Period | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerspark.streaming.sinks import BATCH_ID
 def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover of all dates, accumulated as the postings arrive."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, lambda feed: marts.live_turnover(feed, warehouse, ledger))
+    replay(ledger.postings, "entered_at", lambda feed: marts.live_turnover(feed, warehouse, ledger))
     return warehouse.table(marts.LIVE_TURNOVER).read().drop(BATCH_ID)
 
 
@@ -29,7 +29,7 @@ ALL_TURNOVER_SQL = sql.WITH_LEGS + "select * from turnover"
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's balance at the end of January, accumulated as the postings arrive."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, lambda feed: marts.live_balances(feed, warehouse, ledger, JANUARY))
+    replay(ledger.postings, "entered_at", lambda feed: marts.live_balances(feed, warehouse, ledger, JANUARY))
     return warehouse.table(marts.for_period(marts.LIVE_BALANCES, JANUARY)).read().drop(BATCH_ID)
 
 
@@ -45,14 +45,14 @@ CLOSING_BALANCES_SQL = f"""{sql.WITH_BALANCES}
 def stream_form_101(spark: SparkSession, data_dir: str) -> DataFrame:
     """January's Form 101, accumulated as the postings arrive."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, lambda feed: marts.live_form_101(feed, warehouse, ledger, JANUARY_REPORT))
+    replay(ledger.postings, "entered_at", lambda feed: marts.live_form_101(feed, warehouse, ledger, JANUARY_REPORT))
     return warehouse.table(marts.for_period(marts.LIVE_FORM_101, JANUARY)).read().drop(BATCH_ID)
 
 
 def stream_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings, each stored the first time that it arrives."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, lambda feed: postings.distinct_postings(feed, warehouse))
+    replay(ledger.postings, "entered_at", lambda feed: postings.distinct_postings(feed, warehouse))
     return warehouse.table(postings.DISTINCT_POSTINGS).read().drop(BATCH_ID)
 
 
@@ -63,18 +63,18 @@ DISTINCT_POSTINGS_SQL = """
 
 
 def stream_balance_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots after their extract files have arrived, and been upserted, out of order."""
+    """The snapshots after their extract files have been upserted one delivery at a time."""
     warehouse = Warehouse.temporary(spark)
     warehouse.copy_from(Ledger.from_folder(spark, data_dir), SNAPSHOTS)
     files = archived_files(spark, data_dir, SNAPSHOTS)
-    replay(files, lambda feed: live_upserts(feed, warehouse, SNAPSHOTS))
+    replay(files, "received_at", lambda feed: live_upserts(feed, warehouse, SNAPSHOTS))
     return warehouse.table(SNAPSHOTS).read()
 
 
 def stream_posting_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many postings of each date were accepted on arrival, or quarantined and why."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, lambda feed: postings.validate_postings(feed, warehouse, ledger))
+    replay(ledger.postings, "entered_at", lambda feed: postings.validate_postings(feed, warehouse, ledger))
     return postings.validation_counts(warehouse)
 
 
@@ -99,7 +99,7 @@ VALIDATION_COUNTS_SQL = f"""
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, rouble value and back-dated postings by hour of entry."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, lambda feed: postings.monitor_volume(feed, warehouse, ledger))
+    replay(ledger.postings, "entered_at", lambda feed: postings.monitor_volume(feed, warehouse, ledger))
     return warehouse.table(postings.HOURLY_VOLUME).read()
 
 
@@ -117,5 +117,6 @@ HOURLY_VOLUME_SQL = f"""{sql.WITH_LEGS}
 def stream_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per run, kept current as its events arrive."""
     warehouse = Warehouse.temporary(spark)
-    replay(read_flat(spark, data_dir, LOG_EVENTS), lambda feed: live_run_history(feed, warehouse))
+    events = read_flat(spark, data_dir, LOG_EVENTS)
+    replay(events, "event_ts", lambda feed: live_run_history(feed, warehouse))
     return warehouse.table(LIVE_RUNS).read().select(*RUN_COLUMNS)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -26,18 +26,29 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
+def _delivery_of(history: DataFrame, arrival: str, deliveries: int) -> Column:
+    """Number about equally large deliveries in the order of an arrival time."""
+    seconds = F.expr(f"bigint({arrival} - timestamp_ntz'1970-01-01')")
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = history.select(seconds.alias("seconds")).approxQuantile("seconds", shares, 0.01)
+    return sum((F.when(seconds > cut, 1).otherwise(0) for cut in cuts), start=F.lit(0))
+
+
 def replay(
-    history: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3
+    history: DataFrame,
+    arrival: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    deliveries: int = 3,
 ) -> None:
-    """Put all rows of a stored table through a streaming job, in several deliveries.
+    """Put all rows of a stored table through a streaming job, as they once arrived.
 
-    The job is stopped after each delivery and restarted for the next. Rows are dealt out in turn,
-    so they arrive in no order of time.
+    ``arrival`` names the time column that divides them into deliveries. The job is stopped after
+    each delivery and restarted from its saved progress for the next.
     """
     spark = history.sparkSession
     with files.own_folder(spark, scratch_root(spark)) as folder:
         waiting, feed = f"{folder}/waiting", f"{folder}/feed"
-        dealt = history.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        dealt = history.withColumn("delivery", _delivery_of(history, arrival, deliveries))
         dealt.write.partitionBy("delivery").parquet(waiting)
         files.make_folder(spark, feed)
         writer = job(read_feed(spark, feed, history.schema))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerspark.functions.money import plus
 from ledgerspark.operators.skew import join_on
 from ledgerspark.schemas import TableSpec
 from ledgerspark.sources.scratch import checkpoint
@@ -53,17 +54,17 @@ def accumulate(table: Table, changes: DataFrame, batch_id: int) -> None:
     stored, changes = table.read_touched(changes)
 
     def combined(name: str) -> str:
-        function = "max" if spec.columns[name] == "date" else "sum"
-        as_stored = f"max(if({BATCH_ID} is null, null, {name}))"
-        return f"if(max({BATCH_ID}) >= {batch_id}, {as_stored}, {function}({name})) as {name}"
+        old, new = name, f"added.{name}"
+        if spec.columns[name] == "date":
+            both = f"greatest({old}, {new})"
+        else:
+            both = f"coalesce(cast({plus(old, new)} as {spec.columns[name]}), {old}, {new})"
+        return f"if({BATCH_ID} >= {batch_id}, {old}, {both}) as {name}"
 
     figures = [name for name in spec.payload if name != BATCH_ID]
-    merged = (
-        stored.unionByName(changes.select(*spec.key, *figures), allowMissingColumns=True)
-        .groupBy(*spec.key)
-        .agg(*[F.expr(combined(name)) for name in figures])
-    )
-    table.replace_partitions(merged.withColumn(BATCH_ID, F.lit(batch_id)))
+    added = changes.select(*spec.key, F.struct(*figures).alias("added"))
+    merged = join_on(stored, added, spec.key, "full", null_safe=True)
+    table.replace_partitions(merged.selectExpr(*spec.key, *map(combined, figures), f"{batch_id} as {BATCH_ID}"))
 
 
 def replace_rows(table: Table, rows: DataFrame) -> None:
