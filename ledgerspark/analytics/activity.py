@@ -24,12 +24,16 @@ def statements(
     ``balances`` holds the ``balance_out`` of the day before the period. As in the balance mart,
     legs on days when the account is not in force are left out and a gap restarts the balance.
     """
-    terms = AccountLookup(*checkpoint_counted(account_terms(accounts, period).drop("reaches_close")))
+    terms = AccountLookup(
+        *checkpoint_counted(account_terms(accounts, period).drop("reaches_close"))
+    )
     effect = f"if(side = '{DEBIT}', sign, -sign)"
     legs = (
         terms.attach(posting_legs(in_period(postings, "oper_date", period)))
         .where("run_start is not null")
-        .selectExpr("*", "1 as lines", f"case {effect} when 1 then amount when -1 then -amount end as moved")
+        .selectExpr(
+            "*", "1 as lines", f"case {effect} when 1 then amount when -1 then -amount end as moved"
+        )
         .drop("sign")
     )
     brought_forward = in_period(balances, "on_date", Period.single(period.opening_day)).selectExpr(
@@ -84,9 +88,13 @@ def top_accounts(reported: DataFrame, turnover: DataFrame, places: int = 10) ->
     Spark applies a limit on a row number before the shuffle too, so only the leaders of each task
     meet in a ledger account's window.
     """
-    monthly = _both_sides(turnover).groupBy("account_rk").agg(F.expr("sum(turnover_rub) as turnover_rub"))
+    monthly = _both_sides(turnover).groupBy("account_rk").agg(
+        F.expr("sum(turnover_rub) as turnover_rub")
+    )
     active = checkpoint(
-        reported.select("account_rk", "ledger_account").join(monthly, "account_rk").where("turnover_rub > 0")
+        reported.select(
+            "account_rk", "ledger_account"
+        ).join(monthly, "account_rk").where("turnover_rub > 0")
     )
     ranking = Window.partitionBy("ledger_account").orderBy(F.desc("turnover_rub"), "account_rk")
     leaders = active.withColumn("place", F.row_number().over(ranking)).where(f"place <= {places}")
@@ -111,7 +119,9 @@ def spikes(
     today = times("turnover_rub", "prior_days", at_most=lookback_days)
     return (
         _both_sides(turnover)
-        .selectExpr("*", f"count(1) {recent} - count(1) {old} as prior_days", f"{prior_rub} as prior_rub")
+        .selectExpr(
+            "*", f"count(1) {recent} - count(1) {old} as prior_days", f"{prior_rub} as prior_rub"
+        )
         .where(f"prior_days >= {min_prior_days} and prior_rub > 0")
         .where(f"{today} > {times('prior_rub', factor, at_most=factor)}")
     )
@@ -121,12 +131,15 @@ def monetary_unit_sample(legs: DataFrame, interval: int = SAMPLING_INTERVAL) ->
     """Lay the positive legs end to end and pick those that hold every ``interval``-th rouble."""
     order = ("oper_date", "account_rk", "counter_account_rk", "amount_rub")
     laid_out = running_totals(
-        legs.where("amount_rub > 0").select(*order), order, {"cumulative_rub": RunningTotal("amount_rub")}
+        legs.where("amount_rub > 0").select(*order), order, {
+            "cumulative_rub": RunningTotal("amount_rub")
+        }
     )
 
     def whole_intervals(roubles: str) -> str:
         # Dividing integers is far cheaper than dividing decimals, and serves all but absurd sums.
-        return f"if({roubles} < {2**62}, bigint({roubles}) div {interval}, {roubles} div {interval})"
+        as_integer, as_decimal = f"bigint({roubles}) div {interval}", f"{roubles} div {interval}"
+        return f"if({roubles} < {2**62}, {as_integer}, {as_decimal})"
 
     before = minus("cumulative_rub", "amount_rub")
     hits = f"{whole_intervals('cumulative_rub')} - {whole_intervals(before)}"

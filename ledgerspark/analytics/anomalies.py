@@ -24,6 +24,9 @@ _PRIOR_VARIANCE = 2.0
 # Sizes follow Student's t with this many degrees of freedom, which allows for heavy tails.
 _FREEDOM = 8
 
+# A profile takes the room of about this many narrow lookup rows.
+_PROFILE_WIDTH = 5
+
 _ENDS = tuple(f"{side}_account_rk" for side in SIDES)
 
 # When a posting was entered: the three-hour part of the day, and whether late, on time or early.
@@ -33,7 +36,9 @@ _SLOT = """coalesce(
 
 
 def _per_side(rows: DataFrame, shared: list[str], *own: str) -> DataFrame:
-    values = ", ".join(", ".join([f"'{side}'", *(f"{side}_{name}" for name in own)]) for side in SIDES)
+    values = ", ".join(
+        ", ".join([f"'{side}'", *(f"{side}_{name}" for name in own)]) for side in SIDES
+    )
     stacked = f"stack({len(SIDES)}, {values}) as (side, {', '.join(own)})"
     return rows.selectExpr(*shared, stacked).where("account_rk is not null")
 
@@ -74,7 +79,8 @@ def _surprises(side: str) -> dict[str, str]:
     others = f"nullif({profile}.sized - 1, 0)"
     mean = f"(({profile}.sizes - {size}) / {others})"
     scatter = f"({profile}.squares - {size} * {size} - {others} * pow({mean}, 2))"
-    variance = f"(({scatter} + {_PRIOR_POSTINGS * _PRIOR_VARIANCE}) / ({others} + {_PRIOR_POSTINGS}))"
+    prior_scatter = _PRIOR_POSTINGS * _PRIOR_VARIANCE
+    variance = f"(({scatter} + {prior_scatter}) / ({others} + {_PRIOR_POSTINGS}))"
     deviation = f"pow({size} - {mean}, 2) / ({variance} * (1 + 1 / {others}))"
     return {
         "amount": f"{(_FREEDOM + 1) / 2} * log1p({deviation} / {_FREEDOM})",
@@ -88,7 +94,10 @@ def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     described = checkpoint(
         value_postings(postings, accounts, rates).selectExpr(
             *TIMED_POSTINGS.columns,
-            *[f"log1p(abs(cast({side}_amount as double) * {side}_rate)) as {side}_size" for side in SIDES],
+            *[
+                f"log1p(abs(cast({side}_amount as double) * {side}_rate)) as {side}_size"
+                for side in SIDES
+            ],
             f"{_SLOT} as slot",
         )
     )
@@ -99,7 +108,7 @@ def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     scored = skew_join(described, pairs, _ENDS, pair_rows)
     for side, end in zip(SIDES, _ENDS, strict=True):
         own = profiles.where(F.col("side") == side).drop("side").toDF(end, f"{side}_profile")
-        scored = skew_join(scored, own, [end], profile_rows)
+        scored = skew_join(scored, own, [end], profile_rows * _PROFILE_WIDTH, origin=described)
 
     surprises = [_surprises(side) for side in SIDES]
     parts = [
@@ -107,7 +116,9 @@ def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
         f" as {aspect}_score"
         for aspect in ASPECTS
     ]
-    ranked = ", ".join(f"struct({aspect}_score as score, '{aspect}' as aspect)" for aspect in ASPECTS)
+    ranked = ", ".join(
+        f"struct({aspect}_score as score, '{aspect}' as aspect)" for aspect in ASPECTS
+    )
     return (
         scored.selectExpr(*TIMED_POSTINGS.columns, *parts)
         .withColumn("score", F.expr(" + ".join(f"{aspect}_score" for aspect in ASPECTS)))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.money import minus, total
 from ledgerspark.operators.legs import value_postings
 from ledgerspark.operators.lookups import account_intervals, attach_account
-from ledgerspark.operators.skew import join_on, shuffle_tasks
+from ledgerspark.operators.skew import join_on
 from ledgerspark.operators.temporal import covers, effective_intervals
 from ledgerspark.operators.turnover import daily_totals
 from ledgerspark.periods import Period, in_period
 from ledgerspark.schemas import POSTINGS, RATES, TOTAL
+from ledgerspark.session import shuffle_tasks
 
 _PAIRS_PER_CHUNK = 10_000
 
@@ -69,7 +70,9 @@ def unconverted_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFr
         .groupBy(F.col("on_date").alias("oper_date"), "currency_rk")
         .agg(F.sum("legs").alias("legs"), F.expr("count(1) as accounts"), *_side_totals())
     )
-    quoted = effective_intervals(rates, RATES, ["reduced_cource"]).where("reduced_cource is not null")
+    quoted = effective_intervals(
+        rates, RATES, ["reduced_cource"]
+    ).where("reduced_cource is not null")
     next_quote = F.lead(RATES.start).over(Window.partitionBy("currency_rk").orderBy(RATES.start))
     last_known = rates.where("reduced_cource is not null").select(
         "currency_rk",

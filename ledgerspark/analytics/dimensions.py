@@ -56,7 +56,7 @@ def version_timeline(versions: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def interval_faults(tables: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The versions that are ``reversed``, ``overlap`` an earlier one or leave a ``gap`` after it."""
+    """The versions that are reversed, overlap an earlier one or leave a gap after it."""
     versions = reduce(
         DataFrame.union,
         (

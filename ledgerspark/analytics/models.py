@@ -1,12 +1,12 @@
 """Models of how accounts behave, learned from their postings."""
 
-from math import log2
+from math import log2, sqrt
 from statistics import median
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounting import ASSET, LIABILITY
@@ -17,7 +17,7 @@ from ledgerspark.schemas import ACCOUNTS
 from ledgerspark.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 
 SEGMENT_FEATURES = ("log_debits", "log_credits", "log_size")
-_GRID_STEP = 0.05
+_CELLS_PER_DEVIATION = 32
 _GRID_PARTITIONS = 8
 _SEED = 101
 
@@ -26,7 +26,7 @@ HELD_OUT_EVERY = 5
 
 
 def _weekday_classes(daily: DataFrame, training: Period) -> list[int]:
-    """Group the weekdays, Monday first, by how many doublings busier than the median one they are."""
+    """For each weekday, Monday first, how many doublings busier it is than the median one."""
     counted = in_period(daily, "on_date", training).groupBy(F.weekday("on_date")).sum("legs")
     legs = dict(counted.collect())
     weekdays = [day.weekday() for day in training.days()]
@@ -79,24 +79,30 @@ def forecast_turnover(debit_legs: DataFrame, training: Period, horizon: Period)
     )
 
 
+def _squared_distance(centre: list[float]) -> Column:
+    axes = zip(SEGMENT_FEATURES, centre, strict=True)
+    return F.expr(" + ".join(f"pow({name} - {value}D, 2)" for name, value in axes))
+
+
 def segment_accounts(legs: DataFrame, segments: int = 8) -> DataFrame:
     """Cluster the accounts by how often and how heavily they are debited and credited.
 
-    K-means runs on a fine grid whose cells are weighted by their accounts. The features are
-    logarithms, so the grid stays small however many accounts there are, and it is the same
-    whatever the order of the input. Segments are numbered by ascending size of their postings.
+    K-means runs on a fine grid whose cells are weighted by their accounts. The grid is far smaller
+    than the accounts and does not depend on their order, so reruns agree. Segments are numbered by
+    the ascending size of their postings.
     """
-    features = checkpoint(
+    mean_size = "try_divide(cast(sum(abs(amount_rub)) as double), count(amount_rub))"
+    features, measured = checkpoint_measured(
         legs.groupBy("account_rk").agg(
             F.expr(f"log1p(count_if(side = '{DEBIT}')) as log_debits"),
             F.expr(f"log1p(count_if(side = '{CREDIT}')) as log_credits"),
-            F.expr(
-                "log1p(coalesce(try_divide(cast(sum(abs(amount_rub)) as double), count(amount_rub)), 0))"
-                " as log_size"
-            ),
-        )
+            F.expr(f"log1p(nvl({mean_size}, 0)) as log_size"),
+        ),
+        variance=F.expr(" + ".join(f"var_pop({name})" for name in SEGMENT_FEATURES)),
     )
-    cell = F.array(*[F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP for name in SEGMENT_FEATURES])
+    # A power of two, so that noise in the last digits of the variance cannot shift the grid.
+    step = 2.0 ** round(log2(sqrt(measured["variance"] or 1) / _CELLS_PER_DEVIATION))
+    cell = F.array(*[F.rint(F.col(name) / step) * step for name in SEGMENT_FEATURES])
     grid, cells = checkpoint_counted(
         features.groupBy(cell.alias("cell"))
         .count()
@@ -106,21 +112,18 @@ def segment_accounts(legs: DataFrame, segments: int = 8) -> DataFrame:
     if cells < 2:
         return features.withColumn("segment", F.lit(0))
 
-    kmeans = KMeans(k=segments, weightCol="count", seed=_SEED, maxIter=100, tol=0.01)
+    kmeans = KMeans(k=segments, weightCol="count", seed=_SEED, maxIter=100, tol=step / 4)
     model = kmeans.fit(grid.withColumn("features", array_to_vector("cell")))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda at: at[::-1])
-    distances = F.array(
-        *[
-            F.expr(" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(SEGMENT_FEATURES, centre, strict=True)))
-            for centre in centres
-        ]
+    centres = sorted(
+        (centre.tolist() for centre in model.clusterCenters()), key=lambda at: at[::-1]
     )
+    distances = F.array(*map(_squared_distance, centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return features.withColumn("segment", nearest.cast("int"))
 
 
 def _posting_habits(postings: DataFrame) -> DataFrame:
-    """Each account's ``features``: how it leans to one side by count and by amount, and its volume."""
+    """Each account's ``features``: its lean to one side by count and amount, and its volume."""
     counts = (
         posting_legs(postings)
         .groupBy("account_rk")
@@ -145,7 +148,7 @@ def classify_sides(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Estimate from its postings how likely each account is to be an asset.
 
     A logistic regression learns from the ``train`` accounts. The ``test`` accounts are there to
-    measure it, and for the ``unlabelled`` ones, whose side is missing or misspelled, it proposes one.
+    measure it. For the ``unlabelled`` ones, whose side is missing or misspelled, it proposes one.
     """
     latest = F.max_by("char_type", ACCOUNTS.start)
     labels = accounts.groupBy("account_rk").agg(
@@ -168,7 +171,9 @@ def classify_sides(postings: DataFrame, accounts: DataFrame) -> DataFrame:
             (F.col("known_side") == ASSET).cast("double").alias("label"),
         )
         model = LogisticRegression(regParam=0.01, maxIter=30).fit(training)
-        terms = [f"{weight}D * features[{index}]" for index, weight in enumerate(model.coefficients)]
+        terms = [
+            f"{weight}D * features[{index}]" for index, weight in enumerate(model.coefficients)
+        ]
         log_odds = F.expr(" + ".join([f"{model.intercept}D", *terms]))
         # Six places hide the noise that comes from adding partial gradients in any order.
         probability = F.round(1 / (1 + F.exp(-log_odds)), 6)

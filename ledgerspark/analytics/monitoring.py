@@ -52,14 +52,16 @@ def daily_run_statistics(runs: DataFrame) -> DataFrame:
     return ranked.groupBy(*group).agg(
         *[F.max(name).alias(name) for name in counts],
         *[
-            F.expr(f"cast(min(if(rank * 100 >= size * {percent}, seconds, null)) as double) as {name}")
+            F.expr(
+                f"cast(min(if(rank * 100 >= size * {percent}, seconds, null)) as double) as {name}"
+            )
             for name, percent in percentiles.items()
         ],
     )
 
 
 def mart_date_states(events: DataFrame, period: Period) -> DataFrame:
-    """For both daily marts and every date: ``missing``, ``failed``, ``running``, ``stale`` or ``done``.
+    """Whether each date of the two daily marts is missing, failed, running, stale or done.
 
     A run's date is the end of its start message. Balances are stale if they were started before
     that day's turnover or the previous day's balances last finished. Days that the log shows as
@@ -79,10 +81,11 @@ def mart_date_states(events: DataFrame, period: Period) -> DataFrame:
         )
     )
     # Each mart date reports on itself and tells the balances that depend on it when it finished.
+    dependent_date = f"on_date + if(dag_id = '{FILL_BALANCES}', 1, 0)"
     facts = by_date.selectExpr(
         f"""stack(2,
             dag_id, on_date, attempts, last_run, null,
-            '{FILL_BALANCES}', on_date + if(dag_id = '{FILL_BALANCES}', 1, 0), 0L, null, last_success
+            '{FILL_BALANCES}', {dependent_date}, 0L, null, last_success
         ) as (dag_id, on_date, attempts, last_run, last_input)"""
     )
     expected = (
@@ -145,6 +148,8 @@ def calculations_during_loads(runs: DataFrame) -> DataFrame:
     return (
         counted.where("run is not null")
         .groupBy("run.id", "run.dag_id", "run.start_ts", "run.end_ts")
-        .agg(F.expr("sum(line * loads) as loads"), F.expr("sum(line * failed_loads) as failed_loads"))
+        .agg(
+            F.expr("sum(line * loads) as loads"), F.expr("sum(line * failed_loads) as failed_loads")
+        )
         .where("loads > 0")
     )

@@ -110,7 +110,9 @@ def components(postings: DataFrame) -> DataFrame:
         levels.append((level.where("root = label").drop("root"), measured["rows"]))
         if not measured["crossing"]:
             break
-        links, left = checkpoint_counted(level.where("root != label").select("root", "label").distinct())
+        links, left = checkpoint_counted(
+            level.where("root != label").select("root", "label").distinct()
+        )
         links = _reslice(links, left, levels[0][1], "root", "label")
 
     labels, rows = levels.pop()
@@ -156,10 +158,10 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     known, known_rows = checkpoint_counted(accounts.select("account_rk").distinct())
     moves = transfers(postings).selectExpr("unix_date(oper_date) as day", "payer", "payee")
-    moves = skew_join(moves, known.toDF("payee"), ["payee"], known_rows, "semi")
+    to_known = skew_join(moves, known.toDF("payee"), ["payee"], known_rows, "semi")
     payers = known.selectExpr("account_rk as payer", "true as payer_known")
     links, at_first = spill_counted(
-        skew_join(moves, payers, ["payer"], known_rows)
+        skew_join(to_known, payers, ["payer"], known_rows, origin=moves)
         .selectExpr(
             "day",
             "payer",
@@ -175,20 +177,28 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     left = at_first
     while left:
         found = _local_arrivals(_reslice(links, left, at_first, "day", "payer", "payee"))
-        found, count = checkpoint_counted(found.groupBy("account_rk").agg(F.expr("min(day) as day")))
+        found, count = checkpoint_counted(
+            found.groupBy("account_rk").agg(F.expr("min(day) as day"))
+        )
         if not count:
             break
         arrivals.append(found.withColumn("direct", F.lit(False)))
+        informed = links
         for end in ("payer", "payee"):
-            links = skew_join(links, found.toDF(end, "earlier"), [end], count)
-            links = links.withColumn(f"{end}_reached", F.nvl("earlier", f"{end}_reached"))
-            links = links.drop("earlier")
-        links, left = spill_counted(links.where("day < payee_reached"))
+            informed = (
+                skew_join(informed, found.toDF(end, "earlier"), [end], count, origin=links)
+                .withColumn(f"{end}_reached", F.nvl("earlier", f"{end}_reached"))
+                .drop("earlier")
+            )
+        links, left = spill_counted(informed.where("day < payee_reached"))
 
     return (
         reduce(DataFrame.union, arrivals)
         .groupBy("account_rk")
-        .agg(F.expr("date_from_unix_date(min(day)) as first_reached"), F.expr("bool_or(direct) as direct"))
+        .agg(
+            F.expr("date_from_unix_date(min(day)) as first_reached"),
+            F.expr("bool_or(direct) as direct"),
+        )
     )
 
 
@@ -240,25 +250,30 @@ def flow_rank(debit_legs: DataFrame, iterations: int = 20, damping: float = 0.85
             base = (1 - damping * measured["passed_on"]) / count
     finally:
         shares.unpersist()
-    return members.join(received, "account_rk", "left").select("account_rk", score(base).alias("score"))
+    return members.join(received, "account_rk", "left").select(
+        "account_rk", score(base).alias("score")
+    )
 
 
 def same_day_circles(postings: DataFrame) -> DataFrame:
-    """The sets of three accounts that sent money round within one day, smallest account first.
+    """The circles of three accounts that money went through in one day, smallest account first.
 
     A circle is looked for only from its least busy account, by combining that account's links to
     busier ones. No account has more than about the square root of all links to busier accounts,
     and the partners of a clearing account are never combined with each other.
     """
     links, link_rows = checkpoint_counted(
-        transfers(postings).groupBy("oper_date", "payer", "payee").agg(F.expr("count(1) as transfers"))
+        transfers(postings).groupBy("oper_date", "payer", "payee").agg(
+            F.expr("count(1) as transfers")
+        )
     )
     degrees, degree_rows = checkpoint_counted(
         links.selectExpr("explode(array(payer, payee)) as account_rk").groupBy("account_rk").count()
     )
     ranked = links
     for end in ("payer", "payee"):
-        ranked = skew_join(ranked, degrees.toDF(end, f"{end}_links"), [end], degree_rows, "inner")
+        of_end = degrees.toDF(end, f"{end}_links")
+        ranked = skew_join(ranked, of_end, [end], degree_rows, "inner", origin=links)
     to_busier = F.expr("(payer_links, payer) < (payee_links, payee)")
 
     leaving = ranked.where(to_busier).selectExpr(

@@ -35,7 +35,9 @@ def open_positions(spans: DataFrame, rates: RateLookup) -> DataFrame:
         )
     )
     drift = minus(in_roubles("net_position", "rate"), "book_rub")
-    return rates.attach(positions, "on_date").selectExpr("* except (quote)", f"{drift} as revaluation_rub")
+    return rates.attach(positions, "on_date").selectExpr(
+        "* except (quote)", f"{drift} as revaluation_rub"
+    )
 
 
 def exchange_differences(

@@ -23,7 +23,9 @@ def active_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     daily = (
         lookup.attach(posting_legs(in_period(postings, "oper_date", None)))
         .groupBy("oper_date", "ledger_account")
-        .agg(F.expr("count(1) as legs"), F.hll_sketch_agg("account_rk", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.expr("count(1) as legs"), F.hll_sketch_agg("account_rk", SKETCH_BITS).alias("sketch")
+        )
     )
     periods = """stack(3,
         'day', oper_date, 'week', trunc(oper_date, 'week'), 'month', trunc(oper_date, 'month')
@@ -41,7 +43,9 @@ def active_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 def amount_quantiles(legs: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the legs' rouble values, per ledger account and side."""
     estimates = F.percentile_approx(
-        F.col("amount_rub").cast("double"), [percent / 100 for percent in percents], QUANTILE_ACCURACY
+        F.col("amount_rub").cast("double"), [
+            percent / 100 for percent in percents
+        ], QUANTILE_ACCURACY
     )
     return (
         legs.where("amount is not null")
@@ -62,10 +66,8 @@ def busiest_accounts(postings: DataFrame, one_in: int = 200) -> DataFrame:
     A frequent-items sketch proposes a bounded list that is sure to include them. A second pass
     counts just those, so there is no shuffle by account.
     """
-    candidates = set()
-    for side in SIDES:
-        named = posting_legs(postings, [side])
-        candidates.update(named.freqItems(["account_rk"], 1 / (2 * one_in)).first()[0])
+    sketches = postings.freqItems([f"{side}_account_rk" for side in SIDES], 1 / (2 * one_in))
+    candidates = {account for found in sketches.first() for account in found} - {None}
     candidate = F.when(F.col("account_rk").isin(candidates), F.col("account_rk"))
     return (
         posting_legs(postings)

@@ -1,4 +1,4 @@
-"""The command line: ``python -m ledgerspark <command>``, or the same file under ``spark-submit``."""
+"""The command line: ``python -m ledgerspark <command>``."""
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,7 +15,7 @@ from ledgerspark.plans.marts import Marts
 from ledgerspark.plans.month_end import close_month
 from ledgerspark.queries.catalog import ready_made_queries
 from ledgerspark.session import build_session
-from ledgerspark.sources.database import APPEND, RELOAD, Database, write_jdbc
+from ledgerspark.sources.database import MODES, RELOAD, Database, write_jdbc
 from ledgerspark.sources.inbox import Inbox
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import extracts, marts, postings, runs
@@ -90,9 +90,9 @@ def _publish(warehouse: Warehouse, args: Namespace) -> None:
     """Deliver a table to a relational database."""
     lines = args.properties.read_text().splitlines() if args.properties else []
     database = Database(args.url, dict(line.split("=", 1) for line in lines if "=" in line))
-    target = args.target or args.table
+    spec, target = _PUBLISHED_TABLES[args.table], args.target or args.table
     with warehouse.log.step(f"publish_{args.table}", f"{args.mode} of {target}"):
-        write_jdbc(warehouse.table(_PUBLISHED_TABLES[args.table]).read(), database, target, args.mode)
+        write_jdbc(warehouse.table(spec).read(), database, target, args.mode, spec.key)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -119,13 +119,17 @@ _STREAMS = {
     ),
     "balances": (
         schemas.TIMED_POSTINGS,
-        lambda feed, house, args: marts.live_balances(feed, house, house.ledger, report_period(_month(args))),
+        lambda feed, house, args: marts.live_balances(
+            feed, house, house.ledger, report_period(_month(args))
+        ),
     ),
     "form-101": (
         schemas.TIMED_POSTINGS,
         lambda feed, house, args: marts.live_form_101(feed, house, house.ledger, _month(args)),
     ),
-    "distinct": (schemas.TIMED_POSTINGS, lambda feed, house, _: postings.distinct_postings(feed, house)),
+    "distinct": (
+        schemas.TIMED_POSTINGS, lambda feed, house, _: postings.distinct_postings(feed, house)
+    ),
     "validation": (
         schemas.TIMED_POSTINGS,
         lambda feed, house, _: postings.validate_postings(feed, house, house.ledger),
@@ -209,7 +213,7 @@ def build_parser() -> ArgumentParser:
     option("--url", required=True, help="a JDBC URL")
     option("--properties", type=Path, help="a file of name=value lines, such as user and password")
     option("--target", help="the database table, if it has another name")
-    option("--mode", choices=(RELOAD, APPEND), default=RELOAD)
+    option("--mode", choices=MODES, default=RELOAD)
 
     option = on_warehouse("stream", _stream)
     option("job", choices=_STREAMS)
@@ -222,7 +226,9 @@ def build_parser() -> ArgumentParser:
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     query.set_defaults(run=_query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    query.add_argument(
+        "name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s"
+    )
     query.add_argument("--data", required=True, help="a folder of <table>.parquet")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
     query.add_argument("--rows", **rows)

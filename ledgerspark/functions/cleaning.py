@@ -70,7 +70,9 @@ def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """
     pattern, iso = _date_rewrite(formats)
     prefixed = F.concat(F.lit(_CENTURY), text)
-    return F.when(prefixed.rlike(pattern), F.regexp_replace(prefixed, pattern, iso).try_cast("date"))
+    return F.when(
+        prefixed.rlike(pattern), F.regexp_replace(prefixed, pattern, iso).try_cast("date")
+    )
 
 
 def parse_decimal(text: Column, sql_type: str) -> Column:
@@ -88,6 +90,17 @@ def whole_number_text(text: Column) -> Column:
     return F.coalesce(parse_integer(text), F.lit(0)).cast("string")
 
 
+def number_text(text: Column) -> Column:
+    """A number of up to 18 digits and 20 decimals, in one spelling for each value."""
+    plain = F.trim(F.to_char(parse_decimal(text, "decimal(38,20)"), F.lit(plain_format(38, 20))))
+    return F.regexp_replace(plain, r"\.?0*\z", "")
+
+
+def plain_format(precision: int, scale: int) -> str:
+    """The ``to_char`` format that shows all of a decimal's places and no exponent."""
+    return "MI" + "9" * (precision - scale - 1) + "0" + ("." + "0" * scale if scale else "")
+
+
 def pad_code(text: Column, width: int = CODE_WIDTH) -> Column:
     """Restore the leading zeros of a code. A longer code is never cut."""
     return F.when(F.length(text) < width, F.lpad(text, width, "0")).otherwise(text)

@@ -4,12 +4,14 @@ A rouble amount fills all 38 digits of Spark's widest decimal. Adding or multipl
 directly makes Spark drop decimals without a word, so these expressions make room first.
 """
 
-from ledgerspark.schemas import TOTAL
+from ledgerspark.schemas import ROUBLES, TOTAL
+
+_ONE_DIGIT_LESS = "decimal(37,10)"
 
 
 def exact(roubles: str) -> str:
     """An amount with one digit to spare, so that one addition or subtraction loses nothing."""
-    return f"cast({roubles} as decimal(37,10))"
+    return f"cast({roubles} as {_ONE_DIGIT_LESS})"
 
 
 def plus(left: str, right: str) -> str:
@@ -20,6 +22,17 @@ def minus(left: str, right: str) -> str:
     return f"({exact(left)} - {exact(right)})"
 
 
+def any_size(left: str, sign: str, right: str) -> str:
+    """Add or subtract typed-in amounts, which may leave no digit to spare, without ever failing.
+
+    With such an amount the result has nine decimals, and it is null if it does not fit.
+    """
+    spared = f" {sign} ".join(
+        f"try_cast({amount} as {_ONE_DIGIT_LESS})" for amount in (left, right)
+    )
+    return f"coalesce({spared}, try_cast({left} {sign} {right} as {ROUBLES}))"
+
+
 def total(amount: str, where: str | None = None) -> str:
     """The sum of a group, or of those of its rows that meet a condition; 0 without any amount."""
     return f"nvl(sum({amount}) filter (where {where}), 0)" if where else f"nvl(sum({amount}), 0)"

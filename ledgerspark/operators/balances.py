@@ -165,7 +165,9 @@ def day_sheet(balances: DataFrame, turnover: DataFrame, day: date) -> DataFrame:
         in_period(balances, "on_date", today)
         .join(previous_balance(balances, day), keys, "left")
         .join(in_period(turnover, "on_date", today), keys, "left")
-        .selectExpr(*keys, *[f"nvl({name}, 0) as {name}" for name in amounts], *BALANCE_MART.payload)
+        .selectExpr(
+            *keys, *[f"nvl({name}, 0) as {name}" for name in amounts], *BALANCE_MART.payload
+        )
     )
 
 

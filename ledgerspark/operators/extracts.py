@@ -38,6 +38,10 @@ class Extracts:
     records: DataFrame
     separator: str
 
+    @property
+    def readable(self) -> DataFrame:
+        return self.files.where("fault is null")
+
     def distinct_rows(
         self, files: DataFrame, layout: Column, to_row: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -52,8 +56,12 @@ class Extracts:
         text = decode_record(F.col("raw"), F.col("encoding"))
         like_header = "octet_length(raw) = header_bytes and sha2(raw, 256) = header_digest"
         records = (
-            skew_join(self.records.select("source", "raw"), details, ["source"], self.file_count, "inner")
-            .select("file_id", "layout", F.expr(like_header).alias("like_header"), text.alias("text"))
+            skew_join(
+                self.records.select("source", "raw"), details, ["source"], self.file_count, "inner"
+            )
+            .select(
+                "file_id", "layout", F.expr(like_header).alias("like_header"), text.alias("text")
+            )
             .withColumn("cells", split_cells(F.col("text"), self.separator))
         )
         rows = to_row(records).drop("text", "cells", "layout")
@@ -102,7 +110,9 @@ def read_extracts(delivery: Delivery, separator: str = SEPARATOR) -> Extracts:
     Only files in which some line leaves a quote open take a second pass, which joins their lines.
     """
     files, found = checkpoint_measured(
-        _inspect(delivery.files, delivery.lines, separator, "left"), wrapped=F.count_if("open_quote")
+        _inspect(
+            delivery.files, delivery.lines, separator, "left"
+        ), wrapped=F.count_if("open_quote")
     )
     records = delivery.lines
     if found["wrapped"]:

@@ -26,14 +26,12 @@ def posting_legs(postings: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame
     return postings.selectExpr(*shared, legs).where("account_rk is not null")
 
 
-def _lookups(accounts: DataFrame, rates: DataFrame) -> list:
-    return run_together(
-        accounts.sparkSession,
-        [
-            lambda: AccountLookup.build(accounts, ["ledger_account", "currency_rk"]),
-            lambda: RateLookup.build(rates),
-        ],
-    )
+def _lookups(accounts: DataFrame, rates: DataFrame) -> tuple[AccountLookup, RateLookup]:
+    builds = [
+        lambda: AccountLookup.build(accounts, ["ledger_account", "currency_rk"]),
+        lambda: RateLookup.build(rates),
+    ]
+    return tuple(run_together(accounts.sparkSession, builds))
 
 
 def rouble_legs(
@@ -41,8 +39,8 @@ def rouble_legs(
 ) -> DataFrame:
     """The legs of dated postings, with that day's ledger account, currency, rate and value."""
     account_lookup, rate_lookup = _lookups(accounts, rates)
-    legs = posting_legs(postings.where("oper_date is not null"), sides)
-    return convert_currency(account_lookup.attach(legs), rate_lookup, "oper_date", ["amount"]).select(
+    legs = account_lookup.attach(posting_legs(postings.where("oper_date is not null"), sides))
+    return convert_currency(legs, rate_lookup, "oper_date", ["amount"]).select(
         "oper_date",
         "side",
         "account_rk",
@@ -60,8 +58,8 @@ def value_postings(
 ) -> DataFrame:
     """Keep postings whole and add ``<side>_ledger_account`` and ``<side>_amount_rub``."""
     account_lookup, rate_lookup = _lookups(accounts, rates)
-    for side in sides:
-        prefix = f"{side}_"
-        postings = account_lookup.attach(postings, prefix=prefix)
-        postings = convert_currency(postings, rate_lookup, "oper_date", [f"{side}_amount"], prefix)
-    return postings
+    prefixes = [f"{side}_" for side in sides]
+    valued = account_lookup.attach(postings, prefixes)
+    for prefix in prefixes:
+        valued = convert_currency(valued, rate_lookup, "oper_date", [f"{prefix}amount"], prefix)
+    return valued

@@ -62,13 +62,16 @@ class AccountLookup:
     ) -> "AccountLookup":
         return cls(*checkpoint_counted(account_intervals(accounts, attributes, period)))
 
-    def attach(self, facts: DataFrame, day: str = "oper_date", prefix: str = "") -> DataFrame:
-        """Add ``<prefix><attribute>`` of the account ``<prefix>account_rk`` on that day."""
+    def attach(self, facts: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
+        """Add ``<prefix><attribute>`` of each ``<prefix>account_rk``, as on ``oper_date``."""
         bounds = ("valid_from", "valid_to")
-        names = {name: prefix + name for name in self.intervals.columns if name not in bounds}
-        table = self.intervals.withColumnsRenamed(names)
-        joined = skew_join(facts, table, [f"{prefix}account_rk"], self.rows, condition=covers(day))
-        return joined.drop(*bounds)
+        joined = facts
+        for prefix in prefixes:
+            names = {name: prefix + name for name in self.intervals.columns if name not in bounds}
+            table, key = self.intervals.withColumnsRenamed(names), f"{prefix}account_rk"
+            joined = skew_join(joined, table, [key], self.rows, "left", covers("oper_date"), facts)
+            joined = joined.drop(*bounds)
+        return joined
 
 
 def _week(day: str) -> str:
@@ -99,7 +102,9 @@ class RateLookup:
         table = self.intervals.toDF(currency, "_from", "_to", quote, "_week")
         facts = facts.withColumn("_week", F.expr(_week(day)))
         in_force = covers(day, "_from", "_to")
-        return skew_join(facts, table, [currency, "_week"], self.rows, condition=in_force).selectExpr(
+        return skew_join(
+            facts, table, [currency, "_week"], self.rows, condition=in_force
+        ).selectExpr(
             "* except (_week, _from, _to)", f"nvl({quote}, cast(1 as {RATE})) as {prefix}rate"
         )
 

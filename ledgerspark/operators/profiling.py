@@ -24,7 +24,7 @@ def describe_files(extracts: Extracts) -> DataFrame:
 
 
 def column_statistics(extracts: Extracts, specs: Sequence[TableSpec]) -> DataFrame:
-    """Per declared column, how many cells the readable files hold and what cleaning makes of them."""
+    """Per declared column, the cells in readable files and what cleaning makes of them."""
     declared = [
         (spec.name, name, cleaning.cleaning_rule(name, kind))
         for spec in specs
@@ -50,74 +50,9 @@ def column_statistics(extracts: Extracts, specs: Sequence[TableSpec]) -> DataFra
             .drop("rule", "position")
         )
 
-    values = extracts.distinct_rows(extracts.files.where("fault is null"), F.expr(layout), to_values)
+    values = extracts.distinct_rows(extracts.readable, F.expr(layout), to_values)
     return values.groupBy("table_name", "column_name").agg(
         F.expr("sum(copies) as cells"),
         F.expr("sum(if(value is null, copies, 0)) as null_cells"),
         F.expr("count(distinct value) as distinct_values"),
     )
-
-
-def infer_columns(extracts: Extracts) -> DataFrame:
-    """Type the columns of files that have no declared schema, by their names and values.
-
-    A name with ``date`` or ``dt`` makes a ``date`` column. Otherwise a column is ``text`` if a
-    cell is no number that fits 18 digits, a ``fraction`` if a number is not whole, and else an
-    ``integer``. Integers with gaps or decimal points are ``whole_text``: identifiers that went
-    through a spreadsheet, restored as digits and zero-padded if the name contains ``code``.
-    """
-
-    def to_values(records: DataFrame) -> DataFrame:
-        return (
-            records.selectExpr("*", "explode(sequence(0, layout - 1)) as position")
-            .withColumn("value", cell_at(F.col("position")))
-            .withColumn("value", F.nullif(cleaning.clean_text(F.col("value")), F.lit("")))
-        )
-
-    readable = extracts.files.where("fault is null")
-    value = F.col("value")
-    # The kind is known only when the whole column has been seen, so every reading is summarized.
-    readings = {
-        "text": value,
-        "date": cleaning.parse_date(value).cast("string"),
-        "whole": cleaning.whole_number_text(value),
-        "code": cleaning.pad_code(cleaning.whole_number_text(value)),
-    }
-    summaries = [
-        F.expr(
-            f"struct(sum(if({name} is null, copies, 0)) as null_cells,"
-            f" min({name}) as min_text, max({name}) as max_text) as as_{name}"
-        )
-        for name in readings
-    ]
-    columns = (
-        extracts.distinct_rows(readable, F.size("header"), to_values)
-        .withColumns(readings)
-        .groupBy("file_id", "position")
-        .agg(
-            F.bool_or(~value.rlike(cleaning.NUMBER) | value.rlike(r"\A[+-]?\d{19}")).alias("wordy"),
-            F.bool_or(~value.rlike(cleaning.WHOLE_NUMBER)).alias("fractional"),
-            F.bool_or(value.isNull() | value.contains(".")).alias("damaged"),
-            *summaries,
-        )
-    )
-    kind = """case
-        when contains(column_name, 'date') or contains(column_name, 'dt') then 'date'
-        when wordy then 'text'
-        when fractional then 'fraction'
-        when damaged then 'whole_text'
-        else 'integer'
-    end"""
-    summary = """case kind
-        when 'date' then as_date
-        when 'text' then as_text
-        when 'whole_text' then if(contains(column_name, 'code'), as_code, as_whole)
-        else struct(as_text.null_cells as null_cells, null as min_text, null as max_text)
-    end"""
-    names = readable.selectExpr("file_id", "posexplode(header) as (position, column_name)")
-    return (
-        columns.join(names, ["file_id", "position"])
-        .withColumn("kind", F.expr(kind))
-        .withColumn("summary", F.expr(summary))
-        .select("file_id", "column_name", "kind", "summary.*")
-    )

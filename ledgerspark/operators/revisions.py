@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import minus, plus
+from ledgerspark.functions.money import any_size, minus
 from ledgerspark.operators.form101 import LINE
 from ledgerspark.operators.skew import join_on
 from ledgerspark.schemas import FORM_101, MEASURE_PARTS, MEASURES, REPORT_AMOUNTS
@@ -40,17 +40,23 @@ def _side_by_side(old: DataFrame, new: DataFrame, how: str) -> DataFrame:
 
 def edited_amounts(original: DataFrame, copy: DataFrame) -> DataFrame:
     """One row per amount that differs, and whether the copy's measure still adds up."""
+
+    def adds_up(measure: str) -> str:
+        parts = any_size(f"new.{measure}_rub", "+", f"new.{measure}_val")
+        return f"nvl({parts} = new.{measure}_total, false)"
+
     cells = ", ".join(
-        f"'{measure}_{part}', old.{measure}_{part}, new.{measure}_{part},"
-        f" nvl({plus(f'new.{measure}_rub', f'new.{measure}_val')} = new.{measure}_total, false)"
+        f"'{measure}_{part}', old.{measure}_{part}, new.{measure}_{part}, {adds_up(measure)}"
         for measure in MEASURES
         for part in MEASURE_PARTS
     )
     values = ("column_name", "original_value", "copy_value")
-    difference = f"{minus('copy_value', 'original_value')} as difference"
+    difference = f"{any_size('copy_value', '-', 'original_value')} as difference"
     return (
         _side_by_side(original, copy, "inner")
-        .selectExpr(*LINE, f"stack({len(REPORT_AMOUNTS)}, {cells}) as ({', '.join(values)}, adds_up)")
+        .selectExpr(
+            *LINE, f"stack({len(REPORT_AMOUNTS)}, {cells}) as ({', '.join(values)}, adds_up)"
+        )
         .where("not original_value <=> copy_value")
         .selectExpr(*LINE, *values, difference, "adds_up")
     )
@@ -58,10 +64,11 @@ def edited_amounts(original: DataFrame, copy: DataFrame) -> DataFrame:
 
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The lines that a restatement added, removed or changed, and how their totals moved."""
-    deltas = [
-        f"{minus(f'nvl(new.{measure}_total, 0)', f'nvl(old.{measure}_total, 0)')} as {measure}_delta"
-        for measure in MEASURES
-    ]
+
+    def delta(measure: str) -> str:
+        moved = minus(f"nvl(new.{measure}_total, 0)", f"nvl(old.{measure}_total, 0)")
+        return f"{moved} as {measure}_delta"
+
     return (
         _side_by_side(old, new, "full")
         .where("not old <=> new")
@@ -70,6 +77,6 @@ def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             "if(old is null, 'added', if(new is null, 'removed', 'changed')) as change",
             "old.chapter as old_chapter",
             "new.chapter as new_chapter",
-            *deltas,
+            *map(delta, MEASURES),
         )
     )

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerspark.operators.skew import join_on, shuffle_tasks
+from ledgerspark.operators.skew import join_on
+from ledgerspark.session import shuffle_tasks
 from ledgerspark.sources.scratch import checkpoint_counted
 
 _POSITION, _SLICE = "_position", "_slice"

@@ -44,7 +44,9 @@ def fold_events(events: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         events.where(F.col("status").isin(RUNNING, SUCCESS, ERROR))
         .groupBy("id")
         .agg(
-            F.expr(f"min(if(status = '{RUNNING}', {_START}, null))").cast(START_TYPE).alias("start"),
+            F.expr(
+                f"min(if(status = '{RUNNING}', {_START}, null))"
+            ).cast(START_TYPE).alias("start"),
             F.expr(f"min(if(status = '{RUNNING}', null, {_FINISH}))")
             .cast(FINISH_TYPE)
             .alias("finish"),

@@ -78,7 +78,9 @@ def screen(extracts: Extracts, spec: TableSpec) -> Screening:
         *[f"array_contains(header, '{name}') as has_{name}" for name in spec.payload],
     )
     accepted_rows = skew_join(rows, accepted, ["file_id"], counts["rows"], "inner")
-    return Screening(verdicts, accepted_rows, counts["rows"] - counts["rejected"], counts["rejected"])
+    return Screening(
+        verdicts, accepted_rows, counts["rows"] - counts["rejected"], counts["rejected"]
+    )
 
 
 def drop_exact_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:

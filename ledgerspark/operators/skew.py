@@ -6,21 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.session import shuffle_tasks
+
 BROADCAST_ROWS_SETTING = "spark.ledgerspark.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 SALT = "_salt"
-MAX_HOT_KEYS = 1_000
+# The most keys that count as hot, and the most parts that each is split into.
 MAX_SALTS = 1_000
 STREAM_SALTS = 16
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """Into how many tasks the session divides a shuffle, before small ones are merged."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether a lookup table of this many narrow rows may be sent to every executor."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -37,17 +33,16 @@ class Salting:
 
     @classmethod
     def detect(cls, facts: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the keys with more than a task's share of the facts, in one pass and fixed memory.
+        """Find the keys that would fill much of a task alone, in one pass and fixed memory.
 
         A stream cannot be inspected beforehand, so all its keys are split a few ways.
         """
         if facts.isStreaming:
             return cls(F.lit(True), STREAM_SALTS)
-        tasks = shuffle_tasks(facts.sparkSession)
-        digest = F.xxhash64(*keys)
-        support = 1 / min(4 * tasks, MAX_HOT_KEYS)
-        (hot,) = facts.select(digest.alias("digest")).freqItems(["digest"], support).first()
-        return cls(digest.isin(hot), min(tasks, MAX_SALTS))
+        ways = min(4 * shuffle_tasks(facts.sparkSession), MAX_SALTS)
+        digest = f"xxhash64({', '.join(keys)})"
+        (hot,) = facts.selectExpr(f"{digest} as digest").freqItems(["digest"], 1 / ways).first()
+        return cls(F.expr(f"{digest} in ({', '.join(map(str, hot))})" if hot else "false"), ways)
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Give each fact one salt.
@@ -72,7 +67,7 @@ def join_on(
     condition: Column | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join on equally named keys and an optional further condition, keeping one copy of the keys."""
+    """Join on equally named keys and any further condition, keeping one copy of the keys."""
     renamed = {key: f"_other_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
     match = F.expr(" and ".join(f"{key} {equals} {other}" for key, other in renamed.items()))
@@ -91,14 +86,16 @@ def skew_join(
     table_rows: int,
     how: str = "left",
     condition: Column | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts with hot keys to a lookup table of at most ``table_rows`` rows.
 
     A small table is broadcast and the facts do not move. Beyond that size the hot keys are salted.
-    ``how`` is any join type that returns no unmatched rows of the table.
+    ``how`` is any join type that returns no unmatched rows of the table. Where the facts come from
+    earlier joins, ``origin`` names the rows before them, in which hot keys are cheaper to find.
     """
     if fits_broadcast(facts.sparkSession, table_rows):
         return join_on(facts, F.broadcast(table), keys, how, condition)
-    salting = Salting.detect(facts, keys)
+    salting = Salting.detect(facts if origin is None else origin, keys)
     joined = join_on(salting.spread(facts), salting.replicate(table), [*keys, SALT], how, condition)
     return joined.drop(SALT)

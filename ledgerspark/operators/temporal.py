@@ -59,55 +59,69 @@ def effective_intervals(
     """Resolve overlapping versions into disjoint intervals, clipped to the period if one is given.
 
     Returns the entity, ``valid_from``, ``valid_to`` (null if open) and the attributes of the
-    version that counts.
-
-    A version takes over on its first day. The hard part is which older one resumes when it ends.
-    To answer that without pairing versions, each is filed at the level at which its first and last
-    day lie in neighbouring cells of 2^level days. All versions filed in a cell reach the same edge
-    of it, so those that cover a day are a prefix of the cell, and the latest is a running maximum.
+    version that counts. An older version resumes when a newer one ends first.
     """
     entity = dimension.entity
-    first_day = f"unix_date({dimension.start}) + {_DAY_ZERO}"
-    last_day = f"coalesce(unix_date({dimension.end}) + {_DAY_ZERO}, {_OPEN_END})"
-    fields = ", ".join([f"{first_day} as first_day", f"{last_day} as last_day", *attributes])
-    filed = _in_force(versions, dimension, period).selectExpr(
-        entity, f"struct({fields}) as version", f"length(bin(({first_day}) ^ {last_day})) - 1 as level"
+    fields = [
+        f"unix_date({dimension.start}) + {_DAY_ZERO} as first_day",
+        f"nvl(unix_date({dimension.end}) + {_DAY_ZERO}, {_OPEN_END}) as last_day",
+        *attributes,
+    ]
+    packed = _in_force(versions, dimension, period).selectExpr(
+        entity, f"struct({', '.join(fields)}) as version"
     )
-
-    by_start = f"partition by {entity} order by version rows between unbounded preceding and"
-    compared = filed.selectExpr(
-        "*",
-        f"count(1) over ({by_start} unbounded following) > 1 as has_rivals",
-        f"max(version.last_day) over ({by_start} current row) > version.last_day as is_outlived",
-        f"bit_or(1L << level) over ({by_start} unbounded following) as levels",
+    # Of one day's claims only the latest version, which sorts last, is left with any days.
+    next_claim = f"lead(day) over (partition by {entity} order by day, version.first_day)"
+    low, high = (_day_number(period.start), _day_number(period.end)) if period else (0, _OPEN_END)
+    intervals = _claims(packed, entity).selectExpr(
+        entity,
+        f"greatest(day, {low}) as first_day",
+        f"least(version.last_day, {next_claim} - 1, {high}) as last_day",
+        *[f"version.{name}" for name in attributes],
     )
-
-    # A version marks its two cells. If an older one outlives it, the next day asks every level.
-    points = compared.selectExpr(
+    return intervals.where("first_day <= last_day").selectExpr(
         entity,
-        f"""inline(concat(
-            array((version.first_day as day, level, version, true as is_change)),
-            if(has_rivals, array((version.last_day as day, level, version, false as is_change)), array()),
-            if(is_outlived, transform(
-                filter(sequence(0, {_TOP_LEVEL}), asked -> bit_get(levels, asked) = 1),
-                asked -> (version.last_day + 1 as day, asked as level, null as version, true as is_change)
-            ), array())
-        ))""",
+        f"{_as_date('first_day')} as valid_from",
+        f"{_as_date('last_day')} as valid_to",
+        *attributes,
+    )
+
+
+def _claims(versions: DataFrame, entity: str) -> DataFrame:
+    """The days on which a ``version`` may take over: its own first day, or after another's last.
+
+    The older version that resumes is found without pairing versions, as in an interval tree. Each
+    is filed at the level at which its first and last day lie in neighbouring cells of 2^level days.
+    All versions filed in a cell reach the same edge of it, so those that cover a day are a prefix
+    of the cell, and the latest of them is a running maximum.
+    """
+    level = "length(bin(version.first_day ^ version.last_day)) - 1"
+    up_to = f"partition by {entity} order by version rows between unbounded preceding and"
+    filed = versions.withColumn("level", F.expr(level)).selectExpr(
+        "*",
+        f"max(version.last_day) over ({up_to} current row) > version.last_day as is_outlived",
+        f"count(1) over ({up_to} unbounded following) > 1 as has_rivals",
+        f"bit_or(1L << level) over ({up_to} unbounded following) as levels",
     )
-    towards_edge = f"partition by {entity}, level, day >> level order by if((day >> level) % 2 = 0, day, -day)"
-    changes = points.selectExpr(entity, "day", "is_change", f"max(version) over ({towards_edge}) as winner")
 
-    # Of a day's answers only the latest version, which sorts last, gets any days.
-    next_change = f"lead(day) over (partition by {entity} order by day, winner.first_day)"
-    intervals = changes.where("is_change and winner is not null").selectExpr(
-        entity, "day", f"least(winner.last_day, {next_change} - 1) as last_day", "winner"
+    # Both ends of a version mark its cells. If an older one outlives it, the day after it puts a
+    # question to every level that the entity uses.
+    start = "(version.first_day as day, level, version, true as is_claim)"
+    end = "(version.last_day as day, level, version, false as is_claim)"
+    question = "(version.last_day + 1 as day, used as level, null as version, true as is_claim)"
+    used_levels = f"filter(sequence(0, {_TOP_LEVEL}), used -> bit_get(levels, used) = 1)"
+    points = f"""inline(concat(
+        array({start}),
+        if(has_rivals, array({end}), array()),
+        if(is_outlived, transform({used_levels}, used -> {question}), array())
+    ))"""
+    towards_edge = (
+        f"partition by {entity}, level, day >> level order by if((day >> level) % 2 = 0, day, -day)"
     )
-    low, high = (_day_number(period.start), _day_number(period.end)) if period else (0, _OPEN_END)
-    return intervals.where(f"greatest(day, {low}) <= least(last_day, {high})").selectExpr(
-        entity,
-        f"{_as_date(f'greatest(day, {low})')} as valid_from",
-        f"{_as_date(f'least(last_day, {high})')} as valid_to",
-        *[f"winner.{name}" for name in attributes],
+    return (
+        filed.selectExpr(entity, points)
+        .withColumn("version", F.expr(f"max(version) over ({towards_edge})"))
+        .where("is_claim and version is not null")
     )
 
 
@@ -147,5 +161,7 @@ def merge_runs(intervals: DataFrame, entity: str, values: Sequence[str]) -> Data
 
 def expand_days(intervals: DataFrame) -> DataFrame:
     """Repeat each closed interval once per day, as ``on_date``."""
-    days = intervals.selectExpr("*", "explode(sequence(0, datediff(valid_to, valid_from))) as on_date")
+    days = intervals.selectExpr(
+        "*", "explode(sequence(0, datediff(valid_to, valid_from))) as on_date"
+    )
     return days.withColumn("on_date", F.expr("date_add(valid_from, on_date)"))

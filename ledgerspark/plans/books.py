@@ -59,7 +59,9 @@ class Books:
     @cached_property
     def totals(self) -> DataFrame:
         """Each account's opening balance, turnover and closing balance."""
-        return balances.period_totals(self.journal(self.terms(), self.ledger.postings, self.opening))
+        return balances.period_totals(
+            self.journal(self.terms(), self.ledger.postings, self.opening)
+        )
 
     @cached_property
     def sheet(self) -> DataFrame:

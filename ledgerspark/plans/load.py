@@ -146,7 +146,9 @@ def load_report(warehouse: Warehouse, specs: Sequence[TableSpec] = DETAIL_TABLES
     return (
         runs.where("file_id is not null")
         .join(tables, "step_id")
-        .selectExpr("file_id", "dag_id", "status", "row_count as rows_loaded", "table_rows", "message")
+        .selectExpr(
+            "file_id", "dag_id", "status", "row_count as rows_loaded", "table_rows", "message"
+        )
     )
 
 

@@ -14,7 +14,7 @@ from ledgerspark.operators.balances import account_balance, opening_balance
 from ledgerspark.operators.lookups import RateLookup
 from ledgerspark.operators.runs import FILL_BALANCES, FILL_TURNOVER, SUCCESS
 from ledgerspark.operators.turnover import account_turnover
-from ledgerspark.periods import Period, in_period
+from ledgerspark.periods import ONE_DAY, Period, in_period
 from ledgerspark.schemas import BALANCE_MART, TURNOVER_MART
 from ledgerspark.sources.ledger import Ledger
 from ledgerspark.sources.tables import Table
@@ -122,7 +122,9 @@ class Marts:
         rows = (
             self.turnover.read()
             .selectExpr(f"'{FILL_TURNOVER}' as dag_id", "on_date", "debet_amount_rub as amount")
-            .union(self.balances.read().selectExpr(f"'{FILL_BALANCES}'", "on_date", "balance_out_rub"))
+            .union(
+                self.balances.read().selectExpr(f"'{FILL_BALANCES}'", "on_date", "balance_out_rub")
+            )
         )
         totals = rows.groupBy("dag_id", "on_date").agg(
             F.expr("count(1) as row_count"), F.expr("sum(amount) as total_rub")
@@ -140,9 +142,11 @@ class Marts:
         )
 
     def _roll_forward(self, period: Period, days_per_step: int | None = None) -> None:
-        """Fill a period's balances and all stored later ones, which it would leave stale."""
-        stored = map(date.fromisoformat, self.balances.partitions())
-        whole = Period(period.start, max([period.end, *stored]))
+        """Fill a period's balances and the stored days right after it, which build on them."""
+        stored, end = self.balances.partitions(), period.end
+        while str(end + ONE_DAY) in stored:
+            end += ONE_DAY
+        whole = Period(period.start, end)
         for step in whole.steps(days_per_step) if days_per_step else [whole]:
             self.fill_balances(step)
 

@@ -74,8 +74,8 @@ def top_accounts_per_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_ACCOUNTS_SQL = f"""{sql.WITH_REPORT}
     select ledger_account,
-           cast(row_number() over (partition by ledger_account order by turnover_rub desc, account_rk)
-               as int) as place,
+           cast(row_number() over (
+               partition by ledger_account order by turnover_rub desc, account_rk) as int) as place,
            account_rk, turnover_rub,
            cast(turnover_rub as double)
                / cast(sum(turnover_rub) over (partition by ledger_account) as double) as share
@@ -99,7 +99,8 @@ TURNOVER_SPIKES_SQL = f"""{sql.WITH_LEGS},
     )
     select d.*, count(*) as prior_days, sum(p.turnover_rub) as prior_rub
     from daily d
-    join daily p on p.account_rk = d.account_rk and p.on_date between d.on_date - 28 and d.on_date - 1
+    join daily p on p.account_rk = d.account_rk
+        and p.on_date between d.on_date - 28 and d.on_date - 1
     group by d.on_date, d.account_rk, d.turnover_rub
     having prior_days >= 5 and prior_rub > 0 and sum(d.turnover_rub) > 10 * prior_rub
 """

@@ -20,7 +20,8 @@ def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_POSTINGS_SQL = """
     select oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount,
-           count(*) as copies, min(entered_at) as first_entered_at, max(entered_at) as last_entered_at,
+           count(*) as copies, min(entered_at) as first_entered_at,
+           max(entered_at) as last_entered_at,
            cast(sum(credit_amount) - credit_amount as decimal(23,2)) as excess_credit_amount,
            cast(sum(debet_amount) - debet_amount as decimal(23,2)) as excess_debet_amount
     from ft_posting_f group by 1, 2, 3, 4, 5 having copies > 1
@@ -42,7 +43,8 @@ UNBOOKED_LEGS_SQL = f"""{sql.WITH_LEGS},
     select account_rk,
            case when opened is null then 'unknown' when opened > oper_date then 'not_yet_open'
                 when closed < oper_date then 'closed' else 'gap' end as reason,
-           count(*) as legs, min(oper_date) as first_date, max(oper_date) as last_date, {_SIDE_TOTALS}
+           count(*) as legs, min(oper_date) as first_date, max(oper_date) as last_date,
+           {_SIDE_TOTALS}
     from legs left join lives using (account_rk) where not is_open group by 1, 2
 """
 
@@ -78,7 +80,8 @@ def double_entry_check(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_PROOF_SQL = f"""{sql.WITH_LEGS},
     valued as (
         select p.oper_date, cast(p.debet_amount as decimal(24,2)) * d.rate as debited,
-               cast(p.credit_amount as decimal(24,2)) * c.rate as credited, debited - credited as gap
+               cast(p.credit_amount as decimal(24,2)) * c.rate as credited,
+               debited - credited as gap
         from ft_posting_f p
         left join pricing d on d.account_rk = p.debet_account_rk and d.oper_date = p.oper_date
         left join pricing c on c.account_rk = p.credit_account_rk and c.oper_date = p.oper_date

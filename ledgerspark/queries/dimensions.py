@@ -18,7 +18,9 @@ _MART_DAYS = Period(BOTH_MONTHS.opening_day, BOTH_MONTHS.end)
 def account_directory_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts in force at the end of January, written as CSV files and read back."""
     ledger = Ledger.from_folder(spark, data_dir)
-    directory = dimensions.account_directory(ledger.accounts, ledger.chart, ledger.currencies, JANUARY.end)
+    directory = dimensions.account_directory(
+        ledger.accounts, ledger.chart, ledger.currencies, JANUARY.end
+    )
     folder = scratch_path(spark, "directory")
     export_csv(directory, folder)
     return import_csv(spark, folder, dict(directory.dtypes))
@@ -31,7 +33,8 @@ ACCOUNT_DIRECTORY_SQL = f"""
     from md_account_d a
     left join md_ledger_account_s l on l.ledger_account = substr(a.account_number, 1, 5)
         and {sql.in_force("l", sql.MONTH_END, "start_date", "end_date")}
-    left join md_currency_d c on c.currency_rk = a.currency_rk and {sql.in_force("c", sql.MONTH_END)}
+    left join md_currency_d c on c.currency_rk = a.currency_rk
+        and {sql.in_force("c", sql.MONTH_END)}
     where {sql.in_force("a", sql.MONTH_END)}
     qualify 1 = row_number() over (
         partition by a.account_rk
@@ -51,7 +54,8 @@ RATE_CALENDAR_SQL = f"""
            cast(coalesce(r.reduced_cource, 1) as decimal(14,8)) as rate
     from (
         select currency_rk, unnest((select list(on_date) from {sql.days_of(_MART_DAYS)})) as on_date
-        from (select currency_rk from md_currency_d union select currency_rk from md_exchange_rate_d)
+        from (select currency_rk from md_currency_d
+              union select currency_rk from md_exchange_rate_d)
     ) d
     left join md_currency_d c on c.currency_rk = d.currency_rk and {sql.in_force("c", "d.on_date")}
     left join md_exchange_rate_d r
@@ -77,7 +81,8 @@ ACCOUNT_TIMELINE_SQL = f"""
     pieces as (
         select p.*, struct_pack(account_number, char_type, currency_rk, currency_code) as terms
         from (
-            select *, lead(valid_from) over (partition by account_rk order by valid_from) - 1 as valid_to
+            select *, lead(valid_from) over (partition by account_rk order by valid_from) - 1
+                   as valid_to
             from cuts
         ) p
         join md_account_d a on a.account_rk = p.account_rk and {sql.in_force("a", "p.valid_from")}
@@ -89,7 +94,8 @@ ACCOUNT_TIMELINE_SQL = f"""
                   or lag(terms) over w is distinct from terms as is_first
         from pieces window w as (partition by account_rk order by valid_from)
     )
-    select account_rk, min(valid_from) as valid_from, last(valid_to order by valid_from) as valid_to,
+    select account_rk, min(valid_from) as valid_from,
+           last(valid_to order by valid_from) as valid_to,
            terms.account_number, terms.char_type, terms.currency_rk, terms.currency_code
     from (
         select *, count_if(is_first) over (partition by account_rk order by valid_from) as run
@@ -115,8 +121,8 @@ INTERVAL_FAULTS_SQL = f"""
     compared as (
         select v.*, (
             select max(coalesce(e.valid_to, date '99999-01-01')) from versions e
-            where e.table_name = v.table_name and e.entity = v.entity and e.valid_from < v.valid_from
-                and (e.valid_to < e.valid_from) is not true
+            where e.table_name = v.table_name and e.entity = v.entity
+                and e.valid_from < v.valid_from and (e.valid_to < e.valid_from) is not true
         ) as covered_to
         from versions v
     )

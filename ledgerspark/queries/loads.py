@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
-from ledgerspark.operators import profiling
+from ledgerspark.operators import inference, profiling
 from ledgerspark.operators.changes import change_counts, changed_values
 from ledgerspark.operators.extracts import read_extracts
 from ledgerspark.operators.runs import LOAD_PREFIX
@@ -87,16 +87,23 @@ def resume_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = prepare_load(first, data_dir, *KEYED_TABLES)
     load.load_new_extracts(first, inbox, KEYED_TABLES, received_before=LOAD_STOPS_AT)
     for _ in range(2):
-        load.load_new_extracts(Warehouse(spark, first.root), Inbox(spark, inbox.folder), KEYED_TABLES)
+        load.load_new_extracts(
+            Warehouse(spark, first.root), Inbox(spark, inbox.folder), KEYED_TABLES
+        )
 
     before_stop = F.col("job_id") == first.log.job_id
     files = (
         load.finished_files(first, KEYED_TABLES)
         .groupBy(F.substr("dag_id", F.lit(len(LOAD_PREFIX) + 1)).alias("table_name"))
-        .agg(F.count_if(before_stop).alias("files_before"), F.count_if(~before_stop).alias("files_after"))
+        .agg(
+            F.count_if(before_stop).alias("files_before"),
+            F.count_if(~before_stop).alias("files_after"),
+        )
     )
     given = Ledger.from_folder(spark, data_dir)
-    counts = [change_counts(given.read(spec), first.table(spec).read(), spec) for spec in KEYED_TABLES]
+    counts = [
+        change_counts(given.read(spec), first.table(spec).read(), spec) for spec in KEYED_TABLES
+    ]
     return files.join(reduce(DataFrame.union, counts), "table_name", "right").fillna(0)
 
 
@@ -113,7 +120,14 @@ def clean_extract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_extract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind and range of every column of every file, as if no schema were declared."""
-    return profiling.infer_columns(read_extracts(archived_delivery(archived_files(spark, data_dir))))
+    extracts = read_extracts(archived_delivery(archived_files(spark, data_dir)))
+    return inference.infer_columns(extracts)
+
+
+def clean_undeclared_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct records of every file as JSON, cleaned as if no schema were declared."""
+    extracts = read_extracts(archived_delivery(archived_files(spark, data_dir)))
+    return inference.clean_undeclared(extracts).withColumn("record", F.to_json("record"))
 
 
 def extract_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ DAY_SHEET_SQL = f"""
     {sql.with_tables(sql.LEGS, sql.balances_of(Period(JANUARY.start, FEBRUARY.start)))}
     select b.on_date, b.account_rk, coalesce(p.balance_out, 0) as balance_in,
            coalesce(p.balance_out_rub, 0) as balance_in_rub,
-           coalesce(t.debet_amount, 0) as debet_amount, coalesce(t.credit_amount, 0) as credit_amount,
+           coalesce(t.debet_amount, 0) as debet_amount,
+           coalesce(t.credit_amount, 0) as credit_amount,
            b.balance_out, b.balance_out_rub
     from balances b
     left join balances p on p.account_rk = b.account_rk and p.on_date = b.on_date - 1

@@ -21,9 +21,9 @@ _WITH_RUNS = """
     runs as (
         select id, s.dag_id, s.event_ts as start_ts, f.event_ts as end_ts,
                coalesce(f.status, 'Running') as status, s.message as start_message,
-               case when f.status = 'Error'
-                    then coalesce(f.message, s.message)[:if(starts_with(s.dag_id, 'load_'), 500, 200)]
-                    else coalesce(f.message, s.message) end as message
+               coalesce(f.message, s.message) as whole_message,
+               if(starts_with(s.dag_id, 'load_'), 500, 200) as error_length,
+               if(f.status = 'Error', whole_message[:error_length], whole_message) as message
         from starts s full join finishes f using (id)
     )
 """

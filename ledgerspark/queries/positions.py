@@ -27,7 +27,8 @@ OPEN_POSITIONS_SQL = f"""{sql.WITH_BALANCES},
     )
     select *, cast(net_position * rate as decimal(38,10)) - book_rub as revaluation_rub
     from (
-        select *, cast(coalesce({sql.rate_on("h.currency_rk", "h.on_date")}, 1) as decimal(14,8)) as rate
+        select *, cast(coalesce({sql.rate_on("h.currency_rk", "h.on_date")}, 1) as decimal(14,8))
+               as rate
         from held h
     )
 """
@@ -36,7 +37,9 @@ OPEN_POSITIONS_SQL = f"""{sql.WITH_BALANCES},
 def revaluation_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-end exchange difference of every foreign-currency account."""
     books = january_books(spark, data_dir)
-    return positions.exchange_differences(books.ledger.accounts, books.totals, books.rates, JANUARY.end)
+    return positions.exchange_differences(
+        books.ledger.accounts, books.totals, books.rates, JANUARY.end
+    )
 
 
 EXCHANGE_DIFFERENCES_SQL = f"""{sql.WITH_BALANCES}
@@ -57,7 +60,8 @@ def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mean_sql(amount: str) -> str:
     """A group's mean to two places, in integers, because DuckDB divides decimals as floats."""
-    units = f"cast(replace(cast(cast(sum({amount}) as decimal(38,10)) as text), '.', '') as hugeint)"
+    digits = f"cast(cast(sum({amount}) as decimal(38,10)) as text)"
+    units = f"cast(replace({digits}, '.', '') as hugeint)"
     kopecks = f"sign({units}) * ((abs({units}) + count(*) * 50000000) // (count(*) * 100000000))"
     return f"cast({kopecks} as decimal(32,0)) * 0.01"
 
@@ -82,8 +86,8 @@ NEGATIVE_SPELLS_SQL = f"""{sql.WITH_BALANCES}
            min(balance_out) as lowest_balance,
            first(on_date order by balance_out, on_date) as lowest_date
     from (
-        select *, on_date - cast(row_number() over (partition by account_rk order by on_date) as int)
-               as spell
+        select *, on_date - cast(row_number() over (
+            partition by account_rk order by on_date) as int) as spell
         from rolled where balance_out < 0
     )
     group by account_rk, spell

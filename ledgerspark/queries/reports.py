@@ -104,9 +104,10 @@ def _edited_cell_sql(name: str, value: str) -> str:
 
 _TYPED_AMOUNT = r"""case when regexp_full_match(new_value, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *')
     then try_cast(new_value as decimal(38,10)) end"""
+_EDITED_AMOUNTS = ", ".join(_edited_cell_sql(name, _TYPED_AMOUNT) for name in REPORT_AMOUNTS)
 _COPY = f"""
     select from_date, to_date, {_edited_cell_sql("chapter", "new_value")}, ledger_account,
-           characteristic, {", ".join(_edited_cell_sql(name, _TYPED_AMOUNT) for name in REPORT_AMOUNTS)}
+           characteristic, {_EDITED_AMOUNTS}
     from report r
 """
 EDITED_COPY_SQL = sql.WITH_REPORT + _COPY
@@ -156,7 +157,9 @@ def restate_form_101(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_101_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """January's report subtotalled up the chart of accounts."""
     books = january_books(spark, data_dir)
-    return form101.chart_subtotals(form101.ledger_totals(books.sheet), books.ledger.chart, JANUARY.end)
+    return form101.chart_subtotals(
+        form101.ledger_totals(books.sheet), books.ledger.chart, JANUARY.end
+    )
 
 
 CHART_SUBTOTALS_SQL = f"""{sql.WITH_REPORT}

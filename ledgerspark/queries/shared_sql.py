@@ -23,11 +23,12 @@ def days_of(period: Period) -> str:
 
 
 def signed(side: str, debit: str, credit: str) -> str:
-    return f"case {side} when 'А' then {debit} - {credit} when 'П' then {credit} - {debit} else 0 end"
+    asset, liability = f"{debit} - {credit}", f"{credit} - {debit}"
+    return f"case {side} when 'А' then {asset} when 'П' then {liability} else 0 end"
 
 
 def legs_of(postings: str) -> str:
-    """``pricing`` per account and day, the valued ``legs`` and the daily ``turnover`` of all dates."""
+    """``pricing`` per account and day, the valued ``legs`` and the daily ``turnover``."""
     return f"""
     raw_legs as (
         select * from (
@@ -70,7 +71,9 @@ def legs_of(postings: str) -> str:
 def balances_of(period: Period) -> str:
     """The ``seed``, the ``account_days``, their ``rolled`` balances and both as ``balances``."""
     moved = signed("char_type", "coalesce(debet_amount, 0)", "coalesce(credit_amount, 0)")
-    moved_rub = signed("char_type", "coalesce(debet_amount_rub, 0)", "coalesce(credit_amount_rub, 0)")
+    moved_rub = signed(
+        "char_type", "coalesce(debet_amount_rub, 0)", "coalesce(credit_amount_rub, 0)"
+    )
     return f"""
     seed as (
         select b.on_date, b.account_rk, cast(b.balance_out as decimal(23,2)) as balance_out,
@@ -101,7 +104,8 @@ def balances_of(period: Period) -> str:
         union all
         select d.on_date, d.account_rk, cast(p.balance_out + d.moved as decimal(23,2)),
                p.balance_out_rub + d.moved_rub
-        from rolled p join account_days d on d.account_rk = p.account_rk and d.on_date = p.on_date + 1
+        from rolled p
+        join account_days d on d.account_rk = p.account_rk and d.on_date = p.on_date + 1
     ),
     balances as (select * from seed union all select * from rolled)
     """

@@ -29,7 +29,11 @@ ALL_TURNOVER_SQL = sql.WITH_LEGS + "select * from turnover"
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's balance at the end of January, accumulated as the postings arrive."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, "entered_at", lambda feed: marts.live_balances(feed, warehouse, ledger, JANUARY))
+    replay(
+        ledger.postings,
+        "entered_at",
+        lambda feed: marts.live_balances(feed, warehouse, ledger, JANUARY),
+    )
     return warehouse.table(marts.for_period(marts.LIVE_BALANCES, JANUARY)).read().drop(BATCH_ID)
 
 
@@ -45,7 +49,11 @@ CLOSING_BALANCES_SQL = f"""{sql.WITH_BALANCES}
 def stream_form_101(spark: SparkSession, data_dir: str) -> DataFrame:
     """January's Form 101, accumulated as the postings arrive."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, "entered_at", lambda feed: marts.live_form_101(feed, warehouse, ledger, JANUARY_REPORT))
+    replay(
+        ledger.postings,
+        "entered_at",
+        lambda feed: marts.live_form_101(feed, warehouse, ledger, JANUARY_REPORT),
+    )
     return warehouse.table(marts.for_period(marts.LIVE_FORM_101, JANUARY)).read().drop(BATCH_ID)
 
 
@@ -74,7 +82,11 @@ def stream_balance_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_posting_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many postings of each date were accepted on arrival, or quarantined and why."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, "entered_at", lambda feed: postings.validate_postings(feed, warehouse, ledger))
+    replay(
+        ledger.postings,
+        "entered_at",
+        lambda feed: postings.validate_postings(feed, warehouse, ledger),
+    )
     return postings.validation_counts(warehouse)
 
 
@@ -99,7 +111,9 @@ VALIDATION_COUNTS_SQL = f"""
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, rouble value and back-dated postings by hour of entry."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
-    replay(ledger.postings, "entered_at", lambda feed: postings.monitor_volume(feed, warehouse, ledger))
+    replay(
+        ledger.postings, "entered_at", lambda feed: postings.monitor_volume(feed, warehouse, ledger)
+    )
     return warehouse.table(postings.HOURLY_VOLUME).read()
 
 

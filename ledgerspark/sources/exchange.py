@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
-from ledgerspark.functions.cleaning import parse_as
+from ledgerspark.functions.cleaning import parse_as, plain_format
 from ledgerspark.functions.delimited import SEPARATOR
 from ledgerspark.sources import files
 from ledgerspark.sources.scratch import scratch_root
@@ -30,9 +30,8 @@ def _as_text(field: StructField) -> Column:
     if not isinstance(field.dataType, DecimalType):
         return F.col(field.name).cast("string")
     # Spark's CSV writer would give small decimals an exponent.
-    precision, scale = field.dataType.precision, field.dataType.scale
-    digits = "9" * (precision - scale - 1) + "0" + ("." + "0" * scale if scale else "")
-    return F.trim(F.to_char(field.name, F.lit(f"MI{digits}"))).alias(field.name)
+    plain = plain_format(field.dataType.precision, field.dataType.scale)
+    return F.trim(F.to_char(field.name, F.lit(plain))).alias(field.name)
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.schemas import DETAIL_TABLES, TableSpec
+from ledgerspark.session import shuffle_tasks
 from ledgerspark.sources import files
 
 MANIFEST = "manifest"
@@ -22,7 +23,7 @@ _FILE_SCHEMA = (
 _TABLE_NAMES = [spec.name for spec in DETAIL_TABLES]
 
 _BYTE_ORDER_MARK = "\xef\xbb\xbf"
-_LINES_PER_BLOCK = 20_000
+_LINES_PER_BLOCK = 2_000
 
 
 @dataclass(frozen=True)
@@ -112,16 +113,16 @@ def archived_delivery(archive: DataFrame) -> Delivery:
     named = _with_source(archive)
     # Latin-1 maps bytes to characters one to one, so the lines can be cut without decoding them.
     content = F.regexp_replace(F.decode("content", "ISO-8859-1"), rf"\A{_BYTE_ORDER_MARK}", "")
-    lines = (
-        named.select("source", F.posexplode(F.split(content, "\n")).alias("line_no", "line"))
-        .selectExpr(
-            "source",
-            f"line_no div {_LINES_PER_BLOCK} as block",
-            "line_no",
-            "cast(encode(line, 'ISO-8859-1') as string) as raw",
-        )
+    cut = named.select("source", F.posexplode(F.split(content, "\n")).alias("line_no", "line"))
+    lines = cut.selectExpr(
+        "source",
+        f"line_no div {_LINES_PER_BLOCK} as block",
+        "line_no",
+        "cast(encode(line, 'ISO-8859-1') as string) as raw",
     )
-    return Delivery(named.select(*FILE_COLUMNS), lines)
+    # One task reads a row whole, so its lines are dealt out before the costly cleaning.
+    dealt = lines.repartition(shuffle_tasks(archive.sparkSession), "source", "block")
+    return Delivery(named.select(*FILE_COLUMNS), dealt)
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> Inbox:

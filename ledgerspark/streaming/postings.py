@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerspark.functions.money import total
 from ledgerspark.operators.legs import DEBIT, SIDES, value_postings
 from ledgerspark.operators.lookups import AccountLookup
-from ledgerspark.operators.screening import drop_exact_duplicates
 from ledgerspark.schemas import POSTINGS, ROUBLES, TIMED_POSTINGS, TableSpec
 from ledgerspark.sources.ledger import Ledger
 from ledgerspark.sources.scratch import checkpoint
@@ -18,7 +17,9 @@ ACCEPTED = "accepted"
 
 DISTINCT_POSTINGS = by_batch(POSTINGS, "distinct_postings")
 ACCEPTED_POSTINGS = by_batch(TIMED_POSTINGS, "accepted_postings")
-QUARANTINED_POSTINGS = by_batch(TIMED_POSTINGS.with_columns(outcome="string"), "quarantined_postings")
+QUARANTINED_POSTINGS = by_batch(
+    TIMED_POSTINGS.with_columns(outcome="string"), "quarantined_postings"
+)
 
 HOURLY_VOLUME = TableSpec(
     LIVE,
@@ -38,11 +39,21 @@ def distinct_postings(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """Append each posting to ``DISTINCT_POSTINGS`` the first time it is seen.
 
     A repeat may come at any time, so the state holds every posting. In return a batch costs only
-    its own rows. Use the RocksDB state store, as ``build_session`` does, to keep that state on disk.
+    its own rows. The RocksDB state store, which ``build_session`` selects, keeps it on disk.
     """
     table = warehouse.table(DISTINCT_POSTINGS)
-    unseen = drop_exact_duplicates(feed, POSTINGS)
-    return each_batch(unseen, warehouse, table.spec.name, table.write_partition)
+    # Unlike dropDuplicates on a stream, an aggregation merges repeats before it shuffles them. In
+    # a stream the current time is that of the batch, and it is the same if the batch is repeated.
+    sightings = (
+        feed.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*POSTINGS.columns)
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+    )
+
+    def append_new(seen: DataFrame, batch_id: int) -> None:
+        table.write_partition(seen.where("first_seen = last_seen"), batch_id)
+
+    return each_batch(sightings, warehouse, table.spec.name, append_new).outputMode("update")
 
 
 def posting_outcomes(postings: DataFrame, accounts: AccountLookup) -> DataFrame:
@@ -54,9 +65,7 @@ def posting_outcomes(postings: DataFrame, accounts: AccountLookup) -> DataFrame:
         when credit_sign is null or debet_sign is null then 'not_in_force'
         else '{ACCEPTED}'
     end as outcome"""
-    checked = postings
-    for side in SIDES:
-        checked = accounts.attach(checked, prefix=f"{side}_")
+    checked = accounts.attach(postings, [f"{side}_" for side in SIDES])
     return checked.selectExpr(*postings.columns, outcome)
 
 
@@ -101,9 +110,11 @@ def hourly_volume(postings: DataFrame, ledger: Ledger) -> DataFrame:
 
 
 def monitor_volume(feed: DataFrame, warehouse: Warehouse, ledger: Ledger) -> DataStreamWriter:
-    """Maintain ``HOURLY_VOLUME``. The state is one row per hour, and changed hours are stored whole."""
+    """Maintain ``HOURLY_VOLUME``. Its state is one row per hour."""
     table = warehouse.table(HOURLY_VOLUME)
-    writer = each_batch(
-        hourly_volume(feed, ledger), warehouse, table.spec.name, lambda hours, _: replace_rows(table, hours)
-    )
-    return writer.outputMode("update")
+
+    def store(changed_hours: DataFrame, _: int) -> None:
+        replace_rows(table, changed_hours)
+
+    hours = hourly_volume(feed, ledger)
+    return each_batch(hours, warehouse, table.spec.name, store).outputMode("update")

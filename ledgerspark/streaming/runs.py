@@ -36,7 +36,9 @@ def live_run_history(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table = warehouse.table(LIVE_RUNS)
 
     def merge(events: DataFrame, _: int) -> None:
-        stored, arrived = table.read_touched(fold_events(events).withColumn("bucket", F.expr(_BUCKET)))
+        stored, arrived = table.read_touched(
+            fold_events(events).withColumn("bucket", F.expr(_BUCKET))
+        )
         folded = (
             stored.select(*arrived.columns)
             .union(arrived)

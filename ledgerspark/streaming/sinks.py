@@ -64,7 +64,9 @@ def accumulate(table: Table, changes: DataFrame, batch_id: int) -> None:
     figures = [name for name in spec.payload if name != BATCH_ID]
     added = changes.select(*spec.key, F.struct(*figures).alias("added"))
     merged = join_on(stored, added, spec.key, "full", null_safe=True)
-    table.replace_partitions(merged.selectExpr(*spec.key, *map(combined, figures), f"{batch_id} as {BATCH_ID}"))
+    table.replace_partitions(
+        merged.selectExpr(*spec.key, *map(combined, figures), f"{batch_id} as {BATCH_ID}")
+    )
 
 
 def replace_rows(table: Table, rows: DataFrame) -> None:

@@ -1,3 +1,11 @@
-from tests.support.fixtures import as_if_large, data_dir, database, duck, spark, test_data, warehouse
+from tests.support.fixtures import (
+    as_if_large,
+    data_dir,
+    database,
+    duck,
+    spark,
+    test_data,
+    warehouse,
+)
 
 __all__ = ["as_if_large", "data_dir", "database", "duck", "spark", "test_data", "warehouse"]

@@ -13,7 +13,9 @@ from tests.support.frames import rows_of
 NULL_WORDS = {"nan", "NaN", "NA", "N/A", "NULL", "null", "None"}
 
 # Python also counts four separator controls as white space; Unicode does not.
-WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+WHITE_SPACE = "".join(
+    c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"
+)
 
 
 @dataclass

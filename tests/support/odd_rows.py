@@ -25,7 +25,9 @@ CELLS = {
         *("2018-1-5", "05.01.2018", "5-1-2018", "5/1/2018", "5.1.18", "31.12.2017 0:00"),
         *("2017-12-31 23:59:59", "29.02.2016", "1.1.99", "0001-01-01", "31.12.9999"),
     ],
-    "bigint": ["1", "+2", "3.0", "4.", "-.0", "0005", "-9223372036854775808", "9223372036854775807"],
+    "bigint": [
+        "1", "+2", "3.0", "4.", "-.0", "0005", "-9223372036854775808", "9223372036854775807"
+    ],
     "int": ["7", "7.00", "2147483647", "2147483648"],
     "decimal": ["1.005", "-1.005", ".5", "2.", "0.000000005", "999999.999999995", "1." + "4" * 50],
     "string": ["А", "П", "36.0", "1234", ".0", " x  y ", 'a"b', '"q;""\r\n\nz"', '"a"b"c', '" "'],
@@ -43,7 +45,9 @@ def _day(rng: Random) -> date:
 
 def _amount(rng: Random) -> Decimal | None:
     usual = Decimal(rng.randint(-1_000, 900_000_000)) / 100
-    return rng.choices([usual, 5, None, 0, LARGEST_AMOUNT, -LARGEST_AMOUNT], [60, 40, 4, 4, 1, 1])[0]
+    return rng.choices(
+        [usual, 5, None, 0, LARGEST_AMOUNT, -LARGEST_AMOUNT], [60, 40, 4, 4, 1, 1]
+    )[0]
 
 
 def _maybe(rng: Random, value):
@@ -72,13 +76,19 @@ def _postings(rng: Random) -> list[tuple]:
         (_maybe(rng, _day(rng)), account(), account(), _amount(rng), _amount(rng), entered())
         for _ in range(1_500)
     ]
-    mirrored = [(jan(9), 2, 3, 7, 8, None)] * 400 + [(jan(n % 20), 3, 2, 8, 7, None) for n in range(300)]
+    mirrored = [(jan(9), 2, 3, 7, 8, None)] * 400 + [
+        (jan(n % 20), 3, 2, 8, 7, None) for n in range(300)
+    ]
     return rows + rng.sample(rows, 60) + mirrored
 
 
 def _log_events(rng: Random) -> list[tuple]:
-    processes = ["load_x", "Load_x", "loadx", "fill_account_turnover_f", "fill_account_balance_f", None]
-    statuses = ["Running", "Running", "Running", "Success", "Success", "Error", "running", "Skipped"]
+    processes = [
+        "load_x", "Load_x", "loadx", "fill_account_turnover_f", "fill_account_balance_f", None
+    ]
+    statuses = [
+        "Running", "Running", "Running", "Success", "Success", "Error", "running", "Skipped"
+    ]
     texts = [None, "", "😀" * 600, "～", "day 2018-02-30", "day 2018-1-5", "day 2018-01-02\n"]
     return [
         (
@@ -99,25 +109,39 @@ def _file_content(rng: Random, spec: TableSpec) -> bytes:
 
     def cell(name: str) -> str:
         sound = CELLS[spec.columns.get(name, "int").split("(")[0]]
-        text = rng.choice(BAD_CELLS if rng.random() < (0.02 if name in spec.key else 0.3) else sound)
+        text = rng.choice(
+            BAD_CELLS if rng.random() < (0.02 if name in spec.key else 0.3) else sound
+        )
         return rng.choices([text, f"\t{text}\xa0"], [6, '"' not in text])[0]
 
     header = [rng.choice([name, f" {name.upper()}\xa0", f'"{name}"']) for name in names]
     records = [[cell(name) for name in names] for _ in range(rng.randint(0, 5))]
-    records += rng.choices([[], records[:1], [header], [[]], [header[1:]], [[*header, ""]]], [9, 9, 1, 3, 1, 1])[0]
+    records += rng.choices(
+        [[], records[:1], [header], [[]], [header[1:]], [[*header, ""]]], [9, 9, 1, 3, 1, 1]
+    )[0]
     end = rng.choice(["\n", "\r\n"])
-    text = rng.choice(["", "", end]) + "".join(";".join(cells) + end for cells in [header, *records])
+    text = rng.choice(["", "", end]) + "".join(
+        ";".join(cells) + end for cells in [header, *records]
+    )
     content = text.encode(rng.choice(["utf-8", "utf-8-sig", "cp1251"]))
-    return rng.choices([content, content + b'"never closed', content.replace(b"x", b"\x98")], [20, 1, 2])[0]
+    return rng.choices(
+        [content, content + b'"never closed', content.replace(b"x", b"\x98")], [20, 1, 2]
+    )[0]
 
 
 def extract_files(rng: Random, per_table: int) -> list[tuple]:
     """Rows of the extract archive, with ids below zero and few distinct times of receipt."""
     contents = [
-        (spec.name, _file_content(rng, spec)) for spec in schemas.DETAIL_TABLES for _ in range(per_table)
+        (
+            spec.name, _file_content(rng, spec)
+        ) for spec in schemas.DETAIL_TABLES for _ in range(per_table)
+    ]
+    contents += [
+        ("ft_posting_f_old", b"oper_date\n1.1.18\n"), ("../x", b"a;b\n1;2"), ("FT_BALANCE_F", b"")
+    ]
+    contents += [
+        ("md_account_d", b"\xef\xbb\xbf"), ("md_account_d", b"\r\n\n"), ("ft_posting_f", b" ")
     ]
-    contents += [("ft_posting_f_old", b"oper_date\n1.1.18\n"), ("../x", b"a;b\n1;2"), ("FT_BALANCE_F", b"")]
-    contents += [("md_account_d", b"\xef\xbb\xbf"), ("md_account_d", b"\r\n\n"), ("ft_posting_f", b" ")]
     return [
         (-number, "same name.csv", table, datetime(2018, 3, rng.choice([1, 5, 5, 20])), content)
         for number, (table, content) in enumerate(contents)
@@ -139,7 +163,9 @@ def made_up_tables(seed: int) -> dict[TableSpec, list[tuple]]:
     def number() -> str | None:
         return _maybe(rng, rng.choice(LEDGERS) + rng.choice(["", "0" * 15, "0" * 15 + "\n"]))
 
-    rates = [None, "0", "-2", "0.00000001", "999999.99999999", *(f"5{n}.1234567{n}" for n in range(9))]
+    rates = [
+        None, "0", "-2", "0.00000001", "999999.99999999", *(f"5{n}.1234567{n}" for n in range(9))
+    ]
     typed = [None, "", "1e3", " -.00000000005 ", "+7.", "\t1", "9" * 29, "1" * 26 + ".5", *TEXTS]
     return {
         schemas.TIMED_POSTINGS: _postings(rng),
@@ -154,7 +180,9 @@ def made_up_tables(seed: int) -> dict[TableSpec, list[tuple]]:
             for start, end in intervals(rng, 14)
         ],
         schemas.CURRENCIES: [
-            (key, start, end, code()) for key in CURRENCY_KEYS[1:] for start, end in intervals(rng, 8)
+            (
+                key, start, end, code()
+            ) for key in CURRENCY_KEYS[1:] for start, end in intervals(rng, 8)
         ],
         schemas.RATES: [
             (start, end, key, rng.choice(rates))
@@ -162,21 +190,41 @@ def made_up_tables(seed: int) -> dict[TableSpec, list[tuple]]:
             for start, end in intervals(rng, 40)
         ],
         schemas.CHART: [
-            (text(), text(), _maybe(rng, 1), text(), text(), text(), text(), key, text(), side(), start, end)
+            (
+                text(),
+                text(),
+                _maybe(rng, 1),
+                text(),
+                text(),
+                text(),
+                text(),
+                key,
+                text(),
+                side(),
+                start,
+                end,
+            )
             for key in LEDGERS[1:]
             for start, end in intervals(rng, 8)
         ],
         schemas.EXTRACT_ARCHIVE: extract_files(rng, per_table=25),
-        schemas.LOG_EVENTS: [(run, dag, at, status, note) for run, at, dag, status, note in _log_events(rng)],
+        schemas.LOG_EVENTS: [
+            (run, dag, at, status, note) for run, at, dag, status, note in _log_events(rng)
+        ],
         schemas.REPORT_EDITS: [
-            (100 + n, rng.choice(LEDGERS), rng.choice(list(schemas.FORM_101.columns)), rng.choice(typed))
+            (
+                100 + n,
+                rng.choice(LEDGERS),
+                rng.choice(list(schemas.FORM_101.columns)),
+                rng.choice(typed),
+            )
             for n in range(90)
         ],
     }
 
 
 def write_with_odd_rows(source: Path, target: Path, seed: int) -> None:
-    """Copy a folder of tables, adding made-up rows to each and spreading them over several files."""
+    """Copy a folder of tables, adding made-up rows to each and splitting it into two files."""
     for spec, rows in made_up_tables(seed).items():
         odd = arrow_table(spec, rows)
         given = pq.read_table(source / f"{spec.name}.parquet", columns=odd.column_names)

@@ -12,11 +12,17 @@ from tests.support.frames import frame, jan, rows_of
 CASES = {
     "string": {" a  b\t": "a  b", "\xa0я\N{IDEOGRAPHIC SPACE}": "я", "  ": "", "none": "none"}
     | dict.fromkeys(["", " nan ", "N/A", "None"]),
-    "date": dict.fromkeys(["2018-1-9", "09.01.2018", "9-1-2018", "9/01/2018", "9.1.18 0:00"], jan(9))
+    "date": dict.fromkeys(
+        ["2018-1-9", "09.01.2018", "9-1-2018", "9/01/2018", "9.1.18 0:00"], jan(9)
+    )
     | {"31.12.99": date(2099, 12, 31), " 2016-02-29 23:59:59 ": date(2016, 2, 29)}
-    | dict.fromkeys(["31.02.2018", "01/31/2018", "9.1-2018", "9/1/18", "1.1.0000", "2018", "x", "18-1-9"]),
+    | dict.fromkeys(
+        ["31.02.2018", "01/31/2018", "9.1-2018", "9/1/18", "1.1.0000", "2018", "x", "18-1-9"]
+    ),
     "bigint": {"35.0": 35, "+007": 7, "-.0": 0, "5.": 5, "9223372036854775807": 2**63 - 1}
-    | dict.fromkeys(["35.5", "9223372036854775808", "1e3", "1 000", "\N{ARABIC-INDIC DIGIT ONE}", "."]),
+    | dict.fromkeys(
+        ["35.5", "9223372036854775808", "1e3", "1 000", "\N{ARABIC-INDIC DIGIT ONE}", "."]
+    ),
     "int": {"2147483647": 2**31 - 1, "2147483648": None},
     "decimal(18,2)": {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), ".5": Decimal("0.5")}
     | dict.fromkeys(["9999999999999999.995", "1,5", "1e3", "-", "inf"]),
@@ -36,7 +42,9 @@ def test_rule(spark, rule):
 
 def test_other_date_formats_can_be_declared(spark):
     expected = {"1/31/18": jan(31), "2018|1|9": jan(9), "31.01.2018": None}
-    assert applied(spark, expected, cleaning.parse_date(F.col("cell"), ["M/d/yy", "yyyy|M|d"])) == expected
+    assert applied(
+        spark, expected, cleaning.parse_date(F.col("cell"), ["M/d/yy", "yyyy|M|d"])
+    ) == expected
 
 
 def test_a_type_without_a_rule_is_refused(spark):

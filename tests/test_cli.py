@@ -28,7 +28,9 @@ def test_month_end(spark, warehouse, inbox, database, tmp_path, capsys):
         return cli.main([command, "--warehouse", warehouse.root, *map(str, options)])
 
     exported = tmp_path / "form_101.csv"
-    status = run("month-end", "--inbox", inbox, "--report-date", "2018-02-01", "--file", exported, "--seed")
+    status = run(
+        "month-end", "--inbox", inbox, "--report-date", "2018-02-01", "--file", exported, "--seed"
+    )
     assert status == cli.FAULTY_FILES
     assert "md_currency_d: 0 files loaded, 1 rejected" in capsys.readouterr().out
 
@@ -39,12 +41,16 @@ def test_month_end(spark, warehouse, inbox, database, tmp_path, capsys):
     assert_same_rows(warehouse.table(FORM_101).read(), golden.REPORT)
 
     assert run("publish", "--table", POSTINGS.name, "--url", database.url) == 0
-    assert_same_rows(read_jdbc(spark, database, POSTINGS.name, split_by="oper_date"), golden.POSTINGS)
+    assert_same_rows(
+        read_jdbc(spark, database, POSTINGS.name, split_by="oper_date"), golden.POSTINGS
+    )
     assert run("publish", "--table", FORM_101.name, "--url", database.url) == 0
     assert_same_rows(read_jdbc(spark, database, FORM_101.name, split_by="to_date"), golden.REPORT)
 
     (tmp_path / "feed").mkdir()
-    pq.write_table(arrow_table(POSTINGS, golden.POSTINGS[:-1]), tmp_path / "feed" / "postings.parquet")
+    pq.write_table(
+        arrow_table(POSTINGS, golden.POSTINGS[:-1]), tmp_path / "feed" / "postings.parquet"
+    )
     assert run("stream", "turnover", "--feed", tmp_path / "feed") == 0
     live = warehouse.table(LIVE_TURNOVER).read().select(*TURNOVER_MART.columns)
     assert_same_rows(live, warehouse.table(TURNOVER_MART).read())
@@ -65,5 +71,7 @@ def test_a_failed_stage_stops_the_later_ones(warehouse, tmp_path):
 
 
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
-    assert cli.main(["query", "run_history", "--data", data_dir, "--output", str(tmp_path / "runs")]) == 0
+    assert cli.main(
+        ["query", "run_history", "--data", data_dir, "--output", str(tmp_path / "runs")]
+    ) == 0
     assert spark.read.parquet(str(tmp_path / "runs")).count() > 0

@@ -32,7 +32,9 @@ def test_active_accounts(spark, data_dir, duck):
                count(*), count(distinct account_rk)
         from (select *, unnest(['day', 'week', 'month']) as grain from legs) group by all
     """).fetchall()
-    estimated = {row[:4]: row[4] for row in rows_of(estimates.approx_active_accounts(spark, data_dir))}
+    estimated = {
+        row[:4]: row[4] for row in rows_of(estimates.approx_active_accounts(spark, data_dir))
+    }
     assert estimated == pytest.approx({row[:4]: row[4] for row in exact}, rel=0.05, abs=2)
 
 
@@ -44,8 +46,12 @@ def test_active_accounts_beyond_the_exact_range_of_the_sketch(spark):
         "1 as credit_amount",
         "1 as debet_amount",
     )
-    counts = sketches.active_accounts(postings, empty_table(spark, ACCOUNTS)).select("active_accounts")
-    assert sorted(n for (n,) in rows_of(counts)) == pytest.approx([50_000] * 4 + [100_000] * 2, rel=0.05)
+    counts = sketches.active_accounts(
+        postings, empty_table(spark, ACCOUNTS)
+    ).select("active_accounts")
+    assert sorted(n for (n,) in rows_of(counts)) == pytest.approx(
+        [50_000] * 4 + [100_000] * 2, rel=0.05
+    )
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir, duck):
@@ -53,13 +59,17 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir, duck
         select ledger_account, side, list(amount_rub order by amount_rub)
         from legs where amount_rub is not null group by all
     """).fetchall()
-    estimated = {row[:2]: row[2:] for row in rows_of(estimates.approx_amount_quantiles(spark, data_dir))}
+    estimated = {
+        row[:2]: row[2:] for row in rows_of(estimates.approx_amount_quantiles(spark, data_dir))
+    }
     assert len(estimated) == len(groups)
     for *group, values in groups:
         legs, *quantiles = estimated[tuple(group)]
         assert legs == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            low, high = max(floor((share - 0.005) * legs), 1), min(ceil((share + 0.005) * legs) + 1, legs)
+            low, high = max(floor((share - 0.005) * legs), 1), min(
+                ceil((share + 0.005) * legs) + 1, legs
+            )
             assert float(values[low - 1]) <= estimate <= float(values[high - 1])
 
 
@@ -71,7 +81,12 @@ def test_the_forecast_states_outcomes_and_baselines_exactly(spark, data_dir, duc
     """).fetchall()
     turnover = {(ledger, day): amount for ledger, day, amount in rows}
     expected = [
-        (ledger, day, turnover.get((ledger, day), 0), sorted(turnover.get((ledger, past), 0) for past in training)[22])
+        (
+            ledger,
+            day,
+            turnover.get((ledger, day), 0),
+            sorted(turnover.get((ledger, past), 0) for past in training)[22],
+        )
         for ledger in {ledger for ledger, day in turnover if day in training}
         for day in horizon
     ]
@@ -85,7 +100,9 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_future(spark, larger
     actual, baseline, predicted = np.array([row[2:] for row in forecast], dtype=float).T
     assert abs(actual - predicted).sum() < abs(actual - baseline).sum()
 
-    past = valued_legs(spark, larger_dir, [DEBIT]).where(F.col("oper_date") <= estimates.FORECAST_TRAINING.end)
+    past = valued_legs(spark, larger_dir, [DEBIT]).where(
+        F.col("oper_date") <= estimates.FORECAST_TRAINING.end
+    )
     blind = models.forecast_turnover(past, estimates.FORECAST_TRAINING, estimates.FORECAST_HORIZON)
     assert_same_rows(blind.drop("actual_rub"), [row[:2] + row[3:] for row in forecast])
 
@@ -97,14 +114,18 @@ def test_segments_are_tight_and_do_not_depend_on_the_order_of_rows(spark, data_d
                ln(1 + coalesce(avg(abs(amount_rub)), 0))
         from legs group by account_rk order by account_rk
     """).fetchall()
-    features, segments = np.array([row[1:4] for row in segmented]), np.array([row[4] for row in segmented])
+    features, segments = np.array(
+        [row[1:4] for row in segmented]
+    ), np.array([row[4] for row in segmented])
     assert features == pytest.approx(np.array(expected))
     assert set(segments) == set(range(8))
 
     means = np.array([features[segments == segment].mean(axis=0) for segment in range(8)])
     distances = ((features[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
-    assert ((features - means[segments]) ** 2).sum() <= 0.4 * ((features - features.mean(axis=0)) ** 2).sum()
+    assert ((features - means[segments]) ** 2).sum() <= 0.4 * (
+        (features - features.mean(axis=0)) ** 2
+    ).sum()
 
     shuffled = valued_legs(spark, data_dir).repartition(5, "counter_account_rk")
     assert sorted(rows_of(models.segment_accounts(shuffled))) == segmented
@@ -132,7 +153,9 @@ def test_the_side_classifier_holds_up_on_accounts_it_has_not_seen(spark, larger_
     assert area_under_curve(test.asset_probability.to_numpy(), is_asset) >= by_debit_share - 0.02
 
     relabelled = F.expr(f"if(account_rk % {models.HELD_OUT_EVERY} = 0, '{ASSET}', char_type)")
-    blind = models.classify_sides(ledger.postings, ledger.accounts.withColumn("char_type", relabelled))
+    blind = models.classify_sides(
+        ledger.postings, ledger.accounts.withColumn("char_type", relabelled)
+    )
     assert_same_rows(
         blind.select("account_rk", "asset_probability"),
         zip(classified.account_rk, classified.asset_probability, strict=True),
@@ -143,12 +166,16 @@ def test_the_side_classifier_is_undecided_without_examples_of_both_sides(spark,
     ledger = Ledger.from_folder(spark, data_dir)
     one_sided = ledger.accounts.withColumn("char_type", F.lit(LIABILITY))
     classified = models.classify_sides(ledger.postings, one_sided)
-    assert_same_rows(classified.select("asset_probability", "predicted_side").distinct(), [(0.5, ASSET)])
+    assert_same_rows(
+        classified.select("asset_probability", "predicted_side").distinct(), [(0.5, ASSET)]
+    )
 
 
 def test_every_posting_gets_a_finite_anomaly_score(spark, data_dir):
     scored = estimates.posting_anomaly_scores(spark, data_dir).toArrow()
-    assert_same_rows(scored.select(list(TIMED_POSTINGS.columns)), Ledger.from_folder(spark, data_dir).postings)
+    assert_same_rows(
+        scored.select(list(TIMED_POSTINGS.columns)), Ledger.from_folder(spark, data_dir).postings
+    )
     assert all(0 <= score < 1_000 for score in scored["score"].to_pylist())
 
 
@@ -161,7 +188,9 @@ def test_planted_anomalies_get_the_highest_scores(spark):
         "timing": (jan(9), 13, 3, 100, 100, noon + timedelta(days=20, hours=14)),
     }
     postings = frame(spark, TIMED_POSTINGS, [*usual, *planted.values()])
-    scored = anomalies.score_postings(postings, empty_table(spark, ACCOUNTS), empty_table(spark, RATES))
+    scored = anomalies.score_postings(
+        postings, empty_table(spark, ACCOUNTS), empty_table(spark, RATES)
+    )
     assert_same_rows(
         scored.orderBy(F.desc("score")).limit(3).select("main_reason", *TIMED_POSTINGS.columns),
         [(reason, *row) for reason, row in planted.items()],

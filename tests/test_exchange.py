@@ -20,7 +20,9 @@ def test_every_value_survives(spark, tmp_path, ansi):
     rows.append((None,) * 5)
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         export_csv(frame(spark, COLUMNS, rows).repartition(3), str(tmp_path / "out"))
-        assert_same_rows(import_csv(spark, str(tmp_path / "out"), COLUMNS), frame(spark, COLUMNS, rows))
+        assert_same_rows(
+            import_csv(spark, str(tmp_path / "out"), COLUMNS), frame(spark, COLUMNS, rows)
+        )
 
 
 def test_one_file_is_replaced_and_can_be_edited_by_hand(spark, tmp_path):
@@ -33,7 +35,9 @@ def test_one_file_is_replaced_and_can_be_edited_by_hand(spark, tmp_path):
 
     # As a spreadsheet saves it: with a byte-order mark, CRLF and the columns in another order.
     path.write_bytes("last;key;day;first;amount\r\nя;1;;008; 1.5 \r\n".encode("utf-8-sig"))
-    assert_same_rows(import_csv(spark, str(path), COLUMNS), frame(spark, COLUMNS, [("008", "1.5", 1, None, "я")]))
+    assert_same_rows(
+        import_csv(spark, str(path), COLUMNS), frame(spark, COLUMNS, [("008", "1.5", 1, None, "я")])
+    )
     with pytest.raises(ValueError, match="lacks the columns other"):
         import_csv(spark, str(path), {"other": "string"})
 

@@ -1,6 +1,8 @@
 """The queries on extract files against a plain Python reading of the same bytes."""
 
+import json
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -8,7 +10,7 @@ from ledgerspark import schemas
 from ledgerspark.queries import loads, marts, reports, streams
 from ledgerspark.schemas import DETAIL_TABLES, KEYED_TABLES, MEASURES
 from tests.support import extract_model as model
-from tests.support.frames import arrow_table, assert_same_rows
+from tests.support.frames import arrow_table, assert_same_rows, rows_of
 
 SPECS = {spec.name: spec for spec in DETAIL_TABLES}
 
@@ -27,7 +29,14 @@ def use_loaded_tables(duck, data_dir, *specs):
 
 def test_files_are_described(spark, data_dir, files):
     expected = [
-        (file.file_id, file.table_name, file.encoding, True, ";".join(file.header), len(file.records))
+        (
+            file.file_id,
+            file.table_name,
+            file.encoding,
+            True,
+            ";".join(file.header),
+            len(file.records),
+        )
         if file.header
         else (file.file_id, file.table_name, file.encoding, False, None, None)
         for file in files
@@ -50,37 +59,50 @@ def test_declared_columns_are_profiled(spark, data_dir, files):
     assert_same_rows(loads.clean_extract_columns(spark, data_dir), expected)
 
 
-def infer(name, cells):
-    texts = [model.text_of(cell) or None for cell in cells]
+def infer(file, name):
+    """A column's kind and its cleaned cells."""
+    texts = [model.text_of(record[name]) or None for record in file.records]
     present = [text for text in texts if text]
     numbers = [model.number_of(text) for text in present]
     if "date" in name or "dt" in name:
-        kind, results = "date", [day and day.isoformat() for day in map(model.date_of, texts)]
-    elif None in numbers or any(len(text.lstrip("+-").split(".")[0]) > 18 for text in present):
-        kind, results = "text", texts
-    elif any(number != int(number) for number in numbers):
-        return "fraction", texts.count(None), None, None
-    elif None in texts or any("." in text for text in present):
-        width = 3 if "code" in name else 0
-        kind = "whole_text"
-        results = [str(int(model.number_of(text) or 0)).rjust(width, "0") for text in texts]
-    else:
-        return "integer", 0, None, None
-    known = [result for result in results if result]
-    return kind, results.count(None), min(known, default=None), max(known, default=None)
+        return "date", [day and day.isoformat() for day in map(model.date_of, texts)]
+    if None in numbers or any(len(text.lstrip("+-").split(".")[0]) > 18 for text in present):
+        return "text", texts
+    if any(number != int(number) for number in numbers):
+        return "fraction", [
+            text and f"{Decimal(text):z.20f}".rstrip("0").rstrip(".") for text in texts
+        ]
+    digits = [str(int(model.number_of(text) or 0)) for text in texts]
+    if None in texts or any("." in text for text in present):
+        return "whole_text", [text.rjust(3 if "code" in name else 0, "0") for text in digits]
+    return "integer", digits
 
 
 def test_undeclared_columns_are_inferred(spark, data_dir, files):
-    expected = [
-        (file.file_id, name, *infer(name, [record[name] for record in file.records]))
-        for file in files
-        if file.records
-        for name in file.header
-    ]
+    expected = []
+    for file in files:
+        for name in file.header if file.records else []:
+            kind, cells = infer(file, name)
+            ranged = [] if kind in ("fraction", "integer") else list(filter(None, cells))
+            extremes = (min(ranged, default=None), max(ranged, default=None))
+            expected.append((file.file_id, name, kind, cells.count(None), *extremes))
     assert {row[2] for row in expected} == {"date", "text", "fraction", "whole_text", "integer"}
     assert_same_rows(loads.infer_extract_columns(spark, data_dir), expected)
 
 
+def test_undeclared_records_are_cleaned(spark, data_dir, files):
+    expected = Counter(
+        (file.file_id, *zip(file.header, cells, strict=True))
+        for file in files
+        for cells in zip(*(infer(file, name)[1] for name in file.header or []), strict=True)
+    )
+    cleaned = rows_of(loads.clean_undeclared_records(spark, data_dir))
+    assert_same_rows(
+        [((file_id, *json.loads(record).items()), copies) for file_id, record, copies in cleaned],
+        expected.items(),
+    )
+
+
 def test_key_violations_are_listed(spark, data_dir, files):
     expected = []
     for file in files:
@@ -121,7 +143,9 @@ def test_every_file_is_logged(spark, data_dir, files):
         if file.table_name in SPECS:
             rows = model.accepted_rows(file, SPECS[file.table_name])
             outcome = ("Error", None) if rows is None else ("Success", len(rows))
-            expected.append((file.file_id, f"load_{file.table_name}", *outcome, sizes[file.table_name]))
+            expected.append(
+                (file.file_id, f"load_{file.table_name}", *outcome, sizes[file.table_name])
+            )
     log = loads.load_all_extracts(spark, data_dir).toArrow()
     assert_same_rows(log.drop_columns("message"), expected)
     assert all(0 < len(message) <= 500 for message in log["message"].to_pylist())
@@ -130,7 +154,9 @@ def test_every_file_is_logged(spark, data_dir, files):
 def test_a_stopped_load_ends_like_an_unbroken_one(spark, data_dir, files):
     expected = []
     for spec in KEYED_TABLES:
-        early = [file.received_at < loads.LOAD_STOPS_AT for file in files if file.table_name == spec.name]
+        early = [
+            file.received_at < loads.LOAD_STOPS_AT for file in files if file.table_name == spec.name
+        ]
         before = model.by_key(model.stored_rows(data_dir, spec), spec)
         after = model.by_key(model.loaded_rows(data_dir, spec), spec)
         changed = sum(after[key] != row for key, row in before.items())
@@ -174,9 +200,12 @@ def test_corrected_rates_restate_the_rouble_balances(spark, data_dir, duck):
 def test_corrected_tables_restate_the_report(spark, data_dir, duck):
     duck.sql(f"create table filed as {reports.FORM_101_SQL}")
     use_loaded_tables(duck, data_dir, *KEYED_TABLES)
-    deltas = ", ".join(f"coalesce(n.{name}_total, 0) - coalesce(o.{name}_total, 0)" for name in MEASURES)
+    deltas = ", ".join(
+        f"coalesce(n.{name}_total, 0) - coalesce(o.{name}_total, 0)" for name in MEASURES
+    )
     expected = duck.sql(f"""
-        select coalesce(o.ledger_account, n.ledger_account), coalesce(o.characteristic, n.characteristic),
+        select coalesce(o.ledger_account, n.ledger_account),
+               coalesce(o.characteristic, n.characteristic),
                case when o.to_date is null then 'added'
                     when n.to_date is null then 'removed' else 'changed' end,
                o.chapter, n.chapter, {deltas}

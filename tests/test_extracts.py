@@ -19,7 +19,10 @@ TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.open
 
 
 def archive_rows(contents):
-    return [(n, "x.csv", POSTINGS.name, datetime(2018, 3, 1), content) for n, content in enumerate(contents)]
+    return [
+        (n, "x.csv", POSTINGS.name, datetime(2018, 3, 1), content)
+        for n, content in enumerate(contents)
+    ]
 
 
 def assert_read_like_the_model(extracts, rows):
@@ -34,28 +37,51 @@ def assert_read_like_the_model(extracts, rows):
         lambda records: records.withColumn("record", F.transform("layout", cell_at)),
     )
     found = {(file, tuple(cells)): copies for file, cells, copies in rows_of(records)}
-    assert found == Counter((file.file_id, tuple(cells.values())) for file in files for cells in file.records)
+    assert found == Counter(
+        (file.file_id, tuple(cells.values())) for file in files for cells in file.records
+    )
     assert found
 
 
 @pytest.mark.parametrize("unpacked", [True, False])
 def test_random_bytes_are_read_like_the_model(spark, tmp_path, unpacked):
     rng = Random(3)
-    pieces = [b'"', b'"', b'""', b";", b';"', b"\n", b"\r\n", b"\rx", b"a", b" ", b"\xd1\x8f", b"\xff", b"\x98"]
+    pieces = [
+        b'"',
+        b'"',
+        b'""',
+        b";",
+        b';"',
+        b"\n",
+        b"\r\n",
+        b"\rx",
+        b"a",
+        b" ",
+        b"\xd1\x8f",
+        b"\xff",
+        b"\x98",
+    ]
     starts = [b"", b"\xef\xbb\xbf", b"a;b;c;d;e\n", b"a;b;c;d;e\n", b"\xef\xbb\xbf\r\na\n"]
     rows = archive_rows(
         rng.choice(starts) + b"".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(600)
     )
     archive = frame(spark, EXTRACT_ARCHIVE, rows)
-    delivery = unpack_archive(archive, str(tmp_path)).delivery() if unpacked else archived_delivery(archive)
+    delivery = unpack_archive(
+        archive, str(tmp_path)
+    ).delivery() if unpacked else archived_delivery(archive)
     assert_read_like_the_model(read_extracts(delivery), rows)
 
 
 def test_a_file_split_among_many_tasks_keeps_its_records(spark, tmp_path, as_if_large):
     rng = Random(4)
-    cells = ["1", 'a"b', '"x"', '"two\r\nlines"', '"""\n\n;"""', '"' + "long\n" * 90 + '"', '"\n"\n']
-    text = "\n" * 500 + "a;b;c\n" + "".join(";".join(rng.choices(cells, k=3)) + "\n" for _ in range(25))
-    contents = [text.encode(), (text + "я").encode("cp1251"), (text + '"open\n' + "1\n" * 300).encode()]
+    cells = ["1", 'a"b', '"x"', '"two\r\nlines"', '"""\n\n;"""', '"\n"\n']
+    cells.append('"' + "long\n" * 90 + '"')
+    text = "\n" * 500 + "a;b;c\n" + "".join(
+        ";".join(rng.choices(cells, k=3)) + "\n" for _ in range(25)
+    )
+    contents = [
+        text.encode(), (text + "я").encode("cp1251"), (text + '"open\n' + "1\n" * 300).encode()
+    ]
     rows = archive_rows(contents)
     inbox = unpack_archive(frame(spark, EXTRACT_ARCHIVE, rows), str(tmp_path))
     with settings(spark, TINY_SPLITS):
@@ -74,7 +100,10 @@ def test_unpacking_keeps_every_byte_and_refuses_a_used_folder(spark, tmp_path):
 
 
 def test_a_plain_folder_is_described_by_its_names_and_times(spark, tmp_path):
-    contents = {"md_currency_d я 2.csv": "CURRENCY_RK|Data_Actual_Date\n\"7\"|9.1.18", "ft_posting_f.csv": ""}
+    contents = {
+        "md_currency_d я 2.csv": "CURRENCY_RK|Data_Actual_Date\n\"7\"|9.1.18",
+        "ft_posting_f.csv": "",
+    }
     for name, content in (contents | {"notes.csv": "a", "readme.txt": "b"}).items():
         (tmp_path / name).write_text(content)
         os.utime(tmp_path / name, (0, datetime(2018, 3, 25, 2, 30, tzinfo=UTC).timestamp()))
@@ -87,4 +116,6 @@ def test_a_plain_folder_is_described_by_its_names_and_times(spark, tmp_path):
     )
     assert inbox.tables() == [POSTINGS, CURRENCIES]
     extracts = read_extracts(inbox.delivery(CURRENCIES), separator="|")
-    assert_same_rows(extracts.typed_rows(extracts.files, CURRENCIES), [(2, 7, jan(9), None, None, 1)])
+    assert_same_rows(
+        extracts.typed_rows(extracts.files, CURRENCIES), [(2, 7, jan(9), None, None, 1)]
+    )

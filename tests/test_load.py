@@ -32,7 +32,9 @@ def deliver(spark, tmp_path):
 
 def test_upsert_rules(spark, warehouse, deliver):
     table = warehouse.table(SNAPSHOTS)
-    table.replace(frame(spark, SNAPSHOTS, [(jan(0), n, 7, 10) for n in (1, 2, 3)] + [(jan(5), 1, 7, 10)]))
+    table.replace(
+        frame(spark, SNAPSHOTS, [(jan(0), n, 7, 10) for n in (1, 2, 3)] + [(jan(5), 1, 7, 10)])
+    )
     untouched = table.read([jan(5)]).inputFiles()
     inbox = deliver(
         ft_balance_f_z="on_date;account_rk;balance_out\n31.12.17;1;11\n31.12.17;2;\n31.12.17;4;40",
@@ -46,10 +48,14 @@ def test_upsert_rules(spark, warehouse, deliver):
     expected = [(jan(0), 1, 7, 12), (jan(0), 2, 7, None), (jan(0), 3, 7, 10), (jan(0), 4, None, 40)]
     expected += [(jan(1), 5, None, None), (jan(5), 1, 7, 10)]
     for _ in range(2):
-        assert load.load_extracts(warehouse, inbox, [SNAPSHOTS]) == [LoadResult(SNAPSHOTS.name, 3, 4, 6)]
+        assert load.load_extracts(warehouse, inbox, [SNAPSHOTS]) == [
+            LoadResult(SNAPSHOTS.name, 3, 4, 6)
+        ]
         assert_same_rows(table.read(), expected)
     assert table.read([jan(5)]).inputFiles() == untouched
-    assert set(rows_of(load.load_report(warehouse).where("status = 'Error'").select("message"))) == {
+    assert set(
+        rows_of(load.load_report(warehouse).where("status = 'Error'").select("message"))
+    ) == {
         ("rows with the same key differ",),
         ("a row has a null key",),
         ("unknown columns: note",),
@@ -63,7 +69,9 @@ def test_upsert_rules(spark, warehouse, deliver):
 
 def test_postings_replace_the_whole_table(spark, warehouse, data_dir):
     table = warehouse.table(POSTINGS)
-    table.replace(frame(spark, POSTINGS, [(jan(-500), 1, 2, 3, 3), (jan(9), 1, 2, 3, 3), (None, 1, 2, 3, 3)]))
+    table.replace(
+        frame(spark, POSTINGS, [(jan(-500), 1, 2, 3, 3), (jan(9), 1, 2, 3, 3), (None, 1, 2, 3, 3)])
+    )
     load.load_extracts(warehouse, unpacked_inbox(spark, data_dir), [POSTINGS])
     assert_same_rows(table.read(), model.loaded_rows(data_dir, POSTINGS))
 
@@ -74,8 +82,14 @@ def test_postings_outlast_a_delivery_without_a_sound_file(spark, warehouse, deli
     assert load.load_extracts(warehouse, inbox, [POSTINGS]) == [LoadResult(POSTINGS.name, 0, 1, 1)]
 
 
-def test_a_failed_table_stops_no_other_and_is_loaded_on_restart(spark, warehouse, deliver, monkeypatch):
-    inbox = deliver(ft_balance_f="on_date;account_rk\n1.1.18;5", ft_posting_f="oper_date\n9.1.18", ft_posting_f_empty="")
+def test_a_failed_table_stops_no_other_and_is_loaded_on_restart(
+    spark, warehouse, deliver, monkeypatch
+):
+    inbox = deliver(
+        ft_balance_f="on_date;account_rk\n1.1.18;5",
+        ft_posting_f="oper_date\n9.1.18",
+        ft_posting_f_empty="",
+    )
     specs = [POSTINGS, SNAPSHOTS]
 
     def out_of_space(*_):
@@ -86,7 +100,10 @@ def test_a_failed_table_stops_no_other_and_is_loaded_on_restart(spark, warehouse
         load.load_new_extracts(warehouse, inbox, specs)
     assert warehouse.table(SNAPSHOTS).read().count() == 1
     failed = warehouse.log.runs(load.load_process(POSTINGS))
-    assert_same_rows(failed.selectExpr("status", "length(message)", "end_ts > start_ts"), [("Error", 500, True)] * 3)
+    assert_same_rows(
+        failed.selectExpr("status", "length(message)", "end_ts > start_ts"),
+        [("Error", 500, True)] * 3,
+    )
 
     restarted = Warehouse(spark, warehouse.root)
     assert load.load_new_extracts(restarted, inbox, specs) == [LoadResult(POSTINGS.name, 1, 1, 1)]

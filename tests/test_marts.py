@@ -59,7 +59,9 @@ def test_balances(marts):
     balances = balances_of(marts)
     assert len(balances) == 177
     days = [jan(day) for day in (0, 1, 9, 10, 12, 15, 16, 31)]
-    assert {n: [balances.get((n, day), [None])[0] for day in days] for n in (1, 2, 3, 4, 5, 6, 9)} == {
+    assert {
+        n: [balances.get((n, day), [None])[0] for day in days] for n in (1, 2, 3, 4, 5, 6, 9)
+    } == {
         1: [1000, 1000, 812, 812, 812, 812, 812, 812],
         2: [500, 500, 600, 600, 630, 630, 630, 630],
         3: [10, 10, 15, 13, 13, 13, 13, 13],
@@ -89,7 +91,9 @@ def test_closing_a_day_leaves_earlier_dates_alone_and_needs_the_day_before(marts
     january_files = set(marts.balances.read().inputFiles() + marts.turnover.read().inputFiles())
     marts.close_day(jan(32))
     assert_same_rows(marts.balances.read([jan(32)]), [(jan(32), 2, 1629, 1629)])
-    assert january_files < set(marts.balances.read().inputFiles() + marts.turnover.read().inputFiles())
+    assert january_files < set(
+        marts.balances.read().inputFiles() + marts.turnover.read().inputFiles()
+    )
     with pytest.raises(MissingDates, match="2018-02-02"):
         marts.close_day(jan(34))
 
@@ -126,7 +130,9 @@ def test_a_failed_run_is_resumed_from_its_log(spark, tmp_path, marts, monkeypatc
     monkeypatch.setattr(first.balances, "replace_partitions", fail_in_second_half)
     with pytest.raises(OSError, match="made-up"):
         first.refresh(JANUARY, seed=True, days_per_step=20)
-    errors = first.log.runs(FILL_BALANCES).where("status = 'Error'").selectExpr("on_date", "length(message)")
+    errors = first.log.runs(FILL_BALANCES).where("status = 'Error'").selectExpr(
+        "on_date", "length(message)"
+    )
     assert_same_rows(errors, [(jan(day), 200) for day in range(21, 32)])
 
     second = Marts(Warehouse(spark, str(tmp_path / "failing")), marts.ledger)

@@ -13,6 +13,15 @@ def half_away_from_zero(value: Fraction) -> Fraction:
     return Fraction(int(value * 100 + Fraction(1 if value > 0 else -1, 2)), 100)
 
 
+def test_amounts_without_a_digit_to_spare_do_not_fail(spark):
+    largest = 10**28 - 1
+    typed = frame(
+        spark, {"a": ROUBLES, "b": ROUBLES}, [(largest, 1), ("0.0000000003", "0.0000000001")]
+    )
+    results = typed.selectExpr(money.any_size("a", "+", "b"), money.any_size("a", "-", "b"))
+    assert rows_of(results) == [(None, largest - 1), (Decimal("4e-10"), Decimal("2e-10"))]
+
+
 def test_no_digit_is_lost(spark):
     rng = Random(2)
 
@@ -23,7 +32,9 @@ def test_no_digit_is_lost(spark):
     rows = [(amount(), amount(), rng.randint(1, 31)) for _ in range(500)]
     rows += [("0.1549999999", 0, 31), ("0.155", 0, 31), ("-0.155", 0, 31), ("-0.1549999999", 0, 31)]
     results = frame(spark, {"a": ROUBLES, "b": ROUBLES, "n": "bigint"}, rows).selectExpr(
-        "*", money.plus("a", "b"), money.minus("a", "b"), money.times("a", "n", at_most=31), money.mean_in_kopecks("a", "n")
+        "*", money.plus("a", "b"), money.minus("a", "b"), money.times(
+            "a", "n", at_most=31
+        ), money.mean_in_kopecks("a", "n")
     )
     for row in rows_of(results):
         a, b, n, *computed = map(Fraction, row)

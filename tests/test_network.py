@@ -48,7 +48,9 @@ def test_components_of_the_ledger(spark, data_dir, duck):
 def test_components_of_long_chains_scattered_over_slices(spark, small_slices):
     rng = Random(6)
     links = [*pairwise(range(1_500)), *pairwise(rng.sample(range(-2_000, 0), 1_500))]
-    links += [(5_000, 5_000), (5_001, None), (None, None), *((9_000, 9_001 + n) for n in range(1_500))]
+    links += [
+        (5_000, 5_000), (5_001, None), (None, None), *((9_000, 9_001 + n) for n in range(1_500))
+    ]
     rng.shuffle(links)
     postings = transfers(spark, [(None, *link) for link in links])
     assert_same_rows(network.components(postings), plain_components(links))
@@ -56,7 +58,9 @@ def test_components_of_long_chains_scattered_over_slices(spark, small_slices):
 
 def test_funds_follow_a_long_chain_but_never_back_in_time(spark):
     chain = [(jan(1 + n // 1_000), n, n + 1) for n in range(3_000)]
-    postings = transfers(spark, [*chain, (jan(2), 3_000, 3_001), (jan(9), 0, 2_000), (jan(9), 5, 0)])
+    postings = transfers(
+        spark, [*chain, (jan(2), 3_000, 3_001), (jan(9), 0, 2_000), (jan(9), 5, 0)]
+    )
     known = spark.range(1, 3_002).toDF("account_rk")
     expected = [(payee, day, payee in (1, 2_000)) for day, _, payee in chain]
     assert_same_rows(network.trace_funds(postings, known), expected)
@@ -93,10 +97,16 @@ def test_flow_rank_equals_twenty_plain_iterations(spark, data_dir, duck):
         for payer, payee, amount in flows:
             received[payee] += scores[payer] * amount / outflow[payer]
         scores = {account: 0.15 / len(accounts) + 0.85 * got for account, got in received.items()}
-    assert dict(rows_of(queries.account_flow_rank(spark, data_dir))) == pytest.approx(scores, rel=1e-10)
+    assert dict(
+        rows_of(queries.account_flow_rank(spark, data_dir))
+    ) == pytest.approx(scores, rel=1e-10)
 
 
 def test_circles_through_a_clearing_account(spark, as_if_large):
     spokes = [(jan(1), *ends) for n in range(1, 30_000) for ends in [(0, n), (n, 0)]]
-    postings = transfers(spark, [*spokes, (jan(1), 5, 3), (jan(1), 5, 3), (jan(1), 3, 5), (jan(2), 7, 8)])
-    assert_same_rows(network.same_day_circles(postings), [(jan(1), 0, 5, 3, 4), (jan(1), 0, 3, 5, 3)])
+    postings = transfers(
+        spark, [*spokes, (jan(1), 5, 3), (jan(1), 5, 3), (jan(1), 3, 5), (jan(2), 7, 8)]
+    )
+    assert_same_rows(
+        network.same_day_circles(postings), [(jan(1), 0, 5, 3, 4), (jan(1), 0, 3, 5, 3)]
+    )

@@ -41,7 +41,9 @@ def test_a_salted_join_spreads_even_identical_rows(spark, as_if_large, facts):
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, facts, capsys):
     table = spark.range(0, 5000).selectExpr("id as key", "-id as value")
-    with settings(spark, {BROADCAST_ROWS_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "1"}):
+    with settings(
+        spark, {BROADCAST_ROWS_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "1"}
+    ):
         for rows, is_broadcast in [(5000, True), (5001, False)]:
             skew_join(facts, table, ["key"], rows).explain()
             assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
@@ -51,7 +53,12 @@ def test_running_totals_equal_those_of_a_window(spark, as_if_large):
     rng = Random(5)
     amounts = [None, Decimal("0.0000000001"), Decimal("-123456789012345678.9012345678")]
     rows = [
-        (rng.choice([None, 1, 1, rng.randint(2, 300)]), rng.choice([None, 1, 2]), rng.choice(amounts), 1)
+        (
+            rng.choice([None, 1, 1, rng.randint(2, 300)]),
+            rng.choice([None, 1, 2]),
+            rng.choice(amounts),
+            1,
+        )
         for _ in range(5_000)
     ]
     data = frame(spark, {"a": "int", "b": "int", "amount": "decimal(38,10)", "one": "int"}, rows)

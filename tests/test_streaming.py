@@ -9,7 +9,13 @@ from pyspark.errors import StreamingQueryException
 from ledgerspark.operators.runs import RUN_COLUMNS
 from ledgerspark.periods import Period
 from ledgerspark.plans.load import load_process
-from ledgerspark.schemas import EXTRACT_ARCHIVE, LOG_EVENTS, SNAPSHOTS, TIMED_POSTINGS, TURNOVER_MART
+from ledgerspark.schemas import (
+    EXTRACT_ARCHIVE,
+    LOG_EVENTS,
+    SNAPSHOTS,
+    TIMED_POSTINGS,
+    TURNOVER_MART,
+)
 from ledgerspark.sources.tables import Table
 from ledgerspark.streaming import marts, postings
 from ledgerspark.streaming.extracts import live_upserts
@@ -45,7 +51,9 @@ def run_with_crash(spark, tmp_path, monkeypatch):
             return crashing
 
         pq.write_table(arrow_table(spec, deliveries[1]), folder / "second.parquet")
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="made-up"
+        ):
             patch.setattr(Table, "_overwrite", crash_after(Table._overwrite))
             drain(writer)
         drain(job(read_feed(spark, str(folder), spec.ddl)))
@@ -55,7 +63,11 @@ def run_with_crash(spark, tmp_path, monkeypatch):
 
 def test_form_101(spark, warehouse, run_with_crash):
     ledger = golden_ledger(spark)
-    run_with_crash(TIMED_POSTINGS, LATE_FIRST, lambda feed: marts.live_form_101(feed, warehouse, ledger, jan(32)))
+    run_with_crash(
+        TIMED_POSTINGS,
+        LATE_FIRST,
+        lambda feed: marts.live_form_101(feed, warehouse, ledger, jan(32)),
+    )
     report = warehouse.table(marts.for_period(marts.LIVE_FORM_101, JANUARY)).read()
     assert_same_rows(report.drop(BATCH_ID), golden.REPORT)
 
@@ -66,20 +78,30 @@ def test_a_half_written_batch_is_completed(spark, warehouse):
     accumulate(table, frame(spark, TURNOVER_MART, batch), 0)
     accumulate(table, frame(spark, TURNOVER_MART, batch[:1]), 1)
     accumulate(table, frame(spark, TURNOVER_MART, batch), 1)
-    assert_same_rows(table.read(), [(jan(1), 1, 10, 10, None, None, 1), (jan(2), 1, None, None, 14, 14, 1)])
+    assert_same_rows(
+        table.read(), [(jan(1), 1, 10, 10, None, None, 1), (jan(2), 1, None, None, 14, 14, 1)]
+    )
 
 
 def test_distinct_postings(warehouse, run_with_crash):
     nulls = (None,) * 5
-    deliveries = [[*POSTINGS[:4], (*nulls, None)], [(*row, None) for row in [*golden.POSTINGS, nulls]]]
-    run_with_crash(TIMED_POSTINGS, deliveries, lambda feed: postings.distinct_postings(feed, warehouse))
+    deliveries = [
+        [*POSTINGS[:4], (*nulls, None)], [(*row, None) for row in [*golden.POSTINGS, nulls]]
+    ]
+    run_with_crash(
+        TIMED_POSTINGS, deliveries, lambda feed: postings.distinct_postings(feed, warehouse)
+    )
     stored = warehouse.table(postings.DISTINCT_POSTINGS).read()
     assert_same_rows(stored.drop(BATCH_ID), [*golden.POSTINGS, nulls])
 
 
 def test_validation(spark, warehouse, run_with_crash):
     ledger = golden_ledger(spark)
-    run_with_crash(TIMED_POSTINGS, LATE_FIRST[::-1], lambda feed: postings.validate_postings(feed, warehouse, ledger))
+    run_with_crash(
+        TIMED_POSTINGS,
+        LATE_FIRST[::-1],
+        lambda feed: postings.validate_postings(feed, warehouse, ledger),
+    )
     faulty = [POSTINGS[3], POSTINGS[6]]
     accepted = warehouse.table(postings.ACCEPTED_POSTINGS).read().drop(BATCH_ID)
     assert_same_rows(accepted, [row for row in POSTINGS if row not in faulty])
@@ -87,9 +109,13 @@ def test_validation(spark, warehouse, run_with_crash):
     assert_same_rows(quarantined, [(*row, "not_in_force") for row in faulty])
 
 
-def test_hourly_volume_with_dimensions_too_large_to_broadcast(spark, warehouse, as_if_large, run_with_crash):
+def test_hourly_volume_with_dimensions_too_large_to_broadcast(
+    spark, warehouse, as_if_large, run_with_crash
+):
     ledger = golden_ledger(spark)
-    run_with_crash(TIMED_POSTINGS, LATE_FIRST, lambda feed: postings.monitor_volume(feed, warehouse, ledger))
+    run_with_crash(
+        TIMED_POSTINGS, LATE_FIRST, lambda feed: postings.monitor_volume(feed, warehouse, ledger)
+    )
     hours = warehouse.table(postings.HOURLY_VOLUME).read()
     assert_same_rows(hours, [(ENTERED.replace(minute=0), 7, 3, jan(9), 1607)])
 
@@ -110,7 +136,9 @@ def test_a_start_that_arrives_after_its_finish(warehouse, run_with_crash):
     )
 
 
-def test_an_older_file_that_arrives_later_fills_in_but_does_not_overwrite(warehouse, run_with_crash):
+def test_an_older_file_that_arrives_later_fills_in_but_does_not_overwrite(
+    warehouse, run_with_crash
+):
     def file(file_id, content):
         return (file_id, "balances.csv", SNAPSHOTS.name, datetime(2018, 3, file_id), content)
 
@@ -118,7 +146,9 @@ def test_an_older_file_that_arrives_later_fills_in_but_does_not_overwrite(wareho
         [file(3, b"on_date;account_rk;balance_out\n1.1.18;5;"), file(2, b"no such column")],
         [file(1, b"on_date;account_rk;balance_out;currency_rk\n1.1.18;5;10;7")],
     ]
-    run_with_crash(EXTRACT_ARCHIVE, deliveries, lambda feed: live_upserts(feed, warehouse, SNAPSHOTS))
+    run_with_crash(
+        EXTRACT_ARCHIVE, deliveries, lambda feed: live_upserts(feed, warehouse, SNAPSHOTS)
+    )
     assert_same_rows(warehouse.table(SNAPSHOTS).read(), [(jan(1), 5, 7, None)])
     rejected = warehouse.log.runs(load_process(SNAPSHOTS)).where("rejected")
     assert_same_rows(rejected.select("file_id", "status"), [(2, "Error")])

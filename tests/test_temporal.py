@@ -24,7 +24,9 @@ def versions():
 
 
 def winner(history, period):
-    in_force = [row for row in history if max(row[1], period.start) <= min(row[2] or date.max, period.end)]
+    in_force = [
+        row for row in history if max(row[1], period.start) <= min(row[2] or date.max, period.end)
+    ]
     return max(in_force, default=None)
 
 
@@ -34,7 +36,9 @@ def all_versions(spark, versions):
 
 @pytest.mark.parametrize("period", [None, JANUARY, Period.single(jan(9))])
 def test_each_day_is_covered_once_by_its_latest_version(spark, versions, period):
-    resolved = temporal.effective_intervals(all_versions(spark, versions), CURRENCIES, ["currency_code"], period)
+    resolved = temporal.effective_intervals(
+        all_versions(spark, versions), CURRENCIES, ["currency_code"], period
+    )
     days = [*FAR_DATES, date(2051, 1, 1), *map(jan, range(-6, 90))]
     covered = [
         (entity, day, code)
@@ -53,13 +57,17 @@ def test_each_day_is_covered_once_by_its_latest_version(spark, versions, period)
 
 def test_a_period_takes_the_latest_version_in_force_at_any_time(spark, versions):
     expected = filter(None, (winner(history, JANUARY) for history in versions.values()))
-    assert_same_rows(temporal.valid_during(all_versions(spark, versions), CURRENCIES, JANUARY), expected)
+    assert_same_rows(
+        temporal.valid_during(all_versions(spark, versions), CURRENCIES, JANUARY), expected
+    )
 
 
 def test_thousands_of_nested_versions_resume_one_after_another(spark):
     depth = 20_000
     nested = [(1, jan(1) - timedelta(n), jan(1) + timedelta(n), str(n)) for n in range(depth)]
-    resolved = temporal.effective_intervals(frame(spark, CURRENCIES, nested), CURRENCIES, ["currency_code"])
+    resolved = temporal.effective_intervals(
+        frame(spark, CURRENCIES, nested), CURRENCIES, ["currency_code"]
+    )
     days = [jan(1) + timedelta(n) for n in range(1 - depth, depth)]
     assert_same_rows(resolved, [(1, day, day, str(abs((day - jan(1)).days))) for day in days])
 
@@ -82,6 +90,8 @@ def test_a_report_date_stands_for_the_month_before_it():
 
 
 def test_a_period_splits_into_steps():
-    assert list(JANUARY.steps(15)) == [Period(jan(1), jan(15)), Period(jan(16), jan(30)), Period.single(jan(31))]
+    assert list(JANUARY.steps(15)) == [
+        Period(jan(1), jan(15)), Period(jan(16), jan(30)), Period.single(jan(31))
+    ]
     with pytest.raises(ValueError, match="before its start"):
         Period(jan(2), jan(1))
