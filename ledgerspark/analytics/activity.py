@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import minus, plus, times, total
 from ledgerspark.operators.balances import account_terms
-from ledgerspark.operators.legs import DEBIT, posting_legs, value_postings
+from ledgerspark.operators.legs import DEBIT, Valuation, posting_legs
 from ledgerspark.operators.lookups import AccountLookup
 from ledgerspark.operators.running import RunningTotal, running_totals
 from ledgerspark.operators.skew import join_on
 from ledgerspark.periods import Period, in_period
 from ledgerspark.schemas import TOTAL
-from ledgerspark.sources.scratch import checkpoint, checkpoint_counted
+from ledgerspark.sources.scratch import checkpoint
 
 SAMPLING_INTERVAL = 10_000_000
 
@@ -24,17 +24,12 @@ def statements(
     ``balances`` holds the ``balance_out`` of the day before the period. As in the balance mart,
     legs on days when the account is not in force are left out and a gap restarts the balance.
     """
-    terms = AccountLookup(
-        *checkpoint_counted(account_terms(accounts, period).drop("reaches_close"))
-    )
-    effect = f"if(side = '{DEBIT}', sign, -sign)"
+    lookup = AccountLookup.of(account_terms(accounts, period).drop("reaches_close"))
+    moved = f"case if(side = '{DEBIT}', sign, -sign) when 1 then amount when -1 then -amount end"
     legs = (
-        terms.attach(posting_legs(in_period(postings, "oper_date", period)))
+        lookup.attach(posting_legs(in_period(postings, "oper_date", period)))
         .where("run_start is not null")
-        .selectExpr(
-            "*", "1 as lines", f"case {effect} when 1 then amount when -1 then -amount end as moved"
-        )
-        .drop("sign")
+        .selectExpr("* except (sign)", "1 as lines", f"{moved} as moved")
     )
     brought_forward = in_period(balances, "on_date", Period.single(period.opening_day)).selectExpr(
         "account_rk",
@@ -62,7 +57,8 @@ def correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     ends = ("debet_account_rk", "credit_account_rk")
     whole = postings.dropna(subset=["oper_date", *ends])
     return (
-        value_postings(whole, accounts, rates)
+        Valuation.build(accounts, rates)
+        .postings(whole)
         .groupBy(
             F.trunc("oper_date", "month").alias("month_start"),
             "debet_ledger_account",
@@ -88,13 +84,12 @@ def top_accounts(reported: DataFrame, turnover: DataFrame, places: int = 10) ->
     Spark applies a limit on a row number before the shuffle too, so only the leaders of each task
     meet in a ledger account's window.
     """
-    monthly = _both_sides(turnover).groupBy("account_rk").agg(
-        F.expr("sum(turnover_rub) as turnover_rub")
-    )
     active = checkpoint(
-        reported.select(
-            "account_rk", "ledger_account"
-        ).join(monthly, "account_rk").where("turnover_rub > 0")
+        _both_sides(turnover)
+        .groupBy("account_rk")
+        .agg(F.expr("sum(turnover_rub) as turnover_rub"))
+        .where("turnover_rub > 0")
+        .join(reported.select("account_rk", "ledger_account"), "account_rk")
     )
     ranking = Window.partitionBy("ledger_account").orderBy(F.desc("turnover_rub"), "account_rk")
     leaders = active.withColumn("place", F.row_number().over(ranking)).where(f"place <= {places}")
@@ -130,11 +125,8 @@ def spikes(
 def monetary_unit_sample(legs: DataFrame, interval: int = SAMPLING_INTERVAL) -> DataFrame:
     """Lay the positive legs end to end and pick those that hold every ``interval``-th rouble."""
     order = ("oper_date", "account_rk", "counter_account_rk", "amount_rub")
-    laid_out = running_totals(
-        legs.where("amount_rub > 0").select(*order), order, {
-            "cumulative_rub": RunningTotal("amount_rub")
-        }
-    )
+    positive = legs.where("amount_rub > 0").select(*order)
+    laid_out = running_totals(positive, order, {"cumulative_rub": RunningTotal("amount_rub")})
 
     def whole_intervals(roubles: str) -> str:
         # Dividing integers is far cheaper than dividing decimals, and serves all but absurd sums.

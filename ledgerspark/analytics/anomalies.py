@@ -9,7 +9,7 @@ more. They are never negative and they add up to the ``score``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.legs import SIDES, value_postings
+from ledgerspark.operators.legs import SIDES, Valuation
 from ledgerspark.operators.skew import skew_join
 from ledgerspark.schemas import TIMED_POSTINGS
 from ledgerspark.sources.scratch import checkpoint, checkpoint_counted
@@ -91,16 +91,9 @@ def _surprises(side: str) -> dict[str, str]:
 
 def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every posting with a score per aspect, their sum, and the ``main_reason`` for it."""
-    described = checkpoint(
-        value_postings(postings, accounts, rates).selectExpr(
-            *TIMED_POSTINGS.columns,
-            *[
-                f"log1p(abs(cast({side}_amount as double) * {side}_rate)) as {side}_size"
-                for side in SIDES
-            ],
-            f"{_SLOT} as slot",
-        )
-    )
+    valued = Valuation.build(accounts, rates).postings(postings)
+    sizes = [f"log1p(abs(double({side}_amount) * {side}_rate)) as {side}_size" for side in SIDES]
+    described = checkpoint(valued.selectExpr(*TIMED_POSTINGS.columns, *sizes, f"{_SLOT} as slot"))
     meetings = described.dropna(subset=_ENDS).groupBy(*_ENDS).agg(F.expr("count(1) as meetings"))
     pairs, pair_rows = checkpoint_counted(meetings)
     profiles, profile_rows = checkpoint_counted(_profiles(described, pairs))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import minus, total
-from ledgerspark.operators.legs import value_postings
+from ledgerspark.operators.legs import Valuation
 from ledgerspark.operators.lookups import account_intervals, attach_account
 from ledgerspark.operators.skew import join_on
 from ledgerspark.operators.temporal import covers, effective_intervals
@@ -92,7 +92,7 @@ def daily_proof(
 
     A posting is unbalanced if its sides differ by more than ``tolerance`` roubles.
     """
-    valued = value_postings(in_period(postings, "oper_date", None), accounts, rates)
+    valued = Valuation.build(accounts, rates).postings(postings.where("oper_date is not null"))
     complete = " and ".join(f"{name} is not null" for name in POSTINGS.columns)
     gap = minus("debet_amount_rub", "credit_amount_rub")
     figures = (
@@ -138,7 +138,7 @@ def lateness_profile(postings: DataFrame) -> DataFrame:
     The exact percentile is read off a histogram, which has one row per day and lag.
     """
     histogram = (
-        in_period(postings, "oper_date", None)
+        postings.where("oper_date is not null")
         .groupBy("oper_date", F.expr("datediff(cast(entered_at as date), oper_date) as lag"))
         .agg(F.expr("count(1) as postings"), F.count("entered_at").alias("timed"))
     )

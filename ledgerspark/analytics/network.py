@@ -5,16 +5,17 @@ as the longest chain, so in each iteration every task follows the links of its o
 end, and Spark exchanges only what crosses slices.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.skew import SALT, Salting, fits_broadcast, join_on, skew_join
+from ledgerspark.session import shuffle_tasks
 from ledgerspark.sources.scratch import (
     checkpoint,
     checkpoint_counted,
@@ -28,6 +29,9 @@ MAX_SLICE_LINKS = 4_000_000
 
 _NEVER = 2**31 - 1
 
+# The multiplier of Fibonacci hashing: 2^64 divided by the golden ratio.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def transfers(postings: DataFrame) -> DataFrame:
     """The postings that move money on an ``oper_date`` from a ``payer`` to another ``payee``."""
@@ -36,7 +40,7 @@ def transfers(postings: DataFrame) -> DataFrame:
     ).selectExpr("oper_date", "debet_account_rk as payer", "credit_account_rk as payee")
 
 
-def _map_slices(links: DataFrame, solve, schema: str) -> DataFrame:
+def _map_slices(links: DataFrame, solve: Callable[..., tuple], schema: str) -> DataFrame:
     """Apply a function from arrays to arrays to each partition, in bounded pieces."""
     names = [column.split()[0] for column in schema.split(",")]
     limit = MAX_SLICE_LINKS
@@ -63,7 +67,8 @@ def _reslice(links: DataFrame, left: int, at_first: int, *order: str) -> DataFra
     """Regroup the remaining links into slices of the first size, and so into ever fewer."""
     share = at_first / links.sparkSession.sparkContext.defaultParallelism
     slice_links = min(max(share, MIN_SLICE_LINKS), MAX_SLICE_LINKS)
-    return links.repartitionByRange(ceil(left / slice_links), *order)
+    # In a fixed order, a task that has to run again cuts its slice into the same pieces.
+    return links.repartitionByRange(ceil(left / slice_links), *order).sortWithinPartitions(*order)
 
 
 def _local_roots(links: DataFrame, seed: int) -> DataFrame:
@@ -73,8 +78,8 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
         accounts, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
         # All slices prefer the same roots, in a scrambled order so that a chain of ascending
         # keys also loses a constant share of its accounts in every iteration.
-        scrambled = (accounts.astype(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
-        scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+        scrambled = (accounts.astype(np.uint64) + np.uint64(seed)) * _GOLDEN_RATIO
+        scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * _GOLDEN_RATIO
         preferred = np.argsort(scrambled)
         ends = np.argsort(preferred)[ends].reshape(2, -1)
         parent = np.arange(len(accounts))
@@ -209,7 +214,7 @@ def flow_rank(debit_legs: DataFrame, iterations: int = 20, damping: float = 0.85
     all. The base is whatever makes the scores sum to 1, which also spreads the scores of the
     accounts that pay nobody.
     """
-    flows = checkpoint(
+    flows, flow_count = checkpoint_counted(
         debit_legs.where("amount_rub > 0 and counter_account_rk != account_rk")
         .groupBy("account_rk", "counter_account_rk")
         .agg(F.expr("sum(cast(amount_rub as double)) as flow"))
@@ -225,7 +230,8 @@ def flow_rank(debit_legs: DataFrame, iterations: int = 20, damping: float = 0.85
     # The flows are laid out once; only the scores travel in each iteration.
     if fits_broadcast(flows.sparkSession, count):
         keys, send = ["account_rk"], F.broadcast
-        flows = flows.repartition("counter_account_rk")
+        tasks = min(ceil(flow_count / MIN_SLICE_LINKS), shuffle_tasks(flows.sparkSession))
+        flows = flows.repartition(tasks, "counter_account_rk")
     else:
         salting = Salting.detect(flows, ["account_rk"])
         keys, send = ["account_rk", SALT], salting.replicate
@@ -234,7 +240,7 @@ def flow_rank(debit_legs: DataFrame, iterations: int = 20, damping: float = 0.85
         *keys, "counter_account_rk", "flow / outflow as share"
     )
 
-    def score(base: float):
+    def score(base: float) -> Column:
         return F.nvl("received", F.lit(0.0)) * damping + base
 
     received, base = members.selectExpr("account_rk", "0D as received"), 1 / count
@@ -250,9 +256,8 @@ def flow_rank(debit_legs: DataFrame, iterations: int = 20, damping: float = 0.85
             base = (1 - damping * measured["passed_on"]) / count
     finally:
         shares.unpersist()
-    return members.join(received, "account_rk", "left").select(
-        "account_rk", score(base).alias("score")
-    )
+    scored = members.join(received, "account_rk", "left")
+    return scored.select("account_rk", score(base).alias("score"))
 
 
 def same_day_circles(postings: DataFrame) -> DataFrame:
@@ -262,11 +267,8 @@ def same_day_circles(postings: DataFrame) -> DataFrame:
     busier ones. No account has more than about the square root of all links to busier accounts,
     and the partners of a clearing account are never combined with each other.
     """
-    links, link_rows = checkpoint_counted(
-        transfers(postings).groupBy("oper_date", "payer", "payee").agg(
-            F.expr("count(1) as transfers")
-        )
-    )
+    daily = transfers(postings).groupBy("oper_date", "payer", "payee")
+    links, link_rows = checkpoint_counted(daily.agg(F.expr("count(1) as transfers")))
     degrees, degree_rows = checkpoint_counted(
         links.selectExpr("explode(array(payer, payee)) as account_rk").groupBy("account_rk").count()
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.legs import SIDES, posting_legs
 from ledgerspark.operators.lookups import AccountLookup
-from ledgerspark.periods import in_period
 
 # 2^13 HyperLogLog registers give a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -21,7 +20,7 @@ def active_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     lookup = AccountLookup.build(accounts, ["ledger_account"])
     daily = (
-        lookup.attach(posting_legs(in_period(postings, "oper_date", None)))
+        lookup.attach(posting_legs(postings.where("oper_date is not null")))
         .groupBy("oper_date", "ledger_account")
         .agg(
             F.expr("count(1) as legs"), F.hll_sketch_agg("account_rk", SKETCH_BITS).alias("sketch")
@@ -42,11 +41,8 @@ def active_accounts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def amount_quantiles(legs: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the legs' rouble values, per ledger account and side."""
-    estimates = F.percentile_approx(
-        F.col("amount_rub").cast("double"), [
-            percent / 100 for percent in percents
-        ], QUANTILE_ACCURACY
-    )
+    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx(F.col("amount_rub").cast("double"), shares, QUANTILE_ACCURACY)
     return (
         legs.where("amount is not null")
         .groupBy("ledger_account", "side")

@@ -53,15 +53,12 @@ class Extracts:
         details = files.select(
             "source", "file_id", "encoding", "header_digest", "header_bytes", layout.alias("layout")
         )
-        text = decode_record(F.col("raw"), F.col("encoding"))
-        like_header = "octet_length(raw) = header_bytes and sha2(raw, 256) = header_digest"
+        raw = self.records.select("source", "raw")
+        like_header = F.expr("octet_length(raw) = header_bytes and sha2(raw, 256) = header_digest")
         records = (
-            skew_join(
-                self.records.select("source", "raw"), details, ["source"], self.file_count, "inner"
-            )
-            .select(
-                "file_id", "layout", F.expr(like_header).alias("like_header"), text.alias("text")
-            )
+            skew_join(raw, details, ["source"], self.file_count, "inner")
+            .withColumn("text", decode_record(F.col("raw"), F.col("encoding")))
+            .select("file_id", "layout", "text", like_header.alias("like_header"))
             .withColumn("cells", split_cells(F.col("text"), self.separator))
         )
         rows = to_row(records).drop("text", "cells", "layout")
@@ -109,11 +106,8 @@ def read_extracts(delivery: Delivery, separator: str = SEPARATOR) -> Extracts:
 
     Only files in which some line leaves a quote open take a second pass, which joins their lines.
     """
-    files, found = checkpoint_measured(
-        _inspect(
-            delivery.files, delivery.lines, separator, "left"
-        ), wrapped=F.count_if("open_quote")
-    )
+    inspected = _inspect(delivery.files, delivery.lines, separator, "left")
+    files, found = checkpoint_measured(inspected, wrapped=F.count_if("open_quote"))
     records = delivery.lines
     if found["wrapped"]:
         wrapped = files.where("open_quote").select("source")
@@ -128,6 +122,7 @@ def read_extracts(delivery: Delivery, separator: str = SEPARATOR) -> Extracts:
 
 
 def _inspect(files: DataFrame, records: DataFrame, separator: str, how: str) -> DataFrame:
+    """Join the files to what their records, taken as complete, say about them."""
     raw = F.col("raw")
     shapes = (
         records.where(_NOT_EMPTY)

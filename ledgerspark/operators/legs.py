@@ -1,6 +1,7 @@
 """Single postings and their two legs, valued in roubles."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -26,40 +27,40 @@ def posting_legs(postings: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame
     return postings.selectExpr(*shared, legs).where("account_rk is not null")
 
 
-def _lookups(accounts: DataFrame, rates: DataFrame) -> tuple[AccountLookup, RateLookup]:
-    builds = [
-        lambda: AccountLookup.build(accounts, ["ledger_account", "currency_rk"]),
-        lambda: RateLookup.build(rates),
-    ]
-    return tuple(run_together(accounts.sparkSession, builds))
+@dataclass(frozen=True)
+class Valuation:
+    """The lookups that put a ledger account and a rouble value on single postings."""
 
+    accounts: AccountLookup
+    rates: RateLookup
 
-def rouble_legs(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, sides: Sequence[str] = SIDES
-) -> DataFrame:
-    """The legs of dated postings, with that day's ledger account, currency, rate and value."""
-    account_lookup, rate_lookup = _lookups(accounts, rates)
-    legs = account_lookup.attach(posting_legs(postings.where("oper_date is not null"), sides))
-    return convert_currency(legs, rate_lookup, "oper_date", ["amount"]).select(
-        "oper_date",
-        "side",
-        "account_rk",
-        "counter_account_rk",
-        "ledger_account",
-        "currency_rk",
-        "amount",
-        "rate",
-        "amount_rub",
-    )
+    @classmethod
+    def build(cls, accounts: DataFrame, rates: DataFrame) -> "Valuation":
+        builds = [
+            lambda: AccountLookup.build(accounts, ["ledger_account", "currency_rk"]),
+            lambda: RateLookup.build(rates),
+        ]
+        return cls(*run_together(accounts.sparkSession, builds))
 
+    def legs(self, postings: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
+        """The legs of dated postings, with that day's ledger account, currency, rate and value."""
+        legs = self.accounts.attach(posting_legs(postings.where("oper_date is not null"), sides))
+        return convert_currency(legs, self.rates, "oper_date", ["amount"]).select(
+            "oper_date",
+            "side",
+            "account_rk",
+            "counter_account_rk",
+            "ledger_account",
+            "currency_rk",
+            "amount",
+            "rate",
+            "amount_rub",
+        )
 
-def value_postings(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, sides: Sequence[str] = SIDES
-) -> DataFrame:
-    """Keep postings whole and add ``<side>_ledger_account`` and ``<side>_amount_rub``."""
-    account_lookup, rate_lookup = _lookups(accounts, rates)
-    prefixes = [f"{side}_" for side in sides]
-    valued = account_lookup.attach(postings, prefixes)
-    for prefix in prefixes:
-        valued = convert_currency(valued, rate_lookup, "oper_date", [f"{prefix}amount"], prefix)
-    return valued
+    def postings(self, postings: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
+        """Keep postings whole and add ``<side>_ledger_account`` and ``<side>_amount_rub``."""
+        prefixes = [f"{side}_" for side in sides]
+        valued = self.accounts.attach(postings, prefixes=prefixes)
+        for prefix in prefixes:
+            valued = convert_currency(valued, self.rates, "oper_date", [f"{prefix}amount"], prefix)
+        return valued

@@ -60,16 +60,22 @@ class AccountLookup:
     def build(
         cls, accounts: DataFrame, attributes: Sequence[str], period: Period | None = None
     ) -> "AccountLookup":
-        return cls(*checkpoint_counted(account_intervals(accounts, attributes, period)))
+        return cls.of(account_intervals(accounts, attributes, period))
 
-    def attach(self, facts: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
-        """Add ``<prefix><attribute>`` of each ``<prefix>account_rk``, as on ``oper_date``."""
+    @classmethod
+    def of(cls, intervals: DataFrame) -> "AccountLookup":
+        return cls(*checkpoint_counted(intervals))
+
+    def attach(
+        self, facts: DataFrame, day: str = "oper_date", prefixes: Sequence[str] = ("",)
+    ) -> DataFrame:
+        """Add ``<prefix><attribute>`` of each ``<prefix>account_rk``, as on the fact's ``day``."""
         bounds = ("valid_from", "valid_to")
         joined = facts
         for prefix in prefixes:
             names = {name: prefix + name for name in self.intervals.columns if name not in bounds}
             table, key = self.intervals.withColumnsRenamed(names), f"{prefix}account_rk"
-            joined = skew_join(joined, table, [key], self.rows, "left", covers("oper_date"), facts)
+            joined = skew_join(joined, table, [key], self.rows, "left", covers(day), facts)
             joined = joined.drop(*bounds)
         return joined
 

@@ -40,18 +40,14 @@ def fold_events(events: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     Ties go to an error and then to the smallest text. Both are minima, so repeats and arrival
     order do not matter and folded runs can be folded again with later events.
     """
+    deciding = (
+        f"cast(min(if(status = '{RUNNING}', {_START}, null)) as {START_TYPE}) as start",
+        f"cast(min(if(status = '{RUNNING}', null, {_FINISH})) as {FINISH_TYPE}) as finish",
+    )
     return (
         events.where(F.col("status").isin(RUNNING, SUCCESS, ERROR))
         .groupBy("id")
-        .agg(
-            F.expr(
-                f"min(if(status = '{RUNNING}', {_START}, null))"
-            ).cast(START_TYPE).alias("start"),
-            F.expr(f"min(if(status = '{RUNNING}', null, {_FINISH}))")
-            .cast(FINISH_TYPE)
-            .alias("finish"),
-            *[F.max(name).alias(name) for name in carried],
-        )
+        .agg(*map(F.expr, deciding), *[F.max(name).alias(name) for name in carried])
     )
 
 

@@ -14,7 +14,6 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 SALT = "_salt"
 # The most keys that count as hot, and the most parts that each is split into.
 MAX_SALTS = 1_000
-STREAM_SALTS = 16
 
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
@@ -33,12 +32,7 @@ class Salting:
 
     @classmethod
     def detect(cls, facts: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the keys that would fill much of a task alone, in one pass and fixed memory.
-
-        A stream cannot be inspected beforehand, so all its keys are split a few ways.
-        """
-        if facts.isStreaming:
-            return cls(F.lit(True), STREAM_SALTS)
+        """Find the keys that would fill much of a task alone, in one pass and fixed memory."""
         ways = min(4 * shuffle_tasks(facts.sparkSession), MAX_SALTS)
         digest = f"xxhash64({', '.join(keys)})"
         (hot,) = facts.selectExpr(f"{digest} as digest").freqItems(["digest"], 1 / ways).first()

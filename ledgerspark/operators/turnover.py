@@ -26,6 +26,12 @@ def daily_totals(postings: DataFrame, period: Period | None = None) -> DataFrame
     )
 
 
+def value_turnover(daily: DataFrame, rates: RateLookup) -> DataFrame:
+    """Daily totals that have their ``currency_rk``, as rows of the turnover mart."""
+    converted = convert_currency(daily, rates, "on_date", ["credit_amount", "debet_amount"])
+    return converted.selectExpr(*TURNOVER_MART.casts)
+
+
 def account_turnover(
     postings: DataFrame, accounts: DataFrame, rates: RateLookup, period: Period | None = None
 ) -> DataFrame:
@@ -34,5 +40,4 @@ def account_turnover(
     The rate is that of the currency the account has on that day, or 1 if either is unknown.
     """
     daily = attach_account(daily_totals(postings, period), accounts, ["currency_rk"], period)
-    converted = convert_currency(daily, rates, "on_date", ["credit_amount", "debet_amount"])
-    return converted.selectExpr(*TURNOVER_MART.casts)
+    return value_turnover(daily, rates)

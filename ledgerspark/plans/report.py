@@ -34,9 +34,10 @@ def export_report(warehouse: Warehouse, path: str, report_date: date | None = No
     """Write one report, or the whole report table, to a CSV file."""
     with warehouse.log.step(EXPORT_FORM_101, f"writing {path}"):
         table = warehouse.table(FORM_101)
-        rows = read_dates(
-            table, [report_period(report_date).start]
-        ) if report_date else table.read()
+        if report_date is None:
+            rows = table.read()
+        else:
+            rows = read_dates(table, [report_period(report_date).start])
         export_csv_file(rows, path)
 
 

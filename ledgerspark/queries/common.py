@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.legs import SIDES, rouble_legs
+from ledgerspark.operators.legs import SIDES, Valuation
 from ledgerspark.periods import Period, report_period
 from ledgerspark.plans.books import Books
 from ledgerspark.schemas import EXTRACT_ARCHIVE, TableSpec
@@ -28,7 +28,7 @@ def january_books(spark: SparkSession, data_dir: str) -> Books:
 
 def valued_legs(spark: SparkSession, data_dir: str, sides: Sequence[str] = SIDES) -> DataFrame:
     ledger = Ledger.from_folder(spark, data_dir)
-    return rouble_legs(ledger.postings, ledger.accounts, ledger.rates, sides)
+    return Valuation.build(ledger.accounts, ledger.rates).legs(ledger.postings, sides)
 
 
 def archived_files(spark: SparkSession, data_dir: str, *specs: TableSpec) -> DataFrame:

@@ -114,7 +114,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         ledger.postings, "entered_at", lambda feed: postings.monitor_volume(feed, warehouse, ledger)
     )
-    return warehouse.table(postings.HOURLY_VOLUME).read()
+    return warehouse.table(postings.HOURLY_VOLUME).read().drop(BATCH_ID)
 
 
 HOURLY_VOLUME_SQL = f"""{sql.WITH_LEGS}

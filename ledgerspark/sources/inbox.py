@@ -75,9 +75,7 @@ class Inbox:
         text = self.spark.read.text(self.folder, lineSep="\n", pathGlobFilter=pattern)
         listed = self.files_for(spec) if spec else self.files
         if only is not None:
-            # One name per file, which is no more than Spark's own file listing holds.
-            sources = [source for (source,) in only.select("source").collect()]
-            listed, text = only, text.where(F.col("_metadata.file_name").isin(sources))
+            listed, text = only, text.where(_is_named_in(only))
         lines = text.selectExpr(
             "_metadata.file_name as source",
             "_metadata.file_block_start as block",
@@ -93,15 +91,25 @@ class Inbox:
         numbered = self.spark.createDataFrame(
             list(enumerate(names, start=1)), "file_id bigint, source string"
         )
+        since_epoch = "unix_millis(modificationTime) * interval 1 millisecond"
         times = listing.selectExpr(
             "_metadata.file_name as source",
-            "timestamp_ntz'1970-01-01' + (modificationTime - timestamp_seconds(0)) as received_at",
+            f"timestamp_ntz'1970-01-01' + {since_epoch} as received_at",
         )
         table = F.regexp_substr("source", F.lit(f"^({'|'.join(_TABLE_NAMES)})"))
         described = numbered.withColumns({"file_name": F.col("source"), "table_name": table})
         return described.join(times, "source", "left").select(*FILE_COLUMNS)
 
 
+def _is_named_in(wanted: DataFrame) -> str:
+    """A condition on file names, which Spark applies to its listing before it opens any file.
+
+    It holds one number per file, which is less than that listing does.
+    """
+    digests = [str(digest) for (digest,) in wanted.selectExpr("xxhash64(source)").collect()]
+    return f"xxhash64(_metadata.file_name) in ({', '.join(digests) or 'null'})"
+
+
 def _with_source(archive: DataFrame) -> DataFrame:
     """Name each archived file. The sender's own name may be taken or be no valid file name."""
     table = F.when(F.col("table_name").isin(_TABLE_NAMES), F.col("table_name")).otherwise("other")

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerspark.operators.balances import period_totals
 from ledgerspark.operators.form101 import period_sheet, reported_accounts, trial_balance
-from ledgerspark.operators.lookups import RateLookup
-from ledgerspark.operators.turnover import account_turnover
+from ledgerspark.operators.legs import Valuation
+from ledgerspark.operators.lookups import AccountLookup
+from ledgerspark.operators.turnover import daily_totals, value_turnover
 from ledgerspark.periods import Period, report_period
 from ledgerspark.plans.books import Books
 from ledgerspark.schemas import (
@@ -28,9 +29,9 @@ from ledgerspark.schemas import (
     TableSpec,
 )
 from ledgerspark.sources.ledger import Ledger
-from ledgerspark.sources.scratch import checkpoint
 from ledgerspark.sources.tables import empty_table
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.streaming.accounts import named_in
 from ledgerspark.streaming.sinks import LIVE, accumulate, accumulating, each_batch, initialize
 
 LIVE_TURNOVER = accumulating(TURNOVER_MART)
@@ -64,10 +65,11 @@ def for_period(spec: TableSpec, period: Period) -> TableSpec:
 def live_turnover(feed: DataFrame, warehouse: Warehouse, ledger: Ledger) -> DataStreamWriter:
     """Maintain ``LIVE_TURNOVER``. A batch rewrites only the dates that it has postings for."""
     table = warehouse.table(LIVE_TURNOVER)
-    rates = RateLookup.build(ledger.rates)
+    valuation = Valuation.build(ledger.accounts, ledger.rates)
 
     def add(postings: DataFrame, batch_id: int) -> None:
-        accumulate(table, account_turnover(postings, ledger.accounts, rates), batch_id)
+        daily = named_in(postings, valuation.accounts).attach(daily_totals(postings), "on_date")
+        accumulate(table, value_turnover(daily, valuation.rates), batch_id)
 
     return each_batch(feed, warehouse, table.spec.name, add)
 
@@ -77,20 +79,27 @@ def _live_totals(
     warehouse: Warehouse,
     books: Books,
     spec: TableSpec,
-    summarize: Callable[[DataFrame], DataFrame],
+    summarize: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataStreamWriter:
-    """Start a table from the opening balances' totals and add those of each batch of postings."""
+    """Start a table from the opening balances and add what each batch of postings changes.
+
+    ``summarize`` turns some reported accounts and their period totals into rows of the table.
+    """
     table = warehouse.table(for_period(spec, books.period))
-    terms = checkpoint(books.terms())
+    terms, reported = books.terms(), reported_accounts(books.ledger.accounts, books.period)
+    accounts = AccountLookup.of(terms.join(reported, "account_rk"))
 
-    def figures(postings: DataFrame, opening: DataFrame) -> DataFrame:
-        return summarize(period_totals(books.journal(terms, postings, opening)))
+    def figures(intervals: DataFrame, postings: DataFrame, opening: DataFrame) -> DataFrame:
+        journal = books.journal(intervals.select(*terms.columns), postings, opening)
+        return summarize(intervals.select(*reported.columns).distinct(), period_totals(journal))
 
     def add(postings: DataFrame, batch_id: int) -> None:
-        changes = figures(postings, empty_table(warehouse.spark, BALANCE_MART))
+        needed = named_in(postings, accounts).intervals
+        changes = figures(needed, postings, empty_table(warehouse.spark, BALANCE_MART))
         accumulate(table, changes, batch_id)
 
-    initialize(table, figures(empty_table(warehouse.spark, POSTINGS), books.opening))
+    no_postings = empty_table(warehouse.spark, POSTINGS)
+    initialize(table, figures(accounts.intervals, no_postings, books.opening))
     return each_batch(feed, warehouse, table.spec.name, add)
 
 
@@ -99,7 +108,7 @@ def live_balances(
 ) -> DataStreamWriter:
     """Maintain the period's ``LIVE_BALANCES``: where each account will stand on its last day."""
 
-    def closing(totals: DataFrame) -> DataFrame:
+    def closing(_: DataFrame, totals: DataFrame) -> DataFrame:
         return totals.where("balance_out is not null")
 
     return _live_totals(feed, warehouse, Books(ledger, period), LIVE_BALANCES, closing)
@@ -110,9 +119,8 @@ def live_form_101(
 ) -> DataStreamWriter:
     """Maintain the month's ``LIVE_FORM_101``: the report as it would be filed right now."""
     period = report_period(report_date)
-    reported = reported_accounts(ledger.accounts, period)
 
-    def report(totals: DataFrame) -> DataFrame:
+    def report(reported: DataFrame, totals: DataFrame) -> DataFrame:
         return trial_balance(period_sheet(reported, totals), ledger.chart, period)
 
     return _live_totals(feed, warehouse, Books(ledger, period), LIVE_FORM_101, report)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerspark.functions.money import total
-from ledgerspark.operators.legs import DEBIT, SIDES, value_postings
+from ledgerspark.operators.legs import DEBIT, SIDES, Valuation
 from ledgerspark.operators.lookups import AccountLookup
 from ledgerspark.schemas import POSTINGS, ROUBLES, TIMED_POSTINGS, TableSpec
 from ledgerspark.sources.ledger import Ledger
 from ledgerspark.sources.scratch import checkpoint
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.streaming.sinks import LIVE, by_batch, each_batch, replace_rows
+from ledgerspark.streaming.accounts import named_in
+from ledgerspark.streaming.sinks import LIVE, accumulate, accumulating, by_batch, each_batch
 
 ACCEPTED = "accepted"
 
@@ -21,17 +22,19 @@ QUARANTINED_POSTINGS = by_batch(
     TIMED_POSTINGS.with_columns(outcome="string"), "quarantined_postings"
 )
 
-HOURLY_VOLUME = TableSpec(
-    LIVE,
-    "hourly_volume",
-    {
-        "hour_start": "timestamp_ntz",
-        "postings": "bigint",
-        "back_dated": "bigint",
-        "oldest_oper_date": "date",
-        "debet_rub": ROUBLES,
-    },
-    key=("hour_start",),
+HOURLY_VOLUME = accumulating(
+    TableSpec(
+        LIVE,
+        "hourly_volume",
+        {
+            "hour_start": "timestamp_ntz",
+            "postings": "bigint",
+            "back_dated": "bigint",
+            "oldest_oper_date": "date",
+            "debet_rub": ROUBLES,
+        },
+        key=("hour_start",),
+    )
 )
 
 
@@ -65,7 +68,7 @@ def posting_outcomes(postings: DataFrame, accounts: AccountLookup) -> DataFrame:
         when credit_sign is null or debet_sign is null then 'not_in_force'
         else '{ACCEPTED}'
     end as outcome"""
-    checked = accounts.attach(postings, [f"{side}_" for side in SIDES])
+    checked = accounts.attach(postings, prefixes=[f"{side}_" for side in SIDES])
     return checked.selectExpr(*postings.columns, outcome)
 
 
@@ -74,7 +77,7 @@ def validate_postings(feed: DataFrame, warehouse: Warehouse, ledger: Ledger) ->
     accounts = AccountLookup.build(ledger.accounts, ["sign"])
 
     def route(postings: DataFrame, batch_id: int) -> None:
-        checked = checkpoint(posting_outcomes(postings, accounts))
+        checked = checkpoint(posting_outcomes(postings, named_in(postings, accounts)))
         sound = F.col("outcome") == ACCEPTED
         warehouse.table(ACCEPTED_POSTINGS).write_partition(checked.where(sound), batch_id)
         warehouse.table(QUARANTINED_POSTINGS).write_partition(checked.where(~sound), batch_id)
@@ -92,29 +95,28 @@ def validation_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def hourly_volume(postings: DataFrame, ledger: Ledger) -> DataFrame:
-    """Postings, back-dated postings and debited roubles per hour of entry; batch or streaming."""
-    entered = postings.where("entered_at is not null")
+def hourly_volume(postings: DataFrame, valuation: Valuation) -> DataFrame:
+    """Postings, back-dated postings and debited roubles per hour of entry."""
     has_debit_leg = "oper_date is not null and debet_account_rk is not null"
     return (
-        value_postings(entered, ledger.accounts, ledger.rates, [DEBIT])
-        .groupBy(F.window("entered_at", "1 hour"))
+        valuation.postings(postings.where("entered_at is not null"), [DEBIT])
+        .groupBy(F.window("entered_at", "1 hour").start.alias("hour_start"))
         .agg(
             F.expr("count(1) as postings"),
             F.expr("count_if(oper_date < cast(entered_at as date)) as back_dated"),
-            F.min("oper_date").alias("oldest_oper_date"),
+            F.expr("min(oper_date) as oldest_oper_date"),
             F.expr(f"{total('debet_amount_rub', has_debit_leg)} as debet_rub"),
         )
-        .selectExpr("window.start as hour_start", *HOURLY_VOLUME.payload)
     )
 
 
 def monitor_volume(feed: DataFrame, warehouse: Warehouse, ledger: Ledger) -> DataStreamWriter:
-    """Maintain ``HOURLY_VOLUME``. Its state is one row per hour."""
+    """Maintain ``HOURLY_VOLUME``."""
     table = warehouse.table(HOURLY_VOLUME)
+    valuation = Valuation.build(ledger.accounts, ledger.rates)
 
-    def store(changed_hours: DataFrame, _: int) -> None:
-        replace_rows(table, changed_hours)
+    def add(postings: DataFrame, batch_id: int) -> None:
+        needed = Valuation(named_in(postings, valuation.accounts), valuation.rates)
+        accumulate(table, hourly_volume(postings, needed), batch_id, dates="least")
 
-    hours = hourly_volume(feed, ledger)
-    return each_batch(hours, warehouse, table.spec.name, store).outputMode("update")
+    return each_batch(feed, warehouse, table.spec.name, add)

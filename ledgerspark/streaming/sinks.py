@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerspark.functions.money import plus
 from ledgerspark.operators.skew import join_on
 from ledgerspark.schemas import TableSpec
-from ledgerspark.sources.scratch import checkpoint
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
 
@@ -43,8 +42,8 @@ def initialize(table: Table, rows: DataFrame) -> None:
         table.replace(rows.withColumn(BATCH_ID, F.lit(BEFORE_FIRST_BATCH)))
 
 
-def accumulate(table: Table, changes: DataFrame, batch_id: int) -> None:
-    """Add a batch's amounts to the stored rows with the same key; of two dates the later stays.
+def accumulate(table: Table, changes: DataFrame, batch_id: int, dates: str = "greatest") -> None:
+    """Add a batch's numbers to the stored rows with the same key; ``dates`` picks one of two dates.
 
     The table is the job's only state. Without a watermark, Spark's state store could never let go
     of anything and would be a second copy of it. A row that already includes the batch stays as it
@@ -56,7 +55,7 @@ def accumulate(table: Table, changes: DataFrame, batch_id: int) -> None:
     def combined(name: str) -> str:
         old, new = name, f"added.{name}"
         if spec.columns[name] == "date":
-            both = f"greatest({old}, {new})"
+            both = f"{dates}({old}, {new})"
         else:
             both = f"coalesce(cast({plus(old, new)} as {spec.columns[name]}), {old}, {new})"
         return f"if({BATCH_ID} >= {batch_id}, {old}, {both}) as {name}"
@@ -67,10 +66,3 @@ def accumulate(table: Table, changes: DataFrame, batch_id: int) -> None:
     table.replace_partitions(
         merged.selectExpr(*spec.key, *map(combined, figures), f"{batch_id} as {BATCH_ID}")
     )
-
-
-def replace_rows(table: Table, rows: DataFrame) -> None:
-    """Put rows in place of the stored ones with the same key."""
-    stored, rows = table.read_touched(checkpoint(rows))
-    kept = join_on(stored, rows.select(*table.spec.key), table.spec.key, "anti", null_safe=True)
-    table.replace_partitions(kept.unionByName(rows))

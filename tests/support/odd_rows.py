@@ -132,9 +132,9 @@ def _file_content(rng: Random, spec: TableSpec) -> bytes:
 def extract_files(rng: Random, per_table: int) -> list[tuple]:
     """Rows of the extract archive, with ids below zero and few distinct times of receipt."""
     contents = [
-        (
-            spec.name, _file_content(rng, spec)
-        ) for spec in schemas.DETAIL_TABLES for _ in range(per_table)
+        (spec.name, _file_content(rng, spec))
+        for spec in schemas.DETAIL_TABLES
+        for _ in range(per_table)
     ]
     contents += [
         ("ft_posting_f_old", b"oper_date\n1.1.18\n"), ("../x", b"a;b\n1;2"), ("FT_BALANCE_F", b"")
@@ -180,9 +180,9 @@ def made_up_tables(seed: int) -> dict[TableSpec, list[tuple]]:
             for start, end in intervals(rng, 14)
         ],
         schemas.CURRENCIES: [
-            (
-                key, start, end, code()
-            ) for key in CURRENCY_KEYS[1:] for start, end in intervals(rng, 8)
+            (key, start, end, code())
+            for key in CURRENCY_KEYS[1:]
+            for start, end in intervals(rng, 8)
         ],
         schemas.RATES: [
             (start, end, key, rng.choice(rates))

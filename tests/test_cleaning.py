@@ -42,9 +42,8 @@ def test_rule(spark, rule):
 
 def test_other_date_formats_can_be_declared(spark):
     expected = {"1/31/18": jan(31), "2018|1|9": jan(9), "31.01.2018": None}
-    assert applied(
-        spark, expected, cleaning.parse_date(F.col("cell"), ["M/d/yy", "yyyy|M|d"])
-    ) == expected
+    parsed = cleaning.parse_date(F.col("cell"), ["M/d/yy", "yyyy|M|d"])
+    assert applied(spark, expected, parsed) == expected
 
 
 def test_a_type_without_a_rule_is_refused(spark):

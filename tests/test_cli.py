@@ -71,7 +71,6 @@ def test_a_failed_stage_stops_the_later_ones(warehouse, tmp_path):
 
 
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
-    assert cli.main(
-        ["query", "run_history", "--data", data_dir, "--output", str(tmp_path / "runs")]
-    ) == 0
-    assert spark.read.parquet(str(tmp_path / "runs")).count() > 0
+    output = str(tmp_path / "runs")
+    assert cli.main(["query", "run_history", "--data", data_dir, "--output", output]) == 0
+    assert spark.read.parquet(output).count() > 0

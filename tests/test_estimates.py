@@ -114,9 +114,8 @@ def test_segments_are_tight_and_do_not_depend_on_the_order_of_rows(spark, data_d
                ln(1 + coalesce(avg(abs(amount_rub)), 0))
         from legs group by account_rk order by account_rk
     """).fetchall()
-    features, segments = np.array(
-        [row[1:4] for row in segmented]
-    ), np.array([row[4] for row in segmented])
+    features = np.array([row[1:4] for row in segmented])
+    segments = np.array([row[4] for row in segmented])
     assert features == pytest.approx(np.array(expected))
     assert set(segments) == set(range(8))
 

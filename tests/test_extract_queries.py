@@ -69,9 +69,8 @@ def infer(file, name):
     if None in numbers or any(len(text.lstrip("+-").split(".")[0]) > 18 for text in present):
         return "text", texts
     if any(number != int(number) for number in numbers):
-        return "fraction", [
-            text and f"{Decimal(text):z.20f}".rstrip("0").rstrip(".") for text in texts
-        ]
+        padded = [text and f"{Decimal(text):z.20f}" for text in texts]
+        return "fraction", [text and text.rstrip("0").rstrip(".") for text in padded]
     digits = [str(int(model.number_of(text) or 0)) for text in texts]
     if None in texts or any("." in text for text in present):
         return "whole_text", [text.rjust(3 if "code" in name else 0, "0") for text in digits]

@@ -99,6 +99,14 @@ def test_unpacking_keeps_every_byte_and_refuses_a_used_folder(spark, tmp_path):
         unpack_archive(archive, str(folder))
 
 
+def test_files_that_are_not_wanted_are_not_opened(spark, tmp_path):
+    archive = frame(spark, EXTRACT_ARCHIVE, archive_rows([b"done", b"new"]))
+    inbox = unpack_archive(archive, str(tmp_path))
+    delivery = inbox.delivery(POSTINGS, only=inbox.files.where("file_id = 1"))
+    (tmp_path / "ft_posting_f_0.csv").unlink()
+    assert_same_rows(delivery.lines.select("raw"), [("new",)])
+
+
 def test_a_plain_folder_is_described_by_its_names_and_times(spark, tmp_path):
     contents = {
         "md_currency_d я 2.csv": "CURRENCY_RK|Data_Actual_Date\n\"7\"|9.1.18",

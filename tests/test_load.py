@@ -53,9 +53,8 @@ def test_upsert_rules(spark, warehouse, deliver):
         ]
         assert_same_rows(table.read(), expected)
     assert table.read([jan(5)]).inputFiles() == untouched
-    assert set(
-        rows_of(load.load_report(warehouse).where("status = 'Error'").select("message"))
-    ) == {
+    errors = load.load_report(warehouse).where("status = 'Error'")
+    assert set(rows_of(errors.select("message"))) == {
         ("rows with the same key differ",),
         ("a row has a null key",),
         ("unknown columns: note",),

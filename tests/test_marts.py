@@ -59,9 +59,10 @@ def test_balances(marts):
     balances = balances_of(marts)
     assert len(balances) == 177
     days = [jan(day) for day in (0, 1, 9, 10, 12, 15, 16, 31)]
-    assert {
+    by_account = {
         n: [balances.get((n, day), [None])[0] for day in days] for n in (1, 2, 3, 4, 5, 6, 9)
-    } == {
+    }
+    assert by_account == {
         1: [1000, 1000, 812, 812, 812, 812, 812, 812],
         2: [500, 500, 600, 600, 630, 630, 630, 630],
         3: [10, 10, 15, 13, 13, 13, 13, 13],

@@ -32,9 +32,11 @@ def test_no_digit_is_lost(spark):
     rows = [(amount(), amount(), rng.randint(1, 31)) for _ in range(500)]
     rows += [("0.1549999999", 0, 31), ("0.155", 0, 31), ("-0.155", 0, 31), ("-0.1549999999", 0, 31)]
     results = frame(spark, {"a": ROUBLES, "b": ROUBLES, "n": "bigint"}, rows).selectExpr(
-        "*", money.plus("a", "b"), money.minus("a", "b"), money.times(
-            "a", "n", at_most=31
-        ), money.mean_in_kopecks("a", "n")
+        "*",
+        money.plus("a", "b"),
+        money.minus("a", "b"),
+        money.times("a", "n", at_most=31),
+        money.mean_in_kopecks("a", "n"),
     )
     for row in rows_of(results):
         a, b, n, *computed = map(Fraction, row)

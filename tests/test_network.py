@@ -97,9 +97,8 @@ def test_flow_rank_equals_twenty_plain_iterations(spark, data_dir, duck):
         for payer, payee, amount in flows:
             received[payee] += scores[payer] * amount / outflow[payer]
         scores = {account: 0.15 / len(accounts) + 0.85 * got for account, got in received.items()}
-    assert dict(
-        rows_of(queries.account_flow_rank(spark, data_dir))
-    ) == pytest.approx(scores, rel=1e-10)
+    ranked = dict(rows_of(queries.account_flow_rank(spark, data_dir)))
+    assert ranked == pytest.approx(scores, rel=1e-10)
 
 
 def test_circles_through_a_clearing_account(spark, as_if_large):

@@ -61,7 +61,9 @@ def run_with_crash(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_form_101(spark, warehouse, run_with_crash):
+def test_form_101_with_dimensions_too_large_to_broadcast(
+    spark, warehouse, as_if_large, run_with_crash
+):
     ledger = golden_ledger(spark)
     run_with_crash(
         TIMED_POSTINGS,
@@ -116,7 +118,7 @@ def test_hourly_volume_with_dimensions_too_large_to_broadcast(
     run_with_crash(
         TIMED_POSTINGS, LATE_FIRST, lambda feed: postings.monitor_volume(feed, warehouse, ledger)
     )
-    hours = warehouse.table(postings.HOURLY_VOLUME).read()
+    hours = warehouse.table(postings.HOURLY_VOLUME).read().drop(BATCH_ID)
     assert_same_rows(hours, [(ENTERED.replace(minute=0), 7, 3, jan(9), 1607)])
 
 
