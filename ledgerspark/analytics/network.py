@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.skew import SALT, Salting, fits_broadcast, join_on, skew_join
@@ -216,48 +216,46 @@ def flow_rank(debit_legs: DataFrame, iterations: int = 20, damping: float = 0.85
     """
     flows, flow_count = checkpoint_counted(
         debit_legs.where("amount_rub > 0 and counter_account_rk != account_rk")
-        .groupBy("account_rk", "counter_account_rk")
-        .agg(F.expr("sum(cast(amount_rub as double)) as flow"))
+        .groupBy("account_rk", F.col("counter_account_rk").alias("payee"))
+        .agg(F.expr("sum(double(amount) * double(rate)) as flow"))
     )
     members, count = checkpoint_counted(
-        flows.selectExpr("stack(2, account_rk, flow, counter_account_rk, 0D) as (account_rk, flow)")
+        flows.selectExpr("stack(2, account_rk, flow, payee, null) as (account_rk, flow)")
         .groupBy("account_rk")
         .agg(F.sum("flow").alias("outflow"))
     )
+    scores = members.select("account_rk", F.lit(1 / max(count, 1)).alias("score"))
     if not count:
-        return members.selectExpr("account_rk", "outflow as score")
+        return scores
 
+    # An empty flow to itself keeps an account that receives nothing in every iteration's result.
+    flows = flows.union(members.selectExpr("account_rk", "account_rk", "0D"))
     # The flows are laid out once; only the scores travel in each iteration.
     if fits_broadcast(flows.sparkSession, count):
         keys, send = ["account_rk"], F.broadcast
         tasks = min(ceil(flow_count / MIN_SLICE_LINKS), shuffle_tasks(flows.sparkSession))
-        flows = flows.repartition(tasks, "counter_account_rk")
+        flows = flows.repartition(tasks, "payee")
     else:
         salting = Salting.detect(flows, ["account_rk"])
         keys, send = ["account_rk", SALT], salting.replicate
         flows = salting.spread(flows)
-    shares = join_on(flows, send(members), keys).selectExpr(
-        *keys, "counter_account_rk", "flow / outflow as share"
+    shares = join_on(flows, send(members), keys, "inner").selectExpr(
+        *keys, "payee", "nvl(flow / outflow, 0) as share"
     )
 
-    def score(base: float) -> Column:
-        return F.nvl("received", F.lit(0.0)) * damping + base
-
-    received, base = members.selectExpr("account_rk", "0D as received"), 1 / count
     shares.persist()
     try:
         for _ in range(iterations):
+            passed_on = join_on(shares, send(scores), keys, "inner").groupBy("payee")
             received, measured = checkpoint_measured(
-                join_on(shares, send(received), keys)
-                .groupBy(F.col("counter_account_rk").alias("account_rk"))
-                .agg(F.sum(score(base) * F.col("share")).alias("received")),
-                passed_on=F.sum("received"),
+                passed_on.agg(F.expr(f"{damping}D * sum(score * share) as received")),
+                in_all=F.expr("sum(received)"),
             )
-            base = (1 - damping * measured["passed_on"]) / count
+            base = (1 - measured["in_all"]) / count
+            scores = received.selectExpr("payee as account_rk", f"received + {base}D as score")
     finally:
         shares.unpersist()
-    scored = members.join(received, "account_rk", "left")
-    return scored.select("account_rk", score(base).alias("score"))
+    return scores
 
 
 def same_day_circles(postings: DataFrame) -> DataFrame:

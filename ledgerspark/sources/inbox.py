@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.schemas import DETAIL_TABLES, TableSpec
-from ledgerspark.session import shuffle_tasks
 from ledgerspark.sources import files
 
 MANIFEST = "manifest"
@@ -129,8 +128,7 @@ def archived_delivery(archive: DataFrame) -> Delivery:
         "cast(encode(line, 'ISO-8859-1') as string) as raw",
     )
     # One task reads a row whole, so its lines are dealt out before the costly cleaning.
-    dealt = lines.repartition(shuffle_tasks(archive.sparkSession), "source", "block")
-    return Delivery(named.select(*FILE_COLUMNS), dealt)
+    return Delivery(named.select(*FILE_COLUMNS), lines.repartition("source", "block"))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> Inbox:

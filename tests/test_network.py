@@ -101,6 +101,21 @@ def test_flow_rank_equals_twenty_plain_iterations(spark, data_dir, duck):
     assert ranked == pytest.approx(scores, rel=1e-10)
 
 
+def test_flow_rank_with_a_salted_hub(spark, as_if_large):
+    legs = spark.range(1, 1_000).selectExpr(
+        "0L as account_rk",
+        "id as counter_account_rk",
+        "2 as amount",
+        "3 as rate",
+        "6 as amount_rub",
+    )
+    base = (0.15 + 0.85 * 0.999) / 1_000
+    expected = dict.fromkeys(range(1, 1_000), base + 0.85 / 1_000 / 999) | {0: base}
+    assert dict(
+        rows_of(network.flow_rank(legs, iterations=1))
+    ) == pytest.approx(expected, rel=1e-12)
+
+
 def test_circles_through_a_clearing_account(spark, as_if_large):
     spokes = [(jan(1), *ends) for n in range(1, 30_000) for ends in [(0, n), (n, 0)]]
     postings = transfers(
