@@ -1,5 +1,6 @@
 """The command line: ``python -m ledgerspark <command>``."""
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,7 +12,8 @@ from ledgerspark import schemas
 from ledgerspark.operators.runs import RUN_COLUMNS
 from ledgerspark.periods import Period, report_period
 from ledgerspark.plans import load, report
-from ledgerspark.plans.marts import Marts
+from ledgerspark.plans.controls import run_controls
+from ledgerspark.plans.marts import Marts, MissingDates
 from ledgerspark.plans.month_end import close_month
 from ledgerspark.queries.catalog import ready_made_queries
 from ledgerspark.session import build_session
@@ -21,8 +23,8 @@ from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import extracts, marts, postings, runs
 from ledgerspark.streaming.feeds import drain, read_feed
 
-# The exit status of a job that ran to its end but found faulty files.
-FAULTY_FILES = 3
+# The exit status of a job that ran to its end but found faults in the data.
+FAULTS_FOUND = 3
 
 _DETAIL_TABLES = {spec.name: spec for spec in schemas.DETAIL_TABLES}
 _PUBLISHED_TABLES = _DETAIL_TABLES | {
@@ -36,7 +38,7 @@ def _report_loads(results: Sequence[load.LoadResult]) -> int:
             f"{result.table}: {result.accepted_files} files loaded,"
             f" {result.rejected_files} rejected, {result.table_rows} rows in the table"
         )
-    return FAULTY_FILES if any(result.rejected_files for result in results) else 0
+    return FAULTS_FOUND if any(result.rejected_files for result in results) else 0
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> int:
@@ -51,7 +53,7 @@ def _check_keys(warehouse: Warehouse, args: Namespace) -> int:
     """Quarantine the extract rows with null or conflicting keys."""
     rows = load.quarantine_key_faults(warehouse, Inbox(warehouse.spark, args.inbox))
     print(f"{rows} rows in {warehouse.table(schemas.KEY_QUARANTINE).path}")
-    return FAULTY_FILES if rows else 0
+    return FAULTS_FOUND if rows else 0
 
 
 def _marts(warehouse: Warehouse, args: Namespace) -> None:
@@ -70,6 +72,14 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
     print(f"{report.fill_report(warehouse, args.report_date)} report lines")
 
 
+def _controls(warehouse: Warehouse, args: Namespace) -> int:
+    """Check a month's postings, dimensions and marts, and store the findings."""
+    findings = run_controls(warehouse, args.report_date)
+    for name, rows in findings.items():
+        print(f"{name}: {rows} findings")
+    return FAULTS_FOUND if any(findings.values()) else 0
+
+
 def _export(warehouse: Warehouse, args: Namespace) -> None:
     """Write Form 101 to a CSV file."""
     report.export_report(warehouse, args.file, args.report_date)
@@ -108,7 +118,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 
 def _month(args: Namespace) -> date:
     if args.report_date is None:
-        raise SystemExit(f"the {args.job} stream needs --report-date")
+        raise ValueError(f"the {args.job} stream needs --report-date")
     return args.report_date
 
 
@@ -194,6 +204,7 @@ def build_parser() -> ArgumentParser:
     option("--days-per-step", type=int, help="store the balances in parts of this many days")
 
     on_warehouse("close-day", _close_day)("--date", required=True, **day)
+    on_warehouse("controls", _controls)("--report-date", required=True, **report_date)
     on_warehouse("report", _report)("--report-date", required=True, **report_date)
 
     option = on_warehouse("export", _export)
@@ -237,4 +248,8 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
-    return args.run(build_session(args.master), args) or 0
+    try:
+        return args.run(build_session(args.master), args) or 0
+    except (MissingDates, ValueError) as refusal:
+        print(f"ledgerspark: {refusal}", file=sys.stderr)
+        return 1

@@ -30,7 +30,9 @@ _CENTURY = "20"
 
 
 def strip(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space. Most cells end in visible ASCII, which is far cheaper to check."""
+    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalize_header(name: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerspark.operators import form101
 from ledgerspark.operators.revisions import apply_edits
 from ledgerspark.operators.runs import EXPORT_FORM_101, FILL_FORM_101, IMPORT_FORM_101
-from ledgerspark.periods import report_period
+from ledgerspark.periods import Period, report_period
 from ledgerspark.plans.marts import read_dates
 from ledgerspark.schemas import BALANCE_MART, FORM_101, FORM_101_COPY, TURNOVER_MART
 from ledgerspark.sources.exchange import export_csv_file, import_csv, read_cells
@@ -15,17 +15,20 @@ from ledgerspark.sources.ledger import Ledger
 from ledgerspark.sources.warehouse import Warehouse
 
 
+def stored_sheet(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFrame:
+    """The period sheet from the stored marts, of whose balances it reads just two days."""
+    balances = read_dates(warehouse.table(BALANCE_MART), [period.opening_day, period.end])
+    turnover = read_dates(warehouse.table(TURNOVER_MART), period.days())
+    reported = form101.reported_accounts(ledger.accounts, period)
+    return form101.period_sheet(reported, form101.mart_totals(balances, turnover, period))
+
+
 def fill_report(warehouse: Warehouse, report_date: date, ledger: Ledger | None = None) -> int:
     """Replace the report of the month before ``report_date`` and return its number of lines."""
     ledger = ledger or warehouse.ledger
     with warehouse.log.step(FILL_FORM_101, "report date", [report_date]) as step:
         period = report_period(report_date)
-        balances = read_dates(warehouse.table(BALANCE_MART), [period.opening_day, period.end])
-        turnover = read_dates(warehouse.table(TURNOVER_MART), period.days())
-        sheet = form101.period_sheet(
-            form101.reported_accounts(ledger.accounts, period),
-            form101.mart_totals(balances, turnover, period),
-        )
+        sheet = stored_sheet(warehouse, ledger, period)
         report = form101.trial_balance(sheet, ledger.chart, period)
         return step.stored(warehouse.table(FORM_101).write_partition(report, period.start))
 

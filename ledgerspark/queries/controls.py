@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.analytics import controls
+from ledgerspark.plans.controls import CONTROL_PREFIX, run_controls
+from ledgerspark.plans.marts import Marts
 from ledgerspark.queries import shared_sql as sql
-from ledgerspark.queries.common import JANUARY, january_books
+from ledgerspark.queries.common import JANUARY, JANUARY_REPORT, january_books
+from ledgerspark.queries.dimensions import ACCOUNT_FAULTS_SQL, INTERVAL_FAULTS_SQL
+from ledgerspark.queries.reports import ROLL_FORWARD_BREAKS_SQL
 from ledgerspark.sources.ledger import Ledger
+from ledgerspark.sources.warehouse import Warehouse
 
 _SIDE_TOTALS = """
     cast(coalesce(sum(amount) filter (side = 'debet'), 0) as decimal(23,2)) as debet_amount,
@@ -152,3 +157,30 @@ REVERSAL_PAIRS_SQL = """
         and c.pair_no = d.pair_no
     where d.debet_account_rk < d.credit_account_rk
 """
+
+
+def month_end_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill January's marts, run the controls due before filing, and count their findings."""
+    warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
+    Marts(warehouse, ledger).refresh(JANUARY, seed=True)
+    names = run_controls(warehouse, JANUARY_REPORT, ledger)
+    logged = warehouse.log.runs(*[CONTROL_PREFIX + name for name in names])
+    return logged.selectExpr("dag_id", "status", "row_count as findings")
+
+
+_IN_JANUARY_ONLY = f"""
+    with ft_posting_f as (select * from all_postings where oper_date {sql.IN_JANUARY})
+"""
+CONTROL_FINDINGS_SQL = "with all_postings as (select * from ft_posting_f)" + " union all ".join(
+    f"select 'control_{name}' as dag_id, 'Success' as status, count(*) as findings from {rows}"
+    for name, rows in {
+        "unproven_days": f"({DAILY_PROOF_SQL})"
+        f" where oper_date {sql.IN_JANUARY} and (incomplete > 0 or unbalanced > 0)",
+        "unbooked_legs": f"({_IN_JANUARY_ONLY} select * from ({UNBOOKED_LEGS_SQL}))",
+        "unconverted_turnover": f"({UNCONVERTED_TURNOVER_SQL}) where oper_date {sql.IN_JANUARY}",
+        "snapshot_differences": f"({SNAPSHOT_RECONCILIATION_SQL}) where outcome != 'equal'",
+        "report_breaks": f"({ROLL_FORWARD_BREAKS_SQL})",
+        "interval_faults": f"({INTERVAL_FAULTS_SQL})",
+        "account_faults": f"({ACCOUNT_FAULTS_SQL})",
+    }.items()
+)

@@ -6,12 +6,11 @@ from ledgerspark.analytics import dimensions
 from ledgerspark.periods import Period
 from ledgerspark.queries import shared_sql as sql
 from ledgerspark.queries.common import BOTH_MONTHS, JANUARY
-from ledgerspark.schemas import ACCOUNTS, CHART, CURRENCIES, RATES
+from ledgerspark.schemas import ACCOUNTS, DIMENSIONS
 from ledgerspark.sources.exchange import export_csv, import_csv
 from ledgerspark.sources.ledger import Ledger
 from ledgerspark.sources.scratch import scratch_path
 
-_DIMENSIONS = (ACCOUNTS, CURRENCIES, RATES, CHART)
 _MART_DAYS = Period(BOTH_MONTHS.opening_day, BOTH_MONTHS.end)
 
 
@@ -108,13 +107,13 @@ ACCOUNT_TIMELINE_SQL = f"""
 def version_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reversed, overlapping and interrupted versions of all four dimensions."""
     ledger = Ledger.from_folder(spark, data_dir)
-    return dimensions.interval_faults({spec: ledger.read(spec) for spec in _DIMENSIONS})
+    return dimensions.interval_faults({spec: ledger.read(spec) for spec in DIMENSIONS})
 
 
 _ALL_VERSIONS = " union all ".join(
     f"select '{spec.name}' as table_name, cast({spec.entity} as text) as entity,"
     f" {spec.start} as valid_from, {spec.end} as valid_to from {spec.name}"
-    for spec in _DIMENSIONS
+    for spec in DIMENSIONS
 )
 INTERVAL_FAULTS_SQL = f"""
     with versions as ({_ALL_VERSIONS}),

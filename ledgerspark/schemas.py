@@ -142,7 +142,8 @@ CHART = Dimension(
     end="end_date",
 )
 
-KEYED_TABLES = (SNAPSHOTS, ACCOUNTS, CURRENCIES, RATES, CHART)
+DIMENSIONS = (ACCOUNTS, CURRENCIES, RATES, CHART)
+KEYED_TABLES = (SNAPSHOTS, *DIMENSIONS)
 DETAIL_TABLES = (POSTINGS, *KEYED_TABLES)
 
 TURNOVER_MART = TableSpec(

@@ -31,7 +31,7 @@ def test_month_end(spark, warehouse, inbox, database, tmp_path, capsys):
     status = run(
         "month-end", "--inbox", inbox, "--report-date", "2018-02-01", "--file", exported, "--seed"
     )
-    assert status == cli.FAULTY_FILES
+    assert status == cli.FAULTS_FOUND
     assert "md_currency_d: 0 files loaded, 1 rejected" in capsys.readouterr().out
 
     exported.write_text(exported.read_text().replace(";819.0000000000", ";820"))
@@ -40,6 +40,10 @@ def test_month_end(spark, warehouse, inbox, database, tmp_path, capsys):
     assert_same_rows(warehouse.table(FORM_101_COPY).read(), edited)
     assert_same_rows(warehouse.table(FORM_101).read(), golden.REPORT)
 
+    assert run("controls", "--report-date", "2018-02-01") == cli.FAULTS_FOUND
+    breaks = spark.read.parquet(f"{warehouse.root}/controls/report_breaks")
+    assert_same_rows(breaks.select("account_rk", "difference_rub"), [(4, -344), (6, -70)])
+
     assert run("publish", "--table", POSTINGS.name, "--url", database.url) == 0
     assert_same_rows(
         read_jdbc(spark, database, POSTINGS.name, split_by="oper_date"), golden.POSTINGS
@@ -70,6 +74,11 @@ def test_a_failed_stage_stops_the_later_ones(warehouse, tmp_path):
     assert_same_rows(warehouse.log.runs().select("status").distinct(), [("Error",)])
 
 
+def test_a_refused_job_says_why(warehouse, capsys):
+    assert cli.main(["report", "--warehouse", warehouse.root, "--report-date", "2018-02-01"]) == 1
+    assert "has not been filled for 2017-12-31" in capsys.readouterr().err
+
+
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
     output = str(tmp_path / "runs")
     assert cli.main(["query", "run_history", "--data", data_dir, "--output", output]) == 0

@@ -27,6 +27,7 @@ STATEMENTS = {
     controls.duplicate_postings: controls.REPEATED_POSTINGS_SQL,
     controls.late_posting_profile: controls.LATENESS_PROFILE_SQL,
     controls.missing_rate_exposure: controls.UNCONVERTED_TURNOVER_SQL,
+    controls.month_end_controls: controls.CONTROL_FINDINGS_SQL,
     controls.postings_without_account: controls.UNBOOKED_LEGS_SQL,
     controls.reversal_matching: controls.REVERSAL_PAIRS_SQL,
     controls.snapshot_reconciliation: controls.SNAPSHOT_RECONCILIATION_SQL,
