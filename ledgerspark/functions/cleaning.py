@@ -30,19 +30,30 @@ _CENTURY = "20"
 
 
 def strip(text: Column) -> Column:
-    """Remove outer white space. Most cells end in visible ASCII, which is far cheaper to check."""
-    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def normalize_header(name: Column) -> Column:
     return F.lower(strip(name))
 
 
+def _stripped_unless_empty(cell: Column) -> Column:
+    return F.when(cell != "", strip(cell))
+
+
+def _unless_null_word(text: Column, null_words: Sequence[str]) -> Column:
+    return F.when(~text.isin(*null_words), text)
+
+
 def clean_text(cell: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
     """Strip a cell. Empty cells and null words become null, but a blank cell becomes ''."""
-    text = strip(cell)
-    return F.when(~text.isin(*null_words) & (cell != ""), text)
+    return _unless_null_word(_stripped_unless_empty(cell), null_words)
+
+
+def clean_texts(cells: Column, null_words: Sequence[str] = NULL_WORDS) -> Column:
+    """``clean_text`` for an array. Two passes, because a lambda would strip each cell twice."""
+    stripped = F.transform(cells, _stripped_unless_empty)
+    return F.transform(stripped, lambda text: _unless_null_word(text, null_words))
 
 
 def _date_rewrite(formats: Sequence[str]) -> tuple[str, str]:

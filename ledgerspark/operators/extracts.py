@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.cleaning import clean_text, cleaning_rule, normalize_header, parse_as
+from ledgerspark.functions.cleaning import clean_texts, cleaning_rule, normalize_header, parse_as
 from ledgerspark.functions.delimited import (
     SEPARATOR,
     UTF_8,
@@ -78,7 +78,7 @@ class Extracts:
         positions = ", ".join(map(header_position, spec.columns))
 
         def to_row(records: DataFrame) -> DataFrame:
-            texts = F.transform(F.transform("layout", cell_at), lambda cell: clean_text(cell))
+            texts = clean_texts(F.transform("layout", cell_at))
             values = {
                 name: F.when(
                     F.expr(f"layout[{index}] >= 0"),

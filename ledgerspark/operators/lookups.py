@@ -1,8 +1,13 @@
-"""Finding the account version and the exchange rate that apply to a dated fact."""
+"""Finding the account version and the exchange rate that apply to a dated fact.
+
+A join on a key and a date range compares each fact with all intervals of its key. Where those can
+be many, they are also keyed by week, so that a fact meets at most seven.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +18,39 @@ from ledgerspark.operators.skew import join_on, skew_join
 from ledgerspark.operators.temporal import covers, effective_intervals
 from ledgerspark.periods import Period
 from ledgerspark.schemas import ACCOUNTS, RATE, RATES
-from ledgerspark.sources.scratch import checkpoint_counted
+from ledgerspark.sources.scratch import checkpoint_measured
+
+# An account with more intervals than this is looked up by week.
+LONG_HISTORY = 64
+
+# Days before and after these share the outermost weeks. They are looked up just as exactly, while
+# an interval without an end stays a bounded number of rows.
+_INDEXED_DAYS = Period(date(1990, 1, 1), date(2040, 1, 1))
+
+_BOUNDS = ("valid_from", "valid_to")
+
+
+def _week(day: str) -> str:
+    indexed = f"greatest(least({day}, date'{_INDEXED_DAYS.end}'), date'{_INDEXED_DAYS.start}')"
+    return f"unix_date({indexed}) div 7"
+
+
+_WEEKS = f"sequence({_week('valid_from')}, {_week('valid_to')})"
+
 
-# Rates are indexed by week between these dates. Earlier and later days share the outermost weeks,
-# so they are looked up just as exactly, while an open-ended rate stays a bounded number of rows.
-_INDEXED_WEEKS = Period(date(1990, 1, 1), date(2040, 1, 1))
+def _join_by_week(
+    facts: DataFrame, day: str, intervals: DataFrame, key: str, weekly_rows: int
+) -> DataFrame:
+    """Add the columns of the interval that covers each fact's day, if there is one."""
+    weekly = intervals.withColumn("_week", F.expr(f"explode({_WEEKS})"))
+    joined = skew_join(
+        facts.withColumn("_week", F.expr(_week(day))),
+        weekly.withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"}),
+        [key, "_week"],
+        weekly_rows,
+        condition=covers(day, "_from", "_to"),
+    )
+    return joined.drop("_week", "_from", "_to")
 
 
 def classify_accounts(accounts: DataFrame, rouble_codes: Sequence[str] = ROUBLE_CODES) -> DataFrame:
@@ -45,58 +78,70 @@ def attach_account(
     Such rows have no hot account. For single postings use ``AccountLookup``.
     """
     intervals = account_intervals(accounts, attributes, period)
-    joined = join_on(daily, intervals, ["account_rk"], condition=covers("on_date"))
-    return joined.drop("valid_from", "valid_to")
+    return join_on(daily, intervals, ["account_rk"], condition=covers("on_date")).drop(*_BOUNDS)
 
 
 @dataclass(frozen=True)
 class AccountLookup:
     """Account intervals, resolved and counted once, for joining to single postings."""
 
-    intervals: DataFrame
+    _flagged: DataFrame
     rows: int
+    _weekly_rows: int
 
     @classmethod
-    def build(
-        cls, accounts: DataFrame, attributes: Sequence[str], period: Period | None = None
-    ) -> "AccountLookup":
-        return cls.of(account_intervals(accounts, attributes, period))
+    def build(cls, accounts: DataFrame, attributes: Sequence[str]) -> Self:
+        return cls.of(account_intervals(accounts, attributes))
 
     @classmethod
-    def of(cls, intervals: DataFrame) -> "AccountLookup":
-        return cls(*checkpoint_counted(intervals))
+    def of(cls, intervals: DataFrame) -> Self:
+        is_long = F.expr(f"count(1) over (partition by account_rk) > {LONG_HISTORY}")
+        flagged, measured = checkpoint_measured(
+            intervals.withColumn("_is_long", is_long),
+            weekly_rows=F.expr(f"sum(if(_is_long, size({_WEEKS}), 0))"),
+        )
+        return cls(flagged, measured["rows"], measured["weekly_rows"] or 0)
+
+    @property
+    def intervals(self) -> DataFrame:
+        return self._flagged.drop("_is_long")
 
     def attach(
         self, facts: DataFrame, day: str = "oper_date", prefixes: Sequence[str] = ("",)
     ) -> DataFrame:
         """Add ``<prefix><attribute>`` of each ``<prefix>account_rk``, as on the fact's ``day``."""
-        bounds = ("valid_from", "valid_to")
+        attributes = self.intervals.drop("account_rk", *_BOUNDS).columns
         joined = facts
         for prefix in prefixes:
-            names = {name: prefix + name for name in self.intervals.columns if name not in bounds}
-            table, key = self.intervals.withColumnsRenamed(names), f"{prefix}account_rk"
-            joined = skew_join(joined, table, [key], self.rows, "left", covers(day), facts)
-            joined = joined.drop(*bounds)
+            key = f"{prefix}account_rk"
+            names = {name: prefix + name for name in ["account_rk", *attributes]}
+            short = self._flagged.where("not _is_long").drop("_is_long").withColumnsRenamed(names)
+            joined = skew_join(joined, short, [key], self.rows, condition=covers(day), origin=facts)
+            joined = joined.drop(*_BOUNDS)
+            if self._weekly_rows:
+                long = self._flagged.where("_is_long").selectExpr(
+                    f"account_rk as {key}", *_BOUNDS, f"struct({', '.join(attributes)}) as _long"
+                )
+                either = {names[name]: F.nvl(names[name], f"_long.{name}") for name in attributes}
+                joined = _join_by_week(joined, day, long, key, self._weekly_rows)
+                joined = joined.withColumns(either).drop("_long")
         return joined
 
 
-def _week(day: str) -> str:
-    indexed = f"greatest(least({day}, date'{_INDEXED_WEEKS.end}'), date'{_INDEXED_WEEKS.start}')"
-    return f"unix_date({indexed}) div 7"
-
-
 @dataclass(frozen=True)
 class RateLookup:
-    """Rate intervals by currency and week, so that a fact meets at most seven of them."""
+    """Rate intervals, resolved and counted once."""
 
-    intervals: DataFrame
-    rows: int
+    _intervals: DataFrame
+    _weekly_rows: int
 
     @classmethod
-    def build(cls, rates: DataFrame, period: Period | None = None) -> "RateLookup":
-        intervals = effective_intervals(rates, RATES, ["reduced_cource"], period)
-        weeks = F.expr(f"explode(sequence({_week('valid_from')}, {_week('valid_to')}))")
-        return cls(*checkpoint_counted(intervals.withColumn("_week", weeks)))
+    def build(cls, rates: DataFrame, period: Period | None = None) -> Self:
+        intervals, measured = checkpoint_measured(
+            effective_intervals(rates, RATES, ["reduced_cource"], period),
+            weekly_rows=F.expr(f"sum(size({_WEEKS}))"),
+        )
+        return cls(intervals, measured["weekly_rows"] or 0)
 
     def attach(self, facts: DataFrame, day: str, prefix: str = "") -> DataFrame:
         """Add the rate of ``<prefix>currency_rk`` on that day.
@@ -105,14 +150,9 @@ class RateLookup:
         which is 1 without a quote. An expired rate is not carried forward.
         """
         currency, quote = f"{prefix}currency_rk", f"{prefix}quote"
-        table = self.intervals.toDF(currency, "_from", "_to", quote, "_week")
-        facts = facts.withColumn("_week", F.expr(_week(day)))
-        in_force = covers(day, "_from", "_to")
-        return skew_join(
-            facts, table, [currency, "_week"], self.rows, condition=in_force
-        ).selectExpr(
-            "* except (_week, _from, _to)", f"nvl({quote}, cast(1 as {RATE})) as {prefix}rate"
-        )
+        intervals = self._intervals.toDF(currency, *_BOUNDS, quote)
+        quoted = _join_by_week(facts, day, intervals, currency, self._weekly_rows)
+        return quoted.selectExpr("*", f"nvl({quote}, cast(1 as {RATE})) as {prefix}rate")
 
 
 def convert_currency(

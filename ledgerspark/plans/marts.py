@@ -5,7 +5,7 @@ can be repeated. A range of dates is one Spark plan, not a loop over its days.
 """
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from ledgerspark.operators.turnover import account_turnover
 from ledgerspark.periods import ONE_DAY, Period, in_period
 from ledgerspark.schemas import BALANCE_MART, TURNOVER_MART
 from ledgerspark.sources.ledger import Ledger
+from ledgerspark.sources.runlog import Step
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
 
@@ -86,7 +87,7 @@ class Marts:
 
     def resume(self, period: Period, seed: bool = False, days_per_step: int | None = None) -> None:
         """Complete an interrupted ``refresh`` from what the log says, keeping the finished days."""
-        finished = self._finished_runs(period)
+        finished = self._finished_runs()
         unfinished = [day for day in period.days() if (FILL_TURNOVER, day) not in finished]
         if unfinished:
             self.fill_turnover(unfinished)
@@ -94,15 +95,17 @@ class Marts:
             self.seed_balances(period.opening_day)
             unfinished.append(period.start)
 
-        # A day's balances also need redoing if they are older than what they are computed from.
-        previous = finished.get((FILL_BALANCES, period.opening_day))
-        for day in period.days():
+        def is_current(day: date) -> bool:
+            """Whether a day's balances are finished and not older than what they build on."""
             started = finished.get((FILL_BALANCES, day))
-            inputs = (previous, finished.get((FILL_TURNOVER, day)))
-            if day in unfinished or not started or any(at and at > started for at in inputs):
-                self._roll_forward(Period(day, period.end), days_per_step)
-                return
-            previous = started
+            inputs = [(FILL_TURNOVER, day), (FILL_BALANCES, day - ONE_DAY)]
+            return started is not None and all(
+                finished.get(run, started) <= started for run in inputs
+            )
+
+        days = self._with_later_days(period).days()
+        if due := [day for day in days if day in unfinished or not is_current(day)]:
+            self._roll_forward(Period(due[0], days[-1]), days_per_step)
 
     def restate(self, new_postings: DataFrame, period: Period) -> list[date]:
         """Bring the marts up to date with back-dated postings that the ledger now includes.
@@ -119,13 +122,10 @@ class Marts:
 
     def control_totals(self) -> DataFrame:
         """Per mart and logged date: the latest ``status``, the ``row_count`` and ``total_rub``."""
-        rows = (
-            self.turnover.read()
-            .selectExpr(f"'{FILL_TURNOVER}' as dag_id", "on_date", "debet_amount_rub as amount")
-            .union(
-                self.balances.read().selectExpr(f"'{FILL_BALANCES}'", "on_date", "balance_out_rub")
-            )
-        )
+        turnover, balances = self.turnover.read(), self.balances.read()
+        rows = turnover.selectExpr(
+            f"'{FILL_TURNOVER}' as dag_id", "on_date", "debet_amount_rub as amount"
+        ).union(balances.selectExpr(f"'{FILL_BALANCES}'", "on_date", "balance_out_rub"))
         totals = rows.groupBy("dag_id", "on_date").agg(
             F.expr("count(1) as row_count"), F.expr("sum(amount) as total_rub")
         )
@@ -141,21 +141,23 @@ class Marts:
             )
         )
 
-    def _roll_forward(self, period: Period, days_per_step: int | None = None) -> None:
-        """Fill a period's balances and the stored days right after it, which build on them."""
+    def _with_later_days(self, period: Period) -> Period:
+        """The period and the stored days right after it, whose balances build on it."""
         stored, end = self.balances.partitions(), period.end
         while str(end + ONE_DAY) in stored:
             end += ONE_DAY
-        whole = Period(period.start, end)
+        return Period(period.start, end)
+
+    def _roll_forward(self, period: Period, days_per_step: int | None = None) -> None:
+        whole = self._with_later_days(period)
         for step in whole.steps(days_per_step) if days_per_step else [whole]:
             self.fill_balances(step)
 
-    def _finished_runs(self, period: Period) -> dict:
+    def _finished_runs(self) -> dict[tuple[str, date], datetime]:
         """When the last run of each mart and date started, if it succeeded: two rows per day."""
         latest = self.log.latest_by_date(FILL_TURNOVER, FILL_BALANCES)
-        runs = in_period(latest, "on_date", Period(period.opening_day, period.end))
-        succeeded = runs.where(F.col("status") == SUCCESS).collect()
+        succeeded = latest.where(F.col("status") == SUCCESS).collect()
         return {(run.dag_id, run.on_date): run.start_ts for run in succeeded}
 
-    def _step(self, process: str, days: Collection[date]):
+    def _step(self, process: str, days: Collection[date]) -> Step:
         return self.log.step(process, "business day", days)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -87,17 +88,19 @@ class Inbox:
         listing = self.spark.read.load(self.folder, "binaryFile", pathGlobFilter="*.csv")
         # A scan has no row for a file of zero bytes, but that file must be reported too.
         names = sorted(path.rsplit("/", 1)[-1] for path in listing.inputFiles())
-        numbered = self.spark.createDataFrame(
-            list(enumerate(names, start=1)), "file_id bigint, source string"
+        listed = self.spark.createDataFrame(
+            [
+                (name, number, unquote(name), next(filter(name.startswith, _TABLE_NAMES), None))
+                for number, name in enumerate(names, start=1)
+            ],
+            "source string, file_id bigint, file_name string, table_name string",
         )
         since_epoch = "unix_millis(modificationTime) * interval 1 millisecond"
         times = listing.selectExpr(
             "_metadata.file_name as source",
             f"timestamp_ntz'1970-01-01' + {since_epoch} as received_at",
         )
-        table = F.regexp_substr("source", F.lit(f"^({'|'.join(_TABLE_NAMES)})"))
-        described = numbered.withColumns({"file_name": F.col("source"), "table_name": table})
-        return described.join(times, "source", "left").select(*FILE_COLUMNS)
+        return listed.join(times, "source", "left").select(*FILE_COLUMNS)
 
 
 def _is_named_in(wanted: DataFrame) -> str:

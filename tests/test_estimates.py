@@ -22,7 +22,7 @@ from tests.support.frames import assert_same_rows, frame, jan, rows_of
 
 @pytest.fixture(scope="module")
 def larger_dir(test_data):
-    """Enough postings to judge a model on."""
+    """Enough postings to measure a model on."""
     return str(test_data / "sf0.01")
 
 
