@@ -1,6 +1,6 @@
 """Models of how accounts behave, learned from their postings."""
 
-from math import log2, sqrt
+from math import log, log2, sqrt
 from statistics import median
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +16,9 @@ from ledgerspark.periods import Period, in_period
 from ledgerspark.schemas import ACCOUNTS
 from ledgerspark.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 
+# Weekdays are told apart by their number of postings, in steps of this factor.
+_VOLUME_STEP = 1.5
+
 SEGMENT_FEATURES = ("log_debits", "log_credits", "log_size")
 _CELLS_PER_DEVIATION = 32
 _GRID_PARTITIONS = 8
@@ -26,12 +29,13 @@ HELD_OUT_EVERY = 5
 
 
 def _weekday_classes(daily: DataFrame, training: Period) -> list[int]:
-    """For each weekday, Monday first, how many doublings busier it is than the median one."""
-    counted = in_period(daily, "on_date", training).groupBy(F.weekday("on_date")).sum("legs")
-    legs = dict(counted.collect())
-    weekdays = [day.weekday() for day in training.days()]
-    volumes = [(legs.get(weekday, 0) + 1) / max(weekdays.count(weekday), 1) for weekday in range(7)]
-    return [round(log2(volume / median(volumes))) for volume in volumes]
+    """For each weekday, Monday first, by how many steps it is busier than the median one."""
+    legs = dict(in_period(daily, "on_date", training).groupBy("on_date").sum("legs").collect())
+    volumes = [
+        1 + median([legs.get(day, 0) for day in training.days() if day.weekday() == weekday] or [0])
+        for weekday in range(7)
+    ]
+    return [round(log(volume / median(volumes), _VOLUME_STEP)) for volume in volumes]
 
 
 def forecast_turnover(debit_legs: DataFrame, training: Period, horizon: Period) -> DataFrame:

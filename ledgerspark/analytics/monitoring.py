@@ -47,17 +47,15 @@ def daily_run_statistics(runs: DataFrame) -> DataFrame:
         order=(*group, "is_duration", "seconds"),
         totals={"rank": RunningTotal("here", group), "size": RunningTotal("announced", group)},
     )
-    counts = ("runs", "succeeded", "failed", "running")
-    percentiles = {"median_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
-    return ranked.groupBy(*group).agg(
-        *[F.max(name).alias(name) for name in counts],
-        *[
-            F.expr(
-                f"cast(min(if(rank * 100 >= size * {percent}, seconds, null)) as double) as {name}"
-            )
-            for name, percent in percentiles.items()
-        ],
-    )
+    counts = [
+        f"max({name}) filter (where not is_duration) as {name}"
+        for name in ("runs", "succeeded", "failed", "running")
+    ]
+    percentiles = [
+        f"double(min(seconds) filter (where rank * 100 >= size * {percent})) as {name}_seconds"
+        for name, percent in {"median": 50, "p95": 95, "max": 100}.items()
+    ]
+    return ranked.groupBy(*group).agg(*map(F.expr, counts + percentiles))
 
 
 def mart_date_states(events: DataFrame, period: Period) -> DataFrame:
@@ -118,7 +116,7 @@ def calculations_during_loads(runs: DataFrame) -> DataFrame:
     """The mart and report runs that overlapped a load, with the number of such loads.
 
     The loads that overlap a run are those begun before its end, less those ended by its start.
-    Both are running counts along one time line, so runs are never paired.
+    Each is a running count along a time line, so runs are never paired.
     """
     finished = runs.where("end_ts > start_ts").selectExpr(
         "struct(id, dag_id, start_ts, end_ts) as run",
@@ -126,7 +124,7 @@ def calculations_during_loads(runs: DataFrame) -> DataFrame:
         f"if(status = '{ERROR}', 1, 0) as failed",
     )
     relevant = finished.where(f"is_load or startswith(run.dag_id, '{CALCULATION_PREFIX}')")
-    # On the line +1 loads begin and calculations end; on the line -1 it is the other way round.
+    # Line +1 has the starts of loads and the ends of calculations, and line -1 the other two.
     # Ends sort before starts at the same instant, so that touching runs do not overlap.
     marks = relevant.selectExpr(
         "if(is_load, null, run) as run",

@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerspark import schemas
 from ledgerspark.operators.runs import RUN_COLUMNS
-from ledgerspark.periods import Period, report_period
+from ledgerspark.periods import Period
 from ledgerspark.plans import load, report
 from ledgerspark.plans.controls import run_controls
 from ledgerspark.plans.marts import Marts, MissingDates
@@ -31,6 +31,11 @@ _PUBLISHED_TABLES = _DETAIL_TABLES | {
     spec.name: spec for spec in (schemas.TURNOVER_MART, schemas.BALANCE_MART, schemas.FORM_101)
 }
 
+# What each streaming job reads.
+_FEEDS = dict.fromkeys(
+    ("turnover", "balances", "form-101", "distinct", "validation", "volume"), schemas.TIMED_POSTINGS
+) | {"snapshots": schemas.EXTRACT_ARCHIVE, "runs": schemas.LOG_EVENTS}
+
 
 def _report_loads(results: Sequence[load.LoadResult]) -> int:
     for result in results:
@@ -105,55 +110,31 @@ def _publish(warehouse: Warehouse, args: Namespace) -> None:
         write_jdbc(warehouse.table(spec).read(), database, target, args.mode, spec.key)
 
 
+def _stream_job(warehouse: Warehouse, args: Namespace) -> DataStreamWriter:
+    if args.job in ("balances", "form-101") and args.report_date is None:
+        raise ValueError(f"the {args.job} stream needs --report-date")
+    feed = read_feed(warehouse.spark, args.feed, _FEEDS[args.job].ddl, args.files_per_batch)
+    ledger, report_date = warehouse.ledger, args.report_date
+    jobs = {
+        "turnover": lambda: marts.live_turnover(feed, warehouse, ledger),
+        "balances": lambda: marts.live_balances(feed, warehouse, ledger, report_date),
+        "form-101": lambda: marts.live_form_101(feed, warehouse, ledger, report_date),
+        "distinct": lambda: postings.distinct_postings(feed, warehouse),
+        "validation": lambda: postings.validate_postings(feed, warehouse, ledger),
+        "volume": lambda: postings.monitor_volume(feed, warehouse, ledger),
+        "snapshots": lambda: extracts.live_upserts(feed, warehouse, schemas.SNAPSHOTS),
+        "runs": lambda: runs.live_run_history(feed, warehouse),
+    }
+    return jobs[args.job]()
+
+
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table current from a folder into which Parquet files are delivered."""
-    spec, job = _STREAMS[args.job]
-    feed = read_feed(warehouse.spark, args.feed, spec.ddl, args.files_per_batch)
-    writer = job(feed, warehouse, args)
+    job = _stream_job(warehouse, args)
     if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
+        job.trigger(processingTime=args.every).start().awaitTermination()
     else:
-        drain(writer)
-
-
-def _month(args: Namespace) -> date:
-    if args.report_date is None:
-        raise ValueError(f"the {args.job} stream needs --report-date")
-    return args.report_date
-
-
-_STREAMS = {
-    "turnover": (
-        schemas.TIMED_POSTINGS,
-        lambda feed, house, _: marts.live_turnover(feed, house, house.ledger),
-    ),
-    "balances": (
-        schemas.TIMED_POSTINGS,
-        lambda feed, house, args: marts.live_balances(
-            feed, house, house.ledger, report_period(_month(args))
-        ),
-    ),
-    "form-101": (
-        schemas.TIMED_POSTINGS,
-        lambda feed, house, args: marts.live_form_101(feed, house, house.ledger, _month(args)),
-    ),
-    "distinct": (
-        schemas.TIMED_POSTINGS, lambda feed, house, _: postings.distinct_postings(feed, house)
-    ),
-    "validation": (
-        schemas.TIMED_POSTINGS,
-        lambda feed, house, _: postings.validate_postings(feed, house, house.ledger),
-    ),
-    "volume": (
-        schemas.TIMED_POSTINGS,
-        lambda feed, house, _: postings.monitor_volume(feed, house, house.ledger),
-    ),
-    "snapshots": (
-        schemas.EXTRACT_ARCHIVE,
-        lambda feed, house, _: extracts.live_upserts(feed, house, schemas.SNAPSHOTS),
-    ),
-    "runs": (schemas.LOG_EVENTS, lambda feed, house, _: runs.live_run_history(feed, house)),
-}
+        drain(job)
 
 
 def _runs(warehouse: Warehouse, args: Namespace) -> None:
@@ -162,9 +143,15 @@ def _runs(warehouse: Warehouse, args: Namespace) -> None:
     latest.show(args.rows, truncate=80)
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
+def _list_queries(_: Namespace) -> None:
+    """List the ready-made queries and what they return."""
+    for name, query in sorted(ready_made_queries().items()):
+        print(f"{name}: {query.__doc__}")
+
+
+def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = ready_made_queries()[args.name](spark, args.data)
+    result = ready_made_queries()[args.name](build_session(args.master), args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -178,7 +165,9 @@ def build_parser() -> ArgumentParser:
 
     def on_warehouse(name: str, job: Callable[[Warehouse, Namespace], int | None]) -> Callable:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(run=lambda spark, args: job(Warehouse(spark, args.warehouse), args))
+        command.set_defaults(
+            run=lambda args: job(Warehouse(build_session(args.master), args.warehouse), args)
+        )
         command.add_argument("--warehouse", required=True, help="where the tables are kept")
         return command.add_argument
 
@@ -227,7 +216,7 @@ def build_parser() -> ArgumentParser:
     option("--mode", choices=MODES, default=RELOAD)
 
     option = on_warehouse("stream", _stream)
-    option("job", choices=_STREAMS)
+    option("job", choices=_FEEDS)
     option("--feed", required=True, help="the folder to watch")
     option("--report-date", **report_date)
     option("--files-per-batch", type=int)
@@ -235,11 +224,11 @@ def build_parser() -> ArgumentParser:
 
     on_warehouse("runs", _runs)("--rows", **rows)
 
+    commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(run=_list_queries)
+
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     query.set_defaults(run=_query)
-    query.add_argument(
-        "name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s"
-    )
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see: queries")
     query.add_argument("--data", required=True, help="a folder of <table>.parquet")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
     query.add_argument("--rows", **rows)
@@ -249,7 +238,7 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     try:
-        return args.run(build_session(args.master), args) or 0
+        return args.run(args) or 0
     except (MissingDates, ValueError) as refusal:
         print(f"ledgerspark: {refusal}", file=sys.stderr)
         return 1

@@ -17,7 +17,7 @@ from ledgerspark.functions.accounting import signed_movement
 from ledgerspark.functions.money import exact
 from ledgerspark.operators.lookups import RateLookup, account_intervals, convert_currency
 from ledgerspark.operators.temporal import expand_days, mark_runs
-from ledgerspark.periods import Period, in_period
+from ledgerspark.periods import ONE_DAY, Period, in_period
 from ledgerspark.schemas import BALANCE_MART, TOTAL, TURNOVER_MART
 
 
@@ -30,8 +30,7 @@ def opening_balance(snapshots: DataFrame, rates: RateLookup, day: date) -> DataF
 
 def previous_balance(balances: DataFrame, day: date) -> DataFrame:
     """The balances of exactly the day before, brought forward to ``day`` as ``balance_in``."""
-    before = Period.single(Period.single(day).opening_day)
-    return in_period(balances, "on_date", before).selectExpr(
+    return in_period(balances, "on_date", Period.single(day - ONE_DAY)).selectExpr(
         "date_add(on_date, 1) as on_date",
         "account_rk",
         "balance_out as balance_in",

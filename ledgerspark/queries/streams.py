@@ -32,7 +32,7 @@ def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         ledger.postings,
         "entered_at",
-        lambda feed: marts.live_balances(feed, warehouse, ledger, JANUARY),
+        lambda feed: marts.live_balances(feed, warehouse, ledger, JANUARY_REPORT),
     )
     return warehouse.table(marts.for_period(marts.LIVE_BALANCES, JANUARY)).read().drop(BATCH_ID)
 

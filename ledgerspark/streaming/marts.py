@@ -104,14 +104,15 @@ def _live_totals(
 
 
 def live_balances(
-    feed: DataFrame, warehouse: Warehouse, ledger: Ledger, period: Period
+    feed: DataFrame, warehouse: Warehouse, ledger: Ledger, report_date: date
 ) -> DataStreamWriter:
-    """Maintain the period's ``LIVE_BALANCES``: where each account will stand on its last day."""
+    """Maintain the month's ``LIVE_BALANCES``: where each account will stand on its last day."""
 
     def closing(_: DataFrame, totals: DataFrame) -> DataFrame:
         return totals.where("balance_out is not null")
 
-    return _live_totals(feed, warehouse, Books(ledger, period), LIVE_BALANCES, closing)
+    books = Books(ledger, report_period(report_date))
+    return _live_totals(feed, warehouse, books, LIVE_BALANCES, closing)
 
 
 def live_form_101(

@@ -63,6 +63,6 @@ def accumulate(table: Table, changes: DataFrame, batch_id: int, dates: str = "gr
     figures = [name for name in spec.payload if name != BATCH_ID]
     added = changes.select(*spec.key, F.struct(*figures).alias("added"))
     merged = join_on(stored, added, spec.key, "full", null_safe=True)
-    table.replace_partitions(
-        merged.selectExpr(*spec.key, *map(combined, figures), f"{batch_id} as {BATCH_ID}")
-    )
+    lost_progress = f"raise_error('{spec.name} is ahead of the saved progress of its job')"
+    stamp = f"if({BATCH_ID} > {batch_id}, {lost_progress}, {batch_id}) as {BATCH_ID}"
+    table.replace_partitions(merged.selectExpr(*spec.key, *map(combined, figures), stamp))

@@ -79,6 +79,12 @@ def test_a_refused_job_says_why(warehouse, capsys):
     assert "has not been filled for 2017-12-31" in capsys.readouterr().err
 
 
+def test_every_query_says_what_it_returns(capsys):
+    assert cli.main(["queries"]) == 0
+    listing = capsys.readouterr().out.splitlines()
+    assert listing and all(line.endswith(".") for line in listing)
+
+
 def test_a_query_is_run_by_name(spark, data_dir, tmp_path):
     output = str(tmp_path / "runs")
     assert cli.main(["query", "run_history", "--data", data_dir, "--output", output]) == 0

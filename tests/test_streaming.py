@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from ledgerspark.operators.runs import RUN_COLUMNS
 from ledgerspark.periods import Period
@@ -85,6 +85,14 @@ def test_a_half_written_batch_is_completed(spark, warehouse):
     )
 
 
+def test_a_job_that_lost_its_progress_does_not_add_everything_again(spark, warehouse):
+    table = warehouse.table(marts.LIVE_TURNOVER)
+    batch = frame(spark, TURNOVER_MART, [(jan(1), 1, 5, 5, None, None)])
+    accumulate(table, batch, 7)
+    with pytest.raises(PySparkException, match="ahead of the saved progress"):
+        accumulate(table, batch, 0)
+
+
 def test_distinct_postings(warehouse, run_with_crash):
     nulls = (None,) * 5
     deliveries = [
