@@ -107,13 +107,17 @@ def read_extracts(delivery: Delivery, separator: str = SEPARATOR) -> Extracts:
     Only files in which some line leaves a quote open take a second pass, which joins their lines.
     """
     inspected = _inspect(delivery.files, delivery.lines, separator, "left")
-    files, found = checkpoint_measured(inspected, wrapped=F.count_if("open_quote"))
+    files, found = checkpoint_measured(
+        inspected,
+        wrapped=F.count_if("open_quote"),
+        longest=F.expr("max(if(open_quote, records, 0))"),
+    )
     records = delivery.lines
     if found["wrapped"]:
         wrapped = files.where("open_quote").select("source")
         wrapped_lines = skew_join(records, wrapped, ["source"], found["wrapped"], "semi")
         plain_lines = skew_join(records, wrapped, ["source"], found["wrapped"], "anti")
-        joined = checkpoint(join_wrapped_lines(wrapped_lines, separator))
+        joined = checkpoint(join_wrapped_lines(wrapped_lines, separator, found["longest"]))
         revised = _inspect(delivery.files, joined, separator, "inner")
         unrevised = files.join(joined.select("source").distinct(), "source", "anti")
         files = checkpoint(unrevised.unionByName(revised))

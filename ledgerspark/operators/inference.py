@@ -13,99 +13,99 @@ from ledgerspark.functions import cleaning
 from ledgerspark.operators.extracts import Extracts, cell_at
 from ledgerspark.sources.scratch import checkpoint
 
-_KIND = """case
-    when contains(column_name, 'date') or contains(column_name, 'dt') then 'date'
+_IS_DATE = "(contains(column_name, 'date') or contains(column_name, 'dt'))"
+
+_KIND = f"""case
+    when {_IS_DATE} then 'date'
     when has_text then 'text'
     when has_fraction then 'fraction'
     when has_gap_or_point then 'whole_text'
     else 'integer'
 end"""
 
-_READING = """case
-    when kind in ('date', 'text') then kind
-    when kind = 'whole_text' then if(contains(column_name, 'code'), 'code', 'whole')
-    else 'number'
-end"""
-
-# How the cells of a column can be read. Every result is text, or null.
-_READINGS = {
-    "text": lambda text: text,
-    "date": lambda text: cleaning.parse_date(text).cast("string"),
-    "whole": cleaning.whole_number_text,
-    "code": lambda text: cleaning.pad_code(cleaning.whole_number_text(text)),
-    "number": cleaning.number_text,
-}
-
 
 def _text_at(position: Column) -> Column:
     return F.nullif(cleaning.clean_text(cell_at(position)), F.lit(""))
 
 
-def _summarize(extracts: Extracts) -> DataFrame:
-    """One row per column with its ``kind``, its ``reading`` and a summary of every reading.
+def _date_text(text: Column) -> Column:
+    return cleaning.parse_date(text).cast("string")
+
 
-    The kind is known only when a whole column has been seen, so one pass covers all of them.
+def _restored_digits(text: Column, column_name: Column) -> Column:
+    digits = cleaning.whole_number_text(text)
+    return F.when(column_name.contains("code"), cleaning.pad_code(digits)).otherwise(digits)
+
+
+def _profile_columns(extracts: Extracts) -> DataFrame:
+    """One row per column with its ``kind``, and its range both as written and as restored digits.
+
+    The kind is known only when a whole column has been seen, so one pass covers both.
     """
+    value = F.col("value")
 
     def to_values(records: DataFrame) -> DataFrame:
-        cells = records.selectExpr("*", "explode(sequence(0, layout - 1)) as position")
-        return cells.withColumn("value", _text_at(F.col("position")))
+        return (
+            records.selectExpr("*", "posexplode(layout) as (position, column_name)")
+            .withColumn("value", _text_at(F.col("position")))
+            .withColumn("value", F.when(F.expr(_IS_DATE), _date_text(value)).otherwise(value))
+        )
 
-    value = F.col("value")
     is_text = ~value.rlike(cleaning.NUMBER) | value.rlike(r"\A[+-]?\d{19}")
-    summaries = [
-        f"struct(sum(if({name} is null, copies, 0)) as null_cells,"
-        f" min({name}) as min_text, max({name}) as max_text) as as_{name}"
-        for name in _READINGS
-    ]
-    columns = (
-        extracts.distinct_rows(extracts.readable, F.size("header"), to_values)
-        .withColumns({name: read(value) for name, read in _READINGS.items()})
-        .groupBy("file_id", "position")
+    return (
+        extracts.distinct_rows(extracts.readable, F.col("header"), to_values)
+        .withColumn("digits", _restored_digits(value, F.col("column_name")))
+        .groupBy("file_id", "position", "column_name")
         .agg(
             F.bool_or(is_text).alias("has_text"),
             F.bool_or(~value.rlike(cleaning.WHOLE_NUMBER)).alias("has_fraction"),
-            F.bool_or(value.isNull() | value.contains(".")).alias("has_gap_or_point"),
-            *map(F.expr, summaries),
+            F.expr("bool_or(value is null or contains(value, '.')) as has_gap_or_point"),
+            F.expr("sum(if(value is null, copies, 0)) as gaps"),
+            F.expr("array(min(value), max(value)) as written_range"),
+            F.expr("array(min(digits), max(digits)) as restored_range"),
         )
-    )
-    names = extracts.readable.selectExpr("file_id", "posexplode(header) as (position, column_name)")
-    return (
-        columns.join(names, ["file_id", "position"])
         .withColumn("kind", F.expr(_KIND))
-        .withColumn("reading", F.expr(_READING))
     )
 
 
 def infer_columns(extracts: Extracts) -> DataFrame:
     """Each column's kind, its nulls after cleaning and, unless it is numeric, its range."""
-    summary = """case reading
-        when 'text' then as_text
-        when 'date' then as_date
-        when 'whole' then as_whole
-        when 'code' then as_code
-        else struct(as_text.null_cells as null_cells, null as min_text, null as max_text)
+    extremes = """case
+        when kind in ('date', 'text') then written_range
+        when kind = 'whole_text' then restored_range
     end"""
-    summarized = _summarize(extracts).withColumn("summary", F.expr(summary))
-    return summarized.select("file_id", "column_name", "kind", "summary.*")
+    return _profile_columns(extracts).selectExpr(
+        "file_id",
+        "column_name",
+        "kind",
+        "if(kind = 'whole_text', 0, gaps) as null_cells",
+        f"({extremes})[0] as min_text",
+        f"({extremes})[1] as max_text",
+    )
+
+
+def _cleaned_entry(column: Column, text: Column) -> Column:
+    value = (
+        F.when(column.kind == "text", text)
+        .when(column.kind == "date", _date_text(text))
+        .when(column.kind == "whole_text", _restored_digits(text, column.column_name))
+        .otherwise(cleaning.number_text(text))
+    )
+    return F.struct(column.column_name, value)
 
 
 def clean_undeclared(extracts: Extracts) -> DataFrame:
     """Each file's distinct cleaned rows, as a ``record`` from names to text, and their copies."""
     columns = (
-        _summarize(extracts)
+        _profile_columns(extracts)
         .groupBy("file_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, column_name, reading))) as columns"))
+        .agg(F.expr("sort_array(collect_list(struct(position, column_name, kind))) as columns"))
     )
     files = checkpoint(extracts.readable.join(columns, "file_id"))
 
-    def entry(column: Column, text: Column) -> Column:
-        values = [F.when(column.reading == name, read(text)) for name, read in _READINGS.items()]
-        return F.struct(column.column_name, F.coalesce(*values))
-
     def to_row(records: DataFrame) -> DataFrame:
         texts = F.transform("layout.position", _text_at)
-        return records.withColumn("record", F.zip_with("layout", texts, entry))
+        return records.withColumn("record", F.zip_with("layout", texts, _cleaned_entry))
 
     rows = extracts.distinct_rows(files, F.col("columns"), to_row)
     return rows.withColumn("record", F.map_from_entries("record"))

@@ -1,17 +1,45 @@
 """Joining lines into records where a quoted cell holds a line break.
 
-Whether a line starts inside a quote depends on all the lines before it. To keep a large file spread
-over many tasks, each block of lines is evaluated for both possible starting states. The blocks'
-outcomes, one row each, then settle which state every block really starts in.
+Whether a line starts inside a quote depends on all the lines before it. A short file is one window.
+To keep a long one spread over many tasks, each block of its lines is evaluated for both possible
+starting states. The blocks' outcomes, one row each, then settle how every block really starts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from ledgerspark.functions.delimited import leaves_quote_open
 from ledgerspark.sources.scratch import checkpoint
 
+SHORT_FILE_LINES = 50_000
+
+
+def join_wrapped_lines(lines: DataFrame, separator: str, longest_file: int) -> DataFrame:
+    """The lines of a ``Delivery`` merged into whole records, with the same columns.
+
+    Files whose last quote never closes are left out, for their whole rest would be one record.
+    """
+    raw = F.col("raw")
+    steps = lines.withColumns(
+        {
+            "opens": leaves_quote_open(raw, separator),
+            "keeps_open": leaves_quote_open(F.concat(F.lit('"'), raw), separator),
+        }
+    )
+    number = _number_by_file if longest_file <= SHORT_FILE_LINES else _number_by_block
+    return (
+        number(steps)
+        .groupBy("source", "record_no")
+        .agg(F.expr("sort_array(collect_list(struct(block, line_no, raw))) as parts"))
+        .selectExpr(
+            "source",
+            "parts[0].block as block",
+            "parts[0].line_no as line_no",
+            r"concat_ws('\n', parts.raw) as raw",
+        )
+    )
+
 
 def _chain_states(steps: DataFrame, window: WindowSpec) -> DataFrame:
     """Turn each step's own effect into that of all the window's steps up to and including it.
@@ -20,23 +48,38 @@ def _chain_states(steps: DataFrame, window: WindowSpec) -> DataFrame:
     that one is if one was. A step thus keeps the state, flips it or forces it, and the state is
     the last forced one, flipped as often as the steps since then say.
     """
-    opens, keeps_open, flipped = F.col("opens"), F.col("keeps_open"), F.col("flipped")
-    forced = F.last(F.when(opens == keeps_open, opens != flipped), True).over(window)
+    flips = F.expr("count_if(opens and not keeps_open)").over(window)
+    forced = F.expr("last(if(opens = keeps_open, opens != flipped, null), true)").over(window)
     return (
-        steps.withColumn("flipped", F.count_if(opens & ~keeps_open).over(window) % 2 == 1)
+        steps.withColumn("flipped", flips % 2 == 1)
         .withColumn("forced", forced)
-        .withColumns(
-            {
-                "opens": F.expr("coalesce(forced, false) != flipped"),
-                "keeps_open": F.expr("coalesce(forced, true) != flipped"),
-            }
+        .selectExpr(
+            "* except (opens, keeps_open, flipped, forced)",
+            "nvl(forced, false) != flipped as opens",
+            "nvl(forced, true) != flipped as keeps_open",
         )
-        .drop("flipped", "forced")
     )
 
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block, whether it ``starts_open`` and how many records end before it."""
+def _sum_before(amount: str, window: WindowSpec) -> Column:
+    return F.sum(F.expr(amount)).over(window) - F.expr(amount)
+
+
+def _closed_files(chained: DataFrame, in_file: WindowSpec) -> DataFrame:
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return chained.withColumn("ends_open", F.last("opens").over(whole_file)).where("not ends_open")
+
+
+def _number_by_file(steps: DataFrame) -> DataFrame:
+    in_file = Window.partitionBy("source").orderBy("block", "line_no")
+    lines = _closed_files(_chain_states(steps, in_file), in_file)
+    return lines.withColumn("record_no", _sum_before("if(opens, 0, 1)", in_file))
+
+
+def _number_by_block(steps: DataFrame) -> DataFrame:
+    in_block = Window.partitionBy("source", "block").orderBy("line_no")
+    lines = checkpoint(_chain_states(steps, in_block))
+
     in_file = Window.partitionBy("source").orderBy("block")
     blocks = lines.groupBy("source", "block").agg(
         F.expr("max_by(opens, line_no) as opens"),
@@ -44,42 +87,14 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         F.expr("count_if(not opens) as ends_if_closed"),
         F.expr("count_if(not keeps_open) as ends_if_open"),
     )
-    ends = F.expr("if(starts_open, ends_if_open, ends_if_closed)")
-    return (
-        _chain_states(blocks, in_file)
+    ends = "if(starts_open, ends_if_open, ends_if_closed)"
+    starts = (
+        _closed_files(_chain_states(blocks, in_file), in_file)
         .withColumn("starts_open", F.lag("opens", 1, False).over(in_file))
-        .withColumn("records_before", F.sum(ends).over(in_file) - ends)
-        .withColumn("never_closed", F.max_by("opens", "block").over(Window.partitionBy("source")))
-        .where("not never_closed")
-        .select("source", "block", "starts_open", "records_before")
+        .withColumn("earlier", _sum_before(ends, in_file))
+        .select("source", "block", "starts_open", "earlier")
     )
 
-
-def join_wrapped_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """The lines of a ``Delivery`` merged into whole records, with the same columns.
-
-    Files whose last quote never closes are left out, for their whole rest would be one record.
-    """
-    raw = F.col("raw")
-    in_block = Window.partitionBy("source", "block").orderBy("line_no")
-    steps = lines.withColumns(
-        {
-            "opens": leaves_quote_open(raw, separator),
-            "keeps_open": leaves_quote_open(F.concat(F.lit('"'), raw), separator),
-        }
-    )
-    chained = checkpoint(_chain_states(steps, in_block))
-    ends_record = F.expr("if(if(starts_open, keeps_open, opens), 0, 1)")
-    record_no = F.col("records_before") + F.sum(ends_record).over(in_block) - ends_record
-    return (
-        chained.join(_block_starts(chained), ["source", "block"])
-        .withColumn("record_no", record_no)
-        .groupBy("source", "record_no")
-        .agg(F.expr("sort_array(collect_list(struct(block, line_no, raw))) as parts"))
-        .selectExpr(
-            "source",
-            "parts[0].block as block",
-            "parts[0].line_no as line_no",
-            r"concat_ws('\n', parts.raw) as raw",
-        )
-    )
+    in_this_block = _sum_before("if(if(starts_open, keeps_open, opens), 0, 1)", in_block)
+    placed = lines.join(starts, ["source", "block"])
+    return placed.withColumn("record_no", F.col("earlier") + in_this_block)

@@ -18,6 +18,11 @@ from tests.support.frames import assert_same_rows, frame, jan, rows_of, settings
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
 
 
+@pytest.fixture(params=[-1, 10**6], ids=["as_long_files", "as_short_files"])
+def either_numbering(request, monkeypatch):
+    monkeypatch.setattr("ledgerspark.operators.records.SHORT_FILE_LINES", request.param)
+
+
 def archive_rows(contents):
     return [
         (n, "x.csv", POSTINGS.name, datetime(2018, 3, 1), content)
@@ -43,6 +48,7 @@ def assert_read_like_the_model(extracts, rows):
     assert found
 
 
+@pytest.mark.usefixtures("either_numbering")
 @pytest.mark.parametrize("unpacked", [True, False])
 def test_random_bytes_are_read_like_the_model(spark, tmp_path, unpacked):
     rng = Random(3)
@@ -72,7 +78,8 @@ def test_random_bytes_are_read_like_the_model(spark, tmp_path, unpacked):
     assert_read_like_the_model(read_extracts(delivery), rows)
 
 
-def test_a_file_split_among_many_tasks_keeps_its_records(spark, tmp_path, as_if_large):
+@pytest.mark.usefixtures("either_numbering", "as_if_large")
+def test_a_file_split_among_many_tasks_keeps_its_records(spark, tmp_path):
     rng = Random(4)
     cells = ["1", 'a"b', '"x"', '"two\r\nlines"', '"""\n\n;"""', '"\n"\n']
     cells.append('"' + "long\n" * 90 + '"')
