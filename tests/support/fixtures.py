@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.driver.memory": "4g",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             **dict(pair.split("=", 1) for pair in os.getenv("TEST_SPARK_CONF", "").split()),
