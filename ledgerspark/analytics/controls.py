@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.money import minus, total
 from ledgerspark.operators.legs import Valuation
 from ledgerspark.operators.lookups import account_intervals, attach_account
-from ledgerspark.operators.skew import join_on
+from ledgerspark.operators.skew import expand_ranges, join_on
 from ledgerspark.operators.temporal import covers, effective_intervals
 from ledgerspark.operators.turnover import daily_totals
 from ledgerspark.periods import Period, in_period
 from ledgerspark.schemas import POSTINGS, RATES, TOTAL
-from ledgerspark.session import shuffle_tasks
-
-_PAIRS_PER_CHUNK = 10_000
 
 
 def _side_totals() -> list[Column]:
@@ -198,17 +195,10 @@ def match_reversals(postings: DataFrame) -> DataFrame:
         F.expr("min(if(low_debited, null, oper_date))").over(downwards).alias("low_credited_on"),
     ).where("first_no <= last_no and low_debited_on is not null and low_credited_on is not null")
 
-    # A long range is cut into chunks and dealt out before it is expanded to single pairs.
-    chunk_starts = F.expr(f"explode(sequence(first_no, last_no, {_PAIRS_PER_CHUNK}))")
-    chunk_end = f"least(last_no, first_no + {_PAIRS_PER_CHUNK - 1})"
-    return (
-        ranges.withColumn("first_no", chunk_starts)
-        .repartition(shuffle_tasks(postings.sparkSession), *mirror, "first_no")
-        .selectExpr(
-            *mirror,
-            f"explode(sequence(first_no, {chunk_end})) as pair_no",
-            "low_debited_on",
-            "low_credited_on",
-            "cast(abs(datediff(low_debited_on, low_credited_on)) as bigint) as days_apart",
-        )
+    return expand_ranges(ranges, "first_no", "last_no", "pair_no").selectExpr(
+        *mirror,
+        "pair_no",
+        "low_debited_on",
+        "low_credited_on",
+        "cast(abs(datediff(low_debited_on, low_credited_on)) as bigint) as days_apart",
     )

@@ -3,6 +3,7 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from datetime import date
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from ledgerspark.plans.month_end import close_month
 from ledgerspark.queries.catalog import ready_made_queries
 from ledgerspark.session import build_session
 from ledgerspark.sources.database import MODES, RELOAD, Database, write_jdbc
-from ledgerspark.sources.inbox import Inbox
+from ledgerspark.sources.inbox import USUAL_DIALECT, Inbox
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import extracts, marts, postings, runs
 from ledgerspark.streaming.feeds import drain, read_feed
@@ -37,6 +38,11 @@ _FEEDS = dict.fromkeys(
 ) | {"snapshots": schemas.EXTRACT_ARCHIVE, "runs": schemas.LOG_EVENTS}
 
 
+def _inbox(warehouse: Warehouse, args: Namespace) -> Inbox:
+    given = {name: value for name in asdict(USUAL_DIALECT) if (value := getattr(args, name))}
+    return Inbox(warehouse.spark, args.inbox, replace(USUAL_DIALECT, **given))
+
+
 def _report_loads(results: Sequence[load.LoadResult]) -> int:
     for result in results:
         print(
@@ -48,7 +54,7 @@ def _report_loads(results: Sequence[load.LoadResult]) -> int:
 
 def _load(warehouse: Warehouse, args: Namespace) -> int:
     """Load a folder of extracts into the detail tables."""
-    inbox = Inbox(warehouse.spark, args.inbox)
+    inbox = _inbox(warehouse, args)
     specs = [_DETAIL_TABLES[name] for name in args.table] if args.table else inbox.tables()
     job = load.load_new_extracts if args.resume else load.load_extracts
     return _report_loads(job(warehouse, inbox, specs))
@@ -56,7 +62,7 @@ def _load(warehouse: Warehouse, args: Namespace) -> int:
 
 def _check_keys(warehouse: Warehouse, args: Namespace) -> int:
     """Quarantine the extract rows with null or conflicting keys."""
-    rows = load.quarantine_key_faults(warehouse, Inbox(warehouse.spark, args.inbox))
+    rows = load.quarantine_key_faults(warehouse, _inbox(warehouse, args))
     print(f"{rows} rows in {warehouse.table(schemas.KEY_QUARANTINE).path}")
     return FAULTS_FOUND if rows else 0
 
@@ -97,7 +103,7 @@ def _import(warehouse: Warehouse, args: Namespace) -> None:
 
 def _month_end(warehouse: Warehouse, args: Namespace) -> int:
     """Run the whole chain from the extracts to the exported Form 101."""
-    inbox = Inbox(warehouse.spark, args.inbox)
+    inbox = _inbox(warehouse, args)
     return _report_loads(close_month(warehouse, inbox, args.report_date, args.file, args.seed))
 
 
@@ -158,6 +164,14 @@ def _query(args: Namespace) -> None:
         result.show(args.rows)
 
 
+def _add_inbox_options(option: Callable) -> None:
+    option("--inbox", required=True, help="a folder of <table>*.csv files")
+    option("--separator", help="the character between cells, if not ;")
+    option("--null-words", nargs="+", help="the texts that stand for a missing value")
+    option("--date-formats", nargs="+", help="such as d.M.yyyy or M/d/yy")
+    option("--keep-repeats", action="store_true", help="load equal postings as separate ones")
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ledgerspark", description="Bank ledger warehouse jobs on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -173,17 +187,16 @@ def build_parser() -> ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     report_date = day | {"help": "the first day of the month after the reported one"}
-    inbox = {"required": True, "help": "a folder of <table>*.csv files"}
     seed = {"action": "store_true", "help": "open from the snapshot of the day before"}
     resume = {"action": "store_true", "help": "skip what the log shows as finished"}
     rows = {"type": int, "default": 20, "help": "how many rows to show"}
 
     option = on_warehouse("load", _load)
-    option("--inbox", **inbox)
+    _add_inbox_options(option)
     option("--table", action="append", choices=_DETAIL_TABLES, help="default: all that have files")
     option("--resume", **resume)
 
-    on_warehouse("check-keys", _check_keys)("--inbox", **inbox)
+    _add_inbox_options(on_warehouse("check-keys", _check_keys))
 
     option = on_warehouse("marts", _marts)
     option("--start", required=True, **day)
@@ -203,7 +216,7 @@ def build_parser() -> ArgumentParser:
     on_warehouse("import", _import)("--file", required=True)
 
     option = on_warehouse("month-end", _month_end)
-    option("--inbox", **inbox)
+    _add_inbox_options(option)
     option("--report-date", required=True, **report_date)
     option("--file", required=True, help="the CSV file to export to")
     option("--seed", **seed)

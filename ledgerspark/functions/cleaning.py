@@ -65,6 +65,8 @@ def _date_rewrite(formats: Sequence[str]) -> tuple[str, str]:
     alternatives, groups = [], []
     for date_format in formats:
         parts = re.split(r"(yyyy|yy|M|d)", date_format)
+        if sorted(part[0] for part in parts if part in _DATE_FIELDS) != sorted("yMd"):
+            raise ValueError(f"{date_format} needs exactly one each of yyyy or yy, M and d")
         fields = "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts)
         alternatives.append(f"({_CENTURY}){fields}" if "yy" in parts else f"(){_CENTURY}{fields}")
         groups += ["y", *(part[0] for part in parts if part in _DATE_FIELDS)]
@@ -129,14 +131,14 @@ def cleaning_rule(column: str, sql_type: str) -> str:
     return "code" if column == "currency_code" else sql_type
 
 
-def parse_as(text: Column, rule: str) -> Column:
+def parse_as(text: Column, rule: str, date_formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Apply a cleaning rule to text that has been through ``clean_text``."""
     if rule == "string":
         return text
     if rule == "code":
         return parse_code(text)
     if rule == "date":
-        return parse_date(text)
+        return parse_date(text, date_formats)
     if rule in ("int", "bigint"):
         return parse_integer(text, rule)
     if rule.startswith("decimal"):

@@ -49,13 +49,13 @@ def _cell_pattern(separator: str) -> str:
     return f'"{_QUOTED_TEXT}"{rest}|(?!"){rest}'
 
 
-def leaves_quote_open(line: Column, separator: str = SEPARATOR) -> Column:
+def leaves_quote_open(line: Column, separator: str) -> Column:
     """Whether a line that begins a record ends in the middle of a quoted cell."""
     closed_cells = f"(?:(?:{_cell_pattern(separator)}){re.escape(separator)})*+"
     return line.contains('"') & line.rlike(rf'\A{closed_cells}"{_QUOTED_TEXT}\z')
 
 
-def split_cells(record: Column, separator: str = SEPARATOR) -> Column:
+def split_cells(record: Column, separator: str) -> Column:
     """The cells of a record, quoted ones still in their quotes."""
     cell = F.lit(f"({_cell_pattern(separator)}){re.escape(separator)}")
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(separator)), cell, 1)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.cleaning import clean_texts, cleaning_rule, normalize_header, parse_as
 from ledgerspark.functions.delimited import (
-    SEPARATOR,
     UTF_8,
     decode_record,
     first_fitting_encoding,
@@ -19,7 +18,7 @@ from ledgerspark.functions.delimited import (
 from ledgerspark.operators.records import join_wrapped_lines
 from ledgerspark.operators.skew import skew_join
 from ledgerspark.schemas import TableSpec
-from ledgerspark.sources.inbox import Delivery
+from ledgerspark.sources.inbox import Delivery, Dialect
 from ledgerspark.sources.scratch import checkpoint, checkpoint_measured
 
 _NOT_EMPTY = r"raw not in ('', '\r')"
@@ -36,7 +35,7 @@ class Extracts:
     files: DataFrame
     file_count: int
     records: DataFrame
-    separator: str
+    dialect: Dialect
 
     @property
     def readable(self) -> DataFrame:
@@ -59,7 +58,7 @@ class Extracts:
             skew_join(raw, details, ["source"], self.file_count, "inner")
             .withColumn("text", decode_record(F.col("raw"), F.col("encoding")))
             .select("file_id", "layout", "text", like_header.alias("like_header"))
-            .withColumn("cells", split_cells(F.col("text"), self.separator))
+            .withColumn("cells", split_cells(F.col("text"), self.dialect.separator))
         )
         rows = to_row(records).drop("text", "cells", "layout")
         # A split file has no stable line numbers. So the header is cleaned like any record and
@@ -77,15 +76,14 @@ class Extracts:
         """
         positions = ", ".join(map(header_position, spec.columns))
 
+        def typed(index: int, name: str) -> Column:
+            rule = cleaning_rule(name, spec.columns[name])
+            value = parse_as(F.expr(f"cells[{index}]"), rule, self.dialect.date_formats)
+            return F.when(F.expr(f"layout[{index}] >= 0"), value)
+
         def to_row(records: DataFrame) -> DataFrame:
-            texts = clean_texts(F.transform("layout", cell_at))
-            values = {
-                name: F.when(
-                    F.expr(f"layout[{index}] >= 0"),
-                    parse_as(F.expr(f"cells[{index}]"), cleaning_rule(name, kind)),
-                )
-                for index, (name, kind) in enumerate(spec.columns.items())
-            }
+            texts = clean_texts(F.transform("layout", cell_at), self.dialect.null_words)
+            values = {name: typed(index, name) for index, name in enumerate(spec.columns)}
             return records.withColumn("cells", texts).withColumns(values)
 
         return self.distinct_rows(files, F.expr(f"array({positions})"), to_row)
@@ -101,11 +99,12 @@ def cell_at(position: Column) -> Column:
     return unquote(F.nvl(F.get("cells", position), F.lit("")))
 
 
-def read_extracts(delivery: Delivery, separator: str = SEPARATOR) -> Extracts:
+def read_extracts(delivery: Delivery) -> Extracts:
     """Inspect every file of a delivery in one pass over its lines.
 
     Only files in which some line leaves a quote open take a second pass, which joins their lines.
     """
+    separator = delivery.dialect.separator
     inspected = _inspect(delivery.files, delivery.lines, separator, "left")
     files, found = checkpoint_measured(
         inspected,
@@ -122,7 +121,7 @@ def read_extracts(delivery: Delivery, separator: str = SEPARATOR) -> Extracts:
         unrevised = files.join(joined.select("source").distinct(), "source", "anti")
         files = checkpoint(unrevised.unionByName(revised))
         records = plain_lines.unionByName(joined)
-    return Extracts(files, found["rows"], records.where(_NOT_EMPTY), separator)
+    return Extracts(files, found["rows"], records.where(_NOT_EMPTY), delivery.dialect)
 
 
 def _inspect(files: DataFrame, records: DataFrame, separator: str, how: str) -> DataFrame:

@@ -6,11 +6,14 @@ Integers with gaps or decimal points are ``whole_text``: identifiers that went t
 spreadsheet. They are restored as digits, with 0 for a gap, and padded if the name has ``code``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import cleaning
 from ledgerspark.operators.extracts import Extracts, cell_at
+from ledgerspark.sources.inbox import Dialect
 from ledgerspark.sources.scratch import checkpoint
 
 _IS_DATE = "(contains(column_name, 'date') or contains(column_name, 'dt'))"
@@ -24,12 +27,12 @@ _KIND = f"""case
 end"""
 
 
-def _text_at(position: Column) -> Column:
-    return F.nullif(cleaning.clean_text(cell_at(position)), F.lit(""))
+def _text_at(dialect: Dialect, position: Column) -> Column:
+    return F.nullif(cleaning.clean_text(cell_at(position), dialect.null_words), F.lit(""))
 
 
-def _date_text(text: Column) -> Column:
-    return cleaning.parse_date(text).cast("string")
+def _date_text(dialect: Dialect, text: Column) -> Column:
+    return cleaning.parse_date(text, dialect.date_formats).cast("string")
 
 
 def _restored_digits(text: Column, column_name: Column) -> Column:
@@ -43,12 +46,13 @@ def _profile_columns(extracts: Extracts) -> DataFrame:
     The kind is known only when a whole column has been seen, so one pass covers both.
     """
     value = F.col("value")
+    as_date = _date_text(extracts.dialect, value)
 
     def to_values(records: DataFrame) -> DataFrame:
         return (
             records.selectExpr("*", "posexplode(layout) as (position, column_name)")
-            .withColumn("value", _text_at(F.col("position")))
-            .withColumn("value", F.when(F.expr(_IS_DATE), _date_text(value)).otherwise(value))
+            .withColumn("value", _text_at(extracts.dialect, F.col("position")))
+            .withColumn("value", F.when(F.expr(_IS_DATE), as_date).otherwise(value))
         )
 
     is_text = ~value.rlike(cleaning.NUMBER) | value.rlike(r"\A[+-]?\d{19}")
@@ -84,10 +88,10 @@ def infer_columns(extracts: Extracts) -> DataFrame:
     )
 
 
-def _cleaned_entry(column: Column, text: Column) -> Column:
+def _cleaned_entry(dialect: Dialect, column: Column, text: Column) -> Column:
     value = (
         F.when(column.kind == "text", text)
-        .when(column.kind == "date", _date_text(text))
+        .when(column.kind == "date", _date_text(dialect, text))
         .when(column.kind == "whole_text", _restored_digits(text, column.column_name))
         .otherwise(cleaning.number_text(text))
     )
@@ -104,8 +108,9 @@ def clean_undeclared(extracts: Extracts) -> DataFrame:
     files = checkpoint(extracts.readable.join(columns, "file_id"))
 
     def to_row(records: DataFrame) -> DataFrame:
-        texts = F.transform("layout.position", _text_at)
-        return records.withColumn("record", F.zip_with("layout", texts, _cleaned_entry))
+        texts = F.transform("layout.position", partial(_text_at, extracts.dialect))
+        entry = partial(_cleaned_entry, extracts.dialect)
+        return records.withColumn("record", F.zip_with("layout", texts, entry))
 
     rows = extracts.distinct_rows(files, F.col("columns"), to_row)
     return rows.withColumn("record", F.map_from_entries("record"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import cleaning
@@ -18,7 +18,7 @@ def describe_files(extracts: Extracts) -> DataFrame:
         "table_name",
         "encoding",
         readable.alias("readable"),
-        F.when(readable, F.array_join("header", extracts.separator)).alias("header"),
+        F.when(readable, F.array_join("header", extracts.dialect.separator)).alias("header"),
         F.when(readable, F.col("records")).alias("records"),
     )
 
@@ -37,15 +37,16 @@ def column_statistics(extracts: Extracts, specs: Sequence[TableSpec]) -> DataFra
     )
     layout = f"filter(array({candidates}), c -> c.table_name = table_name and c.position >= 0)"
 
+    def parsed(rule: str) -> Column:
+        value = cleaning.parse_as(F.col("value"), rule, extracts.dialect.date_formats)
+        return F.when(F.col("rule") == rule, value.cast("string"))
+
     def to_values(records: DataFrame) -> DataFrame:
-        by_rule = [
-            F.when(F.col("rule") == rule, cleaning.parse_as(F.col("value"), rule).cast("string"))
-            for rule in sorted({rule for _, _, rule in declared})
-        ]
+        by_rule = map(parsed, sorted({rule for _, _, rule in declared}))
         return (
             records.selectExpr("*", "inline(layout)")
             .withColumn("value", cell_at(F.col("position")))
-            .withColumn("value", cleaning.clean_text(F.col("value")))
+            .withColumn("value", cleaning.clean_text(F.col("value"), extracts.dialect.null_words))
             .withColumn("value", F.coalesce(*by_rule))
             .drop("rule", "position")
         )

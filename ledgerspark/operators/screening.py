@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.extracts import Extracts
-from ledgerspark.operators.skew import skew_join
+from ledgerspark.operators.skew import expand_ranges, skew_join
 from ledgerspark.operators.upsert import CONFLICT, NULL_KEY, check_keys, has_null_key
 from ledgerspark.schemas import TableSpec
 from ledgerspark.sources.inbox import FILE_COLUMNS
@@ -17,8 +17,8 @@ from ledgerspark.sources.scratch import checkpoint, checkpoint_counted, checkpoi
 class Screening:
     """The outcome of checking a table's files.
 
-    ``verdicts`` has each file's ``fault``, or else its ``row_count`` of distinct rows. ``rows``
-    are the rows of the accepted files, in the form that ``upsert`` takes as its source.
+    ``verdicts`` has each file's ``fault``, or else its ``row_count``. ``rows`` come from the
+    accepted files: the source for ``upsert``, or the whole new content of a keyless table.
     """
 
     verdicts: DataFrame
@@ -44,9 +44,9 @@ def _header_fault(spec: TableSpec) -> Column:
 
 
 def load_statistics(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per file, its ``row_count`` of distinct rows and the ``key_fault``, if it has one."""
+    """Per file, the ``row_count`` of the rows that it adds and the ``key_fault``, if it has one."""
     if not spec.key:
-        counts = rows.groupBy("file_id").agg(F.expr("count(1) as row_count"))
+        counts = rows.groupBy("file_id").agg(F.expr("sum(copies) as row_count"))
         return counts.withColumn("key_fault", F.lit(None).cast("string"))
     key_fault = f"""case
         when bool_or(problem = '{NULL_KEY}') then 'a row has a null key'
@@ -62,7 +62,9 @@ def load_statistics(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def screen(extracts: Extracts, spec: TableSpec) -> Screening:
     """Clean a table's files and check their headers and keys, before anything is written."""
     files = extracts.files.withColumn("fault", _header_fault(spec))
-    rows = checkpoint(extracts.typed_rows(files.where("fault is null"), spec).drop("copies"))
+    keep_repeats = extracts.dialect.keep_repeats
+    rows = extracts.typed_rows(files.where("fault is null"), spec)
+    rows = checkpoint(rows if keep_repeats else rows.withColumn("copies", F.lit(1)))
     verdicts, counts = checkpoint_measured(
         files.join(load_statistics(rows, spec), "file_id", "left").selectExpr(
             *FILE_COLUMNS,
@@ -72,15 +74,18 @@ def screen(extracts: Extracts, spec: TableSpec) -> Screening:
         ),
         rejected=F.count("fault"),
     )
-    accepted = verdicts.where("fault is null").selectExpr(
+    sound_files = verdicts.where("fault is null").selectExpr(
         "file_id",
         "received_at",
         *[f"array_contains(header, '{name}') as has_{name}" for name in spec.payload],
     )
-    accepted_rows = skew_join(rows, accepted, ["file_id"], counts["rows"], "inner")
-    return Screening(
-        verdicts, accepted_rows, counts["rows"] - counts["rejected"], counts["rejected"]
-    )
+    rows = skew_join(rows, sound_files, ["file_id"], counts["rows"], "inner")
+    accepted = counts["rows"] - counts["rejected"]
+    if not spec.key and keep_repeats:
+        rows = expand_ranges(rows.select(*spec.columns, "copies"), "1L", "copies", "copy_no")
+    elif not spec.key and accepted > 1:
+        rows = drop_exact_duplicates(rows, spec)
+    return Screening(verdicts, rows, accepted, counts["rejected"])
 
 
 def drop_exact_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -15,6 +15,8 @@ SALT = "_salt"
 # The most keys that count as hot, and the most parts that each is split into.
 MAX_SALTS = 1_000
 
+_CHUNK_ROWS = 10_000
+
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether a lookup table of this many narrow rows may be sent to every executor."""
@@ -93,3 +95,14 @@ def skew_join(
     salting = Salting.detect(facts if origin is None else origin, keys)
     joined = join_on(salting.spread(facts), salting.replicate(table), [*keys, SALT], how, condition)
     return joined.drop(SALT)
+
+
+def expand_ranges(ranges: DataFrame, first: str, last: str, number: str) -> DataFrame:
+    """Repeat each row for every ``number`` from ``first`` to ``last``.
+
+    A long range is cut into chunks and dealt out before it is expanded.
+    """
+    chunks = ranges.withColumn(number, F.expr(f"explode(sequence({first}, {last}, {_CHUNK_ROWS}))"))
+    dealt = chunks.repartition(shuffle_tasks(ranges.sparkSession), *chunks.columns)
+    chunk_end = f"least({last}, {number} + {_CHUNK_ROWS - 1})"
+    return dealt.withColumn(number, F.expr(f"explode(sequence({number}, {chunk_end}))"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.extracts import read_extracts
 from ledgerspark.operators.runs import ERROR, LOAD_PREFIX, SUCCESS
-from ledgerspark.operators.screening import Screening, drop_exact_duplicates, offending_rows, screen
+from ledgerspark.operators.screening import offending_rows, screen
 from ledgerspark.operators.upsert import upsert, with_arrivals
 from ledgerspark.schemas import DETAIL_TABLES, KEY_QUARANTINE, KEYED_TABLES, TableSpec
 from ledgerspark.session import run_together
@@ -63,7 +63,7 @@ def load_table(
         step.start_files(delivery.files.selectExpr(*_LOGGED_FILE, reading))
         screening = screen(read_extracts(delivery), spec)
         if screening.accepted or allow_no_files:
-            table_rows = _store(table, spec, screening)
+            table_rows = _store(table, spec, screening.rows)
         else:
             table_rows = table.read().count()
         step.finish_files(_outcomes(screening.verdicts))
@@ -81,12 +81,10 @@ def _outcomes(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _store(table: Table, spec: TableSpec, screening: Screening) -> int:
+def _store(table: Table, spec: TableSpec, rows: DataFrame) -> int:
     """Write the accepted rows in the table's own mode and return the table's new size."""
-    rows = screening.rows
     if not spec.key:
-        # The rows of a single file are distinct already.
-        return table.replace(drop_exact_duplicates(rows, spec) if screening.accepted > 1 else rows)
+        return table.replace(rows)
     stored, rows = table.read_touched(rows)
     written = table.replace_partitions(upsert(stored, rows, spec))
     return table.read().count() if spec.partition else written

@@ -1,7 +1,7 @@
 """Finding extract files and scanning their raw lines."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -12,6 +12,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.cleaning import DATE_FORMATS, NULL_WORDS
+from ledgerspark.functions.delimited import SEPARATOR
 from ledgerspark.schemas import DETAIL_TABLES, TableSpec
 from ledgerspark.session import shuffle_tasks
 from ledgerspark.sources import files
@@ -27,6 +29,22 @@ _BYTE_ORDER_MARK = "\xef\xbb\xbf"
 _LINES_PER_BLOCK = 2_000
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a sender writes its files.
+
+    ``keep_repeats`` says that equal postings are separate payments, not the same one sent twice.
+    """
+
+    separator: str = SEPARATOR
+    null_words: Sequence[str] = NULL_WORDS
+    date_formats: Sequence[str] = DATE_FORMATS
+    keep_repeats: bool = False
+
+
+USUAL_DIALECT = Dialect()
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Some extract files and their undecoded lines, linked by ``source``.
@@ -38,6 +56,7 @@ class Delivery:
 
     files: DataFrame
     lines: DataFrame
+    dialect: Dialect
 
 
 class Inbox:
@@ -47,9 +66,10 @@ class Inbox:
     names, unless the folder has a manifest that says otherwise, as ``unpack_archive`` leaves it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = USUAL_DIALECT):
         self.spark = spark
         self.folder = folder
+        self.dialect = dialect
 
     @cached_property
     def files(self) -> DataFrame:
@@ -83,7 +103,7 @@ class Inbox:
             "monotonically_increasing_id() as line_no",
             "value as raw",
         )
-        return Delivery(listed, lines)
+        return Delivery(listed, lines, self.dialect)
 
     def _list_files(self) -> DataFrame:
         listing = self.spark.read.load(self.folder, "binaryFile", pathGlobFilter="*.csv")
@@ -119,7 +139,7 @@ def _with_source(archive: DataFrame) -> DataFrame:
     return archive.withColumn("source", F.format_string("%s_%d.csv", table, "file_id"))
 
 
-def archived_delivery(archive: DataFrame) -> Delivery:
+def archived_delivery(archive: DataFrame, dialect: Dialect = USUAL_DIALECT) -> Delivery:
     """The files that a table holds as binary ``content``, one per row."""
     named = _with_source(archive)
     # Latin-1 maps bytes to characters one to one, so the lines can be cut without decoding them.
@@ -133,7 +153,7 @@ def archived_delivery(archive: DataFrame) -> Delivery:
     )
     # One task reads a row whole, so its lines are dealt out before the costly cleaning.
     dealt = lines.repartition(shuffle_tasks(archive.sparkSession), "source", "block")
-    return Delivery(named.select(*FILE_COLUMNS), dealt)
+    return Delivery(named.select(*FILE_COLUMNS), dealt, dialect)
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> Inbox:

@@ -132,4 +132,7 @@ class Table:
         return f"{self.path}/{self._partition}={value}"
 
     def _partition_values(self) -> Column:
-        return F.expr(f"collect_set(nvl(cast({self._partition} as string), '{NULL_PARTITION}'))")
+        """Aggregate rows to the text of their distinct partition values."""
+        values = f"cast(collect_set({self._partition}) as array<string>)"
+        null = f"if(count({self._partition}) < count(1), array('{NULL_PARTITION}'), array())"
+        return F.expr(f"concat({values}, {null})")

@@ -58,7 +58,7 @@ def accumulate(table: Table, changes: DataFrame, batch_id: int, dates: str = "gr
             both = f"{dates}({old}, {new})"
         else:
             both = f"coalesce(cast({plus(old, new)} as {spec.columns[name]}), {old}, {new})"
-        return f"if({BATCH_ID} >= {batch_id}, {old}, {both}) as {name}"
+        return f"if(added is null or {BATCH_ID} >= {batch_id}, {old}, {both}) as {name}"
 
     figures = [name for name in spec.payload if name != BATCH_ID]
     added = changes.select(*spec.key, F.struct(*figures).alias("added"))

@@ -46,6 +46,11 @@ def test_other_date_formats_can_be_declared(spark):
     assert applied(spark, expected, parsed) == expected
 
 
+def test_an_incomplete_date_format_is_refused(spark):
+    with pytest.raises(ValueError, match="exactly one each"):
+        cleaning.parse_date(F.col("cell"), ["dd.MM.yyyy"])
+
+
 def test_a_type_without_a_rule_is_refused(spark):
     with pytest.raises(ValueError, match="no cleaning rule"):
         cleaning.parse_as(F.col("cell"), "boolean")

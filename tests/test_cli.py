@@ -8,7 +8,7 @@ from ledgerspark.schemas import FORM_101, FORM_101_COPY, POSTINGS, TURNOVER_MART
 from ledgerspark.sources.database import read_jdbc
 from ledgerspark.streaming.marts import LIVE_TURNOVER
 from tests.support import golden
-from tests.support.frames import arrow_table, assert_same_rows
+from tests.support.frames import arrow_table, assert_same_rows, jan
 
 
 @pytest.fixture
@@ -74,6 +74,18 @@ def test_a_failed_stage_stops_the_later_ones(warehouse, tmp_path):
     assert_same_rows(warehouse.log.runs().select("status").distinct(), [("Error",)])
 
 
+def test_a_sender_with_another_dialect(warehouse, tmp_path):
+    text = "oper_date,credit_amount,debet_amount\n" + "1/9/18,-1,5\n" * 25_000
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    (folder / "ft_posting_f.csv").write_text(text)
+    command = ["load", "--warehouse", warehouse.root, "--inbox", str(folder), "--keep-repeats"]
+    command += ["--separator", ",", "--date-formats", "M/d/yy", "--null-words", "-1"]
+    assert cli.main(command) == 0
+    assert_same_rows(warehouse.table(POSTINGS).read(), [(jan(9), None, None, None, 5)] * 25_000)
+    assert_same_rows(warehouse.log.runs().select("row_count"), [(25_000,)] * 2)
+
+
 def test_a_refused_job_says_why(warehouse, capsys):
     assert cli.main(["report", "--warehouse", warehouse.root, "--report-date", "2018-02-01"]) == 1
     assert "has not been filled for 2017-12-31" in capsys.readouterr().err

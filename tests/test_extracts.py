@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.extracts import cell_at, read_extracts
 from ledgerspark.operators.profiling import describe_files
 from ledgerspark.schemas import CURRENCIES, EXTRACT_ARCHIVE, POSTINGS
-from ledgerspark.sources.inbox import Inbox, archived_delivery, unpack_archive
+from ledgerspark.sources.inbox import Dialect, Inbox, archived_delivery, unpack_archive
 from tests.support import extract_model as model
 from tests.support.frames import assert_same_rows, frame, jan, rows_of, settings
 
@@ -123,14 +123,14 @@ def test_a_plain_folder_is_described_by_its_names_and_times(spark, tmp_path):
         (tmp_path / name).write_text(content)
         os.utime(tmp_path / name, (0, datetime(2018, 3, 25, 2, 30, tzinfo=UTC).timestamp()))
 
-    inbox = Inbox(spark, str(tmp_path))
+    inbox = Inbox(spark, str(tmp_path), Dialect(separator="|"))
     received = datetime(2018, 3, 25, 2, 30)
     assert_same_rows(
         inbox.files.select("file_id", "table_name", "received_at"),
         [(1, POSTINGS.name, None), (2, CURRENCIES.name, received), (3, None, received)],
     )
     assert inbox.tables() == [POSTINGS, CURRENCIES]
-    extracts = read_extracts(inbox.delivery(CURRENCIES), separator="|")
+    extracts = read_extracts(inbox.delivery(CURRENCIES))
     assert_same_rows(
         extracts.typed_rows(extracts.files, CURRENCIES), [(2, 7, jan(9), None, None, 1)]
     )
