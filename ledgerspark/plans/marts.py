@@ -33,6 +33,14 @@ def read_dates(table: Table, days: Collection[date]) -> DataFrame:
     return table.read(days)
 
 
+def replace_dates(table: Table, rows: DataFrame, days: Collection[date]) -> None:
+    """Make ``rows`` all that a mart holds for their dates. A single date needs no shuffle."""
+    if len(days) == 1:
+        table.write_partition(rows, *days)
+    else:
+        table.replace_partitions(rows, days)
+
+
 class Marts:
     """The two daily marts of a warehouse, computed from its own ledger or from a given one."""
 
@@ -51,14 +59,14 @@ class Marts:
                 postings = postings.where(F.col("oper_date").isin(*days))
             rates = RateLookup.build(self.ledger.rates, span)
             turnover = account_turnover(postings, self.ledger.accounts, rates, span)
-            self.turnover.replace_partitions(turnover, days)
+            replace_dates(self.turnover, turnover, days)
 
     def seed_balances(self, day: date) -> None:
         """Start the balance mart from the loaded snapshot of a day."""
         with self._step(FILL_BALANCES, [day]):
             rates = RateLookup.build(self.ledger.rates, Period.single(day))
             seed = opening_balance(self.ledger.snapshots, rates, day)
-            self.balances.replace_partitions(seed, [day])
+            replace_dates(self.balances, seed, [day])
 
     def fill_balances(self, period: Period) -> None:
         """Replace a period's balances, from its stored turnover and the stored day before it."""
@@ -67,7 +75,7 @@ class Marts:
             opening = read_dates(self.balances, [period.opening_day])
             turnover = read_dates(self.turnover, days)
             balances = account_balance(self.ledger.accounts, turnover, opening, period)
-            self.balances.replace_partitions(balances, days)
+            replace_dates(self.balances, balances, days)
 
     def refresh(self, period: Period, seed: bool = False, days_per_step: int | None = None) -> None:
         """Fill both marts for a period, turnover first. The first failure stops the job.
