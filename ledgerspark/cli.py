@@ -49,7 +49,7 @@ def _report_loads(results: Sequence[load.LoadResult]) -> int:
             f"{result.table}: {result.accepted_files} files loaded,"
             f" {result.rejected_files} rejected, {result.table_rows} rows in the table"
         )
-    return FAULTS_FOUND if any(result.rejected_files for result in results) else 0
+    return FAULTS_FOUND if any(result.needs_attention for result in results) else 0
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> int:

@@ -35,6 +35,11 @@ class LoadResult:
     rejected_files: int
     table_rows: int
 
+    @property
+    def needs_attention(self) -> bool:
+        """Whether a file was rejected, or none came for a table that is still empty."""
+        return self.rejected_files > 0 or self.accepted_files == self.table_rows == 0
+
 
 def load_process(spec: TableSpec) -> str:
     """The name under which a table's loads are logged."""

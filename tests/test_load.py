@@ -81,6 +81,13 @@ def test_postings_outlast_a_delivery_without_a_sound_file(spark, warehouse, deli
     assert load.load_extracts(warehouse, inbox, [POSTINGS]) == [LoadResult(POSTINGS.name, 0, 1, 1)]
 
 
+def test_a_table_that_has_never_had_a_file_needs_attention(warehouse, deliver):
+    results = load.load_extracts(
+        warehouse, deliver(ft_posting_f="oper_date"), [POSTINGS, SNAPSHOTS]
+    )
+    assert [result.needs_attention for result in results] == [False, True]
+
+
 def test_a_failed_table_stops_no_other_and_is_loaded_on_restart(
     spark, warehouse, deliver, monkeypatch
 ):
