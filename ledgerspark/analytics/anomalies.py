@@ -6,11 +6,13 @@ in natural logarithms, it is less likely than a typical posting of the account t
 more. They are never negative and they add up to the ``score``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.legs import SIDES, Valuation
-from ledgerspark.operators.skew import skew_join
+from ledgerspark.operators.skew import HotKeys, skew_join
 from ledgerspark.schemas import TIMED_POSTINGS
 from ledgerspark.sources.scratch import checkpoint, checkpoint_counted
 
@@ -24,8 +26,8 @@ _PRIOR_VARIANCE = 2.0
 # Sizes follow Student's t with this many degrees of freedom, which allows for heavy tails.
 _FREEDOM = 8
 
-# A profile takes the room of about this many narrow lookup rows.
-_PROFILE_WIDTH = 5
+# What the arrays of a profile add to its row.
+_PROFILE_BYTES = 200
 
 _ENDS = tuple(f"{side}_account_rk" for side in SIDES)
 
@@ -98,10 +100,15 @@ def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -
     pairs, pair_rows = checkpoint_counted(meetings)
     profiles, profile_rows = checkpoint_counted(_profiles(described, pairs))
 
-    scored = skew_join(described, pairs, _ENDS, pair_rows)
+    both_ends = ", ".join(_ENDS)
+    hot = HotKeys(described, both_ends, *_ENDS)
+    scored = skew_join(described, pairs, _ENDS, pair_rows, salting=partial(hot.salting, both_ends))
     for side, end in zip(SIDES, _ENDS, strict=True):
         own = profiles.where(F.col("side") == side).drop("side").toDF(end, f"{side}_profile")
-        scored = skew_join(scored, own, [end], profile_rows * _PROFILE_WIDTH, origin=described)
+        salting = partial(hot.salting, end)
+        scored = skew_join(
+            scored, own, [end], profile_rows, salting=salting, extra_bytes=_PROFILE_BYTES
+        )
 
     surprises = [_surprises(side) for side in SIDES]
     parts = [

@@ -5,16 +5,22 @@ as the longest chain, so in each iteration every task follows the links of its o
 end, and Spark exchanges only what crosses slices.
 """
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.skew import SALT, Salting, fits_broadcast, join_on, skew_join
+from ledgerspark.operators.graphs import MIN_SLICE_LINKS, connected_components, map_slices, reslice
+from ledgerspark.operators.skew import (
+    SALT,
+    HotKeys,
+    detect_salting,
+    fits_broadcast,
+    join_on,
+    skew_join,
+)
 from ledgerspark.session import shuffle_tasks
 from ledgerspark.sources.scratch import (
     checkpoint,
@@ -23,15 +29,8 @@ from ledgerspark.sources.scratch import (
     spill_counted,
 )
 
-# The bounds on the number of links that one task holds in memory.
-MIN_SLICE_LINKS = 20_000
-MAX_SLICE_LINKS = 4_000_000
-
 _NEVER = 2**31 - 1
 
-# The multiplier of Fibonacci hashing: 2^64 divided by the golden ratio.
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-
 
 def transfers(postings: DataFrame) -> DataFrame:
     """The postings that move money on an ``oper_date`` from a ``payer`` to another ``payee``."""
@@ -40,100 +39,13 @@ def transfers(postings: DataFrame) -> DataFrame:
     ).selectExpr("oper_date", "debet_account_rk as payer", "credit_account_rk as payee")
 
 
-def _map_slices(links: DataFrame, solve: Callable[..., tuple], schema: str) -> DataFrame:
-    """Apply a function from arrays to arrays to each partition, in bounded pieces."""
-    names = [column.split()[0] for column in schema.split(",")]
-    limit = MAX_SLICE_LINKS
-
-    def solve_held(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
-        return pa.record_batch(list(solve(*columns)), names=names)
-
-    def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= limit:
-                yield solve_held(held)
-                held, rows = [], 0
-        if held:
-            yield solve_held(held)
-
-    return links.mapInArrow(solve_partition, schema)
-
-
-def _reslice(links: DataFrame, left: int, at_first: int, *order: str) -> DataFrame:
-    """Regroup the remaining links into slices of the first size, and so into ever fewer."""
-    share = at_first / links.sparkSession.sparkContext.defaultParallelism
-    slice_links = min(max(share, MIN_SLICE_LINKS), MAX_SLICE_LINKS)
-    # In a fixed order, a task that has to run again cuts its slice into the same pieces.
-    return links.repartitionByRange(ceil(left / slice_links), *order).sortWithinPartitions(*order)
-
-
-def _local_roots(links: DataFrame, seed: int) -> DataFrame:
-    """For each account of a slice, the ``root`` of its component within that slice."""
-
-    def solve(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        accounts, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
-        # All slices prefer the same roots, in a scrambled order so that a chain of ascending
-        # keys also loses a constant share of its accounts in every iteration.
-        scrambled = (accounts.astype(np.uint64) + np.uint64(seed)) * _GOLDEN_RATIO
-        scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * _GOLDEN_RATIO
-        preferred = np.argsort(scrambled)
-        ends = np.argsort(preferred)[ends].reshape(2, -1)
-        parent = np.arange(len(accounts))
-        while ends.size:
-            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            ends = parent[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        return accounts[preferred], accounts[preferred][parent]
-
-    return _map_slices(links, solve, "account_rk bigint, root bigint")
-
-
 def components(postings: DataFrame) -> DataFrame:
-    """For every account, the smallest account and the size of the network that it belongs to.
-
-    Each slice is contracted to its roots. An account with different roots in different slices
-    links those roots in the next, smaller graph. It has one row per slice, however busy it is.
-    """
+    """For every account, the smallest account and the size of the network that it belongs to."""
     links = postings.selectExpr(
         "coalesce(debet_account_rk, credit_account_rk) as one",
         "coalesce(credit_account_rk, debet_account_rk) as other",
     ).where("one is not null")
-
-    levels: list[tuple[DataFrame, int]] = []
-    while True:
-        roots = _local_roots(links, seed=len(levels))
-        chosen = F.min("root").over(Window.partitionBy("account_rk"))
-        level, measured = checkpoint_measured(
-            roots.withColumn("label", chosen).distinct(), crossing=F.expr("count_if(root != label)")
-        )
-        levels.append((level.where("root = label").drop("root"), measured["rows"]))
-        if not measured["crossing"]:
-            break
-        links, left = checkpoint_counted(
-            level.where("root != label").select("root", "label").distinct()
-        )
-        links = _reslice(links, left, levels[0][1], "root", "label")
-
-    labels, rows = levels.pop()
-    for members, member_rows in reversed(levels):
-        merged = labels.toDF("label", "merged_into")
-        labels = skew_join(members, merged, ["label"], rows).selectExpr(
-            "account_rk", "coalesce(merged_into, label) as label"
-        )
-        labels, rows = checkpoint(labels), member_rows
-
-    networks, count = checkpoint_counted(
-        labels.groupBy("label").agg(
-            F.min("account_rk").alias("component_rk"), F.expr("count(1) as component_size")
-        )
-    )
-    return skew_join(labels, networks, ["label"], count, "inner").drop("label")
+    return connected_components(links).toDF("account_rk", "component_rk", "component_size")
 
 
 def _local_arrivals(links: DataFrame) -> DataFrame:
@@ -152,7 +64,7 @@ def _local_arrivals(links: DataFrame) -> DataFrame:
         return accounts[reached < known], reached[reached < known]
 
     columns = ("day", "payer", "payee", "payer_reached", "payee_reached")
-    return _map_slices(links.select(*columns), solve, "account_rk bigint, day int")
+    return map_slices(links.select(*columns), solve, "account_rk bigint, day int")
 
 
 def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -163,10 +75,13 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     known, known_rows = checkpoint_counted(accounts.select("account_rk").distinct())
     moves = transfers(postings).selectExpr("unix_date(oper_date) as day", "payer", "payee")
-    to_known = skew_join(moves, known.toDF("payee"), ["payee"], known_rows, "semi")
+    hot = HotKeys(moves, "payer", "payee")
+    by = {end: partial(hot.salting, end) for end in ("payer", "payee")}
+    payees = known.toDF("payee")
+    to_known = skew_join(moves, payees, ["payee"], known_rows, "semi", salting=by["payee"])
     payers = known.selectExpr("account_rk as payer", "true as payer_known")
     links, at_first = spill_counted(
-        skew_join(to_known, payers, ["payer"], known_rows, origin=moves)
+        skew_join(to_known, payers, ["payer"], known_rows, salting=by["payer"])
         .selectExpr(
             "day",
             "payer",
@@ -181,17 +96,18 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
     left = at_first
     while left:
-        found = _local_arrivals(_reslice(links, left, at_first, "day", "payer", "payee"))
+        found = _local_arrivals(reslice(links, left, at_first, "day", "payer", "payee"))
         found, count = checkpoint_counted(
             found.groupBy("account_rk").agg(F.expr("min(day) as day"))
         )
         if not count:
             break
         arrivals.append(found.withColumn("direct", F.lit(False)))
-        informed = links
+        informed, hot = links, HotKeys(links, "payer", "payee")
         for end in ("payer", "payee"):
+            salting = partial(hot.salting, end)
             informed = (
-                skew_join(informed, found.toDF(end, "earlier"), [end], count, origin=links)
+                skew_join(informed, found.toDF(end, "earlier"), [end], count, salting=salting)
                 .withColumn(f"{end}_reached", F.nvl("earlier", f"{end}_reached"))
                 .drop("earlier")
             )
@@ -231,12 +147,12 @@ def flow_rank(debit_legs: DataFrame, iterations: int = 20, damping: float = 0.85
     # An empty flow to itself keeps an account that receives nothing in every iteration's result.
     flows = flows.union(members.selectExpr("account_rk", "account_rk", "0D"))
     # The flows are laid out once; only the scores travel in each iteration.
-    if fits_broadcast(flows.sparkSession, count):
+    if fits_broadcast(members, count):
         keys, send = ["account_rk"], F.broadcast
         tasks = min(ceil(flow_count / MIN_SLICE_LINKS), shuffle_tasks(flows.sparkSession))
         flows = flows.repartition(tasks, "payee")
     else:
-        salting = Salting.detect(flows, ["account_rk"])
+        salting = detect_salting(flows, ["account_rk"])
         keys, send = ["account_rk", SALT], salting.replicate
         flows = salting.spread(flows)
     shares = join_on(flows, send(members), keys, "inner").selectExpr(
@@ -270,10 +186,11 @@ def same_day_circles(postings: DataFrame) -> DataFrame:
     degrees, degree_rows = checkpoint_counted(
         links.selectExpr("explode(array(payer, payee)) as account_rk").groupBy("account_rk").count()
     )
-    ranked = links
+    ranked, hot = links, HotKeys(links, "payer", "payee")
     for end in ("payer", "payee"):
         of_end = degrees.toDF(end, f"{end}_links")
-        ranked = skew_join(ranked, of_end, [end], degree_rows, "inner", origin=links)
+        salting = partial(hot.salting, end)
+        ranked = skew_join(ranked, of_end, [end], degree_rows, "inner", salting=salting)
     to_busier = F.expr("(payer_links, payer) < (payee_links, payee)")
 
     leaving = ranked.where(to_busier).selectExpr(
@@ -283,7 +200,11 @@ def same_day_circles(postings: DataFrame) -> DataFrame:
         "oper_date", "payee as start", "payer as payee", "transfers as returning"
     )
     open_circles = leaving.join(returning, ["oper_date", "start"])
-    circles = skew_join(open_circles, links, ["oper_date", "payer", "payee"], link_rows, "inner")
+    # A link closes no more circles than its payer has incoming links. So the hot keys are known
+    # from the links, and the open circles need not be computed just to be searched for them.
+    salting = partial(hot.salting, "payee", joined_as="payer")
+    closing = ["oper_date", "payer", "payee"]
+    circles = skew_join(open_circles, links, closing, link_rows, "inner", salting=salting)
     from_smallest = """array_min(array(
         array(start, payer, payee), array(payer, payee, start), array(payee, start, payer)
     ))"""

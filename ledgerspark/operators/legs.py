@@ -5,7 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgerspark.operators.lookups import AccountLookup, RateLookup, convert_currency
+from ledgerspark.operators.lookups import (
+    AccountLookup,
+    RateLookup,
+    convert_currency,
+    hot_accounts_and_weeks,
+)
 from ledgerspark.session import run_together
 
 CREDIT, DEBIT = "credit", "debet"
@@ -44,8 +49,10 @@ class Valuation:
 
     def legs(self, postings: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
         """The legs of dated postings, with that day's ledger account, currency, rate and value."""
-        legs = self.accounts.attach(posting_legs(postings.where("oper_date is not null"), sides))
-        return convert_currency(legs, self.rates, "oper_date", ["amount"]).select(
+        legs = posting_legs(postings.where("oper_date is not null"), sides)
+        hot = hot_accounts_and_weeks(legs, "oper_date", [""])
+        legs = self.accounts.attach(legs, hot=hot)
+        return convert_currency(legs, self.rates, "oper_date", ["amount"], hot=hot).select(
             "oper_date",
             "side",
             "account_rk",
@@ -60,7 +67,9 @@ class Valuation:
     def postings(self, postings: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
         """Keep postings whole and add ``<side>_ledger_account`` and ``<side>_amount_rub``."""
         prefixes = [f"{side}_" for side in sides]
-        valued = self.accounts.attach(postings, prefixes=prefixes)
+        hot = hot_accounts_and_weeks(postings, "oper_date", prefixes)
+        valued = self.accounts.attach(postings, prefixes=prefixes, hot=hot)
         for prefix in prefixes:
-            valued = convert_currency(valued, self.rates, "oper_date", [f"{prefix}amount"], prefix)
+            amounts = [f"{prefix}amount"]
+            valued = convert_currency(valued, self.rates, "oper_date", amounts, prefix, hot)
         return valued

@@ -4,9 +4,10 @@ A join on a key and a date range compares each fact with all intervals of its ke
 be many, they are also keyed by week, so that a fact meets at most seven.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounting import ROUBLE_CODES, is_rouble, ledger_account, side_sign
 from ledgerspark.functions.money import in_roubles
-from ledgerspark.operators.skew import join_on, skew_join
+from ledgerspark.operators.skew import HotKeys, Salting, join_on, skew_join
 from ledgerspark.operators.temporal import covers, effective_intervals
 from ledgerspark.periods import Period
 from ledgerspark.schemas import ACCOUNTS, RATE, RATES
@@ -38,8 +39,18 @@ def _week(day: str) -> str:
 _WEEKS = f"sequence({_week('valid_from')}, {_week('valid_to')})"
 
 
+def hot_accounts_and_weeks(facts: DataFrame, day: str, prefixes: Sequence[str]) -> HotKeys:
+    """The hot keys of all account and rate lookups for the same facts."""
+    return HotKeys(facts, _week(day), *[f"{prefix}account_rk" for prefix in prefixes])
+
+
 def _join_by_week(
-    facts: DataFrame, day: str, intervals: DataFrame, key: str, weekly_rows: int
+    facts: DataFrame,
+    day: str,
+    intervals: DataFrame,
+    key: str,
+    weekly_rows: int,
+    salting: Callable[[], Salting] | None,
 ) -> DataFrame:
     """Add the columns of the interval that covers each fact's day, if there is one."""
     weekly = intervals.withColumn("_week", F.expr(f"explode({_WEEKS})"))
@@ -49,6 +60,7 @@ def _join_by_week(
         [key, "_week"],
         weekly_rows,
         condition=covers(day, "_from", "_to"),
+        salting=salting,
     )
     return joined.drop("_week", "_from", "_to")
 
@@ -107,23 +119,29 @@ class AccountLookup:
         return self._flagged.drop("_is_long")
 
     def attach(
-        self, facts: DataFrame, day: str = "oper_date", prefixes: Sequence[str] = ("",)
+        self,
+        facts: DataFrame,
+        day: str = "oper_date",
+        prefixes: Sequence[str] = ("",),
+        hot: HotKeys | None = None,
     ) -> DataFrame:
         """Add ``<prefix><attribute>`` of each ``<prefix>account_rk``, as on the fact's ``day``."""
         attributes = self.intervals.drop("account_rk", *_BOUNDS).columns
+        hot = hot or hot_accounts_and_weeks(facts, day, prefixes)
         joined = facts
         for prefix in prefixes:
             key = f"{prefix}account_rk"
+            salting = partial(hot.salting, key)
             names = {name: prefix + name for name in ["account_rk", *attributes]}
             short = self._flagged.where("not _is_long").drop("_is_long").withColumnsRenamed(names)
-            joined = skew_join(joined, short, [key], self.rows, condition=covers(day), origin=facts)
+            joined = skew_join(joined, short, [key], self.rows, "left", covers(day), salting)
             joined = joined.drop(*_BOUNDS)
             if self._weekly_rows:
                 long = self._flagged.where("_is_long").selectExpr(
                     f"account_rk as {key}", *_BOUNDS, f"struct({', '.join(attributes)}) as _long"
                 )
                 either = {names[name]: F.nvl(names[name], f"_long.{name}") for name in attributes}
-                joined = _join_by_week(joined, day, long, key, self._weekly_rows)
+                joined = _join_by_week(joined, day, long, key, self._weekly_rows, salting)
                 joined = joined.withColumns(either).drop("_long")
         return joined
 
@@ -143,7 +161,9 @@ class RateLookup:
         )
         return cls(intervals, measured["weekly_rows"] or 0)
 
-    def attach(self, facts: DataFrame, day: str, prefix: str = "") -> DataFrame:
+    def attach(
+        self, facts: DataFrame, day: str, prefix: str = "", hot: HotKeys | None = None
+    ) -> DataFrame:
         """Add the rate of ``<prefix>currency_rk`` on that day.
 
         ``<prefix>quote`` is the rate in force, or null. ``<prefix>rate`` is the one to apply,
@@ -151,13 +171,19 @@ class RateLookup:
         """
         currency, quote = f"{prefix}currency_rk", f"{prefix}quote"
         intervals = self._intervals.toDF(currency, *_BOUNDS, quote)
-        quoted = _join_by_week(facts, day, intervals, currency, self._weekly_rows)
+        salting = partial(hot.salting, _week(day), "_week") if hot else None
+        quoted = _join_by_week(facts, day, intervals, currency, self._weekly_rows, salting)
         return quoted.selectExpr("*", f"nvl({quote}, cast(1 as {RATE})) as {prefix}rate")
 
 
 def convert_currency(
-    facts: DataFrame, rates: RateLookup, day: str, amounts: Sequence[str], prefix: str = ""
+    facts: DataFrame,
+    rates: RateLookup,
+    day: str,
+    amounts: Sequence[str],
+    prefix: str = "",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the day's rate and ``<amount>_rub`` for each of the amounts."""
     converted = [f"{in_roubles(name, f'{prefix}rate')} as {name}_rub" for name in amounts]
-    return rates.attach(facts, day, prefix).selectExpr("*", *converted)
+    return rates.attach(facts, day, prefix, hot).selectExpr("*", *converted)

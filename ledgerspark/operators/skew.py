@@ -1,15 +1,13 @@
 """Joins that stay balanced when one key, such as a clearing account, holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import shuffle_tasks
-
-BROADCAST_ROWS_SETTING = "spark.ledgerspark.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+from ledgerspark.session import broadcast_limit, shuffle_tasks
 
 SALT = "_salt"
 # The most keys that count as hot, and the most parts that each is split into.
@@ -17,12 +15,20 @@ MAX_SALTS = 1_000
 
 _CHUNK_ROWS = 10_000
 
+# What a row of a broadcast table takes besides its values: its index entry, and a slot per column.
+_ROW_OVERHEAD_BYTES = 16
+_COLUMN_OVERHEAD_BYTES = 4
+
 
-def fits_broadcast(spark: SparkSession, rows: int) -> bool:
-    """Whether a lookup table of this many narrow rows may be sent to every executor."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+def fits_broadcast(table: DataFrame, rows: int, extra_bytes: int = 0) -> bool:
+    """Whether a table of at most this many rows is within the session's limit for broadcasts.
+
+    A row is weighed by its types, which takes texts for short and arrays for single values.
+    ``extra_bytes`` is what longer ones add to a row.
+    """
+    overhead = _ROW_OVERHEAD_BYTES + _COLUMN_OVERHEAD_BYTES * len(table.columns)
+    row_bytes = table._jdf.schema().defaultSize() + overhead + extra_bytes
+    return rows * row_bytes <= broadcast_limit(table.sparkSession)
 
 
 @dataclass(frozen=True)
@@ -32,14 +38,6 @@ class Salting:
     is_hot: Column
     ways: int
 
-    @classmethod
-    def detect(cls, facts: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the keys that would fill much of a task alone, in one pass and fixed memory."""
-        ways = min(4 * shuffle_tasks(facts.sparkSession), MAX_SALTS)
-        digest = f"xxhash64({', '.join(keys)})"
-        (hot,) = facts.selectExpr(f"{digest} as digest").freqItems(["digest"], 1 / ways).first()
-        return cls(F.expr(f"{digest} in ({', '.join(map(str, hot))})" if hot else "false"), ways)
-
     def spread(self, facts: DataFrame) -> DataFrame:
         """Give each fact one salt.
 
@@ -55,6 +53,39 @@ class Salting:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+class HotKeys:
+    """The values that would fill much of a task alone, for several keys of the same facts.
+
+    A key is SQL for one or more comma-separated values. All keys are searched together, in one
+    pass and fixed memory, and only once a join turns out to need them.
+    """
+
+    def __init__(self, facts: DataFrame, *keys: str):
+        self._facts = facts
+        self._keys = keys
+        self._ways = min(4 * shuffle_tasks(facts.sparkSession), MAX_SALTS)
+
+    @cached_property
+    def _digests(self) -> dict[str, list[int]]:
+        digests = self._facts.selectExpr(
+            *[f"xxhash64({key}) as key_{number}" for number, key in enumerate(self._keys)]
+        )
+        found = digests.freqItems(digests.columns, 1 / self._ways).first()
+        return dict(zip(self._keys, found, strict=True))
+
+    def salting(self, key: str, joined_as: str | None = None) -> Salting:
+        """For a join on one of the keys, which may by then be in the column ``joined_as``."""
+        listed = ", ".join(map(str, self._digests[key]))
+        is_hot = f"xxhash64({joined_as or key}) in ({listed})" if listed else "false"
+        return Salting(F.expr(is_hot), self._ways)
+
+
+def detect_salting(facts: DataFrame, keys: Sequence[str]) -> Salting:
+    """The salting for a single join, which takes a pass over its facts."""
+    key = ", ".join(keys)
+    return HotKeys(facts, key).salting(key)
+
+
 def join_on(
     facts: DataFrame,
     table: DataFrame,
@@ -82,18 +113,19 @@ def skew_join(
     table_rows: int,
     how: str = "left",
     condition: Column | None = None,
-    origin: DataFrame | None = None,
+    salting: Callable[[], Salting] | None = None,
+    extra_bytes: int = 0,
 ) -> DataFrame:
     """Join facts with hot keys to a lookup table of at most ``table_rows`` rows.
 
-    A small table is broadcast and the facts do not move. Beyond that size the hot keys are salted.
-    ``how`` is any join type that returns no unmatched rows of the table. Where the facts come from
-    earlier joins, ``origin`` names the rows before them, in which hot keys are cheaper to find.
+    A table that ``fits_broadcast`` is broadcast and the facts do not move. Beyond that size the hot
+    keys are salted. ``how`` is any join type that returns no unmatched rows of the table. Where the
+    facts are costly to compute, ``salting`` spares the pass that would search them for hot keys.
     """
-    if fits_broadcast(facts.sparkSession, table_rows):
+    if fits_broadcast(table, table_rows, extra_bytes):
         return join_on(facts, F.broadcast(table), keys, how, condition)
-    salting = Salting.detect(facts if origin is None else origin, keys)
-    joined = join_on(salting.spread(facts), salting.replicate(table), [*keys, SALT], how, condition)
+    salts = salting() if salting else detect_salting(facts, keys)
+    joined = join_on(salts.spread(facts), salts.replicate(table), [*keys, SALT], how, condition)
     return joined.drop(SALT)
 
 

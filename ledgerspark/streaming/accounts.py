@@ -14,7 +14,7 @@ def named_in(postings: DataFrame, lookup: AccountLookup) -> AccountLookup:
     A batch names few of a large bank's accounts. Cutting the lookup down to them takes a scan of
     it, where joining it whole would shuffle it again for every batch. A small one is left as it is.
     """
-    if fits_broadcast(postings.sparkSession, lookup.rows):
+    if fits_broadcast(lookup.intervals, lookup.rows):
         return lookup
     named, count = checkpoint_counted(posting_legs(postings).select("account_rk").distinct())
     return AccountLookup.of(skew_join(lookup.intervals, named, ["account_rk"], count, "semi"))

@@ -11,16 +11,13 @@ from uuid import uuid4
 import duckdb
 import pytest
 
-from ledgerspark.operators.skew import BROADCAST_ROWS_SETTING
-from ledgerspark.session import build_session
+from ledgerspark.session import build_session, settings
 from ledgerspark.sources.database import Database
 from ledgerspark.sources.warehouse import Warehouse
-from tests.support.frames import settings
 from tests.support.odd_rows import write_with_odd_rows
 
 # Under these settings small inputs take the paths of large ones: nothing is broadcast or merged.
 AS_IF_LARGE = {
-    BROADCAST_ROWS_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -5,8 +5,9 @@ from itertools import product
 import pytest
 
 from ledgerspark.schemas import ROUBLES
+from ledgerspark.session import settings
 from ledgerspark.sources.exchange import export_csv, export_csv_file, import_csv
-from tests.support.frames import assert_same_rows, frame, jan, settings
+from tests.support.frames import assert_same_rows, frame, jan
 from tests.support.odd_rows import TEXTS
 
 COLUMNS = {"first": "string", "amount": ROUBLES, "key": "bigint", "day": "date", "last": "string"}

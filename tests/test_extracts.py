@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.extracts import cell_at, read_extracts
 from ledgerspark.operators.profiling import describe_files
 from ledgerspark.schemas import CURRENCIES, EXTRACT_ARCHIVE, POSTINGS
+from ledgerspark.session import settings
 from ledgerspark.sources.inbox import Dialect, Inbox, archived_delivery, unpack_archive
 from tests.support import extract_model as model
-from tests.support.frames import assert_same_rows, frame, jan, rows_of, settings
+from tests.support.frames import assert_same_rows, frame, jan, rows_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
 

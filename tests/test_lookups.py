@@ -6,8 +6,9 @@ import pytest
 
 from ledgerspark.operators.legs import Valuation
 from ledgerspark.schemas import ACCOUNTS, POSTINGS, RATES
+from ledgerspark.session import settings
 from tests.support.fixtures import AS_IF_LARGE
-from tests.support.frames import assert_same_rows, frame, jan, settings
+from tests.support.frames import assert_same_rows, frame, jan
 
 
 @pytest.mark.parametrize("session_settings", [{}, AS_IF_LARGE], ids=["small", "large"])

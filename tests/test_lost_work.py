@@ -12,7 +12,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from ledgerspark.queries import activity, controls
-from tests.support.frames import assert_same_rows, settings
+from ledgerspark.session import settings
+from tests.support.frames import assert_same_rows
 
 LOSSES_PER_SHUFFLE = 2
 

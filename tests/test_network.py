@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from ledgerspark.analytics import network
+from ledgerspark.operators import graphs
 from ledgerspark.queries import network as queries
 from ledgerspark.queries.shared_sql import WITH_LEGS
 from ledgerspark.schemas import POSTINGS
@@ -36,8 +37,8 @@ def plain_components(links):
 
 @pytest.fixture
 def small_slices(monkeypatch, as_if_large):
-    monkeypatch.setattr(network, "MIN_SLICE_LINKS", 40)
-    monkeypatch.setattr(network, "MAX_SLICE_LINKS", 400)
+    monkeypatch.setattr(graphs, "MIN_SLICE_LINKS", 40)
+    monkeypatch.setattr(graphs, "MAX_SLICE_LINKS", 400)
 
 
 def test_components_of_the_ledger(spark, data_dir, duck):

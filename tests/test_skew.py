@@ -6,10 +6,15 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from ledgerspark.analytics.network import same_day_circles
+from ledgerspark.operators.legs import Valuation
 from ledgerspark.operators.running import RunningTotal, running_totals
-from ledgerspark.operators.skew import BROADCAST_ROWS_SETTING, skew_join
-from tests.support.frames import assert_same_rows, frame, rows_of, settings
+from ledgerspark.operators.skew import skew_join
+from ledgerspark.session import settings
+from ledgerspark.sources.ledger import Ledger
+from tests.support.frames import assert_same_rows, frame, rows_of
 
 ROWS = 60_000
 MANY_TASKS = {"spark.sql.shuffle.partitions": "24"}
@@ -39,14 +44,41 @@ def test_a_salted_join_spreads_even_identical_rows(spark, as_if_large, facts):
         assert largest_share(skew_join(facts, table, ["key"], 5000)) < 1 / 8
 
 
-def test_only_a_table_within_the_limit_is_broadcast(spark, facts, capsys):
-    table = spark.range(0, 5000).selectExpr("id as key", "-id as value")
-    with settings(
-        spark, {BROADCAST_ROWS_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "1"}
-    ):
-        for rows, is_broadcast in [(5000, True), (5001, False)]:
-            skew_join(facts, table, ["key"], rows).explain()
-            assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+@pytest.mark.parametrize(
+    ("rows", "extra_bytes", "is_broadcast"), [(5000, 0, True), (50_000, 0, False), (5000, 400, False)]
+)
+def test_only_a_table_within_the_byte_limit_is_broadcast(
+    spark, facts, capsys, rows, extra_bytes, is_broadcast
+):
+    table = spark.range(0, 10**7).selectExpr("id as key", "-id as value").where("key % 2000 = 0")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        skew_join(facts, table, ["key"], rows, extra_bytes=extra_bytes).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """The plans that were searched for hot keys."""
+    plans, search = [], DataFrame.freqItems
+
+    def recorded(frame, *arguments):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return search(frame, *arguments)
+
+    monkeypatch.setattr(DataFrame, "freqItems", recorded)
+    return plans
+
+
+@pytest.mark.parametrize("value", [Valuation.legs, Valuation.postings])
+def test_a_valuation_searches_its_postings_once(spark, data_dir, as_if_large, searches, value):
+    ledger = Ledger.from_folder(spark, data_dir)
+    value(Valuation.build(ledger.accounts, ledger.rates), ledger.postings)
+    assert len(searches) == 1 and "Join" not in searches[0]
+
+
+def test_circles_are_not_computed_to_search_them(spark, data_dir, as_if_large, searches):
+    same_day_circles(Ledger.from_folder(spark, data_dir).postings)
+    assert len(searches) == 1 and "Join" not in searches[0]
 
 
 def test_running_totals_equal_those_of_a_window(spark, as_if_large):
