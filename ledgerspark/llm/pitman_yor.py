@@ -75,6 +75,8 @@ _START, _END = mix(np.array([1, 2], np.uint64))
 # The numbers that a seating has for an n-gram. As a dish: its customers less their discounts. As a
 # restaurant: its customers, and the discounts that it leaves to its parent. As a word: its count.
 _KEPT, _CUSTOMERS, _RELEASED, _COUNT = range(_WIDTH := 4)
+# The root is neither dish nor word. In those places it has the training tokens and distinct words.
+_TOKENS, _WORDS = _KEPT, _COUNT
 
 _GRAMS = "shard int, grams array<bigint>, counts array<int>"
 _ROOT_KEY = np.zeros(1, np.uint64)
@@ -160,7 +162,7 @@ class _Seatings:
 
 
 def _dishes(root: np.ndarray) -> float:
-    return root[0, _COUNT] + 1
+    return root[0, _WORDS] + 1
 
 
 @dataclass(frozen=True)
@@ -250,7 +252,8 @@ class _Sampler:
                 customers = numbers[:, _KEPT].copy()
                 released = self.prior.discount * self._root_tables(customers, root, sweep, shard)
                 numbers[:, _KEPT] -= released
-                share = [numbers[:, _COUNT].sum(), customers.sum(), released.sum(), len(keys)]
+                counts = numbers[:, _COUNT]
+                share = [counts.sum(), customers.sum(), released.sum(), np.count_nonzero(counts)]
                 yield {"level": 0, "column": 0} | by_shard(_ROOT_KEY, 1, np.array([share]))
             yield {"level": level, "column": 0} | by_shard(keys, self.shards, numbers)
 
@@ -274,7 +277,7 @@ class _Sampler:
         self, customers: np.ndarray, root: np.ndarray | None, sweep: int, shard: int
     ) -> np.ndarray:
         if root is None:
-            return np.ones(len(customers))
+            return np.minimum(customers, 1)
         weight = np.full(len(customers), (self.prior.strength + root[0, _RELEASED]) / _dishes(root))
         rng = np.random.default_rng([self.seed, sweep, shard, 1])
         return draw_tables(customers, weight, self.prior.discount, rng)
@@ -318,7 +321,7 @@ class PitmanYorModel:
 
     @property
     def train_tokens(self) -> int:
-        return int(self.root[0, _KEPT])
+        return int(self.root[0, _TOKENS])
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Score whole texts. A token's probability is its mean over the sampled seatings.
@@ -373,7 +376,7 @@ class _Scorer:
             some = slice(start, start + _TOKENS_AT_ONCE)
             chances[some] = seatings.probability(grams[:, some]).mean(axis=1)
             counts[some] = seatings.of(grams[-1:, some])[:, 0, _COUNT]
-        smoothed_total = self.root[0, _KEPT] + BASE_SMOOTHING * _dishes(self.root)
+        smoothed_total = self.root[0, _TOKENS] + BASE_SMOOTHING * _dishes(self.root)
         yield {
             "doc_id": block["doc_id"][0].values,
             "n_tokens": np.diff(offsets),
@@ -389,7 +392,7 @@ def _turns(layout: Layout, most: int) -> int:
 
 
 def _save_seating(work: Workspace, totals: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The root's numbers are the training tokens, its customers and discounts, and the words."""
+    """The saved levels of a seating, and the numbers of its root."""
     shares = {f"root_{n}": F.expr(f"sum(if(level = 0, numbers[{n}], 0))") for n in range(_WIDTH)}
     saved, measured = work.save_measured(totals, "level", **shares)
     return saved.where("level > 0"), np.array([[measured[name] or 0.0 for name in shares]])

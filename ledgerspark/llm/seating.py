@@ -17,6 +17,8 @@ TABULATED_CUSTOMERS = 128
 
 _BISECTIONS = 48
 _LEAST_LOG_SLACK = -60.0
+# A binomial distribution with this chance per trial is as good as a Poisson distribution.
+_LEAST_CHANCE = 1e-4
 
 
 @cache
@@ -50,8 +52,12 @@ def draw_tables(
 
     many = np.flatnonzero(customers > TABULATED_CUSTOMERS)
     mean, variance = further_tables(customers[many], weight[many], discount)
-    trials = np.minimum(np.ceil(mean / (1 - variance / mean + 1e-12)), customers[many] - 1)
-    tables[many] += rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    # What is drawn is whichever is fewer: the customers who open a table, or those who join one.
+    others = customers[many] - 1
+    fewer = np.maximum(np.minimum(mean, others - mean), _LEAST_CHANCE)
+    trials = np.ceil(fewer / np.clip(1 - variance / fewer, _LEAST_CHANCE, 1))
+    drawn = np.minimum(rng.binomial(trials.astype(np.int64), fewer / trials), others)
+    tables[many] += np.where(mean <= others / 2, drawn, others - drawn)
     return tables
 
 
@@ -61,7 +67,7 @@ def further_tables(
     """The mean and variance of the number of tables beyond the first, for many customers.
 
     Tables are taken as a Poisson process whose sizes are tilted by ``1 - slack`` until they hold the
-    customers on average. The variance is what remains once their total is fixed.
+    customers on average. Both moments are then corrected for that total being fixed.
     """
     low, high = np.full(len(customers), _LEAST_LOG_SLACK), np.zeros(len(customers))
     for _ in range(_BISECTIONS):
@@ -71,5 +77,10 @@ def further_tables(
         at_others = weight * (1 - slack) * slack ** (discount - 1)
         too_many = at_first + at_others > customers - 1
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-    mean = weight * (1 - slack**discount) / discount
-    return mean, mean - at_others**2 / (at_first / slack + at_others * (1 + at_first))
+    unbound = weight * (1 - slack**discount) / discount
+    # The second and third cumulants of the total number of customers.
+    spread_of_others = at_others * (1 + at_first)
+    spread = at_first / slack + spread_of_others
+    skew = at_first * (2 - slack) / slack**2 + at_others * ((1 + at_first) ** 2 + at_first / slack)
+    shift = (skew * at_others / spread - spread_of_others) / (2 * spread)
+    return unbound + shift, unbound - at_others**2 / spread
