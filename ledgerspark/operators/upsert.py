@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.skew import fits_broadcast, join_on
 from ledgerspark.schemas import TableSpec
 
 ARRIVAL_TYPE = "struct<received_at:timestamp_ntz, file_id:bigint>"
@@ -57,6 +58,17 @@ def upsert(target: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def upsert_delivered_keys(
+    target: DataFrame, source: DataFrame, source_rows: int, spec: TableSpec
+) -> DataFrame:
+    """``upsert`` into a target with arrivals. Rows that a small source does not name pass it by."""
+    keys = source.select(*spec.key)
+    if not fits_broadcast(keys, source_rows):
+        return upsert(target, source, spec)
+    named, others = (join_on(target, F.broadcast(keys), spec.key, how) for how in ("semi", "anti"))
+    return others.unionByName(upsert(named, source, spec))
+
+
 def has_null_key(key: Sequence[str]) -> Column:
     return F.expr(" or ".join(f"{name} is null" for name in key))
 

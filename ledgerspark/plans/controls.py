@@ -74,3 +74,8 @@ def run_controls(
     return dict(
         run_together(warehouse.spark, [partial(run, *control) for control in wanted.items()])
     )
+
+
+def read_findings(warehouse: Warehouse, control: str) -> DataFrame:
+    """The rows that failed a control, with their ``report_date``."""
+    return warehouse.table(TableSpec(CONTROLS, control, {})).read()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.extracts import read_extracts
 from ledgerspark.operators.runs import ERROR, LOAD_PREFIX, SUCCESS
 from ledgerspark.operators.screening import offending_rows, screen
-from ledgerspark.operators.upsert import upsert, with_arrivals
+from ledgerspark.operators.upsert import upsert_delivered_keys, with_arrivals
 from ledgerspark.schemas import DETAIL_TABLES, KEY_QUARANTINE, KEYED_TABLES, TableSpec
 from ledgerspark.session import run_together
 from ledgerspark.sources.inbox import Delivery, Inbox
@@ -51,18 +51,16 @@ def load_table(
     spec: TableSpec,
     find_files: Callable[[], Delivery],
     *,
-    keep_arrivals: bool = False,
     allow_no_files: bool = False,
 ) -> LoadResult:
     """Load files into one table, logging a run for the table and one for each file.
 
-    With ``keep_arrivals`` the table records which file each value came from, so that a later call
-    with an older file does not overwrite it. If no file is accepted the table stays as it is, so
+    A keyed table records which file each value came from, so that a later call with an older file
+    does not overwrite it. If no file is accepted the table stays as it is, so
     that a lost delivery cannot wipe out the postings, unless ``allow_no_files`` says otherwise.
     """
-    table = warehouse.table(with_arrivals(spec) if keep_arrivals else spec)
+    table = warehouse.table(with_arrivals(spec) if spec.key else spec)
     with warehouse.log.step(load_process(spec), f"loading {spec.name}") as step:
-        table.create()
         delivery = find_files()
         reading = "concat('reading ', file_name) as message"
         step.start_files(delivery.files.selectExpr(*_LOGGED_FILE, reading))
@@ -90,9 +88,8 @@ def _store(table: Table, spec: TableSpec, rows: DataFrame) -> int:
     """Write the accepted rows in the table's own mode and return the table's new size."""
     if not spec.key:
         return table.replace(rows)
-    stored, rows = table.read_touched(rows)
-    written = table.replace_partitions(upsert(stored, rows, spec))
-    return table.read().count() if spec.partition else written
+    table.merge(rows, partial(upsert_delivered_keys, spec=spec))
+    return table.read().count()
 
 
 def _for_each_table[T](

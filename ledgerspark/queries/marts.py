@@ -12,7 +12,6 @@ from ledgerspark.queries.common import FEBRUARY, JANUARY
 from ledgerspark.queries.loads import corrected_ledger
 from ledgerspark.schemas import POSTINGS, RATES
 from ledgerspark.sources.ledger import Ledger
-from ledgerspark.sources.scratch import checkpoint
 from ledgerspark.sources.warehouse import Warehouse
 
 
@@ -99,7 +98,7 @@ def restate_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     late = F.expr(f"coalesce(entered_at >= timestamp_ntz'{FEBRUARY.start}', false)")
     at_month_end = Marts(warehouse, ledger.with_tables({POSTINGS: ledger.postings.where(~late)}))
     at_month_end.refresh(JANUARY, seed=True)
-    filed = checkpoint(at_month_end.balances.read())
+    filed = at_month_end.balances.read()
 
     marts = Marts(warehouse, ledger)
     marts.restate(ledger.postings.where(late), JANUARY)
@@ -126,7 +125,7 @@ def restate_corrected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     marts = Marts(warehouse, Ledger.from_folder(spark, data_dir))
     marts.refresh(JANUARY, seed=True)
-    filed = checkpoint(marts.balances.read())
+    filed = marts.balances.read()
 
     Marts(warehouse, corrected_ledger(warehouse, data_dir, RATES)).refresh(JANUARY, seed=True)
     return balance_changes(filed, marts.balances.read()).selectExpr(

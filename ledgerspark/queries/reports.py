@@ -21,7 +21,6 @@ from ledgerspark.queries.loads import corrected_ledger, prepare_load
 from ledgerspark.schemas import FORM_101, FORM_101_COPY, MEASURE_PARTS, MEASURES, REPORT_AMOUNTS
 from ledgerspark.sources.exchange import import_csv
 from ledgerspark.sources.ledger import Ledger
-from ledgerspark.sources.scratch import checkpoint
 from ledgerspark.sources.tables import read_flat
 from ledgerspark.sources.warehouse import Warehouse
 
@@ -147,7 +146,7 @@ def extracts_to_form_101(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_form_101(spark: SparkSession, data_dir: str) -> DataFrame:
     """How January's report moves when corrected snapshots, accounts, rates and chart are loaded."""
     warehouse = Warehouse.temporary(spark)
-    filed = checkpoint(_report_from_marts(warehouse, Ledger.from_folder(spark, data_dir)))
+    filed = _report_from_marts(warehouse, Ledger.from_folder(spark, data_dir))
     corrected = corrected_ledger(
         warehouse, data_dir, schemas.SNAPSHOTS, schemas.ACCOUNTS, schemas.RATES, schemas.CHART
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators.runs import RUN_COLUMNS
 from ledgerspark.queries import shared_sql as sql
 from ledgerspark.queries.common import JANUARY, JANUARY_REPORT, archived_files
 from ledgerspark.schemas import LOG_EVENTS, SNAPSHOTS
@@ -12,15 +11,15 @@ from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import marts, postings
 from ledgerspark.streaming.extracts import live_upserts
 from ledgerspark.streaming.feeds import replay
-from ledgerspark.streaming.runs import LIVE_RUNS, live_run_history
-from ledgerspark.streaming.sinks import BATCH_ID
+from ledgerspark.streaming.runs import live_run_history, live_runs
+from ledgerspark.streaming.sinks import LiveTable
 
 
 def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover of all dates, accumulated as the postings arrive."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
     replay(ledger.postings, "entered_at", lambda feed: marts.live_turnover(feed, warehouse, ledger))
-    return warehouse.table(marts.LIVE_TURNOVER).read().drop(BATCH_ID)
+    return LiveTable(warehouse, marts.LIVE_TURNOVER).read()
 
 
 ALL_TURNOVER_SQL = sql.WITH_LEGS + "select * from turnover"
@@ -34,7 +33,7 @@ def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
         "entered_at",
         lambda feed: marts.live_balances(feed, warehouse, ledger, JANUARY_REPORT),
     )
-    return warehouse.table(marts.for_period(marts.LIVE_BALANCES, JANUARY)).read().drop(BATCH_ID)
+    return LiveTable(warehouse, marts.for_period(marts.LIVE_BALANCES, JANUARY)).read()
 
 
 CLOSING_BALANCES_SQL = f"""{sql.WITH_BALANCES}
@@ -54,14 +53,14 @@ def stream_form_101(spark: SparkSession, data_dir: str) -> DataFrame:
         "entered_at",
         lambda feed: marts.live_form_101(feed, warehouse, ledger, JANUARY_REPORT),
     )
-    return warehouse.table(marts.for_period(marts.LIVE_FORM_101, JANUARY)).read().drop(BATCH_ID)
+    return LiveTable(warehouse, marts.for_period(marts.LIVE_FORM_101, JANUARY)).read()
 
 
 def stream_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings, each stored the first time that it arrives."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
     replay(ledger.postings, "entered_at", lambda feed: postings.distinct_postings(feed, warehouse))
-    return warehouse.table(postings.DISTINCT_POSTINGS).read().drop(BATCH_ID)
+    return LiveTable(warehouse, postings.DISTINCT_POSTINGS).read()
 
 
 DISTINCT_POSTINGS_SQL = """
@@ -114,7 +113,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         ledger.postings, "entered_at", lambda feed: postings.monitor_volume(feed, warehouse, ledger)
     )
-    return warehouse.table(postings.HOURLY_VOLUME).read().drop(BATCH_ID)
+    return LiveTable(warehouse, postings.HOURLY_VOLUME).read()
 
 
 HOURLY_VOLUME_SQL = f"""{sql.WITH_LEGS}
@@ -133,4 +132,4 @@ def stream_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     events = read_flat(spark, data_dir, LOG_EVENTS)
     replay(events, "event_ts", lambda feed: live_run_history(feed, warehouse))
-    return warehouse.table(LIVE_RUNS).read().select(*RUN_COLUMNS)
+    return live_runs(warehouse)

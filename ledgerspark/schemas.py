@@ -15,13 +15,18 @@ ROUBLES = "decimal(38,10)"
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's place in the warehouse, its columns with their SQL types, and its key."""
+    """A table's place in the warehouse, its columns with their SQL types, and its key.
+
+    The rows of a partition are further divided by a hash of the key column ``bucket_by``, so that
+    changing some keys rewrites only their buckets.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition: str | None = None
+    bucket_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -75,6 +80,7 @@ SNAPSHOTS = TableSpec(
     {"on_date": "date", "account_rk": "bigint", "currency_rk": "bigint", "balance_out": AMOUNT},
     key=("on_date", "account_rk"),
     partition="on_date",
+    bucket_by="account_rk",
 )
 
 ACCOUNTS = Dimension(
@@ -90,6 +96,7 @@ ACCOUNTS = Dimension(
         "currency_code": "string",
     },
     key=("data_actual_date", "account_rk"),
+    bucket_by="account_rk",
     entity="account_rk",
 )
 

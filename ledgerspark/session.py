@@ -7,14 +7,18 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    **STATE_ON_DISK,
     # The default of 100 is fewer generated classes than one month end uses.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.

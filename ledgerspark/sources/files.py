@@ -3,6 +3,7 @@
 They go through Hadoop, so they work on every location that Spark itself can reach.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -31,12 +32,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a Hadoop listing, fetched in one piece rather than by a call for each."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it is missing."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    return [path.rsplit("/", 1)[-1] for path in _paths(spark, system.listStatus(location))]
+
+
+def folders_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within a folder that match a glob pattern, relative to it."""
+    system, location = _resolve(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    statuses, depth = system.globStatus(location), pattern.count("/") + 1
+    found = _paths(spark, statuses) if statuses else []
+    return ["/".join(path.split("/")[-depth:]) for path in found]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -48,25 +71,40 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_new_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
-    """Add a small file to a folder. Spark's readers do not see it until it is complete."""
-    system, unfinished = _resolve(spark, f"{folder}/_{name}")
-    with closing(system.create(unfinished, False)) as stream:
+    """Add a small file to a folder. It gets its name once it is complete, unless that is taken."""
+    unfinished = f"{folder}/_{uuid4().hex}"
+    system, location = _resolve(spark, unfinished)
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
-    move(spark, f"{folder}/_{name}", f"{folder}/{name}")
+    move(spark, unfinished, f"{folder}/{name}")
+
+
+def _copy_bytes(spark: SparkSession, source: str, stream) -> None:
+    system, origin = _resolve(spark, source)
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(system.open(origin), stream, settings)
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write the bytes of one file to another. A folder at ``target`` is an error."""
-    source_system, origin = _resolve(spark, source)
-    target_system, destination = _resolve(spark, target)
-    if target_system.getScheme() == "file":
-        # Hadoop's local checksum file would make the copy unreadable once somebody edits it.
-        target_system = target_system.getRawFileSystem()
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
-        source_system.open(origin),
-        target_system.create(destination, True),
-        spark._jsc.hadoopConfiguration(),
-    )
+    """Copy a file to beside ``target`` and then rename it, so a failure leaves an older one whole."""
+    system, destination = _resolve(spark, target)
+    if system.isDirectory(destination):
+        raise IsADirectoryError(f"{target} is a directory")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    with own_folder(spark, system.makeQualified(destination).getParent().toString()) as beside:
+        _, copy = _resolve(spark, f"{beside}/copy")
+        if system.getScheme() == "file":
+            # Hadoop's local checksum file would make the copy unreadable once somebody edits it.
+            system = system.getRawFileSystem()
+            _copy_bytes(spark, source, system.create(copy, False))
+            if not system.rename(copy, destination):
+                raise OSError(f"could not replace {target}")
+        else:
+            _copy_bytes(spark, source, system.create(copy, False))
+            replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            replacing[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(copy, destination, replacing)
 
 
 @contextmanager

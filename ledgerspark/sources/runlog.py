@@ -3,14 +3,19 @@
 Events are written apart from the data, so they outlast a failed write.
 """
 
+import io
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Self
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgerspark.operators.runs import (
     ERROR,
@@ -22,20 +27,46 @@ from ledgerspark.operators.runs import (
     run_history,
 )
 from ledgerspark.schemas import LOG_EVENTS, RUN_LOG
-from ledgerspark.sources.tables import Table
+from ledgerspark.sources import files
+from ledgerspark.sources.tables import StoredTable
 
 _DETAILS = [name for name in RUN_LOG.columns if name not in LOG_EVENTS.columns]
 
 
+class EventTable(StoredTable):
+    """A table that only grows. Different partitions can be appended to at the same time."""
+
+    def read(self, partitions: Collection[str] = ()) -> DataFrame:
+        """The given partitions, or else all."""
+        stored = files.folders_below(self.spark, self.path, self._folder("*"))
+        wanted = map(self._folder, partitions) if partitions else stored
+        return self._read_folders(set(wanted).intersection(stored))
+
+    def append(self, rows: DataFrame, partition: str) -> None:
+        rows = rows.selectExpr(*self.spec.casts).drop(self.spec.partition)
+        rows.write.mode("append").parquet(f"{self.path}/{self._folder(partition)}")
+
+    def append_records(self, records: Sequence[Mapping[str, object]], partition: str) -> None:
+        """Add a few rows without a Spark job, and so without any executor."""
+        columns = to_arrow_schema(StructType.fromDDL(self.spec.ddl))
+        rows, content = pa.Table.from_pylist(records, columns), io.BytesIO()
+        pq.write_table(rows.drop_columns(self.spec.partition), content)
+        folder, name = f"{self.path}/{self._folder(partition)}", f"part-{uuid4().hex}.parquet"
+        files.write_new_file(self.spark, folder, name, content.getvalue())
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.spec.partition}={partition}"
+
+
 class RunLog:
     """Reads the log and writes to it under one ``job_id``."""
 
-    def __init__(self, table: Table):
+    def __init__(self, table: EventTable):
         self.table = table
         self.job_id = uuid4().hex
 
     def events(self, *processes: str) -> DataFrame:
-        return self.table.read(processes or None)
+        return self.table.read(processes)
 
     def runs(self, *processes: str) -> DataFrame:
         """One row per run of the named processes, or of all."""
@@ -87,10 +118,10 @@ class Step:
         self._success |= {"message": f"stored {rows} rows", "row_count": rows}
         return rows
 
-    def start_files(self, files: DataFrame) -> None:
+    def start_files(self, started: DataFrame) -> None:
         """Start a further run for each row, which has a ``file_id`` and a ``message``."""
-        self._log_files(files.withColumn("status", F.lit(RUNNING)))
-        self._open_files = files
+        self._log_files(started.withColumn("status", F.lit(RUNNING)))
+        self._open_files = started
 
     def finish_files(self, outcomes: DataFrame) -> None:
         """Finish the runs of those files, each with its own ``status`` and ``message``."""
@@ -104,10 +135,10 @@ class Step:
         stamp = self._stamp()
         self._table.append_records([run | stamp | values for run in self._runs], self._process)
 
-    def _log_files(self, files: DataFrame) -> None:
-        values = {name: name if name in files.columns else "null" for name in RUN_LOG.columns}
+    def _log_files(self, rows: DataFrame) -> None:
+        values = {name: name if name in rows.columns else "null" for name in RUN_LOG.columns}
         values |= {name: f"'{value}'" for name, value in self._stamp().items()}
         values["id"] = f"xxhash64({values['step_id']}, file_id)"
         values["message"] = f"left(message, {self._length})"
-        events = files.selectExpr(*[f"{value} as {name}" for name, value in values.items()])
+        events = rows.selectExpr(*[f"{value} as {name}" for name, value in values.items()])
         self._table.append(events, self._process)

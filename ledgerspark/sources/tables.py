@@ -1,20 +1,17 @@
-"""Parquet tables with the write modes that the jobs need.
+"""Parquet tables whose every change takes effect in one step.
 
-Every replacement is one of Spark's dynamic partition overwrites. Spark stages the new files and
-swaps them in only after all tasks have succeeded, so a failed write leaves the old rows and a
-table can be rewritten from its own contents. A table takes one writer per partition at a time.
+A write puts its files into a folder of its own, and then publishes a small version file that says
+which write holds each part of the table. Until that file has its name, readers see exactly the old
+rows, and from then on exactly the new ones. No stored file is ever changed or removed.
 """
 
-import io
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 from uuid import uuid4
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ledgerspark.schemas import TableSpec
 from ledgerspark.sources import files
@@ -23,13 +20,19 @@ from ledgerspark.sources.scratch import checkpoint_measured, observed
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A table without a partition column gets this constant one, so that its overwrites are staged too.
-WHOLE_TABLE = "part"
+# Into how many buckets a new table is divided. The default is the number of cores, and at least 8.
+BUCKETS_SETTING = "spark.ledgerspark.buckets"
+_LEAST_BUCKETS = 8
+
+# A table without a partition column gets this constant one.
+_WHOLE_TABLE = "part"
+_WRITE, _BUCKET = "write", "bucket"
+_VERSIONS = "_versions"
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    columns = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in spec.columns.items())
-    return spark.sql(f"select {columns} limit 0")
+    columns = [f"cast(null as {kind}) as {name}" for name, kind in spec.columns.items()]
+    return spark.sql("select 1 limit 0").selectExpr(*columns)
 
 
 def read_flat(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -37,49 +40,66 @@ def read_flat(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(f"{folder}/{spec.name}.parquet")
 
 
-class Table:
-    """The table ``spec``, stored under ``<root>/<layer>/<name>``."""
+class StoredTable:
+    """The table ``spec``, in folders named ``<column>=<value>`` under ``<root>/<layer>/<name>``.
+
+    With a spec that declares no columns, a table is read with those that its files have.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.layer}/{spec.name}"
-        self._partition = spec.partition or WHOLE_TABLE
 
-    def create(self) -> None:
-        files.make_folder(self.spark, self.path)
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        if not paths:
+            return empty_table(self.spark, self.spec)
+        reader = self.spark.read.option("basePath", self.path)
+        if not self.spec.columns:
+            return reader.parquet(*paths).drop(_WRITE)
+        return reader.schema(self.spec.ddl).parquet(*paths).selectExpr(*self.spec.columns)
+
+
+class _Version(NamedTuple):
+    """``parts`` gives the write that holds each partition or bucket, and None for an empty one."""
+
+    number: int
+    buckets: int
+    parts: dict[str, str | None]
+
+    def folders(self, is_wanted: Callable[[str], bool]) -> list[str]:
+        return [f"{write}/{part}" for part, write in self.parts.items() if write and is_wanted(part)]
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010}.json"
+
+
+def _partition_of(part: str) -> str:
+    return part.split("/")[0].split("=", 1)[1]
+
+
+class Table(StoredTable):
+    """A table that can be replaced whole, by partition or by key.
+
+    Of two writers that start from the same version, the second to finish fails and changes nothing.
+    """
 
     def partitions(self) -> set[str]:
         """The partition values written so far, as text, including those without rows."""
-        prefix = f"{self._partition}="
-        names = files.children(self.spark, self.path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return set(map(_partition_of, self._current().parts))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The whole table, or some partitions without listing the files of the others."""
-        if partitions is None:
-            paths = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            wanted = self.partitions() & set(map(str, partitions))
-            paths = [self._folder(value) for value in sorted(wanted)]
-        if not paths:
-            return empty_table(self.spark, self.spec)
-        reader = self.spark.read.schema(self.spec.ddl).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.spec.columns)
-
-    def read_touched(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows of the partitions that ``changes`` fall in, and the changes.
-
-        Go on with the returned changes: finding their partitions has already computed them.
-        """
-        if not self.spec.partition:
-            return self.read(), changes
-        changes, measured = checkpoint_measured(changes, partitions=self._partition_values())
-        return self.read(measured["partitions"]), changes
+        """The whole table or some partitions, as they are now. Later writes do not affect it."""
+        wanted = None if partitions is None else set(map(str, partitions))
+        return self._read_folders(
+            self._current().folders(lambda part: wanted is None or _partition_of(part) in wanted)
+        )
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content and return their number."""
-        return self.replace_partitions(rows, self.partitions())
+        return self._commit(self._blank(self._latest_number()), rows)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> int:
         """Replace the partitions that ``rows`` fall in and return the number of rows.
@@ -87,52 +107,88 @@ class Table:
         Any of the named ``partitions`` that gets no row is left empty, which is what makes the
         rerun of a date whose facts were all withdrawn come out right.
         """
-        rows = rows.selectExpr(*self.spec.casts)
-        if not self.spec.partition:
-            return self._overwrite(rows.withColumn(WHOLE_TABLE, F.lit(0)), [0])
-        # Unlike repartition, rebalance splits a large partition among many tasks.
-        return self._overwrite(rows.hint("rebalance", self._partition), partitions)
+        return self._commit(self._current(), rows, emptied=set(map(str, partitions)))
 
     def write_partition(self, rows: DataFrame, partition: object) -> int:
         """Make ``rows`` the content of one partition, without a shuffle."""
-        rows = rows.withColumn(self._partition, F.lit(partition)).selectExpr(*self.spec.casts)
-        return self._overwrite(rows, [partition])
-
-    def append(self, rows: DataFrame, partition: str) -> None:
-        """Add rows to one partition. Different partitions can be appended to at the same time."""
-        rows = rows.selectExpr(*self.spec.casts).drop(self._partition)
-        rows.write.mode("append").parquet(self._folder(partition))
-
-    def append_records(self, records: Sequence[Mapping[str, object]], partition: str) -> None:
-        """Add a few rows to one partition without a Spark job, and so without any executor."""
-        columns = StructType.fromDDL(self.spec.ddl)
-        rows = pa.Table.from_pylist(records, to_arrow_schema(columns)).drop_columns(self._partition)
-        content = io.BytesIO()
-        pq.write_table(rows, content)
-        name = f"part-{uuid4().hex}.parquet"
-        files.write_new_file(self.spark, self._folder(partition), name, content.getvalue())
-
-    def _overwrite(self, rows: DataFrame, partitions: Iterable[object]) -> int:
-        rows, observation = observed(rows, partitions=self._partition_values())
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._partition).parquet(self.path)
-        written = observation.get
-        self._leave_empty(set(map(str, partitions)) - set(written["partitions"]))
-        return written["rows"]
-
-    def _leave_empty(self, partitions: set[str]) -> None:
-        for value in partitions:
-            if files.children(self.spark, self._folder(value)):
-                nothing = empty_table(self.spark, self.spec).drop(self._partition)
-                nothing.write.mode("overwrite").parquet(self._folder(value))
-            else:
-                files.make_folder(self.spark, self._folder(value))
-
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self._partition}={value}"
-
-    def _partition_values(self) -> Column:
-        """Aggregate rows to the text of their distinct partition values."""
-        values = f"cast(collect_set({self._partition}) as array<string>)"
-        null = f"if(count({self._partition}) < count(1), array('{NULL_PARTITION}'), array())"
-        return F.expr(f"concat({values}, {null})")
+        rows = rows.withColumn(self.spec.partition, F.lit(partition))
+        return self._commit(self._current(), rows, emptied={str(partition)}, shuffle=False)
+
+    def merge(
+        self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame, int], DataFrame]
+    ) -> None:
+        """Rewrite only the buckets that ``changes`` fall in.
+
+        ``apply`` gets their stored rows, the changes and the number of changes, and returns all
+        their new rows.
+        """
+        version = self._current()
+        names = [
+            f"concat('{name}=', nvl(string({value}), '{NULL_PARTITION}'))"
+            for name, value in self._placement(version).items()
+        ]
+        parts = F.expr(f"collect_set(concat_ws('/', {', '.join(names)}))")
+        changes, measured = checkpoint_measured(changes, parts=parts)
+        if measured["rows"]:
+            stored = self._read_folders(version.folders(set(measured["parts"]).__contains__))
+            self._commit(version, apply(stored, changes, measured["rows"]))
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads, and those of failed or running writes."""
+        in_use = set(self._current().folders(lambda _: True))
+        depth = 2 if self.spec.bucket_by else 1
+        stored = files.folders_below(self.spark, self.path, f"{_WRITE}=*" + "/*=*" * depth)
+        return [f"{self.path}/{folder}" for folder in stored if folder not in in_use]
+
+    def _blank(self, number: int) -> _Version:
+        cores = max(self.spark.sparkContext.defaultParallelism, _LEAST_BUCKETS)
+        return _Version(number, int(self.spark.conf.get(BUCKETS_SETTING, str(cores))), {})
+
+    def _latest_number(self) -> int:
+        names = files.children(self.spark, f"{self.path}/{_VERSIONS}")
+        return max((int(name.split(".")[0]) for name in names if name[0].isdigit()), default=0)
+
+    def _current(self) -> _Version:
+        if number := self._latest_number():
+            path = f"{self.path}/{_VERSIONS}/{_version_file(number)}"
+            return _Version(**json.loads(files.read_text(self.spark, path)))
+        if files.folders_below(self.spark, self.path, f"{self.spec.partition or _WHOLE_TABLE}=*"):
+            raise ValueError(f"{self.path} has no versions; pass its rows to replace() once")
+        return self._blank(0)
+
+    def _placement(self, version: _Version) -> dict[str, str]:
+        """The columns that name a row's folder, and SQL for their values."""
+        columns = {self.spec.partition or _WHOLE_TABLE: self.spec.partition or "0"}
+        if key := self.spec.bucket_by:
+            columns[_BUCKET] = f"pmod(xxhash64({key}), {version.buckets})"
+        return columns
+
+    def _commit(
+        self, base: _Version, rows: DataFrame, emptied: set[str] | None = None, shuffle: bool = True
+    ) -> int:
+        """Write rows and publish them in place of the parts of ``base`` that they fall in.
+
+        With ``emptied``, they replace those partitions and their own whole, not bucket by bucket.
+        """
+        placement, write = self._placement(base), f"{_WRITE}=w{uuid4().hex}"
+        rows = rows.selectExpr(*self.spec.casts)
+        rows = rows.withColumns({name: F.expr(value) for name, value in placement.items()})
+        if shuffle and (self.spec.partition or self.spec.bucket_by):
+            # Unlike repartition, rebalance splits a large partition among many tasks.
+            rows = rows.hint("rebalance", *placement)
+        rows, observation = observed(rows)
+        rows.write.partitionBy(*placement).parquet(f"{self.path}/{write}")
+
+        pattern = "/".join(f"{name}=*" for name in placement)
+        written = files.folders_below(self.spark, f"{self.path}/{write}", pattern)
+        parts = dict(base.parts)
+        if emptied is not None:
+            replaced = emptied | set(map(_partition_of, written))
+            parts = {part: held for part, held in parts.items() if _partition_of(part) not in replaced}
+            parts |= {f"{next(iter(placement))}={value}": None for value in emptied}
+        self._publish(_Version(base.number + 1, base.buckets, parts | dict.fromkeys(written, write)))
+        return observation.get["rows"]
+
+    def _publish(self, version: _Version) -> None:
+        name, content = _version_file(version.number), json.dumps(version._asdict(), indent=0)
+        files.write_new_file(self.spark, f"{self.path}/{_VERSIONS}", name, content.encode())

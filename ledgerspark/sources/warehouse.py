@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from ledgerspark.schemas import RUN_LOG, TableSpec
 from ledgerspark.session import run_together
 from ledgerspark.sources.ledger import Ledger
-from ledgerspark.sources.runlog import RunLog
+from ledgerspark.sources.runlog import EventTable, RunLog
 from ledgerspark.sources.scratch import scratch_path
 from ledgerspark.sources.tables import Table
 
@@ -18,7 +18,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.log = RunLog(self.table(RUN_LOG))
+        self.log = RunLog(EventTable(spark, root, RUN_LOG))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":

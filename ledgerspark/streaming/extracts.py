@@ -21,7 +21,7 @@ def live_upserts(feed: DataFrame, warehouse: Warehouse, spec: TableSpec) -> Data
         raise ValueError(f"{spec.name} has no key to upsert by")
 
     def load(archive: DataFrame, _: int) -> None:
-        load_table(warehouse, spec, lambda: archived_delivery(archive), keep_arrivals=True)
+        load_table(warehouse, spec, lambda: archived_delivery(archive))
 
     files = feed.where(F.col("table_name") == spec.name)
     return each_batch(files, warehouse, f"upserts_{spec.name}", load)

@@ -5,7 +5,6 @@ figures are added to the stored ones. The dimensions must not change while a tab
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,50 +25,49 @@ from ledgerspark.schemas import (
     ROUBLES,
     TOTAL,
     TURNOVER_MART,
-    TableSpec,
 )
 from ledgerspark.sources.ledger import Ledger
 from ledgerspark.sources.tables import empty_table
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.accounts import named_in
-from ledgerspark.streaming.sinks import LIVE, accumulate, accumulating, each_batch, initialize
-
-LIVE_TURNOVER = accumulating(TURNOVER_MART)
-
-LIVE_BALANCES = accumulating(
-    TableSpec(
-        LIVE,
-        "closing_balances",
-        {
-            "account_rk": "bigint",
-            "balance_out": TOTAL,
-            "balance_out_rub": ROUBLES,
-            "last_posting_date": "date",
-        },
-        key=("account_rk",),
-    )
+from ledgerspark.streaming.sinks import LIVE, LiveSpec, LiveTable, each_batch
+
+LIVE_TURNOVER = LiveSpec(LIVE, TURNOVER_MART.name, TURNOVER_MART.columns, TURNOVER_MART.key)
+
+LIVE_BALANCES = LiveSpec(
+    LIVE,
+    "closing_balances",
+    {
+        "account_rk": "bigint",
+        "balance_out": TOTAL,
+        "balance_out_rub": ROUBLES,
+        "last_posting_date": "date",
+    },
+    key=("account_rk",),
+    aggregates=(("last_posting_date", "max"),),
 )
 
-LIVE_FORM_101 = replace(
-    accumulating(FORM_101),
+LIVE_FORM_101 = LiveSpec(
+    LIVE,
+    FORM_101.name,
+    FORM_101.columns,
     key=tuple(name for name in FORM_101.columns if name not in REPORT_AMOUNTS),
-    partition=None,
 )
 
 
-def for_period(spec: TableSpec, period: Period) -> TableSpec:
+def for_period(spec: LiveSpec, period: Period) -> LiveSpec:
     """A live table of its own for one period, so that the jobs of two months can overlap."""
     return spec.stored_as(LIVE, f"{spec.name}_{period.start:%Y%m%d}_{period.end:%Y%m%d}")
 
 
 def live_turnover(feed: DataFrame, warehouse: Warehouse, ledger: Ledger) -> DataStreamWriter:
-    """Maintain ``LIVE_TURNOVER``. A batch rewrites only the dates that it has postings for."""
-    table = warehouse.table(LIVE_TURNOVER)
+    """Maintain ``LIVE_TURNOVER``. A back-dated posting costs no more than any other."""
+    table = LiveTable(warehouse, LIVE_TURNOVER)
     valuation = Valuation.build(ledger.accounts, ledger.rates)
 
     def add(postings: DataFrame, batch_id: int) -> None:
         daily = named_in(postings, valuation.accounts).attach(daily_totals(postings), "on_date")
-        accumulate(table, value_turnover(daily, valuation.rates), batch_id)
+        table.add(value_turnover(daily, valuation.rates), batch_id)
 
     return each_batch(feed, warehouse, table.spec.name, add)
 
@@ -78,14 +76,14 @@ def _live_totals(
     feed: DataFrame,
     warehouse: Warehouse,
     books: Books,
-    spec: TableSpec,
+    spec: LiveSpec,
     summarize: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataStreamWriter:
     """Start a table from the opening balances and add what each batch of postings changes.
 
     ``summarize`` turns some reported accounts and their period totals into rows of the table.
     """
-    table = warehouse.table(for_period(spec, books.period))
+    table = LiveTable(warehouse, for_period(spec, books.period))
     terms, reported = books.terms(), reported_accounts(books.ledger.accounts, books.period)
     accounts = AccountLookup.of(terms.join(reported, "account_rk"))
 
@@ -96,10 +94,10 @@ def _live_totals(
     def add(postings: DataFrame, batch_id: int) -> None:
         needed = named_in(postings, accounts).intervals
         changes = figures(needed, postings, empty_table(warehouse.spark, BALANCE_MART))
-        accumulate(table, changes, batch_id)
+        table.add(changes, batch_id)
 
     no_postings = empty_table(warehouse.spark, POSTINGS)
-    initialize(table, figures(accounts.intervals, no_postings, books.opening))
+    table.start_with(figures(accounts.intervals, no_postings, books.opening))
     return each_batch(feed, warehouse, table.spec.name, add)
 
 

@@ -7,34 +7,34 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerspark.functions.money import total
 from ledgerspark.operators.legs import DEBIT, SIDES, Valuation
 from ledgerspark.operators.lookups import AccountLookup
-from ledgerspark.schemas import POSTINGS, ROUBLES, TIMED_POSTINGS, TableSpec
+from ledgerspark.schemas import POSTINGS, ROUBLES, TIMED_POSTINGS
+from ledgerspark.session import STATE_ON_DISK
 from ledgerspark.sources.ledger import Ledger
 from ledgerspark.sources.scratch import checkpoint
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.accounts import named_in
-from ledgerspark.streaming.sinks import LIVE, accumulate, accumulating, by_batch, each_batch
+from ledgerspark.streaming.sinks import LIVE, LiveSpec, LiveTable, each_batch
 
 ACCEPTED = "accepted"
 
-DISTINCT_POSTINGS = by_batch(POSTINGS, "distinct_postings")
-ACCEPTED_POSTINGS = by_batch(TIMED_POSTINGS, "accepted_postings")
-QUARANTINED_POSTINGS = by_batch(
-    TIMED_POSTINGS.with_columns(outcome="string"), "quarantined_postings"
+DISTINCT_POSTINGS = LiveSpec(LIVE, "distinct_postings", POSTINGS.columns)
+ACCEPTED_POSTINGS = LiveSpec(LIVE, "accepted_postings", TIMED_POSTINGS.columns)
+QUARANTINED_POSTINGS = LiveSpec(
+    LIVE, "quarantined_postings", {**TIMED_POSTINGS.columns, "outcome": "string"}
 )
 
-HOURLY_VOLUME = accumulating(
-    TableSpec(
-        LIVE,
-        "hourly_volume",
-        {
-            "hour_start": "timestamp_ntz",
-            "postings": "bigint",
-            "back_dated": "bigint",
-            "oldest_oper_date": "date",
-            "debet_rub": ROUBLES,
-        },
-        key=("hour_start",),
-    )
+HOURLY_VOLUME = LiveSpec(
+    LIVE,
+    "hourly_volume",
+    {
+        "hour_start": "timestamp_ntz",
+        "postings": "bigint",
+        "back_dated": "bigint",
+        "oldest_oper_date": "date",
+        "debet_rub": ROUBLES,
+    },
+    key=("hour_start",),
+    aggregates=(("oldest_oper_date", "min"),),
 )
 
 
@@ -42,9 +42,11 @@ def distinct_postings(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     """Append each posting to ``DISTINCT_POSTINGS`` the first time it is seen.
 
     A repeat may come at any time, so the state holds every posting. In return a batch costs only
-    its own rows. The RocksDB state store, which ``build_session`` selects, keeps it on disk.
+    its own rows. Unless the session has chosen a state store, this selects one that is on disk.
     """
-    table = warehouse.table(DISTINCT_POSTINGS)
+    for name, value in STATE_ON_DISK.items():
+        warehouse.spark.conf.set(name, warehouse.spark.conf.get(name, value))
+    table = LiveTable(warehouse, DISTINCT_POSTINGS)
     # Unlike dropDuplicates on a stream, an aggregation merges repeats before it shuffles them. In
     # a stream the current time is that of the batch, and it is the same if the batch is repeated.
     sightings = (
@@ -54,7 +56,7 @@ def distinct_postings(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     )
 
     def append_new(seen: DataFrame, batch_id: int) -> None:
-        table.write_partition(seen.where("first_seen = last_seen"), batch_id)
+        table.add(seen.where("first_seen = last_seen"), batch_id)
 
     return each_batch(sightings, warehouse, table.spec.name, append_new).outputMode("update")
 
@@ -79,17 +81,17 @@ def validate_postings(feed: DataFrame, warehouse: Warehouse, ledger: Ledger) ->
     def route(postings: DataFrame, batch_id: int) -> None:
         checked = checkpoint(posting_outcomes(postings, named_in(postings, accounts)))
         sound = F.col("outcome") == ACCEPTED
-        warehouse.table(ACCEPTED_POSTINGS).write_partition(checked.where(sound), batch_id)
-        warehouse.table(QUARANTINED_POSTINGS).write_partition(checked.where(~sound), batch_id)
+        LiveTable(warehouse, ACCEPTED_POSTINGS).add(checked.where(sound), batch_id)
+        LiveTable(warehouse, QUARANTINED_POSTINGS).add(checked.where(~sound), batch_id)
 
     return each_batch(feed, warehouse, "posting_validation", route)
 
 
 def validation_counts(warehouse: Warehouse) -> DataFrame:
     """The stored postings of both validation tables, counted by date and outcome."""
-    accepted = warehouse.table(ACCEPTED_POSTINGS).read().withColumn("outcome", F.lit(ACCEPTED))
+    accepted = LiveTable(warehouse, ACCEPTED_POSTINGS).read().withColumn("outcome", F.lit(ACCEPTED))
     return (
-        accepted.unionByName(warehouse.table(QUARANTINED_POSTINGS).read())
+        accepted.unionByName(LiveTable(warehouse, QUARANTINED_POSTINGS).read())
         .groupBy("oper_date", "outcome")
         .agg(F.expr("count(1) as postings"))
     )
@@ -112,11 +114,11 @@ def hourly_volume(postings: DataFrame, valuation: Valuation) -> DataFrame:
 
 def monitor_volume(feed: DataFrame, warehouse: Warehouse, ledger: Ledger) -> DataStreamWriter:
     """Maintain ``HOURLY_VOLUME``."""
-    table = warehouse.table(HOURLY_VOLUME)
+    table = LiveTable(warehouse, HOURLY_VOLUME)
     valuation = Valuation.build(ledger.accounts, ledger.rates)
 
     def add(postings: DataFrame, batch_id: int) -> None:
         needed = Valuation(named_in(postings, valuation.accounts), valuation.rates)
-        accumulate(table, hourly_volume(postings, needed), batch_id, dates="least")
+        table.add(hourly_volume(postings, needed), batch_id)
 
     return each_batch(feed, warehouse, table.spec.name, add)

@@ -1,50 +1,37 @@
 """A live view of the run log, from events that arrive late, twice or out of order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerspark.operators.runs import FINISH_TYPE, START_TYPE, describe_runs, fold_events
-from ledgerspark.schemas import TableSpec
+from ledgerspark.operators.runs import (
+    FINISH_TYPE,
+    RUN_COLUMNS,
+    START_TYPE,
+    describe_runs,
+    fold_events,
+)
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.streaming.sinks import LIVE, each_batch
+from ledgerspark.streaming.sinks import LIVE, LiveSpec, LiveTable, each_batch
 
-LIVE_RUNS = TableSpec(
+LIVE_RUNS = LiveSpec(
     LIVE,
     "etl_log",
-    {
-        "id": "bigint",
-        "dag_id": "string",
-        "start_ts": "timestamp_ntz",
-        "end_ts": "timestamp_ntz",
-        "status": "string",
-        "message": "string",
-        "start": START_TYPE,
-        "finish": FINISH_TYPE,
-        "bucket": "int",
-    },
+    {"id": "bigint", "start": START_TYPE, "finish": FINISH_TYPE},
     key=("id",),
-    partition="bucket",
+    aggregates=(("start", "min"), ("finish", "min")),
 )
 
-# Neighbouring ids share a bucket, so a batch of recent events rewrites few of the 32.
-_BUCKET = "pmod(id >> 18, 32)"
-
 
 def live_run_history(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Maintain ``LIVE_RUNS``. A run keeps its deciding events, so repeating a batch is harmless."""
-    table = warehouse.table(LIVE_RUNS)
-
-    def merge(events: DataFrame, _: int) -> None:
-        stored, arrived = table.read_touched(
-            fold_events(events).withColumn("bucket", F.expr(_BUCKET))
-        )
-        folded = (
-            stored.select(*arrived.columns)
-            .union(arrived)
-            .groupBy("id", "bucket")
-            .agg(F.min("start").alias("start"), F.min("finish").alias("finish"))
-        )
-        table.replace_partitions(describe_runs(folded))
-
-    return each_batch(feed, warehouse, table.spec.name, merge)
+    """Maintain ``LIVE_RUNS``, which holds the start and the finish that decide each run."""
+    table = LiveTable(warehouse, LIVE_RUNS)
+
+    def add(events: DataFrame, batch_id: int) -> None:
+        table.add(fold_events(events), batch_id)
+
+    return each_batch(feed, warehouse, table.spec.name, add)
+
+
+def live_runs(warehouse: Warehouse) -> DataFrame:
+    """One row per run, as of the events that have arrived."""
+    return describe_runs(LiveTable(warehouse, LIVE_RUNS).read()).select(*RUN_COLUMNS)

@@ -1,68 +1,113 @@
-"""Writing micro-batches to tables so that a batch which runs twice counts once."""
+"""Writing micro-batches so that each costs its own size, and counts once if it runs twice."""
 
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerspark.functions.money import plus
-from ledgerspark.operators.skew import join_on
 from ledgerspark.schemas import TableSpec
-from ledgerspark.sources.tables import Table
+from ledgerspark.sources import files
+from ledgerspark.sources.tables import StoredTable
 from ledgerspark.sources.warehouse import Warehouse
 
 LIVE = "live"
-BATCH_ID = "batch_id"
+
+# The batch that holds a table's starting rows.
 BEFORE_FIRST_BATCH = -1
 
+# So many folders of equally many batches are combined into one.
+FOLDERS_TO_COMBINE = 16
 
-def accumulating(spec: TableSpec) -> TableSpec:
-    """The live counterpart of a table, whose rows remember the last batch added to them."""
-    return spec.stored_as(LIVE, spec.name).with_columns(**{BATCH_ID: "bigint"})
+_FOLDER = "batches="
 
 
-def by_batch(spec: TableSpec, name: str) -> TableSpec:
-    """An append-only live table with a partition per batch, which a repeated batch overwrites."""
-    return replace(accumulating(spec), name=name, partition=BATCH_ID)
+@dataclass(frozen=True, eq=False, kw_only=True)
+class LiveSpec(TableSpec):
+    """A table fed by a stream. With a key, its rows are the sums of the batches' rows by that key.
 
+    ``aggregates`` names another SQL aggregate for the columns that are not summed.
+    """
+
+    aggregates: tuple[tuple[str, str], ...] = ()
 
-def each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, int], object]
-) -> DataStreamWriter:
-    """A job that hands each batch and its id to ``write`` and saves its progress under ``name``."""
-    progress = f"{warehouse.root}/progress/{name}"
-    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(write)
 
+class _Batches(NamedTuple):
+    first: int
+    last: int
 
-def initialize(table: Table, rows: DataFrame) -> None:
-    """Give an accumulating table its starting rows, unless an earlier run has."""
-    if not table.partitions():
-        table.replace(rows.withColumn(BATCH_ID, F.lit(BEFORE_FIRST_BATCH)))
+    @property
+    def folder(self) -> str:
+        return f"{_FOLDER}{self.first}_{self.last}"
 
 
-def accumulate(table: Table, changes: DataFrame, batch_id: int, dates: str = "greatest") -> None:
-    """Add a batch's numbers to the stored rows with the same key; ``dates`` picks one of two dates.
+class LiveTable(StoredTable):
+    """Each batch is a folder that appears in one step, and rows are folded by key on reading.
 
-    The table is the job's only state. Without a watermark, Spark's state store could never let go
-    of anything and would be a second copy of it. A row that already includes the batch stays as it
-    is, so the batch can be repeated even if only some of its partitions were written.
+    The table is its job's only state. Without a watermark, Spark's state store could never let go
+    of anything and would be a second copy of it. Folders are combined like the digits of a counter,
+    so a reader opens few of them and a row is rewritten only a few times ever.
     """
-    spec = table.spec
-    stored, changes = table.read_touched(changes)
-
-    def combined(name: str) -> str:
-        old, new = name, f"added.{name}"
-        if spec.columns[name] == "date":
-            both = f"{dates}({old}, {new})"
-        else:
-            both = f"coalesce(cast({plus(old, new)} as {spec.columns[name]}), {old}, {new})"
-        return f"if(added is null or {BATCH_ID} >= {batch_id}, {old}, {both}) as {name}"
-
-    figures = [name for name in spec.payload if name != BATCH_ID]
-    added = changes.select(*spec.key, F.struct(*figures).alias("added"))
-    merged = join_on(stored, added, spec.key, "full", null_safe=True)
-    lost_progress = f"raise_error('{spec.name} is ahead of the saved progress of its job')"
-    stamp = f"if({BATCH_ID} > {batch_id}, {lost_progress}, {batch_id}) as {BATCH_ID}"
-    table.replace_partitions(merged.selectExpr(*spec.key, *map(combined, figures), stamp))
+
+    def __init__(self, warehouse: Warehouse, spec: LiveSpec):
+        super().__init__(warehouse.spark, warehouse.root, spec)
+
+    def read(self) -> DataFrame:
+        return self._folded(self._in_use())
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Give the table its starting rows, unless an earlier run has."""
+        if not self._in_use():
+            self.add(rows, BEFORE_FIRST_BATCH)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, unless they were added before the job last stopped."""
+        if any(stored.last > batch_id for stored in self._in_use()):
+            raise ValueError(f"{self.spec.name} is ahead of the saved progress of its job")
+        self._write(rows, _Batches(batch_id, batch_id))
+        while len(latest := self._in_use()[-FOLDERS_TO_COMBINE:]) == FOLDERS_TO_COMBINE:
+            if len({batches.last - batches.first for batches in latest}) > 1:
+                break
+            self._write(self._folded(latest), _Batches(latest[0].first, latest[-1].last))
+
+    def superseded(self) -> list[str]:
+        """The folders that have been combined into others, and are no longer read."""
+        unused = set(self._stored()) - set(self._in_use())
+        return [f"{self.path}/{batches.folder}" for batches in sorted(unused)]
+
+    def _stored(self) -> list[_Batches]:
+        names = files.folders_below(self.spark, self.path, f"{_FOLDER}*")
+        return [_Batches(*map(int, name.removeprefix(_FOLDER).split("_"))) for name in names]
+
+    def _in_use(self) -> list[_Batches]:
+        """The fewest folders that hold every batch once, in order."""
+        used = []
+        for batches in sorted(self._stored(), key=lambda each: (each.first, -each.last)):
+            if not used or batches.first > used[-1].last:
+                used.append(batches)
+        return used
+
+    def _folded(self, stored: list[_Batches]) -> DataFrame:
+        rows = self._read_folders(batches.folder for batches in stored)
+        if not self.spec.key:
+            return rows
+        others = dict(self.spec.aggregates)
+        folds = [F.expr(f"{others.get(name, 'sum')}({name}) as {name}") for name in self.spec.payload]
+        return rows.groupBy(*self.spec.key).agg(*folds).selectExpr(*self.spec.casts)
+
+    def _write(self, rows: DataFrame, batches: _Batches) -> None:
+        # A repeated batch is computed all the same, since that is what updates a stream's state.
+        with files.own_folder(self.spark, self.path) as staging:
+            rows.selectExpr(*self.spec.casts).write.parquet(f"{staging}/rows")
+            if batches not in self._stored():
+                files.move(self.spark, f"{staging}/rows", f"{self.path}/{batches.folder}")
+
+
+def each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
+    """A job that hands each batch and its id to ``write`` and saves its progress under ``name``."""
+    progress = f"{warehouse.root}/progress/{name}"
+    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(write)

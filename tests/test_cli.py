@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerspark import cli
+from ledgerspark.plans.controls import read_findings
 from ledgerspark.schemas import FORM_101, FORM_101_COPY, POSTINGS, TURNOVER_MART
 from ledgerspark.sources.database import read_jdbc
 from ledgerspark.streaming.marts import LIVE_TURNOVER
+from ledgerspark.streaming.sinks import LiveTable
 from tests.support import golden
 from tests.support.frames import arrow_table, assert_same_rows, jan
 
@@ -41,7 +43,7 @@ def test_month_end(spark, warehouse, inbox, database, tmp_path, capsys):
     assert_same_rows(warehouse.table(FORM_101).read(), golden.REPORT)
 
     assert run("controls", "--report-date", "2018-02-01") == cli.FAULTS_FOUND
-    breaks = spark.read.parquet(f"{warehouse.root}/controls/report_breaks")
+    breaks = read_findings(warehouse, "report_breaks")
     assert_same_rows(breaks.select("account_rk", "difference_rub"), [(4, -344), (6, -70)])
 
     assert run("publish", "--table", POSTINGS.name, "--url", database.url) == 0
@@ -56,7 +58,7 @@ def test_month_end(spark, warehouse, inbox, database, tmp_path, capsys):
         arrow_table(POSTINGS, golden.POSTINGS[:-1]), tmp_path / "feed" / "postings.parquet"
     )
     assert run("stream", "turnover", "--feed", tmp_path / "feed") == 0
-    live = warehouse.table(LIVE_TURNOVER).read().select(*TURNOVER_MART.columns)
+    live = LiveTable(warehouse, LIVE_TURNOVER).read()
     assert_same_rows(live, warehouse.table(TURNOVER_MART).read())
 
     assert run("runs", "--rows", 100) == 0

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerspark.schemas import ROUBLES
 from ledgerspark.session import settings
+from ledgerspark.sources import files
 from ledgerspark.sources.exchange import export_csv, export_csv_file, import_csv
 from tests.support.frames import assert_same_rows, frame, jan
 from tests.support.odd_rows import TEXTS
@@ -43,6 +44,20 @@ def test_one_file_is_replaced_and_can_be_edited_by_hand(spark, tmp_path):
         import_csv(spark, str(path), {"other": "string"})
 
 
+def test_a_failed_export_leaves_the_old_file(spark, tmp_path, monkeypatch):
+    def half_copied(_spark, _source, stream):
+        stream.write(b"first;amo")
+        stream.close()
+        raise OSError("made-up failure")
+
+    path = tmp_path / "report.csv"
+    path.write_text("the filed report")
+    monkeypatch.setattr(files, "_copy_bytes", half_copied)
+    with pytest.raises(OSError, match="made-up"):
+        export_csv_file(frame(spark, COLUMNS, []), str(path))
+    assert path.read_text() == "the filed report" and list(tmp_path.iterdir()) == [path]
+
+
 def test_an_export_never_replaces_a_folder(spark, tmp_path):
     (tmp_path / "kept").write_text("stays")
     for export in (export_csv, export_csv_file):

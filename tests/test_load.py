@@ -7,7 +7,7 @@ import pytest
 from ledgerspark.plans import load
 from ledgerspark.plans.load import LoadResult
 from ledgerspark.queries.common import unpacked_inbox
-from ledgerspark.schemas import KEY_QUARANTINE, POSTINGS, SNAPSHOTS
+from ledgerspark.schemas import ACCOUNTS, KEY_QUARANTINE, POSTINGS, SNAPSHOTS
 from ledgerspark.sources.inbox import Inbox
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
@@ -66,6 +66,18 @@ def test_upsert_rules(spark, warehouse, deliver):
     assert_same_rows(quarantined.select("record"), [('{"account_rk":9}',)])
 
 
+@pytest.mark.parametrize("spec", [SNAPSHOTS, ACCOUNTS], ids=lambda spec: spec.name)
+def test_one_changed_row_leaves_most_stored_files_untouched(spark, warehouse, deliver, spec):
+    day, table = spec.key[0], warehouse.table(spec)
+    stored = [{day: jan(0), "account_rk": n, "currency_rk": 1} for n in range(400)]
+    table.replace(frame(spark, spec, [[row.get(name) for name in spec.columns] for row in stored]))
+    before = set(table.read().inputFiles())
+    inbox = deliver(**{spec.name: f"{day};account_rk;currency_rk\n31.12.17;7;2"})
+    load.load_extracts(warehouse, inbox, [spec])
+    assert len(before) >= 8 and len(before - set(table.read().inputFiles())) == 1
+    assert_same_rows(table.read().groupBy("currency_rk").count(), [(1, 399), (2, 1)])
+
+
 def test_postings_replace_the_whole_table(spark, warehouse, data_dir):
     table = warehouse.table(POSTINGS)
     table.replace(

@@ -4,9 +4,8 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
-from ledgerspark.operators.runs import RUN_COLUMNS
 from ledgerspark.periods import Period
 from ledgerspark.plans.load import load_process
 from ledgerspark.schemas import (
@@ -17,11 +16,11 @@ from ledgerspark.schemas import (
     TURNOVER_MART,
 )
 from ledgerspark.sources.tables import Table
-from ledgerspark.streaming import marts, postings
+from ledgerspark.streaming import marts, postings, sinks
 from ledgerspark.streaming.extracts import live_upserts
 from ledgerspark.streaming.feeds import drain, read_feed
-from ledgerspark.streaming.runs import LIVE_RUNS, live_run_history
-from ledgerspark.streaming.sinks import BATCH_ID, accumulate
+from ledgerspark.streaming.runs import live_run_history, live_runs
+from ledgerspark.streaming.sinks import LiveTable
 from tests.support import golden
 from tests.support.frames import arrow_table, assert_same_rows, frame, jan
 from tests.support.golden import golden_ledger
@@ -54,7 +53,8 @@ def run_with_crash(spark, tmp_path, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(
             StreamingQueryException, match="made-up"
         ):
-            patch.setattr(Table, "_overwrite", crash_after(Table._overwrite))
+            patch.setattr(Table, "merge", crash_after(Table.merge))
+            patch.setattr(LiveTable, "_write", crash_after(LiveTable._write))
             drain(writer)
         drain(job(read_feed(spark, str(folder), spec.ddl)))
 
@@ -70,27 +70,47 @@ def test_form_101_with_dimensions_too_large_to_broadcast(
         LATE_FIRST,
         lambda feed: marts.live_form_101(feed, warehouse, ledger, jan(32)),
     )
-    report = warehouse.table(marts.for_period(marts.LIVE_FORM_101, JANUARY)).read()
-    assert_same_rows(report.drop(BATCH_ID), golden.REPORT)
+    report = LiveTable(warehouse, marts.for_period(marts.LIVE_FORM_101, JANUARY))
+    assert_same_rows(report.read(), golden.REPORT)
 
 
-def test_a_half_written_batch_is_completed(spark, warehouse):
-    table = warehouse.table(marts.LIVE_TURNOVER)
-    batch = [(jan(1), 1, 5, 5, None, None), (jan(2), 1, None, None, 7, 7)]
-    accumulate(table, frame(spark, TURNOVER_MART, batch), 0)
-    accumulate(table, frame(spark, TURNOVER_MART, batch[:1]), 1)
-    accumulate(table, frame(spark, TURNOVER_MART, batch), 1)
+def test_balances_with_a_gap_a_closure_idle_accounts_and_nulls(spark, warehouse, run_with_crash):
+    ledger = golden_ledger(spark)
+    odd = [(jan(15), 4, None, None, 8, None), (None, 1, 2, 9, 9, None), (jan(0), 1, 2, 9, 9, None)]
+    run_with_crash(
+        TIMED_POSTINGS,
+        [[*POSTINGS[:4], *POSTINGS[5:], *odd], POSTINGS[:1]],
+        lambda feed: marts.live_balances(feed, warehouse, ledger, jan(32)),
+    )
+    table = LiveTable(warehouse, marts.for_period(marts.LIVE_BALANCES, JANUARY))
     assert_same_rows(
-        table.read(), [(jan(1), 1, 10, 10, None, None, 1), (jan(2), 1, None, None, 14, 14, 1)]
+        table.read(),
+        [(1, 912, 912, jan(31)), (2, 730, 730, jan(12)), (3, 13, 750, jan(10))]
+        + [(4, 0, 0, jan(15)), (5, 0, 0, None)],
     )
+    last_batch = spark.read.parquet(f"{table.path}/batches=1_1")
+    assert_same_rows(last_batch, [(1, 100, 100, jan(9)), (2, 100, 100, jan(9))])
+
+
+def test_batches_count_once_touch_no_stored_file_and_are_combined(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_TO_COMBINE", 2)
+    table = LiveTable(warehouse, marts.LIVE_TURNOVER)
+    batch = frame(spark, TURNOVER_MART, [(jan(1), 1, 5, 5, None, None), (jan(2), 1, 0, 0, 7, 7)])
+    for batch_id in (0, 1, 1, 2, 3):
+        table.add(batch, batch_id)
+    combined = set(table.read().inputFiles())
+    assert all("batches=0_3" in path for path in combined) and len(table.superseded()) == 6
+    table.add(batch.limit(1), 4)
+    assert combined < set(table.read().inputFiles())
+    assert_same_rows(table.read(), [(jan(1), 1, 25, 25, None, None), (jan(2), 1, 0, 0, 28, 28)])
 
 
 def test_a_job_that_lost_its_progress_does_not_add_everything_again(spark, warehouse):
-    table = warehouse.table(marts.LIVE_TURNOVER)
+    table = LiveTable(warehouse, marts.LIVE_TURNOVER)
     batch = frame(spark, TURNOVER_MART, [(jan(1), 1, 5, 5, None, None)])
-    accumulate(table, batch, 7)
-    with pytest.raises(PySparkException, match="ahead of the saved progress"):
-        accumulate(table, batch, 0)
+    table.add(batch, 7)
+    with pytest.raises(ValueError, match="ahead of the saved progress"):
+        table.add(batch, 0)
 
 
 def test_distinct_postings(warehouse, run_with_crash):
@@ -101,8 +121,8 @@ def test_distinct_postings(warehouse, run_with_crash):
     run_with_crash(
         TIMED_POSTINGS, deliveries, lambda feed: postings.distinct_postings(feed, warehouse)
     )
-    stored = warehouse.table(postings.DISTINCT_POSTINGS).read()
-    assert_same_rows(stored.drop(BATCH_ID), [*golden.POSTINGS, nulls])
+    stored = LiveTable(warehouse, postings.DISTINCT_POSTINGS).read()
+    assert_same_rows(stored, [*golden.POSTINGS, nulls])
 
 
 def test_validation(spark, warehouse, run_with_crash):
@@ -113,9 +133,9 @@ def test_validation(spark, warehouse, run_with_crash):
         lambda feed: postings.validate_postings(feed, warehouse, ledger),
     )
     faulty = [POSTINGS[3], POSTINGS[6]]
-    accepted = warehouse.table(postings.ACCEPTED_POSTINGS).read().drop(BATCH_ID)
+    accepted = LiveTable(warehouse, postings.ACCEPTED_POSTINGS).read()
     assert_same_rows(accepted, [row for row in POSTINGS if row not in faulty])
-    quarantined = warehouse.table(postings.QUARANTINED_POSTINGS).read().drop(BATCH_ID)
+    quarantined = LiveTable(warehouse, postings.QUARANTINED_POSTINGS).read()
     assert_same_rows(quarantined, [(*row, "not_in_force") for row in faulty])
 
 
@@ -126,7 +146,7 @@ def test_hourly_volume_with_dimensions_too_large_to_broadcast(
     run_with_crash(
         TIMED_POSTINGS, LATE_FIRST, lambda feed: postings.monitor_volume(feed, warehouse, ledger)
     )
-    hours = warehouse.table(postings.HOURLY_VOLUME).read().drop(BATCH_ID)
+    hours = LiveTable(warehouse, postings.HOURLY_VOLUME).read()
     assert_same_rows(hours, [(ENTERED.replace(minute=0), 7, 3, jan(9), 1607)])
 
 
@@ -138,7 +158,7 @@ def test_a_start_that_arrives_after_its_finish(warehouse, run_with_crash):
     ]
     run_with_crash(LOG_EVENTS, deliveries, lambda feed: live_run_history(feed, warehouse))
     assert_same_rows(
-        warehouse.table(LIVE_RUNS).read().select(*RUN_COLUMNS),
+        live_runs(warehouse),
         [
             (1, "load_ft_posting_f", started, ended, "Error", "x" * 500),
             (2, "export_f101", started, None, "Running", "writing"),
