@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerspark.llm.arrays import as_lists, list_offsets, list_values, offsets_of
+from ledgerspark.llm.cells import as_bytes
 from ledgerspark.llm.documents import id_and_text
 from ledgerspark.llm.merges import Merges
 from ledgerspark.llm.tasks import Columns, map_partitions, map_slices
@@ -166,12 +167,6 @@ def _concatenate(encoded: pa.ListArray, parts: pa.Array, wholes: pa.ListArray) -
     return as_lists(ids.flatten(), list_offsets(ids)[list_offsets(wholes)])
 
 
-def _little_endian(ids: pa.ListArray) -> pa.Array:
-    offsets, data = (4 * list_offsets(ids)).astype(np.int32), list_values(ids).astype("<u4")
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
-
-
 def encode_documents(
     docs: DataFrame,
     vocabulary: WordBpe,
@@ -196,7 +191,7 @@ def encode_documents(
         ids = shared.value.encode(batch["text"])
         result = {"doc_id": batch["doc_id"], "n_tokens": ids.value_lengths(), "token_ids": ids}
         if "token_bytes" in outputs:
-            result["token_bytes"] = _little_endian(ids)
+            result["token_bytes"] = as_bytes(list_values(ids).astype("<u4"), list_offsets(ids))
         if "decoded" in outputs:
             result["decoded"] = shared.value.decode(ids)
         return result

@@ -21,11 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import (
-    as_lists,
     hash_order,
     hash_together,
-    list_hashes,
-    list_values,
     mix,
     number_distinct,
     offsets_of,
@@ -33,6 +30,7 @@ from ledgerspark.llm.arrays import (
     run_offsets,
     sorted_distinct,
 )
+from ledgerspark.llm.cells import CELL, from_cells, to_cells
 from ledgerspark.llm.documents import id_and_text
 from ledgerspark.llm.seating import draw_tables
 from ledgerspark.llm.tallies import (
@@ -45,8 +43,10 @@ from ledgerspark.llm.tallies import (
     by_shard,
     in_blocks,
     look_up,
+    open_blocks,
     pieces_of,
     replied,
+    rows_with,
     shard_of,
 )
 from ledgerspark.llm.tasks import (
@@ -64,9 +64,9 @@ from ledgerspark.llm.workspace import Workspace, lasting, temporary
 # What the baseline, a unigram model, adds to every count.
 BASE_SMOOTHING = 0.1
 
-# The largest shuffles run in this many turns, which divides the disk that they need.
-COUNTING_TURNS = 2
-SCORING_TURNS = 3
+# A corpus of many blocks is scored in this many turns, which divides the disk that its lookups need.
+SCORING_TURNS = 2
+_BLOCKS_PER_TURN = 8
 
 _TOKENS_AT_ONCE = 1 << 16
 
@@ -78,7 +78,7 @@ _KEPT, _CUSTOMERS, _RELEASED, _COUNT = range(_WIDTH := 4)
 # The root is neither dish nor word. In those places it has the training tokens and distinct words.
 _TOKENS, _WORDS = _KEPT, _COUNT
 
-_GRAMS = "shard int, grams array<bigint>, counts array<int>"
+_GRAMS = f"shard int, keys {CELL}, numbers {CELL}"
 _ROOT_KEY = np.zeros(1, np.uint64)
 _OPEN_LEVEL = -1
 
@@ -140,7 +140,8 @@ class _Seatings:
         for level in np.unique(replies["level"]).tolist():
             shape = (len(root), _WIDTH) if level < prior.order else (1, 1)
             self._index[level] = pd.Index(_keys_needed(grams, level))
-            self._numbers[level] = replied(replies, level, np.prod(shape)).reshape(-1, *shape)
+            numbers = replied(rows_with(replies, "level", level), np.float64)
+            self._numbers[level] = numbers.reshape(-1, *shape)
 
     def of(self, grams: np.ndarray) -> np.ndarray:
         if not len(grams):
@@ -173,26 +174,22 @@ class _Sampler:
     shards: int
     seed: int
 
-    def count(self, wanted: range, batch: pa.RecordBatch) -> Columns:
-        """The distinct n-grams of a block that belong to the wanted shards."""
-        grams, _ = _grams(batch["text"], self.prior.order)
-        shard = shard_of(hash_together(grams[-2:]), self.shards)
-        is_wanted = (shard >= wanted.start) & (shard < wanted.stop)
-        grams, counts = _distinct(grams.compress(is_wanted, axis=1), None)
+    def count(self, batch: pa.RecordBatch) -> Columns:
+        """The distinct n-grams of a block, word by word, and their counts."""
+        grams, counts = _distinct(_grams(batch["text"], self.prior.order)[0], None)
         shard = shard_of(hash_together(grams[-2:]), self.shards)
         # Equal first words side by side compress well.
-        order = hash_order(shard.view(np.uint64) << 40 | grams[0] >> 24)
+        order = hash_order(shard.view(np.uint64) << 40 | grams[0] >> 45 << 21)
         offsets = run_offsets(shard[order])
         return {
             "shard": shard[order[offsets[:-1]]],
-            "grams": as_lists(grams.T[order].ravel(), offsets * len(grams)),
-            "counts": as_lists(counts[order], offsets),
+            "keys": to_cells(grams.take(order, axis=1).T, offsets),
+            "numbers": to_cells(counts[order].astype(np.float64), offsets),
         }
 
     def divide(self, counted: pa.Table) -> Iterator[Columns]:
         """Tally what no sweep can change, and keep a shard's other n-grams as its open block."""
-        grams = list_hashes(counted["grams"]).reshape(-1, self.prior.order).T
-        grams, counts = _distinct(grams, list_values(counted["counts"]))
+        grams, counts = _distinct(*self._counted_grams(counted))
         is_open = counts > 1
         if len(grams) > 2:
             ending, _ = number_distinct(hash_together(grams[-2:]))
@@ -206,21 +203,21 @@ class _Sampler:
                 "level": _OPEN_LEVEL,
                 "shard": counted["shard"][0].as_py(),
                 "column": 0,
-                "keys": as_lists(grams.T[chosen].ravel(), [0, len(chosen) * len(grams)]),
-                "numbers": as_lists(counts[chosen], [0, len(chosen)]),
+                "keys": to_cells(grams[:, chosen].T, [0, len(chosen)]),
+                "numbers": to_cells(counts[chosen], [0, len(chosen)]),
             }
 
     def ask(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in blocks:
             for row, block in enumerate(batch["block"].to_pylist()):
-                grams, _ = self._open_grams(batch.slice(row, 1))
+                grams, _ = self._counted_grams(batch.slice(row, 1))
                 yield from _ask(grams, block, range(1, self.prior.order), self.shards)
 
     def seat_together(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The first seating: one table for each dish."""
         for batch in blocks:
             for row in range(batch.num_rows):
-                grams, counts = self._open_grams(batch.slice(row, 1))
+                grams, counts = self._counted_grams(batch.slice(row, 1))
                 pieces = self._seat(grams, counts, lambda _, customers: np.ones(len(customers)))
                 del pieces[self.prior.order]
                 yield from self._tallies(pieces)
@@ -228,7 +225,7 @@ class _Sampler:
     def reseat(
         self, sweep: int, root: np.ndarray, is_kept: bool, block: pa.Table, replies: pa.Table
     ) -> Iterator[Columns]:
-        grams, counts = self._open_grams(block)
+        grams, counts = self._counted_grams(block)
         before = _Seatings(self.prior, root, grams, replies)
         rng = np.random.default_rng([self.seed, sweep, block["block"][0].as_py(), 0])
 
@@ -282,9 +279,10 @@ class _Sampler:
         rng = np.random.default_rng([self.seed, sweep, shard, 1])
         return draw_tables(customers, weight, self.prior.discount, rng)
 
-    def _open_grams(self, block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        grams = list_hashes(block["keys"]).reshape(-1, self.prior.order).T
-        return np.ascontiguousarray(grams), list_values(block["numbers"])
+    def _counted_grams(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        words, _ = from_cells(rows["keys"], np.uint64)
+        counts, _ = from_cells(rows["numbers"], np.float64)
+        return np.ascontiguousarray(words.reshape(-1, self.prior.order).T), counts
 
     def _seat(
         self, grams: np.ndarray, customers: np.ndarray, draw: Callable[..., np.ndarray]
@@ -337,7 +335,8 @@ class PitmanYorModel:
         spark, texts = docs.sparkSession, id_and_text(docs, id_col, text_col)
         layout, scorer = Layout.of(texts), _Scorer(self.prior, self.shards, self.root)
         widths = dict.fromkeys(range(1, self.prior.order), self.root.size) | {self.prior.order: 1}
-        turns = _turns(layout, SCORING_TURNS)
+        is_large = layout.blocks * layout.block_bytes > _BLOCKS_PER_TURN * BLOCK_BYTES
+        turns = SCORING_TURNS if is_large else 1
         ddl = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
         scored = []
         with temporary(spark) as work:
@@ -345,7 +344,7 @@ class PitmanYorModel:
             blocks = work.save(blocks)
             for turn in range(turns):
                 some = blocks.where(F.col("turn") == turn)
-                requests = map_partitions(some.drop("doc_id"), scorer.ask, REQUESTS)
+                requests = map_partitions(some, scorer.ask, REQUESTS)
                 replies = look_up(requests, self.table, self.shards, widths)
                 share = layout.blocks // turns + 1
                 scores = map_cogroups(some, replies, "block", share, scorer.score, ddl)
@@ -363,13 +362,13 @@ class _Scorer:
     root: np.ndarray
 
     def ask(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in blocks:
-            for block, texts in zip(batch["block"].to_pylist(), batch["text"], strict=True):
-                grams, _ = _grams(texts.values, self.prior.order)
-                yield from _ask(grams, block, range(1, self.prior.order + 1), self.shards)
+        for block, rows in open_blocks(blocks):
+            grams, _ = _grams(rows["text"], self.prior.order)
+            yield from _ask(grams, block, range(1, self.prior.order + 1), self.shards)
 
     def score(self, block: pa.Table, replies: pa.Table) -> Iterator[Columns]:
-        grams, offsets = _grams(block["text"][0].values, self.prior.order)
+        ((_, rows),) = open_blocks([block])
+        grams, offsets = _grams(rows["text"], self.prior.order)
         seatings = _Seatings(self.prior, self.root, grams, replies)
         chances, counts = np.empty((2, offsets[-1]))
         for start in range(0, offsets[-1], _TOKENS_AT_ONCE):
@@ -378,7 +377,7 @@ class _Scorer:
             counts[some] = seatings.of(grams[-1:, some])[:, 0, _COUNT]
         smoothed_total = self.root[0, _TOKENS] + BASE_SMOOTHING * _dishes(self.root)
         yield {
-            "doc_id": block["doc_id"][0].values,
+            "doc_id": rows["doc_id"],
             "n_tokens": np.diff(offsets),
             "n_known": row_sums(counts > 0, offsets),
             "base_score": row_sums(np.log10((counts + BASE_SMOOTHING) / smoothed_total), offsets),
@@ -386,16 +385,12 @@ class _Scorer:
         }
 
 
-def _turns(layout: Layout, most: int) -> int:
-    """A corpus of a few blocks takes too little disk to be worth dividing."""
-    return max(min(most, layout.blocks * layout.block_bytes // (8 * BLOCK_BYTES)), 1)
-
-
 def _save_seating(work: Workspace, totals: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The saved levels of a seating, and the numbers of its root."""
-    shares = {f"root_{n}": F.expr(f"sum(if(level = 0, numbers[{n}], 0))") for n in range(_WIDTH)}
-    saved, measured = work.save_measured(totals, "level", **shares)
-    return saved.where("level > 0"), np.array([[measured[name] or 0.0 for name in shares]])
+    """The saved levels of a seating, and the numbers of its root, of which each shard has a share."""
+    shares = F.expr("collect_list(if(level = 0, numbers.bytes, null))")
+    saved, measured = work.save_measured(totals, "level", shares=shares)
+    root = np.frombuffer(b"".join(sorted(measured["shares"]))).reshape(-1, _WIDTH)
+    return saved.where("level > 0"), root.sum(axis=0, keepdims=True)
 
 
 def fit_pitman_yor(
@@ -425,13 +420,8 @@ def fit_pitman_yor(
         return map_groups(tallies, "shard", shards, partial(task, *given), TALLIES)
 
     with temporary(spark) as work:
-        per_turn, turns = -(-shards // _turns(layout, COUNTING_TURNS)), []
-        for first in range(0, shards, per_turn):
-            count = partial(sampler.count, range(first, first + per_turn))
-            counted = map_slices(texts, count, _GRAMS, limit=BLOCK_BYTES)
-            divided = map_groups(counted, "shard", per_turn, sampler.divide, TALLIES)
-            turns.append(work.save(divided, "level"))
-        divided = reduce(DataFrame.union, turns)
+        counted = map_slices(texts, sampler.count, _GRAMS, limit=BLOCK_BYTES)
+        divided = work.save(by_shards(counted, sampler.divide), "level")
         blocks = divided.where(level == _OPEN_LEVEL).selectExpr("shard as block", "keys", "numbers")
         settled = work.save(by_shards(divided.where(is_lower), sampler.total, None, None))
         requests = work.save(map_partitions(blocks, sampler.ask, REQUESTS))

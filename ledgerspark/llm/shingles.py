@@ -19,16 +19,14 @@ from ledgerspark.llm.arrays import (
     gram_hashes,
     hash_order,
     hash_together,
-    list_hashes,
-    list_offsets,
-    list_values,
     offsets_of,
     owners,
     row_sums,
     run_offsets,
 )
+from ledgerspark.llm.cells import CELL, from_cells, to_cells
 from ledgerspark.llm.documents import KEY, KEY_DDL
-from ledgerspark.llm.tallies import Layout, by_shard, in_blocks
+from ledgerspark.llm.tallies import Layout, by_shard, in_blocks, keys_of, open_blocks, replied
 from ledgerspark.llm.tasks import (
     SLICE_BYTES,
     Columns,
@@ -40,8 +38,8 @@ from ledgerspark.llm.tasks import (
 from ledgerspark.llm.words import LOWER_CASE, split_words
 from ledgerspark.llm.workspace import Workspace, temporary
 
-_COUNTS = "block bigint, shard int, keys array<bigint>, numbers array<int>"
-_FREQUENCIES = "block bigint, shard int, numbers array<int>"
+_COUNTS = f"block bigint, shard int, keys {CELL}, numbers {CELL}"
+_FREQUENCIES = f"block bigint, shard int, numbers {CELL}"
 _SETS = f"""{KEY_DDL}, doc_id bigint, size int,
     shingles array<bigint>, prefix int, short_prefix int"""
 
@@ -70,24 +68,22 @@ def _postings(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(size: int, shards: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in blocks:
-        for block, texts in zip(batch["block"].to_pylist(), batch["text"], strict=True):
-            shingles, _ = _postings(texts.values, size)
-            runs = run_offsets(shingles)
-            counts = np.diff(runs).astype(np.int32)[:, None]
-            yield {"block": block} | by_shard(shingles[runs[:-1]], shards, counts)
+    for block, rows in open_blocks(blocks):
+        shingles, _ = _postings(rows["text"], size)
+        runs = run_offsets(shingles)
+        counts = np.diff(runs).astype(np.int32)
+        yield {"block": block} | by_shard(shingles[runs[:-1]], shards, counts)
 
 
-def _add_counts(counts: pa.Table) -> Iterator[Columns]:
+def _add_counts(rows: pa.Table) -> Iterator[Columns]:
     """Answer each block's counts with those of the whole corpus."""
-    keys = list_hashes(counts["keys"])
+    (keys, offsets), (counts, _) = keys_of(rows), from_cells(rows["numbers"], np.int32)
     order = hash_order(keys)
     runs = run_offsets(keys[order])
-    totals = np.minimum(row_sums(list_values(counts["numbers"])[order], runs), _MOST_FREQUENT)
+    totals = np.minimum(row_sums(counts[order], runs), _MOST_FREQUENT)
     frequencies = np.empty(len(keys), np.int32)
     frequencies[order] = np.repeat(totals.astype(np.int32), np.diff(runs))
-    numbers = as_lists(frequencies, list_offsets(counts["keys"]))
-    yield {"block": counts["block"], "shard": counts["shard"], "numbers": numbers}
+    yield {"block": rows["block"], "shard": rows["shard"], "numbers": to_cells(frequencies, offsets)}
 
 
 def _prefix_length(sizes: np.ndarray, share: Fraction) -> np.ndarray:
@@ -98,10 +94,10 @@ def _prefix_length(sizes: np.ndarray, share: Fraction) -> np.ndarray:
 def _order_sets(
     size: int, threshold: Fraction, block: pa.Table, replies: pa.Table
 ) -> Iterator[Columns]:
-    texts = block["text"][0].values
+    ((_, rows),) = open_blocks([block])
+    texts = rows["text"]
     shingles, holders = _postings(texts, size)
-    of_distinct = list_values(replies["numbers"].take(np.argsort(replies["shard"].to_numpy())))
-    frequencies = np.repeat(of_distinct, np.diff(run_offsets(shingles)))
+    frequencies = np.repeat(replied(replies, np.int32), np.diff(run_offsets(shingles)))
     sizes = np.bincount(holders, minlength=len(texts))
     unique = np.bincount(holders[frequencies == 1], minlength=len(texts))
     prefix = np.maximum(_prefix_length(sizes, threshold) - unique, 0) * (sizes > 0)
@@ -111,7 +107,7 @@ def _order_sets(
     listed = np.flatnonzero((frequencies > 1) & (prefix > 0)[holders])
     rarest_first = holders[listed].astype(np.int64) << 32 | frequencies[listed]
     listed = listed[np.argsort(rarest_first, kind="stable")]
-    yield {name: block[name][0].values for name in (*KEY, "doc_id")} | {
+    yield {name: rows[name] for name in (*KEY, "doc_id")} | {
         "size": sizes,
         "shingles": as_lists(shingles[listed], offsets_of((sizes - unique) * (prefix > 0))),
         "prefix": prefix,
@@ -130,7 +126,7 @@ def shingle_sets(work: Workspace, rows: DataFrame, size: int, threshold: Fractio
     with temporary(rows.sparkSession) as scratch:
         blocks = scratch.save(in_blocks(rows, layout))
         counting = partial(_count, size, layout.shards)
-        counts = map_partitions(blocks.select("block", "text"), counting, _COUNTS)
+        counts = map_partitions(blocks, counting, _COUNTS)
         replies = scratch.save(map_groups(counts, "shard", layout.shards, _add_counts, _FREQUENCIES))
         ordering = partial(_order_sets, size, threshold)
         sets = map_cogroups(blocks, replies, "block", layout.blocks, ordering, _SETS)

@@ -14,15 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.arrays import (
-    as_lists,
-    hash_order,
-    list_hashes,
-    list_offsets,
-    list_values,
-    number_distinct,
-    run_offsets,
-)
+from ledgerspark.llm.arrays import hash_order, owners, run_offsets
+from ledgerspark.llm.cells import CELL, from_cells, to_cells
 from ledgerspark.llm.tasks import Columns, map_cogroups, map_partitions, slices, task_count
 
 # Bytes of text: the least that is worth a task, and the most for a block and for a shard.
@@ -31,9 +24,11 @@ BLOCK_BYTES = 12 << 20
 SHARD_BYTES = 16 << 20
 
 # Sorted keys with a row of numbers each. In the whole table, those numbers begin at ``column``.
-TALLIES = "level int, shard int, column int, keys array<bigint>, numbers array<double>"
-REQUESTS = "block bigint, level int, shard int, keys array<bigint>"
-REPLIES = "block bigint, level int, shard int, numbers array<double>"
+TALLIES = f"level int, shard int, column int, keys {CELL}, numbers {CELL}"
+REQUESTS = f"block bigint, level int, shard int, keys {CELL}"
+REPLIES = f"block bigint, level int, shard int, numbers {CELL}"
+
+_KEY_BYTES = 8
 
 
 class Layout(NamedTuple):
@@ -52,19 +47,29 @@ class Layout(NamedTuple):
 
 
 def in_blocks(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Rows with a ``text``, gathered into one row per ``block`` in which each column is an array.
+    """Rows with a ``text``, gathered and compressed into one row per ``block``.
 
     Which rows share a block depends on how the input is read. Save the blocks before using them.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         task = TaskContext.get().partitionId()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for number, batch in enumerate(slices(batches, "text", layout.block_bytes)):
-            arrays = {name: as_lists(batch[name], [0, len(batch)]) for name in batch.column_names}
-            yield {"block": task << 32 | number} | arrays
+            content = pa.BufferOutputStream()
+            with pa.ipc.new_stream(content, batch.schema, options=options) as stream:
+                stream.write_batch(batch)
+            yield {"block": task << 32 | number, "rows": [content.getvalue().to_pybytes()]}
+
+    return map_partitions(rows, gather, "block bigint, rows binary")
 
-    columns = [f"{name} array<{kind}>" for name, kind in rows.dtypes]
-    return map_partitions(rows, gather, ", ".join(["block bigint", *columns]))
+
+def open_blocks(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The number and the rows of each block."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for block, rows in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
+            yield block, pa.ipc.open_stream(rows.as_buffer(), options=options).read_next_batch()
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -72,15 +77,24 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def by_shard(keys: np.ndarray, shards: int, numbers: np.ndarray | None = None) -> Columns:
-    """Sorted keys, and a row of numbers for each if given, as one row per shard."""
+    """Sorted keys, and a number or a row of numbers for each if given, as one row per shard."""
     shard = shard_of(keys, shards)
     offsets = run_offsets(shard)
-    columns = {"shard": shard[offsets[:-1]], "keys": as_lists(keys, offsets)}
+    columns = {"shard": shard[offsets[:-1]], "keys": to_cells(keys, offsets, _KEY_BYTES)}
     if numbers is not None:
-        columns["numbers"] = as_lists(numbers.ravel(), offsets * numbers.shape[1])
+        columns["numbers"] = to_cells(numbers, offsets)
     return columns
 
 
+def keys_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that ``by_shard`` put into some rows, and the offsets of the rows among them."""
+    return from_cells(rows["keys"], np.uint64, _KEY_BYTES)
+
+
+def rows_with(rows: pa.Table, column: str, value: int) -> pa.Table:
+    return rows.filter(pa.array(rows[column].to_numpy() == value))
+
+
 class Piece(NamedTuple):
     """Numbers to be added to the columns from ``column`` on, a row for each key."""
 
@@ -91,29 +105,28 @@ class Piece(NamedTuple):
 
 def pieces_of(tallies: pa.Table, level: int) -> list[Piece]:
     """The rows of one level, as few pieces as their columns allow."""
-    tallies = tallies.filter(pa.array(tallies["level"].to_numpy() == level))
-    columns = tallies["column"].to_numpy()
-    pieces = []
-    for column in np.unique(columns).tolist():
-        rows = tallies.filter(pa.array(columns == column))
-        keys = list_hashes(rows["keys"])
-        pieces.append(Piece(keys, column, list_values(rows["numbers"]).reshape(len(keys), -1)))
+    tallies, pieces = rows_with(tallies, "level", level), []
+    for column in np.unique(tallies["column"]).tolist():
+        rows = rows_with(tallies, "column", column)
+        (keys, _), (numbers, _) = keys_of(rows), from_cells(rows["numbers"], np.float64)
+        pieces.append(Piece(keys, column, numbers.reshape(len(keys), -1)))
     return pieces
 
 
-def add_up(pieces: Iterable[Piece], width: int) -> tuple[np.ndarray, np.ndarray]:
+def add_up(pieces: list[Piece], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and for each the sums of ``width`` columns."""
-    pieces = list(pieces)
-    keys = np.concatenate([np.zeros(0, np.uint64), *(piece.keys for piece in pieces)])
-    numbers, example = number_distinct(keys)
-    sums, done = np.zeros((width, len(example))), 0
+    keys = np.concatenate([piece.keys for piece in pieces])
+    order = hash_order(keys)
+    runs = run_offsets(keys[order])
+    distinct, row_of = keys[order[runs[:-1]]], np.empty(len(keys), np.int64)
+    row_of[order] = owners(np.diff(runs))
+    sums, done = np.zeros((width, len(distinct))), 0
     for piece in pieces:
-        rows = numbers[done : done + len(piece.keys)]
+        rows = row_of[done : done + len(piece.keys)]
         for column, addends in enumerate(piece.numbers.T, piece.column):
-            sums[column] += np.bincount(rows, addends, len(example))
+            sums[column] += np.bincount(rows, addends, len(distinct))
         done += len(piece.keys)
-    order = hash_order(keys[example])
-    return keys[example[order]], sums.T[order]
+    return distinct, sums.T
 
 
 def look_up(
@@ -126,22 +139,21 @@ def look_up(
     """
 
     def answer(asked: pa.Table, stored: pa.Table) -> Iterator[Columns]:
-        for level, width in widths.items():
-            rows = asked.filter(pa.array(asked["level"].to_numpy() == level))
-            keys = list_hashes(rows["keys"])
-            numbers = np.zeros((len(keys), width))
+        for level in np.unique(asked["level"]).tolist():
+            rows = rows_with(asked, "level", level)
+            keys, offsets = keys_of(rows)
+            numbers = np.zeros((len(keys), widths[level]))
             for piece in pieces_of(stored, level):
                 place = np.searchsorted(piece.keys, keys)
-                found = np.flatnonzero(piece.keys.take(place, mode="clip") == keys)
-                numbers[found] = piece.numbers[place[found]]
-            replies = as_lists(numbers.ravel(), list_offsets(rows["keys"]) * width)
+                piece.numbers.take(place, axis=0, out=numbers, mode="clip")
+                numbers[piece.keys.take(place, mode="clip") != keys] = 0
+            replies = to_cells(numbers, offsets)
             yield {name: rows[name] for name in ("block", "level", "shard")} | {"numbers": replies}
 
     return map_cogroups(requests, table, "shard", shards, answer, REPLIES)
 
 
-def replied(replies: pa.Table, level: int, width: int) -> np.ndarray:
-    """A block's replies for one level, in the order of the sorted keys that it asked for."""
-    rows = np.flatnonzero(replies["level"].to_numpy() == level)
-    in_order = rows[np.argsort(replies["shard"].to_numpy()[rows])]
-    return list_values(replies["numbers"].take(in_order)).reshape(-1, width)
+def replied(replies: pa.Table, kind: type) -> np.ndarray:
+    """The numbers of a block's replies, in the order of the sorted keys that it asked for."""
+    in_order = replies["numbers"].take(np.argsort(replies["shard"].to_numpy()))
+    return from_cells(in_order, kind)[0]

@@ -7,7 +7,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerspark.llm.arrays import hash_order, minimisers
+from ledgerspark.llm.arrays import hash_order, minimisers, offsets_of
+from ledgerspark.llm.cells import from_cells, to_cells
 from ledgerspark.llm.tasks import slices, whole_runs
 from ledgerspark.llm.words import AS_WRITTEN, split_words
 
@@ -50,3 +51,11 @@ def test_no_key_is_divided_between_batches(keys, size):
     cut = [batch["key"].to_pylist() for batch in whole_runs(batches, "key")]
     assert sum(cut, []) == sorted(keys) and all(cut)
     assert sum(len(set(batch)) for batch in cut) == len(set(keys))
+
+
+@given(st.lists(st.integers(0, 400), min_size=1, max_size=6), st.sampled_from([1, 8]))
+def test_small_and_compressed_cells_come_back_whole(lengths, planes):
+    values, offsets = np.arange(sum(lengths), dtype=np.uint64) ** 5, offsets_of(lengths)
+    read, read_offsets = from_cells(to_cells(values, offsets, planes)[1:], np.uint64, planes)
+    assert read.tolist() == values[lengths[0] :].tolist()
+    assert np.diff(read_offsets).tolist() == lengths[1:]

@@ -110,7 +110,8 @@ def test_the_model_agrees_with_a_serial_sampler(spark, small_blocks, order):
 
     scored = model.score(documents(spark, enumerate(texts))).select("doc_id", "score", "base_score")
     _, scores, base = np.array(sorted(rows_of(scored))).T
-    assert scores == pytest.approx(expected, rel=0.05)
+    # Single texts differ by the noise of three samples, which their sums average out.
+    assert scores == pytest.approx(expected, rel=0.05, abs=1)
     for part in (slice(None, len(unseen)), slice(len(unseen), None)):
         assert scores[part].sum() == pytest.approx(expected[part].sum(), rel=0.005)
         assert scores[part].sum() > 0.85 * base[part].sum()
