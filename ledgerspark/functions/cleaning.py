@@ -19,12 +19,15 @@ NULL_WORDS = ("nan", "NaN", "NA", "N/A", "NULL", "null", "None")
 # The date formats that senders use. None has the month first; "yy" is in this century.
 DATE_FORMATS = ("yyyy-M-d", "d.M.yyyy", "d-M-yyyy", "d/M/yyyy", "d.M.yy")
 
+# What may follow a date. "S" is the digits of a fraction of a second.
+TIME_FORMATS = (" H:mm", " H:mm:ss")
+
 CODE_WIDTH = 3
 
 NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 WHOLE_NUMBER = r"\A[+-]?(?:\d++\.?0*+|\.0++)\z"
 
-_TIME_OF_DAY = r"(?: \d\d?:\d\d(?::\d\d)?)?"
+_TIME_FIELDS = {"H": r"(2[0-3]|[01]?\d)", "mm": r"([0-5]\d)", "ss": r"([0-5]\d)", "S": r"(\d{1,6})\d*"}
 _DATE_FIELDS = {"yyyy": r"((?!0000)\d{4})", "yy": r"(\d\d)", "M": r"(\d\d?)", "d": r"(\d\d?)"}
 _CENTURY = "20"
 
@@ -56,38 +59,66 @@ def clean_texts(cells: Column, null_words: Sequence[str] = NULL_WORDS) -> Column
     return F.transform(stripped, lambda text: _unless_null_word(text, null_words))
 
 
-def _date_rewrite(formats: Sequence[str]) -> tuple[str, str]:
-    """A pattern for the century followed by a date in any format, and its replacement in ISO form.
+def _alternatives(formats: Sequence[str], fields: dict[str, str]) -> list[tuple[str, list[str]]]:
+    """Each format as a pattern, with the fields that the pattern's groups stand for."""
+    split = [re.split(f"({'|'.join(fields)})", each) for each in formats]
+    patterns = ("".join(fields.get(part) or re.escape(part) for part in parts) for parts in split)
+    names = ([part for part in parts if part in fields] for parts in split)
+    return list(zip(patterns, names, strict=True))
 
-    Each format is one alternative. The groups of the other alternatives stay empty, so the
-    replacement can name the year groups of all of them, then the months and then the days.
-    """
-    alternatives, groups = [], []
-    for date_format in formats:
-        parts = re.split(r"(yyyy|yy|M|d)", date_format)
-        if sorted(part[0] for part in parts if part in _DATE_FIELDS) != sorted("yMd"):
-            raise ValueError(f"{date_format} needs exactly one each of yyyy or yy, M and d")
-        fields = "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts)
-        alternatives.append(f"({_CENTURY}){fields}" if "yy" in parts else f"(){_CENTURY}{fields}")
-        groups += ["y", *(part[0] for part in parts if part in _DATE_FIELDS)]
-    iso = "-".join(
-        "".join(f"${number}" for number, group in enumerate(groups, start=1) if group == field)
-        for field in "yMd"
-    )
-    return rf"\A(?:{'|'.join(alternatives)}){_TIME_OF_DAY}\z", iso
 
+def _moment_pattern(dates: Sequence[str], times: Sequence[str]) -> tuple[str, dict[str, str]]:
+    """A pattern for the century, a date and maybe a time; and each field as a replacement text.
 
-def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """Read a date in whichever of the formats this row uses, dropping a time of day.
+    Each format is one alternative. The groups of the other alternatives stay empty, so a
+    replacement can name the year groups of all of them, and likewise for any other field.
+    """
+    as_dates, as_times, groups = [], [], []
+    for date_format, (pattern, fields) in zip(dates, _alternatives(dates, _DATE_FIELDS), strict=True):
+        if sorted(field[0] for field in fields) != sorted("yMd"):
+            raise ValueError(f"{date_format} needs exactly one each of yyyy or yy, M and d")
+        as_dates.append(f"({_CENTURY}){pattern}" if "yy" in fields else f"(){_CENTURY}{pattern}")
+        groups += ["y", *(field[0] for field in fields)]
+    for time_format, (pattern, fields) in zip(times, _alternatives(times, _TIME_FIELDS), strict=True):
+        if "H" not in fields or len(set(fields)) < len(fields):
+            raise ValueError(f"{time_format} needs one H, and at most one each of mm, ss and S")
+        as_times.append(pattern)
+        groups += [field[0] for field in fields]
+    replacements = {
+        field: "".join(f"${number}" for number, group in enumerate(groups, 1) if group == field)
+        for field in "yMdHmsS"
+    }
+    return rf"\A(?:{'|'.join(as_dates)})(?:{'|'.join(as_times)})?\z", replacements
+
+
+def _rewritten(text: Column, dates: Sequence[str], times: Sequence[str], template: str) -> Column:
+    """The fields of a text in whichever of the formats it uses, put into a template.
 
     One pattern recognizes all formats. Trying one parser after another would cost a Java exception
     for every miss, and generate more code than the JVM is willing to compile.
     """
-    pattern, iso = _date_rewrite(formats)
+    pattern, fields = _moment_pattern(dates, times)
     prefixed = F.concat(F.lit(_CENTURY), text)
-    return F.when(
-        prefixed.rlike(pattern), F.regexp_replace(prefixed, pattern, iso).try_cast("date")
+    rewritten = F.regexp_replace(prefixed, pattern, template.format(**fields))
+    return F.when(prefixed.rlike(pattern), rewritten)
+
+
+def parse_date(
+    text: Column, dates: Sequence[str] = DATE_FORMATS, times: Sequence[str] = TIME_FORMATS
+) -> Column:
+    """Read a date and drop its time of day, which must be a possible one."""
+    return _rewritten(text, dates, times, "{y}-{M}-{d}").try_cast("date")
+
+
+def parse_timestamp(
+    text: Column, dates: Sequence[str] = DATE_FORMATS, times: Sequence[str] = TIME_FORMATS
+) -> Column:
+    """Read a date with its time of day, to the microsecond. A date alone is its midnight."""
+    clock = F.split(_rewritten(text, dates, times, "0{H} 0{m} 0{s}.{S}"), " ")
+    since_midnight = F.make_dt_interval(
+        F.lit(0), clock[0].cast("int"), clock[1].cast("int"), clock[2].cast("decimal(8,6)")
     )
+    return parse_date(text, dates, times).cast("timestamp_ntz") + since_midnight
 
 
 def parse_decimal(text: Column, sql_type: str) -> Column:
@@ -106,9 +137,10 @@ def whole_number_text(text: Column) -> Column:
 
 
 def number_text(text: Column) -> Column:
-    """A number of up to 18 digits and 20 decimals, in one spelling for each value."""
-    plain = F.trim(F.to_char(parse_decimal(text, "decimal(38,20)"), F.lit(plain_format(38, 20))))
-    return F.regexp_replace(plain, r"\.?0*\z", "")
+    """A number of any length, in one spelling for each value."""
+    spelled = F.regexp_replace(text, r"\A(?:\+|(-))?0*+(\d*+)(?:(\.\d*[1-9])0*|\.0*)?\z", "$1$2$3")
+    with_units = F.regexp_replace(spelled, r"\A(-?)\.", r"$1\0.")
+    return F.when(text.rlike(NUMBER), F.when(text.rlike("[1-9]"), with_units).otherwise("0"))
 
 
 def plain_format(precision: int, scale: int) -> str:
@@ -131,14 +163,18 @@ def cleaning_rule(column: str, sql_type: str) -> str:
     return "code" if column == "currency_code" else sql_type
 
 
-def parse_as(text: Column, rule: str, date_formats: Sequence[str] = DATE_FORMATS) -> Column:
+def parse_as(
+    text: Column, rule: str, dates: Sequence[str] = DATE_FORMATS, times: Sequence[str] = TIME_FORMATS
+) -> Column:
     """Apply a cleaning rule to text that has been through ``clean_text``."""
     if rule == "string":
         return text
     if rule == "code":
         return parse_code(text)
     if rule == "date":
-        return parse_date(text, date_formats)
+        return parse_date(text, dates, times)
+    if rule == "timestamp_ntz":
+        return parse_timestamp(text, dates, times)
     if rule in ("int", "bigint"):
         return parse_integer(text, rule)
     if rule.startswith("decimal"):

@@ -4,6 +4,7 @@ A rouble amount fills all 38 digits of Spark's widest decimal. Adding or multipl
 directly makes Spark drop decimals without a word, so these expressions make room first.
 """
 
+from ledgerspark.functions.cleaning import plain_format
 from ledgerspark.schemas import ROUBLES, TOTAL
 
 _ONE_DIGIT_LESS = "decimal(37,10)"
@@ -23,14 +24,17 @@ def minus(left: str, right: str) -> str:
 
 
 def any_size(left: str, sign: str, right: str) -> str:
-    """Add or subtract typed-in amounts, which may leave no digit to spare, without ever failing.
+    """Add or subtract typed-in amounts, which may leave no digit to spare; null if it does not fit.
 
-    With such an amount the result has nine decimals, and it is null if it does not fit.
+    The amounts are taken as whole numbers of their last decimal, of which Spark drops no digit.
     """
-    spared = f" {sign} ".join(
-        f"try_cast({amount} as {_ONE_DIGIT_LESS})" for amount in (left, right)
-    )
-    return f"coalesce({spared}, try_cast({left} {sign} {right} as {ROUBLES}))"
+    units = [f"cast(concat({plain_text(each)}, 'E10') as decimal(38,0))" for each in (left, right)]
+    combined = f"{'try_add' if sign == '+' else 'try_subtract'}({', '.join(units)})"
+    return f"cast(concat(string({combined}), 'E-10') as {ROUBLES})"
+
+
+def plain_text(roubles: str) -> str:
+    return f"trim(to_char(cast({roubles} as {ROUBLES}), '{plain_format(38, 10)}'))"
 
 
 def total(amount: str, where: str | None = None) -> str:

@@ -90,7 +90,7 @@ def text_of(cell: str) -> str | None:
 
 
 def date_of(text: str | None) -> date | None:
-    text = re.sub(r" [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?\Z", "", text or "")
+    text = re.sub(r" ([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2}\Z", "", text or "")
     if found := re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", text):
         year, month, day = found.groups()
     elif found := re.fullmatch(r"([0-9]{1,2})([-./])([0-9]{1,2})\2([0-9]{4})", text):

@@ -1,6 +1,6 @@
 """The cleaning rules, cell by cell."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -16,6 +16,7 @@ CASES = {
         ["2018-1-9", "09.01.2018", "9-1-2018", "9/01/2018", "9.1.18 0:00"], jan(9)
     )
     | {"31.12.99": date(2099, 12, 31), " 2016-02-29 23:59:59 ": date(2016, 2, 29)}
+    | dict.fromkeys(["31.12.2017 99:99:99", "1.1.18 24:00", "1.1.18 0:60", "1.1.18 0:00:60"])
     | dict.fromkeys(
         ["31.02.2018", "01/31/2018", "9.1-2018", "9/1/18", "1.1.0000", "2018", "x", "18-1-9"]
     ),
@@ -46,6 +47,25 @@ def test_other_date_formats_can_be_declared(spark):
     assert applied(spark, expected, parsed) == expected
 
 
+def test_the_times_that_databases_export_can_be_declared(spark):
+    moments = {
+        "2018-01-09T10:00:59": datetime(2018, 1, 9, 10, 0, 59),
+        "2018-03-25 02:30:00.0509999": datetime(2018, 3, 25, 2, 30, 0, 50_999),
+        "9.1.18": datetime(2018, 1, 9),
+    } | dict.fromkeys(["2018-01-09T99:99:99", "2018-02-30T10:00:00", "2018-01-09 10:00", None])
+    formats = (cleaning.DATE_FORMATS, ["TH:mm:ss", " H:mm:ss.S"])
+    assert applied(spark, moments, cleaning.parse_timestamp(F.col("cell"), *formats)) == moments
+    days = {cell: moment and moment.date() for cell, moment in moments.items()}
+    assert applied(spark, moments, cleaning.parse_date(F.col("cell"), *formats)) == days
+
+
+def test_a_number_has_one_spelling_and_keeps_every_digit(spark):
+    tiny, huge = "0." + "0" * 60 + "1", "9" * 60
+    expected = {"+007.50": "7.5", "-.5": "-0.5", "100": "100", "10.": "10", "-00.00": "0", "x": None}
+    expected |= {f"{tiny}00": tiny, f"{huge}.0": huge, ".010": "0.01"}
+    assert applied(spark, expected, cleaning.number_text(F.col("cell"))) == expected
+
+
 def test_an_incomplete_date_format_is_refused(spark):
     with pytest.raises(ValueError, match="exactly one each"):
         cleaning.parse_date(F.col("cell"), ["dd.MM.yyyy"])
