@@ -33,13 +33,18 @@ def first_fitting_encoding(raw: Column) -> Column:
     )
 
 
+def as_cp1251(latin: Column) -> Column:
+    """Text that was decoded as Latin-1 but is cp1251.
+
+    Spark decodes cp1251 only under a legacy session setting; a character map needs none.
+    """
+    return F.translate(latin, _CP1251_UPPER_HALF.decode(LATIN_1), _CP1251_UPPER_HALF.decode(CP1251))
+
+
 def decode_record(raw: Column, encoding: Column) -> Column:
     """The text of a raw record, without the carriage return of a CRLF line end."""
     latin = F.decode(raw.cast("binary"), "ISO-8859-1")
-    # Spark decodes cp1251 only under a legacy session setting; a character map needs none.
-    cyrillic = F.translate(
-        latin, _CP1251_UPPER_HALF.decode(LATIN_1), _CP1251_UPPER_HALF.decode(CP1251)
-    )
+    cyrillic = as_cp1251(latin)
     text = F.when(encoding == UTF_8, raw).when(encoding == CP1251, cyrillic).otherwise(latin)
     return F.left(text, F.length(text) - raw.endswith("\r").cast("int"))
 

@@ -11,8 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
-from ledgerspark.functions.cleaning import parse_as, plain_format
-from ledgerspark.functions.delimited import SEPARATOR
+from ledgerspark.functions.cleaning import WHITE_SPACE, parse_as, plain_format
+from ledgerspark.functions.delimited import (
+    CP1251,
+    SEPARATOR,
+    UTF_8,
+    as_cp1251,
+    first_fitting_encoding,
+)
 from ledgerspark.sources import files
 from ledgerspark.sources.scratch import scratch_root
 
@@ -52,15 +58,36 @@ def export_csv_file(rows: DataFrame, path: str) -> None:
         files.copy_file(spark, f"{folder}/{part}", path)
 
 
+def _encoding(spark: SparkSession, path: str) -> str:
+    """The encoding of a file or folder, by the same rule as for extracts."""
+    beyond_ascii = spark.read.text(path).where(F.col("value").rlike(r"[^\x00-\x7F]"))
+    by_file = beyond_ascii.groupBy("_metadata.file_path").agg(
+        first_fitting_encoding(F.col("value")).alias("encoding")
+    )
+    encodings = sorted(encoding for (encoding,) in by_file.select("encoding").distinct().collect())
+    if len(encodings) > 1:
+        raise ValueError(f"the files in {path} differ in their encoding: {', '.join(encodings)}")
+    return encodings[0] if encodings else UTF_8
+
+
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The text of an exported file or folder, under the names in its header."""
+    """The text of an exported file or folder, also as an editor or spreadsheet has saved it.
+
+    It may be UTF-8, cp1251 or Latin-1. The names in its header are stripped and lower-cased.
+    """
+    encoding = _encoding(spark, path)
     # Spark takes "" for null as well, unless its null marker is a text that cannot occur.
     reader = spark.read.options(
         **_FORMAT, nullValue=uuid4().hex, multiLine=True, mode="FAILFAST", enforceSchema=False
-    )
+    ).option("encoding", "UTF-8" if encoding == UTF_8 else "ISO-8859-1")
     # Left to detect the line end itself, Spark would also rewrite the line breaks inside cells.
     cells = reader.csv(path, lineSep="\n")
-    return reader.csv(path, lineSep="\r\n") if cells.columns[-1].endswith("\r") else cells
+    if cells.columns and cells.columns[-1].endswith("\r"):
+        cells = reader.csv(path, lineSep="\r\n")
+    cells = cells.toDF(*[name.strip(WHITE_SPACE).lower() for name in cells.columns])
+    if encoding == CP1251:
+        cells = cells.withColumns({name: as_cp1251(cells[f"`{name}`"]) for name in cells.columns})
+    return cells
 
 
 def import_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:

@@ -44,6 +44,15 @@ def test_one_file_is_replaced_and_can_be_edited_by_hand(spark, tmp_path):
         import_csv(spark, str(path), {"other": "string"})
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "cp1251"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_whatever_an_editor_saves_gives_the_same_rows(spark, tmp_path, encoding, line_end):
+    path, lines = tmp_path / "report.csv", ["FIRST; Amount ;KEY;DAY;LAST", 'А;1.5;2;;"П;№ё"', ""]
+    path.write_bytes(line_end.join(lines).encode(encoding))
+    expected = frame(spark, COLUMNS, [("А", "1.5", 2, None, "П;№ё")])
+    assert_same_rows(import_csv(spark, str(path), COLUMNS), expected)
+
+
 def test_a_failed_export_leaves_the_old_file(spark, tmp_path, monkeypatch):
     def half_copied(_spark, _source, stream):
         stream.write(b"first;amo")
