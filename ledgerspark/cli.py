@@ -13,16 +13,18 @@ from ledgerspark import schemas
 from ledgerspark.operators.runs import RUN_COLUMNS
 from ledgerspark.periods import Period
 from ledgerspark.plans import load, report
-from ledgerspark.plans.controls import run_controls
+from ledgerspark.plans.controls import CONTROLS, run_controls
 from ledgerspark.plans.marts import Marts, MissingDates
-from ledgerspark.plans.month_end import close_month
+from ledgerspark.plans.month_end import IncompleteDelivery, close_month
 from ledgerspark.queries.catalog import ready_made_queries
 from ledgerspark.session import build_session
+from ledgerspark.sources import files
 from ledgerspark.sources.database import MODES, RELOAD, Database, write_jdbc
 from ledgerspark.sources.inbox import USUAL_DIALECT, Inbox
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming import extracts, marts, postings, runs
 from ledgerspark.streaming.feeds import drain, read_feed
+from ledgerspark.streaming.sinks import LIVE, LiveSpec, LiveTable
 
 # The exit status of a job that ran to its end but found faults in the data.
 FAULTS_FOUND = 3
@@ -43,7 +45,9 @@ def _inbox(warehouse: Warehouse, args: Namespace) -> Inbox:
     return Inbox(warehouse.spark, args.inbox, replace(USUAL_DIALECT, **given))
 
 
-def _report_loads(results: Sequence[load.LoadResult]) -> int:
+def _report_loads(inbox: Inbox, results: Sequence[load.LoadResult]) -> int:
+    for name in inbox.ignored():
+        print(f"{name}: ignored, as it is for no known table")
     for result in results:
         print(
             f"{result.table}: {result.accepted_files} files loaded,"
@@ -55,9 +59,11 @@ def _report_loads(results: Sequence[load.LoadResult]) -> int:
 def _load(warehouse: Warehouse, args: Namespace) -> int:
     """Load a folder of extracts into the detail tables."""
     inbox = _inbox(warehouse, args)
+    if args.day_by_day:
+        return _report_loads(inbox, sum(load.load_day_by_day(warehouse, inbox).values(), []))
     specs = [_DETAIL_TABLES[name] for name in args.table] if args.table else inbox.tables()
     job = load.load_new_extracts if args.resume else load.load_extracts
-    return _report_loads(job(warehouse, inbox, specs))
+    return _report_loads(inbox, job(warehouse, inbox, specs))
 
 
 def _check_keys(warehouse: Warehouse, args: Namespace) -> int:
@@ -69,7 +75,8 @@ def _check_keys(warehouse: Warehouse, args: Namespace) -> int:
 
 def _marts(warehouse: Warehouse, args: Namespace) -> None:
     """Fill the turnover and balance marts for a range of dates."""
-    job = Marts(warehouse).resume if args.resume else Marts(warehouse).refresh
+    both = Marts(warehouse, allow_empty_seed=args.allow_empty_seed)
+    job = both.resume if args.resume else both.refresh
     job(Period(args.start, args.end), args.seed, args.days_per_step)
 
 
@@ -104,7 +111,12 @@ def _import(warehouse: Warehouse, args: Namespace) -> None:
 def _month_end(warehouse: Warehouse, args: Namespace) -> int:
     """Run the whole chain from the extracts to the exported Form 101."""
     inbox = _inbox(warehouse, args)
-    return _report_loads(close_month(warehouse, inbox, args.report_date, args.file, args.seed))
+    try:
+        loads = close_month(warehouse, inbox, args.report_date, args.file, args.seed)
+    except IncompleteDelivery as refusal:
+        _report_loads(inbox, refusal.loads)
+        raise
+    return _report_loads(inbox, loads)
 
 
 def _publish(warehouse: Warehouse, args: Namespace) -> None:
@@ -149,6 +161,19 @@ def _runs(warehouse: Warehouse, args: Namespace) -> None:
     latest.show(args.rows, truncate=80)
 
 
+def _superseded(warehouse: Warehouse, _: Namespace) -> None:
+    """List the folders that no table reads any more. Delete them while no job is running."""
+    stored = [*_PUBLISHED_TABLES.values(), schemas.FORM_101_COPY, schemas.KEY_QUARANTINE]
+    tables = [warehouse.table(spec) for spec in stored]
+    for name in files.children(warehouse.spark, f"{warehouse.root}/{CONTROLS}"):
+        tables.append(warehouse.table(schemas.TableSpec(CONTROLS, name, {})))
+    for name in files.children(warehouse.spark, f"{warehouse.root}/{LIVE}"):
+        tables.append(LiveTable(warehouse, LiveSpec(LIVE, name, {})))
+    for table in tables:
+        for folder in table.superseded():
+            print(folder)
+
+
 def _list_queries(_: Namespace) -> None:
     """List the ready-made queries and what they return."""
     for name, query in sorted(ready_made_queries().items()):
@@ -169,6 +194,7 @@ def _add_inbox_options(option: Callable) -> None:
     option("--separator", help="the character between cells, if not ;")
     option("--null-words", nargs="+", help="the texts that stand for a missing value")
     option("--date-formats", nargs="+", help="such as d.M.yyyy or M/d/yy")
+    option("--time-formats", nargs="+", help="what may follow a date, such as TH:mm:ss.S")
     option("--keep-repeats", action="store_true", help="load equal postings as separate ones")
 
 
@@ -195,6 +221,7 @@ def build_parser() -> ArgumentParser:
     _add_inbox_options(option)
     option("--table", action="append", choices=_DETAIL_TABLES, help="default: all that have files")
     option("--resume", **resume)
+    option("--day-by-day", action="store_true", help="load each day's files as a delivery of all")
 
     _add_inbox_options(on_warehouse("check-keys", _check_keys))
 
@@ -203,6 +230,7 @@ def build_parser() -> ArgumentParser:
     option("--end", required=True, **day)
     option("--seed", **seed)
     option("--resume", **resume)
+    option("--allow-empty-seed", action="store_true", help="let no snapshot replace stored balances")
     option("--days-per-step", type=int, help="store the balances in parts of this many days")
 
     on_warehouse("close-day", _close_day)("--date", required=True, **day)
@@ -236,6 +264,7 @@ def build_parser() -> ArgumentParser:
     option("--every", help="such as '1 minute'; default: work off what has arrived and stop")
 
     on_warehouse("runs", _runs)("--rows", **rows)
+    on_warehouse("superseded", _superseded)
 
     commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(run=_list_queries)
 

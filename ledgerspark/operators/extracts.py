@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.cleaning import clean_texts, cleaning_rule, normalize_header, parse_as
+from ledgerspark.functions.cleaning import clean_texts, cleaning_rule, normalize_header
 from ledgerspark.functions.delimited import (
     UTF_8,
     decode_record,
@@ -15,7 +15,7 @@ from ledgerspark.functions.delimited import (
     split_cells,
     unquote,
 )
-from ledgerspark.operators.records import join_wrapped_lines
+from ledgerspark.operators.records import MAX_RECORD_BYTES, join_wrapped_lines
 from ledgerspark.operators.skew import skew_join
 from ledgerspark.schemas import TableSpec
 from ledgerspark.sources.inbox import Delivery, Dialect
@@ -23,6 +23,9 @@ from ledgerspark.sources.scratch import checkpoint, checkpoint_measured
 
 _NOT_EMPTY = r"raw not in ('', '\r')"
 
+# What is known about a file beyond short columns: its name and digest, and for each of its columns.
+_FILE_BYTES, _COLUMN_BYTES = 200, 100
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -30,10 +33,12 @@ class Extracts:
 
     ``files`` adds to the delivery's columns the ``encoding``, the normalized ``header`` as an
     array, the number of data ``records`` and a ``fault``, which is null for a readable file.
+    ``header_weight`` bounds the bytes that a description of one file's columns takes.
     """
 
     files: DataFrame
     file_count: int
+    header_weight: int
     records: DataFrame
     dialect: Dialect
 
@@ -54,8 +59,9 @@ class Extracts:
         )
         raw = self.records.select("source", "raw")
         like_header = F.expr("octet_length(raw) = header_bytes and sha2(raw, 256) = header_digest")
+        weight = _FILE_BYTES + self.header_weight
         records = (
-            skew_join(raw, details, ["source"], self.file_count, "inner")
+            skew_join(raw, details, ["source"], self.file_count, "inner", extra_bytes=weight)
             .withColumn("text", decode_record(F.col("raw"), F.col("encoding")))
             .select("file_id", "layout", "text", like_header.alias("like_header"))
             .withColumn("cells", split_cells(F.col("text"), self.dialect.separator))
@@ -72,19 +78,26 @@ class Extracts:
     def typed_rows(self, files: DataFrame, spec: TableSpec) -> DataFrame:
         """Bind the files' cells by name to a table's columns, clean them and drop repeats.
 
-        A column that a file lacks is null; a column that the table lacks is ignored.
+        A column that a file lacks is null; a column that the table lacks is ignored. If cleaning
+        turns some text of a row into null, ``lost`` has that text in its column's place, so that
+        rows which differ only in such text are still told apart.
         """
         positions = ", ".join(map(header_position, spec.columns))
+        unread = ", ".join(
+            f"if({name} is null, nullif(cells[{index}], ''), null)"
+            for index, name in enumerate(spec.columns)
+        )
+        lost = F.expr(f"nvl2(coalesce({unread}), array({unread}), null)")
 
         def typed(index: int, name: str) -> Column:
             rule = cleaning_rule(name, spec.columns[name])
-            value = parse_as(F.expr(f"cells[{index}]"), rule, self.dialect.date_formats)
+            value = self.dialect.parse(F.expr(f"cells[{index}]"), rule)
             return F.when(F.expr(f"layout[{index}] >= 0"), value)
 
         def to_row(records: DataFrame) -> DataFrame:
             texts = clean_texts(F.transform("layout", cell_at), self.dialect.null_words)
             values = {name: typed(index, name) for index, name in enumerate(spec.columns)}
-            return records.withColumn("cells", texts).withColumns(values)
+            return records.withColumn("cells", texts).withColumns(values).withColumn("lost", lost)
 
         return self.distinct_rows(files, F.expr(f"array({positions})"), to_row)
 
@@ -105,23 +118,28 @@ def read_extracts(delivery: Delivery) -> Extracts:
     Only files in which some line leaves a quote open take a second pass, which joins their lines.
     """
     separator = delivery.dialect.separator
-    inspected = _inspect(delivery.files, delivery.lines, separator, "left")
+    lines = delivery.lines.withColumn("is_oversized", F.lit(False))
     files, found = checkpoint_measured(
-        inspected,
+        _inspect(delivery.files, lines, separator, "left"),
         wrapped=F.count_if("open_quote"),
         longest=F.expr("max(if(open_quote, records, 0))"),
+        largest=F.expr("max(if(open_quote, size, 0))"),
+        header_weight=F.expr(f"nvl(max(header_bytes + {_COLUMN_BYTES} * size(header)), 0)"),
     )
     records = delivery.lines
     if found["wrapped"]:
         wrapped = files.where("open_quote").select("source")
         wrapped_lines = skew_join(records, wrapped, ["source"], found["wrapped"], "semi")
         plain_lines = skew_join(records, wrapped, ["source"], found["wrapped"], "anti")
-        joined = checkpoint(join_wrapped_lines(wrapped_lines, separator, found["longest"]))
+        joined = checkpoint(
+            join_wrapped_lines(wrapped_lines, separator, found["longest"], found["largest"])
+        )
         revised = _inspect(delivery.files, joined, separator, "inner")
         unrevised = files.join(joined.select("source").distinct(), "source", "anti")
         files = checkpoint(unrevised.unionByName(revised))
-        records = plain_lines.unionByName(joined)
-    return Extracts(files, found["rows"], records.where(_NOT_EMPTY), delivery.dialect)
+        records = plain_lines.unionByName(joined.drop("is_oversized"))
+    records = records.where(_NOT_EMPTY)
+    return Extracts(files, found["rows"], found["header_weight"], records, delivery.dialect)
 
 
 def _inspect(files: DataFrame, records: DataFrame, separator: str, how: str) -> DataFrame:
@@ -135,14 +153,20 @@ def _inspect(files: DataFrame, records: DataFrame, separator: str, how: str) ->
             F.expr("min_by(raw, struct(block, line_no)) as first_record"),
             F.expr("count(1) - 1 as records"),
             F.max(F.size(split_cells(raw, separator))).alias("widest"),
-            F.bool_or(leaves_quote_open(raw, separator)).alias("open_quote"),
+            F.expr("sum(octet_length(raw) + 1) as size"),
+            F.expr("bool_or(is_oversized) as oversized"),
+            # Beside a set, Spark keeps the first record in a hash table. Else it sorts all lines.
+            F.collect_set(leaves_quote_open(raw, separator)).alias("open_quote"),
         )
+        .withColumn("open_quote", F.array_max("open_quote"))
         .withColumn("header", decode_record(F.col("first_record"), F.col("encoding")))
     )
     names = F.transform(
         split_cells(F.col("header"), separator), lambda cell: normalize_header(unquote(cell))
     )
-    fault = """case
+    fault = f"""case
+        when refusal is not null then refusal
+        when oversized then 'a quoted cell is over {MAX_RECORD_BYTES} bytes long; is a quote stray?'
         when header is null then 'the file has no header'
         when open_quote then 'a quote is never closed'
         when size(array_distinct(header)) < size(header) then 'a column is named twice'
@@ -155,6 +179,7 @@ def _inspect(files: DataFrame, records: DataFrame, separator: str, how: str) ->
         "records",
         f"{fault} as fault",
         "open_quote",
+        "size",
         "octet_length(first_record) as header_bytes",
         "sha2(first_record, 256) as header_digest",
     )

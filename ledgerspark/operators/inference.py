@@ -32,7 +32,7 @@ def _text_at(dialect: Dialect, position: Column) -> Column:
 
 
 def _date_text(dialect: Dialect, text: Column) -> Column:
-    return cleaning.parse_date(text, dialect.date_formats).cast("string")
+    return dialect.parse(text, "date").cast("string")
 
 
 def _restored_digits(text: Column, column_name: Column) -> Column:

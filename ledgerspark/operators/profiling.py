@@ -38,7 +38,7 @@ def column_statistics(extracts: Extracts, specs: Sequence[TableSpec]) -> DataFra
     layout = f"filter(array({candidates}), c -> c.table_name = table_name and c.position >= 0)"
 
     def parsed(rule: str) -> Column:
-        value = cleaning.parse_as(F.col("value"), rule, extracts.dialect.date_formats)
+        value = extracts.dialect.parse(F.col("value"), rule)
         return F.when(F.col("rule") == rule, value.cast("string"))
 
     def to_values(records: DataFrame) -> DataFrame:

@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from ledgerspark.functions.delimited import leaves_quote_open
-from ledgerspark.sources.scratch import checkpoint
+from ledgerspark.operators.skew import skew_join
+from ledgerspark.sources.scratch import checkpoint, checkpoint_counted
 
 SHORT_FILE_LINES = 50_000
 
+# A record is put together in one task, so it must not be longer than this.
+MAX_RECORD_BYTES = 16 << 20
 
-def join_wrapped_lines(lines: DataFrame, separator: str, longest_file: int) -> DataFrame:
+
+def join_wrapped_lines(
+    lines: DataFrame, separator: str, longest_file: int, largest_file: int
+) -> DataFrame:
     """The lines of a ``Delivery`` merged into whole records, with the same columns.
 
-    Files whose last quote never closes are left out, for their whole rest would be one record.
+    ``longest_file`` is the most lines of a file, and ``largest_file`` the most bytes. Files whose
+    last quote never closes are left out, for their whole rest would be one record. A record that
+    ``is_oversized``, as when a stray quote closes much later, is only a mark without its text.
     """
     raw = F.col("raw")
     steps = lines.withColumns(
@@ -28,15 +36,26 @@ def join_wrapped_lines(lines: DataFrame, separator: str, longest_file: int) -> D
         }
     )
     number = _number_by_file if longest_file <= SHORT_FILE_LINES else _number_by_block
+    numbered, record = number(steps), ["source", "record_no"]
+    if largest_file <= MAX_RECORD_BYTES:
+        return _merge_lines(numbered)
+    numbered = checkpoint(numbered)
+    sizes = numbered.groupBy(*record).agg(F.expr("sum(octet_length(raw) + 1) as size"))
+    oversized, count = checkpoint_counted(sizes.where(F.col("size") > MAX_RECORD_BYTES))
+    marks = oversized.selectExpr("source", "0L", "record_no", "'?'", "true")
+    return _merge_lines(skew_join(numbered, oversized, record, count, "anti")).union(marks)
+
+
+def _merge_lines(numbered: DataFrame) -> DataFrame:
     return (
-        number(steps)
-        .groupBy("source", "record_no")
+        numbered.groupBy("source", "record_no")
         .agg(F.expr("sort_array(collect_list(struct(block, line_no, raw))) as parts"))
         .selectExpr(
             "source",
             "parts[0].block as block",
             "parts[0].line_no as line_no",
             r"concat_ws('\n', parts.raw) as raw",
+            "false as is_oversized",
         )
     )
 

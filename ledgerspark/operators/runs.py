@@ -15,6 +15,8 @@ FILL_BALANCES = "fill_account_balance_f"
 FILL_FORM_101 = "fill_f101_round_f"
 EXPORT_FORM_101 = "export_f101"
 IMPORT_FORM_101 = "import_f101"
+CHECK_DELIVERY = "check_delivery"
+CHECK_SEED = "check_opening_balance"
 
 # How many characters of an error text the log keeps.
 LOAD_ERROR_LENGTH = 500

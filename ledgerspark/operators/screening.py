@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.extracts import Extracts
 from ledgerspark.operators.skew import expand_ranges, skew_join
 from ledgerspark.operators.upsert import CONFLICT, NULL_KEY, check_keys, has_null_key
-from ledgerspark.schemas import TableSpec
+from ledgerspark.schemas import LOSSES, TableSpec
 from ledgerspark.sources.inbox import FILE_COLUMNS
 from ledgerspark.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 
+_TIME_TYPES = ("date", "timestamp_ntz")
+
 
 @dataclass(frozen=True)
 class Screening:
     """The outcome of checking a table's files.
 
-    ``verdicts`` has each file's ``fault``, or else its ``row_count``. ``rows`` come from the
-    accepted files: the source for ``upsert``, or the whole new content of a keyless table.
+    ``verdicts`` has each file's ``fault``, or else its ``row_count`` and ``LOSSES``. ``rows`` come
+    from the accepted files: the source for ``upsert``, or the whole new content of a keyless table.
     """
 
     verdicts: DataFrame
@@ -43,19 +45,47 @@ def _header_fault(spec: TableSpec) -> Column:
     )
 
 
-def load_statistics(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per file, the ``row_count`` of the rows that it adds and the ``key_fault``, if it has one."""
-    if not spec.key:
-        counts = rows.groupBy("file_id").agg(F.expr("sum(copies) as row_count"))
-        return counts.withColumn("key_fault", F.lit(None).cast("string"))
-    key_fault = f"""case
-        when bool_or(problem = '{NULL_KEY}') then 'a row has a null key'
-        when bool_or(problem = '{CONFLICT}') then 'rows with the same key differ'
-    end as key_fault"""
-    return (
-        check_keys(rows, spec.key)
-        .groupBy("file_id")
-        .agg(F.expr("sum(row_count) as row_count"), F.expr(key_fault))
+def merge_spellings(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed rows without their ``lost`` texts, but with how many ``spellings`` and cells those were.
+
+    Only rows with a null can have become equal, so the others are not shuffled again.
+    """
+
+    def lost(is_time: bool) -> str:
+        cells = [
+            f"int(lost[{index}] is not null)"
+            for index, kind in enumerate(spec.columns.values())
+            if (kind in _TIME_TYPES) == is_time
+        ]
+        return f"copies * ({' + '.join(['0', *cells])})"
+
+    counts = {"spellings": "1L", "lost_dates": lost(True), "lost_numbers": lost(False)}
+    counted = rows.withColumns({name: F.expr(sql) for name, sql in counts.items()}).drop("lost")
+    has_null = has_null_key(spec.columns)
+    sums = [F.sum(name).alias(name) for name in ("copies", *counts)]
+    merged = counted.where(has_null).groupBy("file_id", *spec.columns).agg(*sums)
+    return counted.where(~has_null).unionByName(merged)
+
+
+def load_statistics(rows: DataFrame, spec: TableSpec, keep_repeats: bool) -> DataFrame:
+    """Per file, the ``row_count`` that it adds, its ``LOSSES`` and its ``key_fault``, if any."""
+    sums = [F.sum(name).alias(name) for name in rows.drop("file_id", *spec.columns).columns]
+    groups = rows.groupBy("file_id", *spec.key).agg(F.expr("count(1) as row_count"), *sums)
+    if spec.key:
+        key_fault = F.when(F.bool_or(has_null_key(spec.key)), "a row has a null key").when(
+            F.max("row_count") > 1, "rows with the same key differ"
+        )
+        totals = [F.sum("row_count").alias("row_count"), key_fault.alias("key_fault"), *sums]
+        files = groups.groupBy("file_id").agg(*totals)
+    else:
+        files = groups.withColumn("key_fault", F.lit(None).cast("string"))
+        if keep_repeats:
+            files = files.withColumns(dict.fromkeys(("row_count", "spellings"), F.col("copies")))
+    return files.selectExpr(
+        "* except (copies, spellings)",
+        "copies as records",
+        "copies - spellings as repeated_rows",
+        "spellings - row_count as merged_rows",
     )
 
 
@@ -63,20 +93,22 @@ def screen(extracts: Extracts, spec: TableSpec) -> Screening:
     """Clean a table's files and check their headers and keys, before anything is written."""
     files = extracts.files.withColumn("fault", _header_fault(spec))
     keep_repeats = extracts.dialect.keep_repeats
-    rows = extracts.typed_rows(files.where("fault is null"), spec)
-    rows = checkpoint(rows if keep_repeats else rows.withColumn("copies", F.lit(1)))
+    rows = checkpoint(extracts.typed_rows(files.where("fault is null"), spec))
+    rows = merge_spellings(rows, spec)
+    checked = files.drop("records").join(load_statistics(rows, spec, keep_repeats), "file_id", "left")
     verdicts, counts = checkpoint_measured(
-        files.join(load_statistics(rows, spec), "file_id", "left").selectExpr(
+        checked.withColumn("fault", F.nvl("fault", "key_fault")).selectExpr(
             *FILE_COLUMNS,
             "header",
-            "coalesce(fault, key_fault) as fault",
-            "if(coalesce(fault, key_fault) is null, coalesce(row_count, 0), null) as row_count",
+            "fault",
+            *[f"if(fault is null, nvl({name}, 0), null) as {name}" for name in ("row_count", *LOSSES)],
         ),
         rejected=F.count("fault"),
     )
     sound_files = verdicts.where("fault is null").selectExpr(
         "file_id",
         "received_at",
+        "place",
         *[f"array_contains(header, '{name}') as has_{name}" for name in spec.payload],
     )
     rows = skew_join(rows, sound_files, ["file_id"], counts["rows"], "inner")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.skew import fits_broadcast, join_on
 from ledgerspark.schemas import TableSpec
 
-ARRIVAL_TYPE = "struct<received_at:timestamp_ntz, file_id:bigint>"
+ARRIVAL_TYPE = "struct<received_at:timestamp_ntz, place:string>"
 
 NULL_KEY, CONFLICT = "null_key", "conflict"
 
@@ -31,7 +31,7 @@ def with_arrivals(spec: TableSpec) -> TableSpec:
 def upsert(target: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
     """The target after the source has been applied, with the arrival of every value.
 
-    A source row has ``received_at``, ``file_id`` and a flag ``has_<column>`` for each column
+    A source row has ``received_at``, ``place`` and a flag ``has_<column>`` for each column
     outside the key. A column it has overwrites the stored value, by a null too. A column it lacks
     keeps the stored value, or is null for a new key. Stored values without an arrival are older
     than any file.
@@ -42,7 +42,7 @@ def upsert(target: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
         return f"struct(cast({arrival} as {ARRIVAL_TYPE}) as arrival, {name} as value) as {name}"
 
     def offered(name: str) -> str:
-        value = f"struct(struct(received_at, file_id) as arrival, {name} as value)"
+        value = f"struct(struct(received_at, place) as arrival, {name} as value)"
         return f"if(has_{name}, {value}, null) as {name}"
 
     return (

@@ -6,7 +6,7 @@ the order of their receipt. A faulty file is rejected whole and stops no other f
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from ledgerspark.operators.extracts import read_extracts
 from ledgerspark.operators.runs import ERROR, LOAD_PREFIX, SUCCESS
 from ledgerspark.operators.screening import offending_rows, screen
 from ledgerspark.operators.upsert import upsert_delivered_keys, with_arrivals
-from ledgerspark.schemas import DETAIL_TABLES, KEY_QUARANTINE, KEYED_TABLES, TableSpec
+from ledgerspark.schemas import DETAIL_TABLES, KEY_QUARANTINE, KEYED_TABLES, LOSSES, TableSpec
 from ledgerspark.session import run_together
 from ledgerspark.sources.inbox import Delivery, Inbox
 from ledgerspark.sources.scratch import checkpoint_counted
@@ -24,6 +24,7 @@ from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
 
 _LOGGED_FILE = ("file_id", "source", "received_at")
+_TABLE_NAME = f"substr(dag_id, {len(LOAD_PREFIX) + 1}) as table_name"
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,14 @@ class LoadResult:
     rejected_files: int
     table_rows: int
 
+    @property
+    def failed(self) -> bool:
+        """Whether no file came, or none was sound. The table then still has its old rows."""
+        return self.accepted_files == 0
+
     @property
     def needs_attention(self) -> bool:
-        """Whether a file was rejected, or none came for a table that is still empty."""
-        return self.rejected_files > 0 or self.accepted_files == self.table_rows == 0
+        return self.failed or self.rejected_files > 0
 
 
 def load_process(spec: TableSpec) -> str:
@@ -50,37 +55,42 @@ def load_table(
     warehouse: Warehouse,
     spec: TableSpec,
     find_files: Callable[[], Delivery],
-    *,
-    allow_no_files: bool = False,
+    day: date | None = None,
 ) -> LoadResult:
     """Load files into one table, logging a run for the table and one for each file.
 
     A keyed table records which file each value came from, so that a later call with an older file
-    does not overwrite it. If no file is accepted the table stays as it is, so
-    that a lost delivery cannot wipe out the postings, unless ``allow_no_files`` says otherwise.
+    does not overwrite it. If no file is accepted, the table stays as it is and its run is an error.
+    That run is logged under the ``day`` of the delivery, if one is given.
     """
     table = warehouse.table(with_arrivals(spec) if spec.key else spec)
-    with warehouse.log.step(load_process(spec), f"loading {spec.name}") as step:
+    process, days = load_process(spec), [day] if day else []
+    with warehouse.log.step(process, f"loading {spec.name}", days) as step:
         delivery = find_files()
         reading = "concat('reading ', file_name) as message"
         step.start_files(delivery.files.selectExpr(*_LOGGED_FILE, reading))
         screening = screen(read_extracts(delivery), spec)
-        if screening.accepted or allow_no_files:
-            table_rows = _store(table, spec, screening.rows)
+        if screening.accepted:
+            table_rows = step.stored(_store(table, spec, screening.rows))
         else:
-            table_rows = table.read().count()
+            table_rows = step.stored(table.read().count())
+            step.fail("every file was rejected" if screening.rejected else "no file came")
         step.finish_files(_outcomes(screening.verdicts))
-        step.stored(table_rows)
     return LoadResult(spec.name, screening.accepted, screening.rejected, table_rows)
 
 
 def _outcomes(verdicts: DataFrame) -> DataFrame:
+    summary = """format_string(
+        'loaded %d rows of %d records; %d repeated, %d merged, %d cells lost',
+        row_count, records, repeated_rows, merged_rows, lost_dates + lost_numbers
+    )"""
     return verdicts.selectExpr(
         *_LOGGED_FILE,
         "row_count",
+        *LOSSES,
         "fault is not null as rejected",
         f"if(fault is null, '{SUCCESS}', '{ERROR}') as status",
-        "coalesce(fault, concat('loaded ', row_count, ' rows')) as message",
+        f"coalesce(fault, {summary}) as message",
     )
 
 
@@ -134,12 +144,60 @@ def load_new_extracts(
         if not count:
             return None
         # A keyless table is replaced, so its earlier files have to be read again as well.
-        wanted = pending if spec.key else due
+        wanted = pending if spec.key else due if received_before else None
         return load_table(warehouse, spec, partial(inbox.delivery, spec, only=wanted))
 
     return [result for result in _for_each_table(warehouse, specs, load_new) if result]
 
 
+def load_day_by_day(warehouse: Warehouse, inbox: Inbox) -> dict[date, list[LoadResult]]:
+    """Work off a backlog: the files of each day of receipt are one delivery for all tables.
+
+    Each day's postings replace those before. A table without a sound file on a day fails for that
+    day, and the other tables and the later days go on.
+    """
+    day_of_receipt = F.col("received_at").cast("date")
+    known = inbox.files.where(F.col("table_name").isin([spec.name for spec in DETAIL_TABLES]))
+    days = [day for (day,) in known.select(day_of_receipt).distinct().collect()]
+
+    def load_day(day: date | None, spec: TableSpec) -> LoadResult:
+        due = inbox.files_for(spec).where(day_of_receipt.eqNullSafe(day))
+        return load_table(warehouse, spec, partial(inbox.delivery, spec, only=due), day)
+
+    return {
+        day: _for_each_table(warehouse, DETAIL_TABLES, partial(load_day, day))
+        for day in sorted(days, key=lambda day: day or date.min)
+    }
+
+
+def delivery_report(warehouse: Warehouse) -> DataFrame:
+    """How each day's load of each table went, read back from the log."""
+    runs = warehouse.log.runs(*map(load_process, DETAIL_TABLES))
+    files = runs.groupBy("step_id").agg(
+        F.count("file_id").alias("files"), F.count_if("rejected").alias("rejected_files")
+    )
+    return (
+        runs.where("on_date is not null")
+        .join(files, "step_id")
+        .selectExpr(
+            "on_date as delivery_date",
+            _TABLE_NAME,
+            "files",
+            "rejected_files",
+            "status",
+            "row_count as table_rows",
+            "message",
+        )
+    )
+
+
+def cleaning_losses(warehouse: Warehouse) -> DataFrame:
+    """What the log says that cleaning cost each loaded file."""
+    loaded = finished_files(warehouse, DETAIL_TABLES).where("not rejected")
+    records, *losses = LOSSES
+    return loaded.selectExpr("file_id", _TABLE_NAME, records, "row_count as rows_loaded", *losses)
+
+
 def load_report(warehouse: Warehouse, specs: Sequence[TableSpec] = DETAIL_TABLES) -> DataFrame:
     """What this job's loads did with each file, read back from the log."""
     runs = warehouse.log.runs(*map(load_process, specs))

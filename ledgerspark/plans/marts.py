@@ -5,27 +5,58 @@ can be repeated. A range of dates is one Spark plan, not a loop over its days.
 """
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.balances import account_balance, opening_balance
 from ledgerspark.operators.lookups import RateLookup
-from ledgerspark.operators.runs import FILL_BALANCES, FILL_TURNOVER, SUCCESS
+from ledgerspark.operators.runs import CHECK_SEED, FILL_BALANCES, FILL_TURNOVER, SUCCESS
 from ledgerspark.operators.turnover import account_turnover
 from ledgerspark.periods import ONE_DAY, Period, in_period
 from ledgerspark.schemas import BALANCE_MART, TURNOVER_MART
 from ledgerspark.sources.ledger import Ledger
-from ledgerspark.sources.runlog import Step
+from ledgerspark.sources.runlog import RunLog, Step
 from ledgerspark.sources.tables import Table
 from ledgerspark.sources.warehouse import Warehouse
 
+# How the log tells a seeded day from a computed one.
+_BUSINESS_DAY, _OPENING_DAY = "business day", "opening day"
+
 
 class MissingDates(LookupError):
     """A mart has not been computed for dates that a job depends on."""
 
 
+class StaleDates(MissingDates):
+    """A mart's last run for some dates did not succeed, or is older than what they build on."""
+
+
+class _Progress:
+    """The last run of each mart for the dates of a period and the day before, if it succeeded."""
+
+    def __init__(self, log: RunLog, period: Period):
+        latest = log.latest_by_date(FILL_TURNOVER, FILL_BALANCES).where(F.col("status") == SUCCESS)
+        runs = in_period(latest, "on_date", Period(period.opening_day, period.end)).collect()
+        self._runs: dict[tuple[str, date], Row] = {(run.dag_id, run.on_date): run for run in runs}
+
+    def is_finished(self, process: str, day: date) -> bool:
+        return (process, day) in self._runs
+
+    def is_seeded(self, day: date) -> bool:
+        run = self._runs.get((FILL_BALANCES, day))
+        return run is not None and run.message.startswith(_OPENING_DAY)
+
+    def is_current(self, day: date) -> bool:
+        """Whether a day's balances are finished and not older than what they build on."""
+        own = self._runs.get((FILL_BALANCES, day))
+        inputs = map(self._runs.get, [(FILL_TURNOVER, day), (FILL_BALANCES, day - ONE_DAY)])
+        return self.is_seeded(day) or all(
+            own and run and run.start_ts <= own.start_ts for run in inputs
+        )
+
+
 def read_dates(table: Table, days: Collection[date]) -> DataFrame:
     """A mart's rows for dates that must have been computed, though they may be empty."""
     if missing := sorted(set(map(str, days)) - table.partitions()):
@@ -42,9 +73,16 @@ def replace_dates(table: Table, rows: DataFrame, days: Collection[date]) -> None
 
 
 class Marts:
-    """The two daily marts of a warehouse, computed from its own ledger or from a given one."""
+    """The two daily marts of a warehouse, computed from its own ledger or from a given one.
+
+    Seeding from a day without a snapshot would wipe out the balances stored for it, and so falsify
+    all later ones. That is refused unless ``allow_empty_seed`` is set.
+    """
 
-    def __init__(self, warehouse: Warehouse, ledger: Ledger | None = None):
+    def __init__(
+        self, warehouse: Warehouse, ledger: Ledger | None = None, allow_empty_seed: bool = False
+    ):
+        self.allow_empty_seed = allow_empty_seed
         self.log = warehouse.log
         self.ledger = ledger or warehouse.ledger
         self.turnover = warehouse.table(TURNOVER_MART)
@@ -63,10 +101,8 @@ class Marts:
 
     def seed_balances(self, day: date) -> None:
         """Start the balance mart from the loaded snapshot of a day."""
-        with self._step(FILL_BALANCES, [day]):
-            rates = RateLookup.build(self.ledger.rates, Period.single(day))
-            seed = opening_balance(self.ledger.snapshots, rates, day)
-            replace_dates(self.balances, seed, [day])
+        self._check_seed(day)
+        self._seed(day)
 
     def fill_balances(self, period: Period) -> None:
         """Replace a period's balances, from its stored turnover and the stored day before it."""
@@ -84,9 +120,11 @@ class Marts:
         in the mart already. ``days_per_step`` stores the balances of a long period in parts, so
         that less is lost to a failure.
         """
+        if seed:
+            self._check_seed(period.opening_day)
         self.fill_turnover(period.days())
         if seed:
-            self.seed_balances(period.opening_day)
+            self._seed(period.opening_day)
         self._roll_forward(period, days_per_step)
 
     def close_day(self, day: date) -> None:
@@ -95,25 +133,27 @@ class Marts:
 
     def resume(self, period: Period, seed: bool = False, days_per_step: int | None = None) -> None:
         """Complete an interrupted ``refresh`` from what the log says, keeping the finished days."""
-        finished = self._finished_runs()
-        unfinished = [day for day in period.days() if (FILL_TURNOVER, day) not in finished]
-        if unfinished:
-            self.fill_turnover(unfinished)
-        if seed and (FILL_BALANCES, period.opening_day) not in finished:
+        whole = self._with_later_days(period)
+        progress = _Progress(self.log, whole)
+        if due := [day for day in period.days() if not progress.is_finished(FILL_TURNOVER, day)]:
+            self.fill_turnover(due)
+        if seed and not progress.is_finished(FILL_BALANCES, period.opening_day):
             self.seed_balances(period.opening_day)
-            unfinished.append(period.start)
-
-        def is_current(day: date) -> bool:
-            """Whether a day's balances are finished and not older than what they build on."""
-            started = finished.get((FILL_BALANCES, day))
-            inputs = [(FILL_TURNOVER, day), (FILL_BALANCES, day - ONE_DAY)]
-            return started is not None and all(
-                finished.get(run, started) <= started for run in inputs
-            )
-
-        days = self._with_later_days(period).days()
-        if due := [day for day in days if day in unfinished or not is_current(day)]:
-            self._roll_forward(Period(due[0], days[-1]), days_per_step)
+        if due := [day for day in whole.days() if not progress.is_current(day)]:
+            self._roll_forward(Period(due[0], whole.end), days_per_step)
+
+    def require_current(self, period: Period) -> None:
+        """Raise unless a period's marts are finished and current, back to the day of their seed."""
+        stored, first = self.balances.partitions(), period.opening_day
+        while str(first - ONE_DAY) in stored:
+            first -= ONE_DAY
+        progress = _Progress(self.log, Period(first, period.end))
+        seeds = filter(progress.is_seeded, Period(first, period.opening_day).days())
+        since_seed = Period(max(seeds, default=first), period.end).days()
+        stale = [day for day in since_seed if not progress.is_current(day)]
+        stale += [day for day in period.days() if not progress.is_finished(FILL_TURNOVER, day)]
+        if stale:
+            raise StaleDates(f"the marts are stale or unfinished from {min(stale)}; resume them")
 
     def restate(self, new_postings: DataFrame, period: Period) -> list[date]:
         """Bring the marts up to date with back-dated postings that the ledger now includes.
@@ -149,6 +189,21 @@ class Marts:
             )
         )
 
+    def _check_seed(self, day: date) -> None:
+        """Refuse to put nothing in the place of a day's stored balances."""
+        if self.allow_empty_seed or str(day) not in self.balances.partitions():
+            return
+        with self.log.step(CHECK_SEED, _OPENING_DAY, [day]):
+            snapshot = in_period(self.ledger.snapshots, "on_date", Period.single(day))
+            if snapshot.isEmpty() and not self.balances.read([day]).isEmpty():
+                raise ValueError(f"there is no snapshot of {day} to replace its stored balances")
+
+    def _seed(self, day: date) -> None:
+        with self.log.step(FILL_BALANCES, _OPENING_DAY, [day]):
+            rates = RateLookup.build(self.ledger.rates, Period.single(day))
+            seed = opening_balance(self.ledger.snapshots, rates, day)
+            replace_dates(self.balances, seed, [day])
+
     def _with_later_days(self, period: Period) -> Period:
         """The period and the stored days right after it, whose balances build on it."""
         stored, end = self.balances.partitions(), period.end
@@ -161,11 +216,5 @@ class Marts:
         for step in whole.steps(days_per_step) if days_per_step else [whole]:
             self.fill_balances(step)
 
-    def _finished_runs(self) -> dict[tuple[str, date], datetime]:
-        """When the last run of each mart and date started, if it succeeded: two rows per day."""
-        latest = self.log.latest_by_date(FILL_TURNOVER, FILL_BALANCES)
-        succeeded = latest.where(F.col("status") == SUCCESS).collect()
-        return {(run.dag_id, run.on_date): run.start_ts for run in succeeded}
-
     def _step(self, process: str, days: Collection[date]) -> Step:
-        return self.log.step(process, "business day", days)
+        return self.log.step(process, _BUSINESS_DAY, days)

@@ -2,26 +2,42 @@
 
 from datetime import date
 
+from ledgerspark.operators.runs import CHECK_DELIVERY
 from ledgerspark.periods import report_period
 from ledgerspark.plans.load import LoadResult, load_extracts
 from ledgerspark.plans.marts import Marts
-from ledgerspark.plans.report import export_report, fill_report
+from ledgerspark.plans.report import file_report
+from ledgerspark.schemas import ACCOUNTS, POSTINGS
 from ledgerspark.sources.inbox import Inbox
 from ledgerspark.sources.warehouse import Warehouse
 
 
+class IncompleteDelivery(ValueError):
+    """The extracts are not enough to report on. ``loads`` says what became of them."""
+
+    def __init__(self, cause: str, loads: list[LoadResult]):
+        super().__init__(cause)
+        self.loads = loads
+
+
 def close_month(
     warehouse: Warehouse, inbox: Inbox, report_date: date, export_path: str, seed: bool = False
 ) -> list[LoadResult]:
     """Load the extracts, fill both marts, produce the report and export it.
 
-    Rejected files are logged and returned in the load results, and the chain goes on. A stage that
-    fails stops the later ones. ``seed`` opens the month from the loaded snapshot, as is needed for
-    a warehouse's first month.
+    Rejected files and missing dimensions are logged and returned in the load results, and the chain
+    goes on. It stops before the marts if no posting file is sound, for the table then holds an
+    earlier delivery, or if there are no accounts. Any other stage that fails stops the later ones.
+    ``seed`` opens the month from the loaded snapshot, as is needed for a warehouse's first month.
     """
     period = report_period(report_date)
     loads = load_extracts(warehouse, inbox)
+    with warehouse.log.step(CHECK_DELIVERY, "report date", [report_date]):
+        of_table = {result.table: result for result in loads}
+        if of_table[POSTINGS.name].failed:
+            raise IncompleteDelivery(f"no sound {POSTINGS.name} file was delivered", loads)
+        if not of_table[ACCOUNTS.name].table_rows:
+            raise IncompleteDelivery(f"{ACCOUNTS.name} is empty", loads)
     Marts(warehouse).refresh(period, seed)
-    fill_report(warehouse, report_date)
-    export_report(warehouse, export_path, report_date)
+    file_report(warehouse, report_date, export_path)
     return loads

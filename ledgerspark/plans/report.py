@@ -8,7 +8,7 @@ from ledgerspark.operators import form101
 from ledgerspark.operators.revisions import apply_edits
 from ledgerspark.operators.runs import EXPORT_FORM_101, FILL_FORM_101, IMPORT_FORM_101
 from ledgerspark.periods import Period, report_period
-from ledgerspark.plans.marts import read_dates
+from ledgerspark.plans.marts import Marts, read_dates
 from ledgerspark.schemas import BALANCE_MART, FORM_101, FORM_101_COPY, TURNOVER_MART
 from ledgerspark.sources.exchange import export_csv_file, import_csv, read_cells
 from ledgerspark.sources.ledger import Ledger
@@ -24,11 +24,15 @@ def stored_sheet(warehouse: Warehouse, ledger: Ledger, period: Period) -> DataFr
 
 
 def fill_report(warehouse: Warehouse, report_date: date, ledger: Ledger | None = None) -> int:
-    """Replace the report of the month before ``report_date`` and return its number of lines."""
+    """Replace the report of the month before ``report_date`` and return its number of lines.
+
+    Marts that are incomplete, failed or stale are refused, and the stored report stays as it is.
+    """
     ledger = ledger or warehouse.ledger
     with warehouse.log.step(FILL_FORM_101, "report date", [report_date]) as step:
         period = report_period(report_date)
         sheet = stored_sheet(warehouse, ledger, period)
+        Marts(warehouse, ledger).require_current(period)
         report = form101.trial_balance(sheet, ledger.chart, period)
         return step.stored(warehouse.table(FORM_101).write_partition(report, period.start))
 
@@ -44,6 +48,14 @@ def export_report(warehouse: Warehouse, path: str, report_date: date | None = No
         export_csv_file(rows, path)
 
 
+def file_report(
+    warehouse: Warehouse, report_date: date, path: str, ledger: Ledger | None = None
+) -> None:
+    """Produce a report from the stored marts and export it. A refusal leaves the filed one."""
+    fill_report(warehouse, report_date, ledger)
+    export_report(warehouse, path, report_date)
+
+
 def edit_export(edits: DataFrame, exported: str, edited: str) -> None:
     """Write a second file in which a table of hand edits has been applied to an exported report."""
     export_csv_file(apply_edits(read_cells(edits.sparkSession, exported), edits), edited)

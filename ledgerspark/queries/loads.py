@@ -81,6 +81,21 @@ def load_all_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_report(warehouse)
 
 
+def cleaning_loss_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all six tables and return how many cells and rows each file lost to cleaning."""
+    warehouse = Warehouse.temporary(spark)
+    load.load_extracts(warehouse, unpacked_inbox(spark, data_dir, *DETAIL_TABLES))
+    return load.cleaning_losses(warehouse)
+
+
+def load_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extracts one day of receipt at a time and return how each table fared each day."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.copy_from(Ledger.from_folder(spark, data_dir), *DETAIL_TABLES)
+    load.load_day_by_day(warehouse, unpacked_inbox(spark, data_dir))
+    return load.delivery_report(warehouse)
+
+
 def resume_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed tables up to a cut-off, start afresh twice, and count what each part did."""
     first = Warehouse.temporary(spark)

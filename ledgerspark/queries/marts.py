@@ -105,14 +105,11 @@ def restate_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_changes(filed, marts.balances.read())
 
 
-_KNOWN_AT_MONTH_END = (
-    f"(select * from ft_posting_f where entered_at is null or entered_at < '{FEBRUARY.start}')"
-)
 LATE_POSTING_CHANGES_SQL = f"""
     select on_date, account_rk, o.balance_out as old_balance_out,
            o.balance_out_rub as old_balance_out_rub, n.balance_out, n.balance_out_rub
     from (
-        {sql.with_tables(sql.legs_of(_KNOWN_AT_MONTH_END), sql.balances_of(JANUARY))}
+        {sql.with_tables(sql.legs_of(sql.KNOWN_AT_MONTH_END), sql.balances_of(JANUARY))}
         select * from balances
     ) o
     join ({ACCOUNT_BALANCE_SQL}) n using (on_date, account_rk)

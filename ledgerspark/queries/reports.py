@@ -1,13 +1,27 @@
 """Form 101: producing, exchanging, restating and explaining it."""
 
+from contextlib import suppress
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark import schemas
+from ledgerspark.functions.money import total
 from ledgerspark.operators import form101
 from ledgerspark.operators.revisions import edited_amounts, report_changes
-from ledgerspark.plans.marts import Marts
+from ledgerspark.operators.runs import FILL_FORM_101
+from ledgerspark.periods import ONE_DAY, Period
+from ledgerspark.plans.marts import Marts, MissingDates
 from ledgerspark.plans.month_end import close_month
-from ledgerspark.plans.report import edit_export, export_report, fill_report, import_copy
+from ledgerspark.plans.report import (
+    edit_export,
+    export_report,
+    file_report,
+    fill_report,
+    import_copy,
+)
 from ledgerspark.queries import shared_sql as sql
 from ledgerspark.queries.common import (
     BOTH_MONTHS,
@@ -19,13 +33,16 @@ from ledgerspark.queries.common import (
 )
 from ledgerspark.queries.loads import corrected_ledger, prepare_load
 from ledgerspark.schemas import FORM_101, FORM_101_COPY, MEASURE_PARTS, MEASURES, REPORT_AMOUNTS
+from ledgerspark.sources import files
 from ledgerspark.sources.exchange import import_csv
 from ledgerspark.sources.ledger import Ledger
-from ledgerspark.sources.tables import read_flat
+from ledgerspark.sources.scratch import checkpoint
+from ledgerspark.sources.tables import empty_table, read_flat
 from ledgerspark.sources.warehouse import Warehouse
 
 _EXPORT = "exchange/form_101.csv"
 _EDITED_EXPORT = "exchange/form_101_edited.csv"
+_MID_JANUARY = date(2018, 1, 15)
 
 
 def account_period_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +83,55 @@ FORM_101_TWO_MONTHS_SQL = f"""{sql.with_tables(sql.LEGS, sql.balances_of(BOTH_MO
 """
 
 
+def _filed_totals(warehouse: Warehouse, path: str) -> DataFrame:
+    """The logged status of the last attempt to file, and the totals of the file as it is now."""
+    spark = warehouse.spark
+    is_filed = files.exists(spark, path)
+    lines = import_csv(spark, path, FORM_101.columns) if is_filed else empty_table(spark, FORM_101)
+    sums = [F.expr(f"{total(f'{measure}_total')} as {measure}_total") for measure in MEASURES]
+    status = F.lit(warehouse.log.latest_by_date(FILL_FORM_101).first().status).alias("status")
+    return checkpoint(lines.agg(status, F.count("*").alias("report_rows"), *sums))
+
+
+def file_form_101_when_ready(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four attempts to file January: on half of its balances, on all, on stale ones, on new ones."""
+    warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
+    on_time = ledger.postings.where(f"nvl(entered_at < timestamp_ntz'{FEBRUARY.start}', true)")
+    early = Marts(warehouse, ledger.with_tables({schemas.POSTINGS: on_time}))
+    late, path = Marts(warehouse, ledger), f"{warehouse.root}/{_EXPORT}"
+    early.fill_turnover(JANUARY.days())
+    early.seed_balances(JANUARY.opening_day)
+    steps = [
+        partial(early.fill_balances, Period(JANUARY.start, _MID_JANUARY)),
+        partial(early.fill_balances, Period(_MID_JANUARY + ONE_DAY, JANUARY.end)),
+        partial(late.fill_turnover, JANUARY.days()),
+        partial(late.fill_balances, JANUARY),
+    ]
+    attempts = []
+    for attempt, step in enumerate(steps, start=1):
+        step()
+        with suppress(MissingDates):
+            file_report(warehouse, JANUARY_REPORT, path, ledger)
+        attempts.append(_filed_totals(warehouse, path).selectExpr(f"{attempt} as attempt", "*"))
+    return reduce(DataFrame.union, attempts)
+
+
+_FILED_SUMS = ", ".join(f"coalesce(sum({name}_total), 0) as {name}_total" for name in MEASURES)
+_WITH_EARLY_REPORT = sql.with_tables(
+    sql.legs_of(sql.KNOWN_AT_MONTH_END), sql.balances_of(JANUARY), sql.report_of(JANUARY)
+)
+FILING_ATTEMPTS_SQL = f"""
+    select attempt, status, count(from_date) as report_rows, {_FILED_SUMS}
+    from (values (1, 'Error'), (2, 'Success'), (3, 'Error'), (4, 'Success')) tried(attempt, status)
+    left join (
+        select unnest([2, 3]) as attempt, * from ({_WITH_EARLY_REPORT} select * from report)
+        union all
+        select 4, * from ({FORM_101_SQL})
+    ) using (attempt)
+    group by all
+"""
+
+
 def _exported_report(spark: SparkSession, data_dir: str) -> tuple[Warehouse, str]:
     """A warehouse whose report table holds January, and the file that it was exported to."""
     warehouse = Warehouse.temporary(spark)

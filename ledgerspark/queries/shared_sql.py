@@ -1,7 +1,7 @@
 """Common table expressions that the queries' DuckDB statements build on."""
 
 from ledgerspark.periods import Period
-from ledgerspark.queries.common import JANUARY
+from ledgerspark.queries.common import FEBRUARY, JANUARY
 from ledgerspark.schemas import MEASURES
 
 
@@ -168,3 +168,7 @@ WITH_BALANCES = with_tables(LEGS, balances_of(JANUARY))
 WITH_REPORT = with_tables(LEGS, balances_of(JANUARY), report_of(JANUARY))
 IN_JANUARY = f"between date '{JANUARY.start}' and date '{JANUARY.end}'"
 MONTH_END = f"date '{JANUARY.end}'"
+
+KNOWN_AT_MONTH_END = (
+    f"(select * from ft_posting_f where entered_at is null or entered_at < '{FEBRUARY.start}')"
+)

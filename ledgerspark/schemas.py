@@ -238,6 +238,10 @@ LOG_EVENTS = TableSpec(
     partition="dag_id",
 )
 
+# What cleaning cost a file. Of its ``records``, the repeated ones equal an earlier one, and the
+# merged ones only came to equal one by losing cells. A cell is lost if its text became null.
+LOSSES = ("records", "repeated_rows", "merged_rows", "lost_dates", "lost_numbers")
+
 # The warehouse's own log also records who ran (job, step) and on what (a date or a file).
 RUN_LOG = LOG_EVENTS.with_columns(
     job_id="string",
@@ -248,6 +252,7 @@ RUN_LOG = LOG_EVENTS.with_columns(
     received_at="timestamp_ntz",
     rejected="boolean",
     row_count="bigint",
+    **dict.fromkeys(LOSSES, "bigint"),
 )
 
 EXTRACT_ARCHIVE = TableSpec(

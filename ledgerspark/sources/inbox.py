@@ -4,26 +4,30 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.cleaning import DATE_FORMATS, NULL_WORDS
+from ledgerspark.functions.cleaning import DATE_FORMATS, NULL_WORDS, TIME_FORMATS, parse_as
 from ledgerspark.functions.delimited import SEPARATOR
 from ledgerspark.schemas import DETAIL_TABLES, TableSpec
 from ledgerspark.session import shuffle_tasks
 from ledgerspark.sources import files
+from ledgerspark.sources.scratch import checkpoint
 
 MANIFEST = "manifest"
-FILE_COLUMNS = ("source", "file_id", "file_name", "table_name", "received_at")
-_FILE_SCHEMA = (
-    "source string, file_id bigint, file_name string, table_name string, received_at timestamp_ntz"
-)
+# Files take effect in the order of ``received_at`` and then of ``place``. A ``refusal`` says why a
+# file cannot be loaded, where that is clear without opening it.
+_FILE_SCHEMA = """source string, file_id bigint, file_name string, table_name string,
+    received_at timestamp_ntz, place string, refusal string"""
+FILE_COLUMNS = tuple(column.split()[0] for column in _FILE_SCHEMA.split(","))
+
 _TABLE_NAMES = [spec.name for spec in DETAIL_TABLES]
+_COMPRESSIONS = (".gz", ".bz2")
+_MISNAMED = "this is not a file called <table>*.csv, .csv.gz or .csv.bz2"
 
 _BYTE_ORDER_MARK = "\xef\xbb\xbf"
 _LINES_PER_BLOCK = 2_000
@@ -39,8 +43,12 @@ class Dialect:
     separator: str = SEPARATOR
     null_words: Sequence[str] = NULL_WORDS
     date_formats: Sequence[str] = DATE_FORMATS
+    time_formats: Sequence[str] = TIME_FORMATS
     keep_repeats: bool = False
 
+    def parse(self, text: Column, rule: str) -> Column:
+        return parse_as(text, rule, self.date_formats, self.time_formats)
+
 
 USUAL_DIALECT = Dialect()
 
@@ -60,10 +68,12 @@ class Delivery:
 
 
 class Inbox:
-    """A folder of extract files named ``<table><anything>.csv``.
+    """A folder of extract files named ``<table><anything>.csv``, in any case and maybe compressed.
 
-    Files count as received at their modification time and are numbered in the order of their
-    names, unless the folder has a manifest that says otherwise, as ``unpack_archive`` leaves it.
+    Files count as received at their modification time, and then in the order of their names, unless
+    the folder has a manifest that says otherwise, as ``unpack_archive`` leaves it. Nothing is passed
+    over in silence: anything else that has a table's name in its own is rejected by that table's
+    load, and the rest is listed by ``ignored``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = USUAL_DIALECT):
@@ -76,7 +86,7 @@ class Inbox:
         manifest = f"{self.folder}/{MANIFEST}"
         if files.exists(self.spark, manifest):
             return self.spark.read.schema(_FILE_SCHEMA).parquet(manifest)
-        return self._list_files()
+        return checkpoint(self._list_files())
 
     def tables(self) -> list[TableSpec]:
         """The detail tables for which the folder has files."""
@@ -84,6 +94,11 @@ class Inbox:
         names = {name for (name,) in known.select("table_name").distinct().collect()}
         return [spec for spec in DETAIL_TABLES if spec.name in names]
 
+    def ignored(self) -> list[str]:
+        """The names of the files that are for none of the detail tables."""
+        others = self.files.where(~F.nvl("table_name", F.lit("")).isin(_TABLE_NAMES))
+        return sorted(name for (name,) in others.select("file_name").collect())
+
     def files_for(self, spec: TableSpec) -> DataFrame:
         return self.files.where(F.col("table_name") == spec.name)
 
@@ -92,7 +107,8 @@ class Inbox:
 
         Lines are read by Spark's text source, which splits a large file among tasks.
         """
-        pattern = f"{spec.name}*.csv" if spec else "*.csv"
+        start = spec.name if spec else ""
+        pattern = _in_any_case(f"{start}*.csv") + "{," + ",".join(_COMPRESSIONS) + "}"
         text = self.spark.read.text(self.folder, lineSep="\n", pathGlobFilter=pattern)
         listed = self.files_for(spec) if spec else self.files
         if only is not None:
@@ -106,22 +122,40 @@ class Inbox:
         return Delivery(listed, lines, self.dialect)
 
     def _list_files(self) -> DataFrame:
-        listing = self.spark.read.load(self.folder, "binaryFile", pathGlobFilter="*.csv")
-        # A scan has no row for a file of zero bytes, but that file must be reported too.
-        names = sorted(path.rsplit("/", 1)[-1] for path in listing.inputFiles())
-        listed = self.spark.createDataFrame(
-            [
-                (name, number, unquote(name), next(filter(name.startswith, _TABLE_NAMES), None))
-                for number, name in enumerate(names, start=1)
-            ],
-            "source string, file_id bigint, file_name string, table_name string",
+        listing = self.spark.read.load(self.folder, "binaryFile")
+        # A scan has no row for a file of zero bytes, nor for a folder or a hidden file.
+        sources = pa.array([path.rsplit("/", 1)[-1] for path in listing.inputFiles()], pa.string())
+        names = pa.array(files.children(self.spark, self.folder), pa.string())
+        scanned = self.spark.createDataFrame(pa.table({"source": sources})).withColumn(
+            "file_name", F.expr("url_decode(replace(source, '+', '%2B'))")
         )
         since_epoch = "unix_millis(modificationTime) * interval 1 millisecond"
         times = listing.selectExpr(
             "_metadata.file_name as source",
             f"timestamp_ntz'1970-01-01' + {since_epoch} as received_at",
         )
-        return listed.join(times, "source", "left").select(*FILE_COLUMNS)
+        table = f"regexp_substr(lower(file_name), '{'|'.join(_TABLE_NAMES)}')"
+        ending = rf"(?i:\.csv)({'|'.join(map(re.escape, _COMPRESSIONS))})?\z"
+        is_extract = f"startswith(lower(source), {table}) and source rlike r'{ending}'"
+        return (
+            self.spark.createDataFrame(pa.table({"file_name": names}))
+            .where("file_name not like '.%.crc'")
+            .join(scanned, "file_name", "left")
+            .join(times, "source", "left")
+            .selectExpr(
+                "nvl(source, file_name) as source",
+                "shiftrightunsigned(xxhash64(file_name), 1) as file_id",
+                "file_name",
+                f"{table} as table_name",
+                "received_at",
+                "file_name as place",
+                f"if({is_extract}, null, '{_MISNAMED}') as refusal",
+            )
+        )
+
+
+def _in_any_case(pattern: str) -> str:
+    return re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", pattern)
 
 
 def _is_named_in(wanted: DataFrame) -> str:
@@ -136,7 +170,14 @@ def _is_named_in(wanted: DataFrame) -> str:
 def _with_source(archive: DataFrame) -> DataFrame:
     """Name each archived file. The sender's own name may be taken or be no valid file name."""
     table = F.when(F.col("table_name").isin(_TABLE_NAMES), F.col("table_name")).otherwise("other")
-    return archive.withColumn("source", F.format_string("%s_%d.csv", table, "file_id"))
+    # With its sign bit flipped, an id sorts as text the way it does as a number.
+    return archive.withColumns(
+        {
+            "source": F.format_string("%s_%d.csv", table, "file_id"),
+            "place": F.expr("lpad(hex(file_id ^ shiftleft(1L, 63)), 16, '0')"),
+            "refusal": F.lit(None).cast("string"),
+        }
+    )
 
 
 def archived_delivery(archive: DataFrame, dialect: Dialect = USUAL_DIALECT) -> Delivery:

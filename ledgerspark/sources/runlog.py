@@ -73,11 +73,11 @@ class RunLog:
         return run_history(self.events(*processes), _DETAILS)
 
     def latest_by_date(self, *processes: str) -> DataFrame:
-        """The ``start_ts``, ``status`` and ``job_id`` of the last run of each process and date."""
+        """The start, status, job and message of the last run of each process and date."""
         return (
             self.runs(*processes)
             .groupBy("dag_id", "on_date")
-            .agg(F.expr("max(struct(start_ts, status, job_id)) as latest"))
+            .agg(F.expr("max(struct(start_ts, status, job_id, message)) as latest"))
             .select("dag_id", "on_date", "latest.*")
         )
 
@@ -96,7 +96,7 @@ class Step:
         self._ids = {"job_id": log.job_id, "step_id": uuid4().hex}
         self._runs = [{"id": secrets.randbits(63), **subject} for subject in subjects]
         self._length = LOAD_ERROR_LENGTH if process.startswith(LOAD_PREFIX) else OTHER_ERROR_LENGTH
-        self._success = {"status": SUCCESS, "message": None}
+        self._outcome = {"status": SUCCESS, "message": None}
         self._open_files: DataFrame | None = None
 
     def __enter__(self) -> Self:
@@ -105,7 +105,7 @@ class Step:
 
     def __exit__(self, _kind, error: BaseException | None, _traceback) -> None:
         if error is None:
-            self._log_runs(self._success)
+            self._log_runs(self._outcome)
             return
         failure = {"status": ERROR, "message": (str(error) or repr(error))[: self._length]}
         self._log_runs(failure)
@@ -115,9 +115,13 @@ class Step:
 
     def stored(self, rows: int) -> int:
         """Note how many rows the step has stored, and hand the number back."""
-        self._success |= {"message": f"stored {rows} rows", "row_count": rows}
+        self._outcome |= {"message": f"stored {rows} rows", "row_count": rows}
         return rows
 
+    def fail(self, cause: str) -> None:
+        """End the step as an ``Error`` although nothing is raised."""
+        self._outcome |= {"status": ERROR, "message": cause}
+
     def start_files(self, started: DataFrame) -> None:
         """Start a further run for each row, which has a ``file_id`` and a ``message``."""
         self._log_files(started.withColumn("status", F.lit(RUNNING)))

@@ -1,5 +1,7 @@
 """A month end from the command line, on the hand-made ledger written as extract files."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +12,7 @@ from ledgerspark.sources.database import read_jdbc
 from ledgerspark.streaming.marts import LIVE_TURNOVER
 from ledgerspark.streaming.sinks import LiveTable
 from tests.support import golden
-from tests.support.frames import arrow_table, assert_same_rows, jan
+from tests.support.frames import arrow_table, assert_same_rows, frame, jan
 
 
 @pytest.fixture
@@ -76,6 +78,27 @@ def test_a_failed_stage_stops_the_later_ones(warehouse, tmp_path):
     assert_same_rows(warehouse.log.runs().select("status").distinct(), [("Error",)])
 
 
+def test_a_month_end_without_postings_stops_before_the_marts(spark, warehouse, inbox, capsys):
+    warehouse.table(POSTINGS).replace(frame(spark, POSTINGS, golden.POSTINGS))
+    delivered = inbox.with_name("without_postings")
+    shutil.copytree(inbox, delivered, ignore=shutil.ignore_patterns(f"{POSTINGS.name}*"))
+    exported = inbox.with_name("form_101.csv")
+    command = ["month-end", "--warehouse", warehouse.root, "--inbox", str(delivered), "--seed"]
+    assert cli.main([*command, "--report-date", "2018-02-01", "--file", str(exported)]) == 1
+    assert "no sound ft_posting_f file" in capsys.readouterr().err
+    assert not warehouse.table(TURNOVER_MART).partitions() and not exported.exists()
+    failed = warehouse.log.runs("load_ft_posting_f", "check_delivery").select("status")
+    assert_same_rows(failed, [("Error",)] * 2)
+
+
+def test_superseded_folders_are_listed(spark, warehouse, capsys):
+    for rows in (golden.POSTINGS[:1], golden.POSTINGS):
+        warehouse.table(POSTINGS).replace(frame(spark, POSTINGS, rows))
+    assert cli.main(["superseded", "--warehouse", warehouse.root]) == 0
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert folder.endswith("oper_date=2018-01-09") and spark.read.parquet(folder).count() == 1
+
+
 def test_a_sender_with_another_dialect(warehouse, tmp_path):
     text = "oper_date,credit_amount,debet_amount\n" + "1/9/18,-1,5\n" * 25_000
     folder = tmp_path / "inbox"

@@ -69,7 +69,7 @@ def infer(file, name):
     if None in numbers or any(len(text.lstrip("+-").split(".")[0]) > 18 for text in present):
         return "text", texts
     if any(number != int(number) for number in numbers):
-        padded = [text and f"{Decimal(text):z.20f}" for text in texts]
+        padded = [text and f"{Decimal(text):z.{len(text)}f}" for text in texts]
         return "fraction", [text and text.rstrip("0").rstrip(".") for text in padded]
     digits = [str(int(model.number_of(text) or 0)) for text in texts]
     if None in texts or any("." in text for text in present):
@@ -102,6 +102,43 @@ def test_undeclared_records_are_cleaned(spark, data_dir, files):
     )
 
 
+def test_what_cleaning_loses_is_counted(spark, data_dir, files):
+    expected = []
+    for file in files:
+        spec = SPECS.get(file.table_name)
+        if not spec or (rows := model.accepted_rows(file, spec)) is None:
+            continue
+        lost, spellings = Counter(), set()
+        for record in file.records:
+            cells = {name: model.clean(record[name], name, spec.columns[name]) for name in record}
+            for name, value in cells.items():
+                if value is None and (text := model.text_of(record[name])):
+                    cells[name] = text
+                    lost[spec.columns[name] == "date"] += 1
+            spellings.add(tuple(cells.values()))
+        records, distinct = len(file.records), len(spellings)
+        counts = (records, len(rows), records - distinct, distinct - len(rows))
+        expected.append((file.file_id, spec.name, *counts, lost[True], lost[False]))
+    assert_same_rows(loads.cleaning_loss_statistics(spark, data_dir), expected)
+
+
+def test_deliveries_are_loaded_day_by_day(spark, data_dir, files):
+    expected, days = [], {file.received_at.date() for file in files if file.table_name in SPECS}
+    for spec in DETAIL_TABLES:
+        stored = model.stored_rows(data_dir, spec)
+        table = set(model.by_key(stored, spec)) if spec.key else stored
+        for day in sorted(days):
+            due = (f for f in files if (f.table_name, f.received_at.date()) == (spec.name, day))
+            outcomes = [model.accepted_rows(file, spec) for file in due]
+            if sound := [rows for rows in outcomes if rows is not None]:
+                new = {tuple(map(row.get, spec.key or spec.columns)) for row in sum(sound, [])}
+                table = table | new if spec.key else new
+            status = "Success" if sound else "Error"
+            expected.append((day, spec.name, len(outcomes), outcomes.count(None), status, len(table)))
+    assert {row[4] for row in expected} == {"Success", "Error"}
+    assert_same_rows(loads.load_daily_deliveries(spark, data_dir).drop("message"), expected)
+
+
 def test_key_violations_are_listed(spark, data_dir, files):
     expected = []
     for file in files:

@@ -13,6 +13,7 @@ from ledgerspark.operators.profiling import describe_files
 from ledgerspark.schemas import CURRENCIES, EXTRACT_ARCHIVE, POSTINGS
 from ledgerspark.session import settings
 from ledgerspark.sources.inbox import Dialect, Inbox, archived_delivery, unpack_archive
+from ledgerspark.sources.scratch import checkpoint_measured
 from tests.support import extract_model as model
 from tests.support.frames import assert_same_rows, frame, jan, rows_of
 
@@ -127,11 +128,32 @@ def test_a_plain_folder_is_described_by_its_names_and_times(spark, tmp_path):
     inbox = Inbox(spark, str(tmp_path), Dialect(separator="|"))
     received = datetime(2018, 3, 25, 2, 30)
     assert_same_rows(
-        inbox.files.select("file_id", "table_name", "received_at"),
-        [(1, POSTINGS.name, None), (2, CURRENCIES.name, received), (3, None, received)],
+        inbox.files.where("table_name is not null").select("table_name", "received_at"),
+        [(POSTINGS.name, None), (CURRENCIES.name, received)],
     )
     assert inbox.tables() == [POSTINGS, CURRENCIES]
+    assert inbox.ignored() == ["notes.csv", "readme.txt"]
     extracts = read_extracts(inbox.delivery(CURRENCIES))
-    assert_same_rows(
-        extracts.typed_rows(extracts.files, CURRENCIES), [(2, 7, jan(9), None, None, 1)]
-    )
+    rows = extracts.typed_rows(extracts.files, CURRENCIES)
+    assert_same_rows(rows.drop("file_id"), [(7, jan(9), None, None, None, 1)])
+
+
+def test_a_stray_quote_that_closes_much_later_rejects_its_file(spark, monkeypatch):
+    monkeypatch.setattr("ledgerspark.operators.records.MAX_RECORD_BYTES", 100)
+    contents = [b'a\n"' + b"1\n" * 99 + b'"\n2', b"a\n" + b'"1\n2"\n' * 99]
+    archive = frame(spark, EXTRACT_ARCHIVE, archive_rows(contents))
+    files = read_extracts(archived_delivery(archive)).files
+    assert "stray" in files.where("file_id = 0").first().fault
+    assert_same_rows(files.where("fault is null").select("file_id", "records"), [(1, 99)])
+
+
+def test_inspection_sorts_no_lines(spark, tmp_path, monkeypatch, capsys):
+    def explained(inspection, **metrics):
+        inspection.explain()
+        return checkpoint_measured(inspection, **metrics)
+
+    monkeypatch.setattr("ledgerspark.operators.extracts.checkpoint_measured", explained)
+    (tmp_path / "ft_posting_f.csv").write_text("oper_date")
+    read_extracts(Inbox(spark, str(tmp_path)).delivery())
+    plan = capsys.readouterr().out
+    assert "min_by" in plan and "SortAggregate" not in plan

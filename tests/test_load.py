@@ -1,5 +1,6 @@
 """Loading made-up extracts from a plain folder."""
 
+import gzip
 import os
 
 import pytest
@@ -100,6 +101,64 @@ def test_a_table_that_has_never_had_a_file_needs_attention(warehouse, deliver):
     assert [result.needs_attention for result in results] == [False, True]
 
 
+def test_a_missing_file_is_an_error_although_the_table_has_rows(spark, warehouse, deliver):
+    warehouse.table(POSTINGS).replace(frame(spark, POSTINGS, [(jan(9), 1, 2, 3, 3)]))
+    (result,) = load.load_extracts(warehouse, deliver(), [POSTINGS])
+    assert result.failed and result.needs_attention and result.table_rows == 1
+    assert_same_rows(warehouse.log.runs().select("status", "message"), [("Error", "no file came")])
+
+
+def test_every_file_is_loaded_rejected_or_reported_as_ignored(spark, warehouse, tmp_path):
+    loaded = ["ft_posting_f_1.csv", "ft_posting_f_2.CSV", "FT_POSTING_F 3+%.csv", "ft_posting_f.csv.gz"]
+    rejected = ["ft_posting_f.xlsx", "old_ft_posting_f.csv", "_ft_posting_f.csv"]
+    folder = tmp_path / "inbox"
+    (folder / "ft_posting_f_2018").mkdir(parents=True)
+    for day, name in enumerate([*loaded, *rejected, "postings.csv"], start=1):
+        content = f"oper_date\n{day}.1.18".encode()
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+
+    inbox = Inbox(spark, str(folder))
+    assert load.load_extracts(warehouse, inbox, [POSTINGS]) == [LoadResult(POSTINGS.name, 4, 4, 4)]
+    errors = warehouse.log.runs().where("status = 'Error'").select("source")
+    assert_same_rows(errors, zip([*rejected, "ft_posting_f_2018"]))
+    assert inbox.ignored() == ["postings.csv"]
+
+
+def test_files_take_effect_in_order_of_receipt_whenever_they_turn_up(spark, warehouse, tmp_path):
+    def arrive(name, received, columns, values):
+        path = tmp_path / "inbox" / f"ft_balance_f_{name}.csv"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(f"on_date;account_rk;{columns}\n1.1.18;5;{values}")
+        os.utime(path, (0, received))
+        inbox = Inbox(spark, str(path.parent))
+        load.load_new_extracts(Warehouse(spark, warehouse.root), inbox, [SNAPSHOTS])
+        return inbox
+
+    arrive("m", 20, "balance_out", "200")
+    arrive("z", 10, "balance_out;currency_rk", "100;7")
+    inbox = arrive("a", 20, "balance_out", "150")
+    unbroken = Warehouse(spark, str(tmp_path / "unbroken"))
+    load.load_extracts(unbroken, inbox, [SNAPSHOTS])
+    for each in (warehouse, unbroken):
+        assert_same_rows(each.table(SNAPSHOTS).read(), [(jan(1), 5, 7, 200)])
+
+
+def test_the_log_shows_what_cleaning_cost(warehouse, deliver):
+    lines = ["9.1.18;3,50", "9.1.18;7,25", "09.01.2018; 7,25", "9.1.18;N/A", "31.2.18;1", "9.1.18;1"]
+    inbox = deliver(ft_posting_f="\n".join(["oper_date;credit_amount", *lines]))
+    load.load_extracts(warehouse, inbox, [POSTINGS])
+    assert warehouse.table(POSTINGS).read().count() == 3
+    losses = load.cleaning_losses(warehouse).drop("file_id", "table_name")
+    assert losses.first().asDict() == {
+        "records": 6,
+        "rows_loaded": 3,
+        "repeated_rows": 1,
+        "merged_rows": 2,
+        "lost_dates": 1,
+        "lost_numbers": 3,
+    }
+
+
 def test_a_failed_table_stops_no_other_and_is_loaded_on_restart(
     spark, warehouse, deliver, monkeypatch
 ):

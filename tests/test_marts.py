@@ -5,11 +5,11 @@ import shutil
 import pytest
 
 from ledgerspark.analytics.monitoring import mart_date_states
-from ledgerspark.operators.runs import FILL_BALANCES, FILL_FORM_101, FILL_TURNOVER
+from ledgerspark.operators.runs import CHECK_SEED, FILL_BALANCES, FILL_FORM_101, FILL_TURNOVER
 from ledgerspark.periods import Period
 from ledgerspark.plans.books import Books
-from ledgerspark.plans.marts import Marts, MissingDates
-from ledgerspark.plans.report import fill_report
+from ledgerspark.plans.marts import Marts, MissingDates, StaleDates
+from ledgerspark.plans.report import file_report, fill_report
 from ledgerspark.schemas import FORM_101, POSTINGS
 from ledgerspark.sources.warehouse import Warehouse
 from tests.support import golden
@@ -154,3 +154,41 @@ def test_resuming_redoes_balances_that_are_older_than_their_turnover(spark, ware
     assert_same_rows(stale.select("dag_id", "on_date"), [(FILL_BALANCES, jan(30))])
     changed.resume(JANUARY)
     assert balances_of(marts)[2, jan(31)] == [635, 635]
+
+
+def test_an_empty_seed_does_not_replace_stored_balances(warehouse, marts):
+    before, last_days = balances_of(marts), Period(jan(21), jan(31))
+    with pytest.raises(ValueError, match="no snapshot of 2018-01-20"):
+        marts.refresh(last_days, seed=True)
+    assert balances_of(marts) == before
+    assert_same_rows(warehouse.log.runs(CHECK_SEED).select("status"), [("Error",)])
+    marts.require_current(JANUARY)
+
+    Marts(warehouse, marts.ledger, allow_empty_seed=True).refresh(last_days, seed=True)
+    assert balances_of(marts)[2, jan(31)] == [0, 0]
+
+
+def test_no_report_is_filed_from_stale_or_failed_marts(warehouse, marts, tmp_path):
+    path = tmp_path / "form_101.csv"
+    path.write_text("the filed report")
+    with pytest.raises(OSError, match="made-up"), marts.log.step(FILL_BALANCES, "day", [jan(25)]):
+        raise OSError("made-up failure")
+    with pytest.raises(StaleDates, match="from 2018-01-25"):
+        file_report(warehouse, jan(32), str(path), marts.ledger)
+    marts.fill_turnover([jan(9)])
+    with pytest.raises(StaleDates, match="from 2018-01-09"):
+        file_report(warehouse, jan(32), str(path), marts.ledger)
+    assert path.read_text() == "the filed report" and not warehouse.table(FORM_101).partitions()
+    assert_same_rows(warehouse.log.runs(FILL_FORM_101).select("status"), [("Error",)] * 2)
+
+    marts.resume(JANUARY)
+    file_report(warehouse, jan(32), str(path), marts.ledger)
+    assert "30102" in path.read_text()
+
+
+def test_a_month_is_stale_if_the_one_before_is(marts):
+    marts.close_day(jan(32))
+    marts.require_current(Period.single(jan(32)))
+    marts.fill_turnover([jan(9)])
+    with pytest.raises(StaleDates, match="from 2018-01-09"):
+        marts.require_current(Period.single(jan(32)))

@@ -59,6 +59,7 @@ STATEMENTS = {
     reports.compare_form_101_copy: reports.EDITED_AMOUNTS_SQL,
     reports.daily_trial_balance: reports.DAILY_TRIAL_BALANCE_SQL,
     reports.export_form_101: reports.FORM_101_SQL,
+    reports.file_form_101_when_ready: reports.FILING_ATTEMPTS_SQL,
     reports.form_101_backfill: reports.FORM_101_TWO_MONTHS_SQL,
     reports.form_101_report: reports.FORM_101_SQL,
     reports.form_101_roll_forward_check: reports.ROLL_FORWARD_BREAKS_SQL,
