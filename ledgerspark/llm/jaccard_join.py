@@ -37,6 +37,8 @@ TASK_SHINGLES = 2_000_000
 
 # A cell is divided again only if it has at most this share of the pairs of its region.
 _PROGRESS = 0.5
+# Homes that make so few pieces meet all guests with fewer copies than windows would make of those.
+_FEW_PIECES = 2
 _LINKS_PER_TASK = 1_000_000
 
 # Members with the same ``group`` are known to be connected. ``pairs`` are those of the parent region.
@@ -111,7 +113,7 @@ class _Join:
 
     def links(self, members: DataFrame) -> DataFrame:
         """Similar pairs that connect all similar members of the given regions."""
-        links, small = [], []
+        links, small, stuck = [], [], []
         while True:
             members = self.work.save(members)
             regions, measured = self.work.save_measured(
@@ -120,10 +122,12 @@ class _Join:
             weighed = skew_join(members, regions, ["region"], measured["rows"], "inner")
             small.append(weighed.where("not (divides or is_stuck)").select(*_MEMBER))
             if measured["is_stuck"]:
-                small.append(self._pair_pieces(self.work.save(weighed.where("is_stuck"))))
+                stuck.append(weighed.where("is_stuck"))
             if not measured["divides"]:
                 break
             members = self._divide(self.work.save(weighed.where("divides")), regions, links)
+        if stuck:
+            small.append(self._pair_pieces(self.work.save(reduce(DataFrame.union, stuck))))
         # The hash of a node orders the members at random, and the first ones become pivots.
         regions = reduce(DataFrame.union, small).repartition("region")
         regions = regions.sortWithinPartitions("region", F.xxhash64("node"))
@@ -132,18 +136,23 @@ class _Join:
         return reduce(DataFrame.union, links)
 
     def _weigh(self, members: DataFrame) -> DataFrame:
-        """The regions in which links may be missing, with their size and what becomes of them."""
+        """The regions in which links may be missing, with their size and what becomes of them.
+
+        All members fill ``parts`` tasks, and the homes alone ``pieces`` half tasks.
+        """
         return (
             members.groupBy("region")
             .agg(
                 F.expr(f"int(ceil(sum({self.load}))) as parts"),
+                F.expr(f"int(ceil(2 * sum({self.load}) filter (where home))) as pieces"),
                 F.expr("count(1) as members"),
                 F.expr("count_if(home) as homes"),
                 F.expr(f"double(count(1)) * count_if(home) <= {_PROGRESS} * max(pairs) as shrank"),
                 F.expr("min(group) != max(group) as is_open"),
             )
             .where("homes > 0 and is_open")
-            .selectExpr("*", "parts > 1 and shrank as divides", "parts > 1 and !shrank as is_stuck")
+            .withColumn("divides", F.expr(f"parts > 1 and shrank and pieces > {_FEW_PIECES}"))
+            .withColumn("is_stuck", F.expr("parts > 1 and not divides"))
         )
 
     def _divide(self, members: DataFrame, regions: DataFrame, links: list[DataFrame]) -> DataFrame:
@@ -175,10 +184,12 @@ class _Join:
         )
         # As within a task: those outside the largest group take the place of more numerous homes.
         home = "if(members - largest.count < homes, group != largest.group, home)"
+        stays_whole = f"2 * parts * (members - largest.count) <= {_FEW_PIECES} * members"
         return (
             skew_join(places, largest, ["region"], count, "inner")
             .join(members.drop("group"), ["region", "node"])
-            .withColumn("window", F.explode("windows"))
+            .withColumn("cell", F.expr(f"if({stays_whole}, 0, cell)"))
+            .withColumn("window", F.expr(f"explode(if({stays_whole}, array(0), windows))"))
             .withColumns(
                 {
                     "region": F.xxhash64("region", "window"),
@@ -190,14 +201,14 @@ class _Join:
         )
 
     def _pair_pieces(self, members: DataFrame) -> DataFrame:
-        """Small regions for large ones that pivots cannot divide.
+        """Small regions for large ones that pivots cannot divide, or need not.
 
         The homes are cut into pieces. Each piece meets the members that share a prefix shingle with
         it, in as many regions as those need.
         """
         prefix = "explode(slice(shingles, 1, prefix)) as shingle"
         homes = members.where("home").selectExpr(
-            "*", "xxhash64(region, pmod(hash(node), 2 * parts)) as piece"
+            "*", "xxhash64(region, pmod(hash(node), pieces)) as piece"
         )
         sought, count = self.work.save_counted(homes.selectExpr("region", "piece", prefix).distinct())
         offered = members.selectExpr("region", "node", prefix)
