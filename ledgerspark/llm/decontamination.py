@@ -18,7 +18,8 @@ from ledgerspark.llm.documents import (
     KEY,
     KEY_DDL,
     ROW,
-    attach,
+    SPAN_BYTES,
+    Findings,
     keyed,
     merged_spans,
     span_total,
@@ -125,7 +126,7 @@ def _candidates(rows: DataFrame, sizes: list[int], gram: int, known: _Filter) ->
 
 def _search(
     rows: DataFrame, items: DataFrame, window: int, gram: int
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, Findings]:
     """All rows with ``n_words``, and the ``spans`` and ``item_ids`` of the documents with hits."""
     if not 1 <= gram <= window:
         raise ValueError("a gram has at least one word and no more than a window")
@@ -157,8 +158,9 @@ def _search(
             F.expr("collect_set(struct(start, start + size as end)) as spans"),
             F.expr("sort_array(collect_set(item)) as item_ids"),
         )
-        found = lasting(spark).save(found.withColumn("spans", merged_spans("spans")))
-    return candidates.drop("anchors"), found
+        found = found.withColumn("spans", merged_spans("spans"))
+        held = f"{SPAN_BYTES} * (size(spans) + size(item_ids)) + length(concat_ws('', item_ids))"
+        return candidates.drop("anchors"), Findings.save(lasting(spark), found, held)
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -187,7 +189,7 @@ def find_contamination(
     empty corpus gives an empty table.
     """
     counted, found = _search(keyed(docs, id_col, text_col), _items(benchmark), window, gram)
-    return attach(counted, found).select(
+    return found.attach_to(counted).select(
         "doc_id",
         "n_words",
         span_total("spans").alias("n_hit"),
@@ -207,4 +209,4 @@ def drop_contaminated(
     """The rows in which ``find_contamination`` hits no word, with all their columns."""
     rows = keyed(docs, id_col, text_col)
     _, found = _search(rows, _items(benchmark), window, gram)
-    return attach(rows, found.select(*KEY), "anti").select(f"{ROW}.*")
+    return found.attach_to(rows, "anti").select(f"{ROW}.*")

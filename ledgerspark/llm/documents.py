@@ -5,9 +5,14 @@ Documents are ordered by that key, which puts null ids last. Rows that are equal
 are one document, and each of them gets that document's result.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.workspace import Workspace
+from ledgerspark.operators.skew import fits_broadcast
+
 KEY = ("doc", "digest")
 KEY_DDL = "doc bigint, digest bigint"
 
@@ -15,6 +20,7 @@ KEY_DDL = "doc bigint, digest bigint"
 ROW = "row"
 
 SPANS = "array<struct<start: int, end: int>>"
+SPAN_BYTES = 32
 
 _LAST_ID = 2**63 - 1
 
@@ -38,13 +44,28 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join keyed rows to a saved table with at most one row per document.
+@dataclass(frozen=True)
+class Findings:
+    """A saved table with at most one row per document, and whether it may be broadcast."""
+
+    table: DataFrame
+    rows: int
+    is_small: bool
+
+    @classmethod
+    def save(cls, work: Workspace, table: DataFrame, array_bytes: str = "0") -> "Findings":
+        """``array_bytes`` is SQL for what a row's arrays hold. Compressed files would hide that."""
+        saved, measured = work.save_measured(table, extra=F.expr(f"nvl(avg({array_bytes}), 0)"))
+        rows = measured["rows"]
+        return cls(saved, rows, fits_broadcast(saved, rows, int(measured["extra"])))
+
+    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join keyed rows to the findings, by hash so that no text is sorted.
 
-    Spark knows the size of a saved table. It broadcasts a small one, and otherwise splits the
-    partition of a row that is repeated very often.
-    """
-    return rows.join(findings, list(KEY), how)
+        Both sides come straight from a shuffle, so Spark splits the partition of a much repeated row.
+        """
+        strategy = "broadcast" if self.is_small else "shuffle_hash"
+        return rows.join(self.table.hint(strategy), list(KEY), how)
 
 
 def original_columns(rows: DataFrame, changes: dict[str, Column]) -> DataFrame:

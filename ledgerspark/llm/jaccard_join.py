@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import as_lists, list_hashes, list_offsets, offsets_of, run_offsets
-from ledgerspark.llm.documents import KEY, ROW, attach, keyed
+from ledgerspark.llm.documents import KEY, ROW, Findings, keyed
 from ledgerspark.llm.shingles import shingle_sets
 from ledgerspark.llm.tasks import Columns, map_cogroups, map_partitions, whole_runs
 from ledgerspark.llm.voronoi import PIVOTS, ShingleSets, cells_and_windows, spanning_links
@@ -291,16 +291,12 @@ def drop_near_duplicates(
 
     Of rows that are equal in both id and text, any one stays.
     """
-    rows = keyed(docs, id_col, text_col)
-    fates = _classes(rows, shingle_words, threshold).groupBy(*KEY)
-    surplus, measured = lasting(docs.sparkSession).save_measured(
-        fates.agg(F.expr("any(is_first) as one_stays"), F.expr("every(is_first) as all_stay"))
-        .where("not all_stay")
-        .drop("all_stay"),
-        repeated=F.count_if("one_stays"),
-    )
-    kept = attach(rows, surplus, "anti").select(ROW)
-    if measured["repeated"]:
-        repeated = attach(rows, surplus.where("one_stays"), "semi")
-        kept = kept.union(repeated.groupBy(*KEY).agg(F.first(ROW).alias(ROW)).select(ROW))
+    rows, work = keyed(docs, id_col, text_col), lasting(docs.sparkSession)
+    classes = _classes(rows, shingle_words, threshold)
+    surplus = Findings.save(work, classes.where("not is_first").select(*KEY).distinct())
+    repeated = Findings.save(work, surplus.attach_to(classes.where("is_first").select(*KEY), "semi"))
+    kept = surplus.attach_to(rows, "anti").select(ROW)
+    if repeated.rows:
+        one_of_each = repeated.attach_to(rows, "semi").groupBy(*KEY).agg(F.first(ROW).alias(ROW))
+        kept = kept.union(one_of_each.select(ROW))
     return kept.select(f"{ROW}.*")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.documents import (
     KEY,
     ROW,
-    attach,
+    SPAN_BYTES,
+    Findings,
     gaps_between,
     keyed,
     merged_spans,
@@ -40,7 +41,7 @@ def _windows(rows: DataFrame, size: int) -> DataFrame:
     return rows.selectExpr(*KEY, f"{lines} as lines").selectExpr(*KEY, f"inline({windows})")
 
 
-def _repeated_spans(rows: DataFrame, size: int) -> DataFrame:
+def _repeated_spans(rows: DataFrame, size: int) -> Findings:
     """The merged ``removed`` spans of line numbers, for the documents that have any."""
     spark = rows.sparkSession
     with temporary(spark) as work:
@@ -57,7 +58,8 @@ def _repeated_spans(rows: DataFrame, size: int) -> DataFrame:
             .groupBy(*KEY)
             .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         )
-        return lasting(spark).save(spans.select(*KEY, merged_spans("spans").alias("removed")))
+        removed = spans.select(*KEY, merged_spans("spans").alias("removed"))
+        return Findings.save(lasting(spark), removed, f"{SPAN_BYTES} * size(removed)")
 
 
 def _cleaned(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
@@ -71,7 +73,8 @@ def _cleaned(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFram
     rows = keyed(docs, id_col, text_col)
     # The text is taken from the whole row after the join, so that it is not shuffled twice.
     return (
-        attach(rows.drop("text"), _repeated_spans(rows, size))
+        _repeated_spans(rows, size)
+        .attach_to(rows.drop("text"))
         .withColumn("text", F.col(ROW)[text_col].cast("string"))
         .selectExpr("*", r"split(nullif(text, ''), '\n') as lines")
         .selectExpr("*", rf"if(removed is null, text, array_join({kept}, '\n')) as cleaned")

@@ -10,6 +10,7 @@ group is sorted by itself.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,36 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import (
     as_lists,
+    hash_order,
     hash_together,
     list_offsets,
     list_values,
+    mix,
     offsets_of,
     owners,
     ranges,
     run_offsets,
 )
-from ledgerspark.llm.documents import KEY, KEY_DDL, ROW, SPANS, attach, keyed, merged_spans
-from ledgerspark.llm.tasks import Columns, map_partitions, map_slices, whole_runs
+from ledgerspark.llm.cells import CELL, from_cells
+from ledgerspark.llm.documents import (
+    KEY,
+    KEY_DDL,
+    ROW,
+    SPAN_BYTES,
+    SPANS,
+    Findings,
+    keyed,
+    merged_spans,
+)
+from ledgerspark.llm.tallies import by_shard, keys_of
+from ledgerspark.llm.tasks import (
+    Columns,
+    map_groups,
+    map_partitions,
+    map_slices,
+    task_count,
+    whole_runs,
+)
 from ledgerspark.llm.words import AS_WRITTEN, split_words
 from ledgerspark.llm.workspace import Workspace, lasting, temporary
 from ledgerspark.operators.skew import skew_join
@@ -39,12 +60,16 @@ SEED_WORDS = 12
 PART_SUFFIXES = 1_000
 
 _PLACE = (*KEY, "start")
+# The least and the most.
+_PASSAGES_PER_SHARD = (20_000, 1_000_000)
+_ANCHOR_BYTES = 56
 
 # A suffix begins ``lead`` words into its context, which begins at ``start`` in the document.
 _ANCHORS = f"{KEY_DDL}, seed bigint, start int, lead int, length int"
 _SUFFIXES = f"{KEY_DDL}, part bigint, is_split boolean, start int, lead int, context array<int>"
-_MATCHES = f"""{KEY_DDL}, start int, end int,
-    unsettled array<struct<passage: bigint, start: int>>"""
+_MATCHES = f"{KEY_DDL}, start int, end int"
+# The hashes of passages, each with its place.
+_UNSETTLED = f"shard int, keys {CELL}, numbers {CELL}"
 
 
 @dataclass(frozen=True)
@@ -76,13 +101,13 @@ class _Search:
             | {"context": as_lists(covered.astype(np.int32), offsets_of(lengths))}
         )
 
-    def matches(self, batch: pa.RecordBatch) -> Columns:
+    def matches(self, batch: pa.RecordBatch, shards: int) -> Iterator[Columns]:
         """Sort the suffixes of some whole parts, and find how far each matches an earlier one.
 
         Two suffixes that agree far to the left need not be neighbours by what follows. So the
         suffixes are extended leftwards a word at a time and kept in order, and at each step the
         neighbours that agree on a whole passage match. In a split part, the passages without an
-        earlier occurrence are ``unsettled``, since another part may hold one.
+        earlier occurrence are unsettled, since another part may hold one.
         """
         doc, digest, part, start, lead = (
             batch[name].to_numpy() for name in (*KEY, "part", "start", "lead")
@@ -102,23 +127,33 @@ class _Search:
             rows = order[lengths[order] - lead[order] + back >= self.passage]
             passages = words[rows, centre - back : centre - back + self.passage]
             runs = run_offsets(part[rows], _as_strings(passages))
-            is_later = age[rows] > np.repeat(np.minimum.reduceat(age[rows], runs[:-1]), np.diff(runs))
+            is_later = _is_later(age[rows], runs)
             later = rows[is_later]
             left[later], right[later] = back, np.maximum(right[later], self.passage - back)
             is_open = is_split[rows] & ~is_later
-            hashes = hash_together(passages[is_open].T.astype(np.uint64)).view(np.int64)
-            unsettled.append((rows[is_open], hashes, (start + lead - back)[rows[is_open]]))
-
-        rows, hashes, starts = map(np.concatenate, zip(*unsettled, strict=True))
-        listed = pa.record_batch({"passage": hashes, "start": starts}).to_struct_array()
-        offsets = offsets_of(np.bincount(rows, minlength=len(part)))
-        return {
-            "doc": doc,
-            "digest": digest,
-            "start": pa.array(start + lead - left, mask=left < 0),
-            "end": start + lead + right,
-            "unsettled": as_lists(listed.take(np.argsort(rows)), offsets),
-        }
+            places = [column[rows[is_open]] for column in (doc, digest, start + lead - back)]
+            hashes = hash_together(passages[is_open].T.astype(np.uint64))
+            unsettled.append((mix(hashes), np.column_stack(places)))
+
+        anchor = start + lead
+        spans = {"doc": doc, "digest": digest, "start": anchor - left, "end": anchor + right}
+        yield {name: column[left >= 0] for name, column in spans.items()}
+        hashes, places = map(np.concatenate, zip(*unsettled, strict=True))
+        order = hash_order(hashes)
+        yield by_shard(hashes[order], shards, places[order])
+
+
+def _settle(unsettled: pa.Table) -> Iterator[Columns]:
+    """The passages that another part has an earlier occurrence of."""
+    hashes, _ = keys_of(unsettled)
+    order = hash_order(hashes)
+    doc, digest, start = from_cells(unsettled["numbers"], np.int64)[0].reshape(-1, 3)[order].T
+    later = _is_later(_dense_ranks(doc, digest, start), run_offsets(hashes[order]))
+    yield {"doc": doc[later], "digest": digest[later], "start": start[later]}
+
+
+def _is_later(age: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    return age > np.repeat(np.minimum.reduceat(age, runs[:-1]), np.diff(runs))
 
 
 def _as_strings(rows: np.ndarray) -> np.ndarray:
@@ -133,53 +168,55 @@ def _dense_ranks(*columns: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def _shared_anchors(work: Workspace, texts: DataFrame, search: _Search) -> DataFrame:
-    """For each document, the ``anchors`` whose seed occurs elsewhere too, dealt into parts."""
+def _shared_anchors(work: Workspace, texts: DataFrame, search: _Search) -> tuple[Findings, int]:
+    """For each document, the ``anchors`` whose seed occurs elsewhere too, dealt into parts.
+
+    Also returns how many windows the seeds with several parts stand for.
+    """
     with temporary(texts.sparkSession) as scratch:
         anchors = scratch.save(map_slices(texts, search.anchors, _ANCHORS))
-        seeds, count = scratch.save_counted(anchors.groupBy("seed").count().where("count > 1"))
+        windows = F.sum(F.col("length") - search.passage + 1).alias("windows")
+        seeds, measured = scratch.save_measured(
+            anchors.groupBy("seed").agg(F.count("*").alias("count"), windows).where("count > 1"),
+            split=F.expr(f"nvl(sum(if(count > {PART_SUFFIXES}, windows, 0)), 0)"),
+        )
         parts = f"ceil(count / {PART_SUFFIXES})"
         anchor = f"""struct(
             xxhash64(seed, pmod(xxhash64({", ".join(_PLACE)}), {parts})) as part,
             {parts} > 1 as is_split, start, lead, length
         )"""
-        shared = skew_join(anchors, seeds, ["seed"], count, "inner").groupBy(*KEY)
-        return work.save(shared.agg(F.expr(f"collect_set({anchor}) as anchors")))
+        shared = skew_join(anchors, seeds, ["seed"], measured["rows"], "inner").groupBy(*KEY)
+        shared = shared.agg(F.expr(f"collect_set({anchor}) as anchors"))
+        return Findings.save(work, shared, f"{_ANCHOR_BYTES} * size(anchors)"), measured["split"]
 
 
-def _repeated_spans(texts: DataFrame, search: _Search) -> DataFrame:
+def _repeated_spans(texts: DataFrame, search: _Search) -> Findings:
     """The merged ``spans`` of repeated words, for the documents that have any."""
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return map(search.matches, whole_runs(batches, "part"))
-
     def distinct_suffixes(batch: pa.RecordBatch) -> Columns:
         """Repeated rows have their suffixes in the same parts, so they must not all be sent."""
         ranks = _dense_ranks(*(batch[name].to_numpy() for name in KEY))
         return search.suffixes(batch.take(np.unique(ranks, return_index=True)[1]))
 
+    def match(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in whole_runs(batches, "part"):
+            yield from search.matches(batch, shards)
+
     spark = texts.sparkSession
     with temporary(spark) as work:
-        anchored = attach(texts, _shared_anchors(work, texts, search), "inner")
-        suffixes = map_slices(anchored, distinct_suffixes, _SUFFIXES)
+        anchors, split_windows = _shared_anchors(work, texts, search)
+        shards = task_count(spark, split_windows, *_PASSAGES_PER_SHARD)
+        suffixes = map_slices(anchors.attach_to(texts, "inner"), distinct_suffixes, _SUFFIXES)
         by_part = suffixes.repartition("part").sortWithinPartitions("part")
-        matches, measured = work.save_measured(
-            map_partitions(by_part, match, _MATCHES), unsettled=F.sum(F.size("unsettled"))
-        )
-        spans = matches.where("start is not null").drop("unsettled")
-        if measured["unsettled"]:
-            passages = matches.selectExpr(*KEY, "inline(unsettled)")
-            firsts, count = work.save_counted(
-                passages.groupBy("passage")
-                .agg(F.min(F.struct(*_PLACE)).alias("earliest"), F.count("*").alias("parts"))
-                .where("parts > 1")
-            )
-            later = skew_join(passages, firsts, ["passage"], count, "inner").where(
-                F.struct(*_PLACE) != F.col("earliest")
-            )
-            spans = spans.union(later.select(*_PLACE, F.col("start") + search.passage))
+        both = work.save(map_partitions(by_part, partial(match, shards), f"{_MATCHES}, {_UNSETTLED}"))
+        spans = both.where("shard is null").select(*_PLACE, "end")
+        if split_windows:
+            unsettled = both.where("shard is not null").drop(*spans.columns)
+            later = map_groups(unsettled, "shard", shards, _settle, _MATCHES)
+            spans = spans.union(later.withColumn("end", F.col("start") + search.passage))
         found = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        return lasting(spark).save(found.withColumn("spans", merged_spans("spans")))
+        found = found.withColumn("spans", merged_spans("spans"))
+        return Findings.save(lasting(spark), found, f"{SPAN_BYTES} * size(spans)")
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:
@@ -230,4 +267,4 @@ def remove_repeated_passages(
     rows = keyed(docs, id_col, text_col).drop(ROW)
     spans = _repeated_spans(rows.drop("doc_id"), _Search(passage, seed))
     ddl = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, text string"
-    return map_slices(attach(rows, spans).drop(*KEY), _cut, ddl)
+    return map_slices(spans.attach_to(rows).drop(*KEY), _cut, ddl)

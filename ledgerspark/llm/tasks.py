@@ -50,12 +50,14 @@ def _arrow_schema(ddl: str) -> pa.Schema:
 
 
 def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    """Columns by name as a batch. A single number or text stands for a whole column of it."""
+    """Columns by name as a batch. A single value fills its column, and a missing column is null."""
     rows = next(len(column) for column in columns.values() if not np.isscalar(column))
     arrays = []
     for field in schema:
-        column = columns[field.name]
-        if np.isscalar(column):
+        column = columns.get(field.name)
+        if column is None:
+            column = pa.nulls(rows, field.type)
+        elif np.isscalar(column):
             column = pa.repeat(column, rows)
         elif isinstance(column, np.ndarray) and column.dtype == np.uint64:
             column = column.view(np.int64)
