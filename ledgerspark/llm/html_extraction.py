@@ -9,121 +9,151 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.outline import Container, Outline, outline
+from ledgerspark.llm.outline import Block, Container, Outline, outline
 from ledgerspark.llm.tasks import Columns, map_slices
-from ledgerspark.llm.workspace import lasting
+from ledgerspark.llm.workspace import lasting, temporary
 from ledgerspark.operators.skew import skew_join
 
-# The share of its host's votes that a path needs. It bounds the winners of a host to its inverse.
+# The share of its host's pages whose votes a path needs. That bounds the winners of a host.
 MIN_SHARE = 0.1
 
 # What a container's text counts for its parent, and how markup changes a container's score.
-_PARENT_SHARE = 0.7
-_ARTICLE_BONUS = 1.5
+_PARENT_SHARE = 0.5
+_HINT_BONUS, _ARTICLE_BONUS = 1.25, 1.5
 _FURNITURE_PENALTY = 0.01
 
-# A page with this much prose in containers within furniture, and none outside, is wrapped in it.
+# A page may be wrapped in furniture, such as a form. An article in there needs this much prose.
 _WRAPPED_CHARS = 200
 
+# A box inside an article is a menu if this share of its text is links.
+_MENU_LINK_SHARE = 0.8
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
 def container_scores(page: Outline) -> dict[Container, float]:
-    """How much each container looks like the article: by its text outside links, nearest most."""
-    prose = dict.fromkeys(page.containers, 0.0)
+    """How much each container looks like the article, by its text outside links.
+
+    Text counts less the deeper it lies, except for an ``article`` element, which claims all of it.
+    """
+    near = dict.fromkeys(page.containers, 0.0)
     for block in page.blocks:
-        prose[block.container] += len(block.text) - block.link_chars
-    scores = {}
+        near[block.container] += len(block.text) - block.link_chars
+    whole, scores = dict(near), {}
     for container in reversed(page.containers):
-        parent = container.parent
-        is_furniture = parent is not None and container.furniture > parent.furniture
-        if parent is not None and not is_furniture:
-            prose[parent] += _PARENT_SHARE * prose[container]
-        score = prose[container] * (_ARTICLE_BONUS if container.suggests_article else 1)
-        if container.step.startswith("article"):
-            score *= _ARTICLE_BONUS
+        parent, kind = container.parent, container.kind
+        if parent and container.furniture > parent.furniture:
+            scores[container] = 0.0
+            continue
+        if parent:
+            near[parent] += _PARENT_SHARE * near[container]
+            whole[parent] += whole[container]
+        if kind.tag == "article":
+            score = _ARTICLE_BONUS * whole[container]
+        else:
+            score = near[container] * (_HINT_BONUS if kind.suggests_article else 1)
         if container.furniture:
-            could_be_wrapped = container.suggests_article and prose[container] >= _WRAPPED_CHARS
-            score *= _FURNITURE_PENALTY if could_be_wrapped and not is_furniture else 0
+            score *= _FURNITURE_PENALTY * (kind.suggests_article and score >= _WRAPPED_CHARS)
         scores[container] = score
     return scores
 
 
-def _best(containers: Sequence[Container], scores: dict[Container, float]) -> Container:
-    return max(containers, key=scores.__getitem__)
-
-
-def _describe(container: Container) -> str:
+def _describe(container: Container | None) -> str:
     steps = []
-    while container is not None:
-        steps.append(container.step)
+    while container:
+        steps.append(container.kind.step)
         container = container.parent
     return " > ".join(reversed(steps))
 
 
+def _article_blocks(page: Outline, best: Container) -> list[Block]:
+    """The blocks of a container and of its further parts, with a headline just above them."""
+    parts = [best]
+    # An article may come in several parts of one kind. A bare tag says too little to tell them.
+    if best.kind.step not in ("div", "td", "table"):
+        alike = (best.paths[1], best.kind, best.parent and best.parent.kind)
+        parts = [
+            part
+            for part in page.containers
+            if (part.paths[1], part.kind, part.parent and part.parent.kind) == alike
+        ]
+    blocks = [block for part in parts for block in page.blocks[part.first : part.last]]
+    links = defaultdict(float)
+    for block in blocks:
+        links[block.container] += block.link_chars - _MENU_LINK_SHARE * len(block.text)
+    menus = {box for box, excess in links.items() if excess > 0 and box.kind.tag == "div"} - {*parts}
+    above = page.blocks[max(parts[0].first - 1, 0) : parts[0].first]
+    headline = [block for block in above if block.tag == "h1" and block.container is best.parent]
+    return [
+        block
+        for block in headline + blocks
+        if block.container.furniture == best.furniture and block.container not in menus
+    ]
+
+
 def main_text(page: Outline, winners: Sequence[int]) -> tuple[str, str, bool]:
     """The text at the first winning path that the page has, or else at its own best container.
 
-    Also returns that path, and whether it was a winner.
+    Also returns that container's path, and whether it was a winner.
     """
-    scores, by_path = container_scores(page), defaultdict(list)
+    by_path = defaultdict(list)
     for container in page.containers:
-        by_path[container.path].append(container)
-    winner = next((path for path in winners if path in by_path), None)
-    best = _best(page.containers if winner is None else by_path[winner], scores)
-    # An article may come in several parts of one kind. A bare tag says too little to tell them.
-    alike = [best] if best.step in ("div", "td", "table") else by_path[best.path]
-    blocks = [
-        block.text
-        for part in alike
-        for block in page.blocks[part.first : part.last]
-        if block.furniture == best.furniture
-    ]
-    return "\n".join(blocks), _describe(best), winner is not None
+        for path in container.paths:
+            by_path[path].append(container)
+    agreed = next((by_path[path] for path in winners if path in by_path), None)
+    best = max(agreed or page.containers, key=container_scores(page).get)
+    text = "\n".join(block.text for block in _article_blocks(page, best))
+    return text, _describe(best), agreed is not None
 
 
 def _ballots(batch: pa.RecordBatch) -> Columns:
-    """Each page's container ``paths``, and its ``vote`` unless it has no prose."""
+    """Each page's container ``paths``, and the two that it ``votes`` for unless it has no prose."""
     paths, votes = [], []
     for html in batch["html"].to_pylist():
         page = outline(html or "")
         scores = container_scores(page)
-        best = _best(page.containers, scores)
-        paths.append(list({container.path for container in page.containers}))
-        votes.append(best.path if scores[best] > 0 else None)
-    return {"host": batch["host"], "paths": paths, "vote": votes}
+        best = max(page.containers, key=scores.get)
+        paths.append(list({path for container in page.containers for path in container.paths}))
+        votes.append(best.paths if scores[best] > 0 else None)
+    return {"host": batch["host"], "paths": paths, "votes": votes}
 
 
-def winning_paths(pages: DataFrame, min_share: float) -> DataFrame:
-    """For each ``host``, its ``winners``, best first.
+def winning_paths(pages: DataFrame, min_share: float) -> tuple[DataFrame, int]:
+    """For each ``host``, its ``winners``, best first; and the number of those hosts.
 
-    A path wins if it has ``min_share`` of the host's votes and those of at least half the pages
-    that have it. The most approved comes first, so that the wrapper which wins in one template does
-    not override the article of another.
+    A path wins with the votes of several pages, ``min_share`` of the host's and half of those that
+    have it. Specific paths come before general ones, which serve where names differ from page to
+    page. Then the most approved comes first, so that the wrapper which wins in one template does not
+    override the article of another.
     """
-    tallies = (
-        map_slices(pages, _ballots, "host string, paths array<bigint>, vote bigint", "html")
-        .where("vote is not null")
-        .select("host", "vote", F.explode("paths").alias("path"))
-        .groupBy("host", "path")
-        .agg(F.expr("count_if(vote = path) as votes"), F.count("*").alias("pages"))
-        .where("votes > 0")
-    )
-    # The total comes from a join, as a window would sort all paths of a large host in one task.
-    cast = tallies.groupBy("host").agg(F.sum("votes").alias("all_votes"))
-    most_approved = Window.partitionBy("host").orderBy(
-        F.desc(F.col("votes") / F.col("pages")), F.desc("votes"), "path"
-    )
-    return (
-        tallies.join(cast, "host")
-        .where(f"votes >= {min_share}D * all_votes and 2 * votes >= pages")
-        .withColumn("place", F.row_number().over(most_approved))
-        .groupBy("host")
-        .agg(F.expr("sort_array(collect_list(struct(place, path))).path as winners"))
-    )
+    ddl = "host bigint, paths array<bigint>, votes array<bigint>"
+    with temporary(pages.sparkSession) as work:
+        tallies = work.save(
+            map_slices(pages, _ballots, ddl, "html")
+            .where("votes is not null")
+            .select("host", "votes", F.explode("paths").alias("path"))
+            .groupBy("host", "path")
+            .agg(
+                F.expr("count_if(array_contains(votes, path)) as votes"),
+                F.expr("count(1) as pages"),
+                F.expr("any(path = votes[1]) as is_general"),
+            )
+            .where("votes > 0")
+        )
+        turnout, hosts = work.save_counted(
+            tallies.where("is_general").groupBy("host").agg(F.sum("votes").alias("voters"))
+        )
+        rank = "struct(is_general, -votes / pages, -votes, path)"
+        winners = (
+            skew_join(tallies.where("votes > 1"), turnout, ["host"], hosts, "inner")
+            .where(f"votes >= {min_share}D * voters and 2 * votes >= pages")
+            .groupBy("host")
+            .agg(F.expr(f"sort_array(collect_list({rank})).path as winners"))
+        )
+        return lasting(pages.sparkSession).save_counted(winners)
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
@@ -155,16 +185,15 @@ def extract_main_text(
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     url = F.col(url_col).cast("string")
+    host = F.lower(F.regexp_extract(url, _HOST, 1))
     rows = pages.select(
         F.col(id_col).cast("bigint").alias("page_id"),
         url.alias("url"),
-        F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host"),
+        F.when(host != "", F.xxhash64(host)).alias("host"),
         F.col(html_col).cast("string").alias("html"),
     )
-    winners, hosts = lasting(pages.sparkSession).save_counted(
-        winning_paths(rows.where("host is not null").select("host", "html"), min_share)
-    )
-    informed = skew_join(rows, winners, ["host"], hosts, extra_bytes=int(8 / min_share))
+    winners, hosts = winning_paths(rows.where("host is not null").select("host", "html"), min_share)
+    informed = skew_join(rows, winners, ["host"], hosts, extra_bytes=int(2 * 8 / min_share))
     ddl = "page_id bigint, url string, text string, path string, by_consensus boolean"
     return map_slices(informed.drop("host"), _extract, ddl, "html").selectExpr(
         "page_id", "url", "text", "bigint(length(text)) as n_chars", "path", "by_consensus"

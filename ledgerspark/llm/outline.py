@@ -6,7 +6,7 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-import xxhash
+from xxhash import xxh3_64_intdigest as _hash
 
 # HTML elements by what they do to text: hold other blocks, be a block, or have no content at all.
 # Any other element is inline. Those in the last group hold code or data rather than markup.
@@ -21,7 +21,7 @@ _BLOCKS = _CONTAINERS | set(
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = "script|style|title|textarea|noscript|iframe|noframes"
 
-# Elements that every page has, written or not, and those that end where the next of their kind begins.
+# Elements that every page has, written or not; and the open ones that an element ends.
 _IMPLIED = {"html", "head", "body"}
 _ENDS_OPEN = {
     "li": {"li"},
@@ -42,8 +42,8 @@ _FURNITURE_WORDS = set(
     sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_WORDS = set("article body content entry main post story text".split())
-# A class that begins with one of these says what an element has, not what it is.
-_STATE_WORDS = {"has", "with", "no", "without", "tag", "category"}
+# A class with one of these says what an element has or allows, not what it is.
+_STATE_WORDS = set("category closed enabled free has layout no open tag with without".split())
 
 _MARKUP = re.compile(
     rf"""<(?:
@@ -59,68 +59,77 @@ _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORE
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGIT_BEFORE_LETTER = re.compile(r"[0-9][A-Za-z]")
-_DIGITS = re.compile(r"[0-9]+")
+_DIGIT = re.compile(r"[0-9]")
 # Python refuses to read very long numbers, so a character reference is cut to its telling digits.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
 
 
-class _Kind(NamedTuple):
+class Kind(NamedTuple):
+    """What an element is. ``general`` is its ``step`` without the names that hold a digit."""
+
+    tag: str
     step: str
-    is_furniture: bool
-    is_header: bool
-    suggests_article: bool
+    general: str
+    is_furniture: bool = False
+    is_header: bool = False
+    suggests_article: bool = False
 
 
 @dataclass(slots=True, eq=False)
 class Container:
     """An element that holds the blocks from ``first`` up to ``last``.
 
-    ``path`` is a hash of the generalised ``step`` of each container down to this one. A container's
+    Its two ``paths`` are hashes of the containers down to it. The specific one has their steps, and
+    the position of each that is a bare tag. The general one has only their general steps.
     ``furniture`` counts the menus, adverts and the like that it is or lies in.
     """
 
-    step: str
-    path: int
+    kind: Kind
+    paths: tuple[int, int]
     parent: "Container | None"
     furniture: int
-    suggests_article: bool
     first: int
     last: int = 0
+    bare_children: int = 0
+
+    def child(self, kind: Kind, furniture: int, first: int) -> "Container":
+        is_bare = kind.step == kind.tag
+        self.bare_children += is_bare
+        step = f"{kind.tag}:{self.bare_children}" if is_bare else kind.step
+        paths = (_hash(step, self.paths[0]) >> 1, _hash(kind.general, self.paths[1]) >> 1)
+        return Container(kind, paths, self, furniture, first)
 
 
 class Block(NamedTuple):
     text: str
     link_chars: int
+    tag: str
     container: Container
-    furniture: int
 
 
 @lru_cache(maxsize=4096)
-def _kind(tag: str, attributes: str) -> _Kind:
-    """What an element is. Its step in a path is its tag and classes, without what is numbered."""
+def _kind(tag: str, attributes: str) -> Kind:
+    """An element's step in a path is its tag with its classes, or else with its id."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes, words = set(), set()
-    for attribute in ("class", "id", "role"):
+    names, words = {"class": set(), "id": set(), "role": set()}, set()
+    for attribute, found in names.items():
         for name in values.get(attribute, "").split():
-            parts = [part.lower() for part in _NAME_WORD.findall(name)]
-            if parts and parts[0] not in _STATE_WORDS:
-                words.update(() if _DIGIT_BEFORE_LETTER.search(name) else parts)
-                classes.update([_DIGITS.sub("", name)] if attribute == "class" else ())
+            parts = {part.lower() for part in _NAME_WORD.findall(name)}
+            if parts.isdisjoint(_STATE_WORDS):
+                found.add(name)
+                words |= set() if _DIGIT_BEFORE_LETTER.search(name) else parts
+    marks = [f".{name}" for name in names["class"]] or [f"#{name}" for name in names["id"]]
     is_hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "")))
-    return _Kind(
-        ".".join([tag, *sorted(classes)]) + _id_step(values, classes),
+    return Kind(
+        tag,
+        tag + "".join(sorted(marks)),
+        tag + "".join(sorted(mark for mark in marks if not _DIGIT.search(mark))),
         is_hidden or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS),
         tag == "header" or "header" in words,
         tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS),
     )
 
 
-def _id_step(values: dict[str, str], classes: set[str]) -> str:
-    """An id stands in for missing classes, unless it is numbered and so unique to its page."""
-    name = values.get("id", "")
-    return f"#{name}" if name and not classes and not _DIGITS.search(name) else ""
-
-
 class _Open(NamedTuple):
     tag: str
     container: Container
@@ -142,7 +151,7 @@ class _Reader:
     """Follows the open elements through tag soup, in time linear in the page."""
 
     def __init__(self):
-        body = Container("body", 0, None, 0, False, 0)
+        body = Container(Kind("body", "body", "body"), (0, 1), None, 0, 0)
         self.outline = Outline([body])
         self._open = [_Open("body", body, "body", 0, False, False)]
         self._open_tags: dict[str, int] = {}
@@ -171,11 +180,11 @@ class _Reader:
             return
         _, container, block, furniture, in_link, in_article = self._open[-1]
         kind = _kind(tag, attributes if _TELLING_ATTRIBUTE.search(attributes) else "")
-        furniture += kind.is_furniture or (kind.is_header and not in_article)
+        # A header is the page's, unless it is within an article or called after one.
+        heads_page = kind.is_header and not (in_article or kind.suggests_article)
+        furniture += kind.is_furniture or heads_page
         if tag in _CONTAINERS:
-            path = xxhash.xxh3_64_intdigest(kind.step, container.path) >> 1
-            first = len(self.outline.blocks)
-            container = Container(kind.step, path, container, furniture, kind.suggests_article, first)
+            container = container.child(kind, furniture, len(self.outline.blocks))
             self.outline.containers.append(container)
         block = tag if tag in _BLOCKS else block
         in_link, in_article = in_link or tag == "a", in_article or tag == "article"
@@ -196,9 +205,8 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                container = self._within.container
-                link_chars = min(self._link_chars, len(text))
-                self.outline.blocks.append(Block(text, link_chars, container, container.furniture))
+                link_chars, within = min(self._link_chars, len(text)), self._within
+                self.outline.blocks.append(Block(text, link_chars, within.block, within.container))
             self._pieces, self._link_chars = [], 0
 
     def finish(self) -> Outline:
@@ -211,7 +219,7 @@ class _Reader:
 def outline(html: str) -> Outline:
     """Read any text as HTML. References are decoded, and white space in a block is one blank."""
     reader = _Reader()
-    first, *rest = _MARKUP.split(html.removeprefix("﻿"))
+    first, *rest = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.text(first)
     for slash, tag, attributes, text in zip(*(rest[n::5] for n in range(1, 5)), strict=True):
         if slash:

@@ -34,14 +34,17 @@ def pages(spark, rows):
         (f"<div><a href=/>{LONG}</a></div><div>short text</div>", "short text"),
         (f"<form><div id=menu>m</div><div class=content>{LONG}</div></form>", LONG),
         (f'<div class="has-sidebar"><div>{LONG}</div><div class=sideBar2 role=banner>s</div>', LONG),
-        ("<div class=part>one</div><aside>x</aside><div class=part>and the rest</div>", None),
+        ("<div class=part>one</div><aside>x</aside><div class=part>the rest</div>", "one\nthe rest"),
+        (f"<div class=col-8>{LONG}</div><div class=col-4>at the side</div>", LONG),
+        (f"<main><div class=x>{LONG}</div><div class=y>{LONG[:150]}</div></main>", LONG),
+        (f'<h1>H</h1><div class="post comments-open">{LONG}<div><a>more</a></div>', f"H\n{LONG}"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table>d</i></div></article>", "a\nb\nc\nd"),
         ("<nav>menu</nav><article></article><footer>only furniture</footer>", ""),
         ("<p>&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", "A�"),
     ],
 )
 def test_single_pages(html, text):
-    assert main_text(outline(html), [])[0] == ("one\nand the rest" if text is None else text)
+    assert main_text(outline(html), [])[0] == text
 
 
 @pytest.mark.parametrize("unit", ["<div>", "<b>", "<a ", '<a b="', "<!--", "<script>", "</p>", "<"])
@@ -51,23 +54,22 @@ def test_hostile_markup_takes_linear_time(unit):
     assert time.process_time() - started < 5
 
 
-def test_the_host_corrects_a_page_whose_article_is_shorter_than_its_neighbour(spark, as_if_large):
+@pytest.mark.parametrize(
+    ("own", "other"), [('class="left n{}"', "class=b"), ("class=c1", "class=c2"), ("", "")]
+)
+def test_the_host_corrects_a_page_whose_article_is_the_shorter_text(spark, as_if_large, own, other):
     def page(article, box):
-        return f'<div class="a{len(article)} left"><p>{article}</div><div class=b><p>{box}</div>'
+        return f"<div {own.format(len(article))}><p>{article}</div><div {other}><p>{box}</div>"
 
-    rows = [(n, f"https://News.example/{n}", page(LONG[n:], "tip")) for n in range(2, 8)]
+    url, short = "https://News.example/", page("Brief.", LONG)
+    rows = [(n, f"{url}{n}", page(LONG[n:], "tip")) for n in range(2, 8)]
     rows += [(n, "//news.example/x", f"<section class=c>{LONG}</section>") for n in (8, 9)]
-    rows += [(10, "http://me@news.example:80/", page("Brief.", LONG)), (11, None, page("No.", LONG))]
-    rows += [(12, "http://other.example", page("No.", LONG)), (13, rows[0][1], page("", LONG))]
+    rows += [(10, "http://me@news.example:80/", short), (11, None, short)]
+    rows += [(12, "http://other.example", short), (13, url, page("", LONG))]
+    result = extract_main_text(pages(spark, rows)).where("page_id > 8")
     assert_same_rows(
-        extract_main_text(pages(spark, rows)).where("page_id > 8").drop("url", "n_chars"),
-        [
-            (9, LONG, "body > section.c", True),
-            (10, "Brief.", "body > div.a.left", True),
-            (11, LONG, "body > div.b", False),
-            (12, LONG, "body > div.b", True),
-            (13, "", "body > div.a.left", True),
-        ],
+        result.select("page_id", "text", "by_consensus"),
+        [(9, LONG, True), (10, "Brief.", True), (11, LONG, False), (12, LONG, False), (13, "", True)],
     )
 
 
