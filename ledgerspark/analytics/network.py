@@ -22,12 +22,7 @@ from ledgerspark.operators.skew import (
     skew_join,
 )
 from ledgerspark.session import shuffle_tasks
-from ledgerspark.sources.scratch import (
-    checkpoint,
-    checkpoint_counted,
-    checkpoint_measured,
-    spill_counted,
-)
+from ledgerspark.sources.scratch import checkpoint_counted, checkpoint_measured, spill_counted
 
 _NEVER = 2**31 - 1
 

@@ -230,7 +230,9 @@ def build_parser() -> ArgumentParser:
     option("--end", required=True, **day)
     option("--seed", **seed)
     option("--resume", **resume)
-    option("--allow-empty-seed", action="store_true", help="let no snapshot replace stored balances")
+    option(
+        "--allow-empty-seed", action="store_true", help="let no snapshot replace stored balances"
+    )
     option("--days-per-step", type=int, help="store the balances in parts of this many days")
 
     on_warehouse("close-day", _close_day)("--date", required=True, **day)

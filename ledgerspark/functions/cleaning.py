@@ -27,7 +27,9 @@ CODE_WIDTH = 3
 NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 WHOLE_NUMBER = r"\A[+-]?(?:\d++\.?0*+|\.0++)\z"
 
-_TIME_FIELDS = {"H": r"(2[0-3]|[01]?\d)", "mm": r"([0-5]\d)", "ss": r"([0-5]\d)", "S": r"(\d{1,6})\d*"}
+_TIME_FIELDS = {
+    "H": r"(2[0-3]|[01]?\d)", "mm": r"([0-5]\d)", "ss": r"([0-5]\d)", "S": r"(\d{1,6})\d*"
+}
 _DATE_FIELDS = {"yyyy": r"((?!0000)\d{4})", "yy": r"(\d\d)", "M": r"(\d\d?)", "d": r"(\d\d?)"}
 _CENTURY = "20"
 
@@ -59,12 +61,11 @@ def clean_texts(cells: Column, null_words: Sequence[str] = NULL_WORDS) -> Column
     return F.transform(stripped, lambda text: _unless_null_word(text, null_words))
 
 
-def _alternatives(formats: Sequence[str], fields: dict[str, str]) -> list[tuple[str, list[str]]]:
-    """Each format as a pattern, with the fields that the pattern's groups stand for."""
-    split = [re.split(f"({'|'.join(fields)})", each) for each in formats]
-    patterns = ("".join(fields.get(part) or re.escape(part) for part in parts) for parts in split)
-    names = ([part for part in parts if part in fields] for parts in split)
-    return list(zip(patterns, names, strict=True))
+def _format_pattern(layout: str, fields: dict[str, str]) -> tuple[str, list[str]]:
+    """A format as a pattern, with the fields that the pattern's groups stand for."""
+    parts = re.split(f"({'|'.join(fields)})", layout)
+    pattern = "".join(fields.get(part) or re.escape(part) for part in parts)
+    return pattern, [part for part in parts if part in fields]
 
 
 def _moment_pattern(dates: Sequence[str], times: Sequence[str]) -> tuple[str, dict[str, str]]:
@@ -74,12 +75,14 @@ def _moment_pattern(dates: Sequence[str], times: Sequence[str]) -> tuple[str, di
     replacement can name the year groups of all of them, and likewise for any other field.
     """
     as_dates, as_times, groups = [], [], []
-    for date_format, (pattern, fields) in zip(dates, _alternatives(dates, _DATE_FIELDS), strict=True):
+    for date_format in dates:
+        pattern, fields = _format_pattern(date_format, _DATE_FIELDS)
         if sorted(field[0] for field in fields) != sorted("yMd"):
             raise ValueError(f"{date_format} needs exactly one each of yyyy or yy, M and d")
         as_dates.append(f"({_CENTURY}){pattern}" if "yy" in fields else f"(){_CENTURY}{pattern}")
         groups += ["y", *(field[0] for field in fields)]
-    for time_format, (pattern, fields) in zip(times, _alternatives(times, _TIME_FIELDS), strict=True):
+    for time_format in times:
+        pattern, fields = _format_pattern(time_format, _TIME_FIELDS)
         if "H" not in fields or len(set(fields)) < len(fields):
             raise ValueError(f"{time_format} needs one H, and at most one each of mm, ss and S")
         as_times.append(pattern)
@@ -164,7 +167,10 @@ def cleaning_rule(column: str, sql_type: str) -> str:
 
 
 def parse_as(
-    text: Column, rule: str, dates: Sequence[str] = DATE_FORMATS, times: Sequence[str] = TIME_FORMATS
+    text: Column,
+    rule: str,
+    dates: Sequence[str] = DATE_FORMATS,
+    times: Sequence[str] = TIME_FORMATS,
 ) -> Column:
     """Apply a cleaning rule to text that has been through ``clean_text``."""
     if rule == "string":

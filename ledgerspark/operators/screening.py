@@ -46,7 +46,7 @@ def _header_fault(spec: TableSpec) -> Column:
 
 
 def merge_spellings(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed rows without their ``lost`` texts, but with how many ``spellings`` and cells those were.
+    """Typed rows without their ``lost`` texts, but with counts of ``spellings`` and lost cells.
 
     Only rows with a null can have become equal, so the others are not shuffled again.
     """
@@ -95,13 +95,17 @@ def screen(extracts: Extracts, spec: TableSpec) -> Screening:
     keep_repeats = extracts.dialect.keep_repeats
     rows = checkpoint(extracts.typed_rows(files.where("fault is null"), spec))
     rows = merge_spellings(rows, spec)
-    checked = files.drop("records").join(load_statistics(rows, spec, keep_repeats), "file_id", "left")
+    statistics = load_statistics(rows, spec, keep_repeats)
+    checked = files.drop("records").join(statistics, "file_id", "left")
     verdicts, counts = checkpoint_measured(
         checked.withColumn("fault", F.nvl("fault", "key_fault")).selectExpr(
             *FILE_COLUMNS,
             "header",
             "fault",
-            *[f"if(fault is null, nvl({name}, 0), null) as {name}" for name in ("row_count", *LOSSES)],
+            *[
+                f"if(fault is null, nvl({name}, 0), null) as {name}"
+                for name in ("row_count", *LOSSES)
+            ],
         ),
         rejected=F.count("fault"),
     )

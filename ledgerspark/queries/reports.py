@@ -94,7 +94,7 @@ def _filed_totals(warehouse: Warehouse, path: str) -> DataFrame:
 
 
 def file_form_101_when_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four attempts to file January: on half of its balances, on all, on stale ones, on new ones."""
+    """Four attempts to file January: on half its balances, on all, on stale and on new ones."""
     warehouse, ledger = Warehouse.temporary(spark), Ledger.from_folder(spark, data_dir)
     on_time = ledger.postings.where(f"nvl(entered_at < timestamp_ntz'{FEBRUARY.start}', true)")
     early = Marts(warehouse, ledger.with_tables({schemas.POSTINGS: on_time}))

@@ -86,7 +86,7 @@ def _copy_bytes(spark: SparkSession, source: str, stream) -> None:
 
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file to beside ``target`` and then rename it, so a failure leaves an older one whole."""
+    """Copy a file to beside ``target`` and rename it, so a failure leaves an older one whole."""
     system, destination = _resolve(spark, target)
     if system.isDirectory(destination):
         raise IsADirectoryError(f"{target} is a directory")

@@ -71,9 +71,9 @@ class Inbox:
     """A folder of extract files named ``<table><anything>.csv``, in any case and maybe compressed.
 
     Files count as received at their modification time, and then in the order of their names, unless
-    the folder has a manifest that says otherwise, as ``unpack_archive`` leaves it. Nothing is passed
-    over in silence: anything else that has a table's name in its own is rejected by that table's
-    load, and the rest is listed by ``ignored``.
+    the folder has a manifest that says otherwise, as ``unpack_archive`` leaves it. Nothing is
+    passed over in silence: anything else that has a table's name in its own is rejected by that
+    table's load, and the rest is listed by ``ignored``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = USUAL_DIALECT):

@@ -69,7 +69,9 @@ class _Version(NamedTuple):
     parts: dict[str, str | None]
 
     def folders(self, is_wanted: Callable[[str], bool]) -> list[str]:
-        return [f"{write}/{part}" for part, write in self.parts.items() if write and is_wanted(part)]
+        return [
+            f"{write}/{part}" for part, write in self.parts.items() if write and is_wanted(part)
+        ]
 
 
 def _version_file(number: int) -> str:
@@ -184,9 +186,13 @@ class Table(StoredTable):
         parts = dict(base.parts)
         if emptied is not None:
             replaced = emptied | set(map(_partition_of, written))
-            parts = {part: held for part, held in parts.items() if _partition_of(part) not in replaced}
+            parts = {
+                part: held for part, held in parts.items() if _partition_of(part) not in replaced
+            }
             parts |= {f"{next(iter(placement))}={value}": None for value in emptied}
-        self._publish(_Version(base.number + 1, base.buckets, parts | dict.fromkeys(written, write)))
+        self._publish(
+            _Version(base.number + 1, base.buckets, parts | dict.fromkeys(written, write))
+        )
         return observation.get["rows"]
 
     def _publish(self, version: _Version) -> None:

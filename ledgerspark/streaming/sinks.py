@@ -94,7 +94,9 @@ class LiveTable(StoredTable):
         if not self.spec.key:
             return rows
         others = dict(self.spec.aggregates)
-        folds = [F.expr(f"{others.get(name, 'sum')}({name}) as {name}") for name in self.spec.payload]
+        folds = [
+            F.expr(f"{others.get(name, 'sum')}({name}) as {name}") for name in self.spec.payload
+        ]
         return rows.groupBy(*self.spec.key).agg(*folds).selectExpr(*self.spec.casts)
 
     def _write(self, rows: DataFrame, batches: _Batches) -> None:

@@ -61,7 +61,9 @@ def test_the_times_that_databases_export_can_be_declared(spark):
 
 def test_a_number_has_one_spelling_and_keeps_every_digit(spark):
     tiny, huge = "0." + "0" * 60 + "1", "9" * 60
-    expected = {"+007.50": "7.5", "-.5": "-0.5", "100": "100", "10.": "10", "-00.00": "0", "x": None}
+    expected = {
+        "+007.50": "7.5", "-.5": "-0.5", "100": "100", "10.": "10", "-00.00": "0", "x": None
+    }
     expected |= {f"{tiny}00": tiny, f"{huge}.0": huge, ".010": "0.01"}
     assert applied(spark, expected, cleaning.number_text(F.col("cell"))) == expected
 

@@ -134,7 +134,9 @@ def test_deliveries_are_loaded_day_by_day(spark, data_dir, files):
                 new = {tuple(map(row.get, spec.key or spec.columns)) for row in sum(sound, [])}
                 table = table | new if spec.key else new
             status = "Success" if sound else "Error"
-            expected.append((day, spec.name, len(outcomes), outcomes.count(None), status, len(table)))
+            expected.append(
+                (day, spec.name, len(outcomes), outcomes.count(None), status, len(table))
+            )
     assert {row[4] for row in expected} == {"Success", "Error"}
     assert_same_rows(loads.load_daily_deliveries(spark, data_dir).drop("message"), expected)
 

@@ -109,7 +109,9 @@ def test_a_missing_file_is_an_error_although_the_table_has_rows(spark, warehouse
 
 
 def test_every_file_is_loaded_rejected_or_reported_as_ignored(spark, warehouse, tmp_path):
-    loaded = ["ft_posting_f_1.csv", "ft_posting_f_2.CSV", "FT_POSTING_F 3+%.csv", "ft_posting_f.csv.gz"]
+    loaded = [
+        "ft_posting_f_1.csv", "ft_posting_f_2.CSV", "FT_POSTING_F 3+%.csv", "ft_posting_f.csv.gz"
+    ]
     rejected = ["ft_posting_f.xlsx", "old_ft_posting_f.csv", "_ft_posting_f.csv"]
     folder = tmp_path / "inbox"
     (folder / "ft_posting_f_2018").mkdir(parents=True)
@@ -144,7 +146,9 @@ def test_files_take_effect_in_order_of_receipt_whenever_they_turn_up(spark, ware
 
 
 def test_the_log_shows_what_cleaning_cost(warehouse, deliver):
-    lines = ["9.1.18;3,50", "9.1.18;7,25", "09.01.2018; 7,25", "9.1.18;N/A", "31.2.18;1", "9.1.18;1"]
+    lines = [
+        "9.1.18;3,50", "9.1.18;7,25", "09.01.2018; 7,25", "9.1.18;N/A", "31.2.18;1", "9.1.18;1"
+    ]
     inbox = deliver(ft_posting_f="\n".join(["oper_date;credit_amount", *lines]))
     load.load_extracts(warehouse, inbox, [POSTINGS])
     assert warehouse.table(POSTINGS).read().count() == 3

@@ -26,7 +26,9 @@ def test_the_largest_amounts_keep_all_ten_decimals(spark):
     rows = [(2 * 10**27, "0.1234567894"), ("-0.0000000001", "-" + "9" * 28), (0, 0), (None, 1)]
     typed = frame(spark, {"a": ROUBLES, "b": ROUBLES}, rows)
     differences = [Decimal("1" + "9" * 27 + ".8765432106"), Decimal("9" * 27 + "8." + "9" * 10)]
-    assert rows_of(typed.selectExpr(money.any_size("a", "-", "b"))) == [*zip([*differences, 0, None])]
+    assert rows_of(typed.selectExpr(money.any_size("a", "-", "b"))) == [
+        *zip([*differences, 0, None])
+    ]
 
 
 def test_no_digit_is_lost(spark):

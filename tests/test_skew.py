@@ -45,7 +45,9 @@ def test_a_salted_join_spreads_even_identical_rows(spark, as_if_large, facts):
 
 
 @pytest.mark.parametrize(
-    ("rows", "extra_bytes", "is_broadcast"), [(5000, 0, True), (50_000, 0, False), (5000, 400, False)]
+    ("rows", "extra_bytes", "is_broadcast"), [
+        (5000, 0, True), (50_000, 0, False), (5000, 400, False)
+    ]
 )
 def test_only_a_table_within_the_byte_limit_is_broadcast(
     spark, facts, capsys, rows, extra_bytes, is_broadcast
