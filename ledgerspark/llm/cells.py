@@ -47,7 +47,8 @@ def from_cells(
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     is_compressed, cells = column.flatten()
-    parts, decompress = cells.to_numpy(zero_copy_only=False), zstandard.ZstdDecompressor().decompress
+    decompress = zstandard.ZstdDecompressor().decompress
+    parts = cells.to_numpy(zero_copy_only=False)
     sizes = pc.binary_length(cells).to_numpy().copy()
     for row in np.flatnonzero(is_compressed.to_numpy(zero_copy_only=False)):
         parts[row] = np.frombuffer(decompress(parts[row]), np.uint8).reshape(planes, -1).T.ravel()

@@ -62,7 +62,8 @@ class Findings:
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join keyed rows to the findings, by hash so that no text is sorted.
 
-        Both sides come straight from a shuffle, so Spark splits the partition of a much repeated row.
+        Both sides come straight from a shuffle, so Spark splits the partition of a much repeated
+        row.
         """
         strategy = "broadcast" if self.is_small else "shuffle_hash"
         return rows.join(self.table.hint(strategy), list(KEY), how)

@@ -84,7 +84,8 @@ def _article_blocks(page: Outline, best: Container) -> list[Block]:
     links = defaultdict(float)
     for block in blocks:
         links[block.container] += block.link_chars - _MENU_LINK_SHARE * len(block.text)
-    menus = {box for box, excess in links.items() if excess > 0 and box.kind.tag == "div"} - {*parts}
+    menus = {box for box, excess in links.items() if excess > 0 and box.kind.tag == "div"}
+    menus.difference_update(parts)
     above = page.blocks[max(parts[0].first - 1, 0) : parts[0].first]
     headline = [block for block in above if block.tag == "h1" and block.container is best.parent]
     return [
@@ -126,8 +127,8 @@ def winning_paths(pages: DataFrame, min_share: float) -> tuple[DataFrame, int]:
 
     A path wins with the votes of several pages, ``min_share`` of the host's and half of those that
     have it. Specific paths come before general ones, which serve where names differ from page to
-    page. Then the most approved comes first, so that the wrapper which wins in one template does not
-    override the article of another.
+    page. Then the most approved comes first, so that the wrapper which wins in one template does
+    not override the article of another.
     """
     ddl = "host bigint, paths array<bigint>, votes array<bigint>"
     with temporary(pages.sparkSession) as work:

@@ -1,11 +1,11 @@
 """An exact Jaccard self-join of documents as a join in a metric space.
 
-Regions are divided around pivots, recursively, as ``voronoi`` describes: by Spark while they are too
-large for a task, and within a task from then on.
+Regions are divided around pivots, recursively, as ``voronoi`` describes: by Spark while they are
+too large for a task, and within a task from then on.
 
 Pivots alone cannot begin that division, because unrelated texts are all at distance 1 from each
-other and no triangle then rules anything out. So the first regions are the islands that the prefixes
-of ``shingles`` leave, between which there provably is no link.
+other and no triangle then rules anything out. So the first regions are the islands that the
+prefixes of ``shingles`` leave, between which there provably is no link.
 """
 
 from collections.abc import Iterator
@@ -41,7 +41,8 @@ _PROGRESS = 0.5
 _FEW_PIECES = 2
 _LINKS_PER_TASK = 1_000_000
 
-# Members with the same ``group`` are known to be connected. ``pairs`` are those of the parent region.
+# Members with the same ``group`` are known to be connected. ``pairs`` are those of the parent
+# region.
 _MEMBER = ("region", "home", "group", "pairs", "node", "size", "prefix", "shingles")
 _PLACES = "region bigint, node bigint, cell int, windows array<int>, partners array<bigint>"
 
@@ -210,10 +211,14 @@ class _Join:
         homes = members.where("home").selectExpr(
             "*", "xxhash64(region, pmod(hash(node), pieces)) as piece"
         )
-        sought, count = self.work.save_counted(homes.selectExpr("region", "piece", prefix).distinct())
+        sought, count = self.work.save_counted(
+            homes.selectExpr("region", "piece", prefix).distinct()
+        )
         offered = members.selectExpr("region", "node", prefix)
         invited = skew_join(offered, sought, ["region", "shingle"], count, "inner")
-        guests = self.work.save(invited.drop("shingle").distinct().join(members, ["region", "node"]))
+        guests = self.work.save(
+            invited.drop("shingle").distinct().join(members, ["region", "node"])
+        )
         sittings, count = self.work.save_counted(
             guests.groupBy("piece").agg(F.expr(f"int(ceil(2 * sum({self.load}))) as sittings"))
         )
@@ -268,9 +273,9 @@ def similarity_classes(
     """Link all documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
     A-Z are lower-cased and ASCII white space separates words. A text with fewer words than a
-    shingle is one shingle. Returns for each row its ``doc_id``, ``n_shingles``, the smallest id that
-    links reach as ``component_id``, the ``component_size`` in rows, and whether it ``is_first``,
-    which exactly one row of each component is.
+    shingle is one shingle. Returns for each row its ``doc_id``, ``n_shingles``, the smallest id
+    that links reach as ``component_id``, the ``component_size`` in rows, and whether it
+    ``is_first``, which exactly one row of each component is.
 
     A null or blank text has no shingles and links with nothing, and a text of any length is read
     whole. A similarity of exactly the threshold links. Each row is a member by itself, so repeated
@@ -294,7 +299,9 @@ def drop_near_duplicates(
     rows, work = keyed(docs, id_col, text_col), lasting(docs.sparkSession)
     classes = _classes(rows, shingle_words, threshold)
     surplus = Findings.save(work, classes.where("not is_first").select(*KEY).distinct())
-    repeated = Findings.save(work, surplus.attach_to(classes.where("is_first").select(*KEY), "semi"))
+    repeated = Findings.save(
+        work, surplus.attach_to(classes.where("is_first").select(*KEY), "semi")
+    )
     kept = surplus.attach_to(rows, "anti").select(ROW)
     if repeated.rows:
         one_of_each = repeated.attach_to(rows, "semi").groupBy(*KEY).agg(F.first(ROW).alias(ROW))

@@ -74,8 +74,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occurred before."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_lines_removed", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).select("doc_id", "n_lines", "n_lines_removed", "text")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of texts that are linked by sharing 85% of their four-word shingles."""
+    """Every document's class of texts, linked by sharing 85% of their four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     return similarity_classes(docs, shingle_words=4, threshold=0.85).drop("is_first")
 

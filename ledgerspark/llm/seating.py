@@ -1,9 +1,10 @@
 """The Gibbs step of a Pitman-Yor Chinese restaurant: reseating all customers of a dish at once.
 
-Predictions depend on a seating only through the number of tables of each dish. Given the rest of the
-model, ``c`` customers sit at ``t`` tables with probability proportional to ``S(c, t) * weight**t``.
-``S`` is the generalised Stirling number, which sums over all such seatings, and ``weight`` is the
-pull of a new table: what the restaurant leaves to its parent, times the parent's chance of the dish.
+Predictions depend on a seating only through the number of tables of each dish. Given the rest of
+the model, ``c`` customers sit at ``t`` tables with probability proportional to ``S(c, t) *
+weight**t``. ``S`` is the generalised Stirling number, which sums over all such seatings, and
+``weight`` is the pull of a new table: what the restaurant leaves to its parent, times the parent's
+chance of the dish.
 """
 
 from functools import cache
@@ -66,8 +67,8 @@ def further_tables(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean and variance of the number of tables beyond the first, for many customers.
 
-    Tables are taken as a Poisson process whose sizes are tilted by ``1 - slack`` until they hold the
-    customers on average. Both moments are then corrected for that total being fixed.
+    Tables are taken as a Poisson process whose sizes are tilted by ``1 - slack`` until they hold
+    the customers on average. Both moments are then corrected for that total being fixed.
     """
     low, high = np.full(len(customers), _LEAST_LOG_SLACK), np.zeros(len(customers))
     for _ in range(_BISECTIONS):

@@ -2,7 +2,8 @@
 
 If two sets are similar, they share one of their first few shingles in that order, their prefix
 (Chaudhuri et al. 2006). A document whose prefix occurs nowhere else is similar to nothing, and
-documents that no chain of shared prefix shingles connects need never be measured against each other.
+documents that no chain of shared prefix shingles connects need never be measured against each
+other.
 """
 
 from collections.abc import Iterator
@@ -83,7 +84,9 @@ def _add_counts(rows: pa.Table) -> Iterator[Columns]:
     totals = np.minimum(row_sums(counts[order], runs), _MOST_FREQUENT)
     frequencies = np.empty(len(keys), np.int32)
     frequencies[order] = np.repeat(totals.astype(np.int32), np.diff(runs))
-    yield {"block": rows["block"], "shard": rows["shard"], "numbers": to_cells(frequencies, offsets)}
+    yield {
+        "block": rows["block"], "shard": rows["shard"], "numbers": to_cells(frequencies, offsets)
+    }
 
 
 def _prefix_length(sizes: np.ndarray, share: Fraction) -> np.ndarray:
@@ -127,7 +130,9 @@ def shingle_sets(work: Workspace, rows: DataFrame, size: int, threshold: Fractio
         blocks = scratch.save(in_blocks(rows, layout))
         counting = partial(_count, size, layout.shards)
         counts = map_partitions(blocks, counting, _COUNTS)
-        replies = scratch.save(map_groups(counts, "shard", layout.shards, _add_counts, _FREQUENCIES))
+        replies = scratch.save(
+            map_groups(counts, "shard", layout.shards, _add_counts, _FREQUENCIES)
+        )
         ordering = partial(_order_sets, size, threshold)
         sets = map_cogroups(blocks, replies, "block", layout.blocks, ordering, _SETS)
         return work.save(sets.withColumn("node", F.monotonically_increasing_id()))

@@ -85,7 +85,8 @@ NEAREST_VECTORS_SQL = """
 
 NEAR_DUPLICATE_CLASSES_SQL = rf"""
     with recursive docs as (
-        select doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') as words from documents
+        select doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') as words
+        from documents
     ),
     shingles as (
         select distinct doc_id, unnest(

@@ -2,7 +2,8 @@
 
 Only the suffixes that begin at a minimiser are kept, about one in twenty. Two occurrences of a long
 enough passage select the same minimiser within it, so their suffixes sort next to each other. From
-there a match is extended to the left and to the right, as far as the windows that selected it reach.
+there a match is extended to the left and to the right, as far as the windows that selected it
+reach.
 
 The array is never in one place. Its suffixes are grouped by their first words, the seed, and each
 group is sorted by itself.
@@ -208,7 +209,9 @@ def _repeated_spans(texts: DataFrame, search: _Search) -> Findings:
         shards = task_count(spark, split_windows, *_PASSAGES_PER_SHARD)
         suffixes = map_slices(anchors.attach_to(texts, "inner"), distinct_suffixes, _SUFFIXES)
         by_part = suffixes.repartition("part").sortWithinPartitions("part")
-        both = work.save(map_partitions(by_part, partial(match, shards), f"{_MATCHES}, {_UNSETTLED}"))
+        both = work.save(
+            map_partitions(by_part, partial(match, shards), f"{_MATCHES}, {_UNSETTLED}")
+        )
         spans = both.where("shard is null").select(*_PLACE, "end")
         if split_windows:
             unsettled = both.where("shard is not null").drop(*spans.columns)

@@ -70,7 +70,9 @@ class _Scorer:
             yield some, ids, scores
 
 
-def _histograms(score: _Scorer, bins: int, queries: pa.Table, vectors: pa.Table) -> Iterator[Columns]:
+def _histograms(
+    score: _Scorer, bins: int, queries: pa.Table, vectors: pa.Table
+) -> Iterator[Columns]:
     """Count the scores from ``low`` to ``high`` into bins ``step`` wide.
 
     A bin with the ``wanted`` number of scores above it in this tile alone is of no interest.
@@ -183,7 +185,9 @@ def top_k_search(
         )
 
         def in_tiles(state: DataFrame, visit, ddl: str) -> DataFrame:
-            spread = state.selectExpr("*", f"explode(sequence({row}, {row} + {across - 1})) as tile")
+            spread = state.selectExpr(
+                "*", f"explode(sequence({row}, {row} + {across - 1})) as tile"
+            )
             return map_cogroups(spread, tiled, "tile", tiles, visit, ddl)
 
         bound = int(square * 1.001) + 1

@@ -115,7 +115,8 @@ class Subwords:
         for size in range(1, self.longest + 1):
             grams = (grams[:-1] + chars[size - 1 :]) * GOLDEN_GAMMA
             if size in counts:
-                subwords[ranges(filled, counts[size])] = grams[ranges(starts, counts[size])] >> shift
+                within_words = grams[ranges(starts, counts[size])]
+                subwords[ranges(filled, counts[size])] = within_words >> shift
                 filled = filled + counts[size]
         return subwords, offsets
 
@@ -220,7 +221,9 @@ def train(
             errors.sum() * _LEAD,
         )
         warm_up = np.sqrt(1 - _SQUARE_MOMENTUM**step) / (1 - _MOMENTUM**step)
-        for layer, slope, rate, (mean, square) in zip(layers, gradients, rates, moments, strict=True):
+        for layer, slope, rate, (mean, square) in zip(
+            layers, gradients, rates, moments, strict=True
+        ):
             mean += (1 - _MOMENTUM) * (slope - mean)
             square += (1 - _SQUARE_MOMENTUM) * (slope**2 - square)
             layer -= rate * warm_up * mean / (np.sqrt(square) + 1e-12)
@@ -263,10 +266,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    Of each label, a sample of at most ``sample_documents`` whole texts and ``sample_bytes`` bytes is
-    collected. Null ids and other labels teach nothing, an id with both labels counts as toxic, and
-    a repeated row counts once. With one label only, the model gives that label to every text; with
-    none, it scores every text 0.5.
+    Of each label, a sample of at most ``sample_documents`` whole texts and ``sample_bytes`` bytes
+    is collected. Null ids and other labels teach nothing, an id with both labels counts as toxic,
+    and a repeated row counts once. With one label only, the model gives that label to every text;
+    with none, it scores every text 0.5.
     """
     sample = training_sample(keyed(docs, id_col, text_col), labels, sample_documents, sample_bytes)
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), subwords, training)

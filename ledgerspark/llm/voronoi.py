@@ -1,9 +1,9 @@
 """The similarity join within one region of documents, under the Jaccard distance.
 
 A region has ``home`` members, whose links it must find, and guests, which are there only as their
-possible partners. Pivots divide it into Voronoi cells. A member is at home in the cell of its nearest
-pivot, and a guest in every cell whose pivot is at most twice the radius further away: by the triangle
-inequality, no other cell can be the home of a partner. The cells are regions again.
+possible partners. Pivots divide it into Voronoi cells. A member is at home in the cell of its
+nearest pivot, and a guest in every cell whose pivot is at most twice the radius further away: by
+the triangle inequality, no other cell can be the home of a partner. The cells are regions again.
 
 Only connectivity is sought. Two members that are known to be connected are never compared, which is
 what keeps a large group of near copies from costing the square of its size.
@@ -91,4 +91,6 @@ def _divide(
     home = outside if outside.sum() < home.sum() - len(pivots) else home
     cells, windows = cells_and_windows(distances, threshold)
     windows[:, pivots] = False
-    return [(members[inside], (home & (cells == cell))[inside]) for cell, inside in enumerate(windows)]
+    return [
+        (members[inside], (home & (cells == cell))[inside]) for cell, inside in enumerate(windows)
+    ]

@@ -60,7 +60,9 @@ def test_exactly_the_wrong_guesses_fail_and_are_merged(seed):
 
     table = Merges(np.array(merges), len(spelling))
     placed = table.speculate(symbols, offsets, np.ones(len(words), bool))
-    guesses = [[token for token in guess if token >= 0] for guess in np.split(placed, offsets[1:-1])]
+    guesses = [
+        [token for token in guess if token >= 0] for guess in np.split(placed, offsets[1:-1])
+    ]
     wrong = [n for n, guess in enumerate(guesses) if guess != expected[n]]
     assert wrong and table.failing_words(placed, offsets).tolist() == wrong
     tokens, token_offsets = table.encode(symbols, offsets)

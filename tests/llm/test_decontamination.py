@@ -40,18 +40,26 @@ def test_case_and_punctuation_do_not_hide_ten_words(spark):
     docs, tests = documents(spark, rows), benchmark(spark, items)
     assert_same(
         find_contamination(docs, tests),
-        [(1, 13, 12, [{"start": 1, "end": 13}], ["10", "9"]), (2, 11, 0, [], []), (3, 0, 0, [], [])],
+        [
+            (1, 13, 12, [{"start": 1, "end": 13}], ["10", "9"]),
+            (2, 11, 0, [], []),
+            (3, 0, 0, [], []),
+        ],
     )
     assert_same_rows(drop_contaminated(docs, tests), docs.where("doc_id > 1"))
 
 
 @pytest.mark.parametrize(("gram", "vocabulary", "cells"), [(5, 2, 1), (2, 300, 1 << 10)])
-def test_excerpts_short_items_and_odd_rows(spark, as_if_large, monkeypatch, gram, vocabulary, cells):
+def test_excerpts_short_items_and_odd_rows(
+    spark, as_if_large, monkeypatch, gram, vocabulary, cells
+):
     monkeypatch.setattr(decontamination, "_MOST_FILTER_CELLS", cells)
     rng = Random(gram)
     texts = [prose(rng, length, vocabulary) for length in (7, 9, 10, 11, 25, 40, 40)]
     items = [(n, " ".join(words)) for n, words in enumerate(texts)]
-    items += [(20, None), (21, ""), (None, "row without"), (22, "ONE"), (100, items[4][1]), items[0]]
+    items += [
+        (20, None), (21, ""), (None, "row without"), (22, "ONE"), (100, items[4][1]), items[0]
+    ]
     rows = [(8000, " ".join(prose(rng, 40_000, vocabulary) + texts[5])), *ODD_ROWS]
     for number in range(200):
         excerpt = rng.choice(texts)[rng.randrange(4) :][: rng.randrange(5, 30)]

@@ -33,8 +33,14 @@ def pages(spark, rows):
         (f"<article><h1>H</h1><div class=entry-content><p>{LONG}</div></article>", f"H\n{LONG}"),
         (f"<div><a href=/>{LONG}</a></div><div>short text</div>", "short text"),
         (f"<form><div id=menu>m</div><div class=content>{LONG}</div></form>", LONG),
-        (f'<div class="has-sidebar"><div>{LONG}</div><div class=sideBar2 role=banner>s</div>', LONG),
-        ("<div class=part>one</div><aside>x</aside><div class=part>the rest</div>", "one\nthe rest"),
+        (
+            f'<div class="has-sidebar"><div>{LONG}</div><div class=sideBar2 role=banner>s</div>',
+            LONG,
+        ),
+        (
+            "<div class=part>one</div><aside>x</aside><div class=part>the rest</div>",
+            "one\nthe rest",
+        ),
         (f"<div class=col-8>{LONG}</div><div class=col-4>at the side</div>", LONG),
         (f"<main><div class=x>{LONG}</div><div class=y>{LONG[:150]}</div></main>", LONG),
         (f'<h1>H</h1><div class="post comments-open">{LONG}<div><a>more</a></div>', f"H\n{LONG}"),
@@ -69,7 +75,13 @@ def test_the_host_corrects_a_page_whose_article_is_the_shorter_text(spark, as_if
     result = extract_main_text(pages(spark, rows)).where("page_id > 8")
     assert_same_rows(
         result.select("page_id", "text", "by_consensus"),
-        [(9, LONG, True), (10, "Brief.", True), (11, LONG, False), (12, LONG, False), (13, "", True)],
+        [
+            (9, LONG, True),
+            (10, "Brief.", True),
+            (11, LONG, False),
+            (12, LONG, False),
+            (13, "", True),
+        ],
     )
 
 
@@ -77,7 +89,9 @@ def test_odd_rows(spark):
     url, long_page = "http://a.example/", "<article>" + "<p>😀 b" * 50_000
     rows = [(1, url, None), (2, url, ""), (None, "no url", "<p>x"), (3, url, long_page)]
     assert_same_rows(
-        extract_main_text(pages(spark, rows + rows[2:3])).select("page_id", "url", "text", "n_chars"),
+        extract_main_text(pages(spark, rows + rows[2:3])).select(
+            "page_id", "url", "text", "n_chars"
+        ),
         [(1, url, "", 0), (2, url, "", 0), (3, url, "\n".join(["😀 b"] * 50_000), 199_999)]
         + [(None, "no url", "x", 1)] * 2,
     )

@@ -38,7 +38,9 @@ def plain_spans(text):
     ]
 
 
-PIECES = [*"a_@.+- (é0", "1", "255", "256", "0001", "a@b.c", "1.2.3", "4111 1111 1111 1111", "order "]
+PIECES = [
+    *"a_@.+- (é0", "1", "255", "256", "0001", "a@b.c", "1.2.3", "4111 1111 1111 1111", "order "
+]
 
 
 @settings(max_examples=2000, deadline=None)

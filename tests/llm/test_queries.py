@@ -68,7 +68,9 @@ def test_held_out_toxicity_is_predicted(spark, folder):
 
 
 def test_deduplicated_passages(spark, folder):
-    expected = test_suffix_dedup.brute_force(sorted(given(folder, "documents", "doc_id", "text")), 50)
+    expected = test_suffix_dedup.brute_force(
+        sorted(given(folder, "documents", "doc_id", "text")), 50
+    )
     assert_same_rows(
         queries.deduplicated_passages(spark, folder),
         [
@@ -79,12 +81,16 @@ def test_deduplicated_passages(spark, folder):
 
 
 def test_bpe_round_trip(spark, folder):
-    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
+    library = Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE)
+    )
     expected = []
     for doc_id, text in given(folder, "documents", "doc_id", "text"):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), digest(struct.pack(f"<{len(ids)}I", *ids)), digest(decoded)))
+        expected.append(
+            (doc_id, len(ids), digest(struct.pack(f"<{len(ids)}I", *ids)), digest(decoded))
+        )
     assert_same_rows(queries.bpe_round_trip(spark, folder), expected)
 
 

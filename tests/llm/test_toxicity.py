@@ -32,7 +32,9 @@ def model(spark):
     rng = Random(2)
     rows = [(n, text_with(rng, INSULTS if n % 5 == 0 else [])) for n in range(300)]
     labels = [(n, int(n % 5 == 0)) for n in range(300)]
-    labels += [(None, 1), (9001, 0), (9002, 0), (9004, None), (9005, 7), (9007, 0), (5, 0), (999, 1)]
+    labels += [
+        (None, 1), (9001, 0), (9002, 0), (9004, None), (9005, 7), (9007, 0), (5, 0), (999, 1)
+    ]
     return fit_toxicity(documents(spark, rows + ODD_ROWS), frame(spark, LABELS, labels))
 
 
@@ -64,13 +66,17 @@ def test_a_word_has_itself_and_its_character_n_grams():
 def test_odd_rows_are_scored_and_kept(spark, model):
     late_insults = (1, "w1 w2 " * 50_000 + "blockhead " * 8000)
     docs = documents(spark, [*ODD_ROWS, late_insults])
-    verdicts = score_toxicity(docs, model).selectExpr("doc_id", "score >= 0.5", "score between 0 and 1")
+    verdicts = score_toxicity(docs, model).selectExpr(
+        "doc_id", "score >= 0.5", "score between 0 and 1"
+    )
     assert_same_rows(verdicts, [(1, True, True), *[(row[0], False, True) for row in ODD_ROWS]])
     assert_same_rows(drop_toxic(docs, model), documents(spark, ODD_ROWS))
 
 
 def test_the_sample_is_bounded_for_each_label(spark):
-    rows = keyed(documents(spark, [(n, "x" * (10 + 90 * (n % 2))) for n in range(60)]), "doc_id", "text")
+    rows = keyed(
+        documents(spark, [(n, "x" * (10 + 90 * (n % 2))) for n in range(60)]), "doc_id", "text"
+    )
     sample = training_sample(rows, frame(spark, LABELS, [(n, n % 2) for n in range(60)]), 20, 500)
     assert sorted(sample["toxic"].to_pylist()) == [0] * 20 + [1] * 5
 
