@@ -8,6 +8,7 @@ that bin is divided again until it holds a single value. A last pass keeps what
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,10 @@ TILE_COMPONENTS = 4 << 20
 _LEAST_TILE_ROWS = 2_000
 _SCORES_AT_ONCE = 1 << 20
 
-# No score exceeds the largest squared length. Below the first bound, doubles compute all of them
+# No score exceeds the product of the two lengths. Below the first bound, doubles compute all scores
 # exactly; below the second, their differences fit 64-bit integers.
 _EXACT_IN_DOUBLES = 2.0**52
-_EXACT_IN_INTEGERS = 2.0**60
+_EXACT_IN_INTEGERS = 4.5e18
 
 _OWN_SCORE = np.iinfo(np.int64).min
 
@@ -170,10 +171,11 @@ def top_k_search(
         queries, asked = _save_numbered(
             work, _usable(queries, id_col, vector_col).distinct(), "query"
         )
-        square, width = (max(stored[name], asked[name], 1) for name in ("square", "width"))
-        if square >= _EXACT_IN_INTEGERS:
+        width = max(stored["width"], asked["width"], 1)
+        bound = int(1.001 * sqrt(stored["square"] * asked["square"])) + 1
+        if bound >= _EXACT_IN_INTEGERS:
             raise OverflowError("the inner products might not fit 64 bits; quantise more coarsely")
-        score = _Scorer(width, np.float64 if square < _EXACT_IN_DOUBLES else np.int64)
+        score = _Scorer(width, np.float64 if bound < _EXACT_IN_DOUBLES else np.int64)
 
         tile_rows = max(TILE_COMPONENTS // width, 1)
         down = max(-(-asked["rows"] // tile_rows), 1)
@@ -190,7 +192,6 @@ def top_k_search(
             )
             return map_cogroups(spread, tiled, "tile", tiles, visit, ddl)
 
-        bound = int(square * 1.001) + 1
         state = queries.selectExpr("*", f"-{bound}L as low", f"{bound}L as high", f"{k}L as wanted")
         values = 2 * bound + 1
         while values > 1:

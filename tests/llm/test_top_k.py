@@ -53,6 +53,8 @@ def test_scores_that_might_overflow_are_refused(spark):
     huge = vectors(spark, [(1, [2**40]), (2, [2**40])])
     with pytest.raises(OverflowError):
         top_k_search(huge, huge, 1)
+    large = top_k_search(vectors(spark, [(3, [2**21 + 1])]), huge, 1, bins=1 << 16)
+    assert_same_rows(large, [(3, 1, 1, 2**61 + 2**40)])
 
 
 def test_an_empty_table(spark):
