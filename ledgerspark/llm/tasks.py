@@ -3,6 +3,7 @@
 import io
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 import ledgerspark
 from ledgerspark.sources import files
-from ledgerspark.sources.scratch import scratch_path
+from ledgerspark.sources.scratch import scratch_root
 
 type Columns = dict[str, object]
 
@@ -39,9 +40,9 @@ def ship_library(spark: SparkSession) -> None:
         with ZipFile(archive, "w") as sources:
             for source in package.rglob("*.py"):
                 sources.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        folder = scratch_path(spark, "library")
-        files.write_new_file(spark, folder, "ledgerspark.zip", archive.getvalue())
-        context.addPyFile(files.qualified(spark, f"{folder}/ledgerspark.zip"))
+        folder, name = scratch_root(spark), f"ledgerspark-{uuid4().hex}.zip"
+        files.write_new_file(spark, folder, name, archive.getvalue())
+        context.addPyFile(files.qualified(spark, f"{folder}/{name}"))
     _supplied.add(context)
 
 
