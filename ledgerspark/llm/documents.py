@@ -24,6 +24,11 @@ SPAN_BYTES = 32
 
 _LAST_ID = 2**63 - 1
 
+# The size of Spark's bitmaps, and how many of them make 16 MB. With too few bits for each document
+# that has findings, they would rule out next to nothing.
+_BITMAP_BITS, _MOST_BITMAPS = 32_768, 4_096
+_BITS_PER_DOCUMENT, _LEAST_BITS_PER_DOCUMENT = 64, 2
+
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the two columns, as ``doc_id`` and ``text``."""
@@ -60,13 +65,36 @@ class Findings:
         return cls(saved, rows, fits_broadcast(saved, rows, int(measured["extra"])))
 
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join keyed rows to the findings, by hash so that no text is sorted.
+        """Join keyed rows to the findings, moving as little text as possible.
 
-        Both sides come straight from a shuffle, so Spark splits the partition of a much repeated
-        row.
+        If the findings are too large to broadcast, a bitmap of bounded size first tells which rows
+        may have any, and only those are shuffled. They are joined by hash, so that no text is
+        sorted, and Spark splits the partition of a much repeated row.
         """
-        strategy = "broadcast" if self.is_small else "shuffle_hash"
-        return rows.join(self.table.hint(strategy), list(KEY), how)
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(KEY), how)
+        table = self.table.hint("shuffle_hash")
+        if self.rows * _LEAST_BITS_PER_DOCUMENT > _MOST_BITMAPS * _BITMAP_BITS:
+            return rows.join(table, list(KEY), how)
+        marked = self._mark_suspects(rows)
+        joined = marked.where("is_suspect").select(*rows.columns).join(table, list(KEY), how)
+        if how in ("inner", "semi"):
+            return joined
+        others = marked.where("not is_suspect").select(*rows.columns)
+        return joined.unionByName(others, allowMissingColumns=True)
+
+    def _mark_suspects(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_suspect``, which is true for all rows with findings and for a few others."""
+        count = min(self.rows * _BITS_PER_DOCUMENT // _BITMAP_BITS + 1, _MOST_BITMAPS)
+        place = F.pmod(F.xxhash64(*KEY), F.lit(count * _BITMAP_BITS))
+        number, bit = (place % count).alias("bitmap_no"), (place / count).cast("int")
+        bitmaps = self.table.groupBy(number).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+        byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3) + 1, 1)), 16, 10)
+        return (
+            rows.select("*", number)
+            .join(F.broadcast(bitmaps), "bitmap_no", "left")
+            .withColumn("is_suspect", F.getbit(byte.cast("int"), bit % 8).eqNullSafe(1))
+        )
 
 
 def original_columns(rows: DataFrame, changes: dict[str, Column]) -> DataFrame:
