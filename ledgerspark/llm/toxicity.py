@@ -27,7 +27,7 @@ from ledgerspark.llm.arrays import (
     run_offsets,
 )
 from ledgerspark.llm.documents import KEY, KEY_DDL, id_and_text, keyed
-from ledgerspark.llm.tasks import ship_library, slices
+from ledgerspark.llm.tasks import SLICE_BYTES, ship_library, slices
 from ledgerspark.llm.workspace import temporary
 
 # The bounds of the training sample, for each of the two labels.
@@ -36,7 +36,8 @@ SAMPLE_BYTES = 8 << 20
 
 THRESHOLD = 0.5
 
-_SLICE_BYTES = 4 << 20
+# Each distinct word of a slice is cut into subwords once, so larger slices score faster.
+_SCORING_BYTES = 4 << 20
 # Takes two logits to the lead of the second, the toxic one.
 _LEAD = np.array([-1.0, 1.0])
 # How fast Adam forgets the gradient and its square.
@@ -71,10 +72,14 @@ class Bags:
         return np.bincount(self.subwords, np.repeat(of_words, np.diff(self.word_offsets)), size)
 
     def only(self, wanted: np.ndarray) -> "Bags":
-        """Without the subwords whose value is always zero, and the others numbered from 0."""
+        """With only the wanted subwords, numbered from 0, and the words that have any."""
         kept = wanted[self.subwords]
-        subwords = (np.cumsum(wanted) - 1)[self.subwords[kept]]
-        return replace(self, subwords=subwords, word_offsets=offsets_of(kept)[self.word_offsets])
+        subwords = np.searchsorted(np.flatnonzero(wanted), self.subwords[kept])
+        lengths = row_sums(kept, self.word_offsets)
+        telling = lengths[self.words] > 0
+        text_offsets = offsets_of(telling)[self.text_offsets]
+        words, weights = self.words[telling], self.weights[telling]
+        return Bags(words, weights, text_offsets, subwords, offsets_of(lengths))
 
 
 @dataclass(frozen=True)
@@ -168,7 +173,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                parts = slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
+                parts = slices([pa.record_batch({"text": texts})], "text", _SCORING_BYTES)
                 scores = [shared.value.probabilities(part["text"]) for part in parts]
                 yield pa.array(np.concatenate(scores))
 
@@ -180,14 +185,18 @@ def _softmax(lead: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -lead.astype(np.float64)))
 
 
-def _paces(bags: Bags, labels: np.ndarray, buckets: int) -> np.ndarray:
+def _paces(parts: list[pa.RecordBatch], subwords: Subwords) -> np.ndarray:
     """How fast each embedding learns, from 0 to 1, by how one-sided its subword is.
 
     Toxicity rests on a few words in a hundred. With one rate for all, the model would rather learn
     the training texts by their harmless ones.
     """
-    presence = replace(bags, weights=np.ones(len(bags.words), np.float32))
-    toxic, clean = presence.spread(labels, buckets), presence.spread(1 - labels, buckets)
+    clean, toxic = np.zeros((2, 1 << subwords.bits), np.float32)
+    for part in parts:
+        bags, labels = subwords.bags(part["text"]), part["toxic"].to_numpy()
+        presence = replace(bags, weights=np.ones(len(bags.words), np.float32))
+        toxic += presence.spread(labels, len(toxic))
+        clean += presence.spread(1 - labels, len(clean))
     if not (toxic.any() and clean.any()):
         return np.zeros(buckets)
     neutral = _NEUTRAL_OCCURRENCES / (toxic.sum() + clean.sum())
@@ -196,15 +205,15 @@ def _paces(bags: Bags, labels: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def train(
-    texts: pa.Array,
-    labels: np.ndarray,
-    subwords: Subwords = USUAL_SUBWORDS,
-    training: Training = USUAL_TRAINING,
+    sample: pa.Table, subwords: Subwords = USUAL_SUBWORDS, training: Training = USUAL_TRAINING
 ) -> ToxicityModel:
-    """Minimise the cross-entropy over embeddings, weights and bias together."""
-    bags = subwords.bags(texts)
-    paces = _paces(bags, labels, 1 << subwords.bits)
-    known, bags = np.flatnonzero(paces >= _LEAST_PACE), bags.only(paces >= _LEAST_PACE)
+    """Fit embeddings, weights and bias together, to the cross-entropy of ``text`` and ``toxic``."""
+    parts = list(slices(sample.to_batches(), "text", SLICE_BYTES))
+    paces = _paces(parts, subwords)
+    known = np.flatnonzero(is_trained := paces >= _LEAST_PACE)
+    examples = [
+        (subwords.bags(part["text"]).only(is_trained), part["toxic"].to_numpy()) for part in parts
+    ]
 
     embeddings, bias = np.zeros((len(known), training.dimensions)), np.zeros(2)
     weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
@@ -212,13 +221,15 @@ def train(
     rates = (training.embedding_rate * paces[known, None], training.weight_rate, training.bias_rate)
     moments = [np.zeros((2, *layer.shape)) for layer in layers]
     for step in range(1, training.steps + 1):
-        lead = bags.mean(embeddings @ (weights @ _LEAD)) + bias @ _LEAD
-        errors = (_softmax(lead) - labels) / max(len(labels), 1)
-        of_subwords = bags.spread(errors, len(known))
+        leads, of_subwords, error = embeddings @ (weights @ _LEAD), np.zeros(len(known)), 0.0
+        for bags, labels in examples:
+            errors = (_softmax(bags.mean(leads) + bias @ _LEAD) - labels) / len(sample)
+            of_subwords += bags.spread(errors, len(known))
+            error += errors.sum()
         gradients = (
             np.outer(of_subwords, weights @ _LEAD),
             np.outer(of_subwords @ embeddings, _LEAD),
-            errors.sum() * _LEAD,
+            error * _LEAD,
         )
         warm_up = np.sqrt(1 - _SQUARE_MOMENTUM**step) / (1 - _MOMENTUM**step)
         for layer, slope, rate, (mean, square) in zip(
@@ -272,7 +283,7 @@ def fit_toxicity(
     with none, it scores every text 0.5.
     """
     sample = training_sample(keyed(docs, id_col, text_col), labels, sample_documents, sample_bytes)
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), subwords, training)
+    return train(sample, subwords, training)
 
 
 def score_toxicity(
