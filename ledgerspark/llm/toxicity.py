@@ -44,7 +44,7 @@ _LEAD = np.array([-1.0, 1.0])
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 # A subword's odds start from this many neutral occurrences. Its pace is a power of their logarithm,
 # and one whose pace is below a share of the fastest would hardly move, so it is not trained at all.
-_NEUTRAL_OCCURRENCES, _PACE_POWER, _LEAST_PACE = 8, 4, 0.004
+_NEUTRAL_OCCURRENCES, _PACE_POWER, _LEAST_PACE = 16, 4, 0.002
 
 
 @dataclass(frozen=True)
