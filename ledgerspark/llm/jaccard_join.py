@@ -43,7 +43,7 @@ _LINKS_PER_TASK = 1_000_000
 
 # Members with the same ``group`` are known to be connected. ``pairs`` are those of the parent
 # region.
-_MEMBER = ("region", "home", "group", "pairs", "node", "size", "prefix", "shingles")
+_MEMBER = ("region", "home", "group", "pairs", "node", "size", "prefix", "crowd", "shingles")
 _PLACES = "region bigint, node bigint, cell int, windows array<int>, partners array<bigint>"
 
 
@@ -139,7 +139,8 @@ class _Join:
     def _weigh(self, members: DataFrame) -> DataFrame:
         """The regions in which links may be missing, with their size and what becomes of them.
 
-        All members fill ``parts`` tasks, and the homes alone ``pieces`` half tasks.
+        All members fill ``parts`` tasks, and the homes alone ``pieces`` half tasks. ``open_pairs``
+        estimates how many pairs of a home and a member share a prefix shingle.
         """
         return (
             members.groupBy("region")
@@ -148,17 +149,25 @@ class _Join:
                 F.expr(f"int(ceil(2 * sum({self.load}) filter (where home))) as pieces"),
                 F.expr("count(1) as members"),
                 F.expr("count_if(home) as homes"),
-                F.expr(f"double(count(1)) * count_if(home) <= {_PROGRESS} * max(pairs) as shrank"),
+                F.expr("sum(double(crowd)) filter (where home) as open_pairs"),
+                F.expr("max(pairs) as pairs_before"),
                 F.expr("min(group) != max(group) as is_open"),
             )
             .where("homes > 0 and is_open")
+            .withColumn("open_pairs", F.expr("least(open_pairs, double(members) * homes)"))
+            .withColumn("shrank", F.expr(f"open_pairs <= {_PROGRESS} * pairs_before"))
             .withColumn("divides", F.expr(f"parts > 1 and shrank and pieces > {_FEW_PIECES}"))
             .withColumn("is_stuck", F.expr("parts > 1 and not divides"))
         )
 
     def _divide(self, members: DataFrame, regions: DataFrame, links: list[DataFrame]) -> DataFrame:
-        """The Voronoi cells of large regions. The links of their pivots are added to ``links``."""
-        at_random = Window.partitionBy("region").orderBy(F.xxhash64("region", "node"))
+        """The Voronoi cells of large regions. The links of their pivots are added to ``links``.
+
+        A home becomes a pivot with a chance in proportion to its ``crowd``. So the pivots fall into
+        the groups of near copies that would cost the most pairs, however much else a region holds.
+        """
+        uniform = (F.shiftrightunsigned(F.xxhash64("region", "node"), 11) + 1) / 2**53
+        at_random = Window.partitionBy("region").orderBy(-F.ln(uniform) / F.col("crowd"), "node")
         pivots = (
             members.where("home")
             .withColumn("draw", F.row_number().over(at_random))
@@ -195,7 +204,7 @@ class _Join:
                 {
                     "region": F.xxhash64("region", "window"),
                     "home": F.expr(f"cell = window and {home}"),
-                    "pairs": F.expr("double(members) * homes"),
+                    "pairs": F.col("open_pairs"),
                 }
             )
             .select(*_MEMBER)

@@ -42,7 +42,7 @@ from ledgerspark.llm.workspace import Workspace, temporary
 _COUNTS = f"block bigint, shard int, keys {CELL}, numbers {CELL}"
 _FREQUENCIES = f"block bigint, shard int, numbers {CELL}"
 _SETS = f"""{KEY_DDL}, doc_id bigint, size int,
-    shingles array<bigint>, prefix int, short_prefix int"""
+    shingles array<bigint>, prefix int, short_prefix int, crowd int"""
 
 # Frequencies only order the shingles, so all that would not fit an integer may count as equal.
 _MOST_FREQUENT = 2**31 - 1
@@ -110,11 +110,14 @@ def _order_sets(
     listed = np.flatnonzero((frequencies > 1) & (prefix > 0)[holders])
     rarest_first = holders[listed].astype(np.int64) << 32 | frequencies[listed]
     listed = listed[np.argsort(rarest_first, kind="stable")]
+    offsets, crowd = offsets_of((sizes - unique) * (prefix > 0)), np.zeros(len(texts), np.int32)
+    crowd[prefix > 0] = frequencies[listed[(offsets[:-1] + prefix - 1)[prefix > 0]]]
     yield {name: rows[name] for name in (*KEY, "doc_id")} | {
         "size": sizes,
-        "shingles": as_lists(shingles[listed], offsets_of((sizes - unique) * (prefix > 0))),
+        "shingles": as_lists(shingles[listed], offsets),
         "prefix": prefix,
         "short_prefix": np.clip(short_prefix, 0, prefix),
+        "crowd": crowd,
     }
 
 
@@ -122,8 +125,9 @@ def shingle_sets(work: Workspace, rows: DataFrame, size: int, threshold: Fractio
     """Save each keyed row as a unique ``node`` with the ``size`` of its set.
 
     ``shingles`` lists those that other rows have too, rarest first. Of these, the first ``prefix``
-    must meet any similar set, and the first ``short_prefix`` any that is no smaller. A row that can
-    be similar to nothing lists none.
+    must meet any similar set, and the first ``short_prefix`` any that is no smaller. ``crowd`` is
+    how many rows have the commonest shingle of the prefix. A row that is similar to nothing lists
+    none.
     """
     layout = Layout.of(rows)
     with temporary(rows.sparkSession) as scratch:

@@ -120,6 +120,23 @@ def test_families_and_odd_rows(spark, as_if_large, monkeypatch, size, threshold,
     assert len(steps) == (2 if task_members < len(rows) else 0)
 
 
+def test_copies_within_a_large_loose_island_are_not_paired(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TASK_MEMBERS", 100)
+    pair_pieces, crowded = jaccard_join._Join._pair_pieces, []
+
+    def recorded(join, members):
+        crowded.append(members.where("home and crowd > 2").count())
+        return pair_pieces(join, members)
+
+    monkeypatch.setattr(jaccard_join._Join, "_pair_pieces", recorded)
+    chain = [(n, f"w{n} w{n + 1}") for n in range(3000)]
+    copies = [(5000 + n, "w7 w8") for n in range(150)]
+    result = similarity_classes(documents(spark, chain + copies), 1, 0.5)
+    assert_same_rows(result.groupBy("component_size").count(), [(1, 2999), (151, 151)])
+    # Only the two neighbours of the copies in the chain still have to meet them.
+    assert crowded == [2]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(Random(1), 100))
     rows = [(5, text), (5, text), (7, text + " more"), (None, text), (8, None), (8, None), (9, "")]
