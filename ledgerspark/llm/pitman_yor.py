@@ -80,7 +80,8 @@ _TOKENS, _WORDS = _KEPT, _COUNT
 
 _GRAMS = f"shard int, keys {CELL}, numbers {CELL}"
 _ROOT_KEY = np.zeros(1, np.uint64)
-_OPEN_LEVEL = -1
+# The ``level`` of an open block, and the ``column`` of a tally that holds in every seating.
+_OPEN_LEVEL = _ALL_SAMPLES = -1
 
 
 @dataclass(frozen=True)
@@ -122,8 +123,13 @@ def _distinct(grams: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray,
 
 def _keys_needed(grams: np.ndarray, level: int) -> np.ndarray:
     """The n-grams of a level that the tokens meet as dishes or as restaurants, in order."""
-    roles = [grams[-level:], grams[-level - 1 : -1]] if level < len(grams) else [grams]
-    return sorted_distinct(np.concatenate([pd.unique(hash_together(role)) for role in roles]))
+    dishes = sorted_distinct(hash_together(grams[-level:]))
+    if level == len(grams):
+        return dishes
+    restaurants = hash_together(grams[-level - 1 : -1])
+    # In running text, nearly every restaurant was the dish of the token before.
+    others = restaurants[restaurants != np.roll(hash_together(grams[-level:]), 1)]
+    return sorted_distinct(np.concatenate([dishes, others]))
 
 
 def _ask(grams: np.ndarray, block: int, levels: range, shards: int) -> Iterator[Columns]:
@@ -264,7 +270,7 @@ class _Sampler:
             pieces, is_top = pieces_of(tallies, level), level == self.prior.order
             if is_top:
                 pieces = [
-                    Piece(keys, 0, numbers if column < 0 else numbers / samples)
+                    Piece(keys, 0, numbers if column == _ALL_SAMPLES else numbers / samples)
                     for keys, column, numbers in pieces
                 ]
             keys, numbers = add_up(pieces, 1 if is_top else _WIDTH * samples)
@@ -334,7 +340,7 @@ class PitmanYorModel:
         """
         spark, texts = docs.sparkSession, id_and_text(docs, id_col, text_col)
         layout, scorer = Layout.of(texts), _Scorer(self.prior, self.shards, self.root)
-        widths = dict.fromkeys(range(1, self.prior.order), self.root.size) | {self.prior.order: 1}
+        widths = [self.root.size] * self.prior.order + [1]
         is_large = layout.blocks * layout.block_bytes > _BLOCKS_PER_TURN * BLOCK_BYTES
         turns = SCORING_TURNS if is_large else 1
         ddl = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -385,12 +391,62 @@ class _Scorer:
         }
 
 
-def _save_seating(work: Workspace, totals: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """The saved levels of a seating, and the numbers of its root, of which each shard has a share."""
-    shares = F.expr("collect_list(if(level = 0, numbers.bytes, null))")
-    saved, measured = work.save_measured(totals, "level", shares=shares)
-    root = np.frombuffer(b"".join(sorted(measured["shares"]))).reshape(-1, _WIDTH)
-    return saved.where("level > 0"), root.sum(axis=0, keepdims=True)
+@dataclass(frozen=True)
+class _Fit:
+    """The Spark jobs that fit a model. Each phase removes the tables that the next does not need."""
+
+    sampler: _Sampler
+
+    def count(self, texts: DataFrame, work: Workspace, kept: Workspace) -> list[DataFrame]:
+        """The open blocks, and the settled tallies of the lower levels and of the top level."""
+        level, order = F.col("level"), self.sampler.prior.order
+        with temporary(texts.sparkSession) as scratch:
+            counted = map_slices(texts, self.sampler.count, _GRAMS, limit=BLOCK_BYTES)
+            divided = scratch.save(self.by_shards(counted, self.sampler.divide), "level")
+            blocks = divided.where(level == _OPEN_LEVEL).withColumnRenamed("shard", "block")
+            lower = divided.where(level.between(1, order - 1))
+            return [
+                work.save(blocks.select("block", "keys", "numbers")),
+                work.save(self.by_shards(lower, self.sampler.total, None, None)),
+                kept.save(divided.where(level == order).withColumn("column", F.lit(_ALL_SAMPLES))),
+            ]
+
+    def sample(
+        self, texts: DataFrame, kept: Workspace, burn_in: int, samples: int
+    ) -> tuple[DataFrame, np.ndarray]:
+        """The tallies of all sampled seatings, each at its own ``column``, and their roots."""
+        sampler, order = self.sampler, self.sampler.prior.order
+        with temporary(texts.sparkSession) as work:
+            blocks, settled, top = self.count(texts, work, kept)
+            requests = work.save(map_partitions(blocks, sampler.ask, REQUESTS))
+            seated = map_partitions(blocks, sampler.seat_together, TALLIES)
+            totals, root = self._save_seating(work, seated.unionByName(settled), 0, None)
+            tallies, roots = [top], []
+            for sweep in range(1, burn_in + samples + 1):
+                lower, is_kept = totals.where(F.col("level") < order), sweep > burn_in
+                replies = look_up(requests, lower, sampler.shards, [_WIDTH] * order)
+                replies = replies.withColumn("block", F.col("block").cast("int"))
+                reseat = partial(sampler.reseat, sweep, root, is_kept)
+                seated = map_cogroups(blocks, replies, "block", sampler.shards, reseat, TALLIES)
+                everyone = seated.unionByName(settled)
+                totals, root = self._save_seating(kept if is_kept else work, everyone, sweep, root)
+                if is_kept:
+                    tallies.append(totals.withColumn("column", F.lit(_WIDTH * len(roots))))
+                    roots.append(root)
+        return reduce(DataFrame.unionByName, tallies), np.concatenate(roots)
+
+    def by_shards(self, tallies: DataFrame, task: Callable, *given) -> DataFrame:
+        return map_groups(tallies, "shard", self.sampler.shards, partial(task, *given), TALLIES)
+
+    def _save_seating(
+        self, work: Workspace, tallies: DataFrame, sweep: int, root: np.ndarray | None
+    ) -> tuple[DataFrame, np.ndarray]:
+        """The totals of a sweep, and the numbers of its root, of which each shard has a share."""
+        totals = self.by_shards(tallies, self.sampler.total, sweep, root)
+        shares = F.expr("collect_list(if(level = 0, numbers.bytes, null))")
+        saved, measured = work.save_measured(totals, "level", shares=shares)
+        root = np.frombuffer(b"".join(sorted(measured["shares"]))).reshape(-1, _WIDTH)
+        return saved.where("level > 0"), root.sum(axis=0, keepdims=True)
 
 
 def fit_pitman_yor(
@@ -411,36 +467,8 @@ def fit_pitman_yor(
     if burn_in < 0 or samples < 1:
         raise ValueError("burn_in must not be negative, and samples must be at least 1")
     spark, texts = docs.sparkSession, docs.select(F.col(text_col).cast("string").alias("text"))
-    layout = Layout.of(texts)
-    shards, sampler = layout.shards, _Sampler(prior, layout.shards, seed)
-    level = F.col("level")
-    is_lower, widths = level.between(1, prior.order - 1), dict.fromkeys(range(prior.order), _WIDTH)
-
-    def by_shards(tallies: DataFrame, task: Callable[..., Iterator[Columns]], *given) -> DataFrame:
-        return map_groups(tallies, "shard", shards, partial(task, *given), TALLIES)
-
-    with temporary(spark) as work:
-        counted = map_slices(texts, sampler.count, _GRAMS, limit=BLOCK_BYTES)
-        divided = work.save(by_shards(counted, sampler.divide), "level")
-        blocks = divided.where(level == _OPEN_LEVEL).selectExpr("shard as block", "keys", "numbers")
-        settled = work.save(by_shards(divided.where(is_lower), sampler.total, None, None))
-        requests = work.save(map_partitions(blocks, sampler.ask, REQUESTS))
-
-        seated = map_partitions(blocks, sampler.seat_together, TALLIES)
-        totals, root = _save_seating(
-            work, by_shards(seated.unionByName(settled), sampler.total, 0, None)
-        )
-        kept, roots = [divided.where(level == prior.order).withColumn("column", F.lit(-1))], []
-        for sweep in range(1, burn_in + samples + 1):
-            replies = look_up(requests, totals.where(is_lower), shards, widths)
-            replies = replies.withColumn("block", F.col("block").cast("int"))
-            reseat = partial(sampler.reseat, sweep, root, sweep > burn_in)
-            seated = map_cogroups(blocks, replies, "block", shards, reseat, TALLIES)
-            totals, root = _save_seating(
-                work, by_shards(seated.unionByName(settled), sampler.total, sweep, root)
-            )
-            if sweep > burn_in:
-                kept.append(totals.withColumn("column", F.lit(_WIDTH * len(roots))))
-                roots.append(root)
-        table = by_shards(reduce(DataFrame.unionByName, kept), sampler.gather, samples)
-        return PitmanYorModel(prior, lasting(spark).save(table), shards, np.concatenate(roots))
+    sampler = _Sampler(prior, Layout.of(texts).shards, seed)
+    with temporary(spark) as kept:
+        tallies, roots = _Fit(sampler).sample(texts, kept, burn_in, samples)
+        table = _Fit(sampler).by_shards(tallies, sampler.gather, samples)
+        return PitmanYorModel(prior, lasting(spark).save(table), sampler.shards, roots)

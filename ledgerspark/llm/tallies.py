@@ -129,9 +129,7 @@ def add_up(pieces: list[Piece], width: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct, sums.T
 
 
-def look_up(
-    requests: DataFrame, table: DataFrame, shards: int, widths: dict[int, int]
-) -> DataFrame:
+def look_up(requests: DataFrame, table: DataFrame, shards: int, widths: list[int]) -> DataFrame:
     """Answer ``REQUESTS`` with ``REPLIES``, which have zeros for the keys that the table lacks.
 
     The table has at most one row of ``TALLIES`` per level and shard, with ``widths[level]`` numbers
