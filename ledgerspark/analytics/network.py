@@ -5,6 +5,7 @@ as the longest chain, so in each iteration every task follows the links of its o
 end, and Spark exchanges only what crosses slices.
 """
 
+from contextlib import ExitStack
 from functools import partial, reduce
 from math import ceil
 
@@ -22,7 +23,7 @@ from ledgerspark.operators.skew import (
     skew_join,
 )
 from ledgerspark.session import shuffle_tasks
-from ledgerspark.sources.scratch import checkpoint_counted, checkpoint_measured, spill_counted
+from ledgerspark.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured, spilled
 
 _NEVER = 2**31 - 1
 
@@ -62,6 +63,19 @@ def _local_arrivals(links: DataFrame) -> DataFrame:
     return map_slices(links.select(*columns), solve, "account_rk bigint, day int")
 
 
+def _remaining(links: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """The links that can still reach their payee earlier, once the ``found`` days are known."""
+    hot = HotKeys(links, "payer", "payee")
+    for end in ("payer", "payee"):
+        salting = partial(hot.salting, end)
+        links = (
+            skew_join(links, found.toDF(end, "earlier"), [end], count, salting=salting)
+            .withColumn(f"{end}_reached", F.nvl("earlier", f"{end}_reached"))
+            .drop("earlier")
+        )
+    return links.where("day < payee_reached")
+
+
 def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """How soon money from accounts that the dimension lacks can have reached each other account.
 
@@ -75,7 +89,7 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     payees = known.toDF("payee")
     to_known = skew_join(moves, payees, ["payee"], known_rows, "semi", salting=by["payee"])
     payers = known.selectExpr("account_rk as payer", "true as payer_known")
-    links, at_first = spill_counted(
+    links = (
         skew_join(to_known, payers, ["payer"], known_rows, salting=by["payer"])
         .selectExpr(
             "day",
@@ -86,27 +100,22 @@ def trace_funds(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    direct = links.where(f"payer_reached < {_NEVER}")
-    arrivals = [direct.selectExpr("payee as account_rk", "day", "true as direct")]
-
-    left = at_first
-    while left:
-        found = _local_arrivals(reslice(links, left, at_first, "day", "payer", "payee"))
-        found, count = checkpoint_counted(
-            found.groupBy("account_rk").agg(F.expr("min(day) as day"))
-        )
-        if not count:
-            break
-        arrivals.append(found.withColumn("direct", F.lit(False)))
-        informed, hot = links, HotKeys(links, "payer", "payee")
-        for end in ("payer", "payee"):
-            salting = partial(hot.salting, end)
-            informed = (
-                skew_join(informed, found.toDF(end, "earlier"), [end], count, salting=salting)
-                .withColumn(f"{end}_reached", F.nvl("earlier", f"{end}_reached"))
-                .drop("earlier")
+    with ExitStack() as spills:
+        links, at_first = spills.enter_context(spilled(links))
+        direct = links.where(f"payer_reached < {_NEVER}")
+        arrivals = [checkpoint(direct.selectExpr("payee as account_rk", "day", "true as direct"))]
+        left = at_first
+        while left:
+            found = _local_arrivals(reslice(links, left, at_first, "day", "payer", "payee"))
+            found, count = checkpoint_counted(
+                found.groupBy("account_rk").agg(F.expr("min(day) as day"))
             )
-        links, left = spill_counted(informed.where("day < payee_reached"))
+            if not count:
+                break
+            arrivals.append(found.withColumn("direct", F.lit(False)))
+            # The earlier links are removed as soon as the remaining ones are written.
+            with spills.pop_all():
+                links, left = spills.enter_context(spilled(_remaining(links, found, count)))
 
     return (
         reduce(DataFrame.union, arrivals)

@@ -132,7 +132,7 @@ def drop_exact_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def offending_rows(extracts: Extracts, spec: TableSpec) -> DataFrame:
     """The distinct rows with a null or conflicting key, in the form of the key quarantine."""
     files = extracts.files.where(F.col("fault").isNull() & (F.size(_missing_keys(spec)) == 0))
-    rows = checkpoint(extracts.typed_rows(files, spec))
+    rows = merge_spellings(checkpoint(extracts.typed_rows(files, spec)), spec)
     conflicts, count = checkpoint_counted(
         check_keys(rows, spec.key).where(F.col("problem") == CONFLICT).drop("row_count")
     )

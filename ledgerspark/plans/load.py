@@ -158,16 +158,17 @@ def load_day_by_day(warehouse: Warehouse, inbox: Inbox) -> dict[date, list[LoadR
     """
     day_of_receipt = F.col("received_at").cast("date")
     known = inbox.files.where(F.col("table_name").isin([spec.name for spec in DETAIL_TABLES]))
-    days = [day for (day,) in known.select(day_of_receipt).distinct().collect()]
+    received = known.select(day_of_receipt.alias("day")).distinct().orderBy("day")
+    days = [day for (day,) in received.collect()]
 
-    def load_day(day: date | None, spec: TableSpec) -> LoadResult:
+    def load_day(spec: TableSpec, day: date | None) -> LoadResult:
         due = inbox.files_for(spec).where(day_of_receipt.eqNullSafe(day))
         return load_table(warehouse, spec, partial(inbox.delivery, spec, only=due), day)
 
-    return {
-        day: _for_each_table(warehouse, DETAIL_TABLES, partial(load_day, day))
-        for day in sorted(days, key=lambda day: day or date.min)
-    }
+    by_table = _for_each_table(
+        warehouse, DETAIL_TABLES, lambda spec: [load_day(spec, day) for day in days]
+    )
+    return {day: results for day, *results in zip(days, *by_table, strict=True)}
 
 
 def delivery_report(warehouse: Warehouse) -> DataFrame:

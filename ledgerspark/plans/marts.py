@@ -90,14 +90,7 @@ class Marts:
 
     def fill_turnover(self, days: Collection[date]) -> None:
         """Replace the turnover of the given dates; a date without postings ends up empty."""
-        span = Period(min(days), max(days))
-        with self._step(FILL_TURNOVER, days):
-            postings = self.ledger.postings
-            if set(days) != set(span.days()):
-                postings = postings.where(F.col("oper_date").isin(*days))
-            rates = RateLookup.build(self.ledger.rates, span)
-            turnover = account_turnover(postings, self.ledger.accounts, rates, span)
-            replace_dates(self.turnover, turnover, days)
+        self._fill_turnover(days, Period(min(days), max(days)))
 
     def seed_balances(self, day: date) -> None:
         """Start the balance mart from the loaded snapshot of a day."""
@@ -122,9 +115,9 @@ class Marts:
         """
         if seed:
             self._check_seed(period.opening_day)
-        self.fill_turnover(period.days())
+        rates = self._fill_turnover(period.days(), period)
         if seed:
-            self._seed(period.opening_day)
+            self._seed(period.opening_day, rates)
         self._roll_forward(period, days_per_step)
 
     def close_day(self, day: date) -> None:
@@ -189,6 +182,17 @@ class Marts:
             )
         )
 
+    def _fill_turnover(self, days: Collection[date], span: Period) -> RateLookup:
+        """Returns the rates that it used, which also cover the day before."""
+        with self._step(FILL_TURNOVER, days):
+            postings = self.ledger.postings
+            if set(days) != set(span.days()):
+                postings = postings.where(F.col("oper_date").isin(*days))
+            rates = RateLookup.build(self.ledger.rates, Period(span.opening_day, span.end))
+            turnover = account_turnover(postings, self.ledger.accounts, rates, span)
+            replace_dates(self.turnover, turnover, days)
+        return rates
+
     def _check_seed(self, day: date) -> None:
         """Refuse to put nothing in the place of a day's stored balances."""
         if self.allow_empty_seed or str(day) not in self.balances.partitions():
@@ -198,9 +202,9 @@ class Marts:
             if snapshot.isEmpty() and not self.balances.read([day]).isEmpty():
                 raise ValueError(f"there is no snapshot of {day} to replace its stored balances")
 
-    def _seed(self, day: date) -> None:
+    def _seed(self, day: date, rates: RateLookup | None = None) -> None:
         with self.log.step(FILL_BALANCES, _OPENING_DAY, [day]):
-            rates = RateLookup.build(self.ledger.rates, Period.single(day))
+            rates = rates or RateLookup.build(self.ledger.rates, Period.single(day))
             seed = opening_balance(self.ledger.snapshots, rates, day)
             replace_dates(self.balances, seed, [day])
 

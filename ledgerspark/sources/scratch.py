@@ -5,7 +5,8 @@ Nothing here lives on an executor, so losing one never loses an intermediate res
 
 import atexit
 import tempfile
-from contextlib import ExitStack, suppress
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager, suppress
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -73,14 +74,16 @@ def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["rows"]
 
 
-def spill_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``checkpoint_counted``, but as Parquet, for loops that join a result with itself.
+@contextmanager
+def spilled(frame: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Like ``checkpoint_counted``, but as Parquet files that last until the end of the block.
 
-    A checkpoint inherits the optimizer's size estimate, which such a loop squares in every
-    iteration until planning takes longer than the work. Files start again from their true size.
+    This is for loops that join a result with itself. A checkpoint inherits the optimizer's size
+    estimate, which such a loop squares in every iteration until planning takes longer than the
+    work. Files start again from their true size.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "spill")
-    frame, observation = observed(frame)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path), observation.get["rows"]
+    with files.own_folder(spark, scratch_root(spark)) as folder:
+        frame, observation = observed(frame)
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows"), observation.get["rows"]

@@ -7,6 +7,7 @@ rows, and from then on exactly the new ones. No stored file is ever changed or r
 
 import json
 from collections.abc import Callable, Iterable
+from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -29,6 +30,8 @@ _WHOLE_TABLE = "part"
 _WRITE, _BUCKET = "write", "bucket"
 _VERSIONS = "_versions"
 
+_publishing = Lock()
+
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     columns = [f"cast(null as {kind}) as {name}" for name, kind in spec.columns.items()]
@@ -85,7 +88,8 @@ def _partition_of(part: str) -> str:
 class Table(StoredTable):
     """A table that can be replaced whole, by partition or by key.
 
-    Of two writers that start from the same version, the second to finish fails and changes nothing.
+    Different partitions can be written at the same time. Of two writers that replace the same rows,
+    the second to finish fails and changes nothing.
     """
 
     def partitions(self) -> set[str]:
@@ -101,7 +105,11 @@ class Table(StoredTable):
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content and return their number."""
-        return self._commit(self._blank(self._latest_number()), rows)
+        blank = self._blank(self._latest_number())
+        written, count = self._write(blank, rows)
+        with _publishing:
+            self._publish(blank, written)
+        return count
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[object] = ()) -> int:
         """Replace the partitions that ``rows`` fall in and return the number of rows.
@@ -172,6 +180,25 @@ class Table(StoredTable):
 
         With ``emptied``, they replace those partitions and their own whole, not bucket by bucket.
         """
+        written, count = self._write(base, rows, shuffle)
+        whole = set() if emptied is None else emptied | set(map(_partition_of, written))
+        empty = {f"{next(iter(self._placement(base)))}={value}": None for value in emptied or ()}
+
+        def is_replaced(part: str) -> bool:
+            return part in written or _partition_of(part) in whole
+
+        with _publishing:
+            latest = self._current()
+            if set(latest.folders(is_replaced)) != set(base.folders(is_replaced)):
+                raise OSError(f"another job has changed the same rows of {self.spec.name}")
+            others = {part: write for part, write in latest.parts.items() if not is_replaced(part)}
+            self._publish(latest, others | empty | written)
+        return count
+
+    def _write(
+        self, base: _Version, rows: DataFrame, shuffle: bool = True
+    ) -> tuple[dict[str, str], int]:
+        """Put rows into a new folder. Returns the parts that it holds, and the number of rows."""
         placement, write = self._placement(base), f"{_WRITE}=w{uuid4().hex}"
         rows = rows.selectExpr(*self.spec.casts)
         rows = rows.withColumns({name: F.expr(value) for name, value in placement.items()})
@@ -180,21 +207,11 @@ class Table(StoredTable):
             rows = rows.hint("rebalance", *placement)
         rows, observation = observed(rows)
         rows.write.partitionBy(*placement).parquet(f"{self.path}/{write}")
-
         pattern = "/".join(f"{name}=*" for name in placement)
-        written = files.folders_below(self.spark, f"{self.path}/{write}", pattern)
-        parts = dict(base.parts)
-        if emptied is not None:
-            replaced = emptied | set(map(_partition_of, written))
-            parts = {
-                part: held for part, held in parts.items() if _partition_of(part) not in replaced
-            }
-            parts |= {f"{next(iter(placement))}={value}": None for value in emptied}
-        self._publish(
-            _Version(base.number + 1, base.buckets, parts | dict.fromkeys(written, write))
-        )
-        return observation.get["rows"]
+        parts = files.folders_below(self.spark, f"{self.path}/{write}", pattern)
+        return dict.fromkeys(parts, write), observation.get["rows"]
 
-    def _publish(self, version: _Version) -> None:
+    def _publish(self, before: _Version, parts: dict[str, str | None]) -> None:
+        version = _Version(before.number + 1, before.buckets, parts)
         name, content = _version_file(version.number), json.dumps(version._asdict(), indent=0)
         files.write_new_file(self.spark, f"{self.path}/{_VERSIONS}", name, content.encode())

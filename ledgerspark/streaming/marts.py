@@ -87,17 +87,17 @@ def _live_totals(
     terms, reported = books.terms(), reported_accounts(books.ledger.accounts, books.period)
     accounts = AccountLookup.of(terms.join(reported, "account_rk"))
 
-    def figures(intervals: DataFrame, postings: DataFrame, opening: DataFrame) -> DataFrame:
-        journal = books.journal(intervals.select(*terms.columns), postings, opening)
-        return summarize(intervals.select(*reported.columns).distinct(), period_totals(journal))
+    def totals(intervals: DataFrame, postings: DataFrame, opening: DataFrame) -> DataFrame:
+        return period_totals(books.journal(intervals.select(*terms.columns), postings, opening))
 
     def add(postings: DataFrame, batch_id: int) -> None:
         needed = named_in(postings, accounts).intervals
-        changes = figures(needed, postings, empty_table(warehouse.spark, BALANCE_MART))
-        table.add(changes, batch_id)
+        moved = totals(needed, postings, empty_table(warehouse.spark, BALANCE_MART))
+        moved = moved.where("last_posting_date is not null")
+        table.add(summarize(needed.select(*reported.columns).distinct(), moved), batch_id)
 
-    no_postings = empty_table(warehouse.spark, POSTINGS)
-    table.start_with(figures(accounts.intervals, no_postings, books.opening))
+    opened = totals(accounts.intervals, empty_table(warehouse.spark, POSTINGS), books.opening)
+    table.start_with(summarize(accounts.intervals.select(*reported.columns).distinct(), opened))
     return each_batch(feed, warehouse, table.spec.name, add)
 
 
