@@ -198,7 +198,7 @@ def _paces(parts: list[pa.RecordBatch], subwords: Subwords) -> np.ndarray:
         toxic += presence.spread(labels, len(toxic))
         clean += presence.spread(1 - labels, len(clean))
     if not (toxic.any() and clean.any()):
-        return np.zeros(buckets)
+        return np.zeros_like(toxic)
     neutral = _NEUTRAL_OCCURRENCES / (toxic.sum() + clean.sum())
     log_odds = np.log((toxic / toxic.sum() + neutral) / (clean / clean.sum() + neutral))
     return (np.abs(log_odds) / (np.abs(log_odds).max() or 1)) ** _PACE_POWER

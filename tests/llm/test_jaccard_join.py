@@ -125,16 +125,16 @@ def test_copies_within_a_large_loose_island_are_not_paired(spark, monkeypatch):
     pair_pieces, crowded = jaccard_join._Join._pair_pieces, []
 
     def recorded(join, members):
-        crowded.append(members.where("home and crowd > 2").count())
+        crowded.append((members.count() > 2900, members.where("home and crowd > 2").count()))
         return pair_pieces(join, members)
 
     monkeypatch.setattr(jaccard_join._Join, "_pair_pieces", recorded)
-    chain = [(n, f"w{n} w{n + 1}") for n in range(3000)]
-    copies = [(5000 + n, "w7 w8") for n in range(150)]
+    chain = [(n, f"w{n} w{n + 1} common{n % 2}") for n in range(3000)]
+    copies = [(5000 + n, "w7 w8 common1") for n in range(150)]
     result = similarity_classes(documents(spark, chain + copies), 1, 0.5)
     assert_same_rows(result.groupBy("component_size").count(), [(1, 2999), (151, 151)])
     # Only the two neighbours of the copies in the chain still have to meet them.
-    assert crowded == [2]
+    assert crowded == [(True, 2)]
 
 
 def test_one_row_of_each_group_stays(spark):
