@@ -22,8 +22,6 @@ from ledgerspark.llm.tasks import Columns, map_partitions, map_slices
 
 OUTPUTS = {"token_ids": "array<int>", "token_bytes": "binary", "decoded": "string"}
 
-# Each distinct word of a slice is encoded once, so larger slices save work.
-_SLICE_BYTES = 6 << 20
 _DECODED_ROWS = 256
 
 # The normaliser and the word pattern of the supported files. Both leave white space out of all
@@ -197,7 +195,7 @@ def encode_documents(
         return result
 
     rows = id_and_text(docs, id_col, text_col)
-    return map_slices(rows, encode, ", ".join(columns), limit=_SLICE_BYTES)
+    return map_slices(rows, encode, ", ".join(columns))
 
 
 def decode_documents(

@@ -129,7 +129,8 @@ def shingle_sets(work: Workspace, rows: DataFrame, size: int, threshold: Fractio
     how many rows have the commonest shingle of the prefix. A row that is similar to nothing lists
     none.
     """
-    layout = Layout.of(rows)
+    # Unlike words, shingles hardly repeat, so a block has about as many keys as tokens.
+    layout = Layout.of(rows, weight=2)
     with temporary(rows.sparkSession) as scratch:
         blocks = scratch.save(in_blocks(rows, layout))
         counting = partial(_count, size, layout.shards)

@@ -39,10 +39,11 @@ class Layout(NamedTuple):
     shards: int
 
     @classmethod
-    def of(cls, texts: DataFrame) -> "Layout":
+    def of(cls, texts: DataFrame, weight: int = 1) -> "Layout":
+        """A ``weight`` above 1 is for work that takes that many times the usual memory."""
         size = texts.agg(F.expr("sum(nvl(octet_length(text), 0) + 8)")).first()[0] or 1
-        blocks = task_count(texts.sparkSession, size, LEAST_BYTES, BLOCK_BYTES)
-        shards = task_count(texts.sparkSession, size, LEAST_BYTES, SHARD_BYTES)
+        blocks = task_count(texts.sparkSession, size, LEAST_BYTES, BLOCK_BYTES // weight)
+        shards = task_count(texts.sparkSession, size, LEAST_BYTES, SHARD_BYTES // weight)
         return cls(blocks, -(-size // blocks), shards)
 
 
@@ -64,7 +65,9 @@ def in_blocks(rows: DataFrame, layout: Layout) -> DataFrame:
     return map_partitions(rows, gather, "block bigint, rows binary")
 
 
-def open_blocks(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def open_blocks(
+    batches: Iterable[pa.RecordBatch | pa.Table]
+) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The number and the rows of each block."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
     for batch in batches:

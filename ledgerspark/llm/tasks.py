@@ -84,6 +84,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterat
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], limit
+                # Else a worker would keep, for all later jobs, the most that it ever needed.
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 

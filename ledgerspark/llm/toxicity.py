@@ -36,8 +36,6 @@ SAMPLE_BYTES = 8 << 20
 
 THRESHOLD = 0.5
 
-# Each distinct word of a slice is cut into subwords once, so larger slices score faster.
-_SCORING_BYTES = 4 << 20
 # Takes two logits to the lead of the second, the toxic one.
 _LEAD = np.array([-1.0, 1.0])
 # How fast Adam forgets the gradient and its square.
@@ -173,7 +171,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                parts = slices([pa.record_batch({"text": texts})], "text", _SCORING_BYTES)
+                parts = slices([pa.record_batch({"text": texts})], "text", SLICE_BYTES)
                 scores = [shared.value.probabilities(part["text"]) for part in parts]
                 yield pa.array(np.concatenate(scores))
 
