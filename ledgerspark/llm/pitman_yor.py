@@ -64,7 +64,8 @@ from ledgerspark.llm.workspace import Workspace, lasting, temporary
 # What the baseline, a unigram model, adds to every count.
 BASE_SMOOTHING = 0.1
 
-# A corpus of many blocks is scored in this many turns, which divides the disk that its lookups need.
+# A corpus of many blocks is scored in this many turns, which divides the disk that its lookups
+# need.
 SCORING_TURNS = 2
 _BLOCKS_PER_TURN = 8
 
@@ -94,7 +95,9 @@ class Prior:
 
     def __post_init__(self):
         if self.order < 2 or not 0 < self.discount < 1 or self.strength <= 0:
-            raise ValueError("order must be 2 or more, discount within (0, 1) and strength positive")
+            raise ValueError(
+                "order must be 2 or more, discount within (0, 1) and strength positive"
+            )
 
 
 USUAL_PRIOR = Prior()
@@ -299,7 +302,9 @@ class _Sampler:
             tables = draw(grams, customers)
             released = self.prior.discount * tables
             as_restaurant = np.column_stack([customers, released])
-            pieces[level].append(Piece(hash_together(grams), _KEPT, (customers - released)[:, None]))
+            pieces[level].append(
+                Piece(hash_together(grams), _KEPT, (customers - released)[:, None])
+            )
             pieces[level - 1].append(Piece(hash_together(grams[:-1]), _CUSTOMERS, as_restaurant))
             grams, customers = _distinct(grams[1:], tables) if level > 2 else (grams[1:], tables)
         pieces[1].append(Piece(grams[0], _KEPT, customers[:, None]))
@@ -393,7 +398,7 @@ class _Scorer:
 
 @dataclass(frozen=True)
 class _Fit:
-    """The Spark jobs that fit a model. Each phase removes the tables that the next does not need."""
+    """The Spark jobs that fit a model. Each phase removes the tables that it alone needs."""
 
     sampler: _Sampler
 
