@@ -8,7 +8,7 @@ from ledgerspark.operators.balances import account_terms
 from ledgerspark.operators.legs import DEBIT, Valuation, posting_legs
 from ledgerspark.operators.lookups import AccountLookup
 from ledgerspark.operators.running import RunningTotal, running_totals
-from ledgerspark.operators.skew import join_on
+from ledgerspark.operators.skew import HotKeys, join_on
 from ledgerspark.periods import Period, in_period
 from ledgerspark.schemas import TOTAL
 from ledgerspark.sources.scratch import checkpoint
@@ -26,8 +26,10 @@ def statements(
     """
     lookup = AccountLookup.of(account_terms(accounts, period).drop("reaches_close"))
     moved = f"case if(side = '{DEBIT}', sign, -sign) when 1 then amount when -1 then -amount end"
+    posted = posting_legs(in_period(postings, "oper_date", period))
+    hot = HotKeys(posted, "account_rk")
     legs = (
-        lookup.attach(posting_legs(in_period(postings, "oper_date", period)))
+        lookup.attach(posted, hot=hot)
         .where("run_start is not null")
         .selectExpr("* except (sign)", "1 as lines", f"{moved} as moved")
     )
@@ -46,6 +48,7 @@ def statements(
             "line_no": RunningTotal("lines", within=("account_rk",)),
             "balance_after": RunningTotal("moved", within=("account_rk", "run_start")),
         },
+        is_large=hot.salting("account_rk").is_hot,
     )
     return lines.where("lines = 1").selectExpr(
         "account_rk", "line_no", *details, f"cast(balance_after as {TOTAL}) as balance_after"

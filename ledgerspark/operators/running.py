@@ -8,7 +8,7 @@ slice is summed on its own and then raised by what the earlier slices hold of th
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -21,6 +21,9 @@ _POSITION, _SLICE = "_position", "_slice"
 # Slices reach their tasks by hash, which is even only if each task gets several.
 _SLICES_PER_TASK = 16
 
+# For each ``within``, the shortest first: the names of its totals and the columns that they sum.
+type _Sums = Mapping[tuple[str, ...], Mapping[str, str]]
+
 
 @dataclass(frozen=True)
 class RunningTotal:
@@ -31,30 +34,63 @@ class RunningTotal:
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[str], totals: Mapping[str, RunningTotal]
+    rows: DataFrame,
+    order: Sequence[str],
+    totals: Mapping[str, RunningTotal],
+    is_large: Column | None = None,
 ) -> DataFrame:
     """Add running totals along ``order`` (ascending, nulls last); tied rows follow one another.
 
-    The ``within`` columns of every total must be the first columns of ``order``.
+    The ``within`` columns of every total must be the first columns of ``order``. ``is_large`` is a
+    condition on those that all totals share. If it is given, only the groups that meet it are
+    sliced, and the others are shuffled once and summed whole. It changes no result.
     """
-    scopes = sorted({total.within for total in totals.values()}, key=len)
-    if any(list(scope) != list(order[: len(scope)]) for scope in scopes):
+    sums = {
+        scope: {name: total.column for name, total in totals.items() if total.within == scope}
+        for scope in sorted({total.within for total in totals.values()}, key=len)
+    }
+    if any(list(scope) != list(order[: len(scope)]) for scope in sums):
         raise ValueError("a running total can only restart on the leading order columns")
+    if is_large is None:
+        return _sum_slices(rows, order, sums)
+    if () in sums:
+        raise ValueError("a total over all rows has no small groups to set apart")
+
+    is_large = is_large.eqNullSafe(True)
+    large = _sum_slices(rows.where(is_large), order, sums)
+    small = _sum_whole_groups(rows.where(~is_large), order, sums).withColumns(
+        {name: F.nvl(name, F.lit(0)).cast(large.schema[name].dataType) for name in totals}
+    )
+    return small.unionByName(large)
+
+
+def _so_far(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    ordered = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+
+def _sum_whole_groups(rows: DataFrame, order: Sequence[str], sums: _Sums) -> DataFrame:
+    """The widest window numbers the rows, so that the narrower ones take ties in the same order."""
+    for number, (scope, summed) in enumerate(sums.items()):
+        so_far = _so_far(scope, [_POSITION] if number else order)
+        added = {name: F.sum(of) for name, of in summed.items()}
+        if not number:
+            added[_POSITION] = F.row_number()
+        rows = rows.withColumns({name: value.over(so_far) for name, value in added.items()})
+    return rows.drop(_POSITION)
+
+
+def _sum_slices(rows: DataFrame, order: Sequence[str], sums: _Sums) -> DataFrame:
     result = sliced = _slice(rows, order)
-    for scope in scopes:
-        summed = {name: total.column for name, total in totals.items() if total.within == scope}
-        so_far = (
-            Window.partitionBy(*scope, _SLICE)
-            .orderBy(_POSITION)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+    for scope, summed in sums.items():
+        so_far = _so_far([*scope, _SLICE], [_POSITION])
         result = result.withColumns({name: F.sum(of).over(so_far) for name, of in summed.items()})
         # Only a slice's first group can have begun earlier: at most one row per slice.
         carried = F.broadcast(_carried_into_slices(sliced, scope, summed))
         result = join_on(result, carried, [_SLICE, *scope], null_safe=True)
         result = result.withColumns({name: _with_carry(result, name) for name in summed})
-    return result.drop(_POSITION, _SLICE, *[f"_carried_{name}" for name in totals])
+        result = result.drop(*[f"_carried_{name}" for name in summed])
+    return result.drop(_POSITION, _SLICE)
 
 
 def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:

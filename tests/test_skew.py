@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from ledgerspark.analytics.activity import statements
 from ledgerspark.analytics.network import same_day_circles
 from ledgerspark.operators.legs import Valuation
 from ledgerspark.operators.running import RunningTotal, running_totals
 from ledgerspark.operators.skew import skew_join
+from ledgerspark.queries.common import JANUARY
 from ledgerspark.session import settings
 from ledgerspark.sources.ledger import Ledger
 from tests.support.frames import assert_same_rows, frame, rows_of
@@ -83,7 +85,14 @@ def test_circles_are_not_computed_to_search_them(spark, data_dir, as_if_large, s
     assert len(searches) == 1 and "Join" not in searches[0]
 
 
-def test_running_totals_equal_those_of_a_window(spark, as_if_large):
+def test_statements_search_their_postings_once(spark, data_dir, as_if_large, searches):
+    ledger = Ledger.from_folder(spark, data_dir)
+    statements(ledger.postings, ledger.accounts, ledger.snapshots, JANUARY)
+    assert len(searches) == 1 and "Join" not in searches[0]
+
+
+@pytest.fixture
+def data(spark):
     rng = Random(5)
     amounts = [None, Decimal("0.0000000001"), Decimal("-123456789012345678.9012345678")]
     rows = [
@@ -95,7 +104,10 @@ def test_running_totals_equal_those_of_a_window(spark, as_if_large):
         )
         for _ in range(5_000)
     ]
-    data = frame(spark, {"a": "int", "b": "int", "amount": "decimal(38,10)", "one": "int"}, rows)
+    return frame(spark, {"a": "int", "b": "int", "amount": "decimal(38,10)", "one": "int"}, rows)
+
+
+def test_running_totals_equal_those_of_a_window(as_if_large, data):
     totals = {
         "overall": RunningTotal("one"),
         "in_a": RunningTotal("one", within=("a",)),
@@ -112,6 +124,21 @@ def test_running_totals_equal_those_of_a_window(spark, as_if_large):
     assert_same_rows(running_totals(data, ["a", "b", "amount"], totals), expected)
 
 
+@pytest.mark.parametrize("is_large", ["a = 1", "a is null", "false"])
+def test_setting_small_groups_apart_changes_no_total(as_if_large, data, is_large):
+    order = ["a", "b", "amount"]
+    totals = {"in_b": RunningTotal("amount", ("a", "b")), "in_a": RunningTotal("one", ("a",))}
+    sliced = running_totals(data, order, totals)
+    mixed = running_totals(data, order, totals, F.expr(is_large))
+    assert mixed.dtypes == sliced.dtypes
+    assert_same_rows(mixed, sliced)
+
+
+def test_a_total_over_all_rows_cannot_set_groups_apart(facts):
+    with pytest.raises(ValueError, match="over all rows"):
+        running_totals(facts, ["key"], {"line": RunningTotal("key")}, F.expr("key = 7"))
+
+
 def test_running_totals_split_a_mass_of_identical_rows(spark, as_if_large, facts):
     with settings(spark, MANY_TASKS):
         numbered = running_totals(
