@@ -79,7 +79,9 @@ class Recogniser:
     ``pattern`` proposes spans, leftmost first and without overlap, and ``confirms`` accepts or
     drops each. A confirmed span has ``score``, raised if a ``supporting`` word is near and lowered
     if a ``doubting`` one is. ``trigger`` is a cheap pattern without which a text has no match.
-    A recogniser that ``yields`` keeps only the spans that overlap none of an earlier one.
+    A recogniser that ``yields`` keeps only the spans that overlap none of an earlier one. One that
+    ``shrinks`` may take the next words for part of a span, so it tries again without them. That
+    needs a check that seldom passes by chance.
     """
 
     kind: str
@@ -90,11 +92,19 @@ class Recogniser:
     doubting: str = ""
     trigger: str = "[0-9]"
     yields: bool = False
+    shrinks: bool = False
 
     def find(self, text: str) -> Iterator[Span]:
-        for match in regex.finditer(self.pattern, text):
-            if self.confirms(match[0]):
-                yield Span(self.kind, *match.span(), self._adjusted(text, *match.span()))
+        end = 0
+        for match in regex.finditer(self.pattern, text, overlapped=self.shrinks):
+            if match.start() >= end and (confirmed := self._confirmed(match[0])):
+                start, end = match.start(), match.start() + len(confirmed)
+                yield Span(self.kind, start, end, self._adjusted(text, start, end))
+
+    def _confirmed(self, proposed: str) -> str:
+        while proposed and not self.confirms(proposed):
+            proposed = proposed.rpartition(" ")[0] if self.shrinks else ""
+        return proposed
 
     def _adjusted(self, text: str, start: int, end: int) -> float:
         around = f"{text[max(start - _CHARS_BEFORE, 0) : start]} {text[end : end + _CHARS_AFTER]}"
@@ -146,10 +156,12 @@ CERTAIN = (
 FURTHER = (
     Recogniser(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
         passes_mod_97,
         0.8,
         "iban account bank konto compte cuenta",
+        trigger="[A-Z]{2}[0-9]{2}",
+        shrinks=True,
     ),
     Recogniser(
         "grouped_card",

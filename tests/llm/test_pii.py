@@ -51,7 +51,27 @@ def test_the_linear_patterns_find_what_the_plain_ones_do(text):
     assert all(span.score >= THRESHOLD for span in found)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1(", "a:", "AB12 ", "a.", "@a-"])
+@pytest.mark.parametrize(
+    ("text", "iban"),
+    [
+        ("pay {0} 100 EUR", "BE68 5390 0754 7034"),
+        ("{0} 2024", "ES91 2100 0418 4502 0005 1332"),
+        ("{0} OK", "SC18 SSCB 1101 0000 0000 0000 1497 USD"),
+        ("{0} {0}", "BE68 5390 0754 7034"),
+        ("FY24 {0}", "BE68 5390 0754 7034"),
+        ("ES92 2100 0418 4502 0005 1332 2024", None),
+    ],
+)
+def test_an_iban_is_told_from_the_words_around_it(text, iban):
+    (recogniser,) = (each for each in RECOGNISERS if each.kind == "iban")
+    written = text.format(iban)
+    found = [written[span.start : span.end] for span in recogniser.find(written)]
+    assert found == [iban] * text.count("{0}")
+
+
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "4 ", "a@", "+1(", "a:", "AB12 ", "a.", "@a-"]
+)
 def test_hostile_text_takes_linear_time(unit):
     started = time.process_time()
     for recogniser in RECOGNISERS:
