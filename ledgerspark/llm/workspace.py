@@ -25,6 +25,12 @@ _PARQUET_OPTIONS = {
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def write_table(frame: DataFrame, path: str, *partition_by: str) -> None:
+    """Write Parquet to a path that is not yet taken."""
+    with settings(frame.sparkSession, _DROP_SHUFFLES):
+        frame.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by))
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder for DataFrames that are computed once and then read like any table."""
@@ -34,8 +40,7 @@ class Workspace:
 
     def save(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         path = f"{self.folder}/table-{uuid4().hex}"
-        with settings(self.spark, _DROP_SHUFFLES):
-            frame.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=list(partition_by))
+        write_table(frame, path, *partition_by)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def save_measured(
