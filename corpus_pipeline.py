@@ -7,8 +7,13 @@ A null or empty text passes the three stages in the middle and ends with no toke
 length are processed whole. Where documents repeat each other, the smallest id stays, and null ids
 come last; of rows equal in id and text, one is left after the third stage. An empty table stays
 empty. The operators in ``ledgerspark.llm`` give the details.
+
+As a script, ``corpus_pipeline.py DATA_DIR OUT_DIR`` keeps every stage's result and can be resumed.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.llm.bpe import encode_documents
@@ -16,8 +21,12 @@ from ledgerspark.llm.decontamination import drop_contaminated
 from ledgerspark.llm.jaccard_join import drop_near_duplicates
 from ledgerspark.llm.line_dedup import drop_repeated_lines
 from ledgerspark.llm.queries import read_table, toxicity_model, word_vocabulary
+from ledgerspark.llm.stages import StageResult, run_stages
 from ledgerspark.llm.toxicity import drop_toxic
 from ledgerspark.llm.workspace import lasting, temporary
+from ledgerspark.session import build_session
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +72,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = work.save(stage(spark, docs, sf_dir))
         return lasting(spark).save(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> Iterator[StageResult]:
+    """Like ``run``, but keep the results in ``out_dir`` and skip the stages already finished."""
+    return run_stages(spark, STAGES, sf_dir, INPUTS, out_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, state, rows and path."""
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help=f"the folder with the tables {', '.join(INPUTS)}")
+    parser.add_argument("out_dir", help="a shared folder for the results; name it again to resume")
+    given = parser.parse_args(arguments)
+    for result in run_into(build_session(), given.data_dir, given.out_dir):
+        state = "reused" if result.is_reused else "written"
+        print(result.name, state, result.rows, result.path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
