@@ -54,6 +54,20 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, folder, tmp_pat
     )
 
 
+def test_the_script_stores_the_same_tokens_and_then_reuses_them(spark, folder, tmp_path, capsys):
+    for state in ("written", "reused"):
+        corpus_pipeline.main([folder, str(tmp_path)])
+        lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+        assert [line[:2] for line in lines] == [[name, state] for name, _ in corpus_pipeline.STAGES]
+    *_, rows, path = lines[-1]
+    assert spark.read.parquet(path).count() == int(rows)
+    columns = ("doc_id", "string(token_ids)", "decoded_sha256")
+    assert_same_rows(
+        spark.read.parquet(path).selectExpr(*columns),
+        corpus_pipeline.run(spark, folder).selectExpr(*columns),
+    )
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).count() == 0, name
