@@ -17,6 +17,7 @@ from ledgerspark.operators.graphs import MIN_SLICE_LINKS, connected_components,
 from ledgerspark.operators.skew import (
     SALT,
     HotKeys,
+    Salting,
     detect_salting,
     fits_broadcast,
     join_on,
@@ -204,9 +205,14 @@ def same_day_circles(postings: DataFrame) -> DataFrame:
         "oper_date", "payee as start", "payer as payee", "transfers as returning"
     )
     open_circles = leaving.join(returning, ["oper_date", "start"])
-    # A link closes no more circles than its payer has incoming links. So the hot keys are known
-    # from the links, and the open circles need not be computed just to be searched for them.
-    salting = partial(hot.salting, "payee", joined_as="payer")
+
+    # A link closes no more circles than its payer has incoming links, or its payee outgoing ones.
+    # So only a link between two hot accounts can be a hot key and needs to be repeated, and the
+    # open circles need not be computed just to be searched for those.
+    def salting() -> Salting:
+        incoming, outgoing = hot.salting("payee", "payer"), hot.salting("payer", "payee")
+        return Salting(F.least(incoming.ways, outgoing.ways))
+
     closing = ["oper_date", "payer", "payee"]
     circles = skew_join(open_circles, links, closing, link_rows, "inner", salting=salting)
     from_smallest = """array_min(array(

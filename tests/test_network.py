@@ -11,7 +11,9 @@ from ledgerspark.operators import graphs
 from ledgerspark.queries import network as queries
 from ledgerspark.queries.shared_sql import WITH_LEGS
 from ledgerspark.schemas import POSTINGS
+from ledgerspark.session import settings
 from tests.support.frames import assert_same_rows, frame, jan, rows_of
+from tests.support.work import shuffled_rows
 
 
 def transfers(spark, rows):
@@ -125,3 +127,11 @@ def test_circles_through_a_clearing_account(spark, as_if_large):
     assert_same_rows(
         network.same_day_circles(postings), [(jan(1), 0, 5, 3, 4), (jan(1), 0, 3, 5, 3)]
     )
+
+
+def test_the_links_of_a_clearing_account_are_not_repeated(spark, as_if_large):
+    spokes = [(jan(1), *ends) for n in range(2, 2_000) for ends in [(0, n), (n, 0), (1, n)]]
+    postings, found = transfers(spark, [*spokes, (jan(1), 0, 1)]), []
+    moved = shuffled_rows(spark, lambda: found.extend(rows_of(network.same_day_circles(postings))))
+    assert_same_rows(found, [(jan(1), 0, 1, n, 3) for n in range(2, 2_000)])
+    assert moved < 10 * len(spokes)
