@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
@@ -80,6 +81,7 @@ class Inbox:
         self.spark = spark
         self.folder = folder
         self.dialect = dialect
+        self._listing = Lock()
 
     @cached_property
     def files(self) -> DataFrame:
@@ -107,10 +109,11 @@ class Inbox:
 
         Lines are read by Spark's text source, which splits a large file among tasks.
         """
-        start = spec.name if spec else ""
-        pattern = _in_any_case(f"{start}*.csv") + "{," + ",".join(_COMPRESSIONS) + "}"
-        text = self.spark.read.text(self.folder, lineSep="\n", pathGlobFilter=pattern)
         listed = self.files_for(spec) if spec else self.files
+        with self._listing:
+            text = self._text
+        if spec:
+            text = text.where(F.col("_metadata.file_name").rlike("^" + _in_any_case(spec.name)))
         if only is not None:
             listed, text = only, text.where(_is_named_in(only))
         lines = text.selectExpr(
@@ -121,6 +124,12 @@ class Inbox:
         )
         return Delivery(listed, lines, self.dialect)
 
+    @cached_property
+    def _text(self) -> DataFrame:
+        """The scan that all deliveries share, since each scan keeps a listing on the driver."""
+        pattern = _in_any_case("*.csv") + "{," + ",".join(_COMPRESSIONS) + "}"
+        return self.spark.read.text(self.folder, lineSep="\n", pathGlobFilter=pattern)
+
     def _list_files(self) -> DataFrame:
         listing = self.spark.read.load(self.folder, "binaryFile")
         # A scan has no row for a file of zero bytes, nor for a folder or a hidden file.

@@ -192,3 +192,18 @@ def test_a_failed_table_stops_no_other_and_is_loaded_on_restart(
 
     inbox = deliver(ft_posting_f_more="oper_date\n10.1.18")
     assert load.load_new_extracts(restarted, inbox, specs) == [LoadResult(POSTINGS.name, 2, 1, 2)]
+
+
+def test_the_deliveries_of_an_inbox_share_one_listing(spark, deliver, monkeypatch):
+    inbox = deliver(ft_posting_f="oper_date", ft_balance_f="on_date")
+    scans, scan = [], type(spark.read).text
+
+    def recorded(reader, folder, **options):
+        scans.append(folder)
+        return scan(reader, folder, **options)
+
+    monkeypatch.setattr(type(spark.read), "text", recorded)
+    for spec, header in ((POSTINGS, "oper_date"), (SNAPSHOTS, "on_date")):
+        for only in (None, inbox.files_for(spec)):
+            assert_same_rows(inbox.delivery(spec, only).lines.select("raw"), [(header,)])
+    assert scans == [inbox.folder]
