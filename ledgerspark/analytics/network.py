@@ -14,20 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.graphs import MIN_SLICE_LINKS, connected_components, map_slices, reslice
-from ledgerspark.operators.skew import (
-    SALT,
-    HotKeys,
-    Salting,
-    detect_salting,
-    fits_broadcast,
-    join_on,
-    skew_join,
-)
-from ledgerspark.session import shuffle_tasks
+from ledgerspark.operators.skew import SALT, HotKeys, Salting, detect_salting, join_on, skew_join
 from ledgerspark.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured, spilled
 
 _NEVER = 2**31 - 1
 
+# The more flows a task has, the more of what they pass on is added up before it is shuffled.
+_FLOWS_PER_TASK = 4_000_000
+
 
 def transfers(postings: DataFrame) -> DataFrame:
     """The postings that move money on an ``oper_date`` from a ``payer`` to another ``payee``."""
@@ -151,21 +145,23 @@ def flow_rank(debit_legs: DataFrame, iterations: int = 20, damping: float = 0.85
 
     # An empty flow to itself keeps an account that receives nothing in every iteration's result.
     flows = flows.union(members.selectExpr("account_rk", "account_rk", "0D"))
-    # The flows are laid out once; only the scores travel in each iteration.
-    if fits_broadcast(members, count):
-        keys, send = ["account_rk"], F.broadcast
-        tasks = min(ceil(flow_count / MIN_SLICE_LINKS), shuffle_tasks(flows.sparkSession))
-        flows = flows.repartition(tasks, "payee")
-    else:
-        salting = detect_salting(flows, ["account_rk"])
-        keys, send = ["account_rk", SALT], salting.replicate
-        flows = salting.spread(flows)
+    # The flows are laid out once; only the scores and their sums travel in each iteration.
+    cores = flows.sparkSession.sparkContext.defaultParallelism
+    tasks = ceil(max(flow_count / _FLOWS_PER_TASK, min(flow_count / MIN_SLICE_LINKS, cores)))
+    salting, keys = detect_salting(flows, ["account_rk"]), ["account_rk", SALT]
+
+    def send(by_account: DataFrame) -> DataFrame:
+        return salting.replicate(by_account).repartition(tasks, *keys).hint("shuffle_hash")
+
+    flows = salting.spread(flows).repartition(tasks, *keys)
     shares = join_on(flows, send(members), keys, "inner").selectExpr(
         *keys, "payee", "nvl(flow / outflow, 0) as share"
     )
 
     shares.persist()
     try:
+        # Spark relies on the layout of a cached result only once that has been computed.
+        shares.count()
         for _ in range(iterations):
             passed_on = join_on(shares, send(scores), keys, "inner").groupBy("payee")
             received, measured = checkpoint_measured(

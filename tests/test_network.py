@@ -104,6 +104,18 @@ def test_flow_rank_equals_twenty_plain_iterations(spark, data_dir, duck):
     assert ranked == pytest.approx(scores, rel=1e-10)
 
 
+def test_an_iteration_of_flow_rank_shuffles_far_fewer_rows_than_there_are_flows(spark, as_if_large):
+    legs = spark.range(0, 40_000, 1, 2).selectExpr(
+        "id div 200 as account_rk",
+        "id % 200 as counter_account_rk",
+        *[f"1 as {name}" for name in ("amount", "rate", "amount_rub")],
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        once = shuffled_rows(spark, lambda: network.flow_rank(legs, iterations=1))
+        twice = shuffled_rows(spark, lambda: network.flow_rank(legs, iterations=2))
+    assert twice - once < 2_000
+
+
 def test_flow_rank_with_a_salted_hub(spark, as_if_large):
     legs = spark.range(1, 1_000).selectExpr(
         "0L as account_rk",
