@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.skew import skew_join
 from ledgerspark.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 
-# The bounds on the number of links that one task holds in memory.
+# The bounds on the number of links that one task holds in memory. Following them takes several
+# times their own size, and an executor runs a Python worker for each of its cores.
 MIN_SLICE_LINKS = 20_000
-MAX_SLICE_LINKS = 4_000_000
+MAX_SLICE_LINKS = 1_000_000
 
 # The multiplier of Fibonacci hashing: 2^64 divided by the golden ratio.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -30,6 +31,7 @@ def map_slices(links: DataFrame, solve: Callable[..., tuple], schema: str) -> Da
 
     def solve_held(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+        held.clear()
         return pa.record_batch(list(solve(*columns)), names=names)
 
     def solve_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +41,7 @@ def map_slices(links: DataFrame, solve: Callable[..., tuple], schema: str) -> Da
             rows += batch.num_rows
             if rows >= limit:
                 yield solve_held(held)
-                held, rows = [], 0
+                rows = 0
         if held:
             yield solve_held(held)
 

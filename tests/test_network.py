@@ -69,6 +69,13 @@ def test_funds_follow_a_long_chain_but_never_back_in_time(spark):
     assert_same_rows(network.trace_funds(postings, known), expected)
 
 
+def test_a_worker_holds_a_bounded_piece_of_a_large_slice(spark):
+    links = spark.range(0, 3_000_000, 1, 1)
+    pieces = graphs.map_slices(links, lambda ids: ([len(ids)],), "links bigint")
+    sizes = [size for (size,) in rows_of(pieces)]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 1_100_000
+
+
 def test_funds_are_traced_across_slices(spark, small_slices):
     rng = Random(7)
     rows = [(jan(rng.randint(1, 4)), *rng.sample(range(150), 2)) for _ in range(500)]
