@@ -45,10 +45,15 @@ def _per_side(rows: DataFrame, shared: list[str], *own: str) -> DataFrame:
     return rows.selectExpr(*shared, stacked).where("account_rk is not null")
 
 
+def _size(side: str) -> str:
+    return f"log1p(abs(double({side}_amount) * {side}_rate))"
+
+
 def _profiles(described: DataFrame, pairs: DataFrame) -> DataFrame:
     """One ``profile`` per side and account. Its map of entry slots has at most 25 keys."""
+    sized = described.withColumns({f"{side}_size": F.expr(_size(side)) for side in SIDES})
     habits = (
-        _per_side(described, ["slot"], "account_rk", "size")
+        _per_side(sized, ["slot"], "account_rk", "size")
         .groupBy("side", "account_rk", "slot")
         .agg(
             F.expr("count(1) as legs"),
@@ -76,7 +81,7 @@ def _profiles(described: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _surprises(side: str) -> dict[str, str]:
     """SQL for each aspect on one side; null where there is nothing to compare with."""
-    profile, size = f"{side}_profile", f"{side}_size"
+    profile, size = f"{side}_profile", _size(side)
     # A posting is compared with the account's other postings, so it cannot excuse itself.
     others = f"nullif({profile}.sized - 1, 0)"
     mean = f"(({profile}.sizes - {size}) / {others})"
@@ -94,28 +99,36 @@ def _surprises(side: str) -> dict[str, str]:
 def score_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every posting with a score per aspect, their sum, and the ``main_reason`` for it."""
     valued = Valuation.build(accounts, rates).postings(postings)
-    sizes = [f"log1p(abs(double({side}_amount) * {side}_rate)) as {side}_size" for side in SIDES]
-    described = checkpoint(valued.selectExpr(*TIMED_POSTINGS.columns, *sizes, f"{_SLOT} as slot"))
+    kept = [*TIMED_POSTINGS.columns, *[f"{side}_rate" for side in SIDES], f"{_SLOT} as slot"]
+    described = checkpoint(valued.selectExpr(*kept))
     meetings = described.dropna(subset=_ENDS).groupBy(*_ENDS).agg(F.expr("count(1) as meetings"))
     pairs, pair_rows = checkpoint_counted(meetings)
     profiles, profile_rows = checkpoint_counted(_profiles(described, pairs))
 
     both_ends = ", ".join(_ENDS)
     hot = HotKeys(described, both_ends, *_ENDS)
-    scored = skew_join(described, pairs, _ENDS, pair_rows, salting=partial(hot.salting, both_ends))
+    # Most pairs meet only once, which the postings can tell from finding no row.
+    regulars, salting = pairs.where("meetings > 1"), partial(hot.salting, both_ends)
+    has_both = " and ".join(f"{end} is not null" for end in _ENDS)
+    scored = (
+        skew_join(described, regulars, _ENDS, pair_rows, salting=salting)
+        .withColumn("meetings", F.expr(f"if({has_both}, nvl(meetings, 1), null)"))
+        .withColumns({aspect: F.lit(0.0) for aspect in ASPECTS})
+    )
     for side, end in zip(SIDES, _ENDS, strict=True):
         own = profiles.where(F.col("side") == side).drop("side").toDF(end, f"{side}_profile")
         salting = partial(hot.salting, end)
         scored = skew_join(
             scored, own, [end], profile_rows, salting=salting, extra_bytes=_PROFILE_BYTES
         )
-
-    surprises = [_surprises(side) for side in SIDES]
-    parts = [
-        f"rint(greatest(0D, {surprises[0][aspect]}, {surprises[1][aspect]}) * 1e4) / 1e4"
-        f" as {aspect}_score"
-        for aspect in ASPECTS
-    ]
+        # A profile is far larger than a posting, so it is used up before the next shuffle.
+        worst = {
+            aspect: F.expr(f"rint(greatest({aspect}, ({surprise}) * 1e4))")
+            for aspect, surprise in _surprises(side).items()
+        }
+        scored = scored.withColumns(worst).drop(f"{side}_profile", f"{side}_rate")
+
+    parts = [f"{aspect} / 1e4 as {aspect}_score" for aspect in ASPECTS]
     ranked = ", ".join(
         f"struct({aspect}_score as score, '{aspect}' as aspect)" for aspect in ASPECTS
     )
