@@ -76,3 +76,16 @@ def test_an_incomplete_date_format_is_refused(spark):
 def test_a_type_without_a_rule_is_refused(spark):
     with pytest.raises(ValueError, match="no cleaning rule"):
         cleaning.parse_as(F.col("cell"), "boolean")
+
+
+def test_a_timestamp_is_rewritten_once_whatever_fields_it_has(spark):
+    moments = {
+        "9.1.18 7": datetime(2018, 1, 9, 7),
+        "9.1.18 7:05": datetime(2018, 1, 9, 7, 5),
+        "9.1.18 23'09": datetime(2018, 1, 9, 23, 0, 9),
+        "0001-1-1 0,25": datetime(1, 1, 1, microsecond=250_000),
+        "29.2.18 7": None,
+    }
+    parsed = cleaning.parse_timestamp(F.col("cell"), times=[" H", " H:mm", " H'ss", " H,S"])
+    assert applied(spark, moments, parsed) == moments
+    assert str(parsed).count("regexp_replace") == 1
