@@ -9,6 +9,7 @@ revalued.
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from ledgerspark.operators.temporal import expand_days, mark_runs
 from ledgerspark.periods import ONE_DAY, Period, in_period
 from ledgerspark.schemas import BALANCE_MART, TOTAL, TURNOVER_MART
 
+# The bounds on the number of a journal's entries that one task gets.
+MIN_TASK_ENTRIES = 50_000
+MAX_TASK_ENTRIES = 500_000
+
 
 def opening_balance(snapshots: DataFrame, rates: RateLookup, day: date) -> DataFrame:
     """The snapshot of a day as rows of the balance mart, valued in the snapshot's own currency."""
@@ -56,8 +61,23 @@ def account_terms(accounts: DataFrame, period: Period, attributes: Sequence[str]
     )
 
 
+def journal_tasks(accounts: DataFrame, movements: DataFrame) -> int:
+    """Among how many tasks to divide the journal of these accounts and postings or turnover.
+
+    A task sorts its entries several times and holds all those sorts at once, so their compressed
+    size, by which Spark would divide them, says little about the memory that they take.
+    """
+    entries = 2 * accounts.count() + movements.count()
+    cores = accounts.sparkSession.sparkContext.defaultParallelism
+    return ceil(max(entries / MAX_TASK_ENTRIES, min(entries / MIN_TASK_ENTRIES, cores), 2))
+
+
 def account_journal(
-    terms: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
+    terms: DataFrame,
+    turnover: DataFrame,
+    opening: DataFrame,
+    period: Period,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each account's new terms, opening balance and daily turnover as one sequence of entries.
 
@@ -71,6 +91,8 @@ def account_journal(
         in_period(turnover, "on_date", period).selectExpr("*", "true as has_postings"),
     ]
     entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
+    if tasks:
+        entries = entries.repartition(tasks, "account_rk")
     # Within a day the terms come first, then the opening balance, then the turnover.
     so_far = "partition by account_rk order by on_date, has_postings rows unbounded preceding"
     return (
@@ -134,7 +156,8 @@ def account_balance(
     accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
 ) -> DataFrame:
     """The balance mart: one row per account and day of the period on which it is in force."""
-    journal = account_journal(account_terms(accounts, period), turnover, opening, period)
+    tasks = journal_tasks(accounts, in_period(turnover, "on_date", period))
+    journal = account_journal(account_terms(accounts, period), turnover, opening, period, tasks)
     return expand_days(running_balance(journal)).selectExpr(*BALANCE_MART.columns)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ledgerspark.operators import balances, form101
 from ledgerspark.operators.lookups import RateLookup, convert_currency
 from ledgerspark.operators.turnover import account_turnover, daily_totals
-from ledgerspark.periods import Period
+from ledgerspark.periods import Period, in_period
 from ledgerspark.schemas import RATES
 from ledgerspark.sources.ledger import Ledger
 from ledgerspark.sources.tables import empty_table
@@ -42,18 +42,22 @@ class Books:
         wanted = list(dict.fromkeys(["currency_rk", *attributes]))
         return balances.account_terms(self.ledger.accounts, self.period, wanted)
 
-    def journal(self, terms: DataFrame, postings: DataFrame, opening: DataFrame) -> DataFrame:
+    def journal(
+        self, terms: DataFrame, postings: DataFrame, opening: DataFrame, tasks: int | None = None
+    ) -> DataFrame:
         """The journal of some postings and opening balances.
 
         It knows each day's currency already, so converting it saves the turnover mart's join.
         """
         daily = daily_totals(postings, self.period)
-        journal = balances.account_journal(terms, daily, opening, self.period)
+        journal = balances.account_journal(terms, daily, opening, self.period, tasks)
         return convert_currency(journal, self.rates, "on_date", ["credit_amount", "debet_amount"])
 
     def spans(self, *attributes: str) -> DataFrame:
         """The balances as spans of days, with the named attributes of the account."""
-        journal = self.journal(self.terms(*attributes), self.ledger.postings, self.opening)
+        postings = in_period(self.ledger.postings, "oper_date", self.period)
+        tasks = balances.journal_tasks(self.ledger.accounts, postings)
+        journal = self.journal(self.terms(*attributes), postings, self.opening, tasks)
         return balances.running_balance(journal, attributes)
 
     @cached_property
