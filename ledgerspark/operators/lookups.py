@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounting import ROUBLE_CODES, is_rouble, ledger_account, side_sign
 from ledgerspark.functions.money import in_roubles
-from ledgerspark.operators.skew import HotKeys, Salting, join_on, skew_join
+from ledgerspark.operators.skew import HotKeys, Salting, fits_broadcast, join_on, skew_join
 from ledgerspark.operators.temporal import covers, effective_intervals
 from ledgerspark.periods import Period
 from ledgerspark.schemas import ACCOUNTS, RATE, RATES
@@ -134,6 +134,9 @@ class AccountLookup:
             salting = partial(hot.salting, key)
             names = {name: prefix + name for name in ["account_rk", *attributes]}
             short = self._flagged.where("not _is_long").drop("_is_long").withColumnsRenamed(names)
+            if not fits_broadcast(short, self.rows):
+                # Spark would go by the size of the compressed files, and broadcast it all the same.
+                short = short.hint("shuffle_hash")
             joined = skew_join(joined, short, [key], self.rows, "left", covers(day), salting)
             joined = joined.drop(*_BOUNDS)
             if self._weekly_rows:
