@@ -65,7 +65,7 @@ def read_dates(table: Table, days: Collection[date]) -> DataFrame:
 
 
 def replace_dates(table: Table, rows: DataFrame, days: Collection[date]) -> None:
-    """Make ``rows`` all that a mart holds for their dates. A single date needs no shuffle."""
+    """Make ``rows`` all that a mart holds for their dates."""
     if len(days) == 1:
         table.write_partition(rows, *days)
     else:

@@ -18,7 +18,9 @@ class TableSpec:
     """A table's place in the warehouse, its columns with their SQL types, and its key.
 
     The rows of a partition are further divided by a hash of the key column ``bucket_by``, so that
-    changing some keys rewrites only their buckets.
+    changing some keys rewrites only their buckets. Without ``rebalance``, rows are written by the
+    tasks that hold them, in a file per task and partition. That suits rows that come evenly divided
+    by account, as those of the marts do.
     """
 
     layer: str
@@ -27,6 +29,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition: str | None = None
     bucket_by: str | None = None
+    rebalance: bool = True
 
     @property
     def ddl(self) -> str:
@@ -166,6 +169,7 @@ TURNOVER_MART = TableSpec(
     },
     key=("on_date", "account_rk"),
     partition="on_date",
+    rebalance=False,
 )
 
 BALANCE_MART = TableSpec(
@@ -174,6 +178,7 @@ BALANCE_MART = TableSpec(
     {"on_date": "date", "account_rk": "bigint", "balance_out": TOTAL, "balance_out_rub": ROUBLES},
     key=("on_date", "account_rk"),
     partition="on_date",
+    rebalance=False,
 )
 
 BALANCE_INTERVALS = TableSpec(

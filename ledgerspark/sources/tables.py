@@ -202,7 +202,7 @@ class Table(StoredTable):
         placement, write = self._placement(base), f"{_WRITE}=w{uuid4().hex}"
         rows = rows.selectExpr(*self.spec.casts)
         rows = rows.withColumns({name: F.expr(value) for name, value in placement.items()})
-        if shuffle and (self.spec.partition or self.spec.bucket_by):
+        if shuffle and self.spec.rebalance and (self.spec.partition or self.spec.bucket_by):
             # Unlike repartition, rebalance splits a large partition among many tasks.
             rows = rows.hint("rebalance", *placement)
         rows, observation = observed(rows)
