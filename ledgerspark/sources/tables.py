@@ -206,7 +206,7 @@ class Table(StoredTable):
             # Unlike repartition, rebalance splits a large partition among many tasks.
             rows = rows.hint("rebalance", *placement)
         rows, observation = observed(rows)
-        rows.write.partitionBy(*placement).parquet(f"{self.path}/{write}")
+        rows.write.partitionBy(*placement).parquet(f"{self.path}/{write}", compression="zstd")
         pattern = "/".join(f"{name}=*" for name in placement)
         parts = files.folders_below(self.spark, f"{self.path}/{write}", pattern)
         return dict.fromkeys(parts, write), observation.get["rows"]
