@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark.analytics import controls, dimensions
 from ledgerspark.analytics.positions import as_spans
@@ -32,7 +33,10 @@ def _controls(
         return controls.daily_proof(postings, accounts, rates).where("incomplete + unbalanced > 0")
 
     def snapshot_differences() -> DataFrame:
-        balances = as_spans(read_dates(warehouse.table(BALANCE_MART), period.days()))
+        dates = in_period(ledger.snapshots, "on_date", period).select("on_date").distinct()
+        has_snapshot = F.col("on_date").isin([day for (day,) in dates.collect()])
+        stored = read_dates(warehouse.table(BALANCE_MART), period.days())
+        balances = as_spans(stored.where(has_snapshot))
         compared = controls.reconcile_snapshots(ledger.snapshots, balances, period)
         return compared.where("outcome != 'equal'")
 
