@@ -46,8 +46,10 @@ def unbooked_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         when on_date > closed then 'closed'
         else 'gap'
     end as reason"""
+    # Spark would do an anti join before the daily totals, with all of an account's legs in a task.
     return (
-        join_on(daily_totals(postings), intervals, ["account_rk"], "anti", covers("on_date"))
+        join_on(daily_totals(postings), intervals, ["account_rk"], "left", covers("on_date"))
+        .where("valid_from is null")
         .join(lifetimes, "account_rk", "left")
         .groupBy("account_rk", F.expr(reason))
         .agg(
