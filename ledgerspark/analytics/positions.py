@@ -61,15 +61,18 @@ def exchange_differences(
 
 def balance_statistics(spans: DataFrame) -> DataFrame:
     """Each account's average, lowest and highest balance over the days it is in force."""
+    # The peak is found among the spans. To find it among the days, Spark would sort them all.
+    peak = "min(struct(-balance_out as negated, valid_from)) over (partition by account_rk)"
     summed = (
-        expand_days(spans)
+        expand_days(spans.withColumn("peak", F.expr(peak)))
         .groupBy("account_rk")
         .agg(
             F.expr("count(1) as days_in_force"),
             F.sum("balance_out").alias("summed"),
             F.sum("balance_out_rub").alias("summed_rub"),
             F.min("balance_out").alias("min_balance"),
-            F.expr("min(struct(-balance_out as negated, on_date)) as peak"),
+            F.expr("max(balance_out) filter (where on_date = peak.valid_from) as max_balance"),
+            F.min("peak.valid_from").alias("max_date"),
         )
     )
     average = mean_in_kopecks("summed", "days_in_force")
@@ -80,8 +83,8 @@ def balance_statistics(spans: DataFrame) -> DataFrame:
         f"cast({average} as {TOTAL}) as average_balance",
         f"cast({average_rub} as decimal(30,2)) as average_balance_rub",
         "min_balance",
-        "-peak.negated as max_balance",
-        "peak.on_date as max_date",
+        "max_balance",
+        "max_date",
     )
 
 

@@ -43,12 +43,16 @@ def previous_balance(balances: DataFrame, day: date) -> DataFrame:
     )
 
 
-def account_terms(accounts: DataFrame, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
+def account_terms(
+    accounts: DataFrame, period: Period, attributes: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Each account's intervals in the period, with its ``sign`` and the wanted attributes.
 
     Intervals with the same ``run_start`` follow without a gap and so share one running balance.
     ``reaches_close`` marks those of the run that lasts until the end of the period.
     """
+    if tasks:
+        accounts = accounts.repartition(tasks, "account_rk")
     intervals = account_intervals(accounts, ["sign", *attributes], period)
     whole_account = (
         "over (partition by account_rk order by valid_from"
@@ -157,7 +161,8 @@ def account_balance(
 ) -> DataFrame:
     """The balance mart: one row per account and day of the period on which it is in force."""
     tasks = journal_tasks(accounts, in_period(turnover, "on_date", period))
-    journal = account_journal(account_terms(accounts, period), turnover, opening, period, tasks)
+    terms = account_terms(accounts, period, tasks=tasks)
+    journal = account_journal(terms, turnover, opening, period, tasks)
     return expand_days(running_balance(journal)).selectExpr(*BALANCE_MART.columns)
 
 

@@ -38,9 +38,15 @@ class Books:
     def turnover(self) -> DataFrame:
         return account_turnover(self.ledger.postings, self.ledger.accounts, self.rates, self.period)
 
-    def terms(self, *attributes: str) -> DataFrame:
+    @cached_property
+    def tasks(self) -> int:
+        """Among how many tasks to divide the accounts wherever their histories are sorted."""
+        postings = in_period(self.ledger.postings, "oper_date", self.period)
+        return balances.journal_tasks(self.ledger.accounts, postings)
+
+    def terms(self, *attributes: str, tasks: int | None = None) -> DataFrame:
         wanted = list(dict.fromkeys(["currency_rk", *attributes]))
-        return balances.account_terms(self.ledger.accounts, self.period, wanted)
+        return balances.account_terms(self.ledger.accounts, self.period, wanted, tasks)
 
     def journal(
         self, terms: DataFrame, postings: DataFrame, opening: DataFrame, tasks: int | None = None
@@ -55,9 +61,8 @@ class Books:
 
     def spans(self, *attributes: str) -> DataFrame:
         """The balances as spans of days, with the named attributes of the account."""
-        postings = in_period(self.ledger.postings, "oper_date", self.period)
-        tasks = balances.journal_tasks(self.ledger.accounts, postings)
-        journal = self.journal(self.terms(*attributes), postings, self.opening, tasks)
+        terms = self.terms(*attributes, tasks=self.tasks)
+        journal = self.journal(terms, self.ledger.postings, self.opening, self.tasks)
         return balances.running_balance(journal, attributes)
 
     @cached_property
