@@ -46,10 +46,10 @@ class Extracts:
     def readable(self) -> DataFrame:
         return self.files.where("fault is null")
 
-    def distinct_rows(
+    def rows(
         self, files: DataFrame, layout: Column, to_row: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Each file's distinct data rows, with ``file_id`` and their number of ``copies``.
+        """Each file's rows with their ``file_id``. ``like_header`` marks the header and its copies.
 
         ``files`` are readable rows of ``self.files``, and ``layout`` is worked out once for each.
         ``to_row`` gets the records with their ``cells`` and ``layout`` and adds the row's columns.
@@ -66,7 +66,13 @@ class Extracts:
             .select("file_id", "layout", "text", like_header.alias("like_header"))
             .withColumn("cells", split_cells(F.col("text"), self.dialect.separator))
         )
-        rows = to_row(records).drop("text", "cells", "layout")
+        return to_row(records).drop("text", "cells", "layout")
+
+    def distinct_rows(
+        self, files: DataFrame, layout: Column, to_row: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Each file's distinct data ``rows``, with ``file_id`` and their number of ``copies``."""
+        rows = self.rows(files, layout, to_row)
         # A split file has no stable line numbers. So the header is cleaned like any record and
         # one copy is taken off here, which leaves a header that is repeated as data in place.
         return (

@@ -6,8 +6,10 @@ Integers with gaps or decimal points are ``whole_text``: identifiers that went t
 spreadsheet. They are restored as digits, with 0 for a gap, and padded if the name has ``code``.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,26 @@ def _restored_digits(text: Column, column_name: Column) -> Column:
     return F.when(column_name.contains("code"), cleaning.pad_code(digits)).otherwise(digits)
 
 
+def _summarize_batches(cells: DataFrame, summaries: dict[str, tuple[str, str]]) -> DataFrame:
+    """Reduce each batch of cells to a row for each value of the columns that are not summarized.
+
+    A summary is a column and an Arrow aggregate that keeps its type. Spark itself would sort all
+    the cells of a task to find their least and greatest text.
+    """
+    types, aggregates = dict(cells.dtypes), list(summaries.values())
+    keys = [name for name in cells.columns if name not in dict(aggregates)]
+    fields = [f"{key} {types[key]}" for key in keys]
+    fields += [f"{name} {types[column]}" for name, (column, _) in summaries.items()]
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            summary = groups.aggregate(aggregates).select([*keys, *map("_".join, aggregates)])
+            yield from summary.rename_columns([*keys, *summaries]).to_batches()
+
+    return cells.mapInArrow(summarize, ", ".join(fields))
+
+
 def _profile_columns(extracts: Extracts) -> DataFrame:
     """One row per column with its ``kind``, and its range both as written and as restored digits.
 
@@ -56,17 +78,36 @@ def _profile_columns(extracts: Extracts) -> DataFrame:
         )
 
     is_text = ~value.rlike(cleaning.NUMBER) | value.rlike(r"\A[+-]?\d{19}")
+    column = ("file_id", "position", "column_name")
+    cells = extracts.rows(extracts.readable, F.col("header"), to_values).select(
+        *column,
+        F.expr("if(like_header, nvl(value, ''), null) as header_cell"),
+        F.expr("value is null as is_gap"),
+        is_text.alias("is_text"),
+        (~value.rlike(cleaning.WHOLE_NUMBER)).alias("is_fraction"),
+        value.contains(".").alias("has_point"),
+        F.expr("1L as copies"),
+        value,
+        _restored_digits(value, F.col("column_name")).alias("digits"),
+    )
+    summaries = {"copies": ("copies", "sum")} | {
+        f"{end}_{text}": (text, end) for text in ("value", "digits") for end in ("min", "max")
+    }
+    batches = _summarize_batches(cells, summaries)
     return (
-        extracts.distinct_rows(extracts.readable, F.col("header"), to_values)
-        .withColumn("digits", _restored_digits(value, F.col("column_name")))
-        .groupBy("file_id", "position", "column_name")
+        batches.groupBy(*batches.drop(*summaries).columns)
+        .agg(*[F.expr(f"{how}({name}) as {name}") for name, (_, how) in summaries.items()])
+        # The header itself is no data, but a record that repeats it is.
+        .withColumn("copies", F.expr("copies - nvl2(header_cell, 1, 0)"))
+        .where("copies > 0")
+        .groupBy(*column)
         .agg(
-            F.bool_or(is_text).alias("has_text"),
-            F.bool_or(~value.rlike(cleaning.WHOLE_NUMBER)).alias("has_fraction"),
-            F.expr("bool_or(value is null or contains(value, '.')) as has_gap_or_point"),
-            F.expr("sum(if(value is null, copies, 0)) as gaps"),
-            F.expr("array(min(value), max(value)) as written_range"),
-            F.expr("array(min(digits), max(digits)) as restored_range"),
+            F.expr("bool_or(is_text) as has_text"),
+            F.expr("bool_or(is_fraction) as has_fraction"),
+            F.expr("bool_or(is_gap or has_point) as has_gap_or_point"),
+            F.expr("sum(if(is_gap, copies, 0)) as gaps"),
+            F.expr("array(min(min_value), max(max_value)) as written_range"),
+            F.expr("array(min(min_digits), max(max_digits)) as restored_range"),
         )
         .withColumn("kind", F.expr(_KIND))
     )
