@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.accounting import signed_movement
-from ledgerspark.functions.money import exact
+from ledgerspark.functions.money import exact, minus
 from ledgerspark.operators.lookups import RateLookup, account_intervals, convert_currency
 from ledgerspark.operators.temporal import expand_days, mark_runs
 from ledgerspark.periods import ONE_DAY, Period, in_period
@@ -156,13 +156,25 @@ def fill_idle_days(spans: DataFrame) -> DataFrame:
     return expand_days(spans).withColumns(turnover).drop("valid_from", "valid_to")
 
 
+def _net_credits(turnover: DataFrame) -> DataFrame:
+    """Each day's turnover as the one credit that has the same effect on the balances."""
+    return turnover.selectExpr(
+        *TURNOVER_MART.key,
+        "nvl(credit_amount, 0) - nvl(debet_amount, 0) as credit_amount",
+        f"{minus('nvl(credit_amount_rub, 0)', 'nvl(debet_amount_rub, 0)')} as credit_amount_rub",
+    )
+
+
 def account_balance(
     accounts: DataFrame, turnover: DataFrame, opening: DataFrame, period: Period
 ) -> DataFrame:
     """The balance mart: one row per account and day of the period on which it is in force."""
     tasks = journal_tasks(accounts, in_period(turnover, "on_date", period))
     terms = account_terms(accounts, period, tasks=tasks)
-    journal = account_journal(terms, turnover, opening, period, tasks)
+    # Netted, an entry takes half as many amounts through the journal's shuffle and sorts.
+    journal = account_journal(terms, _net_credits(turnover), opening, period, tasks).selectExpr(
+        "*", "0 as debet_amount", "0 as debet_amount_rub"
+    )
     return expand_days(running_balance(journal)).selectExpr(*BALANCE_MART.columns)
 
 
