@@ -115,9 +115,14 @@ def as_spans(balances: DataFrame) -> DataFrame:
     )
 
 
-def unchanged_intervals(spans: DataFrame) -> DataFrame:
-    """The longest intervals in which neither of an account's two balances changes."""
+def unchanged_intervals(spans: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The longest intervals in which neither of an account's two balances changes.
+
+    ``tasks`` share the sorting of the spans; the journal that they come from needs as many.
+    """
     balances = spans.select(*BALANCE_INTERVALS.columns)
+    if tasks:
+        balances = balances.repartition(tasks, "account_rk")
     return merge_runs(balances, "account_rk", BALANCE_MART.payload)
 
 

@@ -151,10 +151,13 @@ def mark_runs(intervals: DataFrame, entity: str, same: Sequence[str] = ()) -> Da
 
 def merge_runs(intervals: DataFrame, entity: str, values: Sequence[str]) -> DataFrame:
     """Join adjacent intervals with equal values into the longest possible ones."""
+    run = f"struct({', '.join(['run_start', *values])})"
+    following = f"lead({run}) over (partition by {entity} order by valid_from)"
+    # A run's last interval has both its ends, so no table of all of a task's runs is needed.
     return (
         mark_runs(intervals, entity, values)
-        .groupBy(entity, "run_start", *values)
-        .agg(F.expr("max_by(valid_to, valid_from) as valid_to"))
+        .withColumn("_goes_on", F.expr(f"{run} <=> {following}"))
+        .where("not _goes_on")
         .selectExpr(entity, "run_start as valid_from", "valid_to", *values)
     )
 
