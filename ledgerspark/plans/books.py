@@ -38,7 +38,6 @@ class Books:
     def turnover(self) -> DataFrame:
         return account_turnover(self.ledger.postings, self.ledger.accounts, self.rates, self.period)
 
-    @cached_property
     def tasks(self) -> int:
         """Among how many tasks to divide the accounts wherever their histories are sorted."""
         postings = in_period(self.ledger.postings, "oper_date", self.period)
@@ -61,8 +60,9 @@ class Books:
 
     def spans(self, *attributes: str) -> DataFrame:
         """The balances as spans of days, with the named attributes of the account."""
-        terms = self.terms(*attributes, tasks=self.tasks)
-        journal = self.journal(terms, self.ledger.postings, self.opening, self.tasks)
+        tasks = self.tasks()
+        terms = self.terms(*attributes, tasks=tasks)
+        journal = self.journal(terms, self.ledger.postings, self.opening, tasks)
         return balances.running_balance(journal, attributes)
 
     @cached_property

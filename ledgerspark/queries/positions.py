@@ -99,7 +99,7 @@ def balance_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     books = january_books(spark, data_dir)
     spans = books.spans().unionByName(positions.as_spans(books.opening), allowMissingColumns=True)
     table = Warehouse.temporary(spark).table(BALANCE_INTERVALS)
-    table.replace(positions.unchanged_intervals(spans, books.tasks))
+    table.replace(positions.unchanged_intervals(spans, books.tasks()))
     return table.read()
 
 
