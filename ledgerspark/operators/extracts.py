@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from ledgerspark.functions.delimited import (
     unquote,
 )
 from ledgerspark.operators.records import MAX_RECORD_BYTES, join_wrapped_lines
-from ledgerspark.operators.skew import skew_join
+from ledgerspark.operators.skew import Salting, counted_salting, skew_join
 from ledgerspark.schemas import TableSpec
 from ledgerspark.sources.inbox import Delivery, Dialect
 from ledgerspark.sources.scratch import checkpoint, checkpoint_measured
@@ -60,8 +61,9 @@ class Extracts:
         raw = self.records.select("source", "raw")
         like_header = F.expr("octet_length(raw) = header_bytes and sha2(raw, 256) = header_digest")
         weight = _FILE_BYTES + self.header_weight
+        join = partial(skew_join, salting=_file_salting(self.files), extra_bytes=weight)
         records = (
-            skew_join(raw, details, ["source"], self.file_count, "inner", extra_bytes=weight)
+            join(raw, details, ["source"], self.file_count, "inner")
             .withColumn("text", decode_record(F.col("raw"), F.col("encoding")))
             .select("file_id", "layout", "text", like_header.alias("like_header"))
             .withColumn("cells", split_cells(F.col("text"), self.dialect.separator))
@@ -108,6 +110,11 @@ class Extracts:
         return self.distinct_rows(files, F.expr(f"array({positions})"), to_row)
 
 
+def _file_salting(files: DataFrame) -> Callable[[], Salting]:
+    """Splits large files by their inspected sizes, so that no file is opened to find them."""
+    return cache(partial(counted_salting, files, "source", "records + 1"))
+
+
 def header_position(name: str) -> str:
     """SQL for a column's place in a file's ``header``, counted from 0; -1 if it is missing."""
     return f"cast(array_position(header, '{name}') - 1 as int)"
@@ -135,8 +142,9 @@ def read_extracts(delivery: Delivery) -> Extracts:
     records = delivery.lines
     if found["wrapped"]:
         wrapped = files.where("open_quote").select("source")
-        wrapped_lines = skew_join(records, wrapped, ["source"], found["wrapped"], "semi")
-        plain_lines = skew_join(records, wrapped, ["source"], found["wrapped"], "anti")
+        join = partial(skew_join, salting=_file_salting(files))
+        wrapped_lines = join(records, wrapped, ["source"], found["wrapped"], "semi")
+        plain_lines = join(records, wrapped, ["source"], found["wrapped"], "anti")
         joined = checkpoint(
             join_wrapped_lines(wrapped_lines, separator, found["longest"], found["largest"])
         )

@@ -58,6 +58,20 @@ class Salting:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.ways - 1)))
 
 
+def _most_parts(facts: DataFrame) -> int:
+    """Into how many parts a value would be split if all facts had it."""
+    return min(4 * shuffle_tasks(facts.sparkSession), MAX_SALTS)
+
+
+def _split(key: str, parts: dict[int, int]) -> Salting:
+    """The salting that gives each listed digest of a key its number of parts."""
+    if not parts:
+        return Salting(F.lit(1))
+    digest, listed = f"xxhash64({key})", ", ".join(map(str, parts))
+    entries = ", ".join(f"{value}L, {ways}" for value, ways in parts.items())
+    return Salting(F.expr(f"if({digest} in ({listed}), nvl(map({entries})[{digest}], 1), 1)"))
+
+
 class HotKeys:
     """The values that would fill much of a task alone, for several keys of the same facts.
 
@@ -70,7 +84,7 @@ class HotKeys:
     def __init__(self, facts: DataFrame, *keys: str):
         self._facts = facts
         self._keys = keys
-        self._ways = min(4 * shuffle_tasks(facts.sparkSession), MAX_SALTS)
+        self._ways = _most_parts(facts)
 
     @cached_property
     def _parts(self) -> dict[str, dict[int, int]]:
@@ -98,11 +112,7 @@ class HotKeys:
 
     def salting(self, key: str, joined_as: str | None = None) -> Salting:
         """For a join on one of the keys, which may by then be in the column ``joined_as``."""
-        if not (parts := self._parts[key]):
-            return Salting(F.lit(1))
-        digest, listed = f"xxhash64({joined_as or key})", ", ".join(map(str, parts))
-        entries = ", ".join(f"{value}L, {ways}" for value, ways in parts.items())
-        return Salting(F.expr(f"if({digest} in ({listed}), nvl(map({entries})[{digest}], 1), 1)"))
+        return _split(joined_as or key, self._parts[key])
 
 
 def detect_salting(facts: DataFrame, keys: Sequence[str]) -> Salting:
@@ -111,6 +121,15 @@ def detect_salting(facts: DataFrame, keys: Sequence[str]) -> Salting:
     return HotKeys(facts, key).salting(key)
 
 
+def counted_salting(counts: DataFrame, key: str, rows: str) -> Salting:
+    """The salting for facts whose ``rows`` per key are known, without a pass over the facts."""
+    ways = _most_parts(counts)
+    tallies = counts.selectExpr(f"xxhash64({key}) as digest", f"{rows} as tally")
+    (facts,) = tallies.selectExpr("nvl(sum(tally), 0)").first()
+    hot = tallies.where(F.col("tally") * ways > facts).collect()
+    return _split(key, {digest: ceil(tally * ways / facts) for digest, tally in hot})
+
+
 def join_on(
     facts: DataFrame,
     table: DataFrame,
