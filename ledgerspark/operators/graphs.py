@@ -60,21 +60,26 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
     """For each node of a slice, the ``root`` of its component within that slice."""
 
     def solve(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+        # Sorting in place and numbering the ends in 32 bits spares several copies of the links.
+        nodes = np.concatenate([one, other])
+        nodes.sort()
+        nodes = nodes[np.append(True, nodes[1:] != nodes[:-1])]
         # All slices prefer the same roots, in a scrambled order so that a chain of ascending
         # keys also loses a constant share of its nodes in every iteration.
         scrambled = (nodes.astype(np.uint64) + np.uint64(seed)) * _GOLDEN_RATIO
         scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * _GOLDEN_RATIO
         preferred = np.argsort(scrambled)
-        ends = np.argsort(preferred)[ends].reshape(2, -1)
-        parent = np.arange(len(nodes))
+        rank = np.argsort(preferred).astype(np.int32)
+        ends = np.stack([rank[np.searchsorted(nodes, end)] for end in (one, other)])
+        parent = np.arange(len(nodes), dtype=np.int32)
         while ends.size:
             np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(parent, grandparent := parent[parent]):
                 parent = grandparent
             ends = parent[ends]
             ends = ends[:, ends[0] != ends[1]]
-        return nodes[preferred], nodes[preferred][parent]
+        nodes = nodes[preferred]
+        return nodes, nodes[parent]
 
     return map_slices(links, solve, "node bigint, root bigint")
 
