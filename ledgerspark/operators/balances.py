@@ -157,12 +157,16 @@ def fill_idle_days(spans: DataFrame) -> DataFrame:
 
 
 def _net_credits(turnover: DataFrame) -> DataFrame:
-    """Each day's turnover as the one credit that has the same effect on the balances."""
-    return turnover.selectExpr(
+    """Each day's turnover as the one credit that has the same effect on the balances.
+
+    The rouble amount is null where it equals the other one, as it does for every rouble account.
+    """
+    netted = turnover.selectExpr(
         *TURNOVER_MART.key,
         "nvl(credit_amount, 0) - nvl(debet_amount, 0) as credit_amount",
         f"{minus('nvl(credit_amount_rub, 0)', 'nvl(debet_amount_rub, 0)')} as credit_amount_rub",
     )
+    return netted.withColumn("credit_amount_rub", F.nullif("credit_amount_rub", "credit_amount"))
 
 
 def account_balance(
@@ -173,7 +177,10 @@ def account_balance(
     terms = account_terms(accounts, period, tasks=tasks)
     # Netted, an entry takes half as many amounts through the journal's shuffle and sorts.
     journal = account_journal(terms, _net_credits(turnover), opening, period, tasks).selectExpr(
-        "*", "0 as debet_amount", "0 as debet_amount_rub"
+        "* except (credit_amount_rub)",
+        "nvl(credit_amount_rub, credit_amount) as credit_amount_rub",
+        "0 as debet_amount",
+        "0 as debet_amount_rub",
     )
     return expand_days(running_balance(journal)).selectExpr(*BALANCE_MART.columns)
 
