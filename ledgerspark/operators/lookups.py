@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.accounting import ROUBLE_CODES, is_rouble, ledger_account, side_sign
 from ledgerspark.functions.money import in_roubles
 from ledgerspark.operators.skew import HotKeys, Salting, fits_broadcast, join_on, skew_join
-from ledgerspark.operators.temporal import covers, effective_intervals
+from ledgerspark.operators.temporal import covers, effective_intervals, expand_days
 from ledgerspark.periods import Period
 from ledgerspark.schemas import ACCOUNTS, RATE, RATES
 from ledgerspark.sources.scratch import checkpoint_measured
@@ -83,13 +83,34 @@ def account_intervals(
 
 
 def attach_account(
-    daily: DataFrame, accounts: DataFrame, attributes: Sequence[str], period: Period | None = None
+    daily: DataFrame,
+    accounts: DataFrame,
+    attributes: Sequence[str],
+    period: Period | None = None,
+    only: Callable[[DataFrame], DataFrame] | None = None,
+    most_rows: Callable[[], int] | None = None,
 ) -> DataFrame:
     """Add that day's attributes, null without a version, to one row per account and ``on_date``.
 
     Such rows have no hot account. For single postings use ``AccountLookup``.
+
+    ``only`` picks the intervals that matter; the others count as no version. Daily sums are divided
+    by account and day, and a join by account alone would shuffle them again. Within a period they
+    are joined to the intervals' single days instead, unless those outnumber ``most_rows``, the
+    bound on the rows of ``daily``.
     """
     intervals = account_intervals(accounts, attributes, period)
+    if only:
+        intervals = only(intervals)
+    if period and most_rows:
+        days = F.expr("nvl(sum(datediff(valid_to, valid_from) + 1), 0)")
+        intervals, measured = checkpoint_measured(intervals, days=days)
+        if fits_broadcast(intervals, measured["rows"]):
+            intervals = F.broadcast(intervals)
+        elif measured["days"] <= most_rows():
+            # Spark would take the days for as few as the intervals, and might broadcast them.
+            by_day = expand_days(intervals).drop(*_BOUNDS).hint("merge")
+            return join_on(daily, by_day, ["account_rk", "on_date"])
     return join_on(daily, intervals, ["account_rk"], condition=covers("on_date")).drop(*_BOUNDS)
 
 
@@ -164,6 +185,11 @@ class RateLookup:
         )
         return cls(intervals, measured["weekly_rows"] or 0)
 
+    def quoted(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``currency_rk`` has a rate on any day."""
+        currencies = self._intervals.select("currency_rk").distinct()
+        return rows.join(F.broadcast(currencies), "currency_rk", "semi")
+
     def attach(
         self, facts: DataFrame, day: str, prefix: str = "", hot: HotKeys | None = None
     ) -> DataFrame:

@@ -21,9 +21,11 @@ def daily_totals(postings: DataFrame, period: Period | None = None) -> DataFrame
     the busiest account leaves each task as one row per day.
     """
     legs = posting_legs(in_period(postings, "oper_date", period))
-    return legs.groupBy(F.col("oper_date").alias("on_date"), "account_rk").agg(
+    # A join on both keys sorts by them in this order, and the account tells most rows apart.
+    totals = legs.groupBy("account_rk", F.col("oper_date").alias("on_date")).agg(
         F.expr("count(1) as legs"), side_turnover(CREDIT), side_turnover(DEBIT)
     )
+    return totals.selectExpr("on_date", "* except (on_date)")
 
 
 def value_turnover(daily: DataFrame, rates: RateLookup) -> DataFrame:
@@ -39,5 +41,12 @@ def account_turnover(
 
     The rate is that of the currency the account has on that day, or 1 if either is unknown.
     """
-    daily = attach_account(daily_totals(postings, period), accounts, ["currency_rk"], period)
+    daily = attach_account(
+        daily_totals(postings, period),
+        accounts,
+        ["currency_rk"],
+        period,
+        only=rates.quoted,
+        most_rows=lambda: 2 * in_period(postings, "oper_date", period).count(),
+    )
     return value_turnover(daily, rates)
